@@ -1,60 +1,60 @@
 """Exact fractions, so that a chain of unit conversions is rounded only once.
 
-Doubles misplace halves, and Spark cuts wide decimal products and all quotients to six places. A
-fraction here is a struct of two whole numbers, `num` and `den`, which loses nothing when it is
-multiplied and can be joined, stored and shuffled like any other column. A missing value is a null
-struct. Inputs have at most three decimal places, like every quantity in the ERP.
+Doubles misplace halves, and Spark cuts wide decimal products and all quotients to six places. A pair of
+whole numbers loses nothing when it is multiplied. Inputs have at most three decimal places, like every
+quantity in the ERP.
 """
 
 from __future__ import annotations
 
-import operator
+from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = "decimal(38,0)"
 
+@dataclass(frozen=True, eq=False)
+class Fraction:
+    """A number as two whole-number expressions. It is missing where either is null or `den` is 0."""
 
-def fraction(dividend: Column | int, divisor: Column | int = 1) -> Column:
-    """`dividend / divisor`; null if either is null or the divisor is 0."""
-    num, den = _thousandths(dividend), _thousandths(divisor)
-    return F.when(F.lit(dividend).isNotNull() & (F.lit(divisor) != 0), _pair(num, den))
+    num: Column
+    den: Column
 
+    @classmethod
+    def of(cls, dividend: Column | int, divisor: Column | int = 1) -> Fraction:
+        return cls(_thousandths(dividend), _thousandths(divisor))
 
-def product(*factors: Column) -> Column:
-    """The product of fractions. Its fields are null if a factor is missing."""
-    return _pair(*(reduce(operator.mul, (factor[part] for factor in factors)) for part in ("num", "den")))
+    @classmethod
+    def stored_in(cls, name: str) -> Fraction:
+        return cls(F.col(f"{name}.num"), F.col(f"{name}.den"))
 
+    def stored(self) -> Column:
+        """The fraction as one column, which can be joined, shuffled and written like any other."""
+        return F.struct(self.num.alias("num"), self.den.alias("den"))
 
-def approximate(value: Column) -> Column:
-    """The nearest double."""
-    return value["num"].cast("double") / value["den"].cast("double")
+    def __mul__(self, other: Fraction) -> Fraction:
+        return Fraction(self.num * other.num, self.den * other.den)
 
+    def approximate(self) -> Column:
+        """The nearest double."""
+        return F.try_divide(self.num.cast("double"), self.den.cast("double"))
 
-def rounded(value: Column, places: int = 3) -> Column:
-    """The fraction as a decimal, halves away from zero."""
-    return rounded_quotient(value["num"], value["den"], places)
+    def rounded(self, places: int = 3) -> Column:
+        """The value as a decimal, rounded once with halves away from zero.
 
-
-def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
-    """The exact quotient of two decimals, rounded once with halves away from zero; null for a zero divisor.
-
-    Spark's division has already rounded, which can lift a value just under a half onto it.
-    Multiplying back finds those cases.
-    """
-    step = Decimal(1).scaleb(-places)
-    result_type = f"decimal(25,{places})"
-    guess = F.try_divide(dividend, divisor).cast(result_type)
-    lifted = (F.abs(guess) - step / 2) * F.abs(divisor) > F.abs(dividend)
-    return (guess - F.when(lifted, F.signum(guess).cast("int") * step).otherwise(0)).cast(result_type)
+        Spark's division has already rounded, which can lift a value just under a half onto it.
+        Multiplying back finds those cases.
+        """
+        step, result_type = Decimal(1).scaleb(-places), f"decimal(25,{places})"
+        guess = F.try_divide(self.num, self.den).cast(result_type)
+        lifted = (F.abs(guess) - step / 2) * F.abs(self.den) > F.abs(self.num)
+        return F.when(lifted, (guess - F.signum(guess).cast("int") * step).cast(result_type)).otherwise(guess)
 
 
 def share(part: Column, whole: Column) -> Column:
-    """A share of counts or quantities, to four places."""
-    return rounded_quotient(_thousandths(part.cast("decimal(33,3)")), _thousandths(whole.cast("decimal(33,3)")), 4)
+    """A share of counts or quantities to four places; null if the whole is 0."""
+    return Fraction.of(part, whole).rounded(4)
 
 
 def reaches(dividend: Column, divisor: Column, threshold: Column | Decimal) -> Column:
@@ -63,11 +63,11 @@ def reaches(dividend: Column, divisor: Column, threshold: Column | Decimal) -> C
     return ((divisor > 0) & (dividend >= bar)) | ((divisor < 0) & (dividend <= bar))
 
 
-def summand(num: Column, den: Column) -> Column:
-    """`num / den` to 18 places, for adding up fractions whose denominators differ; see `rounded_sum`."""
-    rest = num % den
-    whole = ((num - rest) / den).cast("decimal(19,0)")
-    return whole + ((rest * 10**12 / den).cast("decimal(19,6)") * Decimal("1e-12")).cast("decimal(19,18)")
+def summand(value: Fraction) -> Column:
+    """The value to 18 places, for adding up fractions whose denominators differ; see `rounded_sum`."""
+    rest = value.num % value.den
+    whole = ((value.num - rest) / value.den).cast("decimal(19,0)")
+    return whole + ((rest * 10**12 / value.den).cast("decimal(19,6)") * Decimal("1e-12")).cast("decimal(19,18)")
 
 
 def rounded_sum(summands: Column) -> Column:
@@ -79,8 +79,4 @@ def rounded_sum(summands: Column) -> Column:
 
 
 def _thousandths(value: Column | int) -> Column:
-    return F.lit(value * 1000).cast(_WHOLE)
-
-
-def _pair(num: Column, den: Column) -> Column:
-    return F.struct(num.alias("num"), den.alias("den"))
+    return F.lit(value * Decimal(1000)).cast("decimal(38,0)")

@@ -13,7 +13,7 @@ _PACKAGES = ("millrace.plans", "millrace.streaming", "millrace.models")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in the job packages that takes the session first and returns a DataFrame."""
+    """Every public function in the job packages that takes the session and then the locations of its input."""
     jobs = {}
     for package in map(importlib.import_module, _PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -24,5 +24,4 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    return next(iter(signature.parameters), None) == "spark" and signature.return_annotation == "DataFrame"
+    return list(inspect.signature(function).parameters)[:2] in (["spark", "source"], ["spark", "extracts"])

@@ -1 +1,6 @@
-"""Jobs that learn from the data."""
+"""Jobs that learn from the data.
+
+Each trains on the past, is checked on the rows that came after, and publishes its model, its results and
+their quality together. Training rows are first reduced to their distinct feature values with a weight, so
+the solvers iterate over a table that hardly grows with the sources.
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import band_number, decode, first_match
 from millrace.functions.dates import day, days_between
-from millrace.functions.exact import reaches, rounded_sum, summand
+from millrace.functions.exact import Fraction, reaches, rounded_sum, summand
 from millrace.functions.numbers import or_zero, ratio, total
 from millrace.operators.stock import volume_in, with_availability
 from millrace.settings import Centre, Settings
@@ -63,7 +63,7 @@ def demand_by_material(open_lines: DataFrame, settings: Settings) -> DataFrame:
         .select("material", "centro_abastecedor", "id_documento", "m3_exacto.*")
         .groupingSets([by_denominator, by_order], *by_denominator, "id_documento")
         .agg(F.sum("num").alias("num"))
-        .withColumn("volume", summand(F.col("num"), F.col("den")))
+        .withColumn("volume", summand(Fraction(F.col("num"), F.col("den"))))
     )
     volume = F.col("volume")
     return subtotals.groupBy("material").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match, holds
 from millrace.functions.dates import as_day, day, days_between
-from millrace.functions.exact import fraction, product, rounded, share
+from millrace.functions.exact import Fraction, share
 from millrace.functions.numbers import QUANTITY, parse_decimal, total
 from millrace.functions.text import as_text, clean_code, clean_text, document_key, item_key, trimmed
 from millrace.operators.joins import attach
@@ -109,8 +109,9 @@ def with_recovered_volume(lines: DataFrame, mara: DataFrame) -> DataFrame:
         "matnr", "meins", "marm", "m3_por_unidad_exacto", "metodo_conversion_m3"
     )
     blocked, unit, recovered = F.col("es_bloqueo_credito"), F.col("vbap.vrkme"), F.col("_recovered")
-    ratio = F.coalesce(base_units_per(unit), F.when(unit == F.col("meins"), fraction(1)))
-    volume = rounded(product(fraction(F.col("vbap.kwmeng")), ratio, F.col("m3_por_unidad_exacto")))
+    ratio = F.coalesce(base_units_per(unit), F.when(unit == F.col("meins"), Fraction.of(1).stored()))
+    base = Fraction.of(F.col("vbap.kwmeng")) * Fraction.stored_in("_ratio")
+    volume = base * Fraction.stored_in("m3_por_unidad_exacto")
     origin = first_match(
         (~blocked, "ORIGINAL"),
         (recovered.isNotNull(), F.col("metodo_conversion_m3")),
@@ -119,9 +120,10 @@ def with_recovered_volume(lines: DataFrame, mara: DataFrame) -> DataFrame:
     )
     return (
         attach(lines, materials, matnr="vbap.matnr")
-        .withColumn("_recovered", F.when(blocked, volume))
+        .withColumn("_ratio", F.when(blocked, ratio))
+        .withColumn("_recovered", volume.rounded())
         .withColumns({"cta_ped_m3_b": F.when(blocked, recovered).otherwise(F.col("pedido_m3")), "origen_m3_b": origin})
-        .drop("_recovered", *materials.columns)
+        .drop("_ratio", "_recovered", *materials.columns)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import any_of, first_match
-from millrace.functions.exact import fraction, product, rounded
+from millrace.functions.exact import Fraction
 from millrace.functions.numbers import added, total
 from millrace.operators.units import domestic_unit_volume
 from millrace.settings import Bucket, Places, Settings
@@ -48,13 +48,14 @@ def bucket_units(mard: DataFrame, settings: Settings) -> DataFrame:
 def with_bucket_volumes(units: DataFrame, mara: DataFrame, settings: Settings) -> DataFrame:
     """Add each bucket's volume by the domestic rules, and the sum of the rounded logistics volumes."""
     masters = mara.select(F.col("matnr").alias("material"), "volum", "voleh")
+    unit_volume = Fraction.stored_in("_unit_volume")
     volumes = {
-        f"m3_{bucket.name}": rounded(product(fraction(F.col(f"un_{bucket.name}")), F.col("_unit_volume")))
+        f"m3_{bucket.name}": (Fraction.of(F.col(f"un_{bucket.name}")) * unit_volume).rounded()
         for bucket in settings.factory_buckets + settings.logistics_buckets
     }
     return (
         units.join(masters, "material", "left")
-        .withColumn("_unit_volume", domestic_unit_volume(settings))
+        .withColumn("_unit_volume", domestic_unit_volume(settings).stored())
         .withColumns(volumes)
         .withColumn("m3_disponible_logistica", volume_in(settings.logistics_buckets))
         .drop("volum", "voleh", "_unit_volume")

@@ -2,7 +2,7 @@
 
 There are two sets of rules. The domestic ones always give a figure: an unknown ratio is 1 and an unknown
 volume 0. The export ones prefer the unit table to the master volume and give no figure rather than guess.
-Factors are exact fractions (see `millrace.functions.exact`) over the columns of `mara`.
+Factors are exact fractions over the columns of `mara`.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import decode, first_match
-from millrace.functions.exact import approximate, fraction, product, rounded
+from millrace.functions.exact import Fraction
 from millrace.functions.lists import first_value, matching
-from millrace.functions.numbers import or_zero
+from millrace.functions.numbers import or_zero, ratio
 from millrace.settings import Settings
 
 NO_CONVERSION = "SIN_CONVERSION"
@@ -39,51 +39,56 @@ def pack_size() -> Column:
     return F.array_max(matching("marm", meinh=PACK)["umrez"])
 
 
-def domestic_unit_volume(settings: Settings) -> Column:
+def domestic_unit_volume(settings: Settings) -> Fraction:
     """Cubic metres per base unit by the domestic rules."""
     scales = {unit: _UNITS_PER_M3[unit] for unit in settings.domestic_volume_units}
-    return fraction(or_zero("volum"), decode(F.col("voleh"), scales, otherwise=1))
-
-
-def unit_weight(weight: str) -> Column:
-    """Kilograms per base unit from `brgew` or `ntgew`; missing for an unknown weight unit."""
-    return product(fraction(F.col(weight)), fraction(decode(F.col("gewei"), _KG_PER_UNIT)))
+    return Fraction.of(or_zero("volum"), decode(F.col("voleh"), scales, otherwise=1))
 
 
 def base_units_per(sales_unit: Column) -> Column:
-    """Base units in one sales unit; missing if the unit table gives no usable ratio."""
-    return fraction(*(first_value("marm", field, meinh=sales_unit) for field in ("umrez", "umren")))
+    """Base units in one sales unit, as a stored fraction; null if the unit table gives no usable ratio."""
+    units, per = (first_value("marm", field, meinh=sales_unit) for field in ("umrez", "umren"))
+    return F.when(units.isNotNull() & (per != 0), Fraction.of(units, per).stored())
 
 
-def unit_data(mara: DataFrame) -> DataFrame:
-    """What `with_measures` and the pack rules need to know about each material."""
+def unit_data(mara: DataFrame, settings: Settings) -> DataFrame:
+    """Per material, its unit table, its pack, and the domestic volume and weights of one base unit."""
+    kilograms = Fraction.of(decode(F.col("gewei"), _KG_PER_UNIT))
     return mara.select(
         F.col("matnr").alias("material"),
-        *("marm", "volum", "voleh", "brgew", "ntgew", "gewei"),
+        "marm",
         pack_size().alias("unidades_por_paquete"),
+        domestic_unit_volume(settings).stored().alias("m3_unidad"),
+        (Fraction.of(F.col("brgew")) * kilograms).stored().alias("kg_bruto_unidad"),
+        (Fraction.of(F.col("ntgew")) * kilograms).stored().alias("kg_neto_unidad"),
     )
 
 
-def with_measures(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Add base quantity, volume and weights by the domestic rules to lines that carry `unit_data`.
+def with_measures(lines: DataFrame) -> DataFrame:
+    """Turn the `unit_data` that lines carry into their base quantity, volume and weights.
 
     `m3_exacto` is the unrounded volume, for totals that must not add up rounding errors.
     """
-    ratio = F.coalesce(base_units_per(F.col("um_venta")), fraction(1))
-    base = F.col("_base")
-    volume = product(base, domestic_unit_volume(settings))
+    one, nothing = (Fraction.of(value).stored() for value in (1, 0))
+    base = Fraction.of(F.col("cantidad_venta")) * Fraction.stored_in("_ratio")
+    volume = base * Fraction.stored_in("m3_unidad")
     return (
-        lines.withColumn("_base", product(fraction(F.col("cantidad_venta")), ratio))
+        lines.withColumns(
+            {
+                "_ratio": F.coalesce(base_units_per(F.col("um_venta")), one),
+                "m3_unidad": F.coalesce("m3_unidad", nothing),
+            }
+        )
         .withColumns(
             {
-                "cantidad_base": rounded(base),
-                "m3_exacto": volume,
-                "m3_venta": rounded(volume),
-                "kg_venta": rounded(product(base, unit_weight("brgew"))),
-                "kg_neto_venta": rounded(product(base, unit_weight("ntgew"))),
+                "cantidad_base": base.rounded(),
+                "m3_exacto": volume.stored(),
+                "m3_venta": volume.rounded(),
+                "kg_venta": (base * Fraction.stored_in("kg_bruto_unidad")).rounded(),
+                "kg_neto_venta": (base * Fraction.stored_in("kg_neto_unidad")).rounded(),
             }
         )
-        .drop("_base")
+        .drop("_ratio", "marm", "m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
     )
 
 
@@ -93,29 +98,32 @@ def with_export_volume(mara: DataFrame) -> DataFrame:
     Each source of `VOLUME_SOURCES` gets its column. The first that has a value gives `m3_por_unidad`,
     its exact form `m3_por_unidad_exacto` and `metodo_conversion_m3`.
     """
-    master_volume = F.when(F.col("volum") != 0, F.col("volum"))
+    volume, unit = F.col("volum"), F.col("voleh")
+    from_master = Fraction.of(volume, decode(unit, _UNITS_PER_M3))
     candidates = (
         *(_largest_unit_volume(scale) for scale in (1, 1000, 1_000_000)),
-        fraction(master_volume, decode(F.col("voleh"), _UNITS_PER_M3)),
+        F.when((volume != 0) & unit.isin(*_UNITS_PER_M3), from_master.stored()),
     )
     names = list(VOLUME_SOURCES.values())
-    best = F.coalesce(*names)
-    method = first_match(
-        *((F.isnotnull(name), label) for label, name in VOLUME_SOURCES.items()), otherwise=NO_CONVERSION
-    )
+    values = {name: Fraction.stored_in(name).approximate() for name in names}
+    labels = ((F.isnotnull(name), label) for label, name in VOLUME_SOURCES.items())
     return mara.withColumns(dict(zip(names, candidates, strict=True))).withColumns(
-        {"m3_por_unidad_exacto": best, "m3_por_unidad": approximate(best), "metodo_conversion_m3": method}
-        | {name: approximate(F.col(name)) for name in names}
+        {
+            **values,
+            "m3_por_unidad_exacto": F.coalesce(*names),
+            "m3_por_unidad": F.coalesce(*values.values()),
+            "metodo_conversion_m3": first_match(*labels, otherwise=NO_CONVERSION),
+        }
     )
 
 
 def _largest_unit_volume(scale: int) -> Column:
-    """The largest volume among the unit table's entries for units of one size."""
+    """The largest volume among the unit table's entries for units of one size, as a stored fraction."""
     units = [unit for unit, size in _UNITS_PER_M3.items() if size == scale]
 
     def ranked(entry: Column) -> Column:
-        size = F.try_divide(entry["umren"].cast("double"), entry["umrez"].cast("double"))
-        return F.when(entry["meinh"].isin(units) & size.isNotNull(), F.struct(size, entry.alias("entry")))
+        volume, per = entry["umren"], entry["umrez"]
+        size, exact = ratio(volume, per), Fraction.of(volume, per * Decimal(scale))
+        return F.when(entry["meinh"].isin(units) & size.isNotNull(), F.struct(size, exact.stored().alias("exact")))
 
-    largest = F.array_max(F.transform("marm", ranked))["entry"]
-    return fraction(largest["umren"], largest["umrez"] * Decimal(scale))
+    return F.array_max(F.transform("marm", ranked))["exact"]

@@ -15,7 +15,7 @@ from millrace.operators.materials import modal_levels, with_hierarchy
 from millrace.operators.orders import domestic_scope, lines_of, order_headers, order_lines, with_deadlines, with_routing
 from millrace.operators.repack import with_repack
 from millrace.operators.stock import bucket_units, with_bucket_volumes
-from millrace.operators.units import unit_data, with_measures
+from millrace.operators.units import pack_size, unit_data, with_measures
 from millrace.settings import Settings
 from millrace.sources.tables import Tables
 
@@ -46,6 +46,10 @@ class DomesticSales:
         units = bucket_units(self.tables["mard"], self.settings)
         return with_bucket_volumes(units, self.tables["mara"], self.settings)
 
+    @cached_property
+    def unit_data(self) -> DataFrame:
+        return unit_data(self.tables["mara"], self.settings)
+
     def lines(self, orders: DataFrame) -> DataFrame:
         return lines_of(orders, self._all_lines)
 
@@ -66,17 +70,18 @@ class DomesticSales:
 
     def with_measures(self, lines: DataFrame) -> DataFrame:
         """Add base quantity, volume and weights."""
-        return with_measures(attach(lines, unit_data(self.tables["mara"]), "material"), self.settings)
+        return with_measures(attach(lines, self.unit_data, "material"))
 
     def with_material(self, lines: DataFrame) -> DataFrame:
-        """Add unit data and hierarchy in one join. The hierarchy may know a material that the master lacks."""
+        """Add measures and hierarchy in one join. The hierarchy may know a material that the master lacks."""
         ordered = self.tables["vbap"].select(F.col("matnr").alias("material")).distinct()
         materials = with_hierarchy(ordered, modal_levels(self.tables["zrc"]))
-        return attach(lines, materials.join(unit_data(self.tables["mara"]), "material", "left"), "material")
+        return with_measures(attach(lines, materials.join(self.unit_data, "material", "left"), "material"))
 
     def with_repack(self, lines: DataFrame) -> DataFrame:
         """Add whether and how each line breaks a pack."""
-        materials = with_hierarchy(unit_data(self.tables["mara"]), modal_levels(self.tables["zrc"]))
+        packs = self.tables["mara"].select(F.col("matnr").alias("material"), pack_size().alias("unidades_por_paquete"))
+        materials = with_hierarchy(packs, modal_levels(self.tables["zrc"]))
         return with_repack(attach(lines, materials, "material"), self.settings)
 
     @cached_property

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match
-from millrace.functions.exact import approximate
+from millrace.functions.exact import Fraction
 from millrace.functions.numbers import or_zero, ratio, total
 from millrace.functions.text import clean_text, material_key
 from millrace.operators.joins import attach
@@ -74,9 +74,9 @@ def volume_method_audit(
 ) -> DataFrame:
     """The materials whose domestic and export unit volumes are far apart, and how many order lines that affects."""
     tables = Tables(spark, source)
-    domestic, export = domestic_unit_volume(settings), F.col("m3_por_unidad_exacto")
+    domestic, export = domestic_unit_volume(settings), Fraction.stored_in("m3_por_unidad_exacto")
     # Both volumes over one positive denominator, so that they compare exactly.
-    at_home, abroad = domestic["num"] * F.abs(export["den"]), F.abs(export["num"]) * domestic["den"]
+    at_home, abroad = domestic.num * F.abs(export.den), F.abs(export.num) * domestic.den
     apart = (at_home > abroad * tolerated_factor) | (at_home * tolerated_factor < abroad)
     lines = tables["vbap"].groupBy("matnr").agg(F.count("*").alias("lineas"))
     return (
@@ -86,7 +86,7 @@ def volume_method_audit(
         .select(
             F.col("matnr").alias("material"),
             "voleh",
-            approximate(domestic).alias("m3_nacional"),
+            domestic.approximate().alias("m3_nacional"),
             F.col("m3_por_unidad").alias("m3_exportacion"),
             "metodo_conversion_m3",
             ratio(at_home, abroad).alias("razon"),

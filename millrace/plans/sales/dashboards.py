@@ -13,7 +13,6 @@ from millrace.functions.text import clean_text
 from millrace.operators.flow import DELIVERY
 from millrace.operators.fulfilment import with_closure
 from millrace.operators.orders import CREDIT_BLOCKED
-from millrace.operators.units import with_measures
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.tables import Source, Tables
@@ -32,7 +31,7 @@ def sales_dashboard_cube(spark: SparkSession, source: Source, settings: Settings
     multiply the lines: four times, where a plain cube would multiply them by sixteen.
     """
     sales = DomesticSales(Tables(spark, source), settings)
-    lines = with_measures(sales.with_material(sales.lines_with_outcome(sales.routed_orders)), settings).withColumns(
+    lines = sales.with_material(sales.lines_with_outcome(sales.routed_orders)).withColumns(
         {"mes": month_of("fecha_creacion"), "nivel_2_familia": F.col("nivel_2"), "lineas": F.lit(1)}
     )
     of_order, of_line = ["mes", "zona_logistica"], ["nivel_2_familia", "categoria_cumplimiento"]

@@ -57,8 +57,8 @@ def line_billing_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def line_measures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line in base units, cubic metres and kilograms, by the domestic conversion rules."""
     tables = Tables(spark, source)
-    lines = attach(order_lines(tables["vbap"]), unit_data(tables["mara"]), "material")
-    return with_measures(lines, settings).select(*LINE_KEY, "cantidad_base", "m3_venta", "kg_venta", "kg_neto_venta")
+    lines = attach(order_lines(tables["vbap"]), unit_data(tables["mara"], settings), "material")
+    return with_measures(lines).select(*LINE_KEY, "cantidad_base", "m3_venta", "kg_venta", "kg_neto_venta")
 
 
 def line_closures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,7 +25,6 @@ from millrace.operators.joins import attach
 from millrace.operators.materials import attribute_levels, with_catalog
 from millrace.operators.orders import with_code_texts, with_customer_order_number, with_customers
 from millrace.operators.repack import order_repack_measures, pack_suggestions, quantity_counts, with_repack
-from millrace.operators.units import with_measures
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
@@ -118,13 +117,12 @@ def _line_facts(sales: DomesticSales) -> DataFrame:
     lines = sales.lines_with_flow(sales.routed_orders.select("id_documento", *_ORDER_RULE_COLUMNS))
     return (
         sales.with_material(with_customer_order_number(lines))
-        .transform(with_measures, settings)
         .transform(with_repack, settings)
         .transform(with_shipping_status, settings)
         .transform(with_fulfilment, settings)
         .transform(with_open_demand, settings)
         .transform(with_closure, sales.tables["masters"], settings)
-        .drop("vbkd", "marm", "volum", "voleh", "brgew", "ntgew", "gewei", "nivel_5")
+        .drop("vbkd", "nivel_5")
     )
 
 

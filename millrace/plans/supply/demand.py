@@ -21,7 +21,7 @@ from millrace.operators.joins import attach
 from millrace.operators.materials import with_catalog
 from millrace.operators.orders import LINE_KEY
 from millrace.operators.stock import bucket_units
-from millrace.operators.units import unit_data, with_measures
+from millrace.operators.units import with_measures
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.tables import Source, Tables
@@ -56,10 +56,9 @@ def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Sett
 
 def stock_positioning(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each domestic line, whether there is stock and whether it lies at the centre that serves the customer."""
-    tables = Tables(spark, source)
-    sales = DomesticSales(tables, settings)
-    materials = _stock_and_demand(sales).join(unit_data(tables["mara"]), "material", "full")
-    lines = with_measures(attach(sales.lines(sales.routed_orders), materials, "material"), settings)
+    sales = DomesticSales(Tables(spark, source), settings)
+    materials = _stock_and_demand(sales).join(sales.unit_data, "material", "full")
+    lines = with_measures(attach(sales.lines(sales.routed_orders), materials, "material"))
     return with_stock_categories(lines, settings).select(
         *LINE_KEY,
         *("stock_centro_abastecedor", "m3_demanda_abierta_centro_zona"),

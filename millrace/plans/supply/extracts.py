@@ -32,8 +32,7 @@ def merge_movement_extracts(
     merged = table.current().facts.get("load", 0)
     for load, extract in enumerate(extracts, start=first_load):
         if load > merged:
-            rows = spark.read.schema(_SCHEMA).parquet(extract) if isinstance(extract, str) else extract
-            merge_extract(table, rows, load)
+            merge_extract(table, read_extract(spark, extract) if isinstance(extract, str) else extract, load)
     return (
         table.read()
         .groupBy(month_of("budat").alias("mes"), "werks", "carga")
@@ -45,6 +44,11 @@ def merge_movement_extracts(
     )
 
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """An extract's Parquet files under the declared schema, so that all extracts merge with the same types."""
+    return spark.read.schema(_SCHEMA).parquet(path)
+
+
 def merge_extract(table: PublishedTable, extract: DataFrame, load: int) -> None:
     """Add an extract's new movements and replace its known ones, rewriting only the months it touches.
 

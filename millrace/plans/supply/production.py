@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.exact import fraction, product, rounded
+from millrace.functions.exact import Fraction
 from millrace.functions.numbers import QUANTITY, clamp, or_zero, total
 from millrace.operators.allocation import assign_production_lines, schedule_runs
 from millrace.operators.exports import BOOKED, IN_PRODUCTION, RECEIVED, stage_is
@@ -40,11 +40,11 @@ def _uncovered_needs(tables: Tables, settings: Settings) -> DataFrame:
         .groupBy(F.col("vbap.matnr").alias("material"), "fecha_comprometida")
         .agg(F.count("*").alias("posiciones"), total("producir_m3").alias("m3_pendiente"))
     )
-    at_factory = rounded(product(fraction(units_in(settings.factory_buckets)), F.col("m3_por_unidad_exacto")))
+    at_factory = Fraction.of(units_in(settings.factory_buckets)) * Fraction.stored_in("m3_por_unidad_exacto")
     materials = (
         with_export_volume(tables["mara"])
         .transform(attach, bucket_units(tables["mard"], settings), material="matnr")
-        .select("matnr", F.col("mtart").alias("tipo_material"), at_factory.alias("stock"))
+        .select("matnr", F.col("mtart").alias("tipo_material"), at_factory.rounded().alias("stock"))
     )
     pending = F.col("m3_pendiente")
     earlier = Window.partitionBy("material").orderBy("fecha_comprometida").rowsBetween(Window.unboundedPreceding, -1)

@@ -191,6 +191,10 @@ class Settings:
     single_id_exporter: Exporter = Exporter(("35000101",), name="ZORVANEL", brand="ZORVANEL")
     multi_id_exporter: Exporter = Exporter(("35000202", "35000303"), name="QUILBREX", brand="QUILBREX")
 
+    # Models learn from what lies before these days and are checked on the rest.
+    risk_training_end: date = date(2026, 7, 1)
+    customs_training_end: date = date(2025, 1, 1)
+
     def __post_init__(self) -> None:
         if self.first_day > self.run_date:
             raise ValueError(f"first_day {self.first_day} is after run_date {self.run_date}")

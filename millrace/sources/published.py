@@ -51,8 +51,9 @@ class Publication:
         names = self._releases.names()
         return Release(**json.loads(self._releases.read_text(names[-1]))) if names else Release()
 
-    def location(self, part: str) -> str:
-        return f"{self.path}/{self.current().parts[part]}"
+    def locations(self) -> dict[str, str]:
+        """The path of each part in force."""
+        return {name: f"{self.path}/{folder}" for name, folder in self.current().parts.items()}
 
     def draft(self) -> str:
         """A path that no reader knows of yet."""

@@ -7,6 +7,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.sources.schemas import SCHEMAS, SchemaError, check_schema
 
@@ -25,6 +26,23 @@ def folder_locations(folder: str | os.PathLike) -> dict[str, str]:
     return {name: f"{os.fspath(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
 
 
+def open_location(spark: SparkSession, location: str | DataFrame, json_schema: StructType | None = None) -> DataFrame:
+    """Read one location of a `Source`. CSV comes as text, so it suits the tables that hold nothing else."""
+    if isinstance(location, DataFrame):
+        return location
+    if location.startswith(_CATALOG_PREFIX):
+        return spark.read.table(location.removeprefix(_CATALOG_PREFIX))
+    match os.path.splitext(location.rstrip("/"))[1]:
+        case ".orc":
+            return spark.read.orc(location)
+        case ".json":
+            return spark.read.json(location, schema=json_schema, mode="FAILFAST")
+        case ".csv":
+            return spark.read.csv(location, header=True, multiLine=True, escape='"', mode="FAILFAST")
+        case _:
+            return spark.read.parquet(location)
+
+
 class Tables:
     """The sources of one run. `tables["vbak"]` opens and checks a table the first time it is asked for."""
 
@@ -35,7 +53,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            frame = self._open(name)
+            frame = open_location(self.spark, self._location(name), SCHEMAS[name])
             check_schema(name, frame.schema, SCHEMAS[name])
             self._opened[name] = frame
         return self._opened[name]
@@ -67,19 +85,3 @@ class Tables:
             raise SchemaError(f"no location was given for the table {name}")
         location = self._locations[name]
         return os.fspath(location) if isinstance(location, os.PathLike) else location
-
-    def _open(self, name: str) -> DataFrame:
-        location = self._location(name)
-        if not isinstance(location, str):
-            return location
-        if location.startswith(_CATALOG_PREFIX):
-            return self.spark.read.table(location.removeprefix(_CATALOG_PREFIX))
-        match os.path.splitext(location.rstrip("/"))[1]:
-            case ".orc":
-                return self.spark.read.orc(location)
-            case ".json":
-                return self.spark.read.json(location, schema=SCHEMAS[name], mode="FAILFAST")
-            case ".csv":
-                return self.spark.read.csv(location, header=True, multiLine=True, escape='"', mode="FAILFAST")
-            case _:
-                return self.spark.read.parquet(location)
