@@ -13,48 +13,49 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import ratio
+
+# A generous bound on the relative error of a product of a few doubles.
+_DOUBLE_ERROR = 1e-13
+
 
 @dataclass(frozen=True, eq=False)
 class Fraction:
-    """A number as two whole-number expressions. It is missing where either is null or `den` is 0."""
+    """A number as two whole-number expressions, and a double that is off by a few bits at most.
+
+    It is missing where `num` or `den` is null or `den` is 0.
+    """
 
     num: Column
     den: Column
+    estimate: Column
 
     @classmethod
     def of(cls, dividend: Column | int, divisor: Column | int = 1) -> Fraction:
-        return cls(_thousandths(dividend), _thousandths(divisor))
+        return cls(_thousandths(dividend), _thousandths(divisor), ratio(F.lit(dividend), F.lit(divisor)))
 
     @classmethod
     def stored_in(cls, name: str) -> Fraction:
-        return cls(F.col(f"{name}.num"), F.col(f"{name}.den"))
+        return cls(F.col(f"{name}.num"), F.col(f"{name}.den"), F.col(f"{name}.estimate"))
 
     def stored(self) -> Column:
         """The fraction as one column, which can be joined, shuffled and written like any other."""
-        return F.struct(self.num.alias("num"), self.den.alias("den"))
+        return F.struct(self.num.alias("num"), self.den.alias("den"), self.estimate.alias("estimate"))
 
     def __mul__(self, other: Fraction) -> Fraction:
-        return Fraction(self.num * other.num, self.den * other.den)
-
-    def approximate(self) -> Column:
-        """The nearest double."""
-        return F.try_divide(self.num.cast("double"), self.den.cast("double"))
+        return Fraction(self.num * other.num, self.den * other.den, self.estimate * other.estimate)
 
-    def rounded(self, places: int = 3) -> Column:
-        """The value as a decimal, rounded once with halves away from zero.
+    def nearest_double(self) -> Column:
+        return ratio(self.num, self.den)
 
-        Spark's division has already rounded, which can lift a value just under a half onto it.
-        Multiplying back finds those cases.
-        """
-        step, result_type = Decimal(1).scaleb(-places), f"decimal(25,{places})"
-        guess = F.try_divide(self.num, self.den).cast(result_type)
-        lifted = (F.abs(guess) - step / 2) * F.abs(self.den) > F.abs(self.num)
-        return F.when(lifted, (guess - F.signum(guess).cast("int") * step).cast(result_type)).otherwise(guess)
+    def rounded(self) -> Column:
+        """The value as a decimal of three places, rounded once with halves away from zero."""
+        return _rounded(self.num, self.den, self.estimate, 3)
 
 
 def share(part: Column, whole: Column) -> Column:
     """A share of counts or quantities to four places; null if the whole is 0."""
-    return Fraction.of(part, whole).rounded(4)
+    return _rounded(part, whole, ratio(part, whole), 4)
 
 
 def reaches(dividend: Column, divisor: Column, threshold: Column | Decimal) -> Column:
@@ -63,11 +64,11 @@ def reaches(dividend: Column, divisor: Column, threshold: Column | Decimal) -> C
     return ((divisor > 0) & (dividend >= bar)) | ((divisor < 0) & (dividend <= bar))
 
 
-def summand(value: Fraction) -> Column:
-    """The value to 18 places, for adding up fractions whose denominators differ; see `rounded_sum`."""
-    rest = value.num % value.den
-    whole = ((value.num - rest) / value.den).cast("decimal(19,0)")
-    return whole + ((rest * 10**12 / value.den).cast("decimal(19,6)") * Decimal("1e-12")).cast("decimal(19,18)")
+def summand(num: Column, den: Column) -> Column:
+    """`num / den` to 18 places, for adding up fractions whose denominators differ; see `rounded_sum`."""
+    rest = num % den
+    whole = ((num - rest) / den).cast("decimal(19,0)")
+    return whole + ((rest * 10**12 / den).cast("decimal(19,6)") * Decimal("1e-12")).cast("decimal(19,18)")
 
 
 def rounded_sum(summands: Column) -> Column:
@@ -78,5 +79,18 @@ def rounded_sum(summands: Column) -> Column:
     return F.coalesce(F.round(F.sum(summands), 16), F.lit(0)).cast("decimal(25,3)")
 
 
+def _rounded(num: Column, den: Column, estimate: Column, places: int) -> Column:
+    """The estimate decides wherever it is safely away from a half, which spares most rows the slow decimal division.
+
+    The others are cut off one digit further on, so that the division itself has nothing to round.
+    """
+    step, result_type = Decimal(1).scaleb(-places), f"decimal(25,{places})"
+    steps = estimate * 10**places
+    nearest = F.rint(steps)
+    is_clear = F.abs(steps - nearest) + F.abs(steps) * _DOUBLE_ERROR < 0.5
+    cut_off = F.try_divide(num - F.try_mod(num, den * (step / 10)), den)
+    return F.when(is_clear, (nearest.cast("long") * step).cast(result_type)).otherwise(cut_off.cast(result_type))
+
+
 def _thousandths(value: Column | int) -> Column:
     return F.lit(value * Decimal(1000)).cast("decimal(38,0)")

@@ -9,19 +9,17 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.text import trimmed
-
 QUANTITY = "decimal(25,3)"
 MONEY = "decimal(25,2)"
 
 # A decimal number with optional sign, point and exponent. A bare cast would also take `NaN` and `12f`.
-_NUMBER = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_NUMBER = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 
 
 def parse_double(text: Column) -> Column:
-    """The text as a finite number, or null."""
-    number = _number_text(text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    """The text as a finite number, or null. White space around it is ignored."""
+    # The remainder leaves a finite number as it is and turns an overflow into NaN, without parsing twice.
+    return F.nanvl(_number_text(text).try_cast("double") % float("inf"), F.lit(None))
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:
@@ -30,8 +28,7 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 
 def _number_text(text: Column) -> Column:
-    digits = trimmed(text.cast("string"))
-    return F.when(digits.rlike(_NUMBER), digits)
+    return F.regexp_extract(text.cast("string"), _NUMBER, 1)
 
 
 def or_zero(value: Column | str) -> Column:

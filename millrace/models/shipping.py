@@ -16,7 +16,6 @@ from millrace.functions.dates import day, days_between
 from millrace.functions.numbers import clamp
 from millrace.functions.text import clean_code
 from millrace.models.runs import ModelRun
-from millrace.operators.flow import DELIVERY
 from millrace.operators.fulfilment import ON_TIME, with_shipping_status
 from millrace.operators.joins import attach, stack
 from millrace.operators.materials import stock_policy
@@ -41,7 +40,7 @@ def late_shipment_risk(
     `settings.risk_training_end`, and scores those created since.
     """
     cutoff = settings.risk_training_end
-    lines = staged(_labelled_lines(DomesticSales(Tables(spark, source), settings)))
+    lines = staged(_labelled_lines(DomesticSales.of(Tables(spark, source), settings)))
     run = ModelRun(spark, output, "late_shipment_risk")
     model = run.keep_model(_train(lines, cutoff))
     scores = run.keep_table(
@@ -64,7 +63,7 @@ def _labelled_lines(sales: DomesticSales) -> DataFrame:
     due = F.col("fecha_entrega_preferente_efectiva")
     days_allowed = days_between("fecha_creacion", due)
     return (
-        with_shipping_status(sales.lines_with_flow(sales.routed_orders, DELIVERY), settings)
+        with_shipping_status(sales.routed().lines_with_deliveries(), settings)
         .transform(attach, materials, matnr="material")
         .withColumns(
             {
@@ -87,6 +86,6 @@ def _train(lines: DataFrame, cutoff: date) -> PipelineModel:
     )
     # One featureless example of each outcome is a prior of even odds, which keeps a thin history usable.
     prior = lines.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
-    regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=15)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12)
     return Pipeline(stages=[hasher, regression]).fit(staged(stack([examples, prior])))

@@ -17,8 +17,10 @@ from millrace.settings import Settings
 def serve_in_order(
     claims: DataFrame, *, need: str, stock: str, group: Sequence[str], order: Sequence[str], served: str
 ) -> DataFrame:
-    """Add `served`: as much of a claim's `need` as the claims ahead of it leave of its group's `stock`."""
-    queued = with_running_total(claims, need, group=group, order=order, before="_ahead")
+    """The claims with a positive `need`, and as `served` what the claims ahead leave them of the group's `stock`."""
+    # Empty claims go after the queue is stored. Before that, the filter would compute each need a second time.
+    claims = claims.withColumn(need, F.greatest(need, F.lit(0)))
+    queued = with_running_total(claims, need, group=group, order=order, before="_ahead").where(F.col(need) > 0)
     left = or_zero(stock) - F.col("_ahead")
     return queued.withColumn(served, clamp(left, 0, F.col(need)).cast(QUANTITY)).drop("_ahead")
 

@@ -10,10 +10,10 @@ from millrace.functions.dates import as_day, day, days_between
 from millrace.functions.exact import Fraction, share
 from millrace.functions.numbers import QUANTITY, parse_decimal, total
 from millrace.functions.text import as_text, clean_code, clean_text, document_key, item_key, trimmed
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, restrict
 from millrace.operators.orders import CREDIT_BLOCKED
 from millrace.operators.transports import ERP_LINE_KEY
-from millrace.operators.units import NO_CONVERSION, base_units_per, with_export_volume
+from millrace.operators.units import NO_CONVERSION, base_units_per, unit_ratios, with_export_volume
 from millrace.settings import Settings
 
 EXPORT_KEY = ["documento_de_ventas", "posicion_ped_venta"]
@@ -64,6 +64,12 @@ def current_lines(export_lines: DataFrame, settings: Settings) -> DataFrame:
     ).where(F.col("fecha_comprometida") >= F.add_months(day(settings.run_date), -settings.export_months))
 
 
+def of_export_orders(vbap: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """The ERP's lines of the orders that have an export line, which are a small part of all."""
+    order, _ = erp_line_key(export_lines)
+    return restrict(vbap, export_lines.select(order).distinct(), vbeln=document_key("vbeln"))
+
+
 def with_order_line(lines: DataFrame, vbap: DataFrame) -> DataFrame:
     """Add the ERP's line as the struct `vbap`. Where padding makes keys collide, the lowest raw key counts."""
     order_lines = (
@@ -106,7 +112,7 @@ def stage_is(*stages: str) -> Column:
 def with_recovered_volume(lines: DataFrame, mara: DataFrame) -> DataFrame:
     """Add each line's volume and its origin. Blocked lines arrive with 0, so theirs comes from the ERP's line."""
     materials = with_export_volume(mara).select(
-        "matnr", "meins", "marm", "m3_por_unidad_exacto", "metodo_conversion_m3"
+        "matnr", "meins", unit_ratios(), "m3_por_unidad_exacto", "metodo_conversion_m3"
     )
     blocked, unit, recovered = F.col("es_bloqueo_credito"), F.col("vbap.vrkme"), F.col("_recovered")
     ratio = F.coalesce(base_units_per(unit), F.when(unit == F.col("meins"), Fraction.of(1).stored()))

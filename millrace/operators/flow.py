@@ -17,6 +17,8 @@ ORDER, DELIVERY, INVOICE, CREDIT = "C", "J", "M", "O"
 CREDIT_NOTE_TYPES = ("ZNC",)
 RETURN_TYPES = ("ZDEV", "ZDV1")
 
+_BILLING_FLAGS = {"factura": "facturado", "nota_credito": "tiene_nota_credito", "devolucion": "tiene_devolucion"}
+
 
 def edges_to(vbfa: DataFrame, *kinds: str) -> DataFrame:
     """The edges that lead to documents of these kinds."""
@@ -28,39 +30,62 @@ def goods_issue_date() -> Column:
     return F.when(F.col("wadat_ist") != day(NO_DATE), F.col("wadat_ist"))
 
 
-def with_document_flow(lines: DataFrame, edges: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to each line its delivery and billing figures.
+def later_documents(edges: DataFrame, documents: DataFrame) -> DataFrame:
+    """The edges with the document they lead to. Edges to documents that the replica lacks are dropped."""
+    fields = documents.select("vbeln", "erdat", "wadat_ist", "lips", "fkart", "fkdat")
+    return attach(edges.select("vbelv", "posnv", "vbeln", "posnn", "vbtyp_n"), fields, "vbeln", how="inner")
+
+
+def with_roll_up(lines: DataFrame, later: DataFrame, *measures: Column) -> DataFrame:
+    """Add aggregates over each line's `later_documents`. However many there are, they share one pass."""
+    per_line = later.groupBy(F.col("vbelv").alias("id_documento"), F.col("posnv").alias("posicion")).agg(*measures)
+    return lines.join(per_line, LINE_KEY, "left")
+
 
-    All four roll-ups share one join and one aggregation, and Spark drops the measures that a caller leaves
-    unused. Callers that need only deliveries or invoices save most of the work by passing `edges_to`.
+def delivery_measures() -> list[Column]:
+    """The first delivery's creation, the last goods issue, and the quantity on all deliveries, issued or not."""
+    is_delivery = F.col("vbtyp_n") == DELIVERY
+    created, issued = F.min(F.when(is_delivery, F.col("erdat"))), F.max(F.when(is_delivery, goods_issue_date()))
+    quantity = F.when(is_delivery, first_value("lips", "lfimg", posnr=F.col("posnn")))
+    return [
+        created.alias("fecha_creacion_entrega"),
+        issued.alias("fecha_envio"),
+        F.sum(quantity).cast(QUANTITY).alias("cantidad_despachada"),
+        days_between(created, issued).alias("dias_creacion_a_despacho"),
+    ]
+
+
+def billing_kinds() -> dict[str, Column]:
+    """What makes a later document an invoice, a credit note or a return.
+
+    Notes go by billing type alone, because some hang on an invoice edge; such a document is of two kinds.
     """
-    documents = documents.select("vbeln", "erdat", goods_issue_date().alias("issued"), "lips", "fkart", "fkdat")
-    linked = attach(edges, documents, "vbeln", how="inner")
-
-    def of(kind: Column, value: Column | str) -> Column:
-        return F.when(kind, F.col(value) if isinstance(value, str) else value)
-
-    delivery, invoice = F.col("vbtyp_n") == DELIVERY, F.col("vbtyp_n") == INVOICE
-    # Notes go by billing type alone, because some hang on an invoice edge.
-    credit_note, goods_return = F.col("fkart").isin(*CREDIT_NOTE_TYPES), F.col("fkart").isin(*RETURN_TYPES)
-    delivered = first_value("lips", "lfimg", posnr=F.col("posnn"))
-    per_line = linked.groupBy(F.col("vbelv").alias("id_documento"), F.col("posnv").alias("posicion")).agg(
-        F.min(of(delivery, "erdat")).alias("fecha_creacion_entrega"),
-        F.max(of(delivery, "issued")).alias("fecha_envio"),
-        F.sum(of(delivery, delivered)).cast(QUANTITY).alias("cantidad_despachada"),
-        distinct_list(of(invoice, "vbeln")).alias("numero_factura"),
-        distinct_list(of(invoice, "fkart")).alias("tipos_factura"),
-        F.max(of(invoice, "fkdat")).alias("fecha_factura"),
-        distinct_list(of(credit_note, "vbeln")).alias("numero_nota_credito"),
-        F.max(of(credit_note, "fkdat")).alias("fecha_nota_credito"),
-        distinct_list(of(goods_return, "vbeln")).alias("numero_devolucion"),
-        F.max(of(goods_return, "fkdat")).alias("fecha_devolucion"),
-    )
-    return lines.join(per_line, LINE_KEY, "left").withColumns(
-        {
-            "dias_creacion_a_despacho": days_between("fecha_creacion_entrega", "fecha_envio"),
-            "facturado": yes_no(F.isnotnull("fecha_factura")),
-            "tiene_nota_credito": yes_no(F.isnotnull("fecha_nota_credito")),
-            "tiene_devolucion": yes_no(F.isnotnull("fecha_devolucion")),
-        }
-    )
+    return {
+        "factura": F.col("vbtyp_n") == INVOICE,
+        "nota_credito": F.col("fkart").isin(*CREDIT_NOTE_TYPES),
+        "devolucion": F.col("fkart").isin(*RETURN_TYPES),
+    }
+
+
+def invoice_date() -> Column:
+    """The date of the last invoice, for callers that need no other billing measure."""
+    return _latest_date("factura", F.col("vbtyp_n") == INVOICE)
+
+
+def billing_measures() -> list[Column]:
+    """The numbers and the latest date of each of the `billing_kinds`, and the invoices' types."""
+    kinds = billing_kinds()
+    return [
+        *(distinct_list(F.when(is_kind, F.col("vbeln"))).alias(f"numero_{kind}") for kind, is_kind in kinds.items()),
+        *(_latest_date(kind, is_kind) for kind, is_kind in kinds.items()),
+        distinct_list(F.when(kinds["factura"], F.col("fkart"))).alias("tipos_factura"),
+    ]
+
+
+def with_billing_flags(lines: DataFrame) -> DataFrame:
+    """Flag each kind of billing that a line has. A document without a date does not count."""
+    return lines.withColumns({flag: yes_no(F.isnotnull(f"fecha_{kind}")) for kind, flag in _BILLING_FLAGS.items()})
+
+
+def _latest_date(kind: str, is_kind: Column) -> Column:
+    return F.max(F.when(is_kind, F.col("fkdat"))).alias(f"fecha_{kind}")

@@ -17,8 +17,10 @@ def attach(rows: DataFrame, lookup: DataFrame, *shared: str, how: str = "left",
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from
     a shuffle and nothing above relies on its partitioning. A plain join fails the first test when the
     lookup was just aggregated by that key, and the second when the result is about to be. Null-safe
-    equality hashes on expressions of its own, so it passes both. There is no broadcast hint: Spark
-    broadcasts a lookup only while its size allows it.
+    equality hashes on expressions of its own, so it passes both. Two lookups by the same key would share
+    those expressions, so join them to each other first and attach them once.
+
+    There is no broadcast hint: Spark broadcasts a lookup only while its size allows it.
     """
     keys = {name: name for name in shared} | keys
     hidden = {name: f"_lookup_{name}" for name in keys}

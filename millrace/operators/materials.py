@@ -16,7 +16,8 @@ from millrace.settings import Settings
 TO_ORDER, TO_STOCK, OBSOLETE = "P", "S", "D"
 _HORIZON_DAYS = {TO_ORDER: 20, TO_STOCK: 0, OBSOLETE: 0}
 
-LEVELS = ["nivel_2", "nivel_3", "nivel_4", "nivel_5"]
+_REPORT_LEVELS = {"n2": "nivel_2", "n3": "nivel_3", "n4": "nivel_4", "n5": "nivel_5"}
+LEVELS = list(_REPORT_LEVELS.values())
 
 # The classification attributes that hold the hierarchy, and the class type of materials.
 ATTRIBUTES = {
@@ -59,12 +60,17 @@ def is_active(stock: Column) -> Column:
 
 
 def hierarchy_votes(zrc: DataFrame) -> DataFrame:
-    """How many rows of the hierarchy report show each combination of levels for a material."""
-    levels = (clean_text(level.replace("nivel_", "n")).alias(level) for level in LEVELS)
+    """How many rows of the hierarchy report show each combination of levels for a material.
+
+    Identical rows are counted before they are cleaned, as there are dozens of each.
+    """
+    levels = (clean_text(field).alias(level) for field, level in _REPORT_LEVELS.items())
     return (
         zrc.where(F.isnotnull("matnr"))
+        .groupBy("matnr", *_REPORT_LEVELS)
+        .count()
         .groupBy(material_key("matnr").alias("matnr_norm"), *levels)
-        .agg(F.count("*").alias("filas"))
+        .agg(F.sum("count").alias("filas"))
     )
 
 

@@ -96,11 +96,6 @@ def order_lines(vbap: DataFrame) -> DataFrame:
     )
 
 
-def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of these orders, each with its order's columns."""
-    return attach(lines, orders, "id_documento", how="inner")
-
-
 def repaired_guarantee(settings: Settings) -> Column:
     """The guarantee date without placeholders, and with a mistyped year put right."""
     guarantee = F.col("fecha_garantia")

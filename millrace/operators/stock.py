@@ -31,7 +31,7 @@ def units_in(buckets: Iterable[Bucket]) -> Column:
 
 
 def volume_in(buckets: Iterable[Bucket]) -> Column:
-    """Cubic metres in some buckets together, from the columns of `with_bucket_volumes`."""
+    """Cubic metres in some buckets together, from the columns of `bucket_volumes`."""
     return added(f"m3_{bucket.name}" for bucket in buckets)
 
 
@@ -45,8 +45,8 @@ def bucket_units(mard: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_bucket_volumes(units: DataFrame, mara: DataFrame, settings: Settings) -> DataFrame:
-    """Add each bucket's volume by the domestic rules, and the sum of the rounded logistics volumes."""
+def bucket_volumes(mard: DataFrame, mara: DataFrame, settings: Settings) -> DataFrame:
+    """`bucket_units` with each bucket's volume by the domestic rules, and the sum of the rounded logistics ones."""
     masters = mara.select(F.col("matnr").alias("material"), "volum", "voleh")
     unit_volume = Fraction.stored_in("_unit_volume")
     volumes = {
@@ -54,7 +54,8 @@ def with_bucket_volumes(units: DataFrame, mara: DataFrame, settings: Settings) -
         for bucket in settings.factory_buckets + settings.logistics_buckets
     }
     return (
-        units.join(masters, "material", "left")
+        bucket_units(mard, settings)
+        .join(masters, "material", "left")
         .withColumn("_unit_volume", domestic_unit_volume(settings).stored())
         .withColumns(volumes)
         .withColumn("m3_disponible_logistica", volume_in(settings.logistics_buckets))

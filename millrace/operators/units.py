@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.choices import decode, first_match
 from millrace.functions.exact import Fraction
 from millrace.functions.lists import first_value, matching
-from millrace.functions.numbers import or_zero, ratio
+from millrace.functions.numbers import or_zero
 from millrace.settings import Settings
 
 NO_CONVERSION = "SIN_CONVERSION"
@@ -45,10 +45,20 @@ def domestic_unit_volume(settings: Settings) -> Fraction:
     return Fraction.of(or_zero("volum"), decode(F.col("voleh"), scales, otherwise=1))
 
 
+def unit_ratios() -> Column:
+    """The unit table with each ratio worked out, once per material rather than for each of its lines."""
+
+    def with_ratio(entry: Column) -> Column:
+        base_units = Fraction.of(entry["umrez"], entry["umren"])
+        usable = F.when(base_units.estimate.isNotNull(), base_units.stored())
+        return F.struct(entry["meinh"].alias("meinh"), usable.alias("ratio"))
+
+    return F.transform("marm", with_ratio).alias("unit_ratios")
+
+
 def base_units_per(sales_unit: Column) -> Column:
-    """Base units in one sales unit, as a stored fraction; null if the unit table gives no usable ratio."""
-    units, per = (first_value("marm", field, meinh=sales_unit) for field in ("umrez", "umren"))
-    return F.when(units.isNotNull() & (per != 0), Fraction.of(units, per).stored())
+    """Base units in one sales unit, as a stored fraction from `unit_ratios`; null without a usable one."""
+    return first_value("unit_ratios", "ratio", meinh=sales_unit)
 
 
 def unit_data(mara: DataFrame, settings: Settings) -> DataFrame:
@@ -56,7 +66,7 @@ def unit_data(mara: DataFrame, settings: Settings) -> DataFrame:
     kilograms = Fraction.of(decode(F.col("gewei"), _KG_PER_UNIT))
     return mara.select(
         F.col("matnr").alias("material"),
-        "marm",
+        unit_ratios(),
         pack_size().alias("unidades_por_paquete"),
         domestic_unit_volume(settings).stored().alias("m3_unidad"),
         (Fraction.of(F.col("brgew")) * kilograms).stored().alias("kg_bruto_unidad"),
@@ -70,7 +80,7 @@ def with_measures(lines: DataFrame) -> DataFrame:
     `m3_exacto` is the unrounded volume, for totals that must not add up rounding errors.
     """
     one, nothing = (Fraction.of(value).stored() for value in (1, 0))
-    base = Fraction.of(F.col("cantidad_venta")) * Fraction.stored_in("_ratio")
+    base = Fraction.stored_in("_base")
     volume = base * Fraction.stored_in("m3_unidad")
     return (
         lines.withColumns(
@@ -79,6 +89,7 @@ def with_measures(lines: DataFrame) -> DataFrame:
                 "m3_unidad": F.coalesce("m3_unidad", nothing),
             }
         )
+        .withColumn("_base", (Fraction.of(F.col("cantidad_venta")) * Fraction.stored_in("_ratio")).stored())
         .withColumns(
             {
                 "cantidad_base": base.rounded(),
@@ -88,7 +99,7 @@ def with_measures(lines: DataFrame) -> DataFrame:
                 "kg_neto_venta": (base * Fraction.stored_in("kg_neto_unidad")).rounded(),
             }
         )
-        .drop("_ratio", "marm", "m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
+        .drop("_ratio", "_base", "unit_ratios", "m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
     )
 
 
@@ -105,7 +116,7 @@ def with_export_volume(mara: DataFrame) -> DataFrame:
         F.when((volume != 0) & unit.isin(*_UNITS_PER_M3), from_master.stored()),
     )
     names = list(VOLUME_SOURCES.values())
-    values = {name: Fraction.stored_in(name).approximate() for name in names}
+    values = {name: Fraction.stored_in(name).nearest_double() for name in names}
     labels = ((F.isnotnull(name), label) for label, name in VOLUME_SOURCES.items())
     return mara.withColumns(dict(zip(names, candidates, strict=True))).withColumns(
         {
@@ -122,8 +133,8 @@ def _largest_unit_volume(scale: int) -> Column:
     units = [unit for unit, size in _UNITS_PER_M3.items() if size == scale]
 
     def ranked(entry: Column) -> Column:
-        volume, per = entry["umren"], entry["umrez"]
-        size, exact = ratio(volume, per), Fraction.of(volume, per * Decimal(scale))
-        return F.when(entry["meinh"].isin(units) & size.isNotNull(), F.struct(size, exact.stored().alias("exact")))
+        volume = Fraction.of(entry["umren"], entry["umrez"] * Decimal(scale))
+        usable = entry["meinh"].isin(units) & volume.estimate.isNotNull()
+        return F.when(usable, F.struct(volume.estimate, volume.stored().alias("exact")))
 
     return F.array_max(F.transform("marm", ranked))["exact"]

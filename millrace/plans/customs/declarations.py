@@ -41,10 +41,12 @@ def customs_typed_load(
     raw = Tables(spark, source)["customs"]
     folder = job_folder(spark, output, "customs_typed_load")
     table, quarantine = (PublishedTable(spark, f"{folder}/{name}") for name in ("declarations", "quarantine"))
+    # Rebalancing gives a month few files, yet lets Spark split one that is too large for a task.
+    rows = typed_rows(raw).select(_TYPED_COLUMNS).hint("rebalance", "calmonth")
     months, _ = run_together(
         spark,
         [
-            partial(table.put_by, F.col("calmonth"), typed_rows(raw).select(_TYPED_COLUMNS)),
+            partial(table.put_by, F.col("calmonth"), rows),
             partial(quarantine.put, settings.run_date.isoformat(), malformed_rows(raw)),
         ],
     )

@@ -2,88 +2,96 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.demand import is_open, is_valid, with_open_demand
-from millrace.operators.flow import DELIVERY, INVOICE, edges_to, with_document_flow
+from millrace.operators.flow import (
+    DELIVERY,
+    INVOICE,
+    delivery_measures,
+    edges_to,
+    invoice_date,
+    later_documents,
+    with_roll_up,
+)
 from millrace.operators.fulfilment import with_fulfilment
 from millrace.operators.joins import attach, restrict
 from millrace.operators.materials import modal_levels, with_hierarchy
-from millrace.operators.orders import domestic_scope, lines_of, order_headers, order_lines, with_deadlines, with_routing
+from millrace.operators.orders import domestic_scope, order_headers, order_lines, with_deadlines, with_routing
 from millrace.operators.repack import with_repack
-from millrace.operators.stock import bucket_units, with_bucket_volumes
 from millrace.operators.units import pack_size, unit_data, with_measures
 from millrace.settings import Settings
 from millrace.sources.tables import Tables
 
 
+@dataclass(frozen=True, eq=False)
 class DomesticSales:
-    """Builds up domestic order lines from the sources. A job calls, and so reads, only what it needs.
+    """A selection of domestic orders, and the ways to build up their lines. A job reads only what it asks for.
 
-    Methods that take `orders` expect rows of `self.orders`, which a job may first narrow or enrich.
+    `orders` has the columns that the lines inherit. `scope` has the same orders without any lookups, which
+    makes it the cheaper one for narrowing other tables.
     """
 
-    def __init__(self, tables: Tables, settings: Settings) -> None:
-        self.tables = tables
-        self.settings = settings
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        """The orders in scope, with their deadlines."""
-        return with_deadlines(order_headers(domestic_scope(self.tables["vbak"], self.settings)), self.settings)
-
-    @cached_property
-    def routed_orders(self) -> DataFrame:
-        """The same with zone, supplying centre and truck."""
-        return with_routing(self.orders, self.tables["masters"], self.settings)
-
-    @cached_property
-    def stock(self) -> DataFrame:
-        """Units and volume in each bucket, per material."""
-        units = bucket_units(self.tables["mard"], self.settings)
-        return with_bucket_volumes(units, self.tables["mara"], self.settings)
-
-    @cached_property
-    def unit_data(self) -> DataFrame:
-        return unit_data(self.tables["mara"], self.settings)
-
-    def lines(self, orders: DataFrame) -> DataFrame:
-        return lines_of(orders, self._all_lines)
-
-    def lines_with_flow(self, orders: DataFrame, *kinds: str) -> DataFrame:
-        """Lines with the roll-ups of later documents of some kinds, or of all kinds."""
-        edges = edges_to(self.tables["vbfa"], *kinds) if kinds else self.tables["vbfa"]
-        edges = restrict(edges, orders, id_documento="vbelv")
-        return with_document_flow(self.lines(orders), edges, self.tables["likp_vbrk"])
-
-    def lines_with_outcome(self, orders: DataFrame) -> DataFrame:
-        """Lines with their deliveries, invoices and fulfilment category."""
-        return with_fulfilment(self.lines_with_flow(orders, DELIVERY, INVOICE), self.settings)
-
-    def open_lines(self, orders: DataFrame) -> DataFrame:
-        """The lines that still wait for goods, with their measures and urgency."""
-        lines = self.lines_with_flow(orders.where(is_valid(self.settings)), DELIVERY)
-        return with_open_demand(self.with_measures(lines.where(is_open(self.settings))), self.settings)
-
-    def with_measures(self, lines: DataFrame) -> DataFrame:
-        """Add base quantity, volume and weights."""
-        return with_measures(attach(lines, self.unit_data, "material"))
+    tables: Tables
+    settings: Settings
+    orders: DataFrame
+    scope: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, settings: Settings) -> DomesticSales:
+        """All domestic orders of the period, with their deadlines."""
+        orders = with_deadlines(order_headers(domestic_scope(tables["vbak"], settings)), settings)
+        return cls(tables, settings, orders, orders)
+
+    def where(self, condition: Column) -> DomesticSales:
+        """Only the orders whose header or deadlines meet a condition."""
+        return replace(self, orders=self.orders.where(condition), scope=self.scope.where(condition))
+
+    def routed(self) -> DomesticSales:
+        """The same orders with zone, supplying centre and truck."""
+        return replace(self, orders=with_routing(self.orders, self.tables["masters"], self.settings))
+
+    def lines(self) -> DataFrame:
+        """The orders' lines, each with its order's columns."""
+        return attach(order_lines(self.tables["vbap"]), self.orders, "id_documento", how="inner")
+
+    def later_documents(self) -> DataFrame:
+        """The documents that follow directly from the orders' lines."""
+        edges = restrict(self.tables["vbfa"], self.scope, id_documento="vbelv")
+        return later_documents(edges, self.tables["likp_vbrk"])
+
+    def lines_with_deliveries(self) -> DataFrame:
+        return with_roll_up(self.lines(), edges_to(self.later_documents(), DELIVERY), *delivery_measures())
+
+    def lines_with_outcome(self) -> DataFrame:
+        """Lines with their deliveries, invoice date and fulfilment category."""
+        later = edges_to(self.later_documents(), DELIVERY, INVOICE)
+        return with_fulfilment(with_roll_up(self.lines(), later, *delivery_measures(), invoice_date()), self.settings)
+
+    def open_lines(self, *per_material: DataFrame) -> DataFrame:
+        """The lines that still wait for goods, `with_measures` and their urgency."""
+        lines = self.where(is_valid(self.settings)).lines_with_deliveries().where(is_open(self.settings))
+        return with_open_demand(self.with_measures(lines, *per_material), self.settings)
+
+    def with_measures(self, lines: DataFrame, *per_material: DataFrame) -> DataFrame:
+        """Add base quantity, volume and weights, and in the same join any other figures per material."""
+        materials = unit_data(self.tables["mara"], self.settings)
+        for figures in per_material:
+            materials = materials.join(figures, "material", "full")
+        return with_measures(attach(lines, materials, "material"))
 
     def with_material(self, lines: DataFrame) -> DataFrame:
         """Add measures and hierarchy in one join. The hierarchy may know a material that the master lacks."""
         ordered = self.tables["vbap"].select(F.col("matnr").alias("material")).distinct()
-        materials = with_hierarchy(ordered, modal_levels(self.tables["zrc"]))
-        return with_measures(attach(lines, materials.join(self.unit_data, "material", "left"), "material"))
+        classified = with_hierarchy(ordered, modal_levels(self.tables["zrc"]))
+        materials = classified.join(unit_data(self.tables["mara"], self.settings), "material", "left")
+        return with_measures(attach(lines, materials, "material"))
 
     def with_repack(self, lines: DataFrame) -> DataFrame:
         """Add whether and how each line breaks a pack."""
         packs = self.tables["mara"].select(F.col("matnr").alias("material"), pack_size().alias("unidades_por_paquete"))
         materials = with_hierarchy(packs, modal_levels(self.tables["zrc"]))
         return with_repack(attach(lines, materials, "material"), self.settings)
-
-    @cached_property
-    def _all_lines(self) -> DataFrame:
-        return order_lines(self.tables["vbap"])

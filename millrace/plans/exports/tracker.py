@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.exports import (
     EXPORT_KEY,
     current_lines,
+    of_export_orders,
     order_status_measures,
     shipment_measures,
     with_order_line,
@@ -79,7 +80,8 @@ def tracker_rows(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def lines_with_stage(tables: Tables, settings: Settings) -> DataFrame:
-    return with_stage(with_order_line(current_lines(tables["export_lines"], settings), tables["vbap"]))
+    raw = tables["export_lines"]
+    return with_stage(with_order_line(current_lines(raw, settings), of_export_orders(tables["vbap"], raw)))
 
 
 def first_by_sea(tables: Tables, settings: Settings) -> DataFrame:

@@ -45,10 +45,10 @@ def shipment_consolidation_groups(spark: SparkSession, source: Source) -> DataFr
 
 def truck_load_packing(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A truck for each domestic order, shared with others for the same zone and day as far as they fit."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     day = F.col("fecha_entrega_preferente_efectiva").alias("fecha")
     orders = (
-        sales.with_measures(sales.lines(sales.routed_orders.where(F.isnotnull("clase_camion"))))
+        sales.with_measures(sales.routed().lines().where(F.isnotnull("clase_camion")))
         .groupBy("id_documento", "zona_logistica", day, "max_vol", "max_kg")
         .agg(*truck_measures())
         .drop("ocupacion_camion", "ocupacion_camion_kg")

@@ -86,7 +86,7 @@ def volume_method_audit(
         .select(
             F.col("matnr").alias("material"),
             "voleh",
-            domestic.approximate().alias("m3_nacional"),
+            domestic.nearest_double().alias("m3_nacional"),
             F.col("m3_por_unidad").alias("m3_exportacion"),
             "metodo_conversion_m3",
             ratio(at_home, abroad).alias("razon"),

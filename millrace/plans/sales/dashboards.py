@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import day, days_between, month_of
 from millrace.functions.numbers import MONEY, clamp, total
 from millrace.functions.text import clean_text
-from millrace.operators.flow import DELIVERY
 from millrace.operators.fulfilment import with_closure
 from millrace.operators.orders import CREDIT_BLOCKED
 from millrace.plans.domestic import DomesticSales
@@ -30,8 +29,8 @@ def sales_dashboard_cube(spark: SparkSession, source: Source, settings: Settings
     one month and one zone, so its distinct count simply adds up across those two. Only the other two
     multiply the lines: four times, where a plain cube would multiply them by sixteen.
     """
-    sales = DomesticSales(Tables(spark, source), settings)
-    lines = sales.with_material(sales.lines_with_outcome(sales.routed_orders)).withColumns(
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    lines = sales.with_material(sales.routed().lines_with_outcome()).withColumns(
         {"mes": month_of("fecha_creacion"), "nivel_2_familia": F.col("nivel_2"), "lineas": F.lit(1)}
     )
     of_order, of_line = ["mes", "zona_logistica"], ["nivel_2_familia", "categoria_cumplimiento"]
@@ -56,12 +55,12 @@ def open_backlog_daily(spark: SparkSession, source: Source, settings: Settings =
     A line adds itself on the day it opens and takes itself away on the day it closes, and an order lasts as
     long as its longest line. Only the daily totals are spread over the calendar.
     """
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     run_date, opens = day(settings.run_date), F.col("fecha_creacion")
     closes = clamp(F.least(F.date_add("fecha_vigencia", 1), "fecha_envio"), opens, F.date_add(run_date, 1))
     start = ["zona_logistica", "fecha_creacion"]
     spans = (
-        sales.lines_with_flow(sales.routed_orders, DELIVERY)
+        sales.routed().lines_with_deliveries()
         .withColumns({"closes": closes, "line_closes": closes})
         .groupingSets([[*start, "line_closes"], [*start, "id_documento"]], *start, "line_closes", "id_documento")
         .agg(F.max("closes").alias("closes"), F.count("*").alias("lines"), F.sum("valor_neto_clp").alias("value"))
@@ -90,8 +89,8 @@ def open_backlog_daily(spark: SparkSession, source: Source, settings: Settings =
 def rejection_reason_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each rejection reason costs per month, apart from the codes that a credit block merely sets."""
     tables = Tables(spark, source)
-    sales = DomesticSales(tables, settings)
-    rejected = sales.lines_with_flow(sales.orders, DELIVERY).where(clean_text("motivo_rechazo").isNotNull())
+    sales = DomesticSales.of(tables, settings)
+    rejected = sales.lines_with_deliveries().where(clean_text("motivo_rechazo").isNotNull())
     unshipped = F.isnull("fecha_envio")
     return (
         with_closure(rejected, tables["masters"], settings)
@@ -111,12 +110,12 @@ def rejection_reason_summary(spark: SparkSession, source: Source, settings: Sett
 
 def approx_lead_time_percentiles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile of days from order to shipment, by zone and month, estimated."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     quantiles = F.percentile_approx(
         days_between("fecha_creacion", "fecha_envio"), list(_LEAD_TIME_QUANTILES.values()), _QUANTILE_ACCURACY
     )
     return (
-        sales.lines_with_flow(sales.routed_orders, DELIVERY)
+        sales.routed().lines_with_deliveries()
         .where(F.isnotnull("fecha_envio"))
         .groupBy("zona_logistica", month_of("fecha_creacion").alias("mes"))
         .agg(F.count("*").alias("lineas"), *(quantiles[at].alias(name) for at, name in enumerate(_LEAD_TIME_QUANTILES)))
@@ -125,13 +124,13 @@ def approx_lead_time_percentiles(spark: SparkSession, source: Source, settings:
 
 def approx_customer_reach(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many customers ordered each material in each month and up to it, estimated from mergeable sketches."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     customer = F.col("codigo_destinatario_mercaderia")
     # A sketch skips empty text, which is a customer code like any other here.
     sketch = F.hll_sketch_agg(F.when(customer.isNotNull(), F.xxhash64(customer)), _SKETCH_BITS)
     so_far = Window.partitionBy("material").orderBy("mes")
     return (
-        sales.lines(sales.orders)
+        sales.lines()
         .where(F.isnotnull("material"))
         .groupBy("material", month_of("fecha_creacion").alias("mes"))
         .agg(F.count("*").alias("lineas"), sketch.alias("sketch"))

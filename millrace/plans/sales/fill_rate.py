@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from millrace.sources.tables import Source, Tables
 
 def fill_rate_monthly(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of due lines, and of their value, served in full and in time, by month and key account."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     customer = F.when(F.col("cuenta_clave"), F.col("codigo_responsable_factura")).otherwise("OTROS")
     ordered = total("valor_neto_clp", MONEY)
     served = total(F.when(outcome_is(FULFILLED), F.col("valor_neto_clp")), MONEY)
@@ -40,7 +42,7 @@ def fill_rate_monthly(spark: SparkSession, source: Source, settings: Settings =
 
 def fill_rate_repack_effect(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill rate and days to ship of lines in whole packs, beside those of lines that need repacking."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     return (
         sales.with_repack(_due_lines(sales))
         .where(F.col("aplica_repaqueteo") == "S")
@@ -51,7 +53,7 @@ def fill_rate_repack_effect(spark: SparkSession, source: Source, settings: Setti
 
 def fill_rate_block_attribution(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each missed line, how many of the days up to its deadline its order spent blocked."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     first, last = F.col("fecha_creacion"), _control_date(settings)
     days = {
         "dias_plazo": days_between(first, last) + 1,
@@ -59,7 +61,7 @@ def fill_rate_block_attribution(spark: SparkSession, source: Source, settings: S
         "dias_entrega": blocked_days(first, last, DELIVERY_FIELD),
         "dias_bloqueo": blocked_days(first, last, CREDIT_FIELD, DELIVERY_FIELD),
     }
-    return _missed_lines(sales, with_blocks(sales.orders).withColumns(days)).select(*LINE_KEY, *days)
+    return _missed_lines(replace(sales, orders=with_blocks(sales.orders).withColumns(days))).select(*LINE_KEY, *days)
 
 
 def fill_rate_root_cause(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,9 +71,9 @@ def fill_rate_root_cause(spark: SparkSession, source: Source, settings: Settings
     for days with a movement or a question, not for the whole calendar.
     """
     tables = Tables(spark, source)
-    sales = DomesticSales(tables, settings)
+    sales = DomesticSales.of(tables, settings)
     missed = staged(
-        sales.with_measures(_missed_lines(sales, sales.orders)).select(
+        sales.with_measures(_missed_lines(sales)).select(
             *LINE_KEY, "material", "cantidad_base", _control_date(settings).alias("fecha_control")
         )
     )
@@ -107,11 +109,11 @@ def fill_rate_root_cause(spark: SparkSession, source: Source, settings: Settings
 
 
 def _due_lines(sales: DomesticSales) -> DataFrame:
-    return sales.lines_with_outcome(sales.orders.where(F.col("fecha_limite") < day(sales.settings.run_date)))
+    return sales.where(F.col("fecha_limite") < day(sales.settings.run_date)).lines_with_outcome()
 
 
-def _missed_lines(sales: DomesticSales, orders: DataFrame) -> DataFrame:
-    return sales.lines_with_outcome(orders).where(~outcome_is(FULFILLED, PENDING))
+def _missed_lines(sales: DomesticSales) -> DataFrame:
+    return sales.lines_with_outcome().where(~outcome_is(FULFILLED, PENDING))
 
 
 def _control_date(settings: Settings) -> Column:

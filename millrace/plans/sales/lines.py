@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.choices import any_of
 from millrace.operators.demand import is_valid
-from millrace.operators.flow import DELIVERY, edges_to, with_document_flow
+from millrace.operators.flow import (
+    DELIVERY,
+    billing_kinds,
+    billing_measures,
+    delivery_measures,
+    edges_to,
+    later_documents,
+    with_billing_flags,
+    with_roll_up,
+)
 from millrace.operators.fulfilment import OVERDUE, PENDING, outcome_is, with_aging, with_closure, with_shipping_status
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, restrict
 from millrace.operators.orders import LINE_KEY, order_headers, order_lines, with_customer_order_number
 from millrace.operators.units import unit_data, with_measures
 from millrace.plans.domestic import DomesticSales
@@ -17,8 +27,8 @@ from millrace.sources.tables import Source, Tables
 
 def domestic_order_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The period's domestic order lines with their header data and their value in pesos."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    return sales.lines(sales.orders).select(
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    return sales.lines().select(
         *LINE_KEY,
         *("oc_cliente", "fecha_creacion", "fecha_garantia", "fecha_entrega_preferente"),
         *("grupo_vendedores", "canal_distribucion", "sector", "bloqueo_entrega"),
@@ -46,7 +56,11 @@ def line_delivery_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def line_billing_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The invoices, credit notes and returns of each line, with the latest date of each kind."""
     tables = Tables(spark, source)
-    return with_document_flow(order_lines(tables["vbap"]), tables["vbfa"], tables["likp_vbrk"]).select(
+    lines = order_lines(tables["vbap"])
+    # Half of all billing edges start at a delivery or an invoice, and would be rolled up for nothing.
+    edges = restrict(tables["vbfa"], lines.select("id_documento").distinct(), id_documento="vbelv")
+    billing = later_documents(edges, tables["likp_vbrk"]).where(any_of(billing_kinds().values()))
+    return with_billing_flags(with_roll_up(lines, billing, *billing_measures())).select(
         *LINE_KEY,
         *("numero_factura", "tipos_factura", "fecha_factura", "facturado"),
         *("numero_nota_credito", "fecha_nota_credito", "tiene_nota_credito"),
@@ -71,25 +85,26 @@ def line_closures(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def line_shipping_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each domestic line has shipped, awaits pick-up or is planned, and whether it left in time."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    lines = with_shipping_status(sales.lines_with_flow(sales.orders, DELIVERY), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    lines = with_shipping_status(sales.lines_with_deliveries(), settings)
     return lines.select(*LINE_KEY, "estado_envio", "envio_a_tiempo")
 
 
 def line_fulfillment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The deadline and the outcome of each domestic line: fulfilled, partial, late, lost, overdue or pending."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    return sales.lines_with_outcome(sales.orders).select(*LINE_KEY, "fecha_limite", "categoria_cumplimiento")
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    return sales.lines_with_outcome().select(*LINE_KEY, "fecha_limite", "categoria_cumplimiento")
 
 
 def backlog_aging(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The overdue and pending domestic lines in bands, from longest overdue to most days left."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    backlog = sales.lines_with_outcome(sales.orders.where(is_valid(settings))).where(outcome_is(OVERDUE, PENDING))
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    backlog = sales.where(is_valid(settings)).lines_with_outcome().where(outcome_is(OVERDUE, PENDING))
     return with_aging(backlog, settings).select(
         *LINE_KEY, "dias", "segmento_dias_vigencia", "orden_segmento_dias_vigencia"
     )
 
 
 def _lines_with_deliveries(tables: Tables) -> DataFrame:
-    return with_document_flow(order_lines(tables["vbap"]), edges_to(tables["vbfa"], DELIVERY), tables["likp_vbrk"])
+    deliveries = later_documents(edges_to(tables["vbfa"], DELIVERY), tables["likp_vbrk"])
+    return with_roll_up(order_lines(tables["vbap"]), deliveries, *delivery_measures())

@@ -65,15 +65,15 @@ def order_code_texts(spark: SparkSession, source: Source, settings: Settings = D
 
 def order_fulfillment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """One outcome and one shipping state for each domestic order, from all its lines."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    lines = with_shipping_status(sales.lines_with_outcome(sales.orders), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    lines = with_shipping_status(sales.lines_with_outcome(), settings)
     return lines.groupBy("id_documento").agg(*order_outcome_measures(settings))
 
 
 def truck_occupancy(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of a truck that each domestic order takes, by volume and by gross weight."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    return sales.with_measures(sales.lines(sales.routed_orders)).groupBy("id_documento").agg(*truck_measures())
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    return sales.with_measures(sales.routed().lines()).groupBy("id_documento").agg(*truck_measures())
 
 
 def block_intervals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -41,5 +41,5 @@ def pack_size_analysis(spark: SparkSession, source: Source, settings: Settings =
 
 
 def _lines(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    sales = DomesticSales(Tables(spark, source), settings)
-    return sales.with_repack(sales.lines(sales.orders))
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    return sales.with_repack(sales.lines())

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import or_zero
 from millrace.operators.demand import (
-    NETWORK_DEMAND,
     demand_by_material,
+    is_open,
     segment_columns,
     with_open_demand,
     with_stock_categories,
 )
+from millrace.operators.flow import billing_measures, delivery_measures, with_billing_flags, with_roll_up
 from millrace.operators.fulfilment import (
     order_outcome_measures,
     truck_measures,
@@ -25,6 +28,7 @@ from millrace.operators.joins import attach
 from millrace.operators.materials import attribute_levels, with_catalog
 from millrace.operators.orders import with_code_texts, with_customer_order_number, with_customers
 from millrace.operators.repack import order_repack_measures, pack_suggestions, quantity_counts, with_repack
+from millrace.operators.stock import bucket_volumes
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
@@ -54,18 +58,32 @@ def domestic_sales_report(spark: SparkSession, source: Source, settings: Setting
 
 def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:
     """Assemble the report. Line facts are stored once, because the order and material roll-ups also read them."""
-    sales = DomesticSales(tables, settings)
-    facts = staged(_line_facts(sales))
-    packs = pack_suggestions(quantity_counts(facts), settings)
-    stock_figures = [name for name in sales.stock.columns if name != "material"]
+    sales = DomesticSales.of(tables, settings).routed()
+    lines = (
+        staged(_line_facts(sales))
+        .transform(with_repack, settings)
+        .transform(with_shipping_status, settings)
+        .transform(with_fulfilment, settings)
+    )
+    stock = bucket_volumes(tables["mard"], tables["mara"], settings)
+    demand = demand_by_material(lines.where(is_open(settings)), settings)
+    packs = pack_suggestions(quantity_counts(lines), settings)
+
+    # All that is known per material is put together first, so that the lines are shuffled by it only once.
+    materials = lines.select("material").distinct()
+    for details in (*_material_descriptions(tables, settings), stock, demand, packs):
+        materials = materials.join(details, "material", "left")
     under_pack_rule = F.col("aplica_repaqueteo") == "S"
     return (
-        attach(facts, _material_profiles(sales, facts, packs), "material")
-        .transform(attach, _order_profiles(sales, facts), "id_documento")
+        with_closure(lines, tables["masters"], settings)
+        .transform(attach, materials, "material")
+        .transform(attach, _order_profiles(sales, lines), "id_documento")
         .withColumns(
-            {name: or_zero(name) for name in (*stock_figures, "docs_demanda_abierta", NETWORK_DEMAND)}
-            | {name: F.when(under_pack_rule, F.col(name)) for name in packs.columns if name != "material"}
+            {name: or_zero(name) for name in _figures(stock) + _figures(demand)}
+            | {name: F.when(under_pack_rule, F.col(name)) for name in _figures(packs)}
         )
+        .transform(with_billing_flags)
+        .transform(with_open_demand, settings)
         .transform(with_stock_categories, settings)
         .transform(with_aging, settings)
         .withColumnsRenamed(_LEVEL_NAMES)
@@ -112,39 +130,33 @@ def report_columns(settings: Settings) -> list[str]:
 
 
 def _line_facts(sales: DomesticSales) -> DataFrame:
-    """Everything that can be said about a line without looking at other lines."""
-    settings = sales.settings
-    lines = sales.lines_with_flow(sales.routed_orders.select("id_documento", *_ORDER_RULE_COLUMNS))
+    """What each line needs a join for: its order's rules, its later documents and its material's measures."""
+    lines = replace(sales, orders=sales.orders.select("id_documento", *_ORDER_RULE_COLUMNS)).lines()
     return (
-        sales.with_material(with_customer_order_number(lines))
-        .transform(with_repack, settings)
-        .transform(with_shipping_status, settings)
-        .transform(with_fulfilment, settings)
-        .transform(with_open_demand, settings)
-        .transform(with_closure, sales.tables["masters"], settings)
-        .drop("vbkd", "nivel_5")
+        with_customer_order_number(lines)
+        .transform(sales.with_material)
+        .transform(with_roll_up, sales.later_documents(), *delivery_measures(), *billing_measures())
+        .drop("vbkd")
     )
 
 
-def _material_profiles(sales: DomesticSales, facts: DataFrame, packs: DataFrame) -> DataFrame:
-    """One row per ordered material, so that the lines are shuffled by material only once."""
-    mara, settings = sales.tables["mara"], sales.settings
-    catalog = with_catalog(mara, settings).select(
+def _material_descriptions(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    catalog = with_catalog(tables["mara"], settings).select(
         "material", "descripcion_material", "tipo_material", "stock_pedido", "tipo_fillrate", "cant_min_pedido_tcdc"
     )
-    demand = demand_by_material(facts.where(F.isnotnull("segmento_dias")), settings)
-    profiles = facts.select("material").distinct()
-    for details in (catalog, attribute_levels(mara, sales.tables["masters"], settings), sales.stock, demand, packs):
-        profiles = profiles.join(details, "material", "left")
-    return profiles
+    return catalog, attribute_levels(tables["mara"], tables["masters"], settings)
 
 
-def _order_profiles(sales: DomesticSales, facts: DataFrame) -> DataFrame:
+def _order_profiles(sales: DomesticSales, lines: DataFrame) -> DataFrame:
     """One row per order: the roll-ups of its lines, and its descriptive columns."""
     masters, settings = sales.tables["masters"], sales.settings
-    described = with_code_texts(with_customers(sales.routed_orders, masters, settings), masters, settings)
+    described = with_code_texts(with_customers(sales.orders, masters, settings), masters, settings)
     return (
-        facts.groupBy("id_documento")
+        lines.groupBy("id_documento")
         .agg(*order_outcome_measures(settings), *truck_measures(), *order_repack_measures())
         .join(described.drop(*_ORDER_RULE_COLUMNS), "id_documento")
     )
+
+
+def _figures(per_material: DataFrame) -> list[str]:
+    return [name for name in per_material.columns if name != "material"]

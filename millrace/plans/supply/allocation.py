@@ -25,10 +25,10 @@ ON_TRANSPORT, KEY_ACCOUNT, OTHER_CUSTOMER, BLOCKED = 1, 2, 3, 4
 
 def stock_allocation_by_due_date(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each open line would get, and lack, if warehouse stock went to the earliest preferred dates first."""
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
     queue = ["fecha_entrega_preferente_efectiva", *LINE_KEY]
     stock = units_in(settings.logistics_buckets).alias("stock")
-    claims = _claims(sales, sales.orders).select("material", "demanda", stock, *queue)
+    claims = _claims(sales).select("material", "demanda", stock, *queue)
     served = serve_in_order(claims, need="demanda", stock="stock", group=["material"], order=queue, served="asignado")
     return served.select(*LINE_KEY, "material", "demanda", "asignado", _less("demanda", "asignado").alias("faltante"))
 
@@ -46,7 +46,7 @@ def optimal_stock_allocation(spark: SparkSession, source: Source, settings: Sett
     """
     queue = ["prioridad", "fecha_limite", *LINE_KEY]
     by_centre = ["material", "centro_abastecedor"]
-    claims = _ranked_claims(DomesticSales(Tables(spark, source), settings))
+    claims = _ranked_claims(DomesticSales.of(Tables(spark, source), settings))
     served = serve_in_order(
         claims, need="demanda", stock="network_stock", group=["material"], order=queue, served="asignado"
     )
@@ -64,11 +64,10 @@ def optimal_stock_allocation(spark: SparkSession, source: Source, settings: Sett
     )
 
 
-def _claims(sales: DomesticSales, orders: DataFrame) -> DataFrame:
-    """The open lines that ask for something, with their material's stock in each bucket."""
-    lines = sales.open_lines(orders).withColumnRenamed("un_demanda_abierta_total", "demanda")
-    asking = lines.where(F.isnotnull("material") & (F.col("demanda") > 0))
-    return attach(asking, bucket_units(sales.tables["mard"], sales.settings), "material")
+def _claims(sales: DomesticSales) -> DataFrame:
+    """The open lines that name a material, with its stock in each bucket."""
+    lines = sales.open_lines(bucket_units(sales.tables["mard"], sales.settings))
+    return lines.where(F.isnotnull("material")).withColumnRenamed("un_demanda_abierta_total", "demanda")
 
 
 def _ranked_claims(sales: DomesticSales) -> DataFrame:
@@ -82,7 +81,7 @@ def _ranked_claims(sales: DomesticSales) -> DataFrame:
         otherwise=OTHER_CUSTOMER,
     )
     return (
-        _claims(sales, sales.routed_orders)
+        _claims(sales.routed())
         .where(credit_blocked | clean_text("motivo_rechazo").isNull())
         .transform(attach, transports, vbeln=document_key("id_documento"), posnr=item_key("posicion"))
         .select(

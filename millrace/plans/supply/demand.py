@@ -20,8 +20,7 @@ from millrace.operators.fulfilment import FULFILLED_LATE, LOST, OVERDUE, outcome
 from millrace.operators.joins import attach
 from millrace.operators.materials import with_catalog
 from millrace.operators.orders import LINE_KEY
-from millrace.operators.stock import bucket_units
-from millrace.operators.units import with_measures
+from millrace.operators.stock import bucket_units, bucket_volumes
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.tables import Source, Tables
@@ -31,8 +30,8 @@ _SWEPT_PERCENTAGES = list(range(10, 101, 10))
 
 def open_demand_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The domestic lines that still wait for goods, with their volume under the segment of their urgency."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    return sales.open_lines(sales.routed_orders).select(
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    return sales.routed().open_lines().select(
         *LINE_KEY,
         *("material", "centro_abastecedor", "segmento_dias", "m3_demanda_abierta_total", "un_demanda_abierta_total"),
         *segment_columns(settings).values(),
@@ -41,24 +40,23 @@ def open_demand_lines(spark: SparkSession, source: Source, settings: Settings =
 
 def open_demand_by_material(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's open orders and open volume, in total and at each supplying centre."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    return demand_by_material(sales.open_lines(sales.routed_orders), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings)
+    return demand_by_material(sales.routed().open_lines(), settings)
 
 
 def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How far stock covers each material's open demand, and the urgency segment in which it runs out."""
     tables = Tables(spark, source)
-    sales = DomesticSales(tables, settings)
-    coverage = forward_coverage(sales.open_lines(sales.orders), bucket_units(tables["mard"], settings), settings)
+    sales = DomesticSales.of(tables, settings)
+    coverage = forward_coverage(sales.open_lines(), bucket_units(tables["mard"], settings), settings)
     horizons = with_catalog(tables["mara"], settings).select("material", "horizonte_dias")
     return coverage.join(horizons, "material", "left")
 
 
 def stock_positioning(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each domestic line, whether there is stock and whether it lies at the centre that serves the customer."""
-    sales = DomesticSales(Tables(spark, source), settings)
-    materials = _stock_and_demand(sales).join(sales.unit_data, "material", "full")
-    lines = with_measures(attach(sales.lines(sales.routed_orders), materials, "material"))
+    sales = DomesticSales.of(Tables(spark, source), settings).routed()
+    lines = sales.with_measures(sales.lines(), _stock_and_demand(sales))
     return with_stock_categories(lines, settings).select(
         *LINE_KEY,
         *("stock_centro_abastecedor", "m3_demanda_abierta_centro_zona"),
@@ -72,9 +70,9 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
     A good threshold is one at which the categories differ most. All lines of a material and centre share
     their category, so the thresholds are tried on those totals.
     """
-    sales = DomesticSales(Tables(spark, source), settings)
+    sales = DomesticSales.of(Tables(spark, source), settings).routed()
     outcomes = (
-        sales.lines_with_outcome(sales.routed_orders)
+        sales.lines_with_outcome()
         .groupBy("material", "centro_abastecedor")
         .agg(F.count("*").alias("lineas"), F.count_if(outcome_is(LOST, OVERDUE, FULFILLED_LATE)).alias("incumplidas"))
     )
@@ -89,5 +87,5 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
 
 
 def _stock_and_demand(sales: DomesticSales) -> DataFrame:
-    demand = demand_by_material(sales.open_lines(sales.routed_orders), sales.settings)
-    return sales.stock.join(demand, "material", "full")
+    stock = bucket_volumes(sales.tables["mard"], sales.tables["mara"], sales.settings)
+    return stock.join(demand_by_material(sales.open_lines(), sales.settings), "material", "full")

@@ -54,8 +54,8 @@ def daily_stock_backfill(
 def stockout_spells(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of days on which an ordered material had no warehouse stock, and the lines ordered during it."""
     tables = Tables(spark, source)
-    sales = DomesticSales(tables, settings)
-    orders = sales.lines(sales.orders).select(
+    sales = DomesticSales.of(tables, settings)
+    orders = sales.lines().select(
         F.col("material").alias("matnr"), F.col("fecha_creacion").alias("hasta"), "posicion"
     )
     daily = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import attach
 from millrace.operators.materials import LEVELS, attribute_levels, is_active, modal_levels, with_catalog, with_hierarchy
-from millrace.operators.stock import PLACE_KEY, bucket_units, sellable_stock, units_in, with_bucket_volumes
+from millrace.operators.stock import PLACE_KEY, bucket_units, bucket_volumes, sellable_stock, units_in
 from millrace.operators.units import with_export_volume
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
@@ -20,7 +20,7 @@ _FAMILY_ORDER = [*LEVELS, "material"]
 def stock_buckets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's stock at the factories and at each warehouse, in base units and cubic metres."""
     tables = Tables(spark, source)
-    return with_bucket_volumes(bucket_units(tables["mard"], settings), tables["mara"], settings)
+    return bucket_volumes(tables["mard"], tables["mara"], settings)
 
 
 def stock_family_report(

@@ -96,8 +96,7 @@ class PublishedTable(Publication):
     def put_by(self, part_name: Column, rows: DataFrame, **facts: Any) -> list[str]:
         """Split `rows` into parts, such as months, put each, and give their names. Other parts stay."""
         earlier, draft = self._current_like(rows), self.draft()
-        # Rebalancing gives a part few files, yet lets Spark split one that is too large for a task.
-        rows.withColumn(_PART, part_name).hint("rebalance", _PART).write.partitionBy(_PART).parquet(draft)
+        rows.withColumn(_PART, part_name).write.partitionBy(_PART).parquet(draft)
         written = {name.removeprefix(f"{_PART}="): f"{draft}/{name}" for name in Folder(self.spark, draft).names()}
         self.release(earlier, earlier.parts | written, schema=rows.schema.jsonValue(), **facts)
         return list(written)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.concurrency import run_together
 from millrace.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 Source = str | os.PathLike | Mapping[str, str | DataFrame]
@@ -60,13 +62,7 @@ class Tables:
 
     def check(self, *names: str) -> None:
         """Check several tables now and report all their problems together."""
-        problems = []
-        for name in names:
-            try:
-                self[name]
-            except SchemaError as error:
-                problems.append(str(error))
-        if problems:
+        if problems := list(filter(None, run_together(self.spark, (partial(self._problem, name) for name in names)))):
             raise SchemaError("; ".join(problems))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,6 +76,13 @@ class Tables:
         # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
         return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", location))
 
+    def _problem(self, name: str) -> str | None:
+        try:
+            self[name]
+        except SchemaError as error:
+            return str(error)
+        return None
+
     def _location(self, name: str) -> str | DataFrame:
         if name not in self._locations:
             raise SchemaError(f"no location was given for the table {name}")

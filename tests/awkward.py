@@ -107,7 +107,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             erdat=PAST,
             gwldt=ANY_DAYS + ODD_DAYS,
             vdatu=ANY_DAYS + ODD_DAYS,
-            **dict.fromkeys(("vkgrp", "vtweg", "spart", "lifsk"), codes),
+            **dict.fromkeys(("vkgrp", "vtweg", "spart"), codes),
+            lifsk=codes + ["", None] * 8,
             cmgst=["A", "B", "D", "b", "", None],
             vbpa=entries(9, posnr=header_items, parvw=["WE", "WE", "RE", "RE", "AG", None], kunnr=CUSTOMERS),
             vbkd=entries(4, posnr=header_items, bstkd_e=["X", "Y", "", None], inco1=["CCR", "CIR", "DAP", "ccr", None]),

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.sources.schemas import SCHEMAS
@@ -47,6 +51,23 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def stored_rows(folder: str) -> list[dict]:
+    """The rows of a written table, file after file, read without Spark."""
+    return [row for path in sorted(Path(folder).glob("*.parquet")) for row in pq.read_table(path).to_pylist()]
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names types, and the rows of a DuckDB query over a replica."""
     with duckdb.connect() as connection:
@@ -77,6 +98,21 @@ def assert_equals_sql(frame: DataFrame, folder: str, query: str) -> int:
     return len(actual)
 
 
+def assert_well_packed(orders: list[dict], group: list[str]) -> None:
+    """Trucks are numbered without gaps and not overloaded, and no two of a group would fit into one."""
+    fleets = defaultdict(lambda: defaultdict(list))
+    for order in orders:
+        too_big = order["m3_pedido"] > order["max_vol"] or order["kg_pedido"] > order["max_kg"]
+        assert order["excede"] == too_big == (order["camion"] is None)
+        if not too_big:
+            fleets[order["max_vol"], order["max_kg"], *(order[name] for name in group)][order["camion"]].append(order)
+    for (max_volume, max_weight, *_), trucks in fleets.items():
+        assert sorted(trucks) == list(range(1, len(trucks) + 1))
+        loads = [(sum(o["m3_pedido"] for o in load), sum(o["kg_pedido"] for o in load)) for load in trucks.values()]
+        assert all(volume <= max_volume and weight <= max_weight for volume, weight in loads)
+        assert all(a[0] + b[0] > max_volume or a[1] + b[1] > max_weight for a, b in combinations(loads, 2))
+
+
 def _order(row: tuple) -> tuple:
     exact = tuple((0,) if value is None or isinstance(value, float) else (1, value) for value in row)
     inexact = tuple((1, float(f"{value:.9g}")) if isinstance(value, float) else (0,) for value in row)
