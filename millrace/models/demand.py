@@ -59,9 +59,8 @@ def material_demand_forecast(
     run = ModelRun(spark, output, "material_demand_forecast")
     forecast = run.keep_table("forecast", forecast)
     guesses = {"forecast_error": "pronostico", "naive_error": "ingenuo"}
-    errors = forecast.agg(
-        *(F.sum(F.abs(F.col("demanda_real") - F.col(guess))).cast("double").alias(name) for name, guess in guesses.items())
-    )
+    real = F.col("demanda_real").cast("double")
+    errors = forecast.agg(*(F.sum(F.abs(real - F.col(guess))).alias(name) for name, guess in guesses.items()))
     run.publish(**errors.first().asDict(), weeks_averaged=weeks, weeks_trimmed=trim)
     return forecast
 
@@ -141,7 +140,9 @@ def _best_forecaster(series: DataFrame) -> tuple[int, int]:
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
     """The axes scaled to mean 0 and variance 1. One that does not vary becomes 0."""
     moments = rows.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    return [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments, strict=True)]
+    return [
+        (axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments, strict=True)
+    ]
 
 
 def _cluster(points: DataFrame, segments: int) -> PipelineModel:

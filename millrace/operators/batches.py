@@ -20,13 +20,17 @@ BATCH_KEY = [*PLACE_KEY, "charg"]
 _STOCK_KINDS = ("clabs", "cumlm", "cinsm", "ceinm", "cspem", "cretm")
 
 
-def batch_quantities(mard: DataFrame) -> DataFrame:
-    """One row per place and batch with its stock of all kinds. A batch listed twice counts by its first entry."""
-    entries = F.filter(
+def listed_batches() -> Column:
+    """A place's batch entries that have a number. A batch listed twice counts by its first entry."""
+    return F.filter(
         "mchb",
         lambda entry, index: (entry["charg"] != "") & (F.array_position("mchb.charg", entry["charg"]) == index + 1),
     )
-    return mard.select(*PLACE_KEY, F.explode(entries).alias("batch")).select(
+
+
+def batch_quantities(mard: DataFrame) -> DataFrame:
+    """One row per place and batch with its stock of all kinds."""
+    return mard.select(*PLACE_KEY, F.explode(listed_batches()).alias("batch")).select(
         *PLACE_KEY, "batch.charg", added(f"batch.{kind}" for kind in _STOCK_KINDS).alias("cantidad")
     )
 

@@ -50,7 +50,9 @@ def has_valid_month(customs: DataFrame) -> Column:
 
 def malformed_rows(customs: DataFrame) -> DataFrame:
     """The raw rows that `typed_rows` leaves out, with the reason."""
-    reason = F.when(F.isnull("calmonth"), "calmonth is missing").otherwise("calmonth is not a yyyyMM month from 1900 on")
+    reason = first_match(
+        (F.isnull("calmonth"), "calmonth is missing"), otherwise="calmonth is not a yyyyMM month from 1900 on"
+    )
     return customs.where(~has_valid_month(customs)).withColumn("motivo", reason)
 
 

@@ -13,7 +13,7 @@ from millrace.operators.joins import attach
 from millrace.operators.orders import LINE_KEY
 
 # Document kinds in the flow, and the billing types that tell a credit note from a physical return.
-ORDER, DELIVERY, INVOICE, CREDIT = "C", "J", "M", "O"
+ORDER, DELIVERY, INVOICE, CREDIT, CANCELLATION = "C", "J", "M", "O", "N"
 CREDIT_NOTE_TYPES = ("ZNC",)
 RETURN_TYPES = ("ZDEV", "ZDV1")
 

@@ -42,4 +42,8 @@ def assemble_replica(spark: SparkSession, source: Source, output: str | None = N
             counts.append(table.agg(*labels, F.sum(entry_count(child)).alias("anidadas"), F.lit(None).alias("filas")))
             if child in flat:
                 counts.append(flat[child].agg(*labels, F.count("*").alias("filas")))
-    return stack(counts).groupBy("tabla", "lista").agg(F.sum("filas").alias("filas"), total("anidadas", "long").alias("anidadas"))
+    return (
+        stack(counts)
+        .groupBy("tabla", "lista")
+        .agg(F.sum("filas").alias("filas"), total("anidadas", "long").alias("anidadas"))
+    )

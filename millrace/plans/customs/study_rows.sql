@@ -7,4 +7,5 @@ SELECT 'market' AS study, m3_geometrico AS box, * FROM named
 UNION ALL
 SELECT 'single', m3_anterior, * FROM named WHERE rut_original ^@ '35000101' OR contains(names, 'ZORVANEL')
 UNION ALL
-SELECT 'multi', m3_geometrico, * FROM named WHERE rut_original[:8] IN ('35000202', '35000303') OR contains(names, 'QUILBREX')
+SELECT 'multi', m3_geometrico, *
+FROM named WHERE rut_original[:8] IN ('35000202', '35000303') OR contains(names, 'QUILBREX')

@@ -8,5 +8,7 @@ SELECT study,
        coalesce(fsum(us_fob) FILTER (volumen_m3 IS NOT NULL), 0) / nullif(m3, 0) AS fob_m3,
        fob_usd / nullif(fsum(peso_neto), 0) AS fob_kg
 FROM study_rows
-GROUP BY study, GROUPING SETS ((pais_destino, anio), (pais_destino, tipo_familia, anio), (calmonth, pais_destino), (anio))
-HAVING (grouping(pais_destino) = 1 OR pais_destino IS NOT NULL) AND (grouping(tipo_familia) = 1 OR tipo_familia IS NOT NULL)
+GROUP BY study,
+         GROUPING SETS ((pais_destino, anio), (pais_destino, tipo_familia, anio), (calmonth, pais_destino), (anio))
+HAVING (grouping(pais_destino) = 1 OR pais_destino IS NOT NULL)
+    AND (grouping(tipo_familia) = 1 OR tipo_familia IS NOT NULL)

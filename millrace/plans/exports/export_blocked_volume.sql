@@ -10,7 +10,9 @@ WITH units AS (
     FROM units
 )
 SELECT documento_de_ventas, posicion_ped_venta,
-       if(es_bloqueo_credito, round(ten_thousandths::DECIMAL(30, 0) * 0.0001, 3), pedido_m3)::DECIMAL(25, 3) AS cta_ped_m3_b,
-       if(es_bloqueo_credito, if(in_erp, if(cta_ped_m3_b IS NULL, 'SIN_CONVERSION', method), 'SIN_POSICION_VBAP'), 'ORIGINAL')
+       if(es_bloqueo_credito, round(ten_thousandths::DECIMAL(30, 0) * 0.0001, 3), pedido_m3)::DECIMAL(25, 3)
+           AS cta_ped_m3_b,
+       if(es_bloqueo_credito, if(in_erp, if(cta_ped_m3_b IS NULL, 'SIN_CONVERSION', method), 'SIN_POSICION_VBAP'),
+          'ORIGINAL')
            AS origen_m3_b
 FROM volumes

@@ -10,5 +10,6 @@ SELECT vbeln, len(stages) AS n_posiciones, len(valid) AS n_validas,
             ELSE 'En producción' END AS estado_pedido
 FROM (
     SELECT *, [stage FOR stage IN stages IF stage NOT IN ('Rechazado', 'Sin estado')] AS valid
-    FROM (SELECT vbeln, list(estado_posicion) AS stages FROM export_lines_clean NATURAL JOIN export_line_stage GROUP BY vbeln)
+    FROM (SELECT vbeln, list(estado_posicion) AS stages FROM export_lines_clean NATURAL JOIN export_line_stage
+        GROUP BY vbeln)
 )

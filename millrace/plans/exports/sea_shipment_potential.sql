@@ -14,7 +14,8 @@ SELECT pais_destino, date_trunc('month', fecha_comprometida)::DATE AS mes, count
        sum(if(standing = 'waiting', volume, 0))::DECIMAL(25, 3) AS m3_potencial,
        sum(if(standing = 'waiting', volume - unmade, 0))::DECIMAL(25, 3) AS m3_listo,
        (m3_potencial - m3_listo)::DECIMAL(25, 3) AS m3_por_producir,
-       sum(if(standing = 'waiting' AND fecha_comprometida < DATE '2026-10-21', volume, 0))::DECIMAL(25, 3) AS m3_vencido,
+       sum(if(standing = 'waiting' AND fecha_comprometida < DATE '2026-10-21', volume, 0))::DECIMAL(25, 3)
+           AS m3_vencido,
        floor(m3_listo)::BIGINT // 40 AS contenedores_listos
 FROM lines
 GROUP BY pais_destino, mes

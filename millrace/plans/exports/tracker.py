@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.dates import day, days_between
+from millrace.functions.numbers import total
 from millrace.operators.exports import (
     EXPORT_KEY,
     current_lines,
@@ -63,6 +66,19 @@ def export_shipment_progress(spark: SparkSession, source: Source, settings: Sett
     return _lines_with_volume(Tables(spark, source), settings).groupBy("vbeln").agg(*shipment_measures())
 
 
+def credit_blocked_export_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The export orders with a credit-blocked line: how much volume the block holds up, and how soon it is due."""
+    blocked = _lines_with_volume(Tables(spark, source), settings).where("es_bloqueo_credito")
+    first_due = F.min("fecha_comprometida")
+    return blocked.groupBy("vbeln").agg(
+        F.count("*").alias("posiciones_bloqueadas"),
+        F.count_if(F.isnull("cta_ped_m3_b")).alias("posiciones_sin_volumen"),
+        total("cta_ped_m3_b").alias("m3_bloqueado"),
+        first_due.alias("primera_fecha_comprometida"),
+        days_between(day(settings.run_date), first_due).alias("dias_restantes"),
+    )
+
+
 def export_orders_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:

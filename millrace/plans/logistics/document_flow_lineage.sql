@@ -1,4 +1,5 @@
-WITH RECURSIVE reach(id_documento, posicion, documento, item, saltos) USING KEY (id_documento, posicion, documento, item) AS (
+WITH RECURSIVE reach(id_documento, posicion, documento, item, saltos)
+    USING KEY (id_documento, posicion, documento, item) AS (
     SELECT vbeln, posnr, vbeln, posnr, 0::BIGINT FROM vbap
     UNION ALL
     SELECT DISTINCT last.id_documento, last.posicion, vbeln, posnn, last.saltos + 1

@@ -12,7 +12,7 @@ from millrace.operators.billing import (
     match_folios,
     returned_invoices,
 )
-from millrace.operators.flow import DELIVERY, goods_issue_date
+from millrace.operators.flow import CANCELLATION, DELIVERY, INVOICE, edges_to, goods_issue_date
 from millrace.operators.graphs import shortest_paths
 from millrace.operators.joins import attach
 from millrace.sources.tables import Source, Tables
@@ -49,17 +49,44 @@ def returned_invoice_monitor(spark: SparkSession, source: Source) -> DataFrame:
 def document_flow_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Every document item that descends from each order line, how many steps away, and whether it is the last."""
     tables = Tables(spark, source)
-    edges = tables["vbfa"].select(_item("vbelv", "posnv").alias("origin"), _item("vbeln", "posnn").alias("target"))
-    paths = shortest_paths(edges, tables["vbap"].select(_item("vbeln", "posnr").alias("origin")))
+    edges = _edges(tables["vbfa"])
+    paths = shortest_paths(edges, _order_items(tables["vbap"]))
     continued = edges.select("origin", F.lit(True).alias("continued")).distinct()
     return attach(paths, continued, origin="target").select(
-        F.col("origin.documento").alias("id_documento"),
-        F.col("origin.item").alias("posicion"),
-        "target.*",
-        F.col("hops").alias("saltos"),
-        F.isnull("continued").alias("es_final"),
+        *_line_key(), "target.*", F.col("hops").alias("saltos"), F.isnull("continued").alias("es_final")
     )
 
 
+def cancelled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The order lines with a cancelled invoice, and how many of their invoices still stand after all renewals.
+
+    The sales report counts a line as billed once it has any invoice. A line with `facturas_vigentes` 0 is
+    billed there although nothing is owed for it.
+    """
+    tables = Tables(spark, source)
+    vbfa = tables["vbfa"]
+    billing = shortest_paths(_edges(edges_to(vbfa, INVOICE, CANCELLATION)), _order_items(tables["vbap"]))
+    invoices = _edges(edges_to(vbfa, INVOICE)).select("target").distinct()
+    cancelled = _edges(edges_to(vbfa, CANCELLATION)).select(F.col("origin").alias("target"), F.lit(True).alias("void"))
+    return (
+        attach(billing, invoices.join(cancelled.distinct(), "target", "left"), "target", how="inner")
+        .groupBy(*_line_key())
+        .agg(F.count("void").alias("facturas_anuladas"), F.count_if(F.isnull("void")).alias("facturas_vigentes"))
+        .where(F.col("facturas_anuladas") > 0)
+    )
+
+
+def _edges(vbfa: DataFrame) -> DataFrame:
+    return vbfa.select(_item("vbelv", "posnv").alias("origin"), _item("vbeln", "posnn").alias("target"))
+
+
+def _order_items(vbap: DataFrame) -> DataFrame:
+    return vbap.select(_item("vbeln", "posnr").alias("origin"))
+
+
+def _line_key() -> list[Column]:
+    return [F.col("origin.documento").alias("id_documento"), F.col("origin.item").alias("posicion")]
+
+
 def _item(document: str, number: str) -> Column:
     return F.struct(F.col(document).alias("documento"), F.col(number).alias("item"))

@@ -11,7 +11,8 @@ WITH returned AS (
     FROM returned
 )
 SELECT *, (SELECT bill_to FROM header_entries WHERE id_documento = pedido) AS cliente,
-       (SELECT nullif(wadat_ist, DATE '0001-01-01') FROM likp_vbrk WHERE vbeln = entrega AND wbstk = 'C') AS fecha_salida,
+       (SELECT nullif(wadat_ist, DATE '0001-01-01') FROM likp_vbrk WHERE vbeln = entrega AND wbstk = 'C')
+           AS fecha_salida,
        (SELECT min(tknum) FROM (SELECT tknum, unnest(vttp) AS listed FROM vttk)
         WHERE lpad(listed, 10, '0') = lpad(entrega, 10, '0')) AS transporte
 FROM traced

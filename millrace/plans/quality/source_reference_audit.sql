@@ -5,7 +5,8 @@ WITH referring(regla, value) AS (
     UNION ALL SELECT 'vbpa_kna1', unnest(vbpa).kunnr FROM vbak
     UNION ALL SELECT 'vfkp_lfa1', unnest(vfkp).tdlnr FROM vttk
     UNION ALL SELECT 'vttp_entrega', lpad(unnest(vttp), 10, '0') FROM vttk
-    UNION ALL SELECT 'export_vbap', lpad(documento_de_ventas, 10, '0') || lpad(posicion_ped_venta, 6, '0') FROM export_lines
+    UNION ALL SELECT 'export_vbap', lpad(documento_de_ventas, 10, '0') || lpad(posicion_ped_venta, 6, '0')
+    FROM export_lines
 ), known(regla, value) AS (
     SELECT 'vbap_vbak', vbeln FROM vbak
     UNION SELECT 'vbap_mara', matnr FROM mara
@@ -17,7 +18,8 @@ WITH referring(regla, value) AS (
 )
 SELECT regla, count(referring.regla) AS filas, filas - count(referring.value) AS nulas,
        count(referring.value) - count(known.value) AS huerfanas
-FROM unnest(['vbap_vbak', 'vbap_mara', 'vbfa_documento', 'vbpa_kna1', 'vfkp_lfa1', 'vttp_entrega', 'export_vbap']) rules(regla)
+FROM unnest(['vbap_vbak', 'vbap_mara', 'vbfa_documento', 'vbpa_kna1', 'vfkp_lfa1', 'vttp_entrega', 'export_vbap'])
+    rules(regla)
 LEFT JOIN referring USING (regla)
 LEFT JOIN known USING (regla, value)
 GROUP BY regla

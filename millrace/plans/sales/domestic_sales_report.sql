@@ -9,7 +9,8 @@ SELECT id_documento, oc_cliente, oc_cliente_posicion, incoterm_cabecera,
        fecha_creacion_entrega, fecha_envio, cantidad_despachada, estado_envio, dias_creacion_a_despacho,
        envio_a_tiempo, categoria_cumplimiento,
        line_billing_rollup.* EXCLUDE (id_documento, posicion),
-       grupo_vendedores, descripcion_grupo_vendedores, canal_distribucion, descripcion_canal, sector, descripcion_sector,
+       grupo_vendedores, descripcion_grupo_vendedores, canal_distribucion, descripcion_canal, sector,
+       descripcion_sector,
        bloqueo_entrega, descripcion_bloqueo_entrega, status_credito, descripcion_status_credito,
        posicion, motivo_rechazo, line_closures.* EXCLUDE (id_documento, posicion),
        order_partners.* EXCLUDE (id_documento, region),
@@ -24,7 +25,8 @@ SELECT id_documento, oc_cliente, oc_cliente_posicion, incoterm_cabecera,
        coalesce(COLUMNS('^.._demanda_abierta_total|^m3_demanda_seg.'), 0) AS '\0',
        stock_centro_abastecedor, m3_demanda_abierta_centro_zona,
        coalesce(m3_demanda_abierta_material_total, 0) AS m3_demanda_abierta_material_total,
-       categoria_cumplimiento_cabecera, estado_envio_cabecera, m3_pedido, ocupacion_camion, kg_pedido, ocupacion_camion_kg,
+       categoria_cumplimiento_cabecera, estado_envio_cabecera, m3_pedido, ocupacion_camion, kg_pedido,
+       ocupacion_camion_kg,
        segmento_dias_vigencia, orden_segmento_dias_vigencia, categoria_cobertura_stock, categoria_posicionamiento_stock,
        aplica_repaqueteo, es_repaqueteo, flag_repaqueteo, tipo_cantidad_vs_paquete,
        packs.* EXCLUDE (material, aplica_repaqueteo),

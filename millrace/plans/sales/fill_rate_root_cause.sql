@@ -7,7 +7,8 @@ WITH pools AS (
     GROUP BY ALL
 )
 SELECT id_documento, posicion, fecha_control,
-       coalesce(ready, 0)::DECIMAL(25, 3) AS stock_logistica, coalesce(at_factory, 0)::DECIMAL(25, 3) AS stock_produccion,
+       coalesce(ready, 0)::DECIMAL(25, 3) AS stock_logistica,
+       coalesce(at_factory, 0)::DECIMAL(25, 3) AS stock_produccion,
        CASE WHEN material IS NULL OR cantidad_base IS NULL THEN 'SIN_DATOS'
             WHEN stock_logistica >= cantidad_base THEN 'CON_STOCK'
             WHEN stock_logistica + stock_produccion >= cantidad_base THEN 'ESTADO_NO_DISPONIBLE'

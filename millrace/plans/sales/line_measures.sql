@@ -1,6 +1,7 @@
 -- uses: exact_line_measures
 -- Cutting a quotient off after four places and rounding that to three is the same as rounding it once.
-SELECT id_documento, posicion, round(COLUMNS(* EXCLUDE (id_documento, posicion))::DECIMAL(30, 0) * 0.0001, 3)::DECIMAL(25, 3)
+SELECT id_documento, posicion,
+       round(COLUMNS(* EXCLUDE (id_documento, posicion))::DECIMAL(30, 0) * 0.0001, 3)::DECIMAL(25, 3)
 FROM (
     SELECT id_documento, posicion,
            base_num * 10000 // base_den AS cantidad_base,

@@ -8,7 +8,8 @@ SELECT id_documento,
             ELSE 'Cumplido' END AS categoria_cumplimiento_cabecera,
        CASE count(fecha_envio)
             WHEN count(*) THEN 'Despachado total'
-            WHEN 0 THEN arg_min(estado_envio, ['Cliente retira', 'Planificado', 'No planificado'].list_position(estado_envio))
+            WHEN 0 THEN arg_min(estado_envio,
+               ['Cliente retira', 'Planificado', 'No planificado'].list_position(estado_envio))
             ELSE 'Despachado parcial' END AS estado_envio_cabecera
 FROM dated_lines
 JOIN line_fulfillment USING (id_documento, posicion)

@@ -10,5 +10,6 @@ WITH places AS (
 SELECT matnr, werks, lgort, fecha,
        (today - coalesce(list_sum([m.net FOR m IN movements IF m.posted > fecha]), 0))::DECIMAL(25, 3) AS stock,
        stock * m3_por_unidad AS stock_m3
-FROM (SELECT *, unnest(generate_series(DATE '2026-01-01', DATE '2026-10-21', INTERVAL 1 DAY))::DATE AS fecha FROM places)
+FROM (SELECT *, unnest(generate_series(DATE '2026-01-01', DATE '2026-10-21', INTERVAL 1 DAY))::DATE AS fecha
+    FROM places)
 LEFT JOIN material_volume_factors ON material = matnr

@@ -5,7 +5,8 @@ SELECT id_documento, posicion, umbral_pct,
        if(centro_abastecedor IS NULL, NULL, coalesce(
            if(centro_abastecedor = 'TCDS', m3_logistica_tcds, m3_disponible_logistica - m3_logistica_tcds), 0
        ))::DECIMAL(25, 3) AS local_stock,
-       coalesce(CASE centro_abastecedor WHEN 'TCDS' THEN m3_demanda_tcds WHEN 'TCDC_TCD4' THEN m3_demanda_tcdc_tcd4 END, 0)
+       coalesce(CASE centro_abastecedor WHEN 'TCDS' THEN m3_demanda_tcds WHEN 'TCDC_TCD4'
+           THEN m3_demanda_tcdc_tcd4 END, 0)
            AS local_demand,
        CASE WHEN local_demand = 0 THEN 'Posicionado'
             WHEN sign(local_demand) * (100 * local_stock - umbral_pct * local_demand) >= 0 THEN 'Posicionado'

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.exact import Fraction
 from millrace.operators.materials import attribute_levels, modal_levels, with_catalog
-from millrace.operators.units import VOLUME_SOURCES, pack_size, with_export_volume
+from millrace.operators.units import VOLUME_SOURCES, pack_size, unit_data, with_export_volume
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.tables import Source, Tables
 
@@ -31,6 +32,14 @@ def material_attribute_levels(spark: SparkSession, source: Source, settings: Set
     return attribute_levels(tables["mara"], tables["masters"], settings)
 
 
+def material_dimensions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cubic metres and the gross and net kilograms of each material's base unit, by the domestic rules."""
+    measures = ("m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
+    return unit_data(Tables(spark, source)["mara"], settings).select(
+        "material", *(Fraction.stored_in(name).nearest_double().alias(name) for name in measures)
+    )
+
+
 def material_volume_factors(spark: SparkSession, source: Source) -> DataFrame:
     """Each material's cubic metres per base unit by the export rules, with the value that every source gives."""
     return with_export_volume(Tables(spark, source)["mara"]).select(

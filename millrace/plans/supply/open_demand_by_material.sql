@@ -3,7 +3,8 @@
 WITH lines AS (
     SELECT * FROM open_demand_lines JOIN exact_line_measures USING (id_documento, posicion)
 ), denominators AS (
-    SELECT material, list_reduce(list(DISTINCT abs(m3_den)), lambda a, b: lcm(a, b)) AS common FROM lines GROUP BY material
+    SELECT material, list_reduce(list(DISTINCT abs(m3_den)), lambda a, b: lcm(a, b)) AS common FROM lines
+    GROUP BY material
 ), sums AS (
     SELECT material, count(DISTINCT id_documento) AS docs_demanda_abierta,
            sum(part) * 10000 // common AS m3_demanda_abierta_material_total,

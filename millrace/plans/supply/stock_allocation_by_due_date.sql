@@ -5,7 +5,8 @@ SELECT id_documento, posicion, material, demanda,
 FROM (
     SELECT *, un_demanda_abierta_total AS demanda, greatest(in_warehouses, 0) AS stock,
            sum(un_demanda_abierta_total)
-               OVER (PARTITION BY material ORDER BY fecha_entrega_preferente_efectiva, id_documento, posicion) AS through
+               OVER (PARTITION BY material ORDER BY fecha_entrega_preferente_efectiva, id_documento, posicion)
+                   AS through
     FROM open_demand_lines JOIN order_deadlines USING (id_documento) LEFT JOIN warehouse_units USING (material)
     WHERE material IS NOT NULL AND un_demanda_abierta_total > 0
 )

@@ -10,7 +10,8 @@ WITH units AS (
     SELECT matnr AS material, COLUMNS('^un_'),
            round((COLUMNS('^un_(.*)') * 1000)::DECIMAL(20, 0) * unit_volume * 0.001, 3)::DECIMAL(25, 3) AS 'm3_\1'
     FROM (
-        SELECT *, coalesce(volum, 0)::DECIMAL(20, 3) * coalesce(MAP {'CDM': 0.001, 'CM3': 0.000001}[voleh], 1.0) AS unit_volume
+        SELECT *, coalesce(volum, 0)::DECIMAL(20, 3) * coalesce(MAP {'CDM': 0.001, 'CM3': 0.000001}[voleh], 1.0)
+            AS unit_volume
         FROM units LEFT JOIN mara USING (matnr)
     )
 )

@@ -5,6 +5,7 @@ SELECT matnr, werks, lgort,
        familia, subfamilia, stock_pedido, labst AS stock, labst * m3_por_unidad AS m3
 FROM mard
 JOIN place_buckets USING (werks, lgort)
-LEFT JOIN (material_catalog JOIN material_attribute_levels USING (material) JOIN material_volume_factors USING (material))
+LEFT JOIN (material_catalog JOIN material_attribute_levels USING (material)
+    JOIN material_volume_factors USING (material))
        ON material = matnr
 WHERE labst > 0 AND werks <> 'TCP1'

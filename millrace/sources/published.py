@@ -55,6 +55,12 @@ class Publication:
         """The path of each part in force."""
         return {name: f"{self.path}/{folder}" for name, folder in self.current().parts.items()}
 
+    def superseded(self) -> list[str]:
+        """The data folders that the release in force does not use. A running job's draft is among them."""
+        in_use = {folder.split("/")[1] for folder in self.current().parts.values()}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in in_use]
+
     def draft(self) -> str:
         """A path that no reader knows of yet."""
         return f"{self.path}/data/{uuid4().hex}"

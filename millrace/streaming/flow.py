@@ -59,7 +59,8 @@ def stream_delivery_invoice_match(
     pairs = (
         deliveries.join(invoices, delivery_item)
         .where(elapsed.between(0, _BILLING_WINDOW // timedelta(microseconds=1)))
-        .select(*LINE_KEY, *delivery_item, *invoice_item, seconds_between("delivered_at", "billed_at").alias("segundos"))
+        .withColumn("segundos", seconds_between("delivered_at", "billed_at"))
+        .select(*LINE_KEY, *delivery_item, *invoice_item, "segundos")
     )
     stored = AppendSink(pairs, job_folder(spark, output, "stream_delivery_invoice_match"))
     drain(stored)

@@ -31,6 +31,7 @@ PLANTS = ["TCDS", "TCDS", "TCDC", "TCDC", "TCD4", "TCD2", "TCP1", "TCP5", "TCP7"
 LOCATIONS = ["V001", "V001", "V004", "V111", "V112", "PPT1", "PAP2", "A035", "PAS2", "PLV1", "", None]
 BATCHES = ["L1", "L2", "L3", "l1", " ", "", None]
 UNITS = ["ST", "ST", "ST", "ST", "PAK", "PAK", "M3", "DM3", "CDM", "L", "CM3", "st", None]
+ATTRIBUTE_NAMES = ["RG_FAMILIA", "RG_SUBFAMILIA", "RG_MARCA", "RG_NIVELRG"]
 QUANTITIES = _decimals("1 5 7 10 20 20 36 40 47 60 0.5 2.5 0.001 1000.125 0 -3")
 RATIOS = _decimals("1 1 3 7 10 20 20 12.5 0.5 2000 0 -2")
 AMOUNTS = _decimals("2864.88 0.01 100 0 -15.5 9999999999.99")
@@ -49,7 +50,8 @@ WRITTEN_DAYS = [
 ]
 WRITTEN_NUMBERS = [
     *["12", "1000", "3.5", "2.0005", "530.125", "0.004"] * 3,
-    *["0", "-4", "+7.", ".5", "1.5E2", "2e-3", "\xa08.25\t", "1,5", "12f", "0x1A", "nan", "Infinity", "1e999", "", None],
+    *["0", "-4", "+7.", ".5", "1.5E2", "2e-3", "\xa08.25\t"],
+    *["1,5", "12f", "0x1A", "nan", "Infinity", "1e999", "", None],
 ]
 SIZES = [
     *["18MM X 3/4", "18mm x 1 1/2", "11,5 MM X 2-1/4", "9.5MMX2 - 1/8", "12\xa0MM\nX\t3", "15MM X 2.5", "7MM X 1/0"],
@@ -79,6 +81,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     languages, codes = ["S", "S", "E", "s", None], ["70", "20", "57", "1", "01", "15", "19", "84", " 70", "", None]
     attributes = [f"000000080{number}" for number in range(8)]
     values, words = ["A", "B", "Z", "á", "", None], ["MDF", " mdf\xa0", "Recubierto", "Único", "ÚNICO", "\t", None]
+    translations = entries(9, atwrt=values, spras=languages, texto=words)
     movements = table(
         2500,
         "mblnr zeile",
@@ -192,7 +195,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             lgort=LOCATIONS,
             labst=QUANTITIES,
             mchb=entries(
-                4, charg=BATCHES, **dict.fromkeys("clabs cumlm cinsm ceinm cspem cretm".split(), _decimals("0 0 2.5 -3"))
+                4,
+                charg=BATCHES,
+                **dict.fromkeys(("clabs", "cumlm", "cinsm", "ceinm", "cspem", "cretm"), _decimals("0 0 2.5 -3")),
             ),
         ),
         "mseg": movements + random.choices(movements, k=200),
@@ -259,7 +264,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             textos=entries(3, spras=languages, texto=words),
         )
         + [
-            draw(tabla=["cabn"], codigo=[code], name1=[name], textos=entries(9, atwrt=values, spras=languages, texto=words))
-            for code, name in zip(attributes, ["RG_FAMILIA", "RG_SUBFAMILIA", "RG_MARCA", "RG_NIVELRG"] * 2, strict=True)
+            draw(tabla=["cabn"], codigo=[code], name1=[name], textos=translations)
+            for code, name in zip(attributes, ATTRIBUTE_NAMES * 2, strict=True)
         ][:-1],
     }

@@ -8,7 +8,11 @@ import pytest
 
 from millrace.operators.customs import WidthReading, with_geometric_volume, with_size
 from millrace.plans.customs.declarations import customs_typed_load
-from millrace.plans.customs.study import customs_exporter_detail, customs_multi_id_report, customs_single_exporter_report
+from millrace.plans.customs.study import (
+    customs_exporter_detail,
+    customs_multi_id_report,
+    customs_single_exporter_report,
+)
 from millrace.settings import Exporter, Settings
 from millrace.sources.bundles import Bundle
 from millrace.sources.published import PublishedTable
@@ -48,7 +52,8 @@ def test_both_width_readings(spark):
         "palabra " * 5000 + "4\xa0MM\nX 7": (4, 7, 7),
         "sin medida": (None, None, None),
     }
-    rows = spark.createDataFrame([(text, "LF", 1.0) for text in expected], ["descripcion", "unidad_de_medida", "cantidad"])
+    columns = ["descripcion", "unidad_de_medida", "cantidad"]
+    rows = spark.createDataFrame([(text, "LF", 1.0) for text in expected], columns)
     read = with_geometric_volume(with_geometric_volume(with_size(rows)), WidthReading.LEGACY, "old", "old_volume")
     assert by_key(read, "descripcion", "espesor_mm", "ancho_pulgadas", "old") == expected
 

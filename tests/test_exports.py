@@ -22,6 +22,7 @@ def line(order: str, item: str, **fields) -> dict:
 @pytest.fixture(scope="module")
 def replica(tmp_path_factory):
     units = [("PAK", 20, 1), ("M3", 100, 7)]
+    two_packs = {"matnr": "M", "kwmeng": Decimal(2), "vrkme": "PAK"}
     return write_tables(
         tmp_path_factory.mktemp("exports"),
         export_lines=[
@@ -34,7 +35,7 @@ def replica(tmp_path_factory):
             *(line("3", item) for item in (*TRANSPORT_DAYS, "50")),
         ],
         vbap=[
-            {"vbeln": "0000000001", "posnr": "000010", "matnr": "M", "kwmeng": Decimal(2), "vrkme": "PAK", "abgru": "ZD"},
+            {"vbeln": "0000000001", "posnr": "000010", "abgru": "ZD", **two_packs},
             {"vbeln": "0000000002", "posnr": "000030", "abgru": " 17"},
         ],
         mara=[{"matnr": "M", "marm": [{"meinh": u, "umrez": Decimal(z), "umren": Decimal(n)} for u, z, n in units]}],

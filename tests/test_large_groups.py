@@ -46,7 +46,7 @@ def test_null_keys_match_nothing(spark):
 
 
 def test_hot_key_is_split_between_two_aggregations_by_that_key(spark, uncoalesced):
-    rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
     totals = rows.groupBy("key").agg(F.count("*").alias("size"))
     result = attach(rows, totals, "key").groupBy("key").agg(F.sum(F.xxhash64("id") % F.col("size")))
     as_if_large = {
@@ -71,14 +71,17 @@ def test_running_totals_continue_across_ranges(spark, uncoalesced):
     for name, step, amount in rows:
         expected[step] = totals[name]
         totals[name] += amount or 0
-    assert by_key(result, "step", "before", "overall") == {step: (expected[step], totals[name]) for name, step, _ in rows}
+    assert by_key(result, "step", "before", "overall") == {
+        step: (expected[step], totals[name]) for name, step, _ in rows
+    }
 
 
 def test_median_is_exact_for_odd_even_and_repeated_values(spark, uncoalesced):
     random = Random(6)
     groups = {"one": [3.0], "two": [1.0, 4.0], None: [2.0, 2.0, 2.0, 9.0], "split": [1.0, 1.0, 5.0, 5.0]}
     groups |= {f"hot {size}": [float(random.randint(0, 400)) for _ in range(size)] for size in (600, 601)}
-    frame = spark.createDataFrame([(name, x) for name, values in groups.items() for x in values], "name string, x double")
+    rows = [(name, x) for name, values in groups.items() for x in values]
+    frame = spark.createDataFrame(rows, "name string, x double")
     assert by_key(exact_median(frame, "x", ["name"]), "name", "count", "median") == {
         name: (len(values), statistics.median(values)) for name, values in groups.items()
     }
@@ -89,8 +92,9 @@ def test_components_span_tasks_along_chains_and_hubs(spark, uncoalesced):
     links = [(f"chain {at:04d}", f"chain {at + 1:04d}") for at in range(600)]
     links += [("hub", f"spoke {at}") for at in range(400)] + [("alone", "alone")]
     links += [(f"n{random.randrange(300)}", f"n{random.randrange(300)}") for _ in range(170)] * 2
+    components = connected_components(spark.createDataFrame(links, ["a", "b"]))
     found = defaultdict(set)
-    for node, leader in by_key(connected_components(spark.createDataFrame(links, ["a", "b"])), "node", "leader").items():
+    for node, leader in by_key(components, "node", "leader").items():
         found[leader].add(node)
 
     both_ways = links + [(b, a) for a, b in links]
@@ -115,7 +119,7 @@ def test_large_group_is_packed_in_hands_without_leaving_mergeable_trucks(spark):
         (f"{number:04d}", random.choice(["hot"] * 9 + ["calm"]), *map(Decimal, random.choice(shapes)), 10, 100)
         for number in range(400)
     ]
-    schema = "id_documento string, zone string, m3_pedido decimal(25,3), kg_pedido decimal(25,3), max_vol long, max_kg long"
+    schema = "id_documento string, zone string, m3_pedido decimal, kg_pedido decimal, max_vol long, max_kg long"
     first, second = (
         with_trucks(spark.createDataFrame(order, schema), ["zone"], loads_per_task=25).toArrow().sort_by("id_documento")
         for order in (rows, rows[::-1])

@@ -53,7 +53,8 @@ def test_family_classifier_is_accurate_and_ignores_case(spark, sample, tmp_path)
 
 
 def test_price_model_halves_the_error_of_the_mean(spark, sample, tmp_path):
-    priced = [row for row in stated_rows(sample, "customs_typed_load") if min(row["us_fob"] or 0, row["peso_neto"] or 0) > 0]
+    declarations = stated_rows(sample, "customs_typed_load")
+    priced = [row for row in declarations if min(row["us_fob"] or 0, row["peso_neto"] or 0) > 0]
     taught = [math.log(row["us_fob"] / row["peso_neto"]) for row in priced if row["anio"] < 2025]
     scores = customs_price_model(spark, sample, output=str(tmp_path)).toPandas()
     error = (scores["log_precio"] - scores["log_precio_esperado"]).abs().mean(skipna=False)

@@ -25,7 +25,8 @@ class Orders:
         self.tables = {"vbak": [], "vbap": [], "vbfa": [], "likp_vbrk": []}
 
     def add(self, name, quantities=(10,), material="PLAIN", payer="OTHER", issued=None, delivered=None, **header):
-        partners = [{"posnr": "000000", "parvw": role, "kunnr": who} for role, who in (("RE", payer), ("WE", "CAPITAL"))]
+        roles = {"RE": payer, "WE": "CAPITAL"}
+        partners = [{"posnr": "000000", "parvw": role, "kunnr": customer} for role, customer in roles.items()]
         self.tables["vbak"].append(
             {"vbeln": name, "auart": "ZPN", "vkorg": "CL11", "erdat": MARCH, "vbpa": partners, **header}
         )
@@ -36,7 +37,9 @@ class Orders:
             items = [{"posnr": "1", "lfimg": Decimal(delivered or quantities[0])}]
             for kind, fields in (("J", {"wadat_ist": issued, "lips": items}), ("M", {"fkdat": issued})):
                 self.tables["likp_vbrk"].append({"vbeln": name + kind, "vbtyp": kind, "erdat": MARCH, **fields})
-                self.tables["vbfa"].append({"vbelv": name, "posnv": "1", "vbeln": name + kind, "posnn": "1", "vbtyp_n": kind})
+                self.tables["vbfa"].append(
+                    {"vbelv": name, "posnv": "1", "vbeln": name + kind, "posnn": "1", "vbtyp_n": kind}
+                )
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ import inspect
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -68,13 +69,15 @@ def test_failed_write_leaves_the_earlier_table_and_new_columns_replace_old_ones(
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
+    first = table.locations()["all"]
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(1).alias("id")))
+        table.replace(spark.range(8).withColumn("id", F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(1)))
     assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]
 
     table.replace(spark.range(1).select(F.lit("new").alias("other")), run_date=date(2026, 1, 2))
     assert table.read().first().asDict() == {"other": "new"}
     assert (table.current().facts["rows"], table.current().facts["run_date"]) == (1, "2026-01-02")
+    assert first in table.superseded() and table.locations()["all"] not in table.superseded()
 
 
 def test_second_writer_cannot_undo_the_first(spark, tmp_path):
@@ -137,7 +140,7 @@ def test_audits_publish_the_offending_keys(spark, tmp_path):
     )
     source_key_audit(spark, replica, str(tmp_path))
     source_reference_audit(spark, replica, str(tmp_path))
-    repeated, unmatched = (PublishedTable(spark, tmp_path / job) for job in ("source_key_audit", "source_reference_audit"))
+    repeated, unmatched = (PublishedTable(spark, tmp_path / f"source_{kind}_audit") for kind in ("key", "reference"))
     assert rows_of(repeated.read()) == [("makt", '{"matnr":"M","spras":"S"}', 3, 2)]
     assert rows_of(unmatched.read()) == [("vbap_vbak", "1", 1)]
 
@@ -182,8 +185,9 @@ def test_mistaken_settings_are_refused(mistake):
         load_settings(**mistake)
 
 
-def test_every_job_says_what_it_does():
-    assert [name for name, job in all_jobs().items() if not inspect.getdoc(job)] == []
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if inspect.getdoc(job).splitlines()[0] not in listing] == []
 
 
 def test_command_line_applies_rules_and_publishes(spark, tmp_path, monkeypatch, capsys):

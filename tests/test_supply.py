@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
@@ -94,7 +95,8 @@ def test_one_path_is_not_taken_for_a_list_of_extracts(spark):
 
 def test_provision_values_month_end_stock_at_the_last_known_cost(spark, tmp_path):
     def place(material: str, location: str, units: int) -> dict:
-        return {"matnr": material, "werks": "TCDS", "lgort": location, "mchb": [{"charg": "L", "clabs": Decimal(units)}]}
+        batches = [{"charg": "L", "clabs": Decimal(units)}]
+        return {"matnr": material, "werks": "TCDS", "lgort": location, "mchb": batches}
 
     september, october = date(2026, 9, 1), date(2026, 10, 1)
     obsolete = {"mtart": "Z901", "marc": [{"werks": "TCDS", "preno": "D"}]}
@@ -148,9 +150,9 @@ def test_allocation_serves_by_priority_with_the_least_transfer(spark, request, r
         pooled = row["un_logistica_tcdc"] + row["un_logistica_tcd4"]
         stock[row["material"]] = {"TCDS": max(row["un_logistica_tcds"], 0), "TCDC_TCD4": max(pooled, 0)}
     rows = optimal_stock_allocation(spark, folder).toArrow().to_pylist()
-    rows.sort(key=lambda row: [row[name] for name in ("material", "prioridad", "fecha_limite", "id_documento", "posicion")])
+    rows.sort(key=itemgetter("material", "prioridad", "fecha_limite", "id_documento", "posicion"))
 
-    for material, lines in groupby(rows, key=lambda row: row["material"]):
+    for material, lines in groupby(rows, key=itemgetter("material")):
         left = sum(stock[material].values())
         served, moved = defaultdict(Decimal), defaultdict(Decimal)
         for line in lines:
