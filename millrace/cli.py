@@ -6,10 +6,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 from typing import Any
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +19,7 @@ from millrace.sources.published import publish
 from millrace.sources.tables import Source, folder_locations
 
 # Options that are handed to the jobs that have a parameter of the same name.
-_JOB_OPTIONS = ("extracts", "first_load", "first_week", "file_format", "files_per_batch", "force")
+_JOB_OPTIONS = ("extracts", "first_week", "file_format", "files_per_batch", "force")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,7 +63,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
 
     rules = parser.add_argument_group("business rules")
     rules.add_argument("--settings", metavar="TOML", help="file with changes to the default settings")
-    rules.add_argument("--run-date", metavar="DAY", help="the replica's date: YYYY-MM-DD, or 'today'")
+    rules.add_argument("--run-date", type=date.fromisoformat, metavar="DAY", help="the replica's date (default: today)")
     rules.add_argument("--first-day", type=date.fromisoformat, metavar="DAY", help="start of the reporting period")
     rules.add_argument("--material-type", help="material type of the stock family report")
     rules.add_argument("--tax-id", action="append", help="tax id of the exporter to study; may be repeated")
@@ -74,7 +72,6 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
 
     special = parser.add_argument_group("options of single jobs")
     special.add_argument("--extracts", nargs="+", metavar="PATH", help="movement extracts, oldest first")
-    special.add_argument("--first-load", type=int, help="number of the first extract given")
     special.add_argument("--first-week", type=date.fromisoformat, metavar="DAY", help="first Monday to forecast")
     special.add_argument("--file-format", choices=("parquet", "csv"), help="format of a customs study")
     special.add_argument("--files-per-batch", type=int, help="files that a stream takes between commits")
@@ -94,18 +91,13 @@ def _job_options(options: argparse.Namespace, parameters: dict[str, inspect.Para
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    changes = {"first_day": options.first_day, "complement_type": options.material_type}
+    changes = {"run_date": options.run_date, "first_day": options.first_day, "complement_type": options.material_type}
     if options.tax_id or options.name or options.brand:
         if not (options.tax_id and options.name):
             raise ValueError("an exporter needs both --tax-id and --name")
         exporter = Exporter(tuple(options.tax_id), options.name, options.brand or options.name)
         changes |= {"single_id_exporter": exporter, "multi_id_exporter": exporter}
-    if options.run_date not in (None, "today"):
-        changes["run_date"] = date.fromisoformat(options.run_date)
-    settings = load_settings(options.settings, **{name: value for name, value in changes.items() if value is not None})
-    if options.run_date == "today":
-        return replace(settings, run_date=datetime.now(ZoneInfo(settings.time_zone)).date())
-    return settings
+    return load_settings(options.settings, **{name: value for name, value in changes.items() if value is not None})
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:

@@ -14,7 +14,7 @@ from millrace.functions.text import as_text
 NO_DATE = date(1, 1, 1)
 END_OF_TIME = date(9999, 12, 31)
 
-_WRITTEN_DAY = r"\A(?!0000)[0-9]{4}(-?)[0-9]{2}\1[0-9]{2}\z"
+_WRITTEN_DAY = r"\A(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -42,7 +42,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def parse_day(text: Column) -> Column:
     """A real day written exactly `YYYY-MM-DD` or `YYYYMMDD`, or null."""
-    return F.when(text.rlike(_WRITTEN_DAY), F.try_to_date(F.replace(text, F.lit("-")), "yyyyMMdd"))
+    return F.when(text.rlike(_WRITTEN_DAY), F.regexp_replace(text, _WRITTEN_DAY, "$1-$3-$4").try_cast("date"))
 
 
 def as_day(frame: DataFrame, name: str) -> Column:

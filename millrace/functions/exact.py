@@ -80,16 +80,14 @@ def rounded_sum(summands: Column) -> Column:
 
 
 def _rounded(num: Column, den: Column, estimate: Column, places: int) -> Column:
-    """The estimate decides wherever it is safely away from a half, which spares most rows the slow decimal division.
+    """The estimate decides where both ends of its error round alike, which spares most rows the slow division.
 
     The others are cut off one digit further on, so that the division itself has nothing to round.
     """
-    step, result_type = Decimal(1).scaleb(-places), f"decimal(25,{places})"
-    steps = estimate * 10**places
-    nearest = F.rint(steps)
-    is_clear = F.abs(steps - nearest) + F.abs(steps) * _DOUBLE_ERROR < 0.5
-    cut_off = F.try_divide(num - F.try_mod(num, den * (step / 10)), den)
-    return F.when(is_clear, (nearest.cast("long") * step).cast(result_type)).otherwise(cut_off.cast(result_type))
+    result_type = f"decimal(25,{places})"
+    low, high = (F.rint(estimate * (10**places * (1 + error))) for error in (-_DOUBLE_ERROR, _DOUBLE_ERROR))
+    cut_off = (num - num % (den * Decimal(1).scaleb(-places - 1))) / den
+    return F.when(low == high, (low / 10**places).cast(result_type)).when(low.isNotNull(), cut_off.cast(result_type))
 
 
 def _thousandths(value: Column | int) -> Column:

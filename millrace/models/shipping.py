@@ -88,4 +88,4 @@ def _train(lines: DataFrame, cutoff: date) -> PipelineModel:
     prior = lines.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=15)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12)
-    return Pipeline(stages=[hasher, regression]).fit(staged(stack([examples, prior])))
+    return Pipeline(stages=[hasher, regression]).fit(stack([examples, prior]))

@@ -113,7 +113,7 @@ def with_size(rows: DataFrame) -> DataFrame:
     """
     size = F.regexp_extract(F.upper("descripcion"), f"{_THICKNESS}(?:{WidthReading.CORRECTED.value})", 0)
     unit = clean_code("unidad_de_medida")
-    return rows.withColumn("medida", size).withColumns(
+    return rows.withColumn("medida", F.nullif(size, F.lit(""))).withColumns(
         {
             "espesor_mm": F.translate(F.regexp_extract("medida", _THICKNESS, 1), ",", ".").try_cast("double"),
             "es_pie_lineal": holds(unit.isin(*_LINEAR_FEET_CODES) | unit.rlike(_LINEAR_FEET_PATTERN)),
@@ -134,7 +134,7 @@ def with_geometric_volume(
     inches = F.when(F.size(numbers) == 1, denominator).otherwise(or_zero(whole) + F.try_divide(numerator, denominator))
     box = F.col("cantidad") * _FOOT_M * F.col("espesor_mm") / 1000 * F.col(width) * _INCH_M
     return (
-        sized.withColumn("_numbers", F.split(written, "[^0-9]+"))
+        sized.withColumn("_numbers", F.regexp_extract_all(written, F.lit("[0-9]+"), 0))
         .withColumn(width, inches)
         .withColumn(volume, F.when(F.col("es_pie_lineal") & (box > 0), box))
         .drop("_numbers")

@@ -14,7 +14,7 @@ from millrace.functions.numbers import or_zero, ratio, total
 from millrace.operators.stock import volume_in, with_availability
 from millrace.settings import Centre, Settings
 
-NETWORK_DEMAND = "m3_demanda_abierta_material_total"
+_NETWORK_DEMAND = "m3_demanda_abierta_material_total"
 
 
 def is_valid(settings: Settings) -> Column:
@@ -35,15 +35,14 @@ def segment_columns(settings: Settings) -> dict[int, str]:
 def with_open_demand(lines: DataFrame, settings: Settings) -> DataFrame:
     """Add each line's open quantity and volume, the latter also under its urgency segment. Others get zeros."""
     days_ahead = days_between(day(settings.run_date), "fecha_entrega_preferente_efectiva")
-    segment = F.col("segmento_dias")
+    segment = F.when(is_open(settings), band_number(days_ahead, settings.day_bands))
 
     def only_if(condition: Column, measure: str) -> Column:
         return or_zero(F.when(condition, F.col(measure)))
 
-    return lines.withColumn(
-        "segmento_dias", F.when(is_open(settings), band_number(days_ahead, settings.day_bands))
-    ).withColumns(
+    return lines.withColumns(
         {
+            "segmento_dias": segment,
             "m3_demanda_abierta_total": only_if(segment.isNotNull(), "m3_venta"),
             "un_demanda_abierta_total": only_if(segment.isNotNull(), "cantidad_base"),
         }
@@ -68,7 +67,7 @@ def demand_by_material(open_lines: DataFrame, settings: Settings) -> DataFrame:
     volume = F.col("volume")
     return subtotals.groupBy("material").agg(
         F.count("id_documento").alias("docs_demanda_abierta"),
-        rounded_sum(volume).alias(NETWORK_DEMAND),
+        rounded_sum(volume).alias(_NETWORK_DEMAND),
         *(
             rounded_sum(F.when(F.col("centro_abastecedor") == centre.name, volume)).alias(_demand_at(centre))
             for centre in settings.centres
@@ -76,39 +75,36 @@ def demand_by_material(open_lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_centre_balance(rows: DataFrame, settings: Settings) -> DataFrame:
-    """From a material's bucket volumes and demand, pick those of the row's supplying centre."""
-    centre = F.col("centro_abastecedor")
-    return rows.withColumns(
-        {
-            "stock_centro_abastecedor": decode(centre, {c.name: volume_in(c.buckets) for c in settings.centres}),
-            "m3_demanda_abierta_centro_zona": or_zero(
-                decode(centre, {c.name: F.col(_demand_at(c)) for c in settings.centres})
-            ),
-        }
-    )
+def centre_balance(settings: Settings) -> tuple[Column, Column]:
+    """From a material's bucket volumes and demand, the stock and the demand at the row's supplying centre."""
+    own = F.col("centro_abastecedor")
+    stock = decode(own, {centre.name: volume_in(centre.buckets) for centre in settings.centres})
+    demand = decode(own, {centre.name: F.col(_demand_at(centre)) for centre in settings.centres})
+    return stock, or_zero(demand)
 
 
-def positioning(threshold: Column | Decimal) -> Column:
+def positioning(local_stock: Column, local_demand: Column, threshold: Column | Decimal) -> Column:
     """Whether the centre covers enough of its demand and, if not, whether moving stock would mend that."""
-    local_demand, network_demand = F.col("m3_demanda_abierta_centro_zona"), F.col(NETWORK_DEMAND)
-    covered_locally = (local_demand == 0) | reaches(F.col("stock_centro_abastecedor"), local_demand, threshold)
-    covered_overall = (network_demand > 0) & reaches(or_zero("m3_disponible_logistica"), network_demand, threshold)
+    demand = F.col(_NETWORK_DEMAND)
     return first_match(
-        (covered_locally, "Posicionado"), (covered_overall, "Pendiente posicionar"), otherwise="Sin stock total"
+        ((local_demand == 0) | reaches(local_stock, local_demand, threshold), "Posicionado"),
+        ((demand > 0) & reaches(or_zero("m3_disponible_logistica"), demand, threshold), "Pendiente posicionar"),
+        otherwise="Sin stock total",
     )
 
 
 def with_stock_categories(lines: DataFrame, settings: Settings) -> DataFrame:
     """Add coverage and positioning. Every line is compared with the whole stock; nothing is allocated."""
     stock = or_zero("m3_disponible_logistica")
-    coverage = first_match(
-        (stock <= 0, "Sin stock"), (stock < F.col("m3_venta"), "Stock parcial"), otherwise="Stock disponible"
-    )
-    return with_centre_balance(lines, settings).withColumns(
+    local_stock, local_demand = centre_balance(settings)
+    return lines.withColumns(
         {
-            "categoria_cobertura_stock": coverage,
-            "categoria_posicionamiento_stock": positioning(settings.positioning_threshold),
+            "stock_centro_abastecedor": local_stock,
+            "m3_demanda_abierta_centro_zona": local_demand,
+            "categoria_cobertura_stock": first_match(
+                (stock <= 0, "Sin stock"), (stock < F.col("m3_venta"), "Stock parcial"), otherwise="Stock disponible"
+            ),
+            "categoria_posicionamiento_stock": positioning(local_stock, local_demand, settings.positioning_threshold),
         }
     )
 

@@ -104,10 +104,10 @@ def with_aging(lines: DataFrame, settings: Settings) -> DataFrame:
     ]
     overdue, pending = outcome_is(OVERDUE), outcome_is(PENDING)
     days = first_match((overdue, F.col("dias_atraso_preferente")), (pending, F.col("plazo_restante")))
-    band, middle = band_number(F.col("dias"), limits), len(labels) // 2
+    band, middle = band_number(days, limits), len(labels) // 2
     position = first_match((overdue, middle + 1 - band), (pending, middle + band))
-    return lines.withColumn("dias", days).withColumns(
-        {"segmento_dias_vigencia": nth_label(position, labels), "orden_segmento_dias_vigencia": position}
+    return lines.withColumns(
+        {"dias": days, "segmento_dias_vigencia": nth_label(position, labels), "orden_segmento_dias_vigencia": position}
     )
 
 

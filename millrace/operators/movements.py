@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from millrace.functions.choices import decode
 from millrace.functions.dates import day, days_between, utc_day
 from millrace.functions.numbers import QUANTITY, or_zero, total
-from millrace.operators.stock import PLACE_KEY
 from millrace.settings import Settings
 
 MOVEMENT_KEY = ["mblnr", "zeile"]
@@ -46,7 +45,7 @@ def once_each(mseg: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def stock_corrections(
-    snapshot: DataFrame, mseg: DataFrame, settings: Settings, keys: Sequence[str] = tuple(PLACE_KEY)
+    snapshot: DataFrame, mseg: DataFrame, keys: Sequence[Column | str], settings: Settings
 ) -> DataFrame:
     """The snapshot's `labst` and the movements as rows of `keys`, `hasta` and `cantidad`.
 

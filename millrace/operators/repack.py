@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.choices import band_number, first_match, holds, nth_label, yes_no
+from millrace.functions.choices import first_match, holds, nth_label, yes_no
 from millrace.functions.exact import reaches, share
 from millrace.functions.numbers import or_zero, ratio
 from millrace.operators.joins import attach
@@ -55,8 +55,7 @@ def with_repack(lines: DataFrame, settings: Settings) -> DataFrame:
 def order_repack_measures() -> list[Column]:
     """Aggregates over an order's lines: how many of them need repacking, as a share and as a band."""
     repacked, lines = F.sum("flag_repaqueteo"), F.count("*")
-    fifths = len(_SHARE_BANDS) - 1
-    band = band_number(repacked * fifths, [lines * step for step in range(fifths)])
+    band = F.ceil(repacked * (len(_SHARE_BANDS) - 1) / lines) + 1
     return [
         repacked.alias("posiciones_repaqueteo_pedido"),
         lines.alias("posiciones_pedido"),

@@ -56,8 +56,8 @@ def customs_typed_load(
 def customs_geometric_volume(spark: SparkSession, source: Source) -> DataFrame:
     """The thickness and width in each declaration's text, and from them the volume of goods in linear feet."""
     return with_geometric_volume(_sized(spark, source)).select(
-        *("numero_de_aceptacion", "calmonth", "descripcion", "cantidad"),
-        *("espesor_mm", "ancho_pulgadas", "es_pie_lineal", "m3_geometrico"),
+        "numero_de_aceptacion", "calmonth", "descripcion", "cantidad",
+        "espesor_mm", "ancho_pulgadas", "es_pie_lineal", "m3_geometrico",
     )
 
 

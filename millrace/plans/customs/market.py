@@ -16,7 +16,6 @@ from millrace.operators.customs import (
     without_float_suffix,
 )
 from millrace.operators.graphs import linked_groups, node
-from millrace.operators.joins import attach
 from millrace.sources.tables import Source, Tables
 
 # The name under which customs files declarations whose exporter it does not disclose.
@@ -39,9 +38,10 @@ def customs_top_exporters(spark: SparkSession, source: Source, top: int = 10) ->
     )
     # Spark cuts each task's rows down to the top before the shuffle, so no market is gathered in one place.
     ranking = Window.partitionBy(*market).orderBy(F.isnull("rut"), F.desc("fob_usd"), "rut")
-    leaders = sales.withColumn("puesto", F.row_number().over(ranking)).where(F.col("puesto") <= top)
+    ranked = sales.withColumn("puesto", F.row_number().over(ranking))
+    leaders = ranked.where((F.col("puesto") <= top) & F.isnotnull("rut"))
     totals = sales.groupBy(*market).agg(F.sum("fob_usd").alias("market"))
-    return attach(leaders.where(F.isnotnull("rut")), totals, *market).select(
+    return leaders.join(totals, market).select(
         *market,
         F.col("puesto").cast("long"),
         "rut",

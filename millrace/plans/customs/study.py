@@ -54,7 +54,8 @@ _METHOD_NOTES = {
 def customs_exporter_detail(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The declarations of `settings.multi_id_exporter` in date order, with why each is theirs and its prices."""
     firm = settings.multi_id_exporter
-    selected = of_exporter(Tables(spark, source)["customs"], firm)
+    # A sort reads its input twice, which should be the firm's rows rather than the whole country's.
+    selected = staged(of_exporter(Tables(spark, source)["customs"], firm))
     return _in_date_order(_detail(selected, attribution(firm), WidthReading.CORRECTED))
 
 

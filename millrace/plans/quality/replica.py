@@ -48,13 +48,11 @@ def source_key_audit(spark: SparkSession, source: Source, output: str | None = N
         # A list shows by itself whether it repeats a key, so only those that do are unpacked and shuffled.
         keys = F.array_distinct(F.arrays_zip(*(f"{name}.{field}" for field in key)))
         entries = tables[table].where(entry_count(keys) < entry_count(name)).select(*parent_key, F.inline(name))
-        suspects.append(
-            entries.select(label, _as_json(parent_key + key).alias("clave"), _as_json(entries.columns).alias("entry"))
-        )
+        suspects.append(entries.select(label, _as_json(parent_key + key).alias("clave"), _fingerprint(entries)))
         sizes.append(tables[table].agg(label, total(entry_count(name), "long").alias("filas")))
     findings = [_repeated_keys(stack(suspects), ["fuente", "clave"])]
     for name, key in _TABLE_KEYS.items():
-        repeated = _repeated_keys(tables[name], key)
+        repeated = _repeated_keys(tables[name].select(*key, _fingerprint(tables[name])), key)
         findings.append(repeated.withColumns({"fuente": F.lit(name), "clave": _as_json(key)}).drop(*key))
         sizes.append(tables[name].agg(F.lit(name).alias("fuente"), F.count("*").alias("filas")))
 
@@ -66,7 +64,7 @@ def source_key_audit(spark: SparkSession, source: Source, output: str | None = N
             F.sum("filas").alias("filas"),
             (F.sum("filas") - total(F.col("veces") - 1, "long")).alias("claves"),
             F.count("veces").alias("claves_repetidas"),
-            F.count_if(F.col("variantes") > 1).alias("claves_en_conflicto"),
+            F.count_if("en_conflicto").alias("claves_en_conflicto"),
         )
     )
 
@@ -120,14 +118,14 @@ def guarantee_date_audit(spark: SparkSession, source: Source, settings: Settings
 
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once: how many `veces`, in how many different `variantes`."""
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("veces"))
-        .groupBy(*key)
-        .agg(F.sum("veces").alias("veces"), F.count("*").alias("variantes"))
-        .where(F.col("veces") > 1)
-    )
+    """The keys that occur more than once, how many `veces`, and whether their fingerprints differ."""
+    differ = F.min("fingerprint") != F.max("fingerprint")
+    return rows.groupBy(*key).agg(F.count("*").alias("veces"), differ.alias("en_conflicto")).where(F.col("veces") > 1)
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """64 bits that stand for the row in the shuffle. The hash skips nulls, so where they are is hashed too."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("fingerprint")
 
 
 def _as_json(columns: Sequence[str]) -> Column:

@@ -96,7 +96,7 @@ def rejection_reason_summary(spark: SparkSession, source: Source, settings: Sett
         with_closure(rejected, tables["masters"], settings)
         .groupBy(
             month_of("fecha_creacion").alias("mes"),
-            *("motivo_rechazo", "descripcion_motivo_rechazo", "pedido_cerrado"),
+            "motivo_rechazo", "descripcion_motivo_rechazo", "pedido_cerrado",
             F.col("status_credito").eqNullSafe(CREDIT_BLOCKED).alias("por_bloqueo_credito"),
         )
         .agg(
@@ -135,7 +135,7 @@ def approx_customer_reach(spark: SparkSession, source: Source, settings: Setting
         .groupBy("material", month_of("fecha_creacion").alias("mes"))
         .agg(F.count("*").alias("lineas"), sketch.alias("sketch"))
         .select(
-            *("material", "mes", "lineas"),
+            "material", "mes", "lineas",
             F.hll_sketch_estimate("sketch").alias("clientes"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("clientes_acumulados"),
         )

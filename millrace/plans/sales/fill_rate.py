@@ -65,33 +65,14 @@ def fill_rate_block_attribution(spark: SparkSession, source: Source, settings: S
 
 
 def fill_rate_root_cause(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each missed line, whether the goods were in a warehouse, still at a factory, or nowhere on its deadline.
-
-    The days asked about join the stock corrections as empty rows, so the history is worked out only
-    for days with a movement or a question, not for the whole calendar.
-    """
-    tables = Tables(spark, source)
-    sales = DomesticSales.of(tables, settings)
+    """For each missed line, whether the goods were in a warehouse, still at a factory, or nowhere on its deadline."""
+    sales = DomesticSales.of(Tables(spark, source), settings)
     missed = staged(
         sales.with_measures(_missed_lines(sales)).select(
             *LINE_KEY, "material", "cantidad_base", _control_date(settings).alias("fecha_control")
         )
     )
-
-    pools = {"stock_logistica": settings.logistics_buckets, "stock_produccion": settings.factory_buckets}
-    counted = in_buckets(settings.logistics_buckets + settings.factory_buckets)
-    corrections = stock_corrections(tables["mard"].where(counted), tables["mseg"].where(counted), settings)
-    questions = missed.select(F.col("material").alias("matnr"), F.col("fecha_control").alias("hasta"), "posicion")
-    daily = (
-        stack([corrections, questions])
-        .groupBy("matnr", "hasta")
-        .agg(
-            *(F.sum(F.when(in_buckets(pool), F.col("cantidad"))).alias(name) for name, pool in pools.items()),
-            F.count("posicion").alias("asked"),
-        )
-    )
-    answers = with_closing_stock(daily, ["matnr"], {name: name for name in pools}).where(F.col("asked") > 0)
-
+    answers = _stock_on(missed.select(F.col("material").alias("matnr"), F.col("fecha_control").alias("hasta")), sales)
     ready, at_factory, need = or_zero("stock_logistica"), or_zero("stock_produccion"), F.col("cantidad_base")
     cause = first_match(
         (F.isnull("material") | need.isNull(), "SIN_DATOS"),
@@ -108,6 +89,28 @@ def fill_rate_root_cause(spark: SparkSession, source: Source, settings: Settings
     )
 
 
+def _stock_on(questions: DataFrame, sales: DomesticSales) -> DataFrame:
+    """Warehouse and factory stock of each `matnr` on each `hasta` that is asked about.
+
+    The questions join the stock corrections as empty rows, so the history is worked out only for days with a
+    movement or a question, not for the whole calendar.
+    """
+    settings = sales.settings
+    ready = in_buckets(settings.logistics_buckets)
+    mard, mseg = (sales.tables[name].where(ready | in_buckets(settings.factory_buckets)) for name in ("mard", "mseg"))
+    corrections = stock_corrections(mard, mseg, ["matnr", ready.alias("ready")], settings)
+    pools = {"stock_logistica": F.col("ready"), "stock_produccion": ~F.col("ready")}
+    daily = (
+        stack([corrections, questions.withColumn("asked", F.lit(True))])
+        .groupBy("matnr", "hasta")
+        .agg(
+            *(F.sum(F.when(in_pool, F.col("cantidad"))).alias(name) for name, in_pool in pools.items()),
+            F.bool_or("asked").alias("asked"),
+        )
+    )
+    return with_closing_stock(daily, ["matnr"], {name: name for name in pools}).where("asked")
+
+
 def _due_lines(sales: DomesticSales) -> DataFrame:
     return sales.where(F.col("fecha_limite") < day(sales.settings.run_date)).lines_with_outcome()
 

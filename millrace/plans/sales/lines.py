@@ -30,10 +30,10 @@ def domestic_order_lines(spark: SparkSession, source: Source, settings: Settings
     sales = DomesticSales.of(Tables(spark, source), settings)
     return sales.lines().select(
         *LINE_KEY,
-        *("oc_cliente", "fecha_creacion", "fecha_garantia", "fecha_entrega_preferente"),
-        *("grupo_vendedores", "canal_distribucion", "sector", "bloqueo_entrega"),
-        *("status_credito", "descripcion_status_credito"),
-        *("material", "cantidad_venta", "um_venta", "motivo_rechazo", "centro_vbap", "valor_neto_clp"),
+        "oc_cliente", "fecha_creacion", "fecha_garantia", "fecha_entrega_preferente",
+        "grupo_vendedores", "canal_distribucion", "sector", "bloqueo_entrega",
+        "status_credito", "descripcion_status_credito",
+        "material", "cantidad_venta", "um_venta", "motivo_rechazo", "centro_vbap", "valor_neto_clp",
     )
 
 
@@ -62,9 +62,9 @@ def line_billing_rollup(spark: SparkSession, source: Source) -> DataFrame:
     billing = later_documents(edges, tables["likp_vbrk"]).where(any_of(billing_kinds().values()))
     return with_billing_flags(with_roll_up(lines, billing, *billing_measures())).select(
         *LINE_KEY,
-        *("numero_factura", "tipos_factura", "fecha_factura", "facturado"),
-        *("numero_nota_credito", "fecha_nota_credito", "tiene_nota_credito"),
-        *("numero_devolucion", "fecha_devolucion", "tiene_devolucion"),
+        "numero_factura", "tipos_factura", "fecha_factura", "facturado",
+        "numero_nota_credito", "fecha_nota_credito", "tiene_nota_credito",
+        "numero_devolucion", "fecha_devolucion", "tiene_devolucion",
     )
 
 

@@ -15,8 +15,8 @@ def line_repack(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     """Whether each domestic line breaks a standard pack, and into how many packs and loose pieces."""
     return _lines(spark, source, settings).select(
         *LINE_KEY,
-        *("aplica_repaqueteo", "es_repaqueteo", "flag_repaqueteo"),
-        *("tipo_cantidad_vs_paquete", "paquetes_completos", "piezas_repaqueteo"),
+        "aplica_repaqueteo", "es_repaqueteo", "flag_repaqueteo",
+        "tipo_cantidad_vs_paquete", "paquetes_completos", "piezas_repaqueteo",
     )
 
 

@@ -78,14 +78,14 @@ def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:
         with_closure(lines, tables["masters"], settings)
         .transform(attach, materials, "material")
         .transform(attach, _order_profiles(sales, lines), "id_documento")
-        .withColumns(
-            {name: or_zero(name) for name in _figures(stock) + _figures(demand)}
-            | {name: F.when(under_pack_rule, F.col(name)) for name in _figures(packs)}
-        )
         .transform(with_billing_flags)
         .transform(with_open_demand, settings)
         .transform(with_stock_categories, settings)
         .transform(with_aging, settings)
+        .withColumns(
+            {name: or_zero(name) for name in _figures(stock) + _figures(demand)}
+            | {name: F.when(under_pack_rule, F.col(name)) for name in _figures(packs)}
+        )
         .withColumnsRenamed(_LEVEL_NAMES)
         .select(report_columns(settings))
     )
@@ -136,7 +136,7 @@ def _line_facts(sales: DomesticSales) -> DataFrame:
         with_customer_order_number(lines)
         .transform(sales.with_material)
         .transform(with_roll_up, sales.later_documents(), *delivery_measures(), *billing_measures())
-        .drop("vbkd")
+        .drop("vbkd", "nivel_5")
     )
 
 

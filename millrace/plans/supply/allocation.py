@@ -55,8 +55,8 @@ def optimal_stock_allocation(spark: SparkSession, source: Source, settings: Sett
     )
     return attach(sourced, _proposed_trucks(sourced, settings), "id_documento").select(
         *LINE_KEY,
-        *("material", "centro_abastecedor", "zona_logistica", "prioridad", "fecha_limite"),
-        *("demanda", "asignado", "desde_centro_propio"),
+        "material", "centro_abastecedor", "zona_logistica", "prioridad", "fecha_limite",
+        "demanda", "asignado", "desde_centro_propio",
         _less("asignado", "desde_centro_propio").alias("por_traslado"),
         _less("demanda", "asignado").alias("faltante"),
         "transporte",
@@ -86,8 +86,8 @@ def _ranked_claims(sales: DomesticSales) -> DataFrame:
         .transform(attach, transports, vbeln=document_key("id_documento"), posnr=item_key("posicion"))
         .select(
             *LINE_KEY,
-            *("material", "centro_abastecedor", "zona_logistica", "fecha_limite", "demanda"),
-            *("fecha_entrega_preferente_efectiva", "fecha_vigencia", "m3_venta", "kg_venta", "max_vol", "max_kg"),
+            "material", "centro_abastecedor", "zona_logistica", "fecha_limite", "demanda",
+            "fecha_entrega_preferente_efectiva", "fecha_vigencia", "m3_venta", "kg_venta", "max_vol", "max_kg",
             F.col("transporte_planificacion").alias("transporte"),
             priority.cast("long").alias("prioridad"),
             sum(at_centre.values()).alias("network_stock"),

@@ -116,7 +116,7 @@ def _impaired_by_month(tables: Tables, settings: Settings) -> DataFrame:
         return attach(rows, obsolete, "matnr").withColumn("motivo", reason).where(F.isnotnull("motivo"))
 
     daily = (
-        stock_corrections(impaired(today), impaired(tables["mseg"].where(F.col("charg") != "")), settings, keys)
+        stock_corrections(impaired(today), impaired(tables["mseg"].where(F.col("charg") != "")), keys, settings)
         .groupBy(*keys, "hasta")
         .agg(F.sum("cantidad").alias("cantidad"))
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import ratio
 from millrace.operators.demand import (
+    centre_balance,
     demand_by_material,
     forward_coverage,
     positioning,
     segment_columns,
-    with_centre_balance,
     with_stock_categories,
 )
 from millrace.operators.fulfilment import FULFILLED_LATE, LOST, OVERDUE, outcome_is
@@ -33,7 +33,7 @@ def open_demand_lines(spark: SparkSession, source: Source, settings: Settings =
     sales = DomesticSales.of(Tables(spark, source), settings)
     return sales.routed().open_lines().select(
         *LINE_KEY,
-        *("material", "centro_abastecedor", "segmento_dias", "m3_demanda_abierta_total", "un_demanda_abierta_total"),
+        "material", "centro_abastecedor", "segmento_dias", "m3_demanda_abierta_total", "un_demanda_abierta_total",
         *segment_columns(settings).values(),
     )
 
@@ -59,8 +59,8 @@ def stock_positioning(spark: SparkSession, source: Source, settings: Settings =
     lines = sales.with_measures(sales.lines(), _stock_and_demand(sales))
     return with_stock_categories(lines, settings).select(
         *LINE_KEY,
-        *("stock_centro_abastecedor", "m3_demanda_abierta_centro_zona"),
-        *("categoria_cobertura_stock", "categoria_posicionamiento_stock"),
+        "stock_centro_abastecedor", "m3_demanda_abierta_centro_zona",
+        "categoria_cobertura_stock", "categoria_posicionamiento_stock",
     )
 
 
@@ -77,9 +77,9 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
         .agg(F.count("*").alias("lineas"), F.count_if(outcome_is(LOST, OVERDUE, FULFILLED_LATE)).alias("incumplidas"))
     )
     lines, missed = F.sum("lineas"), F.sum("incumplidas")
-    category = positioning(F.col("umbral_pct").cast("decimal(3,0)") * Decimal("0.01"))
+    category = positioning(*centre_balance(settings), F.col("umbral_pct").cast("decimal(3,0)") * Decimal("0.01"))
     return (
-        with_centre_balance(attach(outcomes, _stock_and_demand(sales), "material"), settings)
+        attach(outcomes, _stock_and_demand(sales), "material")
         .withColumn("umbral_pct", F.explode(F.lit(_SWEPT_PERCENTAGES).cast("array<long>")))
         .groupBy("umbral_pct", category.alias("categoria_posicionamiento_stock"))
         .agg(lines.alias("lineas"), missed.alias("incumplidas"), ratio(missed, lines).alias("tasa"))

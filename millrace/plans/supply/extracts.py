@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,30 @@ from millrace.sources.published import PublishedTable, job_folder
 from millrace.sources.schemas import SCHEMAS, check_schema
 
 _SCHEMA = SCHEMAS["mseg"]
+_log = logging.getLogger(__name__)
 
 
 def merge_movement_extracts(
-    spark: SparkSession, extracts: Sequence[str | DataFrame], output: str | None = None, first_load: int = 1
+    spark: SparkSession, extracts: Sequence[str] | Mapping[str, DataFrame], output: str | None = None
 ) -> DataFrame:
     """Merge extracts of stock movements, oldest first, into the stored table and summarise it.
 
-    An extract is a Parquet path, read with the declared schema, or a DataFrame. Extracts are numbered from
-    `first_load`, and each row records in `carga` the last one that held it. The table remembers the last
-    number merged, so a restart skips what is done. The summary has the rows, late entries and net quantity
-    per posting month, plant and load.
+    Extracts are Parquet paths, read with the declared schema, or named DataFrames. The table numbers them as
+    it first sees them, and each row records in `carga` the last one that held it. An extract that a later one
+    has already followed is skipped, so a restart cannot bring old rows back. The summary has the rows, late
+    entries and net quantity per posting month, plant and load.
     """
     if isinstance(extracts, str):
         raise TypeError("extracts must be a list of locations, not one location")
     table = PublishedTable(spark, job_folder(spark, output, "movements"))
-    merged = table.current().facts.get("load", 0)
-    for load, extract in enumerate(extracts, start=first_load):
-        if load > merged:
-            merge_extract(table, read_extract(spark, extract) if isinstance(extract, str) else extract, load)
+    history = table.current().facts.get("extracts", [])
+    for name in extracts:
+        if name not in history:
+            history.append(name)
+        if name == history[-1]:
+            _merge(table, extracts[name] if isinstance(extracts, Mapping) else read_extract(spark, name), history)
+        else:
+            _log.info("skipping %s, which was merged before %s", name, history[-1])
     return (
         table.read()
         .groupBy(month_of("budat").alias("mes"), "werks", "carga")
@@ -49,17 +55,17 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(path)
 
 
-def merge_extract(table: PublishedTable, extract: DataFrame, load: int) -> None:
+def _merge(table: PublishedTable, extract: DataFrame, history: list[str]) -> None:
     """Add an extract's new movements and replace its known ones, rewriting only the months it touches.
 
     The ERP never moves a movement to another posting day, so an earlier copy can lie only in those months.
     They take effect together or not at all.
     """
     check_schema("mseg", extract.schema, _SCHEMA)
-    month = month_of("budat").cast("string")
-    rows = extract.select(_SCHEMA.names).distinct().withColumn("carga", F.lit(load).cast("long"))
+    month = F.coalesce(month_of("budat").cast("string"), F.lit("undated"))
+    rows = extract.select(_SCHEMA.names).distinct().withColumn("carga", F.lit(len(history)).cast("long"))
     if table.current().parts:
         touched = [name for (name,) in extract.select(month).distinct().collect()]
         kept = table.read(touched).join(extract.select(MOVEMENT_KEY).distinct(), MOVEMENT_KEY, "left_anti")
         rows = kept.unionByName(rows)
-    table.put_by(month, rows, load=load)
+    table.put_by(month, rows, extracts=history)

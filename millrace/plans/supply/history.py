@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import day
 from millrace.functions.numbers import total
 from millrace.operators.joins import attach, restrict, stack
 from millrace.operators.movements import empty_spells, stock_corrections, stock_spans
@@ -39,7 +40,7 @@ def daily_stock_backfill(
     factors = with_export_volume(tables["mara"]).select("matnr", "m3_por_unidad")
     materials = _ordered_materials(tables, settings).join(factors, "matnr", "left")
     daily = (
-        stock_corrections(tables["mard"], tables["mseg"], settings)
+        stock_corrections(tables["mard"], tables["mseg"], PLACE_KEY, settings)
         .groupBy(*PLACE_KEY, "hasta")
         .agg(F.sum("cantidad").alias("cantidad"))
     )
@@ -54,28 +55,23 @@ def daily_stock_backfill(
 def stockout_spells(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of days on which an ordered material had no warehouse stock, and the lines ordered during it."""
     tables = Tables(spark, source)
-    sales = DomesticSales.of(tables, settings)
-    orders = sales.lines().select(
-        F.col("material").alias("matnr"), F.col("fecha_creacion").alias("hasta"), "posicion"
+    mard, mseg, in_warehouse = tables["mard"], tables["mseg"], in_buckets(settings.logistics_buckets)
+    corrections = stock_corrections(mard.where(in_warehouse), mseg.where(in_warehouse), ["matnr"], settings)
+    orders = (
+        DomesticSales.of(tables, settings)
+        .lines()
+        .select(F.col("material").alias("matnr"), F.col("fecha_creacion").alias("hasta"), F.lit(1).alias("lineas"))
     )
+    # A material that is only ever at a factory has no warehouse stock all along; one with no place has no history.
+    placed = stack([mard.select("matnr"), mseg.select("matnr")]).distinct()
+    materials = placed.join(_ordered_materials(tables, settings), "matnr")
     daily = (
-        stack([stock_corrections(tables["mard"], tables["mseg"], settings), orders])
+        stack([corrections, orders, materials.withColumn("hasta", day(settings.run_date))])
         .groupBy("matnr", "hasta")
-        .agg(
-            F.sum(F.when(in_buckets(settings.logistics_buckets), F.col("cantidad"))).alias("cantidad"),
-            F.count("posicion").alias("lineas"),
-            F.count("werks").alias("places"),
-        )
+        .agg(F.sum("cantidad").alias("cantidad"), F.sum("lineas").alias("lineas"))
     )
-    # A material that has no place anywhere is not kept in stock, so it cannot run out.
-    stocked = (
-        restrict(daily, _ordered_materials(tables, settings), "matnr")
-        .withColumn("places", F.max("places").over(Window.partitionBy("matnr")))
-        .where(F.col("places") > 0)
-        .drop("places")
-    )
-    spans = stock_spans(stocked, ["matnr"], settings)
-    return empty_spells(spans, ["matnr"], total("lineas", "long").alias("lineas_pedidas"))
+    spans = stock_spans(daily, ["matnr"], settings)
+    return restrict(empty_spells(spans, ["matnr"], total("lineas", "long").alias("lineas_pedidas")), materials, "matnr")
 
 
 def approx_busiest_materials(spark: SparkSession, source: Source, least_share: float = 0.01) -> DataFrame:

@@ -15,7 +15,7 @@ from millrace.sources.tables import Source, Tables
 def material_catalog(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's name, stock policy, ABC class, minimum order, pack size and production horizon."""
     return with_catalog(Tables(spark, source)["mara"], settings).select(
-        *("material", "tipo_material", "descripcion_material", "stock_pedido", "tipo_fillrate", "cant_min_pedido_tcdc"),
+        "material", "tipo_material", "descripcion_material", "stock_pedido", "tipo_fillrate", "cant_min_pedido_tcdc",
         pack_size().alias("unidades_por_paquete"),
         "horizonte_dias",
     )

@@ -28,8 +28,8 @@ def production_line_plan(spark: SparkSession, source: Source, settings: Settings
     runs = staged(_uncovered_needs(Tables(spark, source), settings))
     loads = runs.groupBy("material", "tipo_material").agg(total("m3_a_producir").alias("m3_a_producir"))
     return schedule_runs(attach(runs, assign_production_lines(loads, settings), "material"), settings).select(
-        *("linea", "material", "tipo_material", "fecha_comprometida", "posiciones"),
-        *("m3_pendiente", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura"),
+        "linea", "material", "tipo_material", "fecha_comprometida", "posiciones",
+        "m3_pendiente", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura",
     )
 
 

@@ -43,7 +43,7 @@ def family_rows(tables: Tables, settings: Settings) -> DataFrame:
         .select(
             "tipo_material",
             *LEVELS,
-            *("material", "descripcion_material", "um_base", "stock_pedido", "cant_min_pedido_tcdc"),
+            "material", "descripcion_material", "um_base", "stock_pedido", "cant_min_pedido_tcdc",
             *(units_in([bucket]).alias(f"un_{bucket.name}") for bucket in settings.logistics_buckets),
             available.alias("un_disponible_logistica"),
         )
@@ -64,7 +64,7 @@ def stock_by_location_report(
     )
     rows = attach(sellable_stock(tables["mard"], settings), materials, material="matnr").select(
         *PLACE_KEY,
-        *("clase", "familia", "subfamilia", "stock_pedido", "stock"),
+        "clase", "familia", "subfamilia", "stock_pedido", "stock",
         (F.col("stock") * F.col("m3_por_unidad")).alias("m3"),
     )
     return publish(rows, output, "stock_by_location_report", run_date=settings.run_date)

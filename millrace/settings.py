@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass, is_dataclass
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from typing import Any, get_args, get_origin, get_type_hints
+from zoneinfo import ZoneInfo
 
 
 @dataclass(frozen=True)
@@ -216,12 +217,17 @@ DEFAULTS = Settings()
 
 
 def load_settings(path: str | None = None, **overrides: Any) -> Settings:
-    """Read the rules in a TOML file, apply `overrides` on top, and keep the defaults for the rest."""
+    """Read the rules in a TOML file, apply `overrides` on top, and keep the defaults for the rest.
+
+    Unless one of the two names a run date, it is today in the business's time zone.
+    """
     values = {}
     if path is not None:
         with open(path, "rb") as file:
             values = tomllib.load(file, parse_float=Decimal)
-    return _build(Settings, values | overrides, "settings")
+    values |= overrides
+    today = datetime.now(ZoneInfo(values.get("time_zone", DEFAULTS.time_zone))).date()
+    return _build(Settings, {"run_date": today} | values, "settings")
 
 
 def _build(kind: Any, value: Any, where: str) -> Any:

@@ -15,9 +15,12 @@ class Folder:
         self._path = self._as_path(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._storage.exists(self._path)
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
-        if not self._storage.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._storage.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -2,19 +2,21 @@
 
 Run once per replica. Afterwards a header or material carries its small child tables in its own row, and the
 jobs look them up without a join. Flat tables have no order, so each list is sorted by its fields; where a
-key is repeated, the lowest entry is thus the "first" that the reports take.
+key is repeated, the lowest entry is thus the "first" that the reports take. The change log `cdpos` must
+already carry the time of each change, as `changed_at`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import DataType, StructType
 
-from millrace.sources.schemas import SCHEMAS
+from millrace.sources.schemas import SCHEMAS, SchemaError
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ FLAT_TABLES = sorted(
 
 
 def nest_tables(spark: SparkSession, flat: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nested tables that can be built from these flat ones. A table or field that is absent stays null."""
+    """The nested tables that can be built from these flat ones. The list of an absent child table stays null."""
     nested = {
         name: _nest(name, layout, flat)
         for name, layout in _LAYOUTS.items()
@@ -101,14 +103,15 @@ def nest_tables(spark: SparkSession, flat: Mapping[str, DataFrame]) -> dict[str,
 
 
 def _nest(name: str, layout: _Layout, flat: Mapping[str, DataFrame]) -> DataFrame:
-    schema = SCHEMAS[name]
-    rows = _stacked([flat[parent] for parent in layout.parents if parent in flat], schema)
-    if name in _STATUS_FIELDS and "vbuk" in flat:
-        field = _STATUS_FIELDS[name]
-        rows = _filled(rows, layout.key, field, flat["vbuk"].groupBy(*layout.key).agg(F.max(field)))
+    schema, status = SCHEMAS[name], _STATUS_FIELDS.get(name)
+    parents = [flat[parent] for parent in layout.parents if parent in flat]
+    _require(name, set(schema.names) - {status, *layout.children}, *parents)
+    rows = _stacked(parents, schema)
+    if status and "vbuk" in flat:
+        rows = _filled(rows, layout.key, status, flat["vbuk"].groupBy(*layout.key).agg(F.max(status)))
     for child, child_key in layout.children.items():
         if child in flat:
-            entries = F.sort_array(F.collect_list(_entry(flat[child], schema[child].dataType)))
+            entries = F.sort_array(F.collect_list(_entry(child, flat[child], schema[child].dataType.elementType)))
             rows = _filled(rows, layout.key, child, flat[child].groupBy(*child_key).agg(entries))
     return rows
 
@@ -120,11 +123,12 @@ def _filled(rows: DataFrame, key: tuple[str, ...], column: str, values: DataFram
     return rows.drop(column).join(values.toDF(*hidden, column), same_key, "left").select(rows.columns)
 
 
-def _entry(child: DataFrame, list_type: ArrayType) -> Column:
+def _entry(name: str, child: DataFrame, kind: DataType) -> Column:
     """One row of a child table as a list entry. The one list of plain values holds delivery numbers."""
-    if isinstance(list_type.elementType, StructType):
-        return F.struct(*(_field(child, field.name, field.dataType) for field in list_type.elementType))
-    return _field(child, "vbeln", list_type.elementType)
+    if not isinstance(kind, StructType):
+        return F.col("vbeln").cast(kind)
+    _require(name, set(kind.names), child)
+    return F.struct(*kind.names).cast(kind)
 
 
 def _masters(flat: Mapping[str, DataFrame]) -> DataFrame:
@@ -154,13 +158,17 @@ def _rejection_texts(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(table).alias("abgru", "bezei"), F.lit("S").alias("spras"))
 
 
+def _require(name: str, fields: set[str], *frames: DataFrame) -> None:
+    if missing := fields - {column.lower() for frame in frames for column in frame.columns}:
+        raise SchemaError("; ".join(f"{name}.{field} is missing" for field in sorted(missing)))
+
+
 def _stacked(frames: list[DataFrame], schema: StructType) -> DataFrame:
-    first, *others = (frame.select([_field(frame, field.name, field.dataType) for field in schema]) for frame in frames)
-    for other in others:
-        first = first.union(other)
-    return first
+    """The frames' rows in one schema. A field that belongs to another of the frames is null."""
 
+    def conformed(frame: DataFrame) -> DataFrame:
+        others = set(schema.names) - set(map(str.lower, frame.columns))
+        padded = frame.withColumns(dict.fromkeys(others, F.lit(None)))
+        return padded.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
 
-def _field(frame: DataFrame, name: str, kind: DataType) -> Column:
-    present = name in map(str.lower, frame.columns)
-    return (F.col(name) if present else F.lit(None)).cast(kind).alias(name)
+    return reduce(DataFrame.union, map(conformed, frames))

@@ -148,6 +148,9 @@ _ALSO_ACCEPTED = {
     "customs.us_fob": _TEXT_OR_NUMBER,
 }
 
+# Entry times, which not every replica keeps. Only the streams and the merge of extracts use them.
+_OPTIONAL = ("vbfa.created_at", "mseg.entered_at")
+
 
 def check_schema(table: str, actual: StructType, required: StructType) -> None:
     """Raise `SchemaError` naming every missing or mistyped column. Extra columns and letter case are free."""
@@ -161,7 +164,7 @@ def _problems(path: str, actual: DataType, required: DataType) -> Iterator[str]:
         for field in required:
             if field.name.lower() in found:
                 yield from _problems(f"{path}.{field.name}", found[field.name.lower()], field.dataType)
-            else:
+            elif f"{path}.{field.name}" not in _OPTIONAL:
                 yield f"{path}.{field.name} is missing"
     elif isinstance(required, ArrayType) and isinstance(actual, ArrayType):
         yield from _problems(path, actual.elementType, required.elementType)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.concurrency import run_together
+from millrace.sources.files import Folder
 from millrace.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 Source = str | os.PathLike | Mapping[str, str | DataFrame]
@@ -70,6 +71,8 @@ class Tables:
         location = self._location(name)
         if not isinstance(location, str) or location.startswith(_CATALOG_PREFIX):
             raise ValueError(f"{name} must be a Parquet path to be read as a stream")
+        if not Folder(self.spark, location).exists():
+            raise FileNotFoundError(f"{location} does not exist")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,4 +1,4 @@
-"""Models are judged on rows they did not learn from."""
+"""Models are checked on rows they did not learn from."""
 
 from __future__ import annotations
 

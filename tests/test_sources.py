@@ -10,7 +10,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace import cli
 from millrace.jobs import all_jobs
@@ -22,7 +24,7 @@ from millrace.plans.sales.orders import order_partners
 from millrace.settings import Places, Settings, load_settings
 from millrace.sources.bundles import Bundle
 from millrace.sources.published import PublishedTable
-from millrace.sources.schemas import SchemaError
+from millrace.sources.schemas import SCHEMAS, SchemaError
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import Tables, folder_locations
 from tests.support import by_key, rows_of, write_tables
@@ -141,20 +143,26 @@ def test_audits_publish_the_offending_keys(spark, tmp_path):
     source_key_audit(spark, replica, str(tmp_path))
     source_reference_audit(spark, replica, str(tmp_path))
     repeated, unmatched = (PublishedTable(spark, tmp_path / f"source_{kind}_audit") for kind in ("key", "reference"))
-    assert rows_of(repeated.read()) == [("makt", '{"matnr":"M","spras":"S"}', 3, 2)]
+    assert rows_of(repeated.read()) == [("makt", '{"matnr":"M","spras":"S"}', 3, True)]
     assert rows_of(unmatched.read()) == [("vbap_vbak", "1", 1)]
 
 
 def test_flat_replica_is_nested_for_the_other_jobs(spark, empty, tmp_path):
+    def parent(name: str, **values) -> DataFrame:
+        fields = [field for field in SCHEMAS[name] if not isinstance(field.dataType, ArrayType)]
+        return spark.createDataFrame([values], StructType(fields)).drop("cmgst")
+
     flat = {
-        "vbak": ("VBELN string", [("1",)]),
-        "vbuk": ("VBELN string, CMGST string", [("1", "B")]),
-        "vbpa": ("VBELN string, POSNR string, PARVW string, KUNNR string", [(n, "000000", "WE", "K") for n in "12"]),
-        "vbap": ("VBELN string, POSNR string, ABGRU string, KWMENG double", [("1", "10", "20", 2.5)]),
-        "kna1": ("KUNNR string, NAME1 string", [("K", "Ferretería")]),
+        "vbak": parent("vbak", vbeln="1"),
+        "vbap": parent("vbap", vbeln="1", posnr="10", abgru="20"),
+        "vbuk": spark.createDataFrame([("1", "B")], ["VBELN", "CMGST"]),
+        "vbpa": spark.createDataFrame([(n, "000000", "WE", "K") for n in "12"], ["VBELN", "POSNR", "PARVW", "KUNNR"]),
+        "kna1": spark.createDataFrame([("K", "Ferretería")], ["KUNNR", "NAME1"]),
     }
-    for name, (schema, rows) in flat.items():
-        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "flat" / f"{name}.parquet"))
+    with pytest.raises(SchemaError, match="vbap.kwmeng is missing"):
+        assemble_replica(spark, flat | {"vbap": flat["vbap"].drop("kwmeng")})
+    for name, rows in flat.items():
+        rows.write.parquet(str(tmp_path / "flat" / f"{name}.parquet"))
     counts = by_key(assemble_replica(spark, tmp_path / "flat", str(tmp_path)), "lista", "filas", "anidadas")
     assert (counts["vbpa"], counts["vbkd"]) == ((2, 1), (None, 0))
 

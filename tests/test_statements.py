@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.jobs import all_jobs
@@ -12,9 +14,21 @@ JOBS = all_jobs()
 STATED = [name for name in statement_names() if name in JOBS]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward):
+    """The selected comparisons, run a few at a time because each spends most of its time planning on one core."""
+    folders = {"sample": sample, "awkward": awkward}
+
+    def compare(name: str, replica: str) -> int:
+        return assert_equals_sql(JOBS[name](spark, folders[replica]), folders[replica], statement(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["replica"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("replica", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, replica):
-    folder = request.getfixturevalue(replica)
-    compared = assert_equals_sql(JOBS[name](spark, folder), folder, statement(name))
-    assert compared > 0
+def test_job_matches_its_sql(comparisons, name, replica):
+    assert comparisons[name, replica].result() > 0

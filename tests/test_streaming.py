@@ -73,6 +73,8 @@ def test_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark,
 
 
 def test_stream_without_files_gives_an_empty_table_and_leaves_the_session_as_it_was(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_customs_monthly(spark, tmp_path)
     (tmp_path / "customs.parquet").mkdir()
     options = spark.conf.getAll
     assert stream_customs_monthly(spark, tmp_path).count() == 0

@@ -50,7 +50,8 @@ def test_history_rolls_back_from_the_snapshot(spark, tmp_path):
         vbap=[{"vbeln": "1", "posnr": "1", "matnr": "M"}],
         mard=[{"matnr": "M", "werks": "TCDS", "lgort": "V001", "labst": Decimal(3)}],
         mseg=[
-            *(receipt, receipt),
+            receipt,
+            receipt,
             movement(2, first, 100),
             movement(3, TODAY + timedelta(1), 100),
             movement(4, TODAY - timedelta(1), -5, lgort=None),
@@ -76,8 +77,8 @@ def test_extracts_merge_month_by_month_and_resume_after_a_stop(spark, tmp_path):
         merge_movement_extracts(spark, paths, output)
     before = table.locations()
     write_table(tmp_path / "extract-2.parquet", "mseg", extracts[1])
-    for _ in range(2):
-        summary = merge_movement_extracts(spark, paths, output)
+    for given in (paths, paths, paths[:1], paths[1:]):
+        summary = merge_movement_extracts(spark, given, output)
         assert sorted(rows_of(summary, "mes", "carga", "filas", "tardias", "neto")) == [
             (date(2026, 8, 1), 1, 1, 1, 1),
             (date(2026, 9, 1), 1, 1, 1, 2),
