@@ -16,7 +16,7 @@ from millrace.models.runs import ModelRun, constant_model
 from millrace.operators.customs import typed_rows
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table
 
 _PRICE_FEATURES = ["tipo_familia", "tipo_subfamilia", "partida_arancelaria", "pais_destino", "years"]
 
@@ -29,7 +29,7 @@ def customs_family_classifier(
     Naive Bayes learns from the labelled declarations before `settings.customs_training_end`. The recent
     labelled ones measure its accuracy.
     """
-    rows = typed_rows(Tables(spark, source)["customs"]).where(trimmed("descripcion") != "")
+    rows = typed_rows(read_table(spark, source, "customs")).where(trimmed("descripcion") != "")
     teaches = (F.col("periodo") < day(settings.customs_training_end)) & F.isnotnull("tipo_familia")
     examples = staged(rows.where(teaches).groupBy(description_terms().alias("terms"), "tipo_familia").count())
     run = ModelRun(spark, output, "customs_family_classifier")
@@ -56,7 +56,7 @@ def customs_price_model(
     """
     cutoff = day(settings.customs_training_end)
     rows = (
-        typed_rows(Tables(spark, source)["customs"])
+        typed_rows(read_table(spark, source, "customs"))
         .where((F.col("us_fob") > 0) & (F.col("peso_neto") > 0))
         .withColumns(
             {"log_precio": F.log(F.col("us_fob") / F.col("peso_neto")), "years": days_between(cutoff, "periodo") / 365}

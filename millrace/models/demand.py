@@ -16,7 +16,7 @@ from millrace.models.runs import ModelRun, constant_model
 from millrace.operators.movements import MOVEMENT_KEY, customer_issues, once_each
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table
 
 _HORIZON_WEEKS = 4
 # The forecasters on trial: the mean of the last so many weeks, less that many of the highest and of the lowest.
@@ -40,7 +40,7 @@ def material_demand_forecast(
     """
     if first_week is None:
         first_week = settings.run_date - timedelta(days=settings.run_date.weekday(), weeks=_HORIZON_WEEKS)
-    series = staged(_weekly_series(Tables(spark, source)["mseg"], first_week))
+    series = staged(_weekly_series(read_table(spark, source, "mseg"), first_week))
     weeks, trim = _best_forecaster(series)
 
     week = F.date_add(day(first_week), 7 * F.col("ahead"))
@@ -73,7 +73,7 @@ def material_demand_segments(
     Frequent, even groups are candidates for keeping in stock and rare, erratic ones for making to order.
     The centre of each group is published beside the assignment.
     """
-    issues = customer_issues(Tables(spark, source)["mseg"]).where(F.isnotnull("matnr") & (F.col("menge") > 0))
+    issues = customer_issues(read_table(spark, source, "mseg")).where(F.isnotnull("matnr") & (F.col("menge") > 0))
     mean = F.sum("menge").cast("double") / F.count("*")
     profiles = staged(
         once_each(issues, "matnr", "menge")

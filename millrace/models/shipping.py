@@ -21,10 +21,10 @@ from millrace.operators.joins import attach, stack
 from millrace.operators.materials import stock_policy
 from millrace.operators.orders import LINE_KEY
 from millrace.operators.units import PIECE, pack_size
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 # All are known when the order is taken.
 _FEATURES = ["log_days_allowed", "already_due", "zona_logistica", "centro_vbap", "policy", "breaks_pack"]
@@ -40,7 +40,8 @@ def late_shipment_risk(
     `settings.risk_training_end`, and scores those created since.
     """
     cutoff = settings.risk_training_end
-    lines = staged(_labelled_lines(DomesticSales.of(Tables(spark, source), settings)))
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "masters"), settings)
+    lines = staged(_labelled_lines(sales))
     run = ModelRun(spark, output, "late_shipment_risk")
     model = run.keep_model(_train(lines, cutoff))
     scores = run.keep_table(

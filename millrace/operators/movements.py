@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import decode
 from millrace.functions.dates import day, days_between, utc_day
-from millrace.functions.numbers import QUANTITY, or_zero, total
+from millrace.functions.numbers import QUANTITY, or_zero
 from millrace.settings import Settings
 
 MOVEMENT_KEY = ["mblnr", "zeile"]

@@ -72,15 +72,16 @@ def partner(role: str) -> Column:
 
 def order_headers(vbak: DataFrame) -> DataFrame:
     """One row per order under the reports' column names, still with its child lists."""
+    credit = F.col("cmgst")
     return vbak.select(
-        *(F.col(field).alias(name) for field, name in _HEADER_NAMES.items()),
-        decode(F.col("cmgst"), _CREDIT_STATES, otherwise=F.col("cmgst")).alias("descripcion_status_credito"),
+        *_HEADER_NAMES,
+        decode(credit, _CREDIT_STATES, otherwise=credit).alias("descripcion_status_credito"),
         partner(SHIP_TO).alias("codigo_destinatario_mercaderia"),
         partner(BILL_TO).alias("codigo_responsable_factura"),
         first_value("vbkd", "inco1", posnr=HEADER_ITEM).alias("incoterm_cabecera"),
         "vbkd",
         "cdpos",
-    )
+    ).withColumnsRenamed(_HEADER_NAMES)
 
 
 def order_lines(vbap: DataFrame) -> DataFrame:
@@ -89,11 +90,11 @@ def order_lines(vbap: DataFrame) -> DataFrame:
         "vbep", lambda entry, index: F.struct(entry["etenr"], index, entry["edatu"].alias("edatu"))
     )
     return vbap.select(
-        *(F.col(field).alias(name) for field, name in _LINE_NAMES.items()),
+        *_LINE_NAMES,
         in_whole_units(F.col("netwr")).alias("valor_neto_clp"),
         # The lowest schedule line number decides, even when another has an earlier date.
         F.array_min(schedule)["edatu"].alias("primera_fecha"),
-    )
+    ).withColumnsRenamed(_LINE_NAMES)
 
 
 def repaired_guarantee(settings: Settings) -> Column:

@@ -21,7 +21,7 @@ from millrace.operators.customs import (
 from millrace.operators.running import exact_median
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import PublishedTable, job_folder
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table
 
 _TYPED_COLUMNS = """
     numero_de_aceptacion calmonth periodo anio rut rut_original importador marca variedad pais_destino
@@ -38,7 +38,7 @@ def customs_typed_load(
     The months in the source replace their earlier load and other months stay. Rows without a valid month go
     to the quarantine table, under the run date.
     """
-    raw = Tables(spark, source)["customs"]
+    raw = read_table(spark, source, "customs")
     folder = job_folder(spark, output, "customs_typed_load")
     table, quarantine = (PublishedTable(spark, f"{folder}/{name}") for name in ("declarations", "quarantine"))
     # Rebalancing gives a month few files, yet lets Spark split one that is too large for a task.
@@ -97,4 +97,4 @@ def customs_implied_density(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _sized(spark: SparkSession, source: Source) -> DataFrame:
-    return with_size(typed_rows(Tables(spark, source)["customs"]))
+    return with_size(typed_rows(read_table(spark, source, "customs")))

@@ -16,7 +16,7 @@ from millrace.operators.customs import (
     without_float_suffix,
 )
 from millrace.operators.graphs import linked_groups, node
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table
 
 # The name under which customs files declarations whose exporter it does not disclose.
 _ANONYMOUS = "OTROS"
@@ -24,14 +24,14 @@ _ANONYMOUS = "OTROS"
 
 def customs_market_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, weight, value and prices of all exports by destination, family, year and month."""
-    return summaries(subtotals(with_geometric_volume(with_size(typed_rows(Tables(spark, source)["customs"])))))
+    return summaries(subtotals(with_geometric_volume(with_size(typed_rows(read_table(spark, source, "customs"))))))
 
 
 def customs_top_exporters(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The largest exporters of each family and year, with their share of a market that includes unnamed ones."""
     market = ["anio", "tipo_familia"]
     sales = (
-        typed_rows(Tables(spark, source)["customs"])
+        typed_rows(read_table(spark, source, "customs"))
         .where(F.isnotnull("tipo_familia") & (F.col("us_fob") > 0))
         .groupBy(*market, clean_text("rut").alias("rut"))
         .agg(total(F.col("us_fob").try_cast(MONEY), MONEY).alias("fob_usd"))
@@ -54,7 +54,7 @@ def customs_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly price per kilogram by family and destination, beside the trailing year and a year earlier."""
     series = ["tipo_familia", "pais_destino"]
     monthly = (
-        typed_rows(Tables(spark, source)["customs"])
+        typed_rows(read_table(spark, source, "customs"))
         .where(F.isnotnull("tipo_familia") & F.isnotnull("pais_destino"))
         .where((F.col("us_fob") > 0) & (F.col("peso_neto") > 0))
         .groupBy(*series, "periodo")
@@ -81,7 +81,7 @@ def customs_exporter_groups(spark: SparkSession, source: Source) -> DataFrame:
     tax_id, name = node("R", clean_text(without_float_suffix("rut"))), F.upper(clean_text("importador"))
     # An id without a name is linked to itself, which keeps it as a group of one.
     links = (
-        Tables(spark, source)["customs"]
+        read_table(spark, source, "customs")
         .select("rut", "importador")
         .distinct()
         .select(F.coalesce(node("N", F.nullif(name, F.lit(_ANONYMOUS))), tax_id).alias("a"), tax_id.alias("b"))

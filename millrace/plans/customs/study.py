@@ -26,7 +26,7 @@ from millrace.settings import DEFAULTS, Exporter, Settings
 from millrace.sources.bundles import Bundle, BundleFormat
 from millrace.sources.published import job_folder
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table
 
 _DETAIL_COLUMNS = """
     periodo anio calmonth rut rut_original atribucion importador marca pais_destino tipo_familia tipo_subfamilia
@@ -55,7 +55,7 @@ def customs_exporter_detail(spark: SparkSession, source: Source, settings: Setti
     """The declarations of `settings.multi_id_exporter` in date order, with why each is theirs and its prices."""
     firm = settings.multi_id_exporter
     # A sort reads its input twice, which should be the firm's rows rather than the whole country's.
-    selected = staged(of_exporter(Tables(spark, source)["customs"], firm))
+    selected = staged(of_exporter(read_table(spark, source, "customs"), firm))
     return _in_date_order(_detail(selected, attribution(firm), WidthReading.CORRECTED))
 
 
@@ -68,7 +68,7 @@ def customs_multi_id_report(
 ) -> DataFrame:
     """Publish the study of `settings.multi_id_exporter`, and return its summaries and volume check unrounded."""
     firm = settings.multi_id_exporter
-    study = ExporterStudy(Tables(spark, source)["customs"], firm, attribution(firm), WidthReading.CORRECTED)
+    study = ExporterStudy(read_table(spark, source, "customs"), firm, attribution(firm), WidthReading.CORRECTED)
     return study.publish(job_folder(spark, output, "customs_multi_id_report"), settings, file_format)
 
 
@@ -81,7 +81,7 @@ def customs_single_exporter_report(
 ) -> DataFrame:
     """Publish the study of `settings.single_id_exporter` by the legacy rules, to stay comparable with old ones."""
     firm = settings.single_id_exporter
-    study = ExporterStudy(Tables(spark, source)["customs"], firm, two_way_attribution(firm), WidthReading.LEGACY)
+    study = ExporterStudy(read_table(spark, source, "customs"), firm, two_way_attribution(firm), WidthReading.LEGACY)
     return study.publish(job_folder(spark, output, "customs_single_exporter_report"), settings, file_format)
 
 

@@ -26,10 +26,13 @@ from millrace.operators.units import pack_size, unit_data, with_measures
 from millrace.settings import Settings
 from millrace.sources.tables import Tables
 
+# Order headers and lines, and the documents that follow from them.
+FLOW_SOURCES = ("vbak", "vbap", "vbfa", "likp_vbrk")
+
 
 @dataclass(frozen=True, eq=False)
 class DomesticSales:
-    """A selection of domestic orders, and the ways to build up their lines. A job reads only what it asks for.
+    """A selection of domestic orders, and the ways to build up their lines.
 
     `orders` has the columns that the lines inherit. `scope` has the same orders without any lookups, which
     makes it the cheaper one for narrowing other tables.

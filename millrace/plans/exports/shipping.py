@@ -22,17 +22,17 @@ from millrace.operators.exports import (
 from millrace.operators.transports import ERP_LINE_KEY, reconcile_bookings, sea_transports
 from millrace.plans.exports.tracker import first_by_sea, lines_with_stage
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 
 def first_sea_transport(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The first sea transport that carries any delivery of each order line, and when it was created."""
-    return first_by_sea(Tables(spark, source), settings)
+    return first_by_sea(read_tables(spark, source, "vbfa", "vttk"), settings)
 
 
 def booking_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the booking that sales noted on each export line is one that its sea transports carry."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "export_lines", "vbfa", "vttk")
     lines = tables["export_lines"].select(*EXPORT_KEY, *erp_line_key(tables["export_lines"]), "booking")
     return reconcile_bookings(lines, tables["vbfa"], sea_transports(tables["vttk"], settings)).drop(*ERP_LINE_KEY)
 
@@ -44,7 +44,7 @@ def sea_shipment_potential(spark: SparkSession, source: Source, settings: Settin
     booking nor a sea transport, split into what is made and what is not. `contenedores_listos` counts the
     containers that the made part would fill today. The export lines must have a `pais_destino`.
     """
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "export_lines", "vbap", "vbfa", "vttk")
     lines = (
         lines_with_stage(tables, settings)
         .where(~F.col("es_camion") & ~stage_is(REJECTED))

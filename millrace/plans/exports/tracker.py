@@ -22,7 +22,7 @@ from millrace.operators.joins import attach
 from millrace.operators.transports import first_transports, sea_transports
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_table, read_tables
 
 SOURCES = ("export_lines", "vbap", "mara", "vbfa", "vttk")
 
@@ -35,40 +35,44 @@ _ADDED_COLUMNS = """
 
 def export_lines_clean(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The current export lines with padded keys, real dates and numbers, and flags in place of codes."""
-    return current_lines(Tables(spark, source)["export_lines"], settings).drop("original")
+    return current_lines(read_table(spark, source, "export_lines"), settings).drop("original")
 
 
 def export_line_stage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each export line has come, from received to shipped, unless it is rejected or blocked."""
-    lines = lines_with_stage(Tables(spark, source), settings)
+    lines = lines_with_stage(read_tables(spark, source, "export_lines", "vbap"), settings)
     return lines.select(*EXPORT_KEY, "motivo_rechazo_vbap", "estado_posicion")
 
 
 def export_blocked_volume(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each export line's volume, recomputed from the ERP where a credit block hides it, and where it came from."""
-    return _lines_with_volume(Tables(spark, source), settings).select(*EXPORT_KEY, "cta_ped_m3_b", "origen_m3_b")
+    lines = _lines_with_volume(read_tables(spark, source, "export_lines", "vbap", "mara"), settings)
+    return lines.select(*EXPORT_KEY, "cta_ped_m3_b", "origen_m3_b")
 
 
 def export_planning_compliance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each export line's sea transport was planned early, in time, late or not at all."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "export_lines", "vbap", "vbfa", "vttk")
     lines = with_planning_compliance(lines_with_stage(tables, settings), first_by_sea(tables, settings), settings)
     return lines.select(*EXPORT_KEY, "cumplimiento_planificacion", "dias_desvio_planificacion")
 
 
 def export_order_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """One state for each export order, from the stages of its current lines."""
-    return lines_with_stage(Tables(spark, source), settings).groupBy("vbeln").agg(*order_status_measures())
+    lines = lines_with_stage(read_tables(spark, source, "export_lines", "vbap"), settings)
+    return lines.groupBy("vbeln").agg(*order_status_measures())
 
 
 def export_shipment_progress(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each export order's shipments so far, the share of its volume they carried, and its last departure."""
-    return _lines_with_volume(Tables(spark, source), settings).groupBy("vbeln").agg(*shipment_measures())
+    lines = _lines_with_volume(read_tables(spark, source, "export_lines", "vbap", "mara"), settings)
+    return lines.groupBy("vbeln").agg(*shipment_measures())
 
 
 def credit_blocked_export_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The export orders with a credit-blocked line: how much volume the block holds up, and how soon it is due."""
-    blocked = _lines_with_volume(Tables(spark, source), settings).where("es_bloqueo_credito")
+    lines = _lines_with_volume(read_tables(spark, source, "export_lines", "vbap", "mara"), settings)
+    blocked = lines.where("es_bloqueo_credito")
     first_due = F.min("fecha_comprometida")
     return blocked.groupBy("vbeln").agg(
         F.count("*").alias("posiciones_bloqueadas"),
@@ -83,8 +87,7 @@ def export_orders_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish every current export line as it came, followed by its volume, stage, planning and order figures."""
-    tables = Tables(spark, source)
-    tables.check(*SOURCES)
+    tables = read_tables(spark, source, *SOURCES)
     return publish(tracker_rows(tables, settings), output, "export_orders_report", run_date=settings.run_date)
 
 

@@ -15,13 +15,13 @@ from millrace.operators.billing import (
 from millrace.operators.flow import CANCELLATION, DELIVERY, INVOICE, edges_to, goods_issue_date
 from millrace.operators.graphs import shortest_paths
 from millrace.operators.joins import attach
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table, read_tables
 
 
 def confirmed_goods_issue(spark: SparkSession, source: Source) -> DataFrame:
     """The day each delivery really left, and a flag on those whose date is still only a plan."""
     confirmed = confirmed_issue_date()
-    return documents_of(Tables(spark, source)["likp_vbrk"], DELIVERY).select(
+    return documents_of(read_table(spark, source, "likp_vbrk"), DELIVERY).select(
         F.col("vbeln").alias("entrega"),
         "wbstk",
         confirmed.alias("fecha_salida"),
@@ -31,24 +31,24 @@ def confirmed_goods_issue(spark: SparkSession, source: Source) -> DataFrame:
 
 def fiscal_folio_match(spark: SparkSession, source: Source) -> DataFrame:
     """The tax folio of each delivery and invoice, and whether the invoice quotes it."""
-    return match_folios(Tables(spark, source)["likp_vbrk"])
+    return match_folios(read_table(spark, source, "likp_vbrk"))
 
 
 def ship_to_invoice_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days from each delivery's departure to its first invoice; deliveries never billed have none."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "likp_vbrk", "vbfa")
     return billing_delays(tables["likp_vbrk"], tables["vbfa"])
 
 
 def returned_invoice_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """The invoices whose goods came back, each with its folio, order, customer, delivery and transport."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "likp_vbrk", "vbfa", "vbak", "vttk")
     return returned_invoices(tables["likp_vbrk"], tables["vbfa"], tables["vbak"], tables["vttk"])
 
 
 def document_flow_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Every document item that descends from each order line, how many steps away, and whether it is the last."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbap", "vbfa")
     edges = _edges(tables["vbfa"])
     paths = shortest_paths(edges, _order_items(tables["vbap"]))
     continued = edges.select("origin", F.lit(True).alias("continued")).distinct()
@@ -63,7 +63,7 @@ def cancelled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     The sales report counts a line as billed once it has any invoice. A line with `facturas_vigentes` 0 is
     billed there although nothing is owed for it.
     """
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbap", "vbfa")
     vbfa = tables["vbfa"]
     billing = shortest_paths(_edges(edges_to(vbfa, INVOICE, CANCELLATION)), _order_items(tables["vbap"]))
     invoices = _edges(edges_to(vbfa, INVOICE)).select("target").distinct()

@@ -13,12 +13,12 @@ from millrace.operators.packing import with_trucks
 from millrace.operators.transports import CONSOLIDATOR_COST, freight_by_carrier, line_deliveries, loads
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 
 def consolidator_freight(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each carrier charged for consolidating cargo, in each currency."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vttk", "masters")
     freight = freight_by_carrier(tables["vttk"], CONSOLIDATOR_COST, settings)
     return attach(freight, master_rows(tables["masters"], "lfa1", proveedor="name1"), codigo="tdlnr").select(
         "tdlnr", "waers", "proveedor", "posiciones", "transportes", "importe"
@@ -31,7 +31,7 @@ def shipment_consolidation_groups(spark: SparkSession, source: Source) -> DataFr
     Orders and transports are each linked to their deliveries. Linking them to each other would pair every
     order of a delivery with every one of its transports.
     """
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbfa", "vttk")
     ordered = line_deliveries(tables["vbfa"]).select("entrega", "vbeln").distinct()
     carried = loads(tables["vttk"], "tknum")
     delivery = node("D", "entrega").alias("a")
@@ -45,7 +45,7 @@ def shipment_consolidation_groups(spark: SparkSession, source: Source) -> DataFr
 
 def truck_load_packing(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A truck for each domestic order, shared with others for the same zone and day as far as they fit."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap", "mara", "masters"), settings)
     day = F.col("fecha_entrega_preferente_efectiva").alias("fecha")
     orders = (
         sales.with_measures(sales.routed().lines().where(F.isnotnull("clase_camion")))

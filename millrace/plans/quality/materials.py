@@ -14,7 +14,7 @@ from millrace.operators.materials import attribute_levels, hierarchy_votes, moda
 from millrace.operators.stock import bucket_units, units_in
 from millrace.operators.units import domestic_unit_volume, with_export_volume
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 # The attribute that should repeat each level of the hierarchy report.
 _SAME_LEVELS = {2: "familia", 3: "subfamilia", 4: "marca"}
@@ -22,7 +22,7 @@ _SAME_LEVELS = {2: "familia", 3: "subfamilia", 4: "marca"}
 
 def hierarchy_quality_profile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per material type, how well the hierarchy report covers it and how often it repeats or contradicts itself."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mara", "zrc", "mard")
     branch = F.struct("nivel_2", "nivel_3")
     listed = (
         hierarchy_votes(tables["zrc"])
@@ -48,7 +48,7 @@ def hierarchy_quality_profile(spark: SparkSession, source: Source, settings: Set
 
 def hierarchy_source_agreement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The levels of each material on which the hierarchy report and the attribute store disagree."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mara", "zrc", "masters")
     materials = attribute_levels(tables["mara"], tables["masters"], settings)
     pairs = (
         F.struct(
@@ -73,7 +73,7 @@ def volume_method_audit(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, tolerated_factor: int = 2
 ) -> DataFrame:
     """The materials whose domestic and export unit volumes are far apart, and how many order lines that affects."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mara", "vbap")
     domestic, export = domestic_unit_volume(settings), Fraction.stored_in("m3_por_unidad_exacto")
     # Both volumes over one positive denominator, so that they compare exactly.
     at_home, abroad = domestic.num * F.abs(export.den), F.abs(export.num) * domestic.den

@@ -19,7 +19,7 @@ from millrace.operators.orders import order_headers, repaired_guarantee
 from millrace.operators.transports import loads
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_table, read_tables
 
 # For each child list: its table, that table's key, and the fields that should be unique within one row.
 _LIST_KEYS = {
@@ -40,8 +40,7 @@ def source_key_audit(spark: SparkSession, source: Source, output: str | None = N
 
     Reports take the first entry of a repeated key, so a conflict here is a value they may get wrong.
     """
-    tables = Tables(spark, source)
-    tables.check(*dict.fromkeys(table for table, _, _ in _LIST_KEYS.values()), *_TABLE_KEYS)
+    tables = read_tables(spark, source, *dict.fromkeys(table for table, _, _ in _LIST_KEYS.values()), *_TABLE_KEYS)
     suspects, sizes = [], []
     for name, (table, parent_key, key) in _LIST_KEYS.items():
         label = F.lit(name).alias("fuente")
@@ -71,8 +70,7 @@ def source_key_audit(spark: SparkSession, source: Source, output: str | None = N
 
 def source_reference_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count per rule the references to rows that the replica lacks, and publish those references."""
-    tables = Tables(spark, source)
-    tables.check("vbak", "vbap", "vbfa", "likp_vbrk", "vttk", "mara", "export_lines", "masters")
+    tables = read_tables(spark, source, "vbak", "vbap", "vbfa", "likp_vbrk", "vttk", "mara", "export_lines", "masters")
     counts = F.count("*").alias("filas"), F.count_if(F.isnull("referencia")).alias("nulas")
     sightings, sizes = [], []
     for name, sides in _reference_rules(tables).items():
@@ -111,7 +109,7 @@ def guarantee_date_audit(spark: SparkSession, source: Source, settings: Settings
         otherwise="VALIDA",
     )
     return (
-        order_headers(Tables(spark, source)["vbak"])
+        order_headers(read_table(spark, source, "vbak"))
         .groupBy(month_of(created).alias("mes"), F.col("grupo_vendedores").alias("vkgrp"), finding.alias("clase"))
         .agg(F.count("*").alias("pedidos"))
     )

@@ -10,7 +10,7 @@ from millrace.functions.numbers import QUANTITY, or_zero, total
 from millrace.operators.batches import listed_batches
 from millrace.operators.stock import lies_in
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table
 
 
 def stock_location_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +31,7 @@ def stock_location_audit(spark: SparkSession, source: Source, settings: Settings
         listed_batches()["clabs"], F.lit(0).cast(QUANTITY), lambda so_far, free: (so_far + or_zero(free)).cast(QUANTITY)
     )
     return (
-        Tables(spark, source)["mard"]
+        read_table(spark, source, "mard")
         .groupBy("werks", "lgort", use.alias("uso"))
         .agg(
             F.count_if(stock != 0).alias("materiales"),

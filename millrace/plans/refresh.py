@@ -18,7 +18,7 @@ from millrace.plans.sales import report as sales
 from millrace.plans.supply import stock
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import PublishedTable, job_folder
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_tables
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,7 @@ def daily_report_refresh(
     the step that publishes it, so a restart builds only those still missing. `force` rebuilds them all, for
     when the day's replica or the settings were corrected.
     """
-    tables = Tables(spark, source)
-    tables.check(*dict.fromkeys(name for report in REPORTS for name in report.sources))
+    tables = read_tables(spark, source, *dict.fromkeys(name for report in REPORTS for name in report.sources))
 
     def refresh(report: Report) -> DataFrame:
         table = PublishedTable(spark, job_folder(spark, output, report.name))

@@ -12,9 +12,9 @@ from millrace.functions.numbers import MONEY, clamp, total
 from millrace.functions.text import clean_text
 from millrace.operators.fulfilment import with_closure
 from millrace.operators.orders import CREDIT_BLOCKED
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 _LEAD_TIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Quantiles are within 1/2000 of their rank. Sketches of 2^14 buckets count customers to within about 1%.
@@ -29,7 +29,7 @@ def sales_dashboard_cube(spark: SparkSession, source: Source, settings: Settings
     one month and one zone, so its distinct count simply adds up across those two. Only the other two
     multiply the lines: four times, where a plain cube would multiply them by sixteen.
     """
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "zrc", "masters"), settings)
     lines = sales.with_material(sales.routed().lines_with_outcome()).withColumns(
         {"mes": month_of("fecha_creacion"), "nivel_2_familia": F.col("nivel_2"), "lineas": F.lit(1)}
     )
@@ -55,7 +55,7 @@ def open_backlog_daily(spark: SparkSession, source: Source, settings: Settings =
     A line adds itself on the day it opens and takes itself away on the day it closes, and an order lasts as
     long as its longest line. Only the daily totals are spread over the calendar.
     """
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "masters"), settings)
     run_date, opens = day(settings.run_date), F.col("fecha_creacion")
     closes = clamp(F.least(F.date_add("fecha_vigencia", 1), "fecha_envio"), opens, F.date_add(run_date, 1))
     start = ["zona_logistica", "fecha_creacion"]
@@ -88,7 +88,7 @@ def open_backlog_daily(spark: SparkSession, source: Source, settings: Settings =
 
 def rejection_reason_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each rejection reason costs per month, apart from the codes that a credit block merely sets."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, *FLOW_SOURCES, "masters")
     sales = DomesticSales.of(tables, settings)
     rejected = sales.lines_with_deliveries().where(clean_text("motivo_rechazo").isNotNull())
     unshipped = F.isnull("fecha_envio")
@@ -110,7 +110,7 @@ def rejection_reason_summary(spark: SparkSession, source: Source, settings: Sett
 
 def approx_lead_time_percentiles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile of days from order to shipment, by zone and month, estimated."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "masters"), settings)
     quantiles = F.percentile_approx(
         days_between("fecha_creacion", "fecha_envio"), list(_LEAD_TIME_QUANTILES.values()), _QUANTILE_ACCURACY
     )
@@ -124,7 +124,7 @@ def approx_lead_time_percentiles(spark: SparkSession, source: Source, settings:
 
 def approx_customer_reach(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many customers ordered each material in each month and up to it, estimated from mergeable sketches."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap"), settings)
     customer = F.col("codigo_destinatario_mercaderia")
     # A sketch skips empty text, which is a customer code like any other here.
     sketch = F.hll_sketch_agg(F.when(customer.isNotNull(), F.xxhash64(customer)), _SKETCH_BITS)

@@ -16,15 +16,15 @@ from millrace.operators.joins import attach, stack
 from millrace.operators.movements import stock_corrections, with_closing_stock
 from millrace.operators.orders import LINE_KEY
 from millrace.operators.stock import in_buckets
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 
 def fill_rate_monthly(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of due lines, and of their value, served in full and in time, by month and key account."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
     customer = F.when(F.col("cuenta_clave"), F.col("codigo_responsable_factura")).otherwise("OTROS")
     ordered = total("valor_neto_clp", MONEY)
     served = total(F.when(outcome_is(FULFILLED), F.col("valor_neto_clp")), MONEY)
@@ -42,7 +42,7 @@ def fill_rate_monthly(spark: SparkSession, source: Source, settings: Settings =
 
 def fill_rate_repack_effect(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill rate and days to ship of lines in whole packs, beside those of lines that need repacking."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "zrc"), settings)
     return (
         sales.with_repack(_due_lines(sales))
         .where(F.col("aplica_repaqueteo") == "S")
@@ -53,7 +53,7 @@ def fill_rate_repack_effect(spark: SparkSession, source: Source, settings: Setti
 
 def fill_rate_block_attribution(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each missed line, how many of the days up to its deadline its order spent blocked."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
     first, last = F.col("fecha_creacion"), _control_date(settings)
     days = {
         "dias_plazo": days_between(first, last) + 1,
@@ -66,7 +66,7 @@ def fill_rate_block_attribution(spark: SparkSession, source: Source, settings: S
 
 def fill_rate_root_cause(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each missed line, whether the goods were in a warehouse, still at a factory, or nowhere on its deadline."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "mseg"), settings)
     missed = staged(
         sales.with_measures(_missed_lines(sales)).select(
             *LINE_KEY, "material", "cantidad_base", _control_date(settings).alias("fecha_control")

@@ -20,14 +20,14 @@ from millrace.operators.fulfilment import OVERDUE, PENDING, outcome_is, with_agi
 from millrace.operators.joins import attach, restrict
 from millrace.operators.orders import LINE_KEY, order_headers, order_lines, with_customer_order_number
 from millrace.operators.units import unit_data, with_measures
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_tables
 
 
 def domestic_order_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The period's domestic order lines with their header data and their value in pesos."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap"), settings)
     return sales.lines().select(
         *LINE_KEY,
         "oc_cliente", "fecha_creacion", "fecha_garantia", "fecha_entrega_preferente",
@@ -39,7 +39,7 @@ def domestic_order_lines(spark: SparkSession, source: Source, settings: Settings
 
 def line_commercial_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Each line's customer order number, Incoterm and first schedule date."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbak", "vbap")
     lines = attach(order_lines(tables["vbap"]), order_headers(tables["vbak"]), "id_documento")
     return with_customer_order_number(lines).select(
         *LINE_KEY, "oc_cliente_posicion", "incoterm_cabecera", "primera_fecha"
@@ -48,14 +48,14 @@ def line_commercial_terms(spark: SparkSession, source: Source) -> DataFrame:
 
 def line_delivery_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """When each line's first delivery was created, when its last one left, and how much they hold."""
-    return _lines_with_deliveries(Tables(spark, source)).select(
+    return _lines_with_deliveries(read_tables(spark, source, "vbap", "vbfa", "likp_vbrk")).select(
         *LINE_KEY, "fecha_creacion_entrega", "fecha_envio", "cantidad_despachada", "dias_creacion_a_despacho"
     )
 
 
 def line_billing_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The invoices, credit notes and returns of each line, with the latest date of each kind."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbap", "vbfa", "likp_vbrk")
     lines = order_lines(tables["vbap"])
     # Half of all billing edges start at a delivery or an invoice, and would be rolled up for nothing.
     edges = restrict(tables["vbfa"], lines.select("id_documento").distinct(), id_documento="vbelv")
@@ -70,14 +70,14 @@ def line_billing_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 def line_measures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line in base units, cubic metres and kilograms, by the domestic conversion rules."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbap", "mara")
     lines = attach(order_lines(tables["vbap"]), unit_data(tables["mara"], settings), "material")
     return with_measures(lines).select(*LINE_KEY, "cantidad_base", "m3_venta", "kg_venta", "kg_neto_venta")
 
 
 def line_closures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Why lines were rejected, and how much of each automatically closed line had shipped."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbap", "vbfa", "likp_vbrk", "masters")
     return with_closure(_lines_with_deliveries(tables), tables["masters"], settings).select(
         *LINE_KEY, "descripcion_motivo_rechazo", "pedido_cerrado", "categoria_cierre"
     )
@@ -85,20 +85,20 @@ def line_closures(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def line_shipping_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each domestic line has shipped, awaits pick-up or is planned, and whether it left in time."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
     lines = with_shipping_status(sales.lines_with_deliveries(), settings)
     return lines.select(*LINE_KEY, "estado_envio", "envio_a_tiempo")
 
 
 def line_fulfillment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The deadline and the outcome of each domestic line: fulfilled, partial, late, lost, overdue or pending."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
     return sales.lines_with_outcome().select(*LINE_KEY, "fecha_limite", "categoria_cumplimiento")
 
 
 def backlog_aging(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The overdue and pending domestic lines in bands, from longest overdue to most days left."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
     backlog = sales.where(is_valid(settings)).lines_with_outcome().where(outcome_is(OVERDUE, PENDING))
     return with_aging(backlog, settings).select(
         *LINE_KEY, "dias", "segmento_dias_vigencia", "orden_segmento_dias_vigencia"

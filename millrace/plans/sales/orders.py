@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.blocks import block_rows
 from millrace.operators.fulfilment import order_outcome_measures, truck_measures, with_shipping_status
 from millrace.operators.orders import order_headers, with_code_texts, with_customers, with_deadlines, with_routing
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table, read_tables
 
 
 def order_partners(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Who receives and who pays for each order, and whether the payer is a key account."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbak", "masters")
     orders = with_customers(order_headers(tables["vbak"]), tables["masters"], settings)
     return with_routing(orders, tables["masters"], settings).select(
         "id_documento",
@@ -32,7 +32,7 @@ def order_partners(spark: SparkSession, source: Source, settings: Settings = DEF
 
 def order_deadlines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """When each order expires and when it is wanted, after repairing its guarantee date."""
-    return with_deadlines(order_headers(Tables(spark, source)["vbak"]), settings).select(
+    return with_deadlines(order_headers(read_table(spark, source, "vbak")), settings).select(
         "id_documento",
         "cuenta_clave",
         "gwldt_ajustado",
@@ -45,7 +45,7 @@ def order_deadlines(spark: SparkSession, source: Source, settings: Settings = DE
 
 def order_routing(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The zone, supplying centre and truck class that serve each order's destination."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbak", "masters")
     return with_routing(order_headers(tables["vbak"]), tables["masters"], settings).select(
         "id_documento", "region", "zona_logistica", "centro_abastecedor", "clase_camion", "max_vol", "max_kg"
     )
@@ -53,7 +53,7 @@ def order_routing(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def order_code_texts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each order's sales group, channel, division and delivery block in words."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "vbak", "masters")
     return with_code_texts(order_headers(tables["vbak"]), tables["masters"], settings).select(
         "id_documento",
         "descripcion_grupo_vendedores",
@@ -65,17 +65,17 @@ def order_code_texts(spark: SparkSession, source: Source, settings: Settings = D
 
 def order_fulfillment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """One outcome and one shipping state for each domestic order, from all its lines."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
     lines = with_shipping_status(sales.lines_with_outcome(), settings)
     return lines.groupBy("id_documento").agg(*order_outcome_measures(settings))
 
 
 def truck_occupancy(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of a truck that each domestic order takes, by volume and by gross weight."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap", "mara", "masters"), settings)
     return sales.with_measures(sales.routed().lines()).groupBy("id_documento").agg(*truck_measures())
 
 
 def block_intervals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the periods during which each order was held by a credit or delivery block."""
-    return publish(block_rows(order_headers(Tables(spark, source)["vbak"])), output, "block_intervals")
+    return publish(block_rows(order_headers(read_table(spark, source, "vbak"))), output, "block_intervals")

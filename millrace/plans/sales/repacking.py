@@ -8,7 +8,7 @@ from millrace.operators.orders import LINE_KEY
 from millrace.operators.repack import candidate_coverage, order_repack_measures, pack_suggestions, quantity_counts
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 
 def line_repack(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,5 +41,5 @@ def pack_size_analysis(spark: SparkSession, source: Source, settings: Settings =
 
 
 def _lines(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap", "mara", "zrc"), settings)
     return sales.with_repack(sales.lines())

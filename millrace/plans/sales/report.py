@@ -29,12 +29,12 @@ from millrace.operators.materials import attribute_levels, with_catalog
 from millrace.operators.orders import with_code_texts, with_customer_order_number, with_customers
 from millrace.operators.repack import order_repack_measures, pack_suggestions, quantity_counts, with_repack
 from millrace.operators.stock import bucket_volumes
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_tables
 
-SOURCES = ("vbak", "vbap", "vbfa", "likp_vbrk", "mara", "mard", "zrc", "masters")
+SOURCES = (*FLOW_SOURCES, "mara", "mard", "zrc", "masters")
 
 _LEVEL_NAMES = {"nivel_2": "nivel_2_familia", "nivel_3": "nivel_3_subfamilia", "nivel_4": "nivel_4_marca"}
 
@@ -51,9 +51,7 @@ def domestic_sales_report(spark: SparkSession, source: Source, settings: Setting
     Figures of the order and of the material repeat on each of their lines, so take their maximum when
     aggregating, not their sum.
     """
-    tables = Tables(spark, source)
-    tables.check(*SOURCES)
-    return sales_report_rows(tables, settings)
+    return sales_report_rows(read_tables(spark, source, *SOURCES), settings)
 
 
 def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:

@@ -15,9 +15,9 @@ from millrace.operators.orders import CREDIT_BLOCKED, LINE_KEY
 from millrace.operators.packing import with_trucks
 from millrace.operators.stock import bucket_units, units_in
 from millrace.operators.transports import first_transports
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 # Priorities, most pressing first.
 ON_TRANSPORT, KEY_ACCOUNT, OTHER_CUSTOMER, BLOCKED = 1, 2, 3, 4
@@ -25,7 +25,7 @@ ON_TRANSPORT, KEY_ACCOUNT, OTHER_CUSTOMER, BLOCKED = 1, 2, 3, 4
 
 def stock_allocation_by_due_date(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each open line would get, and lack, if warehouse stock went to the earliest preferred dates first."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard"), settings)
     queue = ["fecha_entrega_preferente_efectiva", *LINE_KEY]
     stock = units_in(settings.logistics_buckets).alias("stock")
     claims = _claims(sales).select("material", "demanda", stock, *queue)
@@ -44,9 +44,10 @@ def optimal_stock_allocation(spark: SparkSession, source: Source, settings: Sett
     which moves no more than its shortfall between centres. Allocated goods that have no transport yet and are
     free to leave are packed into trucks by zone and dispatch day.
     """
+    tables = read_tables(spark, source, *FLOW_SOURCES, "vttk", "mara", "mard", "masters")
     queue = ["prioridad", "fecha_limite", *LINE_KEY]
     by_centre = ["material", "centro_abastecedor"]
-    claims = _ranked_claims(DomesticSales.of(Tables(spark, source), settings))
+    claims = _ranked_claims(DomesticSales.of(tables, settings))
     served = serve_in_order(
         claims, need="demanda", stock="network_stock", group=["material"], order=queue, served="asignado"
     )

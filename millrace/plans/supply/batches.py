@@ -18,14 +18,14 @@ from millrace.operators.stock import lies_in
 from millrace.operators.units import NO_CONVERSION, with_export_volume
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_tables
 
 DAMAGED, OBSOLETE = "DANO", "OBSOLETO"
 
 
 def batch_age(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every batch in stock with its creation date, the source of that date, and its age."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mard", "mara", "mseg")
     return aged_batches(tables["mard"], tables["mara"], tables["mseg"], settings)
 
 
@@ -33,7 +33,7 @@ def damaged_batch_monitor(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the batches that lie in a damage location, with their volume and age."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mard", "mara", "mseg")
     damaged = tables["mard"].where(lies_in(settings.damage_places))
     batches = aged_batches(damaged, tables["mara"], tables["mseg"], settings)
     rows = _monitor_rows(attach(batches, _descriptions(tables["mara"], settings), "matnr"))
@@ -44,7 +44,7 @@ def obsolete_batch_monitor(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the batches of finished products that are no longer sold, with their volume and age."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mard", "mara", "mseg")
     obsolete = _descriptions(tables["mara"].where(is_obsolete(settings)), settings)
     batches = aged_batches(tables["mard"], tables["mara"], tables["mseg"], settings)
     rows = _monitor_rows(attach(batches, obsolete, "matnr", how="inner"))
@@ -59,8 +59,7 @@ def inventory_provision_valuation(spark: SparkSession, source: Source, settings:
     Damaged goods are written off whole, also when they are obsolete; obsolete ones more the older the batch.
     Batches without a cost add no value and are counted in `lotes_sin_costo`.
     """
-    tables = Tables(spark, source)
-    tables.check("mard", "mara", "mseg", "ledger_costs", "booked_provision")
+    tables = read_tables(spark, source, "mard", "mara", "mseg", "ledger_costs", "booked_provision")
     batches = with_batch_date(_impaired_by_month(tables, settings), tables["mara"], tables["mseg"])
     age = F.when(F.col("motivo") == OBSOLETE, days_between("fecha_lote", "cierre"))
     steps = ((age <= step.up_to_days, step.rate) for step in settings.obsolescence_steps)

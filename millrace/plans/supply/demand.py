@@ -21,16 +21,16 @@ from millrace.operators.joins import attach
 from millrace.operators.materials import with_catalog
 from millrace.operators.orders import LINE_KEY
 from millrace.operators.stock import bucket_units, bucket_volumes
-from millrace.plans.domestic import DomesticSales
+from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_tables
 
 _SWEPT_PERCENTAGES = list(range(10, 101, 10))
 
 
 def open_demand_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The domestic lines that still wait for goods, with their volume under the segment of their urgency."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "masters"), settings)
     return sales.routed().open_lines().select(
         *LINE_KEY,
         "material", "centro_abastecedor", "segmento_dias", "m3_demanda_abierta_total", "un_demanda_abierta_total",
@@ -40,13 +40,13 @@ def open_demand_lines(spark: SparkSession, source: Source, settings: Settings =
 
 def open_demand_by_material(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's open orders and open volume, in total and at each supplying centre."""
-    sales = DomesticSales.of(Tables(spark, source), settings)
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "masters"), settings)
     return demand_by_material(sales.routed().open_lines(), settings)
 
 
 def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How far stock covers each material's open demand, and the urgency segment in which it runs out."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, *FLOW_SOURCES, "mara", "mard")
     sales = DomesticSales.of(tables, settings)
     coverage = forward_coverage(sales.open_lines(), bucket_units(tables["mard"], settings), settings)
     horizons = with_catalog(tables["mara"], settings).select("material", "horizonte_dias")
@@ -55,7 +55,7 @@ def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Sett
 
 def stock_positioning(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each domestic line, whether there is stock and whether it lies at the centre that serves the customer."""
-    sales = DomesticSales.of(Tables(spark, source), settings).routed()
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "masters"), settings).routed()
     lines = sales.with_measures(sales.lines(), _stock_and_demand(sales))
     return with_stock_categories(lines, settings).select(
         *LINE_KEY,
@@ -70,7 +70,7 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
     A good threshold is one at which the categories differ most. All lines of a material and centre share
     their category, so the thresholds are tried on those totals.
     """
-    sales = DomesticSales.of(Tables(spark, source), settings).routed()
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "masters"), settings).routed()
     outcomes = (
         sales.lines_with_outcome()
         .groupBy("material", "centro_abastecedor")

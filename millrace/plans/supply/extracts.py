@@ -24,21 +24,21 @@ def merge_movement_extracts(
     """Merge extracts of stock movements, oldest first, into the stored table and summarise it.
 
     Extracts are Parquet paths, read with the declared schema, or named DataFrames. The table numbers them as
-    it first sees them, and each row records in `carga` the last one that held it. An extract that a later one
-    has already followed is skipped, so a restart cannot bring old rows back. The summary has the rows, late
-    entries and net quantity per posting month, plant and load.
+    it first sees them, and each row records in `carga` the last one that held it. Extracts it has seen are
+    skipped, so a restart cannot bring old rows back; only if none is new is the latest merged again, in case it
+    was corrected. The summary has the rows, late entries and net quantity per posting month, plant and load.
     """
     if isinstance(extracts, str):
         raise TypeError("extracts must be a list of locations, not one location")
     table = PublishedTable(spark, job_folder(spark, output, "movements"))
     history = table.current().facts.get("extracts", [])
-    for name in extracts:
-        if name not in history:
-            history.append(name)
-        if name == history[-1]:
-            _merge(table, extracts[name] if isinstance(extracts, Mapping) else read_extract(spark, name), history)
-        else:
-            _log.info("skipping %s, which was merged before %s", name, history[-1])
+    pending = [name for name in dict.fromkeys(extracts) if name not in history]
+    if not pending and history and history[-1] in extracts:
+        pending = [history.pop()]
+    _log.info("merging %d of the %d extracts given; the others are done", len(pending), len(extracts))
+    for name in pending:
+        history.append(name)
+        _merge(table, extracts[name] if isinstance(extracts, Mapping) else read_extract(spark, name), history)
     return (
         table.read()
         .groupBy(month_of("budat").alias("mes"), "werks", "carga")

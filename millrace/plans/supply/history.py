@@ -14,7 +14,7 @@ from millrace.operators.units import with_export_volume
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_table, read_tables
 
 # A sketch that tracks this many materials counts each to within 0.03% of the plant's movements.
 _TRACKED_MATERIALS = 10_000
@@ -25,7 +25,8 @@ def materials_of_interest(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the materials that were ever ordered domestically. Stock history is kept only for these."""
-    return publish(_ordered_materials(Tables(spark, source), settings), output, "materials_of_interest")
+    tables = read_tables(spark, source, "vbak", "vbap")
+    return publish(_ordered_materials(tables, settings), output, "materials_of_interest")
 
 
 def daily_stock_backfill(
@@ -35,8 +36,7 @@ def daily_stock_backfill(
 
     Days without a movement are filled in last, so the calendar never passes through a shuffle.
     """
-    tables = Tables(spark, source)
-    tables.check("mard", "mseg", "vbak", "vbap", "mara")
+    tables = read_tables(spark, source, "mard", "mseg", "vbak", "vbap", "mara")
     factors = with_export_volume(tables["mara"]).select("matnr", "m3_por_unidad")
     materials = _ordered_materials(tables, settings).join(factors, "matnr", "left")
     daily = (
@@ -54,7 +54,7 @@ def daily_stock_backfill(
 
 def stockout_spells(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of days on which an ordered material had no warehouse stock, and the lines ordered during it."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mard", "mseg", "vbak", "vbap")
     mard, mseg, in_warehouse = tables["mard"], tables["mseg"], in_buckets(settings.logistics_buckets)
     corrections = stock_corrections(mard.where(in_warehouse), mseg.where(in_warehouse), ["matnr"], settings)
     orders = (
@@ -85,7 +85,7 @@ def approx_busiest_materials(spark: SparkSession, source: Source, least_share: f
     cutoff = least_share - _SKETCH_MARGIN
     busiest = F.call_function("approx_top_k", F.col("matnr"), F.lit(int(2 / cutoff)), F.lit(_TRACKED_MATERIALS))
     return (
-        Tables(spark, source)["mseg"]
+        read_table(spark, source, "mseg")
         .where(F.isnotnull("matnr"))
         .groupBy("werks")
         .agg(busiest.alias("busiest"), F.count("*").alias("filas_planta"))

@@ -9,12 +9,12 @@ from millrace.functions.exact import Fraction
 from millrace.operators.materials import attribute_levels, modal_levels, with_catalog
 from millrace.operators.units import VOLUME_SOURCES, pack_size, unit_data, with_export_volume
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table, read_tables
 
 
 def material_catalog(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's name, stock policy, ABC class, minimum order, pack size and production horizon."""
-    return with_catalog(Tables(spark, source)["mara"], settings).select(
+    return with_catalog(read_table(spark, source, "mara"), settings).select(
         "material", "tipo_material", "descripcion_material", "stock_pedido", "tipo_fillrate", "cant_min_pedido_tcdc",
         pack_size().alias("unidades_por_paquete"),
         "horizonte_dias",
@@ -23,25 +23,25 @@ def material_catalog(spark: SparkSession, source: Source, settings: Settings = D
 
 def modal_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """The classification that most rows of the hierarchy report give each material."""
-    return modal_levels(Tables(spark, source)["zrc"])
+    return modal_levels(read_table(spark, source, "zrc"))
 
 
 def material_attribute_levels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's family, subfamily, brand and level 6 according to the attribute store."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mara", "masters")
     return attribute_levels(tables["mara"], tables["masters"], settings)
 
 
 def material_dimensions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cubic metres and the gross and net kilograms of each material's base unit, by the domestic rules."""
     measures = ("m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
-    return unit_data(Tables(spark, source)["mara"], settings).select(
+    return unit_data(read_table(spark, source, "mara"), settings).select(
         "material", *(Fraction.stored_in(name).nearest_double().alias(name) for name in measures)
     )
 
 
 def material_volume_factors(spark: SparkSession, source: Source) -> DataFrame:
     """Each material's cubic metres per base unit by the export rules, with the value that every source gives."""
-    return with_export_volume(Tables(spark, source)["mara"]).select(
+    return with_export_volume(read_table(spark, source, "mara")).select(
         F.col("matnr").alias("material"), *VOLUME_SOURCES.values(), "m3_por_unidad", "metodo_conversion_m3"
     )

@@ -15,7 +15,7 @@ from millrace.operators.units import with_export_volume
 from millrace.plans.exports.tracker import lines_with_stage
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_tables
 
 
 def production_line_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -25,7 +25,7 @@ def production_line_plan(spark: SparkSession, source: Source, settings: Settings
     stock first. Lines start the day after the run date. A negative `dias_holgura` is a run that ends late.
     Materials that no line makes are listed without a line and dates, for purchasing.
     """
-    runs = staged(_uncovered_needs(Tables(spark, source), settings))
+    runs = staged(_uncovered_needs(read_tables(spark, source, "export_lines", "vbap", "mara", "mard"), settings))
     loads = runs.groupBy("material", "tipo_material").agg(total("m3_a_producir").alias("m3_a_producir"))
     return schedule_runs(attach(runs, assign_production_lines(loads, settings), "material"), settings).select(
         "linea", "material", "tipo_material", "fecha_comprometida", "posiciones",

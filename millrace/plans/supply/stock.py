@@ -11,7 +11,7 @@ from millrace.operators.stock import PLACE_KEY, bucket_units, bucket_volumes, se
 from millrace.operators.units import with_export_volume
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, Tables, read_tables
 
 FAMILY_SOURCES = ("mara", "mard", "zrc")
 _FAMILY_ORDER = [*LEVELS, "material"]
@@ -19,7 +19,7 @@ _FAMILY_ORDER = [*LEVELS, "material"]
 
 def stock_buckets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's stock at the factories and at each warehouse, in base units and cubic metres."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mard", "mara")
     return bucket_volumes(tables["mard"], tables["mara"], settings)
 
 
@@ -27,8 +27,7 @@ def stock_family_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the warehouse stock of the active materials of `settings.complement_type`, in hierarchy order."""
-    tables = Tables(spark, source)
-    tables.check(*FAMILY_SOURCES)
+    tables = read_tables(spark, source, *FAMILY_SOURCES)
     stored = publish(family_rows(tables, settings), output, "stock_family_report", run_date=settings.run_date)
     return stored.orderBy(_FAMILY_ORDER)
 
@@ -55,7 +54,7 @@ def stock_by_location_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish sellable stock per material and location, with its class, family and volume."""
-    tables = Tables(spark, source)
+    tables = read_tables(spark, source, "mard", "mara", "masters")
     mara = tables["mara"]
     materials = (
         with_export_volume(with_catalog(mara, settings))

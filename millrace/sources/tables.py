@@ -1,4 +1,4 @@
-"""Access to the source tables, each checked against its schema before a job uses it."""
+"""Reading the source tables, each checked against its schema before a job uses it."""
 
 from __future__ import annotations
 
@@ -14,80 +14,86 @@ from millrace.concurrency import run_together
 from millrace.sources.files import Folder
 from millrace.sources.schemas import SCHEMAS, SchemaError, check_schema
 
-Source = str | os.PathLike | Mapping[str, str | DataFrame]
-"""A folder that holds `<table>.parquet`, or each table's own location.
+Location = str | os.PathLike | DataFrame
+"""A Parquet path, a path ending in `.orc`, `.json` or `.csv`, `table:<catalog name>`, or any DataFrame."""
 
-A location is a Parquet path, a path ending in `.orc`, `.json` or `.csv`, `table:<catalog name>`, or a
-DataFrame from any other connector.
-"""
+Source = str | os.PathLike | Mapping[str, Location]
+"""A folder that holds `<table>.parquet`, or each table's own location."""
+
+Tables = Mapping[str, DataFrame]
 
 _CATALOG_PREFIX = "table:"
 
 
-def folder_locations(folder: str | os.PathLike) -> dict[str, str]:
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Open one table. Raises `SchemaError` if it lacks a required column or holds one in an unusable type.
+
+    The hundreds of other fields that an ERP table may have are left out, so that none can clash with a derived
+    column. Only the export lines keep theirs, because their report passes them on.
+    """
+    table = open_location(spark, _location(source, name), SCHEMAS[name])
+    check_schema(name, table.schema, SCHEMAS[name])
+    if name == "export_lines":
+        return table
+    present = {column.lower() for column in table.columns}
+    return table.select([column for column in SCHEMAS[name].names if column in present])
+
+
+def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
+    """Open all the tables of a job side by side, and report all their problems together."""
+
+    def attempt(name: str) -> DataFrame | SchemaError:
+        try:
+            return read_table(spark, source, name)
+        except SchemaError as problem:
+            return problem
+
+    results = run_together(spark, [partial(attempt, name) for name in names])
+    if problems := [str(result) for result in results if isinstance(result, SchemaError)]:
+        raise SchemaError("; ".join(problems))
+    return dict(zip(names, results, strict=True))
+
+
+def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a table's Parquet files as they arrive, reading them with the declared schema."""
+    location = _location(source, name)
+    if isinstance(location, DataFrame) or os.fspath(location).startswith(_CATALOG_PREFIX):
+        raise ValueError(f"{name} must be a Parquet path to be read as a stream")
+    path = os.fspath(location)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
+    return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", path))
+
+
+def folder_locations(folder: str | os.PathLike) -> dict[str, Location]:
     """Where each table lies in a folder laid out the standard way."""
     return {name: f"{os.fspath(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
 
 
-def open_location(spark: SparkSession, location: str | DataFrame, json_schema: StructType | None = None) -> DataFrame:
-    """Read one location of a `Source`. CSV comes as text, so it suits the tables that hold nothing else."""
+def open_location(spark: SparkSession, location: Location, json_schema: StructType | None = None) -> DataFrame:
+    """Read a location unchecked. CSV comes as text, so it suits the tables that hold nothing else."""
     if isinstance(location, DataFrame):
         return location
-    if location.startswith(_CATALOG_PREFIX):
-        return spark.read.table(location.removeprefix(_CATALOG_PREFIX))
-    match os.path.splitext(location.rstrip("/"))[1]:
+    path = os.fspath(location)
+    if path.startswith(_CATALOG_PREFIX):
+        return spark.read.table(path.removeprefix(_CATALOG_PREFIX))
+    match os.path.splitext(path.rstrip("/"))[1]:
         case ".orc":
-            return spark.read.orc(location)
+            return spark.read.orc(path)
         case ".json":
-            return spark.read.json(location, schema=json_schema, mode="FAILFAST")
+            return spark.read.json(path, schema=json_schema, mode="FAILFAST")
         case ".csv":
-            return spark.read.csv(location, header=True, multiLine=True, escape='"', mode="FAILFAST")
+            return spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
         case _:
-            return spark.read.parquet(location)
-
-
-class Tables:
-    """The sources of one run. `tables["vbak"]` opens and checks a table the first time it is asked for."""
-
-    def __init__(self, spark: SparkSession, source: Source) -> None:
-        self.spark = spark
-        self._locations = source if isinstance(source, Mapping) else folder_locations(source)
-        self._opened: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            frame = open_location(self.spark, self._location(name), SCHEMAS[name])
-            check_schema(name, frame.schema, SCHEMAS[name])
-            self._opened[name] = frame
-        return self._opened[name]
-
-    def check(self, *names: str) -> None:
-        """Check several tables now and report all their problems together."""
-        if problems := list(filter(None, run_together(self.spark, (partial(self._problem, name) for name in names)))):
-            raise SchemaError("; ".join(problems))
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table's Parquet files as they arrive, reading them with the declared schema."""
-        location = self._location(name)
-        if not isinstance(location, str) or location.startswith(_CATALOG_PREFIX):
-            raise ValueError(f"{name} must be a Parquet path to be read as a stream")
-        if not Folder(self.spark, location).exists():
-            raise FileNotFoundError(f"{location} does not exist")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-        return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", location))
-
-    def _problem(self, name: str) -> str | None:
-        try:
-            self[name]
-        except SchemaError as error:
-            return str(error)
-        return None
-
-    def _location(self, name: str) -> str | DataFrame:
-        if name not in self._locations:
-            raise SchemaError(f"no location was given for the table {name}")
-        location = self._locations[name]
-        return os.fspath(location) if isinstance(location, os.PathLike) else location
+            return spark.read.parquet(path)
+
+
+def _location(source: Source, name: str) -> Location:
+    locations = source if isinstance(source, Mapping) else folder_locations(source)
+    if name not in locations:
+        raise SchemaError(f"no location was given for the table {name}")
+    return locations[name]

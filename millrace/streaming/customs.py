@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import clean_text
 from millrace.operators.customs import malformed_rows, trade_totals, typed_rows
 from millrace.sources.published import job_folder
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, stream_table
 from millrace.streaming.sinks import AppendSink, UpsertSink, drain
 
 
@@ -17,7 +17,7 @@ def stream_customs_monthly(
 ) -> DataFrame:
     """Keep each exporter's monthly totals. No month is ever closed, and rows without one go to a quarantine."""
     folder = job_folder(spark, output, "stream_customs_monthly")
-    raw = Tables(spark, source).stream("customs", files_per_batch)
+    raw = stream_table(spark, source, "customs", files_per_batch)
     totals = (
         typed_rows(raw)
         .groupBy("periodo", clean_text("rut").alias("rut"))

@@ -12,7 +12,7 @@ from millrace.operators.flow import CREDIT, DELIVERY, INVOICE, edges_to
 from millrace.operators.joins import stack
 from millrace.operators.orders import LINE_KEY, order_lines
 from millrace.sources.published import job_folder
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, read_table, stream_table
 from millrace.streaming.sinks import AppendSink, UpsertSink, drain
 
 _COUNTED_KINDS = {"entregas": DELIVERY, "facturas": INVOICE, "abonos": CREDIT}
@@ -23,8 +23,8 @@ def stream_line_flow_status(
     spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each order line's number of deliveries, invoices and credits, and the last document that followed it."""
-    tables = Tables(spark, source)
-    edges = tables.stream("vbfa", files_per_batch).withColumnsRenamed({"vbelv": "id_documento", "posnv": "posicion"})
+    vbfa = stream_table(spark, source, "vbfa", files_per_batch)
+    edges = vbfa.withColumnsRenamed({"vbelv": "id_documento", "posnv": "posicion"})
     # A document counts when its first edge arrives, but any of its edges may be the line's latest.
     documents = edges_to(edges, *_COUNTED_KINDS.values()).select(*LINE_KEY, "vbeln", "vbtyp_n").dropDuplicates()
     events = edges.select(*LINE_KEY, F.struct("created_at", "vbeln", "vbtyp_n").alias("event"))
@@ -40,7 +40,7 @@ def stream_line_flow_status(
         )
     )
     # Streams cannot split a hot join key, so the lines are joined once each has been reduced to one row.
-    lines = order_lines(tables["vbap"]).select(*LINE_KEY, "material")
+    lines = order_lines(read_table(spark, source, "vbap")).select(*LINE_KEY, "material")
     stored = UpsertSink(lines.join(status, LINE_KEY), job_folder(spark, output, "stream_line_flow_status"), LINE_KEY)
     drain(stored)
     return stored.read()
@@ -50,7 +50,7 @@ def stream_delivery_invoice_match(
     spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Pair each delivery item with the invoice items that bill it within thirty days, whichever arrives first."""
-    edges = Tables(spark, source).stream("vbfa", files_per_batch)
+    edges = stream_table(spark, source, "vbfa", files_per_batch)
     fields = ("vbelv", "posnv", "vbeln", "posnn", "created_at")
     delivery_item, invoice_item = ["entrega", "posicion_entrega"], ["factura", "posicion_factura"]
     deliveries = edges_to(edges, DELIVERY).select(*fields).toDF(*LINE_KEY, *delivery_item, "delivered_at")

@@ -11,7 +11,7 @@ from millrace.functions.numbers import total
 from millrace.operators.movements import ISSUE, MOVEMENT_KEY, RECEIPT, customer_issues, entered_late, signed_quantity
 from millrace.operators.stock import PLACE_KEY
 from millrace.sources.published import job_folder
-from millrace.sources.tables import Source, Tables
+from millrace.sources.tables import Source, stream_table
 from millrace.streaming.sinks import AppendSink, UpsertSink, drain
 
 
@@ -20,7 +20,7 @@ def stream_stock_net_movement(
 ) -> DataFrame:
     """Keep the receipts, issues and net change of each material and location. Unusable rows go to a quarantine."""
     folder = job_folder(spark, output, "stream_stock_net_movement")
-    movements = Tables(spark, source).stream("mseg", files_per_batch).withColumn("motivo", _defect())
+    movements = stream_table(spark, source, "mseg", files_per_batch).withColumn("motivo", _defect())
     balances = (
         movements.where(F.isnull("motivo"))
         .select(*MOVEMENT_KEY, *PLACE_KEY, "shkzg", "menge", "budat")
@@ -44,7 +44,7 @@ def stream_weekly_goods_issues(
 ) -> DataFrame:
     """Keep each plant's issues to customers over every span of seven days that starts at a UTC midnight."""
     spans = (
-        customer_issues(Tables(spark, source).stream("mseg", files_per_batch))
+        customer_issues(stream_table(spark, source, "mseg", files_per_batch))
         .select(*MOVEMENT_KEY, "werks", "menge", "entered_at", entered_late().alias("late"))
         .dropDuplicates(MOVEMENT_KEY)
         .groupBy("werks", F.window("entered_at", "7 days", "1 day"))

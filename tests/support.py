@@ -68,6 +68,10 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names types, and the rows of a DuckDB query over a replica."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.sales.dashboards import approx_customer_reach, approx_lead_time_percentiles
 from millrace.plans.supply.history import approx_busiest_materials
-from millrace.sources.tables import Tables
+from millrace.sources.tables import read_table
 from tests.support import rows_of, stated_rows
 
 
@@ -56,7 +56,7 @@ def test_busiest_materials_stand_out_from_more_materials_than_the_sketch_tracks(
         F.when(F.col("id") % 100 == 0, "just one percent").otherwise(F.col("id").cast("string")).alias("matnr"),
         F.lit("BIG").alias("werks"),
     )
-    movements = Tables(spark, replica)["mseg"].unionByName(long_tail, allowMissingColumns=True)
+    movements = read_table(spark, replica, "mseg").unionByName(long_tail, allowMissingColumns=True)
     exact = Counter(rows_of(movements.where("matnr IS NOT NULL"), "werks", "matnr"))
     totals = Counter(plant for plant, _ in exact.elements())
 

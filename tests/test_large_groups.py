@@ -14,7 +14,7 @@ from millrace.operators.graphs import connected_components, shortest_paths
 from millrace.operators.joins import attach, restrict
 from millrace.operators.packing import with_trucks
 from millrace.operators.running import exact_median, with_running_total
-from tests.support import assert_well_packed, by_key, rows_of, session_options
+from tests.support import assert_well_packed, by_key, physical_plan, rows_of, session_options
 
 
 @pytest.fixture
@@ -58,7 +58,7 @@ def test_hot_key_is_split_between_two_aggregations_by_that_key(spark, uncoalesce
     }
     with session_options(spark, as_if_large):
         assert result.toArrow().num_rows == 30_001
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(result)
 
 
 def test_running_totals_continue_across_ranges(spark, uncoalesced):

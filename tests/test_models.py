@@ -7,14 +7,13 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.models.customs import customs_family_classifier, customs_price_model, description_terms
 from millrace.models.demand import material_demand_forecast, material_demand_segments
 from millrace.models.runs import published_model
 from millrace.models.shipping import late_shipment_risk
 from millrace.sources.published import Publication
-from millrace.sources.tables import Tables
+from millrace.sources.tables import read_table
 from tests.support import assert_equals_sql, rows_of, stated_rows, stored_rows, write_tables
 
 ISSUES = "(SELECT DISTINCT * FROM mseg WHERE bwart = '601' AND shkzg = 'H' AND matnr IS NOT NULL)"
@@ -81,7 +80,7 @@ def test_forecast_beats_last_week_and_never_sees_the_future(spark, sample, tmp_p
     facts = Publication(spark, tmp_path / "material_demand_forecast").current().facts
     assert facts["forecast_error"] == pytest.approx(np.abs(real - guess).sum())
 
-    blind = material_demand_forecast(spark, {"mseg": Tables(spark, sample)["mseg"].where("budat < '2026-09-21'")})
+    blind = material_demand_forecast(spark, {"mseg": read_table(spark, sample, "mseg").where("budat < '2026-09-21'")})
     columns = ("matnr", "semana", "pronostico")
     assert sorted(rows_of(blind, *columns)) == sorted(rows_of(forecast, *columns))
 

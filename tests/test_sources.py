@@ -19,26 +19,26 @@ from millrace.jobs import all_jobs
 from millrace.plans import refresh
 from millrace.plans.assembly import assemble_replica
 from millrace.plans.quality.replica import source_key_audit, source_reference_audit
-from millrace.plans.sales.lines import line_closures
+from millrace.plans.sales.lines import line_closures, line_fulfillment
 from millrace.plans.sales.orders import order_partners
 from millrace.settings import Places, Settings, load_settings
 from millrace.sources.bundles import Bundle
 from millrace.sources.published import PublishedTable
 from millrace.sources.schemas import SCHEMAS, SchemaError
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import Tables, folder_locations
-from tests.support import by_key, rows_of, write_tables
+from millrace.sources.tables import folder_locations, read_table, read_tables
+from tests.support import by_key, physical_plan, rows_of, session_options, write_tables
 
 
 def test_all_problems_of_all_tables_are_reported_together(spark, empty):
-    good = Tables(spark, empty)
+    good = read_tables(spark, empty, "zrc", "mard", "vbap")
     source = {
         "zrc": good["zrc"].drop("n3"),
         "mard": good["mard"].withColumn("labst", F.col("labst").cast("double")),
         "vbap": good["vbap"].withColumn("vbep", F.array(F.struct(F.lit("1").alias("etenr")))),
     }
     with pytest.raises(SchemaError) as raised:
-        Tables(spark, source).check("zrc", "mard", "vbap", "mara")
+        read_tables(spark, source, "zrc", "mard", "vbap", "mara")
     assert str(raised.value).split("; ") == [
         "zrc.n3 is missing",
         "mard.labst is double, expected decimal(15,3)",
@@ -50,14 +50,28 @@ def test_all_problems_of_all_tables_are_reported_together(spark, empty):
 @pytest.mark.parametrize(("table", "kind"), [("mard", "orc"), ("mard", "json"), ("zrc", "csv"), ("mard", "table")])
 def test_other_formats_and_catalog_tables_are_read(spark, tmp_path, table, kind):
     stock = {"matnr": "007", "labst": Decimal("1.5"), "mchb": [{"charg": "L", "clabs": Decimal(2)}]}
-    original = Tables(spark, write_tables(tmp_path, mard=[stock], zrc=[{"matnr": "007", "n2": 'a,"b"\nc'}]))[table]
+    replica = write_tables(tmp_path, mard=[stock], zrc=[{"matnr": "007", "n2": 'a,"b"\nc'}])
+    original = read_table(spark, replica, table)
     if kind == "table":
         location = "table:stock_view"
         original.createOrReplaceTempView("stock_view")
     else:
         location = str(tmp_path / f"copy.{kind}")
         original.write.save(location, kind, header=True, escape='"')
-    assert rows_of(Tables(spark, {table: location})[table]) == rows_of(original)
+    assert rows_of(read_table(spark, {table: location}, table)) == rows_of(original)
+
+
+def test_names_in_any_case_are_found_and_other_fields_left_out(spark):
+    flow = spark.createDataFrame([tuple("123456X")], "VBELV POSNV VBELN POSNN VBTYP_N VBTYP_V ERDAT".split())
+    assert read_table(spark, {"vbfa": flow}, "vbfa").columns == SCHEMAS["vbfa"].names[:-1]
+
+
+def test_scope_filter_and_field_selection_reach_the_scan(spark, sample):
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = [line for line in physical_plan(line_fulfillment(spark, sample)).splitlines() if "FileScan" in line]
+    assert all("EqualTo(auart,ZPN)" in scan and "cdpos" not in scan for scan in scans if "vbak.parquet" in scan)
+    assert all("In(vbtyp_n, [J,M])" in scan for scan in scans if "vbfa.parquet" in scan)
+    assert not any(unused in scan for scan in scans for unused in ("vbep", "zconfol", "created_at"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -167,7 +181,7 @@ def test_flat_replica_is_nested_for_the_other_jobs(spark, empty, tmp_path):
     assert (counts["vbpa"], counts["vbkd"]) == ((2, 1), (None, 0))
 
     nested = folder_locations(empty) | Bundle(spark, tmp_path / "replica").locations()
-    assert rows_of(Tables(spark, nested)["vbak"], "cmgst") == [("B",)]
+    assert rows_of(read_table(spark, nested, "vbak"), "cmgst") == [("B",)]
     assert rows_of(order_partners(spark, nested), "nombre_destinatario_mercaderia") == [("Ferretería",)]
     assert rows_of(line_closures(spark, nested), "descripcion_motivo_rechazo") == [("Orden vencida",)]
 

@@ -1,18 +1,22 @@
-"""Every job whose result can be stated in SQL gives exactly that result."""
+"""Every job whose result can be stated in SQL gives exactly that result, by a plan that can scale."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from millrace.jobs import all_jobs
 from millrace.statements import statement, statement_names
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, physical_plan
 
 JOBS = all_jobs()
 STATED = [name for name in statement_names() if name in JOBS]
 
+# Cross joins, row-at-a-time Python, and a sort of everything in one task, which a window without a key needs.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample, awkward):
@@ -20,7 +24,9 @@ def comparisons(request, spark, sample, awkward):
     folders = {"sample": sample, "awkward": awkward}
 
     def compare(name: str, replica: str) -> int:
-        return assert_equals_sql(JOBS[name](spark, folders[replica]), folders[replica], statement(name))
+        result = JOBS[name](spark, folders[replica])
+        assert not UNSCALABLE.search(physical_plan(result))
+        return assert_equals_sql(result, folders[replica], statement(name))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
