@@ -97,7 +97,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         at_limit = paths.where(F.col("hops") == length).select("origin")
         if at_limit.isEmpty():
             return stack(pieces)
-        known = restrict(paths, at_limit, "origin")
+        known = restrict(paths, at_limit.distinct(), "origin")
 
 
 def _extended(paths: DataFrame, walks: DataFrame) -> DataFrame:

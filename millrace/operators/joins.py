@@ -32,7 +32,7 @@ def attach(rows: DataFrame, lookup: DataFrame, *shared: str, how: str = "left",
 
 
 def restrict(rows: DataFrame, universe: DataFrame, *shared: str, **keys: Column | str) -> DataFrame:
-    """The rows whose key occurs in `universe`. Keys are given as for `attach`."""
+    """The rows whose key occurs in `universe`, which should not repeat a key much. Keys are as for `attach`."""
     return attach(rows, universe, *shared, how="left_semi", **keys)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.choices import first_match
 from millrace.functions.dates import as_day
 from millrace.functions.lists import matching
-from millrace.functions.numbers import MONEY, in_whole_units, total
+from millrace.functions.numbers import MONEY, in_whole_units, or_zero, total
 from millrace.functions.text import as_text, clean_text, document_key, item_key, trimmed
 from millrace.operators.flow import DELIVERY, edges_to
 from millrace.operators.joins import attach
@@ -61,20 +61,22 @@ def first_transports(vbfa: DataFrame, vttk: DataFrame) -> DataFrame:
 
 def reconcile_bookings(lines: DataFrame, vbfa: DataFrame, vttk: DataFrame) -> DataFrame:
     """Compare the `booking` of lines, which have padded keys, with the bookings on their transports."""
-    booked = loads(vttk, _booking("signi").alias("_carried")).where(F.isnotnull("_carried")).distinct()
-    per_line = attach(line_deliveries(vbfa), booked, "entrega", how="inner").drop("entrega").distinct()
-    lines = lines.withColumn("booking_norm", _booking("booking")).drop("booking")
-    own, carried = F.col("booking_norm"), F.count("_carried")
+    booked = loads(vttk, _booking("signi").alias("booking_norm")).where(F.isnotnull("booking_norm")).distinct()
+    carried = attach(line_deliveries(vbfa), booked, "entrega", how="inner").drop("entrega").distinct()
+    counts = carried.groupBy(*ERP_LINE_KEY).agg(F.count("*").alias("bookings_transporte"))
+    none_carried = F.isnull("bookings_transporte")
     verdict = first_match(
-        (own.isNull(), F.when(carried == 0, "SIN_BOOKING").otherwise("SOLO_TRANSPORTE")),
-        (carried == 0, "SOLO_PEDIDO"),
-        (F.bool_or(own == F.col("_carried")), "COINCIDE"),
+        (F.isnull("booking_norm"), F.when(none_carried, "SIN_BOOKING").otherwise("SOLO_TRANSPORTE")),
+        (none_carried, "SOLO_PEDIDO"),
+        (F.col("_agrees"), "COINCIDE"),
         otherwise="DIFIERE",
     )
     return (
-        attach(lines, per_line, *ERP_LINE_KEY)
-        .groupBy(*lines.columns)
-        .agg(carried.alias("bookings_transporte"), verdict.alias("resultado"))
+        lines.withColumn("booking_norm", _booking("booking"))
+        .transform(attach, counts, *ERP_LINE_KEY)
+        .transform(attach, carried.withColumn("_agrees", F.lit(True)), *ERP_LINE_KEY, "booking_norm")
+        .withColumns({"bookings_transporte": or_zero("bookings_transporte"), "resultado": verdict})
+        .drop("booking", "_agrees")
     )
 
 

@@ -4,5 +4,5 @@ A call takes in the files that are new since the last one with the same `output`
 table. Run it as often as the table should be fresh. `files_per_batch` bounds the work between two commits.
 
 No job sets a watermark: the ERP posts weeks late and repeats rows at any distance, and none may be lost or
-counted twice. State therefore lives on disk, and is rebuilt from the checkpoint when an executor is lost.
+counted twice. What has to be remembered is therefore kept on disk, in Spark's state store or in an `EventLog`.
 """

@@ -9,7 +9,8 @@ from millrace.functions.text import clean_text
 from millrace.operators.customs import malformed_rows, trade_totals, typed_rows
 from millrace.sources.published import job_folder
 from millrace.sources.tables import Source, stream_table
-from millrace.streaming.sinks import AppendSink, UpsertSink, drain
+from millrace.streaming.runner import drain
+from millrace.streaming.sinks import AppendSink, UpsertSink
 
 
 def stream_customs_monthly(

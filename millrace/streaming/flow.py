@@ -7,16 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import seconds_between
+from millrace.functions.dates import seconds_between, utc_day
 from millrace.operators.flow import CREDIT, DELIVERY, INVOICE, edges_to
 from millrace.operators.joins import stack
 from millrace.operators.orders import LINE_KEY, order_lines
 from millrace.sources.published import job_folder
 from millrace.sources.tables import Source, read_table, stream_table
-from millrace.streaming.sinks import AppendSink, UpsertSink, drain
+from millrace.streaming.runner import drain
+from millrace.streaming.sinks import PairSink, UpsertSink
 
 _COUNTED_KINDS = {"entregas": DELIVERY, "facturas": INVOICE, "abonos": CREDIT}
-_BILLING_WINDOW = timedelta(hours=720)
+_BILLING_WINDOW = timedelta(days=30)
 
 
 def stream_line_flow_status(
@@ -50,18 +51,28 @@ def stream_delivery_invoice_match(
     spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Pair each delivery item with the invoice items that bill it within thirty days, whichever arrives first."""
-    edges = stream_table(spark, source, "vbfa", files_per_batch)
+    edges = edges_to(stream_table(spark, source, "vbfa", files_per_batch), DELIVERY, INVOICE)
+    stored = PairSink(
+        edges.withColumn("day", utc_day("created_at")).drop("vbtyp_v"),
+        job_folder(spark, output, "stream_delivery_invoice_match"),
+        dated_by="day",
+        within_days=_BILLING_WINDOW.days,
+        pair=_billed_deliveries,
+    )
+    drain(stored)
+    return stored.read()
+
+
+def _billed_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The delivery edges among `earlier`, each with the invoice edges among `later` that follow it in time."""
     fields = ("vbelv", "posnv", "vbeln", "posnn", "created_at")
     delivery_item, invoice_item = ["entrega", "posicion_entrega"], ["factura", "posicion_factura"]
-    deliveries = edges_to(edges, DELIVERY).select(*fields).toDF(*LINE_KEY, *delivery_item, "delivered_at")
-    invoices = edges_to(edges, INVOICE).select(*fields).toDF(*delivery_item, *invoice_item, "billed_at")
+    deliveries = edges_to(earlier, DELIVERY).select(*fields).toDF(*LINE_KEY, *delivery_item, "delivered_at")
+    invoices = edges_to(later, INVOICE).select(*fields).toDF(*delivery_item, *invoice_item, "billed_at")
     elapsed = F.unix_micros("billed_at") - F.unix_micros("delivered_at")
-    pairs = (
+    return (
         deliveries.join(invoices, delivery_item)
         .where(elapsed.between(0, _BILLING_WINDOW // timedelta(microseconds=1)))
         .withColumn("segundos", seconds_between("delivered_at", "billed_at"))
         .select(*LINE_KEY, *delivery_item, *invoice_item, "segundos")
     )
-    stored = AppendSink(pairs, job_folder(spark, output, "stream_delivery_invoice_match"))
-    drain(stored)
-    return stored.read()

@@ -12,7 +12,10 @@ from millrace.operators.movements import ISSUE, MOVEMENT_KEY, RECEIPT, customer_
 from millrace.operators.stock import PLACE_KEY
 from millrace.sources.published import job_folder
 from millrace.sources.tables import Source, stream_table
-from millrace.streaming.sinks import AppendSink, UpsertSink, drain
+from millrace.streaming.runner import drain
+from millrace.streaming.sinks import AppendSink, TotalsSink
+
+_SPAN_DAYS = 7
 
 
 def stream_stock_net_movement(
@@ -21,39 +24,37 @@ def stream_stock_net_movement(
     """Keep the receipts, issues and net change of each material and location. Unusable rows go to a quarantine."""
     folder = job_folder(spark, output, "stream_stock_net_movement")
     movements = stream_table(spark, source, "mseg", files_per_batch).withColumn("motivo", _defect())
-    balances = (
-        movements.where(F.isnull("motivo"))
-        .select(*MOVEMENT_KEY, *PLACE_KEY, "shkzg", "menge", "budat")
-        .dropDuplicates(MOVEMENT_KEY)
-        .groupBy(*PLACE_KEY)
-        .agg(
-            F.count("*").alias("movimientos"),
-            total(F.when(F.col("shkzg") == RECEIPT, F.col("menge"))).alias("entradas"),
-            total(F.when(F.col("shkzg") == ISSUE, F.col("menge"))).alias("salidas"),
-            total(signed_quantity()).alias("neto"),
-            F.max("budat").alias("ultima_fecha"),
-        )
+    balances = TotalsSink(
+        movements.where(F.isnull("motivo")).select(*MOVEMENT_KEY, *PLACE_KEY, "shkzg", "menge", "budat"),
+        f"{folder}/balances",
+        dated_by="budat",
+        keys=PLACE_KEY,
+        summarise=_balances,
+        combine=[
+            F.sum("movimientos").alias("movimientos"),
+            *(total(name).alias(name) for name in ("entradas", "salidas", "neto")),
+            F.max("ultima_fecha").alias("ultima_fecha"),
+        ],
     )
-    stored = UpsertSink(balances, f"{folder}/balances", PLACE_KEY)
-    drain(stored, AppendSink(movements.where(F.isnotnull("motivo")), f"{folder}/quarantine"))
-    return stored.read()
+    drain(balances, AppendSink(movements.where(F.isnotnull("motivo")), f"{folder}/quarantine"))
+    return balances.read()
 
 
 def stream_weekly_goods_issues(
     spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each plant's issues to customers over every span of seven days that starts at a UTC midnight."""
-    spans = (
-        customer_issues(stream_table(spark, source, "mseg", files_per_batch))
-        .select(*MOVEMENT_KEY, "werks", "menge", "entered_at", entered_late().alias("late"))
-        .dropDuplicates(MOVEMENT_KEY)
-        .groupBy("werks", F.window("entered_at", "7 days", "1 day"))
-        .agg(F.count("*").alias("movimientos"), total("menge").alias("unidades"), F.count_if("late").alias("tardios"))
-        .select("werks", utc_day("window.start").alias("desde"), "movimientos", "unidades", "tardios")
+    issues = customer_issues(stream_table(spark, source, "mseg", files_per_batch))
+    spans = TotalsSink(
+        issues.select(*MOVEMENT_KEY, "werks", "menge", "budat", "entered_at"),
+        job_folder(spark, output, "stream_weekly_goods_issues"),
+        dated_by="budat",
+        keys=["werks", "desde"],
+        summarise=_spans,
+        combine=_span_sums(),
     )
-    stored = UpsertSink(spans, job_folder(spark, output, "stream_weekly_goods_issues"), ["werks", "desde"])
-    drain(stored)
-    return stored.read()
+    drain(spans)
+    return spans.read()
 
 
 def _defect() -> Column:
@@ -62,3 +63,36 @@ def _defect() -> Column:
         (F.isnull("menge"), "menge is missing"),
         (~holds(F.col("shkzg").isin(RECEIPT, ISSUE)), "shkzg is neither S nor H"),
     )
+
+
+def _balances(movements: DataFrame) -> DataFrame:
+    return movements.groupBy(*PLACE_KEY).agg(
+        F.count("*").alias("movimientos"),
+        total(F.when(F.col("shkzg") == RECEIPT, F.col("menge"))).alias("entradas"),
+        total(F.when(F.col("shkzg") == ISSUE, F.col("menge"))).alias("salidas"),
+        total(signed_quantity()).alias("neto"),
+        F.max("budat").alias("ultima_fecha"),
+    )
+
+
+def _spans(issues: DataFrame) -> DataFrame:
+    """Days are totalled first, so that only they, not every row, are copied into their seven spans."""
+    return (
+        issues.groupBy("werks", utc_day("entered_at").alias("day"))
+        .agg(
+            F.count("*").alias("movimientos"),
+            total("menge").alias("unidades"),
+            F.count_if(entered_late()).alias("tardios"),
+        )
+        .withColumn("desde", F.explode(F.sequence(F.date_sub("day", _SPAN_DAYS - 1), "day")))
+        .groupBy("werks", "desde")
+        .agg(*_span_sums())
+    )
+
+
+def _span_sums() -> list[Column]:
+    return [
+        F.sum("movimientos").alias("movimientos"),
+        total("unidades").alias("unidades"),
+        F.sum("tardios").alias("tardios"),
+    ]

@@ -1,92 +1,163 @@
-"""Where streams write, and how they are run. Both sinks take each batch once, even if it is replayed."""
+"""Where streams write. Every sink takes each batch once, even if it is replayed after a stop."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from millrace.operators.joins import restrict
 from millrace.sources.published import PublishedTable
+from millrace.streaming.event_log import EventLog, part_name
 
 _BATCH = "_batch"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class AppendSink:
-    """Adds a stream's rows to a Parquet table, through Spark's own file sink."""
+class Sink(ABC):
+    """A stream, and the folder that holds its checkpoint and its tables."""
 
     def __init__(self, rows: DataFrame, folder: str) -> None:
-        self.rows, self.folder = rows, folder
+        self.rows, self.folder, self.spark = rows, folder, rows.sparkSession
 
+    @abstractmethod
     def writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        """The stream's writer, still without checkpoint and trigger."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/rows")
+        """What has been stored so far."""
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.rows.schema)
 
 
-class UpsertSink:
-    """Keeps the latest row per key of a streaming aggregate.
+class KeyedTable:
+    """The latest row per key.
 
     A batch stores only the keys it changed, so its cost does not grow with the table, and a reader takes
     each key from the last batch that has it. Every `fold_after` batches they are folded into one.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str], fold_after: int = 16) -> None:
-        self.rows, self.folder, self.keys, self.fold_after = rows, folder, list(keys), fold_after
-        self.table = PublishedTable(rows.sparkSession, folder)
+    def __init__(self, table: PublishedTable, keys: Sequence[str], fold_after: int = 16) -> None:
+        self.table, self.keys, self.fold_after = table, list(keys), fold_after
 
-    def writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.outputMode("update").foreachBatch(self.upsert)
+    def last_batch(self) -> int:
+        """The number of the last batch stored; -1 before the first."""
+        return self.table.current().facts.get("batch", -1)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        self.table.put(f"batch-{batch}", changes.withColumn(_BATCH, F.lit(batch).cast("long")))
+        self.table.put(part_name(batch), changes.withColumn(_BATCH, F.lit(batch).cast("long")), batch=batch)
         if len(self.table.current().parts) > self.fold_after:
-            self.table.replace(self._latest())
-
-    def read(self) -> DataFrame:
-        if not self.table.current().parts:
-            return self.rows.sparkSession.createDataFrame([], self.rows.schema)
-        return self._latest().drop(_BATCH)
+            self.table.replace(self._latest(self.table.read()), batch=batch)
 
-    def _latest(self) -> DataFrame:
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """All rows, or those with the same key as a row of `like`."""
         stored = self.table.read()
+        if like is not None:
+            key = F.struct(*self.keys)
+            stored = restrict(stored, like.select(key.alias("key")), key=key)
+        return self._latest(stored).drop(_BATCH)
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
         if len(self.table.current().parts) == 1:
             return stored
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
         return stored.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def drain(*sinks: AppendSink | UpsertSink) -> None:
-    """Run the sinks' streams side by side until they have taken in all files that are there now."""
-    with ExitStack() as cleanup:
-        queries = []
-        with _stream_defaults(sinks[0].rows.sparkSession):
-            for sink in sinks:
-                writer = sink.writer().option("checkpointLocation", f"{sink.folder}/checkpoint")
-                queries.append(writer.trigger(availableNow=True).start())
-                cleanup.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state options that the session leaves open. A stream copies them when it starts."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+class AppendSink(Sink):
+    """Adds a stream's rows to a Parquet table, through Spark's own file sink."""
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.rows.schema).parquet(f"{self.folder}/rows")
+
+
+class UpsertSink(Sink):
+    """Stores a streaming aggregate, whose state Spark keeps."""
+
+    def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
+        super().__init__(rows, folder)
+        self.stored = KeyedTable(PublishedTable(self.spark, f"{folder}/rows"), keys)
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.outputMode("update").foreachBatch(self.stored.upsert)
+
+    def read(self) -> DataFrame:
+        return self.stored.read() if self.stored.last_batch() >= 0 else self._no_rows()
+
+
+class TotalsSink(Sink):
+    """Keeps totals over a stream that repeats rows, counting identical rows once however far apart they arrive.
+
+    `summarise` turns rows into totals per key, and `combine` holds the aggregates that merge such totals.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        *,
+        dated_by: str,
+        keys: Sequence[str],
+        summarise: Callable[[DataFrame], DataFrame],
+        combine: Sequence[Column],
+    ) -> None:
+        super().__init__(rows, folder)
+        self.summarise, self.combine = summarise, combine
+        self.log = EventLog(self.spark, f"{folder}/events", dated_by)
+        self.stored = KeyedTable(PublishedTable(self.spark, f"{folder}/rows"), keys)
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.add)
+
+    def add(self, arrivals: DataFrame, batch: int) -> None:
+        last_batch = self.stored.last_batch()
+        if batch <= last_batch:
+            return
+        new = self.log.record(arrivals.subtract(self.log.earlier(arrivals, batch)), batch)
+        totals = self.summarise(new)
+        if last_batch >= 0:
+            both = self.stored.read(like=totals).unionByName(totals)
+            totals = both.groupBy(*self.stored.keys).agg(*self.combine)
+        self.stored.upsert(totals, batch)
+
+    def read(self) -> DataFrame:
+        return self.stored.read() if self.stored.last_batch() >= 0 else self.summarise(self._no_rows())
+
+
+class PairSink(Sink):
+    """Keeps the pairs that a stream's events form with each other, however late either of the two arrives.
+
+    `pair` joins two frames of events. The dates of a pair's events are at most `within_days` apart.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        *,
+        dated_by: str,
+        within_days: int,
+        pair: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(rows, folder)
+        self.within_days, self.pair = within_days, pair
+        self.log = EventLog(self.spark, f"{folder}/events", dated_by)
+        self.stored = PublishedTable(self.spark, f"{folder}/rows")
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.append)
+
+    def append(self, arrivals: DataFrame, batch: int) -> None:
+        new = self.log.record(arrivals, batch)
+        known = self.log.earlier(new, batch, self.within_days)
+        self.stored.put(part_name(batch), self.pair(new, new.union(known)).union(self.pair(known, new)))
+
+    def read(self) -> DataFrame:
+        return self.stored.read() if self.stored.current().parts else self.pair(self._no_rows(), self._no_rows())

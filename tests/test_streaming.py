@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.jobs import all_jobs
+from millrace.sources.published import PublishedTable
 from millrace.statements import statement
 from millrace.streaming.customs import stream_customs_monthly
-from millrace.streaming.movements import stream_stock_net_movement
-from millrace.streaming.sinks import UpsertSink
+from millrace.streaming.event_log import EventLog
+from millrace.streaming.flow import stream_delivery_invoice_match
+from millrace.streaming.sinks import KeyedTable, PairSink
 from tests.awkward import awkward_tables
 from tests.support import assert_equals_sql, by_key, run_sql, session_options, write_table
 
 TABLES = awkward_tables(seed=2)
+USABLE = {
+    "mseg": "matnr IS NOT NULL AND menge IS NOT NULL AND shkzg IN ('S', 'H')",
+    "customs": "calmonth SIMILAR TO '(19|20)[0-9]{2}(0[1-9]|1[0-2])'",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -49,27 +57,35 @@ def test_stream_resumes_with_the_files_that_came_since(spark, tmp_path, name, ta
     assert assert_equals_sql(job(spark, source, output, files_per_batch=1), str(source), statement(name)) > 0
 
 
-def test_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark, tmp_path, monkeypatch):
-    source, output = tmp_path / "in", str(tmp_path / "out")
-    arrive(source, "mseg", 0, 2)
-    arrive(source, "mseg", 1, 2)
-    upsert = UpsertSink.upsert
+@pytest.mark.parametrize(
+    ("name", "table", "step"),
+    [
+        ("stream_stock_net_movement", "mseg", (EventLog, "record")),
+        ("stream_stock_net_movement", "mseg", (KeyedTable, "upsert")),
+        ("stream_customs_monthly", "customs", (KeyedTable, "upsert")),
+    ],
+)
+def test_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path, monkeypatch, name, table, step):
+    job, source, output = all_jobs()[name], tmp_path / "in", str(tmp_path / "out")
+    arrive(source, table, 0, 2)
+    arrive(source, table, 1, 2)
+    store = getattr(*step)
 
-    def stop_after_storing(sink, changes, batch):
-        upsert(sink, changes, batch)
+    def stop_after_storing(owner, rows, batch):
+        stored = store(owner, rows, batch)
         if batch == 1:
             raise OSError("stopped")
+        return stored
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
-        patched.setattr(UpsertSink, "upsert", stop_after_storing)
-        stream_stock_net_movement(spark, source, output, files_per_batch=1)
-    balances = stream_stock_net_movement(spark, source, output, files_per_batch=1)
-
-    assert_equals_sql(balances, str(source), statement("stream_stock_net_movement"))
-    unusable = "matnr IS NULL OR menge IS NULL OR shkzg IN ('S', 'H') IS NOT TRUE"
-    _, [(expected,)] = run_sql(str(source), f"SELECT count(*) FROM mseg WHERE {unusable}")
-    assert spark.read.parquet(f"{output}/stream_stock_net_movement/quarantine/rows").count() == expected
+    with monkeypatch.context() as patched:
+        patched.setattr(*step, stop_after_storing)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            job(spark, source, output, files_per_batch=1)
     assert not spark.streams.active
+    assert_equals_sql(job(spark, source, output, files_per_batch=1), str(source), statement(name))
+
+    _, unusable = run_sql(str(source), f"FROM {table} WHERE ({USABLE[table]}) IS NOT TRUE")
+    assert spark.read.parquet(f"{output}/{name}/quarantine/rows").count() == len(unusable) > 0
 
 
 def test_stream_without_files_gives_an_empty_table_and_leaves_the_session_as_it_was(spark, tmp_path):
@@ -84,8 +100,32 @@ def test_stream_without_files_gives_an_empty_table_and_leaves_the_session_as_it_
 def test_folding_batches_keeps_the_latest_row_of_each_key(spark, tmp_path):
     batches = [[("a", 0), (None, 0), ("b", 0)], [("a", 1)], [(None, 2)], [("c", 3)]]
     frames = [spark.createDataFrame(rows, "key string, value int") for rows in batches]
-    sink = UpsertSink(frames[0], str(tmp_path), ["key"], fold_after=2)
+    stored = KeyedTable(PublishedTable(spark, tmp_path), ["key"], fold_after=2)
     for batch in (0, 1, 2, 2, 3):
-        sink.upsert(frames[batch], batch)
-    assert by_key(sink.read(), "key", "value") == {"a": 1, "b": 0, None: 2, "c": 3}
-    assert len(sink.table.current().parts) <= 2
+        stored.upsert(frames[batch], batch)
+    assert by_key(stored.read(), "key", "value") == {"a": 1, "b": 0, None: 2, "c": 3}
+    assert by_key(stored.read(like=frames[2]), "key", "value") == {None: 2}
+    assert len(stored.table.current().parts) <= 2
+
+
+def test_pairs_at_the_edge_of_the_window_meet_across_batches_and_replays(spark, tmp_path, monkeypatch):
+    start, window = datetime(2026, 3, 20, tzinfo=UTC), timedelta(hours=720)
+    edges = [
+        ("delivery", "in time", "M", start + window),
+        ("order", "delivery", "J", start),
+        ("delivery", "too late", "M", start + window + timedelta(microseconds=1)),
+        ("delivery", "at once", "M", start),
+    ]
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    for part, edge in enumerate(edges):
+        row = dict(zip(("vbelv", "vbeln", "vbtyp_n", "created_at"), edge, strict=True), posnv="1", posnn="1")
+        write_table(source / "vbfa.parquet" / f"part-{part}.parquet", "vbfa", [row])
+    append = PairSink.append
+
+    def append_twice(sink, arrivals, batch):
+        append(sink, arrivals, batch)
+        append(sink, arrivals, batch)
+
+    monkeypatch.setattr(PairSink, "append", append_twice)
+    pairs = stream_delivery_invoice_match(spark, source, output, files_per_batch=1)
+    assert by_key(pairs, "factura", "segundos") == {"at once": 0, "in time": window.total_seconds()}
