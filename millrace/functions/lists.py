@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONGEST_UNPAGED = 64
+
 
 def first_value(entries: str, field: str, **wanted: Column | str) -> Column:
     """`field` of the first entry whose fields equal `wanted`; null without one.
@@ -21,7 +23,40 @@ def first_value(entries: str, field: str, **wanted: Column | str) -> Column:
     else:
         keys = F.arrays_zip(*(F.col(f"{entries}.{name}").alias(name) for name in wanted))
         key = F.struct(*(F.lit(value).alias(name) for name, value in wanted.items()))
-    return F.get(f"{entries}.{field}", (F.array_position(keys, key) - 1).cast("int"))
+    return _value_at_first(F.col(f"{entries}.{field}"), keys, key)
+
+
+def paged(entries: str, key: str) -> Column:
+    """A list split into pages by the hash of one field, for `paged_value` to search.
+
+    When each of an order's n lines searches a list of n entries, the work is n². With about √n pages, building
+    and searching both take n·√n. A short list is one page.
+    """
+    pages = (F.sqrt(F.array_size(entries)) / 2).cast("int")
+    split = F.transform(
+        F.sequence(F.lit(0), pages - 1),
+        lambda page: F.filter(entries, lambda entry: F.pmod(F.hash(entry[key]), pages) == page),
+    )
+    return F.when(F.array_size(entries) > _LONGEST_UNPAGED, split).otherwise(F.array(entries))
+
+
+def paged_value(pages: str, field: str, key: str, wanted: Column) -> Column:
+    """`first_value` for a list that was `paged` by `key`."""
+    page = F.get(pages, F.pmod(F.hash(wanted), F.array_size(pages)))
+    return _value_at_first(page[field], page[key], wanted)
+
+
+def first_of_each(entries: Column | str, *key: str) -> Column:
+    """The first entry for each value of the key fields, null being a value like any other."""
+
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(F.struct(*(entry[name] for name in key)).alias("key"), index, entry.alias("entry"))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda this, index: ~this["key"].eqNullSafe(F.get(ordered, index - 1)["key"]))
+
+    # Passing the sorted list through a one-element list names it, so that it is sorted once, not for each entry.
+    return F.flatten(F.transform(F.array(F.sort_array(F.transform(entries, numbered))), firsts))["entry"]
 
 
 def matching(entries: str, **wanted: Column | str) -> Column:
@@ -40,3 +75,7 @@ def distinct_list(value: Column) -> Column:
     """Aggregate: the distinct values in ascending order, separated by commas; null if there are none."""
     values = F.collect_set(value)
     return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ", "))
+
+
+def _value_at_first(values: Column, keys: Column, wanted: Column) -> Column:
+    return F.get(values, (F.array_position(keys, wanted) - 1).cast("int"))

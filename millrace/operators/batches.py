@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match
 from millrace.functions.dates import day, days_between
+from millrace.functions.lists import first_of_each
 from millrace.functions.numbers import added
 from millrace.functions.text import trimmed
 from millrace.operators.joins import attach, stack
@@ -22,10 +23,7 @@ _STOCK_KINDS = ("clabs", "cumlm", "cinsm", "ceinm", "cspem", "cretm")
 
 def listed_batches() -> Column:
     """A place's batch entries that have a number. A batch listed twice counts by its first entry."""
-    return F.filter(
-        "mchb",
-        lambda entry, index: (entry["charg"] != "") & (F.array_position("mchb.charg", entry["charg"]) == index + 1),
-    )
+    return F.filter(first_of_each("mchb", "charg"), lambda entry: entry["charg"] != "")
 
 
 def batch_quantities(mard: DataFrame) -> DataFrame:

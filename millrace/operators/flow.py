@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import yes_no
 from millrace.functions.dates import NO_DATE, day, days_between
-from millrace.functions.lists import distinct_list, first_value
+from millrace.functions.lists import distinct_list, paged, paged_value
 from millrace.functions.numbers import QUANTITY
 from millrace.operators.joins import attach
 from millrace.operators.orders import LINE_KEY
@@ -31,9 +31,10 @@ def goods_issue_date() -> Column:
 
 
 def later_documents(edges: DataFrame, documents: DataFrame) -> DataFrame:
-    """The edges with the document they lead to. Edges to documents that the replica lacks are dropped."""
-    fields = documents.select("vbeln", "erdat", "wadat_ist", "lips", "fkart", "fkdat")
-    return attach(edges.select("vbelv", "posnv", "vbeln", "posnn", "vbtyp_n"), fields, "vbeln", how="inner")
+    """The edges with the document and delivery item they lead to. Edges to unknown documents are dropped."""
+    fields = documents.select("vbeln", "erdat", "wadat_ist", "fkart", "fkdat", paged("lips", "posnr").alias("items"))
+    delivered = paged_value("items", "lfimg", "posnr", F.col("posnn"))
+    return attach(edges, fields, "vbeln", how="inner").withColumn("lfimg", delivered)
 
 
 def with_roll_up(lines: DataFrame, later: DataFrame, *measures: Column) -> DataFrame:
@@ -46,11 +47,10 @@ def delivery_measures() -> list[Column]:
     """The first delivery's creation, the last goods issue, and the quantity on all deliveries, issued or not."""
     is_delivery = F.col("vbtyp_n") == DELIVERY
     created, issued = F.min(F.when(is_delivery, F.col("erdat"))), F.max(F.when(is_delivery, goods_issue_date()))
-    quantity = F.when(is_delivery, first_value("lips", "lfimg", posnr=F.col("posnn")))
     return [
         created.alias("fecha_creacion_entrega"),
         issued.alias("fecha_envio"),
-        F.sum(quantity).cast(QUANTITY).alias("cantidad_despachada"),
+        F.sum(F.when(is_delivery, F.col("lfimg"))).cast(QUANTITY).alias("cantidad_despachada"),
         days_between(created, issued).alias("dias_creacion_a_despacho"),
     ]
 

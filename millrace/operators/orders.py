@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import decode, first_match, holds
 from millrace.functions.dates import END_OF_TIME, NO_DATE, day, days_between
-from millrace.functions.lists import first_value
+from millrace.functions.lists import first_value, paged, paged_value
 from millrace.functions.numbers import in_whole_units
 from millrace.operators.joins import attach
 from millrace.operators.masters import master_rows, with_code_text
@@ -177,10 +177,17 @@ def with_code_texts(orders: DataFrame, masters: DataFrame, settings: Settings) -
     return orders
 
 
+def with_commercial_terms(orders: DataFrame) -> DataFrame:
+    """Prepare an order's `vbkd` for `with_customer_order_number` to search for each of its lines."""
+    return orders.withColumns(
+        {"_terms": paged("vbkd", "posnr"), "_header_number": first_value("vbkd", "bstkd_e", posnr=HEADER_ITEM)}
+    ).drop("vbkd")
+
+
 def with_customer_order_number(lines: DataFrame) -> DataFrame:
-    """Add the customer's order number for the line, or failing that the header's. Needs the order's `vbkd`."""
-    numbers = (first_value("vbkd", "bstkd_e", posnr=item) for item in (F.col("posicion"), HEADER_ITEM))
-    return lines.withColumn("oc_cliente_posicion", F.coalesce(*numbers))
+    """Add the customer's order number for the line, or failing that the header's."""
+    own = paged_value("_terms", "bstkd_e", "posnr", F.col("posicion"))
+    return lines.withColumn("oc_cliente_posicion", F.coalesce(own, "_header_number")).drop("_terms", "_header_number")
 
 
 def _is_key_account(settings: Settings) -> Column:

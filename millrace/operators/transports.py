@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match
 from millrace.functions.dates import as_day
-from millrace.functions.lists import matching
+from millrace.functions.lists import first_of_each, matching
 from millrace.functions.numbers import MONEY, in_whole_units, or_zero, total
 from millrace.functions.text import as_text, clean_text, document_key, item_key, trimmed
 from millrace.operators.flow import DELIVERY, edges_to
@@ -82,17 +82,10 @@ def reconcile_bookings(lines: DataFrame, vbfa: DataFrame, vttk: DataFrame) -> Da
 
 def freight_by_carrier(vttk: DataFrame, cost_type: str, settings: Settings) -> DataFrame:
     """Freight of one cost type per carrier and currency. An item listed twice counts by its first entry."""
-    items = F.col("items")
-    keys = F.arrays_zip(items["fknum"].alias("fknum"), items["fkpos"].alias("fkpos"))
-
-    def is_first(item: Column, index: Column) -> Column:
-        return F.array_position(keys, F.struct(item["fknum"].alias("fknum"), item["fkpos"].alias("fkpos"))) == index + 1
-
     stored = total("netwr", MONEY)
     amount = F.when(F.col("waers") == settings.centless_currency, in_whole_units(stored)).otherwise(stored)
     return (
-        vttk.select("tknum", matching("vfkp", fkpty=cost_type).alias("items"))
-        .select("tknum", F.inline(F.filter(items, is_first)))
+        vttk.select("tknum", F.inline(first_of_each(matching("vfkp", fkpty=cost_type), "fknum", "fkpos")))
         .groupBy("tdlnr", "waers")
         .agg(F.count("*").alias("posiciones"), F.count_distinct("tknum").alias("transportes"), amount.alias("importe"))
     )

@@ -44,9 +44,7 @@ def source_key_audit(spark: SparkSession, source: Source, output: str | None = N
     suspects, sizes = [], []
     for name, (table, parent_key, key) in _LIST_KEYS.items():
         label = F.lit(name).alias("fuente")
-        # A list shows by itself whether it repeats a key, so only those that do are unpacked and shuffled.
-        keys = F.array_distinct(F.arrays_zip(*(f"{name}.{field}" for field in key)))
-        entries = tables[table].where(entry_count(keys) < entry_count(name)).select(*parent_key, F.inline(name))
+        entries = tables[table].where(_may_repeat(name, key)).select(*parent_key, F.inline(name))
         suspects.append(entries.select(label, _as_json(parent_key + key).alias("clave"), _fingerprint(entries)))
         sizes.append(tables[table].agg(label, total(entry_count(name), "long").alias("filas")))
     findings = [_repeated_keys(stack(suspects), ["fuente", "clave"])]
@@ -115,6 +113,12 @@ def guarantee_date_audit(spark: SparkSession, source: Source, settings: Settings
     )
 
 
+def _may_repeat(entries: str, key: Sequence[str]) -> Column:
+    """A list shows by itself whether it can hold a repeated key, so the others need not be unpacked and shuffled."""
+    hashes = F.transform(entries, lambda entry: F.xxhash64(*(entry[name] for name in key)))
+    return F.array_size(F.array_distinct(hashes)) < F.array_size(entries)
+
+
 def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, how many `veces`, and whether their fingerprints differ."""
     differ = F.min("fingerprint") != F.max("fingerprint")

@@ -18,7 +18,13 @@ from millrace.operators.flow import (
 )
 from millrace.operators.fulfilment import OVERDUE, PENDING, outcome_is, with_aging, with_closure, with_shipping_status
 from millrace.operators.joins import attach, restrict
-from millrace.operators.orders import LINE_KEY, order_headers, order_lines, with_customer_order_number
+from millrace.operators.orders import (
+    LINE_KEY,
+    order_headers,
+    order_lines,
+    with_commercial_terms,
+    with_customer_order_number,
+)
 from millrace.operators.units import unit_data, with_measures
 from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
@@ -40,7 +46,7 @@ def domestic_order_lines(spark: SparkSession, source: Source, settings: Settings
 def line_commercial_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Each line's customer order number, Incoterm and first schedule date."""
     tables = read_tables(spark, source, "vbak", "vbap")
-    lines = attach(order_lines(tables["vbap"]), order_headers(tables["vbak"]), "id_documento")
+    lines = attach(order_lines(tables["vbap"]), with_commercial_terms(order_headers(tables["vbak"])), "id_documento")
     return with_customer_order_number(lines).select(
         *LINE_KEY, "oc_cliente_posicion", "incoterm_cabecera", "primera_fecha"
     )

@@ -26,7 +26,7 @@ from millrace.operators.fulfilment import (
 )
 from millrace.operators.joins import attach
 from millrace.operators.materials import attribute_levels, with_catalog
-from millrace.operators.orders import with_code_texts, with_customer_order_number, with_customers
+from millrace.operators.orders import with_code_texts, with_commercial_terms, with_customer_order_number, with_customers
 from millrace.operators.repack import order_repack_measures, pack_suggestions, quantity_counts, with_repack
 from millrace.operators.stock import bucket_volumes
 from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
@@ -129,12 +129,12 @@ def report_columns(settings: Settings) -> list[str]:
 
 def _line_facts(sales: DomesticSales) -> DataFrame:
     """What each line needs a join for: its order's rules, its later documents and its material's measures."""
-    lines = replace(sales, orders=sales.orders.select("id_documento", *_ORDER_RULE_COLUMNS)).lines()
+    orders = with_commercial_terms(sales.orders.select("id_documento", *_ORDER_RULE_COLUMNS))
     return (
-        with_customer_order_number(lines)
+        with_customer_order_number(replace(sales, orders=orders).lines())
         .transform(sales.with_material)
         .transform(with_roll_up, sales.later_documents(), *delivery_measures(), *billing_measures())
-        .drop("vbkd", "nivel_5")
+        .drop("nivel_5")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import parse_day, seconds_between, utc_day
 from millrace.functions.exact import Fraction, reaches, rounded_sum, share, summand
-from millrace.functions.lists import first_value
+from millrace.functions.lists import first_of_each, first_value, paged, paged_value
 from millrace.functions.numbers import QUANTITY, parse_decimal, parse_double, round_half_even
 from millrace.functions.text import as_text, clean_text, document_key, material_key
 from tests.support import rows_of
@@ -83,6 +83,20 @@ def test_the_first_matching_entry_counts_even_when_its_value_is_null(spark):
     assert rows_of(found) == [(None, None), (2, 3), (None, None), (None, None), (None, None)]
 
 
+def test_long_lists_give_the_same_first_entries_paged_and_thinned(spark):
+    random = Random(2)
+    lists = [[(random.choice([None, *map(str, range(400))]), at) for at in range(size)] for size in (0, 3, 70, 1500)]
+    frame = spark.createDataFrame([(entries,) for entries in [*lists, None]], "entries array<struct<k:string,v:int>>")
+    wanted = F.lit([str(key) for key in range(400)])
+    found = frame.withColumn("pages", paged("entries", "k")).select(
+        F.transform(wanted, lambda key: paged_value("pages", "v", "k", key)).alias("values"),
+        F.sort_array(first_of_each("entries", "k")["v"]).alias("firsts"),
+    )
+    firsts = [dict(reversed(entries)) for entries in lists]
+    expected = [([first.get(str(key)) for key in range(400)], sorted(first.values())) for first in firsts]
+    assert rows_of(found) == [*expected, ([None] * 400, None)]
+
+
 def test_products_of_fractions_round_once(spark):
     random = Random(3)
 
