@@ -15,7 +15,9 @@ from millrace.jobs import all_jobs
 from millrace.session import build_session
 from millrace.settings import Exporter, Settings, load_settings
 from millrace.sources.bundles import Bundle
+from millrace.sources.flat import FLAT_TABLES
 from millrace.sources.published import publish
+from millrace.sources.schemas import SCHEMAS, SchemaError
 from millrace.sources.tables import Source, folder_locations
 
 # Options that are handed to the jobs that have a parameter of the same name.
@@ -31,14 +33,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments = _job_options(options, parameters)
         settings = _settings(options)
-    except ValueError as error:
+    except (ValueError, OSError) as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session(f"millrace {options.job}")
     common = {"source": _source(spark, options), "settings": settings, "output": options.output}
-    result = job(spark, **arguments, **{name: value for name, value in common.items() if name in parameters})
+    try:
+        result = job(spark, **arguments, **{name: value for name, value in common.items() if name in parameters})
+    except (SchemaError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if options.output is not None and "output" not in parameters:
         result = publish(result, options.output, options.job, run_date=settings.run_date)
     if options.show:
@@ -87,6 +92,8 @@ def _job_options(options: argparse.Namespace, parameters: dict[str, inspect.Para
         raise ValueError(f"{options.job} needs --extracts")
     if "source" in parameters and not (options.source or options.replica or options.table):
         raise ValueError(f"{options.job} needs --source, --replica or --table")
+    if unknown := sorted(dict(options.table).keys() - {*SCHEMAS, *FLAT_TABLES}):
+        raise ValueError(f"there is no table {unknown[0]}")
     return given
 
 

@@ -27,7 +27,7 @@ UNITS, AMOUNT = DecimalType(15, 3), DecimalType(15, 2)
 
 
 class SchemaError(ValueError):
-    """A table lacks a required column or holds it in an unusable type."""
+    """A table is absent, lacks a required column or holds it in an unusable type."""
 
 
 def _row(**columns: DataType) -> StructType:

@@ -7,6 +7,7 @@ import re
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,12 +27,16 @@ _CATALOG_PREFIX = "table:"
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Open one table. Raises `SchemaError` if it lacks a required column or holds one in an unusable type.
+    """Open one table. Raises `SchemaError` if it is absent, lacks a required column or holds one in an unusable type.
 
     The hundreds of other fields that an ERP table may have are left out, so that none can clash with a derived
     column. Only the export lines keep theirs, because their report passes them on.
     """
-    table = open_location(spark, _location(source, name), SCHEMAS[name])
+    location = _location(source, name)
+    try:
+        table = open_location(spark, location, SCHEMAS[name])
+    except AnalysisException as error:
+        raise SchemaError(f"{name} cannot be read from {location} ({error.getCondition()})") from error
     check_schema(name, table.schema, SCHEMAS[name])
     if name == "export_lines":
         return table

@@ -33,7 +33,7 @@ class EventLog:
         """The events of other batches, less those whose date is too far from that of any of these."""
         parts = self._table.current().parts.keys() - {part_name(batch)}
         if not parts:
-            return events.limit(0)
+            return events.where(F.lit(False))
         # The limits become literals, so that Parquet's statistics can skip the files outside them.
         first, last = map(F.lit, events.agg(F.min(self._day), F.max(self._day)).first())
         nearby = self._day.between(F.date_sub(first, within_days), F.date_add(last, within_days))

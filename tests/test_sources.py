@@ -33,17 +33,19 @@ from tests.support import by_key, physical_plan, rows_of, session_options, write
 def test_all_problems_of_all_tables_are_reported_together(spark, empty):
     good = read_tables(spark, empty, "zrc", "mard", "vbap")
     source = {
+        "vttk": f"{empty}/absent.parquet",
         "zrc": good["zrc"].drop("n3"),
         "mard": good["mard"].withColumn("labst", F.col("labst").cast("double")),
         "vbap": good["vbap"].withColumn("vbep", F.array(F.struct(F.lit("1").alias("etenr")))),
     }
     with pytest.raises(SchemaError) as raised:
-        read_tables(spark, source, "zrc", "mard", "vbap", "mara")
+        read_tables(spark, source, "zrc", "mard", "vbap", "mara", "vttk")
     assert str(raised.value).split("; ") == [
         "zrc.n3 is missing",
         "mard.labst is double, expected decimal(15,3)",
         "vbap.vbep.edatu is missing",
         "no location was given for the table mara",
+        f"vttk cannot be read from {empty}/absent.parquet (PATH_NOT_FOUND)",
     ]
 
 
@@ -232,6 +234,8 @@ def test_command_line_applies_rules_and_publishes(spark, tmp_path, monkeypatch,
         "order_deadlines --source x --run-date yesterday",
         "customs_multi_id_report --source x --brand y",
         "merge_movement_extracts",
+        "order_deadlines --source x --table vbakk y",
+        "order_deadlines --source x --settings absent.toml",
     ],
 )
 def test_command_line_refuses_incomplete_or_foreign_options(arguments):
