@@ -25,6 +25,7 @@ _JOB_OPTIONS = ("extracts", "first_week", "file_format", "files_per_batch", "for
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, publish its result if asked to, and print its first rows."""
     jobs = all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(argv)

@@ -43,6 +43,7 @@ def holds(condition: Column) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

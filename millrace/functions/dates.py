@@ -24,14 +24,17 @@ def day(value: date) -> Column:
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
+    """Days from `start` to `end`; negative if `end` is earlier."""
     return F.datediff(end, start).cast("long")
 
 
 def month_of(value: Column | str) -> Column:
+    """The first day of the date's month."""
     return F.trunc(value, "month")
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The calendar day of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 

@@ -32,10 +32,12 @@ class Fraction:
 
     @classmethod
     def of(cls, dividend: Column | int, divisor: Column | int = 1) -> Fraction:
+        """`dividend / divisor`."""
         return cls(_thousandths(dividend), _thousandths(divisor), ratio(F.lit(dividend), F.lit(divisor)))
 
     @classmethod
     def stored_in(cls, name: str) -> Fraction:
+        """The fraction in a column that `stored` made."""
         return cls(F.col(f"{name}.num"), F.col(f"{name}.den"), F.col(f"{name}.estimate"))
 
     def stored(self) -> Column:
@@ -46,6 +48,7 @@ class Fraction:
         return Fraction(self.num * other.num, self.den * other.den, self.estimate * other.estimate)
 
     def nearest_double(self) -> Column:
+        """The value as a double, without the error that the estimate gathers."""
         return ratio(self.num, self.den)
 
     def rounded(self) -> Column:

@@ -32,6 +32,7 @@ def _number_text(text: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value with null read as 0."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -46,6 +47,7 @@ def added(columns: Iterable[str]) -> Column:
 
 
 def clamp(value: Column, lowest: Column | int, highest: Column | int) -> Column:
+    """The value moved into a range. Null becomes the lowest."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 

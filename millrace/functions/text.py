@@ -14,6 +14,7 @@ WHITE_SPACE = (
 
 
 def trimmed(text: Column | str) -> Column:
+    """The text without the white space around it."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

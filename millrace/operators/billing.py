@@ -23,6 +23,7 @@ _FOLIO_PREFIX = "FE:"
 
 
 def documents_of(documents: DataFrame, *kinds: str) -> DataFrame:
+    """The documents of these kinds."""
     return documents.where(F.col("vbtyp").isin(*kinds))
 
 

@@ -45,6 +45,7 @@ class WidthReading(Enum):
 
 
 def has_valid_month(customs: DataFrame) -> Column:
+    """Whether `calmonth` is exactly `yyyyMM`, from 1900 on."""
     return holds(as_text(customs, "calmonth").rlike(_MONTH))
 
 
@@ -142,6 +143,7 @@ def with_geometric_volume(
 
 
 def with_unit_prices(rows: DataFrame) -> DataFrame:
+    """Add each row's dollars per cubic metre and per kilogram."""
     value = F.col("us_fob")
     return rows.withColumns({"fob_m3": ratio(value, F.col("volumen_m3")), "fob_kg": ratio(value, F.col("peso_neto"))})
 

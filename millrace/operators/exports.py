@@ -106,6 +106,7 @@ def with_stage(lines: DataFrame) -> DataFrame:
 
 
 def stage_is(*stages: str) -> Column:
+    """Whether the line is in one of these stages."""
     return F.col("estado_posicion").isin(*stages)
 
 

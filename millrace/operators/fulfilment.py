@@ -71,6 +71,7 @@ def with_fulfilment(lines: DataFrame, settings: Settings) -> DataFrame:
 
 
 def outcome_is(*outcomes: str) -> Column:
+    """Whether the line has one of these outcomes."""
     return F.col("categoria_cumplimiento").isin(*outcomes)
 
 

@@ -33,6 +33,7 @@ def entered_late() -> Column:
 
 
 def customer_issues(mseg: DataFrame) -> DataFrame:
+    """The movements that send goods to a customer."""
     return mseg.where((F.col("bwart") == _ISSUE_TO_CUSTOMER) & (F.col("shkzg") == ISSUE))
 
 

@@ -22,6 +22,7 @@ def lies_in(places: Iterable[Places]) -> Column:
 
 
 def in_buckets(buckets: Iterable[Bucket]) -> Column:
+    """Whether a row's plant and location count toward one of these buckets."""
     return lies_in(place for bucket in buckets for place in bucket.places)
 
 

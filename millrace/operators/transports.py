@@ -19,6 +19,7 @@ CONSOLIDATOR_COST = "ZE18"
 
 
 def sea_transports(vttk: DataFrame, settings: Settings) -> DataFrame:
+    """The transports that go by ship."""
     return vttk.where(
         (trimmed("shtyp") == settings.sea_transport_type) & (trimmed("vsart") == settings.sea_transport_mode)
     )

@@ -67,6 +67,7 @@ class DomesticSales:
         return later_documents(edges, self.tables["likp_vbrk"])
 
     def lines_with_deliveries(self) -> DataFrame:
+        """Lines with their delivery dates and delivered quantity."""
         return with_roll_up(self.lines(), edges_to(self.later_documents(), DELIVERY), *delivery_measures())
 
     def lines_with_outcome(self) -> DataFrame:

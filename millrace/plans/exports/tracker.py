@@ -92,6 +92,7 @@ def export_orders_report(
 
 
 def tracker_rows(tables: Tables, settings: Settings) -> DataFrame:
+    """The rows of the export orders report."""
     lines = _lines_with_volume(tables, settings)
     orders = lines.groupBy("vbeln").agg(*order_status_measures(), *shipment_measures())
     planned = with_planning_compliance(lines, first_by_sea(tables, settings), settings)
@@ -99,11 +100,13 @@ def tracker_rows(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def lines_with_stage(tables: Tables, settings: Settings) -> DataFrame:
+    """The current export lines with their ERP line and their stage."""
     raw = tables["export_lines"]
     return with_stage(with_order_line(current_lines(raw, settings), of_export_orders(tables["vbap"], raw)))
 
 
 def first_by_sea(tables: Tables, settings: Settings) -> DataFrame:
+    """The first sea transport of each order line that has one."""
     return first_transports(tables["vbfa"], sea_transports(tables["vttk"], settings))
 
 

@@ -33,6 +33,7 @@ def stock_family_report(
 
 
 def family_rows(tables: Tables, settings: Settings) -> DataFrame:
+    """The rows of the stock family report, in order."""
     materials = with_catalog(tables["mara"].where(F.col("mtart") == settings.complement_type), settings)
     available = units_in(settings.logistics_buckets)
     return (

@@ -31,6 +31,7 @@ class Bundle(Publication):
     """Named tables that are replaced all at once, so that readers never mix two runs."""
 
     def replace(self, tables: Mapping[str, DataFrame], file_format: BundleFormat = "parquet", **facts: Any) -> None:
+        """Write all tables side by side, and put them in force once the last is complete."""
         earlier, draft, options = self.current(), self.draft(), _OPTIONS[file_format]
         parts = {name: f"{draft}/{name}" for name in tables}
         writes = [partial(rows.write.save, parts[name], file_format, **options) for name, rows in tables.items()]
@@ -39,6 +40,7 @@ class Bundle(Publication):
         self.release(earlier, parts, format=file_format, schemas=schemas, **facts)
 
     def read(self, name: str) -> DataFrame:
+        """One table of the bundle in force."""
         release = self.current()
         file_format, schema = release.facts["format"], StructType.fromJson(release.facts["schemas"][name])
         return self.spark.read.load(f"{self.path}/{release.parts[name]}", file_format, schema, **_OPTIONS[file_format])

@@ -16,6 +16,7 @@ class Folder:
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether anything lies at this path."""
         return self._storage.exists(self._path)
 
     def names(self) -> list[str]:
@@ -26,6 +27,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         stream = self._storage.open(self._as_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

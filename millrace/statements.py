@@ -19,6 +19,7 @@ def _texts() -> dict[str, str]:
 
 
 def statement_names() -> list[str]:
+    """The names of all statements, including those that only serve others."""
     return sorted(_texts())
 
 

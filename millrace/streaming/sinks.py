@@ -49,6 +49,7 @@ class KeyedTable:
         return self.table.current().facts.get("batch", -1)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
+        """Store the new rows of the keys that a batch changed."""
         self.table.put(part_name(batch), changes.withColumn(_BATCH, F.lit(batch).cast("long")), batch=batch)
         if len(self.table.current().parts) > self.fold_after:
             self.table.replace(self._latest(self.table.read()), batch=batch)
@@ -117,6 +118,7 @@ class TotalsSink(Sink):
         return self.rows.writeStream.foreachBatch(self.add)
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
+        """Add the rows not seen before to the stored totals of their keys."""
         last_batch = self.stored.last_batch()
         if batch <= last_batch:
             return
@@ -155,6 +157,7 @@ class PairSink(Sink):
         return self.rows.writeStream.foreachBatch(self.append)
 
     def append(self, arrivals: DataFrame, batch: int) -> None:
+        """Store the pairs that a batch completes."""
         new = self.log.record(arrivals, batch)
         known = self.log.earlier(new, batch, self.within_days)
         self.stored.put(part_name(batch), self.pair(new, new.union(known)).union(self.pair(known, new)))
