@@ -16,8 +16,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many small plans once each, which the JVM's quick compiler alone does faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Tests run many plans on few rows, so most of their time goes into compiling.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so the tests run in one that is far from UTC.
             "spark.sql.session.timeZone": "America/Santiago",
