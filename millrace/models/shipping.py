@@ -64,7 +64,7 @@ def _labelled_lines(sales: DomesticSales) -> DataFrame:
     due = F.col("fecha_entrega_preferente_efectiva")
     days_allowed = days_between("fecha_creacion", due)
     return (
-        with_shipping_status(sales.routed().lines_with_deliveries(), settings)
+        with_shipping_status(sales.with_routing(sales.lines_with_deliveries()), settings)
         .transform(attach, materials, matnr="material")
         .withColumns(
             {

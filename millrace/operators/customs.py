@@ -148,17 +148,25 @@ def with_unit_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"fob_m3": ratio(value, F.col("volumen_m3")), "fob_kg": ratio(value, F.col("peso_neto"))})
 
 
-def subtotals(rows: DataFrame) -> DataFrame:
-    """Sums per month, destination and family, from which every summary and the volume check add up."""
-    measured = F.isnotnull("m3_geometrico")
+def subtotals(rows: DataFrame, *more: Column) -> DataFrame:
+    """Sums per month, destination and family, from which every summary adds up; and any further aggregates."""
     return rows.groupBy(*SUMMARY_KEYS).agg(
         F.count("*").alias("filas"),
-        *(F.sum(name).alias(name) for name in ("volumen_m3", "peso_neto", "us_fob", "m3_geometrico")),
+        *(F.sum(name).alias(name) for name in ("volumen_m3", "peso_neto", "us_fob")),
         F.sum(F.when(F.isnotnull("volumen_m3"), F.col("us_fob"))).alias("fob_con_volumen"),
+        *more,
+    )
+
+
+def measured_sums() -> list[Column]:
+    """Aggregates over the rows that have a geometric volume, for `volume_check`."""
+    measured = F.isnotnull("m3_geometrico")
+    return [
         F.count_if(measured).alias("filas_medidas"),
+        F.sum("m3_geometrico").alias("m3_geometrico"),
         F.sum(F.when(measured, F.col("volumen_m3"))).alias("volumen_medido"),
         F.sum(F.when(measured, F.col("peso_neto"))).alias("peso_medido"),
-    )
+    ]
 
 
 def trade_totals() -> list[Column]:
@@ -185,7 +193,7 @@ def summaries(sums: DataFrame) -> DataFrame:
 
 
 def volume_check(sums: DataFrame) -> DataFrame:
-    """Per year, geometric against reported volume, over the rows that have a geometric one."""
+    """Per year, geometric against reported volume, from `measured_sums` by year or finer."""
     reported, geometric, weight = _sum("volumen_medido"), _sum("m3_geometrico"), _sum("peso_medido")
     return (
         sums.groupBy("anio")

@@ -12,7 +12,7 @@ from millrace.functions.numbers import total
 from millrace.operators.customs import (
     WidthReading,
     malformed_rows,
-    subtotals,
+    measured_sums,
     typed_rows,
     volume_check,
     with_geometric_volume,
@@ -63,7 +63,8 @@ def customs_geometric_volume(spark: SparkSession, source: Source) -> DataFrame:
 
 def customs_volume_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per year, the volume that sizes give against the one reported, and the density that the former implies."""
-    return volume_check(subtotals(with_geometric_volume(_sized(spark, source).where("es_pie_lineal"))))
+    in_feet = with_geometric_volume(_sized(spark, source).where("es_pie_lineal"))
+    return volume_check(in_feet.groupBy("anio").agg(*measured_sums()))
 
 
 def customs_width_reading_drift(spark: SparkSession, source: Source) -> DataFrame:

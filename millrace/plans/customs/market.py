@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import MONEY, ratio, total
 from millrace.functions.text import clean_text
-from millrace.operators.customs import (
-    subtotals,
-    summaries,
-    typed_rows,
-    with_geometric_volume,
-    with_size,
-    without_float_suffix,
-)
+from millrace.operators.customs import subtotals, summaries, typed_rows, without_float_suffix
 from millrace.operators.graphs import linked_groups, node
 from millrace.sources.tables import Source, read_table
 
@@ -24,7 +17,7 @@ _ANONYMOUS = "OTROS"
 
 def customs_market_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, weight, value and prices of all exports by destination, family, year and month."""
-    return summaries(subtotals(with_geometric_volume(with_size(typed_rows(read_table(spark, source, "customs"))))))
+    return summaries(subtotals(typed_rows(read_table(spark, source, "customs"))))
 
 
 def customs_top_exporters(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from millrace.operators.customs import (
     WidthReading,
     attribution,
     malformed_rows,
+    measured_sums,
     of_exporter,
     subtotals,
     summaries,
@@ -92,7 +93,7 @@ class ExporterStudy:
         self._exporter, self._reading = exporter, reading
         self._selected = staged(of_exporter(customs, exporter))
         self._detail = _detail(self._selected, reason, reading)
-        self._subtotals = staged(subtotals(self._detail))
+        self._subtotals = staged(subtotals(self._detail, *measured_sums()))
         self._summaries = summaries(self._subtotals)
         self._check = volume_check(self._subtotals)
 

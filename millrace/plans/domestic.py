@@ -32,30 +32,20 @@ FLOW_SOURCES = ("vbak", "vbap", "vbfa", "likp_vbrk")
 
 @dataclass(frozen=True, eq=False)
 class DomesticSales:
-    """A selection of domestic orders, and the ways to build up their lines.
-
-    `orders` has the columns that the lines inherit. `scope` has the same orders without any lookups, which
-    makes it the cheaper one for narrowing other tables.
-    """
+    """A selection of domestic orders, and the ways to build up their lines."""
 
     tables: Tables
     settings: Settings
     orders: DataFrame
-    scope: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, settings: Settings) -> DomesticSales:
         """All domestic orders of the period, with their deadlines."""
-        orders = with_deadlines(order_headers(domestic_scope(tables["vbak"], settings)), settings)
-        return cls(tables, settings, orders, orders)
+        return cls(tables, settings, with_deadlines(order_headers(domestic_scope(tables["vbak"], settings)), settings))
 
     def where(self, condition: Column) -> DomesticSales:
         """Only the orders whose header or deadlines meet a condition."""
-        return replace(self, orders=self.orders.where(condition), scope=self.scope.where(condition))
-
-    def routed(self) -> DomesticSales:
-        """The same orders with zone, supplying centre and truck."""
-        return replace(self, orders=with_routing(self.orders, self.tables["masters"], self.settings))
+        return replace(self, orders=self.orders.where(condition))
 
     def lines(self) -> DataFrame:
         """The orders' lines, each with its order's columns."""
@@ -63,7 +53,7 @@ class DomesticSales:
 
     def later_documents(self) -> DataFrame:
         """The documents that follow directly from the orders' lines."""
-        edges = restrict(self.tables["vbfa"], self.scope, id_documento="vbelv")
+        edges = restrict(self.tables["vbfa"], self.orders, id_documento="vbelv")
         return later_documents(edges, self.tables["likp_vbrk"])
 
     def lines_with_deliveries(self) -> DataFrame:
@@ -80,6 +70,10 @@ class DomesticSales:
         lines = self.where(is_valid(self.settings)).lines_with_deliveries().where(is_open(self.settings))
         return with_open_demand(self.with_measures(lines, *per_material), self.settings)
 
+    def with_routing(self, lines: DataFrame) -> DataFrame:
+        """Add zone, supplying centre and truck."""
+        return with_routing(lines, self.tables["masters"], self.settings)
+
     def with_measures(self, lines: DataFrame, *per_material: DataFrame) -> DataFrame:
         """Add base quantity, volume and weights, and in the same join any other figures per material."""
         materials = unit_data(self.tables["mara"], self.settings)

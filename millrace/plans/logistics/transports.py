@@ -48,7 +48,7 @@ def truck_load_packing(spark: SparkSession, source: Source, settings: Settings =
     sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap", "mara", "masters"), settings)
     day = F.col("fecha_entrega_preferente_efectiva").alias("fecha")
     orders = (
-        sales.with_measures(sales.routed().lines().where(F.isnotnull("clase_camion")))
+        sales.with_measures(sales.with_routing(sales.lines()).where(F.isnotnull("clase_camion")))
         .groupBy("id_documento", "zona_logistica", day, "max_vol", "max_kg")
         .agg(*truck_measures())
         .drop("ocupacion_camion", "ocupacion_camion_kg")

@@ -30,7 +30,7 @@ def sales_dashboard_cube(spark: SparkSession, source: Source, settings: Settings
     multiply the lines: four times, where a plain cube would multiply them by sixteen.
     """
     sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "zrc", "masters"), settings)
-    lines = sales.with_material(sales.routed().lines_with_outcome()).withColumns(
+    lines = sales.with_material(sales.with_routing(sales.lines_with_outcome())).withColumns(
         {"mes": month_of("fecha_creacion"), "nivel_2_familia": F.col("nivel_2"), "lineas": F.lit(1)}
     )
     of_order, of_line = ["mes", "zona_logistica"], ["nivel_2_familia", "categoria_cumplimiento"]
@@ -60,7 +60,7 @@ def open_backlog_daily(spark: SparkSession, source: Source, settings: Settings =
     closes = clamp(F.least(F.date_add("fecha_vigencia", 1), "fecha_envio"), opens, F.date_add(run_date, 1))
     start = ["zona_logistica", "fecha_creacion"]
     spans = (
-        sales.routed().lines_with_deliveries()
+        sales.with_routing(sales.lines_with_deliveries())
         .withColumns({"closes": closes, "line_closes": closes})
         .groupingSets([[*start, "line_closes"], [*start, "id_documento"]], *start, "line_closes", "id_documento")
         .agg(F.max("closes").alias("closes"), F.count("*").alias("lines"), F.sum("valor_neto_clp").alias("value"))
@@ -115,7 +115,7 @@ def approx_lead_time_percentiles(spark: SparkSession, source: Source, settings:
         days_between("fecha_creacion", "fecha_envio"), list(_LEAD_TIME_QUANTILES.values()), _QUANTILE_ACCURACY
     )
     return (
-        sales.routed().lines_with_deliveries()
+        sales.with_routing(sales.lines_with_deliveries())
         .where(F.isnotnull("fecha_envio"))
         .groupBy("zona_logistica", month_of("fecha_creacion").alias("mes"))
         .agg(F.count("*").alias("lineas"), *(quantiles[at].alias(name) for at, name in enumerate(_LEAD_TIME_QUANTILES)))

@@ -73,7 +73,7 @@ def order_fulfillment(spark: SparkSession, source: Source, settings: Settings =
 def truck_occupancy(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of a truck that each domestic order takes, by volume and by gross weight."""
     sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap", "mara", "masters"), settings)
-    return sales.with_measures(sales.routed().lines()).groupBy("id_documento").agg(*truck_measures())
+    return sales.with_measures(sales.with_routing(sales.lines())).groupBy("id_documento").agg(*truck_measures())
 
 
 def block_intervals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

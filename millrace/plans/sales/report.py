@@ -41,7 +41,7 @@ _LEVEL_NAMES = {"nivel_2": "nivel_2_familia", "nivel_3": "nivel_3_subfamilia", "
 # The order's columns that line rules read. The others only describe it, and are joined last.
 _ORDER_RULE_COLUMNS = """
     canal_distribucion incoterm_cabecera fecha_vigencia fecha_entrega_preferente_efectiva fecha_limite
-    centro_abastecedor max_vol max_kg vbkd
+    codigo_destinatario_mercaderia vbkd
 """.split()
 
 
@@ -56,7 +56,7 @@ def domestic_sales_report(spark: SparkSession, source: Source, settings: Setting
 
 def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:
     """Assemble the report. Line facts are stored once, because the order and material roll-ups also read them."""
-    sales = DomesticSales.of(tables, settings).routed()
+    sales = DomesticSales.of(tables, settings)
     lines = (
         staged(_line_facts(sales))
         .transform(with_repack, settings)
@@ -128,12 +128,13 @@ def report_columns(settings: Settings) -> list[str]:
 
 
 def _line_facts(sales: DomesticSales) -> DataFrame:
-    """What each line needs a join for: its order's rules, its later documents and its material's measures."""
+    """What each line needs a join for: its order's rules, its material, its later documents and its route."""
     orders = with_commercial_terms(sales.orders.select("id_documento", *_ORDER_RULE_COLUMNS))
     return (
         with_customer_order_number(replace(sales, orders=orders).lines())
         .transform(sales.with_material)
         .transform(with_roll_up, sales.later_documents(), *delivery_measures(), *billing_measures())
+        .transform(sales.with_routing)
         .drop("nivel_5")
     )
 

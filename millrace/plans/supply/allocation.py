@@ -82,7 +82,7 @@ def _ranked_claims(sales: DomesticSales) -> DataFrame:
         otherwise=OTHER_CUSTOMER,
     )
     return (
-        _claims(sales.routed())
+        sales.with_routing(_claims(sales))
         .where(credit_blocked | clean_text("motivo_rechazo").isNull())
         .transform(attach, transports, vbeln=document_key("id_documento"), posnr=item_key("posicion"))
         .select(

@@ -31,7 +31,7 @@ _SWEPT_PERCENTAGES = list(range(10, 101, 10))
 def open_demand_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The domestic lines that still wait for goods, with their volume under the segment of their urgency."""
     sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "masters"), settings)
-    return sales.routed().open_lines().select(
+    return sales.with_routing(sales.open_lines()).select(
         *LINE_KEY,
         "material", "centro_abastecedor", "segmento_dias", "m3_demanda_abierta_total", "un_demanda_abierta_total",
         *segment_columns(settings).values(),
@@ -41,7 +41,7 @@ def open_demand_lines(spark: SparkSession, source: Source, settings: Settings =
 def open_demand_by_material(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's open orders and open volume, in total and at each supplying centre."""
     sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "masters"), settings)
-    return demand_by_material(sales.routed().open_lines(), settings)
+    return demand_by_material(sales.with_routing(sales.open_lines()), settings)
 
 
 def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,8 +55,8 @@ def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Sett
 
 def stock_positioning(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each domestic line, whether there is stock and whether it lies at the centre that serves the customer."""
-    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "masters"), settings).routed()
-    lines = sales.with_measures(sales.lines(), _stock_and_demand(sales))
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "masters"), settings)
+    lines = sales.with_routing(sales.with_measures(sales.lines(), _stock_and_demand(sales)))
     return with_stock_categories(lines, settings).select(
         *LINE_KEY,
         "stock_centro_abastecedor", "m3_demanda_abierta_centro_zona",
@@ -70,9 +70,9 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
     A good threshold is one at which the categories differ most. All lines of a material and centre share
     their category, so the thresholds are tried on those totals.
     """
-    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "masters"), settings).routed()
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard", "masters"), settings)
     outcomes = (
-        sales.lines_with_outcome()
+        sales.with_routing(sales.lines_with_outcome())
         .groupBy("material", "centro_abastecedor")
         .agg(F.count("*").alias("lineas"), F.count_if(outcome_is(LOST, OVERDUE, FULFILLED_LATE)).alias("incumplidas"))
     )
@@ -88,4 +88,4 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
 
 def _stock_and_demand(sales: DomesticSales) -> DataFrame:
     stock = bucket_volumes(sales.tables["mard"], sales.tables["mara"], sales.settings)
-    return stock.join(demand_by_material(sales.open_lines(), sales.settings), "material", "full")
+    return stock.join(demand_by_material(sales.with_routing(sales.open_lines()), sales.settings), "material", "full")

@@ -43,9 +43,10 @@ def daily_stock_backfill(
         stock_corrections(tables["mard"], tables["mseg"], PLACE_KEY, settings)
         .groupBy(*PLACE_KEY, "hasta")
         .agg(F.sum("cantidad").alias("cantidad"))
+        .transform(attach, materials, "matnr", how="inner")
     )
     rows = (
-        attach(stock_spans(daily, PLACE_KEY, settings), materials, "matnr", how="inner")
+        stock_spans(daily, [*PLACE_KEY, "m3_por_unidad"], settings)
         .withColumn("stock_m3", F.col("stock") * F.col("m3_por_unidad"))
         .select(*PLACE_KEY, F.explode(F.sequence("desde", "hasta")).alias("fecha"), "stock", "stock_m3")
     )

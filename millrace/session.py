@@ -16,6 +16,8 @@ _OPTIONS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, so stages that wide run faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One report generates more classes than the default 100, so repeated plans would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a report's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
