@@ -80,7 +80,10 @@ def with_measures(lines: DataFrame) -> DataFrame:
     `m3_exacto` is the unrounded volume, for totals that must not add up rounding errors.
     """
     one, nothing = (Fraction.of(value).stored() for value in (1, 0))
-    base = Fraction.stored_in("_base")
+    converted = Fraction.of(F.col("cantidad_venta")) * Fraction.stored_in("_ratio")
+    # The base quantity gets columns of its own, so that the four measures do not each work it out again.
+    parts = {"_num": converted.num, "_den": converted.den, "_estimate": converted.estimate}
+    base = Fraction(*map(F.col, parts))
     volume = base * Fraction.stored_in("m3_unidad")
     return (
         lines.withColumns(
@@ -89,7 +92,7 @@ def with_measures(lines: DataFrame) -> DataFrame:
                 "m3_unidad": F.coalesce("m3_unidad", nothing),
             }
         )
-        .withColumn("_base", (Fraction.of(F.col("cantidad_venta")) * Fraction.stored_in("_ratio")).stored())
+        .withColumns(parts)
         .withColumns(
             {
                 "cantidad_base": base.rounded(),
@@ -99,7 +102,7 @@ def with_measures(lines: DataFrame) -> DataFrame:
                 "kg_neto_venta": (base * Fraction.stored_in("kg_neto_unidad")).rounded(),
             }
         )
-        .drop("_ratio", "_base", "unit_ratios", "m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
+        .drop(*parts, "_ratio", "unit_ratios", "m3_unidad", "kg_bruto_unidad", "kg_neto_unidad")
     )
 
 
