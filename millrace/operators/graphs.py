@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.concurrency import run_together
 from millrace.operators.joins import attach, restrict, stack
-from millrace.operators.kernels import local_forests
+from millrace.operators.kernels import LINKS_PER_FOREST, local_forests
 from millrace.sources.scratch import staged
 
 
@@ -36,34 +36,32 @@ def linked_groups(links: DataFrame, kind: str, member: str, **counted_kinds: str
     return attach(nodes.where(is_member), groups, "leader").drop("leader", "kind")
 
 
-def connected_components(links: DataFrame, links_per_forest: int = 500_000) -> DataFrame:
-    """Label every `node` of the undirected text links (`a`, `b`) with a `leader` that its component shares.
+def connected_components(links: DataFrame, links_per_forest: int = LINKS_PER_FOREST) -> DataFrame:
+    """Label every `node` of the undirected links (`a`, `b`), texts or numbers, with a `leader` its component shares.
 
-    Each task joins up the links it happens to hold. A node then follows the lowest-ranked root that any
-    task gave it, and the links left between different leaders form the next, smaller graph. Ranks are drawn
-    afresh on every pass, as in randomised contraction (Bögeholz, Brand and Todor, 2020), so long chains
-    shrink as fast as other shapes. No step gathers a component, or a node's links, in one place.
+    The links are dealt into hands of bounded size, and a task joins up one hand. A node then follows the
+    lowest-ranked root that any hand gave it, and the links left between different leaders form the next, smaller
+    graph. Ranks are drawn afresh on every pass, as in randomised contraction (Bögeholz, Brand and Todor, 2020), so
+    long chains shrink as fast as other shapes. No task holds more than a hand, however large a component is.
     """
+    kind = links.schema["a"].dataType.simpleString()
     steps = []
     for seed in count():
-        ranked = links.hint("rebalance", "a").select(
-            "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab")
-        )
-        forests = staged(
-            ranked.mapInPandas(partial(local_forests, links_per_forest=links_per_forest), "node string, root string")
-        )
-        lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root"))["root"]
-        leaders = forests.groupBy("node").agg(lowest.alias("leader"))
+        links = staged(links)
+        n_hands = links.count() // links_per_forest + 1
+        join_up = partial(local_forests, links_per_forest=links_per_forest, seed=seed)
+        forests = staged(links.repartition(n_hands).mapInPandas(join_up, f"node {kind}, root {kind}, rank bigint"))
+        if n_hands == 1:
+            return follow_leaders([*steps, forests.select("node", F.col("root").alias("leader"))])
+        leaders = forests.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("leader"))
         steps.append(leaders)
-        links = staged(
+        links = (
             forests.transform(attach, leaders.withColumnRenamed("leader", "a"), "node")
             .transform(attach, leaders.withColumnRenamed("leader", "b"), node="root")
             .where(F.col("a") != F.col("b"))
             .select("a", "b")
             .distinct()
         )
-        if links.isEmpty():
-            return follow_leaders(steps)
 
 
 def follow_leaders(steps: Sequence[DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,26 +12,30 @@ from pyspark import cloudpickle
 # These functions travel to the executors as code, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_FOREST = 500_000
 
-def local_forests(batches: Iterator[pd.DataFrame], links_per_forest: int) -> Iterator[pd.DataFrame]:
-    """Take links a bounded number at a time, and give each `node` the lowest-ranked `root` they connect it to."""
+
+def local_forests(
+    batches: Iterable[pd.DataFrame], links_per_forest: int = LINKS_PER_FOREST, seed: int = 0
+) -> Iterator[pd.DataFrame]:
+    """Take links a bounded number at a time, and give each `node` the `root` of lowest `rank` they connect it to."""
     held, size = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
         size += len(batch)
         if size >= links_per_forest:
-            yield _forest(pd.concat(held))
+            yield _forest(pd.concat(held), seed)
             held, size = [], 0
     if size:
-        yield _forest(pd.concat(held))
+        yield _forest(pd.concat(held), seed)
 
 
-def _forest(links: pd.DataFrame) -> pd.DataFrame:
-    ends = np.concatenate([links["a"], links["b"]])
-    by_rank = np.argsort(np.concatenate([links["rank_a"], links["rank_b"]]))
-    numbers = np.empty(len(ends), dtype=np.int64)
-    numbers[by_rank], nodes = pd.factorize(ends[by_rank])
-    a, b = np.split(numbers, 2)
+def _forest(links: pd.DataFrame, seed: int) -> pd.DataFrame:
+    numbers, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
+    ranks = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
+    by_rank = np.argsort(ranks)
+    nodes, ranks = nodes[by_rank], ranks[by_rank]
+    a, b = np.split(np.argsort(by_rank)[numbers], 2)
 
     root = np.arange(len(nodes))
     while len(a):
@@ -40,7 +44,7 @@ def _forest(links: pd.DataFrame) -> pd.DataFrame:
             root = higher
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 
 def first_fit(volumes: list[int], weights: list[int], max_volume: int, max_weight: int) -> list[int]:
