@@ -11,8 +11,8 @@ import numpy as np
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
-    max_steps: int = 300,
-    tolerance: float = 1e-7,
+    max_steps: int = 150,
+    tolerance: float = 1e-6,
 ) -> np.ndarray:
     """The point at which `objective`, which gives a value and its gradient, stops falling."""
     point, history = start, deque(maxlen=10)

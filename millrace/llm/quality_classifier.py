@@ -31,6 +31,7 @@ from millrace.llm.text import text_of
 from millrace.sources.scratch import staged
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
+_STEM_LETTERS = 4
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def fit_ordinal_model(
     max_documents: int = 20_000,
     max_entries: int = 5_000_000,
     dimension: int = 1 << 20,
-    penalty: float = 0.01,
+    penalty: float = 0.003,
 ) -> OrdinalModel:
     """Learn from (`doc_id`, `text`) and `ratings` (`doc_id`, `grade`) with grades from 0 to `top_grade`.
 
@@ -123,16 +124,18 @@ def fit_ordinal_model(
 
 
 def hashed_features(text: str, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and values of a vector of length 1: the square roots of the shares of words and punctuation runs.
+    """The buckets of a text's words and punctuation runs, and the square root of each one's share of the tokens.
 
-    One made-up token counts stuttering, which a bag of words cannot show.
+    Longer words also count under their stem, so that rare forms learn from each other. One made-up token counts
+    stuttering, which a bag of words cannot show.
     """
     tokens = _TOKENS.findall(text)
     counts = Counter(tokens)
+    counts.update([token[:_STEM_LETTERS] for token in tokens if len(token) > _STEM_LETTERS])
     if stutters := sum(map(operator.eq, tokens, tokens[1:])):
         counts["same again"] = stutters
     buckets = np.fromiter(map(crc32, map(str.encode, counts)), np.uint32, len(counts)) % dimension
-    shares = np.fromiter(counts.values(), np.float32, len(counts)) / max(1, len(tokens) + stutters)
+    shares = np.fromiter(counts.values(), np.float32, len(counts)) / max(1, len(tokens))
     return buckets.astype(np.int32), np.sqrt(shares)
 
 
@@ -201,8 +204,8 @@ def _relevance(grades: np.ndarray, rows: np.ndarray, buckets: np.ndarray, top_gr
         observed = np.bincount(buckets[grades[rows] == grade], minlength=dimension)
         found = np.flatnonzero(observed)
         statistic[found] += 2 * observed[found] * np.log(observed[found] / (seen[found] * np.mean(grades == grade)))
-    excess = np.maximum(0, statistic - 3 * top_grade)
-    return excess / (excess + 50)
+    excess = np.maximum(0, statistic - top_grade * max(3, np.log1p(len(grades)) / 2))
+    return excess / (excess + 1 + len(grades) / 100)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
