@@ -4,7 +4,8 @@ The distinct words of a batch of texts lie in one flat array of symbols. A round
 pair, by binary search over the sorted pair keys, and merges it in all words at once. Nothing is shuffled, and a
 task holds only the vocabulary and a few megabytes of text.
 
-A null text is empty and has no tokens. The spelling of a special token inside a text is that token.
+A null text is empty and has no tokens. The spelling of a special token inside a text is that token. What is a letter
+or a number follows the Unicode version of the `regex` package.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -26,6 +28,8 @@ from millrace.llm.text import text_of
 
 # How byte-level tokenizers cut a text into words; no merge crosses two of them.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Stretches that are plainly one word, and so need not go through Python.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = np.array([*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3], dtype=np.uint8)
 _NO_MERGE = np.iinfo(np.int32).max
@@ -98,7 +102,7 @@ class Vocabulary:
         """The ids of each text. A stretch or word that occurs many times is worked on once."""
         stretches = _cut_at_spaces(texts)
         distinct_stretches = stretches.values.dictionary_encode()
-        words = self._split(distinct_stretches.dictionary.to_pylist())
+        words = self._split(distinct_stretches.dictionary)
         distinct_words = words.values.dictionary_encode()
         by_word = self._word_ids(distinct_words.dictionary).take(distinct_words.indices)
         by_stretch = _concatenate(by_word, words.offsets).take(distinct_stretches.indices)
@@ -112,7 +116,7 @@ class Vocabulary:
         spelt = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(known).fill_null(b"")), b"")
         return pa.array([data.decode(errors="replace") for data in spelt.to_pylist()], pa.string())
 
-    def _split(self, stretches: list[str]) -> pa.ListArray:
+    def _split(self, stretches: pa.Array) -> pa.ListArray:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
 
@@ -120,14 +124,15 @@ class Vocabulary:
             parts = special.split(stretch)
             return [word for at, part in enumerate(parts) for word in ([part] if at % 2 else _WORDS.findall(part))]
 
-        split = around_special_tokens if special.search("".join(stretches)) else _WORDS.findall
-        return pa.array(list(map(split, stretches)), pa.list_(pa.string()))
+        if any(token.encode() in _bytes_of(stretches)[0].tobytes() for token in self.special_ids):
+            return pa.array(list(map(around_special_tokens, stretches.to_pylist())), pa.list_(pa.string()))
+        others = pc.indices_nonzero(pc.invert(pc.match_substring_regex(stretches, _ONE_WORD))).to_numpy()
+        whole = pa.ListArray.from_arrays(np.arange(len(stretches) + 1), stretches)
+        return _replaced(whole, others, list(map(_WORDS.findall, stretches.take(others).to_numpy(False))))
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        special = pc.index_in(words, pa.array(self.special_ids, pa.string())).fill_null(-1).to_numpy()
-        fixed = pa.array([[number] for number in self.special_ids.values()], pa.list_(pa.int32()))
-        choices = pa.concat_arrays([fixed, self._merge(words)])
-        return choices.take(np.where(special >= 0, special, len(fixed) + np.arange(len(words))))
+        special = pc.indices_nonzero(pc.is_in(words, pa.array(self.special_ids, pa.string()))).to_numpy()
+        return _replaced(self._merge(words), special, [[self.special_ids[words[at].as_py()]] for at in special])
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
         """Merge rounds over all words together. A word leaves the arrays when it has no pair left to merge."""
@@ -163,9 +168,10 @@ class Vocabulary:
         """The merge rank of the pair that starts at each given position."""
         after = np.minimum(at + 1, len(symbols) - 1)
         keys = symbols[at].astype(np.int64) << 32 | symbols[after]
-        found = np.searchsorted(self.pair_keys, keys)
-        is_merge = (self.pair_keys[found] == keys) & (after > at) & (owners[at] == owners[after])
-        return np.where(is_merge, self.pair_ranks[found], _NO_MERGE)
+        numbers, pairs = pd.factorize(keys)
+        found = np.searchsorted(self.pair_keys, pairs)
+        ranks = np.where(self.pair_keys[found] == pairs, self.pair_ranks[found], _NO_MERGE)
+        return np.where((after > at) & (owners[at] == owners[after]), ranks[numbers], _NO_MERGE)
 
 
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
@@ -199,6 +205,12 @@ def _concatenate(lists: pa.ListArray, groups: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(groups), lists.values)
 
 
+def _replaced(lists: pa.ListArray, positions: np.ndarray, replacements: list[list]) -> pa.ListArray:
+    sources = np.arange(len(lists))
+    sources[positions] = len(lists) + np.arange(len(positions))
+    return pa.concat_arrays([lists, pa.array(replacements, lists.type)]).take(sources)
+
+
 def _byte_alphabet() -> list[str]:
     """How vocabulary files spell each byte: visible Latin-1 characters as themselves, the rest from U+0100 on."""
     stand_ins = map(chr, range(256, 512))
