@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +34,13 @@ def personal_data(text: Column | str, model: SemiCrf) -> Column:
 
 
 def redact(documents: DataFrame, model: SemiCrf) -> DataFrame:
-    """Replace each span of `text` by its kind, as in `<EMAIL>`. Spans that overlap become one, named after the first."""
+    """Replace each span of `text` by its kind, as in `<EMAIL>`. Overlapping spans take the kind of the first."""
     redacted = map_values(text_of("text"), partial(redact_text, model=model), "string")
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
 def fit_on_corpus(
-    documents: DataFrame, max_lines: int = 2_000, max_line_chars: int = 1_000, n_made_up: int = 4_000
+    documents: DataFrame, max_lines: int = 2_000, max_line_chars: int = 1_000, n_made_up: int = 5_000
 ) -> SemiCrf:
     """Fit a model without annotations, from made-up values set into a sample of (`doc_id`, `text`).
 
@@ -58,7 +59,7 @@ def fit_on_examples(lines: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
 
 
 def find_spans(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
-    """The spans of one text. The model's are left out where they lie inside a pattern's or overlap one of their kind."""
+    """The spans of one text. The model adds none that lies inside a pattern's or overlaps one of its kind."""
     spans = []
     for offset, line in anchored_lines(text):
         kinds_at = bytearray(len(line))
@@ -92,7 +93,8 @@ def _examples(line: str, spans: Sequence[Span]) -> Iterator[tuple[list[Step], li
             for last, (firsts, _) in enumerate(lattice)
             for first in firsts
         }
-        inside = sorted((start, end, kind) for kind, start, end in spans if start < tokens[-1].end and end > tokens[0].start)
-        are_apart = all(earlier[1] <= later[0] for earlier, later in zip(inside, inside[1:], strict=False))
+        first, beyond = tokens[0].start, tokens[-1].end
+        inside = sorted((start, end, kind) for kind, start, end in spans if start < beyond and end > first)
+        are_apart = all(earlier[1] <= later[0] for earlier, later in pairwise(inside))
         if are_apart and all((start, end) in candidates for start, end, _ in inside):
             yield lattice, [(*candidates[start, end], KINDS.index(kind) + 1) for start, end, kind in inside]

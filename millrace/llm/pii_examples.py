@@ -20,12 +20,20 @@ _PLAIN_FORMS = {
     "email": ("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.net", "{w} [at] {w} [dot] com", "{w}(at){w}.de"),
     "ip": ("{b}.{b}.{b}.{b}", "2001:db8:{x4}:{x4}:{x4}:{x4}:{x4}:{x4}", "fe80::{x4}:{x4}:{x4}:{x4}"),
     "card": ("4##############", "5### #### #### ###", "4###-####-####-###", "37## ###### ####"),
-    "phone": ("+1 (###) ###-####", "+## ### ### ####", "+33 # ## ## ## ##", "+###########", "(###) ###-####", "###-###-####"),
+    "phone": (
+        "+1 (###) ###-####", "+## ### ### ####", "+33 # ## ## ## ##", "+###########", "(###) ###-####", "###-###-####",
+    ),
     "name": ("{G} {W}",),
-    "address": ("{n} {W} Street", "{n} {W} Road", "{n} {W} {W} Avenue", "{n} {W} Lane", "{W}straße {n}", "{W}weg {n}", "Calle {W} {n}", "{n} rue {W}", "{n} rue de la {W}"),
+    "address": (
+        "{n} {W} Street", "{n} {W} Road", "{n} {W} {W} Avenue", "{n} {W} Lane",
+        "{W}straße {n}", "{W}weg {n}", "Calle {W} {n}", "{n} rue {W}", "{n} rue de la {W}",
+    ),
     "secret": ("AKIA{u15}#", "ghp_{m35}#", "sk-{m31}#"),
     "national_id": ("###-##-####",),
-    "iban": ("DE00##################", "DE00 #### #### #### #### ##", "ES00 #### #### #### #### ####", "GB00{u4}##############"),
+    "iban": (
+        "DE00##################", "DE00 #### #### #### #### ##", "ES00 #### #### #### #### ####",
+        "GB00{u4}##############",
+    ),
 }
 # Values of these forms are personal data only after a cue.
 _CUED_FORMS = {
@@ -36,24 +44,37 @@ _CUED_FORMS = {
 }
 _CUES = {
     "email": ("email: ", "write to "),
-    "ip": ("from ", "host "),
+    "ip": ("server ", "host "),
     "card": ("card ", "card number "),
     "phone": ("call ", "call me at ", "phone: ", "phone number is ", "Tel. ", "Telefon ", "teléfono ", "mobile "),
-    "name": ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "my name is ", "Dear ", "Herr ", "Frau ", "Sr. ", "Sra. ", "Madame ", "Monsieur "),
+    "name": (
+        "Mr. ", "Mrs. ", "Ms. ", "Dr. ", "my name is ", "Dear ", "Herr ", "Frau ", "Sr. ", "Sra. ", "Madame ",
+        "Monsieur ",
+    ),
     "address": ("lives at ", "address: "),
-    "secret": ("password=", "password: ", "password is ", 'token = "', "token=", "api_key=", 'api_key = "', "secret: ", 'secret = "', "Bearer "),
+    "secret": (
+        "password=", "password: ", "password is ", 'token = "', "token=", "api_key=", 'api_key = "', "secret: ",
+        'secret = "', "Bearer ",
+    ),
     "national_id": ("SSN ", "SSN: ", "passport ", "passport number ", "DNI "),
     "iban": ("IBAN ", "account "),
 }
-# Numbers and capitalised words that are not personal data.
-_HARMLESS_FORMS = (
-    "{W}", "{W}", "{W} {W}", "{W} {W} {W}", "the {W} {W}, {W} #.#.", "{W} of {W}", "{u3} {W} {W} {W}", "{u2} {u2}-{u2} #.#.",
-    "{n}", "{n} {w}", "{W} {n}", "{n} {W}", "in 19##", "20##-0#-1#", "1#/0#/20##", "1#:3#", "19##-20##", "({n})", "[{n}]",
-    "version #.", "version #.#.#", "v#.##", "$###.##", "##,###", "##.#%", "{n} {n} {n} {n}", "3##.###.{b}.9##",
-    "order ########", "################", "ISBN 978-#-###-#####-#", "commit {x40}", "{w}={n}", "{w}#", "{w}.com/{w}/{n}",
+# Capitalised words and numbers that are not personal data.
+_HARMLESS_TITLES = (
+    "{W}", "{W} {W}", "{W} {W} {W}", "the {W} {W}, {W} #.#.", "{W} of {W}", "{u3} {W} {W} {W}", "{u2} {u2}-{u2} #.#.",
+)
+_HARMLESS_NUMBERS = (
+    "{n}", "{n} {w}", "{W} {n}", "{n} {W}", "({n})", "[{n}]", "{n} {n} {n} {n}", "$###.##", "##,###", "##.#%",
+    "in 19##", "20##-0#-1#", "1#/0#/20##", "1#:3#", "19##-20##", "version #.", "version #.#.#", "v#.##",
+    "order ########", "ISBN 978-#-###-#####-#", "commit {x40}", "{w}={n}", "{w}#", "{w}.com/{w}/{n}",
+)
+_NEAR_MISSES = (
+    "3##.###.{b}.9##", "################", *(f"{form}#" for form in _PLAIN_FORMS["card"]),
     *(form for forms in _CUED_FORMS.values() for form in forms),
 )
-_ALPHABETS = {"x": "0123456789abcdef", "u": string.ascii_uppercase + "234567", "m": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "x": "0123456789abcdef", "u": string.ascii_uppercase + "234567", "m": string.ascii_letters + string.digits
+}
 _PLACEHOLDER = re.compile(r"#|\{(\w)(\d*)\}")
 _CONTEXT_WORDS = 6
 
@@ -76,7 +97,7 @@ def labelled_lines(corpus_lines: Sequence[str], n_made_up: int) -> Iterator[tupl
         at = random.randrange(len(prose) + 1)
         before = " ".join([*prose[max(0, at - random.randint(0, _CONTEXT_WORDS)) : at], ""])
         after = " ".join([random.choice(("", "", "", ".", ",")), *prose[at : at + random.randint(0, _CONTEXT_WORDS)]])
-        if random.random() < 0.45:
+        if random.random() < 0.55:
             line = before + _harmless(random) + after
             yield line, pattern_spans(line)
             continue
@@ -90,7 +111,7 @@ def labelled_lines(corpus_lines: Sequence[str], n_made_up: int) -> Iterator[tupl
 def _harmless(random: Random) -> str:
     if random.random() < 0.03:
         return " ".join([_filled("{W}", random)] * random.randint(2, 9))
-    return _filled(random.choice(_HARMLESS_FORMS), random)
+    return _filled(random.choice(random.choice((_HARMLESS_TITLES, _HARMLESS_NUMBERS, _NEAR_MISSES))), random)
 
 
 def _filled(form: str, random: Random) -> str:

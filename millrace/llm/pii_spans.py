@@ -25,6 +25,8 @@ GIVEN_NAMES = frozenset(
     "Camille Catherine Claire François Jacques Jean Julie Louis Marie Michel Nathalie Philippe Pierre Sophie".split()
 )
 STREET_WORDS = tuple("street road avenue lane drive straße strasse weg platz calle avenida plaza rue boulevard".split())
+# Words that only link a cue to its value, as in "call me at".
+_LINKING_WORDS = frozenset("is at me to number".split())
 
 # Each pattern is written so that a failed attempt skips all starts that must fail too, which keeps the search linear.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -36,7 +38,8 @@ _NOT_DIGITS = re.compile("[^0-9]+")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 # A token is a run of word characters with the punctuation and spelt-out signs inside it, or one other sign.
-_TOKEN = re.compile(r"\(\d+\)|\+?\w++(?:(?:[-.@_%+'/]|(?<=[0-9a-f])::?(?=[0-9a-f]{1,4}\b(?![-.]\w))| ?[\[(](?:at|dot)[\])] ?)\w++)*+|\S")
+_JOINT = r"[-.@_%+'/]|(?<=[0-9a-f])::?(?=[0-9a-f]{1,4}\b(?![-.]\w))| ?[\[(](?:at|dot)[\])] ?"
+_TOKEN = re.compile(rf"\(\d++\)|\+?\w++(?:(?:{_JOINT})\w++)*+|\S")
 # What every entity shows at one of its ends: a digit, an at sign, or a capitalised word that opens no sentence.
 _ANCHOR = re.compile(
     r"[0-9@\[(A-ZÀ-Þ]"
@@ -151,7 +154,8 @@ def _features(line: str, tokens: Sequence[Token], start: int, end: int) -> tuple
         shape = "".join(sorted(set(shape)))
     before = tokens[start - 1].text if start else "^"
     after = tokens[end].text if end < len(tokens) else "$"
-    cues = ["", "", *(token.text.lower() for token in tokens[max(0, start - 4) : start] if token.text[0].isalnum())]
+    earlier = (token.text.lower() for token in tokens[max(0, start - 4) : start])
+    cues = ["", "", *(word for word in earlier if word[0].isalnum() and word not in _LINKING_WORDS)]
     has_street = any(word.endswith(STREET_WORDS) for word in words)
     return (
         "",
