@@ -23,7 +23,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def filter_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likely to be clean. The model learns from the unfiltered corpus, which has all grades."""
+    """Keep the documents likely to be clean. The model learns from the unfiltered corpus, which has all grades."""
     return quality_classifier.keep_best(docs, jobs.fit_grader(spark, sf_dir))
 
 
