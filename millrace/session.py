@@ -14,6 +14,8 @@ _OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a table that is split by month without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The JVM only interprets longer methods, so stages that wide run faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One report generates more classes than the default 100, so repeated plans would be compiled again.
@@ -26,3 +28,8 @@ _OPTIONS = {
 def build_session(name: str = "millrace", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, sizes and `spark.checkpoint.dir` come from `spark-submit`."""
     return SparkSession.builder.appName(name).config(map={**_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

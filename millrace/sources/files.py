@@ -19,6 +19,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._storage.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether this folder has an entry of that name."""
+        return self._storage.exists(self._as_path(self._path, name))
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self.exists():

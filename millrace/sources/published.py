@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -38,6 +38,10 @@ def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return scratch_folder(spark, job) if output is None else f"{os.fspath(output).rstrip('/')}/{job}"
 
 
+def _release_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Publication:
     """A folder of releases."""
 
@@ -45,11 +49,17 @@ class Publication:
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
         self._releases = Folder(spark, f"{self.path}/releases")
+        self._last_seen = 0
 
     def current(self) -> Release:
-        """The release in force; number 0 before the first."""
-        names = self._releases.names()
-        return Release(**json.loads(self._releases.read_text(names[-1]))) if names else Release()
+        """The release in force; number 0 before the first. Releases are listed once, and then only followed."""
+        if not self._last_seen and (names := self._releases.names()):
+            self._last_seen = int(names[-1].removesuffix(".json"))
+        while self._releases.has(_release_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if not self._last_seen:
+            return Release()
+        return Release(**json.loads(self._releases.read_text(_release_file(self._last_seen))))
 
     def locations(self) -> dict[str, str]:
         """The path of each part in force."""
@@ -69,7 +79,7 @@ class Publication:
         """Put `parts` in force. Fails if another run has published since `after` was read."""
         relative = {name: path.removeprefix(f"{self.path}/") for name, path in parts.items()}
         release = Release(after.number + 1, relative, facts)
-        self._releases.create_text(f"{release.number:010d}.json", json.dumps(asdict(release), default=str))
+        self._releases.create_text(_release_file(release.number), json.dumps(asdict(release), default=str))
 
 
 class PublishedTable(Publication):
@@ -85,28 +95,36 @@ class PublishedTable(Publication):
         paths = [f"{self.path}/{release.parts[name]}" for name in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, **facts: Any) -> None:
+    def replace(self, rows: DataFrame, part_name: Column | None = None, **facts: Any) -> None:
         """Replace the table, whatever columns it had, once the written files prove to have the new ones."""
         earlier, draft = self.current(), self.draft()
-        rows.write.parquet(draft)
-        written = self.spark.read.parquet(draft)
-        check_schema(self.path, written.schema, rows.schema)
-        self.release(earlier, {"all": draft}, schema=rows.schema.jsonValue(), rows=written.count(), **facts)
-
-    def put(self, name: str, rows: DataFrame, **facts: Any) -> None:
-        """Add a part, or replace the one with that name."""
+        parts, count = self._write(rows, draft, part_name), 0
+        if parts:
+            written = self.spark.read.parquet(*parts.values())
+            check_schema(self.path, written.schema, rows.schema)
+            count = written.count()
+        self.release(earlier, parts, schema=rows.schema.jsonValue(), rows=count, **facts)
+
+    def put(self, name: str, rows: DataFrame, instead_of: Collection[str] = (), **facts: Any) -> None:
+        """Add a part. It replaces the one with that name, and any others that are named."""
         earlier, draft = self._current_like(rows), self.draft()
         rows.write.parquet(draft)
-        self.release(earlier, earlier.parts | {name: draft}, schema=rows.schema.jsonValue(), **facts)
+        others = {part: folder for part, folder in earlier.parts.items() if part not in instead_of}
+        self.release(earlier, others | {name: draft}, schema=rows.schema.jsonValue(), **facts)
 
     def put_by(self, part_name: Column, rows: DataFrame, **facts: Any) -> list[str]:
         """Split `rows` into parts, such as months, put each, and give their names. Other parts stay."""
-        earlier, draft = self._current_like(rows), self.draft()
-        rows.withColumn(_PART, part_name).write.partitionBy(_PART).parquet(draft)
-        written = {name.removeprefix(f"{_PART}="): f"{draft}/{name}" for name in Folder(self.spark, draft).names()}
+        earlier, written = self._current_like(rows), self._write(rows, self.draft(), part_name)
         self.release(earlier, earlier.parts | written, schema=rows.schema.jsonValue(), **facts)
         return list(written)
 
+    def _write(self, rows: DataFrame, draft: str, part_name: Column | None) -> dict[str, str]:
+        if part_name is None:
+            rows.write.parquet(draft)
+            return {"all": draft}
+        rows.withColumn(_PART, part_name).write.partitionBy(_PART).parquet(draft)
+        return {name.removeprefix(f"{_PART}="): f"{draft}/{name}" for name in Folder(self.spark, draft).names()}
+
     def _current_like(self, rows: DataFrame) -> Release:
         release = self.current()
         if release.parts:

@@ -9,11 +9,13 @@ from collections.abc import Iterator
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
     IntegralType,
+    LongType,
     NumericType,
     StringType,
     StructField,
@@ -123,11 +125,19 @@ SCHEMAS = {
     "masters": _row(
         **_all(TEXT, "tabla codigo name1 mcod2 sortl regio"), textos=_list(atwrt=TEXT, spras=TEXT, texto=TEXT)
     ),
+    # The factories' lines: the material type that each makes, its m³ a day, and whether it is in service.
+    "production_lines": _row(linea=LongType(), mtart=TEXT, m3_dia=UNITS, activa=BooleanType()),
+    # Batch dates and batch stock as tables of their own, for replicas whose batches are too many for lists.
+    "mcha": _row(**_all(TEXT, "matnr werks charg"), ersda=DAY),
+    "mch1": _row(matnr=TEXT, charg=TEXT, ersda=DAY),
+    "mchb": _row(**_all(TEXT, "matnr werks lgort charg"), **_all(UNITS, "clabs cumlm cinsm ceinm cspem cretm")),
     # From accounting, for the provision valuation only: unit costs by period, and the provision booked.
     "ledger_costs": _row(matnr=TEXT, periodo=DAY, costo_unitario=AMOUNT),
     "booked_provision": _row(periodo=DAY, werks=TEXT, motivo=TEXT, importe=AMOUNT),
 }
 
+BATCH_TABLES = ("mcha", "mch1", "mchb")
+
 _TEXT_OR_NUMBER = (StringType, NumericType)
 _ANY_DAY = (*_TEXT_OR_NUMBER, DateType, TimestampType, TimestampNTZType)
 
@@ -140,6 +150,7 @@ _ALSO_ACCEPTED = {
     "export_lines.inic_pl_transporte": _ANY_DAY,
     "export_lines.fecha_embarque_comprometida": _ANY_DAY,
     "export_lines.fecha_embarque_minus_10_dias": _ANY_DAY,
+    "production_lines.linea": _TEXT_OR_NUMBER,
     "vttk.erdat": _ANY_DAY,
     "customs.calmonth": _TEXT_OR_NUMBER,
     "customs.cantidad": _TEXT_OR_NUMBER,

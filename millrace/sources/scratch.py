@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import is_local
 from millrace.sources.files import Folder
 
 
@@ -13,7 +16,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     return Folder(spark, shared).temporary_child(f"millrace-{purpose}")
@@ -28,3 +31,12 @@ def staged(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(frame.sparkSession, 'stage')}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for a while. The lineage stays, so what a lost one held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

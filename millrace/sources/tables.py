@@ -59,6 +59,18 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, D
     return dict(zip(names, results, strict=True))
 
 
+def available(spark: SparkSession, source: Source, *names: str) -> list[str]:
+    """Those of some optional tables that the source has."""
+    locations = source if isinstance(source, Mapping) else folder_locations(source)
+
+    def exists(location: Location) -> bool:
+        if isinstance(location, DataFrame) or os.fspath(location).startswith(_CATALOG_PREFIX):
+            return True
+        return Folder(spark, os.fspath(location)).exists()
+
+    return [name for name in names if name in locations and exists(locations[name])]
+
+
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table's Parquet files as they arrive, reading them with the declared schema."""
     location = _location(source, name)

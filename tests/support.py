@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.sources.schemas import SCHEMAS
@@ -72,6 +73,38 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_in_a_step(frame: DataFrame) -> int:
+    """Run a frame, and give the largest number of rows that any operator of its plan put out."""
+    frame.collect()
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        rows, children = node.metrics().get("numOutputRows"), node.children()
+        below = (most(children.apply(at)) for at in range(children.size()))
+        return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+    return most(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def written_frames() -> Iterator[list[tuple[str | None, DataFrame]]]:
+    """Collect every frame that is staged or published meanwhile, with the description of the job that wrote it."""
+    frames = []
+
+    def spied(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            frames.append((writer._spark.sparkContext.getLocalProperty("spark.job.description"), writer._df))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    with patch.multiple(DataFrameWriter, parquet=spied(DataFrameWriter.parquet), save=spied(DataFrameWriter.save)):
+        yield frames
+
+
 def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names types, and the rows of a DuckDB query over a replica."""
     with duckdb.connect() as connection:

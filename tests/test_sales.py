@@ -10,37 +10,10 @@ import pytest
 from millrace.plans.sales.lines import line_measures
 from millrace.plans.sales.orders import order_deadlines
 from millrace.plans.sales.report import domestic_sales_report
-from millrace.settings import DEFAULTS, Bucket, Centre, Places, Settings, Zone
+from millrace.settings import Bucket, Centre, Places, Settings, Zone
+from tests.cases import KEY_ACCOUNT, MARCH, TODAY, Orders
 from tests.support import by_key, stated_rows, write_tables
 
-TODAY = DEFAULTS.run_date
-MARCH = date(2026, 3, 1)
-KEY_ACCOUNT = DEFAULTS.key_accounts[0]
-
-
-class Orders:
-    """Collects orders, each named after the case it shows."""
-
-    def __init__(self) -> None:
-        self.tables = {"vbak": [], "vbap": [], "vbfa": [], "likp_vbrk": []}
-
-    def add(self, name, quantities=(10,), material="PLAIN", payer="OTHER", issued=None, delivered=None, **header):
-        roles = {"RE": payer, "WE": "CAPITAL"}
-        partners = [{"posnr": "000000", "parvw": role, "kunnr": customer} for role, customer in roles.items()]
-        self.tables["vbak"].append(
-            {"vbeln": name, "auart": "ZPN", "vkorg": "CL11", "erdat": MARCH, "vbpa": partners, **header}
-        )
-        for number, quantity in enumerate(quantities, start=1):
-            line = {"matnr": material, "kwmeng": Decimal(quantity), "vrkme": "ST", "netwr": Decimal("2864.88")}
-            self.tables["vbap"].append({"vbeln": name, "posnr": str(number), **line})
-        if issued:
-            items = [{"posnr": "1", "lfimg": Decimal(delivered or quantities[0])}]
-            for kind, fields in (("J", {"wadat_ist": issued, "lips": items}), ("M", {"fkdat": issued})):
-                self.tables["likp_vbrk"].append({"vbeln": name + kind, "vbtyp": kind, "erdat": MARCH, **fields})
-                self.tables["vbfa"].append(
-                    {"vbelv": name, "posnv": "1", "vbeln": name + kind, "posnn": "1", "vbtyp_n": kind}
-                )
-
 
 @pytest.fixture(scope="module")
 def replica(tmp_path_factory):
