@@ -10,13 +10,11 @@ from millrace.functions.dates import days_between
 from millrace.functions.lists import entry_count, matching
 from millrace.functions.numbers import or_zero
 from millrace.functions.text import document_key
-from millrace.operators.flow import DELIVERY, INVOICE, ORDER, RETURN_TYPES, edges_to, goods_issue_date
+from millrace.operators.flow import DELIVERY, INVOICE, ORDER, RETURN_TYPES, confirmed_issue_date, edges_to
 from millrace.operators.joins import attach, restrict
 from millrace.operators.orders import BILL_TO, partner
 from millrace.operators.transports import loads
 
-_MOVEMENT_COMPLETE = "C"
-
 # The national tax document that each kind of ERP document has. The folio table also holds foreign ones.
 _FOLIO_TYPES = {DELIVERY: "GDE", INVOICE: "FAE"}
 _FOLIO_PREFIX = "FE:"
@@ -27,11 +25,6 @@ def documents_of(documents: DataFrame, *kinds: str) -> DataFrame:
     return documents.where(F.col("vbtyp").isin(*kinds))
 
 
-def confirmed_issue_date() -> Column:
-    """The day the goods really left. Until the movement is complete the field may hold a planned day."""
-    return F.when(F.col("wbstk") == _MOVEMENT_COMPLETE, goods_issue_date())
-
-
 def match_folios(documents: DataFrame) -> DataFrame:
     """Each delivery's and invoice's tax folio, and whether an invoice quotes one of its own folios."""
     folios, quoted = F.col("own_folios"), F.col("quoted")

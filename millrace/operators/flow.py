@@ -17,6 +17,7 @@ ORDER, DELIVERY, INVOICE, CREDIT, CANCELLATION = "C", "J", "M", "O", "N"
 CREDIT_NOTE_TYPES = ("ZNC",)
 RETURN_TYPES = ("ZDEV", "ZDV1")
 
+_MOVEMENT_COMPLETE = "C"
 _BILLING_FLAGS = {"factura": "facturado", "nota_credito": "tiene_nota_credito", "devolucion": "tiene_devolucion"}
 
 
@@ -30,11 +31,17 @@ def goods_issue_date() -> Column:
     return F.when(F.col("wadat_ist") != day(NO_DATE), F.col("wadat_ist"))
 
 
-def later_documents(edges: DataFrame, documents: DataFrame) -> DataFrame:
-    """The edges with the document and delivery item they lead to. Edges to unknown documents are dropped."""
-    fields = documents.select("vbeln", "erdat", "wadat_ist", "fkart", "fkdat", paged("lips", "posnr").alias("items"))
+def confirmed_issue_date() -> Column:
+    """The day the goods really left. Until the movement is complete the field may hold a planned day."""
+    return F.when(F.col("wbstk") == _MOVEMENT_COMPLETE, goods_issue_date())
+
+
+def later_documents(edges: DataFrame, documents: DataFrame, how: str = "inner") -> DataFrame:
+    """The edges with the document and delivery item they lead to. A `left` join keeps those to unknown documents."""
+    items = paged("lips", "posnr").alias("items")
+    fields = documents.select("vbeln", "vbtyp", "erdat", "wadat_ist", "wbstk", "fkart", "fkdat", items)
     delivered = paged_value("items", "lfimg", "posnr", F.col("posnn"))
-    return attach(edges, fields, "vbeln", how="inner").withColumn("lfimg", delivered)
+    return attach(edges, fields, "vbeln", how=how).withColumn("lfimg", delivered)
 
 
 def with_roll_up(lines: DataFrame, later: DataFrame, *measures: Column) -> DataFrame:

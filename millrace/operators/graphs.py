@@ -9,11 +9,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.concurrency import run_together
 from millrace.operators.joins import attach, restrict, stack
 from millrace.operators.kernels import LINKS_PER_FOREST, local_forests
 from millrace.sources.scratch import staged
 
+_PLAIN_PASSES = 4
+
 
 def node(kind: str, name: Column | str) -> Column:
     """A node's label: a one-letter kind, which keeps equal numbers of different things apart, and its name."""
@@ -76,29 +77,35 @@ def follow_leaders(steps: Sequence[DataFrame]) -> DataFrame:
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every other `target` that each `origin` reaches over directed (`origin`, `target`) edges, in fewest `hops`.
 
-    With all paths of up to n hops known, one join with the walks of exactly n hops gives those of up to 2n.
-    An origin with nothing at the new limit is complete and takes no further part, and most are complete
-    after the first pass.
+    Each pass continues only the paths that the last one found or shortened, so edges that no origin reaches are
+    never joined to each other. If paths are still growing after a few passes, shortcuts of doubling length are laid
+    along the nodes with a single way on. A node has one shortcut of each length, so they cannot multiply.
     """
-    edges = edges.where(F.col("origin") != F.col("target"))
-    known = restrict(edges, origins, "origin").withColumn("hops", F.lit(1).cast("long"))
-    walks, length, reported = edges, 1, 0
-    pieces = []
-    while True:
-        further = _extended(known, walks).withColumn("hops", F.col("hops") + length)
-        paths = stack([known, further]).groupBy("origin", "target").agg(F.min("hops").alias("hops"))
-        paths, walks = run_together(
-            edges.sparkSession, [partial(staged, paths), partial(staged, _extended(walks, walks).distinct())]
-        )
-        pieces.append(paths.where(F.col("hops") > reported))
-        reported = length = 2 * length
-        at_limit = paths.where(F.col("hops") == length).select("origin")
-        if at_limit.isEmpty():
-            return stack(pieces)
-        known = restrict(paths, at_limit.distinct(), "origin")
-
-
-def _extended(paths: DataFrame, walks: DataFrame) -> DataFrame:
-    """Each path continued by each walk from its end. A way back to the start is never part of a shortest path."""
-    joined = attach(paths, walks.withColumnRenamed("target", "_beyond"), origin="target", how="inner")
-    return joined.withColumn("target", F.col("_beyond")).drop("_beyond").where(F.col("origin") != F.col("target"))
+    links = edges.where(F.col("origin") != F.col("target")).withColumn("hops", F.lit(1).cast("long"))
+    shortcuts = restrict(links, links.groupBy("origin").count().where("count = 1").drop("count"), "origin")
+    found = [staged(restrict(links, origins, "origin"))]
+    for passes in count(1):
+        further = _shortest(_extended(found[-1], links))
+        known = _shortest(restrict(stack(found), found[-1].select("origin").distinct(), "origin"))
+        compared = attach(further, known.withColumnRenamed("hops", "_known"), "origin", "target")
+        frontier = staged(compared.where(F.isnull("_known") | (F.col("hops") < F.col("_known"))).drop("_known"))
+        if frontier.isEmpty():
+            return _shortest(stack(found))
+        found.append(frontier)
+        if passes >= _PLAIN_PASSES:
+            shortcuts = staged(_extended(shortcuts, shortcuts))
+            links = links.unionByName(shortcuts)
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("origin", "target").agg(F.min("hops").alias("hops"))
+
+
+def _extended(paths: DataFrame, links: DataFrame) -> DataFrame:
+    """Each path continued by each link from its end. A way back to the start is never part of a shortest path."""
+    onward = links.withColumnsRenamed({"target": "_beyond", "hops": "_more"})
+    return (
+        attach(paths, onward, origin="target", how="inner")
+        .select("origin", F.col("_beyond").alias("target"), (F.col("hops") + F.col("_more")).alias("hops"))
+        .where(F.col("origin") != F.col("target"))
+    )

@@ -8,9 +8,11 @@ WITH RECURSIVE reach(id_documento, posicion, documento, item) AS (
     FROM reach
     WHERE (documento, item) <> (id_documento, posicion)
       AND EXISTS (FROM vbfa WHERE vbeln = documento AND posnn = item AND vbtyp_n = 'M')
+      AND documento NOT IN (SELECT vbeln FROM likp_vbrk WHERE fkart IN ('ZNC', 'ZDEV', 'ZDV1'))
 )
 SELECT id_documento, posicion,
-       count(*) FILTER (cancelled) AS facturas_anuladas, count(*) FILTER (NOT cancelled) AS facturas_vigentes
+       count(DISTINCT documento) FILTER (cancelled) AS facturas_anuladas,
+       count(DISTINCT documento) FILTER (NOT cancelled) AS facturas_vigentes
 FROM invoices
 GROUP BY id_documento, posicion
 HAVING bool_or(cancelled)

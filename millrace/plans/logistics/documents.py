@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.billing import (
-    billing_delays,
+from millrace.operators.billing import billing_delays, documents_of, match_folios, returned_invoices
+from millrace.operators.flow import (
+    CANCELLATION,
+    CREDIT_NOTE_TYPES,
+    DELIVERY,
+    INVOICE,
+    RETURN_TYPES,
     confirmed_issue_date,
-    documents_of,
-    match_folios,
-    returned_invoices,
+    edges_to,
+    goods_issue_date,
 )
-from millrace.operators.flow import CANCELLATION, DELIVERY, INVOICE, edges_to, goods_issue_date
 from millrace.operators.graphs import shortest_paths
 from millrace.operators.joins import attach
+from millrace.operators.orders import LINE_KEY
 from millrace.sources.tables import Source, read_table, read_tables
 
 
@@ -61,16 +65,20 @@ def cancelled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines with a cancelled invoice, and how many of their invoices still stand after all renewals.
 
     The sales report counts a line as billed once it has any invoice. A line with `facturas_vigentes` 0 is
-    billed there although nothing is owed for it.
+    billed there although nothing is owed for it. Credit notes and returns are not invoices, even where the flow
+    types them so, and an invoice counts once however many of its items bill the line.
     """
-    tables = read_tables(spark, source, "vbap", "vbfa")
+    tables = read_tables(spark, source, "vbap", "vbfa", "likp_vbrk")
     vbfa = tables["vbfa"]
     billing = shortest_paths(_edges(edges_to(vbfa, INVOICE, CANCELLATION)), _order_items(tables["vbap"]))
-    invoices = _edges(edges_to(vbfa, INVOICE)).select("target").distinct()
+    notes = tables["likp_vbrk"].where(F.col("fkart").isin(*CREDIT_NOTE_TYPES, *RETURN_TYPES)).select("vbeln")
+    invoices = _edges(attach(edges_to(vbfa, INVOICE), notes, "vbeln", how="left_anti")).select("target").distinct()
     cancelled = _edges(edges_to(vbfa, CANCELLATION)).select(F.col("origin").alias("target"), F.lit(True).alias("void"))
     return (
         attach(billing, invoices.join(cancelled.distinct(), "target", "left"), "target", how="inner")
-        .groupBy(*_line_key())
+        .select(*_line_key(), "target.documento", "void")
+        .distinct()
+        .groupBy(*LINE_KEY)
         .agg(F.count("void").alias("facturas_anuladas"), F.count_if(F.isnull("void")).alias("facturas_vigentes"))
         .where(F.col("facturas_anuladas") > 0)
     )
