@@ -15,6 +15,7 @@ from millrace.operators.orders import CREDIT_BLOCKED
 from millrace.operators.transports import ERP_LINE_KEY
 from millrace.operators.units import NO_CONVERSION, base_units_per, unit_ratios, with_export_volume
 from millrace.settings import Settings
+from millrace.sources.schemas import SCHEMAS
 
 EXPORT_KEY = ["documento_de_ventas", "posicion_ped_venta"]
 
@@ -38,7 +39,10 @@ def erp_line_key(export_lines: DataFrame) -> list[Column]:
 
 
 def current_lines(export_lines: DataFrame, settings: Settings) -> DataFrame:
-    """The lines committed in the last months or later, typed. The input row is kept whole as `original`."""
+    """The lines committed in the last months or later, typed. The input row is kept whole as `original`.
+
+    Rows have the same `identity` if they agree in all that the rules read, even where a key is null or repeated.
+    """
 
     def code_is(name: str, value: str) -> Column:
         return holds(clean_code(name) == value)
@@ -48,6 +52,7 @@ def current_lines(export_lines: DataFrame, settings: Settings) -> DataFrame:
     voyage = F.array(F.lit("SIN_BOOKING"), trimmed("nombre_de_nave"), as_text(export_lines, "inic_pl_transporte"))
     return export_lines.select(
         F.struct("*").alias("original"),
+        F.struct(*EXPORT_KEY, F.xxhash64(F.to_json(F.struct(*SCHEMAS["export_lines"].names)))).alias("identity"),
         *EXPORT_KEY,
         *erp_line_key(export_lines),
         as_day(export_lines, "fecha_embarque_comprometida").alias("fecha_comprometida"),
@@ -64,10 +69,9 @@ def current_lines(export_lines: DataFrame, settings: Settings) -> DataFrame:
     ).where(F.col("fecha_comprometida") >= F.add_months(day(settings.run_date), -settings.export_months))
 
 
-def of_export_orders(vbap: DataFrame, export_lines: DataFrame) -> DataFrame:
-    """The ERP's lines of the orders that have an export line, which are a small part of all."""
-    order, _ = erp_line_key(export_lines)
-    return restrict(vbap, export_lines.select(order).distinct(), vbeln=document_key("vbeln"))
+def of_export_orders(rows: DataFrame, order: str, lines: DataFrame) -> DataFrame:
+    """The rows of an ERP table whose `order` has one of these export lines. They are a small part of all."""
+    return restrict(rows, lines.select("vbeln").distinct(), vbeln=document_key(order))
 
 
 def with_order_line(lines: DataFrame, vbap: DataFrame) -> DataFrame:
@@ -90,14 +94,13 @@ def with_stage(lines: DataFrame) -> DataFrame:
     A credit block sets a rejection code as a side effect, so only a code on an unblocked line is a rejection.
     """
     reason, blocked = clean_text("vbap.abgru"), F.col("es_bloqueo_credito")
-    production, to_make = F.col("estado_pos_norm"), F.col("producir_m3")
-    made = F.when(production == "PEND", F.col("pedido_m3") - to_make)
+    made = F.when(F.col("estado_pos_norm") == "PEND", F.col("pedido_m3") - F.col("producir_m3"))
     stage = first_match(
         (reason.isNotNull() & ~blocked, REJECTED),
         (F.col("es_enviado"), SHIPPED),
         (F.col("tiene_booking"), BOOKED),
         (blocked, BLOCKED),
-        (production.isin("CUMP", "SOBR") | (to_make == 0), PRODUCED),
+        (is_produced(), PRODUCED),
         (made > 0, IN_PRODUCTION),
         (made <= 0, RECEIVED),
         otherwise=NO_STAGE,
@@ -105,35 +108,46 @@ def with_stage(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"motivo_rechazo_vbap": reason, "estado_posicion": stage})
 
 
+def is_produced() -> Column:
+    """Whether the factory has finished the line, whatever stage it has reached since."""
+    return holds(F.col("estado_pos_norm").isin("CUMP", "SOBR") | (F.col("producir_m3") == 0))
+
+
 def stage_is(*stages: str) -> Column:
     """Whether the line is in one of these stages."""
     return F.col("estado_posicion").isin(*stages)
 
 
-def with_recovered_volume(lines: DataFrame, mara: DataFrame) -> DataFrame:
-    """Add each line's volume and its origin. Blocked lines arrive with 0, so theirs comes from the ERP's line."""
+def with_recovered_volume(blocked_lines: DataFrame, mara: DataFrame) -> DataFrame:
+    """Add the volume of credit-blocked lines and its origin. They arrive with 0, so it comes from the ERP's line."""
     materials = with_export_volume(mara).select(
         "matnr", "meins", unit_ratios(), "m3_por_unidad_exacto", "metodo_conversion_m3"
     )
-    blocked, unit, recovered = F.col("es_bloqueo_credito"), F.col("vbap.vrkme"), F.col("_recovered")
+    unit = F.col("vbap.vrkme")
     ratio = F.coalesce(base_units_per(unit), F.when(unit == F.col("meins"), Fraction.of(1).stored()))
     base = Fraction.of(F.col("vbap.kwmeng")) * Fraction.stored_in("_ratio")
-    volume = base * Fraction.stored_in("m3_por_unidad_exacto")
     origin = first_match(
-        (~blocked, "ORIGINAL"),
-        (recovered.isNotNull(), F.col("metodo_conversion_m3")),
+        (F.isnotnull("cta_ped_m3_b"), F.col("metodo_conversion_m3")),
         (F.isnull("vbap"), "SIN_POSICION_VBAP"),
         otherwise=NO_CONVERSION,
     )
     return (
-        attach(lines, materials, matnr="vbap.matnr")
-        .withColumn("_ratio", F.when(blocked, ratio))
-        .withColumn("_recovered", volume.rounded())
-        .withColumns({"cta_ped_m3_b": F.when(blocked, recovered).otherwise(F.col("pedido_m3")), "origen_m3_b": origin})
-        .drop("_ratio", "_recovered", *materials.columns)
+        attach(blocked_lines, materials, matnr="vbap.matnr")
+        .withColumn("_ratio", ratio)
+        .withColumn("cta_ped_m3_b", (base * Fraction.stored_in("m3_por_unidad_exacto")).rounded())
+        .withColumn("origen_m3_b", origin)
+        .drop("_ratio", *materials.columns)
     )
 
 
+def with_volume(lines: DataFrame, mara: DataFrame) -> DataFrame:
+    """Add each line's volume and its origin. Only blocked lines meet the materials, so `lines` is read twice."""
+    blocked = F.col("es_bloqueo_credito")
+    as_ordered = {"cta_ped_m3_b": F.col("pedido_m3"), "origen_m3_b": F.lit("ORIGINAL")}
+    released = lines.where(~blocked).withColumns(as_ordered)
+    return released.unionByName(with_recovered_volume(lines.where(blocked), mara))
+
+
 def with_planning_compliance(lines: DataFrame, transports: DataFrame, settings: Settings) -> DataFrame:
     """Add each line's first sea transport, and whether and by how many days it missed its planning window."""
     opens, closes = F.col("fecha_ventana_min"), F.col("fecha_comprometida")

@@ -11,8 +11,9 @@ from millrace.functions.lists import first_of_each, matching
 from millrace.functions.numbers import MONEY, in_whole_units, or_zero, total
 from millrace.functions.text import as_text, clean_text, document_key, item_key, trimmed
 from millrace.operators.flow import DELIVERY, edges_to
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, restrict
 from millrace.settings import Settings
+from millrace.sources.scratch import staged
 
 ERP_LINE_KEY = ["vbeln", "posnr"]
 CONSOLIDATOR_COST = "ZE18"
@@ -61,10 +62,16 @@ def first_transports(vbfa: DataFrame, vttk: DataFrame) -> DataFrame:
 
 
 def reconcile_bookings(lines: DataFrame, vbfa: DataFrame, vttk: DataFrame) -> DataFrame:
-    """Compare the `booking` of lines, which have padded keys, with the bookings on their transports."""
+    """Compare the `booking` of lines, which have padded keys, with the bookings on their transports.
+
+    A delivery may have many lines and many bookings, so the two are never paired up.
+    """
+    lines = lines.withColumn("booking_norm", _booking("booking")).drop("booking")
     booked = loads(vttk, _booking("signi").alias("booking_norm")).where(F.isnotnull("booking_norm")).distinct()
-    carried = attach(line_deliveries(vbfa), booked, "entrega", how="inner").drop("entrega").distinct()
-    counts = carried.groupBy(*ERP_LINE_KEY).agg(F.count("*").alias("bookings_transporte"))
+    own = restrict(line_deliveries(vbfa), lines.select(*ERP_LINE_KEY).distinct(), *ERP_LINE_KEY).distinct()
+    deliveries = staged(attach(own, booked.groupBy("entrega").count(), "entrega", how="inner"))
+    noted = attach(deliveries, lines.select(*ERP_LINE_KEY, "booking_norm").distinct(), *ERP_LINE_KEY, how="inner")
+    agreeing = restrict(noted, booked, "entrega", "booking_norm").select(*ERP_LINE_KEY, "booking_norm").distinct()
     none_carried = F.isnull("bookings_transporte")
     verdict = first_match(
         (F.isnull("booking_norm"), F.when(none_carried, "SIN_BOOKING").otherwise("SOLO_TRANSPORTE")),
@@ -73,23 +80,52 @@ def reconcile_bookings(lines: DataFrame, vbfa: DataFrame, vttk: DataFrame) -> Da
         otherwise="DIFIERE",
     )
     return (
-        lines.withColumn("booking_norm", _booking("booking"))
-        .transform(attach, counts, *ERP_LINE_KEY)
-        .transform(attach, carried.withColumn("_agrees", F.lit(True)), *ERP_LINE_KEY, "booking_norm")
+        lines.transform(attach, _booking_counts(deliveries, booked), *ERP_LINE_KEY)
+        .transform(attach, agreeing.withColumn("_agrees", F.lit(True)), *ERP_LINE_KEY, "booking_norm")
         .withColumns({"bookings_transporte": or_zero("bookings_transporte"), "resultado": verdict})
-        .drop("booking", "_agrees")
+        .drop("_agrees")
     )
 
 
-def freight_by_carrier(vttk: DataFrame, cost_type: str, settings: Settings) -> DataFrame:
-    """Freight of one cost type per carrier and currency. An item listed twice counts by its first entry."""
+def freight_items(vttk: DataFrame, cost_type: str | None = None) -> DataFrame:
+    """The freight items of each `tknum`, of all cost types or of one. One listed twice counts by its first entry."""
+    entries = F.array_compact("vfkp") if cost_type is None else matching("vfkp", fkpty=cost_type)
+    return vttk.select("tknum", F.inline(first_of_each(entries, "fknum", "fkpos")))
+
+
+def freight_amount(settings: Settings) -> Column:
+    """Aggregate: the real `importe` of freight items that are grouped by their currency."""
     stored = total("netwr", MONEY)
-    amount = F.when(F.col("waers") == settings.centless_currency, in_whole_units(stored)).otherwise(stored)
-    return (
-        vttk.select("tknum", F.inline(first_of_each(matching("vfkp", fkpty=cost_type), "fknum", "fkpos")))
-        .groupBy("tdlnr", "waers")
-        .agg(F.count("*").alias("posiciones"), F.count_distinct("tknum").alias("transportes"), amount.alias("importe"))
+    is_centless = F.col("waers") == settings.centless_currency
+    return F.when(is_centless, in_whole_units(stored)).otherwise(stored).alias("importe")
+
+
+def freight_by_carrier(vttk: DataFrame, cost_type: str, settings: Settings) -> DataFrame:
+    """Freight of one cost type per carrier and currency."""
+    counts = F.count("*").alias("posiciones"), F.count_distinct("tknum").alias("transportes")
+    return freight_items(vttk, cost_type).groupBy("tdlnr", "waers").agg(*counts, freight_amount(settings))
+
+
+def _booking_counts(deliveries: DataFrame, booked: DataFrame) -> DataFrame:
+    """Each line's distinct bookings: the `count` of its most booked delivery, and those that the others add to it.
+
+    Lines with the same set of deliveries, told by a 128-bit hash, are worked out once.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "entrega")) for seed in range(2)))
+    by_line = deliveries.groupBy(*ERP_LINE_KEY).agg(
+        digest.alias("delivery_set"), F.max(F.struct("count", "entrega")).alias("main")
+    )
+    examples = by_line.groupBy("delivery_set", "main").agg(F.min(F.struct(*ERP_LINE_KEY)).alias("line"))
+    others = (
+        attach(deliveries, examples.select("delivery_set", "main", "line.*"), *ERP_LINE_KEY, how="inner")
+        .where(F.col("entrega") != F.col("main.entrega"))
+        .transform(attach, booked, "entrega", how="inner")
+        .transform(attach, booked, "booking_norm", entrega="main.entrega", how="left_anti")
+        .groupBy("delivery_set")
+        .agg(F.count_distinct("booking_norm").alias("more"))
     )
+    bookings = F.col("main.count") + or_zero("more")
+    return attach(by_line, others, "delivery_set").select(*ERP_LINE_KEY, bookings.alias("bookings_transporte"))
 
 
 def _booking(text: str) -> Column:

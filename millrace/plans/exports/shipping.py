@@ -16,6 +16,7 @@ from millrace.operators.exports import (
     RECEIVED,
     REJECTED,
     SHIPPED,
+    current_lines,
     erp_line_key,
     stage_is,
 )
@@ -48,7 +49,7 @@ def sea_shipment_potential(spark: SparkSession, source: Source, settings: Settin
     lines = (
         lines_with_stage(tables, settings)
         .where(~F.col("es_camion") & ~stage_is(REJECTED))
-        .join(first_by_sea(tables, settings), ERP_LINE_KEY, "left")
+        .join(first_by_sea(tables, settings, current_lines(tables["export_lines"], settings)), ERP_LINE_KEY, "left")
     )
     volume = F.greatest("pedido_m3", F.lit(0))
     made = F.when(stage_is(PRODUCED), volume).otherwise(clamp(volume - or_zero("producir_m3"), 0, volume))

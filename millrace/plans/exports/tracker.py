@@ -17,11 +17,13 @@ from millrace.operators.exports import (
     with_planning_compliance,
     with_recovered_volume,
     with_stage,
+    with_volume,
 )
 from millrace.operators.joins import attach
 from millrace.operators.transports import first_transports, sea_transports
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, Tables, read_table, read_tables
 
 SOURCES = ("export_lines", "vbap", "mara", "vbfa", "vttk")
@@ -35,7 +37,7 @@ _ADDED_COLUMNS = """
 
 def export_lines_clean(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The current export lines with padded keys, real dates and numbers, and flags in place of codes."""
-    return current_lines(read_table(spark, source, "export_lines"), settings).drop("original")
+    return current_lines(read_table(spark, source, "export_lines"), settings).drop("original", "identity")
 
 
 def export_line_stage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,8 +55,9 @@ def export_blocked_volume(spark: SparkSession, source: Source, settings: Setting
 def export_planning_compliance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each export line's sea transport was planned early, in time, late or not at all."""
     tables = read_tables(spark, source, "export_lines", "vbap", "vbfa", "vttk")
-    lines = with_planning_compliance(lines_with_stage(tables, settings), first_by_sea(tables, settings), settings)
-    return lines.select(*EXPORT_KEY, "cumplimiento_planificacion", "dias_desvio_planificacion")
+    lines = _stored_lines(tables, settings)
+    planned = with_planning_compliance(lines, first_by_sea(tables, settings, lines), settings)
+    return planned.select(*EXPORT_KEY, "cumplimiento_planificacion", "dias_desvio_planificacion")
 
 
 def export_order_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,8 +74,8 @@ def export_shipment_progress(spark: SparkSession, source: Source, settings: Sett
 
 def credit_blocked_export_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The export orders with a credit-blocked line: how much volume the block holds up, and how soon it is due."""
-    lines = _lines_with_volume(read_tables(spark, source, "export_lines", "vbap", "mara"), settings)
-    blocked = lines.where("es_bloqueo_credito")
+    tables = read_tables(spark, source, "export_lines", "vbap", "mara")
+    blocked = with_recovered_volume(lines_with_stage(tables, settings).where("es_bloqueo_credito"), tables["mara"])
     first_due = F.min("fecha_comprometida")
     return blocked.groupBy("vbeln").agg(
         F.count("*").alias("posiciones_bloqueadas"),
@@ -92,23 +95,31 @@ def export_orders_report(
 
 
 def tracker_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """The rows of the export orders report."""
-    lines = _lines_with_volume(tables, settings)
-    orders = lines.groupBy("vbeln").agg(*order_status_measures(), *shipment_measures())
-    planned = with_planning_compliance(lines, first_by_sea(tables, settings), settings)
-    return attach(planned, orders, "vbeln").select("original.*", *_ADDED_COLUMNS)
+    """The rows of the export orders report. Narrow line facts are stored once, and the wide raw row joins last."""
+    lines = _stored_lines(tables, settings)
+    transports = first_by_sea(tables, settings, lines)
+    facts = staged(with_planning_compliance(with_volume(lines, tables["mara"]), transports, settings).drop("vbap"))
+    orders = facts.groupBy("vbeln").agg(*order_status_measures(), *shipment_measures())
+    figures = attach(facts, orders, "vbeln").select("identity", *_ADDED_COLUMNS).repartition("identity").distinct()
+    raw = current_lines(tables["export_lines"], settings).select("identity", "original")
+    return raw.join(figures, "identity").select("original.*", *_ADDED_COLUMNS)
 
 
 def lines_with_stage(tables: Tables, settings: Settings) -> DataFrame:
     """The current export lines with their ERP line and their stage."""
-    raw = tables["export_lines"]
-    return with_stage(with_order_line(current_lines(raw, settings), of_export_orders(tables["vbap"], raw)))
+    lines = current_lines(tables["export_lines"], settings)
+    return with_stage(with_order_line(lines, of_export_orders(tables["vbap"], "vbeln", lines)))
+
+
+def first_by_sea(tables: Tables, settings: Settings, lines: DataFrame | None = None) -> DataFrame:
+    """The first sea transport of each order line that has one; optionally only in the orders of some export lines."""
+    vbfa = tables["vbfa"] if lines is None else of_export_orders(tables["vbfa"], "vbelv", lines)
+    return first_transports(vbfa, sea_transports(tables["vttk"], settings))
 
 
-def first_by_sea(tables: Tables, settings: Settings) -> DataFrame:
-    """The first sea transport of each order line that has one."""
-    return first_transports(tables["vbfa"], sea_transports(tables["vttk"], settings))
+def _stored_lines(tables: Tables, settings: Settings) -> DataFrame:
+    return staged(lines_with_stage(tables, settings).drop("original"))
 
 
 def _lines_with_volume(tables: Tables, settings: Settings) -> DataFrame:
-    return with_recovered_volume(lines_with_stage(tables, settings), tables["mara"])
+    return with_volume(_stored_lines(tables, settings), tables["mara"])

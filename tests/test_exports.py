@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 
+from millrace.plans.exports.shipping import booking_reconciliation, first_sea_transport, sea_shipment_potential
 from millrace.plans.exports.tracker import export_orders_report
 from millrace.sources.tables import folder_locations
-from tests.support import write_tables
+from tests.cases import edge, records
+from tests.support import by_key, physical_plan, rows_of, write_tables, written_frames
 
 TRANSPORT_DAYS = {"10": "2026-05-08", "20": "20260510", "30": "2026-05-20", "40": "20260523"}
 
@@ -91,3 +93,65 @@ def test_typed_extract_with_unknown_columns_passes_through_unchanged(spark, repl
     assert row[:-12] == extract.first()
     assert (row["estado_posicion"], row["dias_desvio_planificacion"]) == ("En producción", 3)
     assert row["ultimo_inicio_viaje_pedido"] == date(2026, 6, 1)
+
+
+def test_tracker_reads_each_erp_table_once_and_only_for_current_export_orders(spark, sample):
+    with written_frames() as written:
+        export_orders_report(spark, sample)
+    frames = [frame for _, frame in written]
+    for name in ("vbap", "vbfa", "mara"):
+        (reader,) = (frame for frame in frames if any(f"{name}.parquet" in path for path in frame.inputFiles()))
+        assert "LeftSemi" in physical_plan(reader)
+    assert ["observaciones" in physical_plan(frame) for frame in frames] == [False, False, True]
+
+
+def test_bookings_are_compared_with_those_of_sea_transports(spark, tmp_path):
+    cases = {"1": (" bk1", ["BK1 ", "bk1", "BK2"]), "2": ("BK3", ["BK1"]), "3": ("BK1", [" "]), "4": ("", ["BK1"])}
+    by_road = {"tknum": "road", "signi": "BK9", "vttp": ["D5"], "shtyp": "ZCL1", "vsart": "01"}
+    ships = [
+        {"tknum": item + signi, "signi": signi, "vttp": [f"D{item}"], "shtyp": "ZCL1", "vsart": "32"}
+        for item, (_, carried) in cases.items()
+        for signi in carried
+    ]
+    replica = write_tables(
+        tmp_path,
+        export_lines=[line("1", "5"), *(line("1", item, booking=booking) for item, (booking, _) in cases.items())],
+        vbfa=[edge("0000000001", f"D{item}", "J", posnv=item) for item in "12345"],
+        vttk=[by_road, *ships],
+    )
+    assert by_key(booking_reconciliation(spark, replica), "posicion_ped_venta", "bookings_transporte", "resultado") == {
+        "1": (2, "COINCIDE"),
+        "2": (1, "DIFIERE"),
+        "3": (0, "SOLO_PEDIDO"),
+        "4": (1, "SOLO_TRANSPORTE"),
+        "5": (0, "SIN_BOOKING"),
+    }
+
+
+def test_sea_potential_is_what_is_released_and_has_no_ship(spark, tmp_path):
+    cases = [
+        {"salmer": "S"},
+        {"booking": "BK"},
+        {"estado_pos": "CUMP"},
+        {"estado_pos": "CUMP"},
+        {"estado_pos": "PEND", "vol_producir_m3": "15"},
+        {"credito": "B"},
+        {"estado_pos": "CUMP", "nombre_de_nave": "Camion"},
+    ]
+    # The first transport goes by the date as written, the earliest date by its value.
+    ships = records("tknum erdat", ("late", "2026-05-09"), ("early", "20260501"))
+    replica = write_tables(
+        tmp_path,
+        export_lines=[line("1", str(item), ctd_ped_m3=50.0, **case) for item, case in enumerate(cases)],
+        vbfa=[edge("1", "D", "J", posnv="2")],
+        vttk=[{"shtyp": "ZCL1", "vsart": "32", "vttp": ["D"], **ship} for ship in ships],
+    )
+    potential = sea_shipment_potential(spark, replica)
+    assert rows_of(potential) == [(None, date(2026, 5, 1), 6, 1, 50, 100, 100, 85, 15, 100, 2)]
+    assert rows_of(first_sea_transport(spark, replica)) == [("0000000001", "000002", "late", date(2026, 5, 1))]
+
+
+def test_tracker_has_one_row_per_line_even_where_keys_repeat(spark, tmp_path):
+    lines = [line("1", "10", salmer="S"), line("1", "10", salmer="S"), line("1", "10", booking="S"), line(None, None)]
+    report = export_orders_report(spark, write_tables(tmp_path, export_lines=lines))
+    assert sorted(rows_of(report, "estado_posicion")) == [("Enviado",)] * 2 + [("Envio programado",), ("Sin estado",)]

@@ -7,14 +7,27 @@ from collections import defaultdict, deque
 from decimal import Decimal
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.graphs import connected_components, shortest_paths
 from millrace.operators.joins import attach, restrict
+from millrace.operators.kernels import local_forests
 from millrace.operators.packing import with_trucks
 from millrace.operators.running import exact_median, with_running_total
-from tests.support import assert_well_packed, by_key, physical_plan, rows_of, session_options
+from millrace.plans.exports.shipping import booking_reconciliation
+from tests.cases import edge
+from tests.support import (
+    assert_well_packed,
+    by_key,
+    most_rows_in_a_step,
+    physical_plan,
+    rows_of,
+    session_options,
+    write_tables,
+    written_frames,
+)
 
 
 @pytest.fixture
@@ -87,12 +100,13 @@ def test_median_is_exact_for_odd_even_and_repeated_values(spark, uncoalesced):
     }
 
 
-def test_components_span_tasks_along_chains_and_hubs(spark, uncoalesced):
+@pytest.mark.parametrize("links_per_forest", [100, 10_000])
+def test_components_span_tasks_along_chains_and_hubs(spark, uncoalesced, links_per_forest):
     random = Random(7)
     links = [(f"chain {at:04d}", f"chain {at + 1:04d}") for at in range(600)]
     links += [("hub", f"spoke {at}") for at in range(400)] + [("alone", "alone")]
     links += [(f"n{random.randrange(300)}", f"n{random.randrange(300)}") for _ in range(170)] * 2
-    components = connected_components(spark.createDataFrame(links, ["a", "b"]))
+    components = connected_components(spark.createDataFrame(links, ["a", "b"]), links_per_forest)
     found = defaultdict(set)
     for node, leader in by_key(components, "node", "leader").items():
         found[leader].add(node)
@@ -112,6 +126,39 @@ def test_shortest_paths_through_long_chains_cycles_and_shortcuts(spark):
     assert sorted(rows_of(paths)) == sorted(expected)
 
 
+def test_a_task_holds_a_bounded_number_of_links():
+    batches = [pd.DataFrame({"a": [at], "b": [at + 1]}) for at in range(5)]
+    forests = list(local_forests(batches, links_per_forest=2))
+    assert [sorted(forest["node"]) for forest in forests] == [[0, 1, 2], [2, 3, 4], [4, 5]]
+    assert all(forest["root"].nunique() == 1 for forest in forests)
+
+
+def test_paths_through_a_hub_cost_no_more_than_the_edges_and_the_answer(spark):
+    chain = [(at, at + 1) for at in range(-12, 0)]
+    edges = chain + [(spoke, 0) for spoke in range(1, 501)] + [(0, spoke) for spoke in range(501, 1001)]
+    with written_frames() as written:
+        paths = shortest_paths(spark.createDataFrame(edges, ["origin", "target"]), spark.range(-12, -11).toDF("origin"))
+    assert paths.count() == 512
+    assert max(most_rows_in_a_step(frame) for _, frame in written) <= 2 * len(edges)
+
+
+def test_lines_and_bookings_of_shared_deliveries_are_not_paired_up(spark, tmp_path):
+    numbers = [str(number) for number in range(1, 301)]
+    by_sea = {"shtyp": "ZCL1", "vsart": "32"}
+    replica = write_tables(
+        tmp_path,
+        export_lines=[{"documento_de_ventas": n, "posicion_ped_venta": "1", "booking": f"b{n}"} for n in numbers],
+        vbfa=[edge(n, delivery, "J") for n in numbers for delivery in ("hub", "twin" if int(n) > 150 else f"own{n}")],
+        vttk=[{"tknum": f"B{n}", "signi": f"B{n}", "vttp": ["hub", "twin"], **by_sea} for n in numbers]
+        + [{"tknum": f"C{n}", "signi": f"C{n}", "vttp": [f"own{n}"], **by_sea} for n in numbers],
+    )
+    with written_frames() as written:
+        result = booking_reconciliation(spark, replica)
+    assert max(map(most_rows_in_a_step, [result, *(frame for _, frame in written)])) <= 10 * len(numbers)
+    found = by_key(result, "documento_de_ventas", "bookings_transporte", "resultado")
+    assert found == {n: (300 + (int(n) <= 150), "COINCIDE") for n in numbers}
+
+
 def test_large_group_is_packed_in_hands_without_leaving_mergeable_trucks(spark):
     random = Random(8)
     shapes = [(6, 10), (1, 60), (1, 5), (4, 40), (0, 0), (10, 100), (11, 1), (-1, 3)]
