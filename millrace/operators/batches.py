@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match
@@ -10,10 +10,13 @@ from millrace.functions.dates import day, days_between
 from millrace.functions.lists import first_of_each
 from millrace.functions.numbers import added
 from millrace.functions.text import trimmed
-from millrace.operators.joins import attach, stack
+from millrace.operators.joins import attach, restrict, stack
 from millrace.operators.materials import OBSOLETE, stock_policy
 from millrace.operators.stock import PLACE_KEY
 from millrace.settings import Settings
+from millrace.sources.schemas import BATCH_TABLES
+from millrace.sources.scratch import staged
+from millrace.sources.tables import Source, Tables, available, read_tables
 
 BATCH_KEY = [*PLACE_KEY, "charg"]
 
@@ -21,37 +24,49 @@ BATCH_KEY = [*PLACE_KEY, "charg"]
 _STOCK_KINDS = ("clabs", "cumlm", "cinsm", "ceinm", "cspem", "cretm")
 
 
-def listed_batches() -> Column:
-    """A place's batch entries that have a number. A batch listed twice counts by its first entry."""
-    return F.filter(first_of_each("mchb", "charg"), lambda entry: entry["charg"] != "")
+def read_batch_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
+    """The named tables, and whichever batch tables the source keeps flat. Both forms of a batch table count."""
+    return read_tables(spark, source, *names, *available(spark, source, *BATCH_TABLES))
 
 
-def batch_quantities(mard: DataFrame) -> DataFrame:
-    """One row per place and batch with its stock of all kinds."""
-    return mard.select(*PLACE_KEY, F.explode(listed_batches()).alias("batch")).select(
-        *PLACE_KEY, "batch.charg", added(f"batch.{kind}" for kind in _STOCK_KINDS).alias("cantidad")
-    )
+def batch_quantities(tables: Tables) -> DataFrame:
+    """One row per place and numbered batch, with its stock of all kinds as `cantidad` and its `free` stock.
 
+    A batch listed twice counts by its first entry, or in the flat table by its lowest.
+    """
+    listed = tables["mard"].select(*PLACE_KEY, F.explode(first_of_each("mchb", "charg")).alias("batch"))
+    if "mchb" in tables:
+        lowest = F.min(F.struct("charg", *_STOCK_KINDS)).alias("batch")
+        listed = stack([listed, tables["mchb"].groupBy(*BATCH_KEY).agg(lowest).drop("charg")])
+    numbered = listed.select(*PLACE_KEY, "batch.*").where(F.col("charg") != "")
+    return numbered.select(*BATCH_KEY, added(_STOCK_KINDS).alias("cantidad"), F.col("clabs").alias("free"))
 
-def with_batch_date(batches: DataFrame, mara: DataFrame, mseg: DataFrame) -> DataFrame:
-    """Date each batch from the plant's batch record, else the company's, else its first posting."""
-    at_plant = (
-        mara.select("matnr", F.inline("mcha")).groupBy("matnr", "werks", "charg").agg(F.min("ersda").alias("MCHA"))
-    )
-    sightings = stack([mara.select("matnr", F.inline("mch1")), mseg.select("matnr", "charg", "budat")])
-    anywhere = sightings.groupBy("matnr", "charg").agg(F.min("ersda").alias("MCH1"), F.min("budat").alias("MSEG"))
+
+def with_batch_date(batches: DataFrame, tables: Tables) -> DataFrame:
+    """Date each batch from the plant's batch record, else the company's, else its first posting.
+
+    The movements are by far the largest table, so only those of batches that the records leave undated are grouped.
+    """
+
+    def recorded(name: str, *key: str) -> DataFrame:
+        entries = stack([tables["mara"].select("matnr", F.inline(name)), *([tables[name]] if name in tables else [])])
+        return entries.groupBy(*key).agg(F.min("ersda").alias(name.upper()))
+
+    batch, at_plant = ("matnr", "charg"), ("matnr", "werks", "charg")
+    dated = staged(attach(attach(batches, recorded("mcha", *at_plant), *at_plant), recorded("mch1", *batch), *batch))
+    undated = dated.where(F.isnull("MCHA") & F.isnull("MCH1")).select(*batch).distinct()
+    postings = restrict(tables["mseg"], undated, *batch).groupBy(*batch).agg(F.min("budat").alias("MSEG"))
     sources = ("MCHA", "MCH1", "MSEG")
     source = first_match(*((F.isnotnull(name), name) for name in sources), otherwise="SIN_FECHA")
-    dated = attach(attach(batches, at_plant, "matnr", "werks", "charg"), anywhere, "matnr", "charg")
-    return dated.withColumns({"fecha_lote": F.coalesce(*sources), "fuente": source}).drop(*sources)
+    found = {"fecha_lote": F.coalesce(*sources), "fuente": source}
+    return attach(dated, postings, *batch).withColumns(found).drop(*sources)
 
 
-def aged_batches(mard: DataFrame, mara: DataFrame, mseg: DataFrame, settings: Settings) -> DataFrame:
-    """The batches with stock today, with their date and their age on the run date."""
-    stocked = batch_quantities(mard).where(F.col("cantidad") > 0)
-    return with_batch_date(stocked, mara, mseg).withColumn(
-        "antiguedad_dias", days_between("fecha_lote", day(settings.run_date))
-    )
+def aged_batches(batches: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """Those of some `batch_quantities` that have stock today, with their date and their age on the run date."""
+    stocked = batches.where(F.col("cantidad") > 0).drop("free")
+    age = days_between("fecha_lote", day(settings.run_date))
+    return with_batch_date(stocked, tables).withColumn("antiguedad_dias", age)
 
 
 def is_obsolete(settings: Settings) -> Column:

@@ -16,6 +16,7 @@ from millrace.sources.bundles import Bundle
 from millrace.sources.files import Folder
 from millrace.sources.flat import FLAT_TABLES, nest_tables
 from millrace.sources.published import job_folder
+from millrace.sources.schemas import BATCH_TABLES
 from millrace.sources.tables import Source, open_location
 
 
@@ -37,7 +38,8 @@ def assemble_replica(spark: SparkSession, source: Source, output: str | None = N
     counts = []
     for name in nested:
         table = bundle.read(name)
-        for child in (field.name for field in table.schema if isinstance(field.dataType, ArrayType)):
+        lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+        for child in (child for child in lists if child not in BATCH_TABLES):
             labels = F.lit(name).alias("tabla"), F.lit(child).alias("lista")
             counts.append(table.agg(*labels, F.sum(entry_count(child)).alias("anidadas"), F.lit(None).alias("filas")))
             if child in flat:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match
-from millrace.functions.numbers import QUANTITY, or_zero, total
-from millrace.operators.batches import listed_batches
-from millrace.operators.stock import lies_in
+from millrace.functions.numbers import total
+from millrace.operators.batches import batch_quantities, read_batch_tables
+from millrace.operators.joins import stack
+from millrace.operators.stock import PLACE_KEY, lies_in
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, read_table
+from millrace.sources.tables import Source
 
 
 def stock_location_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,17 +27,17 @@ def stock_location_audit(spark: SparkSession, source: Source, settings: Settings
         (lies_in(settings.damage_places), "dano"),
         otherwise="sin_asignar",
     )
-    stock = or_zero("labst")
-    in_batches = F.aggregate(
-        listed_batches()["clabs"], F.lit(0).cast(QUANTITY), lambda so_far, free: (so_far + or_zero(free)).cast(QUANTITY)
-    )
+    tables = read_batch_tables(spark, source, "mard")
+    stock = F.col("stock")
     return (
-        read_table(spark, source, "mard")
+        stack([tables["mard"].select(*PLACE_KEY, "labst"), batch_quantities(tables)])
+        .groupBy(*PLACE_KEY)
+        .agg(total("labst").alias("stock"), total("free").alias("in_batches"))
         .groupBy("werks", "lgort", use.alias("uso"))
         .agg(
             F.count_if(stock != 0).alias("materiales"),
             total(stock).alias("unidades"),
             F.count_if(stock < 0).alias("materiales_negativos"),
-            F.count_if(stock != or_zero(in_batches)).alias("materiales_descuadrados"),
+            F.count_if(stock != F.col("in_batches")).alias("materiales_descuadrados"),
         )
     )

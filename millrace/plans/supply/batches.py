@@ -7,10 +7,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.choices import first_match
+from millrace.functions.choices import first_match, holds
 from millrace.functions.dates import day, days_between, month_of
 from millrace.functions.numbers import MONEY, total
-from millrace.operators.batches import BATCH_KEY, aged_batches, batch_quantities, is_obsolete, with_batch_date
+from millrace.operators.batches import (
+    BATCH_KEY,
+    aged_batches,
+    batch_quantities,
+    is_obsolete,
+    read_batch_tables,
+    with_batch_date,
+)
 from millrace.operators.joins import attach, stack
 from millrace.operators.materials import with_catalog
 from millrace.operators.movements import stock_corrections, stock_spans
@@ -18,24 +25,23 @@ from millrace.operators.stock import lies_in
 from millrace.operators.units import NO_CONVERSION, with_export_volume
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
-from millrace.sources.tables import Source, Tables, read_tables
+from millrace.sources.tables import Source, Tables
 
 DAMAGED, OBSOLETE = "DANO", "OBSOLETO"
 
 
 def batch_age(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every batch in stock with its creation date, the source of that date, and its age."""
-    tables = read_tables(spark, source, "mard", "mara", "mseg")
-    return aged_batches(tables["mard"], tables["mara"], tables["mseg"], settings)
+    tables = read_batch_tables(spark, source, "mard", "mara", "mseg")
+    return aged_batches(batch_quantities(tables), tables, settings)
 
 
 def damaged_batch_monitor(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the batches that lie in a damage location, with their volume and age."""
-    tables = read_tables(spark, source, "mard", "mara", "mseg")
-    damaged = tables["mard"].where(lies_in(settings.damage_places))
-    batches = aged_batches(damaged, tables["mara"], tables["mseg"], settings)
+    tables = read_batch_tables(spark, source, "mard", "mara", "mseg")
+    batches = aged_batches(batch_quantities(tables).where(lies_in(settings.damage_places)), tables, settings)
     rows = _monitor_rows(attach(batches, _descriptions(tables["mara"], settings), "matnr"))
     return publish(rows, output, "damaged_batch_monitor", run_date=settings.run_date)
 
@@ -44,10 +50,10 @@ def obsolete_batch_monitor(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the batches of finished products that are no longer sold, with their volume and age."""
-    tables = read_tables(spark, source, "mard", "mara", "mseg")
+    tables = read_batch_tables(spark, source, "mard", "mara", "mseg")
     obsolete = _descriptions(tables["mara"].where(is_obsolete(settings)), settings)
-    batches = aged_batches(tables["mard"], tables["mara"], tables["mseg"], settings)
-    rows = _monitor_rows(attach(batches, obsolete, "matnr", how="inner"))
+    batches = attach(batch_quantities(tables), obsolete, "matnr", how="inner")
+    rows = _monitor_rows(aged_batches(batches, tables, settings))
     return publish(rows, output, "obsolete_batch_monitor", run_date=settings.run_date)
 
 
@@ -57,16 +63,19 @@ def inventory_provision_valuation(spark: SparkSession, source: Source, settings:
     Needs two accounting tables beside the replica: `ledger_costs` and `booked_provision`. Stock is taken at
     each month's end, or on the run date in the current month, and valued at the latest cost known by then.
     Damaged goods are written off whole, also when they are obsolete; obsolete ones more the older the batch.
-    Batches without a cost add no value and are counted in `lotes_sin_costo`.
+    Batches without a cost add no value and are counted in `lotes_sin_costo`. Where movements are missing, rolling
+    stock back shows a batch before it was made; it is then counted in `lotes_posteriores` and nowhere else.
     """
-    tables = read_tables(spark, source, "mard", "mara", "mseg", "ledger_costs", "booked_provision")
-    batches = with_batch_date(_impaired_by_month(tables, settings), tables["mara"], tables["mseg"])
+    tables = read_batch_tables(spark, source, "mard", "mara", "mseg", "ledger_costs", "booked_provision")
+    batches = with_batch_date(_impaired_by_month(tables, settings), tables)
     age = F.when(F.col("motivo") == OBSOLETE, days_between("fecha_lote", "cierre"))
     steps = ((age <= step.up_to_days, step.rate) for step in settings.obsolescence_steps)
     rate = first_match(*steps, otherwise=Decimal(1))
     value = (F.col("cantidad") * F.col("costo_unitario")).cast(MONEY)
-    valued = attach(batches, _monthly_costs(tables["ledger_costs"], settings), "matnr", "periodo").select(
-        "periodo", "werks", "motivo", "charg", "cantidad", value.alias("valor"), (value * rate).alias("requerida")
+    made_later = holds(F.col("fecha_lote") > F.col("cierre"))
+    figures = {"charg": F.col("charg"), "cantidad": F.col("cantidad"), "valor": value, "requerida": value * rate}
+    valued = attach(batches, _monthly_costs(tables["ledger_costs"], settings), "matnr", "periodo").withColumns(
+        {"made_later": made_later} | {name: F.when(~made_later, figure) for name, figure in figures.items()}
     )
     booked = tables["booked_provision"].select(month_of("periodo").alias("periodo"), "werks", "motivo", "importe")
     in_period = F.col("periodo").between(month_of(day(settings.first_day)), day(settings.run_date))
@@ -77,6 +86,7 @@ def inventory_provision_valuation(spark: SparkSession, source: Source, settings:
         .agg(
             F.count("charg").alias("lotes"),
             (F.count("charg") - F.count("valor")).alias("lotes_sin_costo"),
+            F.count_if("made_later").alias("lotes_posteriores"),
             total("cantidad").alias("cantidad"),
             total("valor", MONEY).alias("valor_costo"),
             required.alias("provision_requerida"),
@@ -108,7 +118,7 @@ def _impaired_by_month(tables: Tables, settings: Settings) -> DataFrame:
     """The impaired batches in stock at each `cierre`, including those that have left since."""
     obsolete = tables["mara"].where(is_obsolete(settings)).select("matnr", F.lit(True).alias("obsolete"))
     reason = first_match((lies_in(settings.damage_places), DAMAGED), (F.col("obsolete"), OBSOLETE))
-    today = batch_quantities(tables["mard"]).withColumnRenamed("cantidad", "labst")
+    today = batch_quantities(tables).withColumnRenamed("cantidad", "labst")
     keys = [*BATCH_KEY, "motivo"]
 
     def impaired(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import day
+from millrace.functions.dates import day, month_of
 from millrace.functions.numbers import total
 from millrace.operators.joins import attach, restrict, stack
 from millrace.operators.movements import empty_spells, stock_corrections, stock_spans
@@ -13,13 +13,15 @@ from millrace.operators.stock import PLACE_KEY, in_buckets
 from millrace.operators.units import with_export_volume
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.published import publish
+from millrace.sources.published import PublishedTable, job_folder, publish
 from millrace.sources.tables import Source, Tables, read_table, read_tables
 
 # A sketch that tracks this many materials counts each to within 0.03% of the plant's movements.
 _TRACKED_MATERIALS = 10_000
 _SKETCH_MARGIN = 0.001
 
+_ROWS_PER_WRITER = 50_000_000
+
 
 def materials_of_interest(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
@@ -34,23 +36,29 @@ def daily_stock_backfill(
 ) -> DataFrame:
     """Publish each ordered material's closing stock per plant and location, for every day of the period.
 
-    Days without a movement are filled in last, so the calendar never passes through a shuffle.
+    Other materials leave before the movements are grouped. Days without a movement are filled in last, so the
+    calendar never passes through a shuffle. The table is split by month.
     """
     tables = read_tables(spark, source, "mard", "mseg", "vbak", "vbap", "mara")
-    factors = with_export_volume(tables["mara"]).select("matnr", "m3_por_unidad")
-    materials = _ordered_materials(tables, settings).join(factors, "matnr", "left")
+    ordered = _ordered_materials(tables, settings)
+    mard, mseg = (restrict(tables[name], ordered, "matnr") for name in ("mard", "mseg"))
     daily = (
-        stock_corrections(tables["mard"], tables["mseg"], PLACE_KEY, settings)
+        stock_corrections(mard, mseg, PLACE_KEY, settings)
         .groupBy(*PLACE_KEY, "hasta")
         .agg(F.sum("cantidad").alias("cantidad"))
-        .transform(attach, materials, "matnr", how="inner")
+        .transform(attach, with_export_volume(tables["mara"]).select("matnr", "m3_por_unidad"), "matnr")
     )
+    # Spark would size the tasks by the few spans that they read, not by the many days that they write.
+    days = (settings.run_date - settings.first_day).days + 1
+    tasks = max(spark.sparkContext.defaultParallelism, tables["mard"].count() * days // _ROWS_PER_WRITER)
     rows = (
-        stock_spans(daily, [*PLACE_KEY, "m3_por_unidad"], settings)
+        stock_spans(daily.repartition(tasks, *PLACE_KEY), [*PLACE_KEY, "m3_por_unidad"], settings)
         .withColumn("stock_m3", F.col("stock") * F.col("m3_por_unidad"))
         .select(*PLACE_KEY, F.explode(F.sequence("desde", "hasta")).alias("fecha"), "stock", "stock_m3")
     )
-    return publish(rows, output, "daily_stock_backfill", first_day=settings.first_day, run_date=settings.run_date)
+    table = PublishedTable(spark, job_folder(spark, output, "daily_stock_backfill"))
+    table.replace(rows, month_of("fecha"), first_day=settings.first_day, run_date=settings.run_date)
+    return table.read()
 
 
 def stockout_spells(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

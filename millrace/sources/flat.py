@@ -4,6 +4,8 @@ Run once per replica. Afterwards a header or material carries its small child ta
 jobs look them up without a join. Flat tables have no order, so each list is sorted by its fields; where a
 key is repeated, the lowest entry is thus the "first" that the reports take. The change log `cdpos` must
 already carry the time of each change, as `changed_at`.
+
+A material's batches grow without limit, so the batch tables are not nested: they stay tables of their own.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from millrace.sources.schemas import SCHEMAS, SchemaError
+from millrace.sources.schemas import BATCH_TABLES, SCHEMAS, SchemaError
 
 
 @dataclass(frozen=True)
@@ -33,17 +35,14 @@ def _by(key: tuple[str, ...], *children: str) -> dict[str, tuple[str, ...]]:
 
 
 _ORDER, _LINE, _MATERIAL = ("vbeln",), ("vbeln", "posnr"), ("matnr",)
-_PLACE = ("matnr", "werks", "lgort")
 
 _LAYOUTS = {
     "vbak": _Layout(("vbak",), _ORDER, _by(_ORDER, "vbpa", "vbkd") | {"cdpos": ("objectid",)}),
     "vbap": _Layout(("vbap",), _LINE, _by(_LINE, "vbep")),
     "likp_vbrk": _Layout(("likp", "vbrk"), _ORDER, _by(_ORDER, "lips") | {"zconfol": ("nsap",)}),
     "vttk": _Layout(("vttk",), ("tknum",), {"vttp": ("tknum",), "vfkp": ("rebel",)}),
-    "mara": _Layout(
-        ("mara",), _MATERIAL, _by(_MATERIAL, "makt", "marm", "marc", "mvke", "mcha", "mch1") | {"ausp": ("objek",)}
-    ),
-    "mard": _Layout(("mard",), _PLACE, _by(_PLACE, "mchb")),
+    "mara": _Layout(("mara",), _MATERIAL, _by(_MATERIAL, "makt", "marm", "marc", "mvke") | {"ausp": ("objek",)}),
+    **{name: _Layout((name,), (), {}) for name in ("mard", *BATCH_TABLES)},
 }
 
 # Fields that the ERP keeps in the status table `vbuk` rather than in the document.
@@ -105,7 +104,7 @@ def nest_tables(spark: SparkSession, flat: Mapping[str, DataFrame]) -> dict[str,
 def _nest(name: str, layout: _Layout, flat: Mapping[str, DataFrame]) -> DataFrame:
     schema, status = SCHEMAS[name], _STATUS_FIELDS.get(name)
     parents = [flat[parent] for parent in layout.parents if parent in flat]
-    _require(name, set(schema.names) - {status, *layout.children}, *parents)
+    _require(name, set(schema.names) - {status, *layout.children, *BATCH_TABLES}, *parents)
     rows = _stacked(parents, schema)
     if status and "vbuk" in flat:
         rows = _filled(rows, layout.key, status, flat["vbuk"].groupBy(*layout.key).agg(F.max(status)))
