@@ -1,15 +1,15 @@
-"""Sharing scarce stock and production capacity among the orders that wait for them."""
+"""Sharing scarce stock, production capacity and costs among the orders that they are for."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.choices import decode, first_match
 from millrace.functions.dates import day, days_between
-from millrace.functions.numbers import QUANTITY, clamp, or_zero, ratio
+from millrace.functions.numbers import MONEY, QUANTITY, clamp, or_zero, ratio
+from millrace.operators.joins import attach
 from millrace.operators.running import with_running_total
 from millrace.settings import Settings
 
@@ -17,31 +17,40 @@ from millrace.settings import Settings
 def serve_in_order(
     claims: DataFrame, *, need: str, stock: str, group: Sequence[str], order: Sequence[str], served: str
 ) -> DataFrame:
-    """The claims with a positive `need`, and as `served` what the claims ahead leave them of the group's `stock`."""
-    # Empty claims go after the queue is stored. Before that, the filter would compute each need a second time.
+    """Every claim, with as `served` what the claims ahead leave it of the group's `stock`. A negative `need` is 0."""
     claims = claims.withColumn(need, F.greatest(need, F.lit(0)))
-    queued = with_running_total(claims, need, group=group, order=order, before="_ahead").where(F.col(need) > 0)
+    queued = with_running_total(claims, need, group=group, order=order, before="_ahead")
     left = or_zero(stock) - F.col("_ahead")
     return queued.withColumn(served, clamp(left, 0, F.col(need)).cast(QUANTITY)).drop("_ahead")
 
 
-def assign_production_lines(materials: DataFrame, settings: Settings) -> DataFrame:
-    """Give each material one `linea` of its type, so that the lines' loads follow their speeds.
+def share_among_lines(needs: DataFrame, production_lines: DataFrame) -> DataFrame:
+    """Turn needs into runs on the working lines of their `tipo_material`, with the `linea` and its `m3_dia`.
 
-    Materials have `tipo_material` and `m3_a_producir`. A material stays whole on a line, which saves
-    changeovers. Its line is null if none makes its type.
+    The volume due on each date is shared out in proportion to the lines' speeds, so all lines of a type finish that
+    date's work together and no other sharing could finish it sooner. The materials are laid end to end, and one is
+    split only where a line's share ends. A need that no line can make stays whole, with a null line.
     """
-    laid_out = with_running_total(
-        materials, "m3_a_producir", group=["tipo_material"], order=["material"], before="_ahead", overall="_all"
+    of_type = Window.partitionBy("mtart")
+    speed, all_speed = F.col("m3_dia"), F.sum("m3_dia").over(of_type)
+    speed_so_far = F.sum(speed).over(of_type.orderBy("linea"))
+    lines = production_lines.where(F.col("activa") & (speed > 0)).select(
+        "mtart",
+        "linea",
+        "m3_dia",
+        ratio(speed_so_far - speed, all_speed).alias("_from"),
+        ratio(speed_so_far, all_speed).alias("_to"),
+    )
+    band = ["tipo_material", "fecha_comprometida"]
+    laid_out = with_running_total(needs, "m3_a_producir", group=band, order=["material"], before="_at", overall="_all")
+    start = F.greatest("_at", (F.col("_all") * F.col("_from")).cast(QUANTITY))
+    end = F.least(F.col("_at") + F.col("m3_a_producir"), (F.col("_all") * F.col("_to")).cast(QUANTITY))
+    return (
+        attach(laid_out, lines, mtart="tipo_material")
+        .withColumn("m3_a_producir", (end - start).cast(QUANTITY))
+        .where(F.col("m3_a_producir") > 0)
+        .drop("_at", "_all", "_from", "_to")
     )
-    midpoint = ratio(F.col("_ahead") + F.col("m3_a_producir") / 2, F.col("_all"))
-    cases = []
-    for line in settings.production_lines:
-        peers = [peer for peer in settings.production_lines if peer.material_type == line.material_type]
-        speeds = [peer.m3_per_day for peer in peers]
-        reach = sum(speeds[: peers.index(line) + 1]) / sum(speeds)
-        cases.append(((F.col("tipo_material") == line.material_type) & (midpoint <= reach), line.name))
-    return laid_out.select("material", first_match(*cases).cast("string").alias("linea"))
 
 
 def schedule_runs(runs: DataFrame, settings: Settings) -> DataFrame:
@@ -49,16 +58,31 @@ def schedule_runs(runs: DataFrame, settings: Settings) -> DataFrame:
     queued = with_running_total(
         runs, "m3_a_producir", group=["linea"], order=["fecha_comprometida", "material"], before="_ahead"
     )
-    speed = decode(F.col("linea"), {line.name: line.m3_per_day for line in settings.production_lines})
+
+    def days_for(volume: Column) -> Column:
+        # Shares are rounded to litres, and a litre too many must not cost a day.
+        return F.round(volume / F.col("m3_dia"), 3)
 
     def working_day(number: Column) -> Column:
         return F.date_add(day(settings.run_date), number.try_cast("int"))
 
-    finish = working_day(F.ceil((F.col("_ahead") + F.col("m3_a_producir")) / speed))
-    return queued.withColumns(
-        {
-            "fecha_inicio": working_day(F.floor(F.col("_ahead") / speed) + 1),
-            "fecha_fin": finish,
-            "dias_holgura": days_between(finish, "fecha_comprometida"),
-        }
-    ).drop("_ahead")
+    first = F.floor(days_for(F.col("_ahead"))) + 1
+    finish = working_day(F.greatest(F.ceil(days_for(F.col("_ahead") + F.col("m3_a_producir"))), first))
+    slack = days_between(finish, "fecha_comprometida")
+    return queued.withColumns({"fecha_inicio": working_day(first), "fecha_fin": finish, "dias_holgura": slack})
+
+
+def share_to_the_cent(amount: Column, before: Column, weight: Column, overall: Column) -> Column:
+    """The part of an amount that falls on a `weight`, given the weights `before` it and `overall`.
+
+    The running share is rounded down rather than each part, so the parts add up exactly and none is a cent off.
+    """
+
+    def whole(value: Column, scale: int) -> Column:
+        return (value * scale).cast("decimal(38,0)")
+
+    def cents_up_to(weights: Column) -> Column:
+        product, divisor = whole(amount, 100) * whole(weights, 1000), whole(overall, 1000)
+        return (product - F.pmod(product, divisor)) / divisor
+
+    return ((cents_up_to(before + weight) - cents_up_to(before)) / 100).cast(MONEY)

@@ -29,7 +29,7 @@ def stock_allocation_by_due_date(spark: SparkSession, source: Source, settings:
     queue = ["fecha_entrega_preferente_efectiva", *LINE_KEY]
     stock = units_in(settings.logistics_buckets).alias("stock")
     claims = _claims(sales).select("material", "demanda", stock, *queue)
-    served = serve_in_order(claims, need="demanda", stock="stock", group=["material"], order=queue, served="asignado")
+    served = _served(claims, "stock", queue)
     return served.select(*LINE_KEY, "material", "demanda", "asignado", _less("demanda", "asignado").alias("faltante"))
 
 
@@ -38,6 +38,7 @@ def optimal_stock_allocation(spark: SparkSession, source: Source, settings: Sett
 
     `prioridad` is 1 for lines already on a transport, 2 for key accounts, 3 for other customers and 4 for
     blocked orders; within it the earliest deadline goes first. Lines that were really rejected stay out.
+    Lines that get nothing are listed too, with their whole demand as `faltante`.
 
     Any centre can supply any line through a transfer, so filling lines in that order from the whole network
     serves every prefix of the queue as fully as stock allows. Each centre then draws on its own stock first,
@@ -48,9 +49,7 @@ def optimal_stock_allocation(spark: SparkSession, source: Source, settings: Sett
     queue = ["prioridad", "fecha_limite", *LINE_KEY]
     by_centre = ["material", "centro_abastecedor"]
     claims = _ranked_claims(DomesticSales.of(tables, settings))
-    served = serve_in_order(
-        claims, need="demanda", stock="network_stock", group=["material"], order=queue, served="asignado"
-    )
+    served = _served(claims, "network_stock", queue)
     sourced = serve_in_order(
         served, need="asignado", stock="own_stock", group=by_centre, order=queue, served="desde_centro_propio"
     )
@@ -71,6 +70,12 @@ def _claims(sales: DomesticSales) -> DataFrame:
     return lines.where(F.isnotnull("material")).withColumnRenamed("un_demanda_abierta_total", "demanda")
 
 
+def _served(claims: DataFrame, stock: str, queue: list[str]) -> DataFrame:
+    """The lines that ask for something, with what they get. Filtering before the queue would compute needs twice."""
+    served = serve_in_order(claims, need="demanda", stock=stock, group=["material"], order=queue, served="asignado")
+    return served.where(F.col("demanda") > 0)
+
+
 def _ranked_claims(sales: DomesticSales) -> DataFrame:
     at_centre = {centre.name: F.greatest(units_in(centre.buckets), F.lit(0)) for centre in sales.settings.centres}
     transports = first_transports(sales.tables["vbfa"], sales.tables["vttk"])

@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 
 from millrace.functions.exact import Fraction
 from millrace.functions.numbers import QUANTITY, clamp, or_zero, total
-from millrace.operators.allocation import assign_production_lines, schedule_runs
-from millrace.operators.exports import BOOKED, IN_PRODUCTION, RECEIVED, stage_is
+from millrace.operators.allocation import schedule_runs, share_among_lines
+from millrace.operators.exports import BOOKED, IN_PRODUCTION, RECEIVED, is_produced, stage_is
 from millrace.operators.joins import attach
 from millrace.operators.stock import bucket_units, units_in
 from millrace.operators.units import with_export_volume
 from millrace.plans.exports.tracker import lines_with_stage
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, Tables, read_tables
 
 
 def production_line_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each production line should make, and when, to cover the open export orders.
 
-    One row per material and commitment date that factory stock does not cover; the earliest dates use the
-    stock first. Lines start the day after the run date. A negative `dias_holgura` is a run that ends late.
-    Materials that no line makes are listed without a line and dates, for purchasing.
+    The needs are those of each material and commitment date that factory stock does not cover; the earliest dates
+    use the stock first. There is one row per need and line that works on it. `m3_a_producir` is that line's part,
+    and the other figures of the need repeat. Lines start the day after the run date. A negative `dias_holgura` is a
+    run that ends late. Materials that no line makes are listed without a line and dates, for purchasing.
     """
-    runs = staged(_uncovered_needs(read_tables(spark, source, "export_lines", "vbap", "mara", "mard"), settings))
-    loads = runs.groupBy("material", "tipo_material").agg(total("m3_a_producir").alias("m3_a_producir"))
-    return schedule_runs(attach(runs, assign_production_lines(loads, settings), "material"), settings).select(
+    tables = read_tables(spark, source, "export_lines", "vbap", "mara", "mard", "production_lines")
+    runs = share_among_lines(_uncovered_needs(tables, settings), tables["production_lines"])
+    return schedule_runs(runs, settings).select(
         "linea", "material", "tipo_material", "fecha_comprometida", "posiciones",
         "m3_pendiente", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura",
     )
@@ -36,7 +36,8 @@ def production_line_plan(spark: SparkSession, source: Source, settings: Settings
 def _uncovered_needs(tables: Tables, settings: Settings) -> DataFrame:
     needs = (
         lines_with_stage(tables, settings)
-        .where(stage_is(RECEIVED, IN_PRODUCTION, BOOKED) & (F.col("producir_m3") > 0) & F.isnotnull("vbap.matnr"))
+        .where(stage_is(RECEIVED, IN_PRODUCTION, BOOKED) & ~is_produced())
+        .where((F.col("producir_m3") > 0) & F.isnotnull("vbap.matnr"))
         .groupBy(F.col("vbap.matnr").alias("material"), "fecha_comprometida")
         .agg(F.count("*").alias("posiciones"), total("producir_m3").alias("m3_pendiente"))
     )

@@ -53,12 +53,11 @@ class Centre:
 
 
 @dataclass(frozen=True)
-class ProductionLine:
-    """A line that makes one material type at a steady rate."""
+class FillRateTarget:
+    """The share of its lines that a key account was promised in full and in time."""
 
-    name: str
-    material_type: str
-    m3_per_day: int
+    account: str
+    rate: Decimal
 
 
 @dataclass(frozen=True)
@@ -134,6 +133,12 @@ class Settings:
     order_type: str = "ZPN"
     sales_organisation: str = "CL11"
     key_accounts: tuple[str, ...] = ("0007000001", "0007000002", "0007000003", "0007000004")
+    fill_rate_targets: tuple[FillRateTarget, ...] = (
+        FillRateTarget("0007000001", Decimal("0.70")),
+        FillRateTarget("0007000002", Decimal("0.65")),
+        FillRateTarget("0007000003", Decimal("0.60")),
+        FillRateTarget("0007000004", Decimal("0.75")),
+    )
     validity_days: int = 60
     longest_guarantee_days: int = 360
     # Guarantee dates in these years are typing errors for the year before.
@@ -175,18 +180,11 @@ class Settings:
     repack_exempt_channels: tuple[str, ...] = ("15", "19")
     pack_coverage_target: Decimal = Decimal("0.8")
 
-    # Exports and production.
+    # Exports.
     export_months: int = 6
     sea_transport_type: str = "ZCL1"
     sea_transport_mode: str = "32"
     container_m3: int = 40
-    production_lines: tuple[ProductionLine, ...] = (
-        ProductionLine("TABLEROS_1", "Z901", 600),
-        ProductionLine("TABLEROS_2", "Z901", 400),
-        ProductionLine("MOLDURAS_1", "Z902", 60),
-        ProductionLine("MOLDURAS_2", "Z902", 60),
-        ProductionLine("MOLDURAS_3", "Z902", 30),
-    )
 
     # The firms that the customs studies are about.
     single_id_exporter: Exporter = Exporter(("35000101",), name="ZORVANEL", brand="ZORVANEL")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import groupby
 from operator import itemgetter
@@ -17,21 +17,11 @@ from millrace.plans.supply.extracts import merge_movement_extracts
 from millrace.plans.supply.history import daily_stock_backfill
 from millrace.plans.supply.production import production_line_plan
 from millrace.plans.supply.stock import stock_family_report
-from millrace.settings import DEFAULTS, ProductionLine, Settings
+from millrace.settings import Settings
 from millrace.sources.published import PublishedTable
+from tests.cases import CAPITAL, KEY_ACCOUNT, TODAY, Orders, movement, place, records
 from tests.support import assert_well_packed, by_key, rows_of, stated_rows, stored_rows, write_table, write_tables
 
-TODAY = DEFAULTS.run_date
-
-
-def movement(number: int, posted: date, quantity: int, **fields) -> dict:
-    return {
-        **{"mblnr": str(number), "zeile": "1", "matnr": "M", "werks": "TCDS", "lgort": "V001", "budat": posted},
-        **{"shkzg": "S" if quantity > 0 else "H", "menge": Decimal(abs(quantity))},
-        "entered_at": datetime(2026, 10, 1, tzinfo=UTC),
-        **fields,
-    }
-
 
 def test_stock_report_is_returned_and_stored_in_hierarchy_order(spark, sample, tmp_path):
     expected = [row["material"] for row in stated_rows(sample, "stock_family_report")]
@@ -62,6 +52,17 @@ def test_history_rolls_back_from_the_snapshot(spark, tmp_path):
     assert [stock for (stock,) in rows_of(history, "stock")] == [5, 5, 0, 0, -1, -1, -1, 3]
 
 
+def test_history_is_split_by_month_and_a_rerun_replaces_all_months(spark, tmp_path):
+    orders = Orders()
+    orders.add("1")
+    replica = write_tables(tmp_path / "in", **orders.tables, mard=[place("PLAIN", 3)])
+    table = PublishedTable(spark, tmp_path / "daily_stock_backfill")
+    for first_day, months in ((date(2026, 9, 30), ["2026-09-01", "2026-10-01"]), (TODAY, ["2026-10-01"])):
+        daily_stock_backfill(spark, replica, Settings(first_day=first_day), str(tmp_path))
+        assert list(table.locations()) == months
+    assert rows_of(table.read(), "fecha", "stock") == [(TODAY, 3)]
+
+
 def test_extracts_merge_month_by_month_and_resume_after_a_stop(spark, tmp_path):
     august, september = date(2026, 8, 31), date(2026, 9, 30)
     extracts = [
@@ -111,7 +112,7 @@ def test_provision_values_month_end_stock_at_the_last_known_cost(spark, tmp_path
         booked_provision=[{"periodo": TODAY, "werks": "TCDS", "motivo": "DANO", "importe": Decimal(150)}],
     )
     valuation = inventory_provision_valuation(spark, replica, Settings(first_day=september))
-    assert sorted(rows_of(valuation.drop("werks"))) == [
+    assert sorted(rows_of(valuation.drop("werks", "lotes_posteriores"))) == [
         (september, "DANO", 2, 1, 3, 100, 100, 0, 100),
         (september, "OBSOLETO", 1, 0, 10, 1000, 250, 0, 250),
         (october, "DANO", 2, 1, 3, 200, 200, 150, 50),
@@ -119,27 +120,79 @@ def test_provision_values_month_end_stock_at_the_last_known_cost(spark, tmp_path
     ]
 
 
-def test_production_nets_factory_stock_and_runs_earliest_commitment_first(spark, tmp_path):
-    needs = [("A", "2026-10-23", "8"), ("A", "2026-10-25", "22"), ("B", "2026-10-22", "15"), ("C", "2026-11-30", "35")]
-    needs.append(("bought in", "2026-11-30", "1"))
+def test_provision_leaves_out_batches_that_were_not_made_yet(spark, tmp_path):
     replica = write_tables(
         tmp_path,
+        mara=[{"matnr": "M", "mch1": [{"charg": "L", "ersda": date(2026, 10, 1)}]}],
+        mard=[place("M", 4, lgort="V111", mchb=records("charg clabs", ("L", 4)))],
+        ledger_costs=records("matnr periodo costo_unitario", ("M", date(2026, 1, 1), 100)),
+    )
+    valuation = inventory_provision_valuation(spark, replica, Settings(first_day=date(2026, 9, 1)))
+    assert by_key(valuation, "periodo", "lotes", "lotes_posteriores", "cantidad", "provision_requerida") == {
+        date(2026, 9, 1): (0, 1, 0, 0),
+        date(2026, 10, 1): (1, 0, 4, 400),
+    }
+
+
+def production_replica(folder, needs: list[tuple], **tables) -> str:
+    """Needs of (material, due date, m³, further fields), and two working lines of 10 m³ a day."""
+    lines = [(2, 10, True), (1, 10, True), (3, 90, False), (4, 90, None), (5, 0, True)]
+    return write_tables(
+        folder,
         export_lines=[
             {"documento_de_ventas": "1", "posicion_ped_venta": str(item), "estado_pos": "PEND", "ctd_ped_m3": 50.0}
-            | {"fecha_embarque_comprometida": due, "vol_producir_m3": volume}
-            for item, (_, due, volume) in enumerate(needs)
+            | {"fecha_embarque_comprometida": due, "vol_producir_m3": volume, **dict(*more)}
+            for item, (_, due, volume, *more) in enumerate(needs)
         ],
         vbap=[{"vbeln": "1", "posnr": str(item), "matnr": need[0]} for item, need in enumerate(needs)],
-        mara=[{"matnr": name, "mtart": "Z901", "volum": Decimal(2), "voleh": "M3"} for name in "ABC"],
-        mard=[{"matnr": "A", "werks": "TCP1", "lgort": "PPT1", "labst": Decimal(5)}],
+        mara=[{"matnr": name, "mtart": "Z901", "volum": Decimal(2), "voleh": "M3"} for name in "ABCDE"],
+        production_lines=[{"linea": n, "mtart": "Z901", "m3_dia": Decimal(m3), "activa": on} for n, m3, on in lines],
+        **tables,
     )
-    settings = Settings(production_lines=(ProductionLine("L1", "Z901", 10), ProductionLine("L2", "Z901", 10)))
-    plan = production_line_plan(spark, replica, settings)
-    assert by_key(plan, "material", "linea", "m3_desde_stock", "fecha_inicio", "fecha_fin", "dias_holgura") == {
-        "B": ("L1", 0, date(2026, 10, 22), date(2026, 10, 23), -1),
-        "A": ("L1", 2, date(2026, 10, 23), date(2026, 10, 25), 0),
-        "C": ("L2", 0, date(2026, 10, 22), date(2026, 10, 25), 36),
-        "bought in": (None, 0, None, None, None),
+
+
+def test_production_nets_factory_stock_and_runs_earliest_commitment_first(spark, tmp_path):
+    needs = [("A", "2026-10-23", "8"), ("A", "2026-10-25", "22"), ("B", "2026-10-22", "30")]
+    needs += [("C", "2026-10-25", "10"), ("bought in", "2026-11-30", "1")]
+    plan = production_line_plan(spark, production_replica(tmp_path, needs, mard=[place("A", 5, "TCP1", "PPT1")]))
+    columns = "linea", "material", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura"
+    assert rows_of(plan.orderBy("linea", "fecha_comprometida", "material"), *columns) == [
+        (None, "bought in", 0, 1, None, None, None),
+        (1, "B", 0, 15, date(2026, 10, 22), date(2026, 10, 23), -1),
+        (1, "A", 2, 15, date(2026, 10, 23), date(2026, 10, 24), 1),
+        (2, "B", 0, 15, date(2026, 10, 22), date(2026, 10, 23), -1),
+        (2, "A", 2, 5, date(2026, 10, 23), date(2026, 10, 23), 2),
+        (2, "C", 0, 10, date(2026, 10, 24), date(2026, 10, 24), 1),
+    ]
+
+
+def test_production_spreads_urgent_work_and_skips_finished_lines(spark, tmp_path):
+    needs = [("A", "2026-10-22", "10"), ("B", "2026-10-22", "10", {"booking": "X"})]
+    needs += [("C", "2026-12-01", "10"), ("D", "2026-12-01", "10")]
+    needs += [("E", "2026-10-22", "10", {"booking": "X", "estado_pos": state}) for state in ("CUMP", "sobr ")]
+    plan = production_line_plan(spark, production_replica(tmp_path, needs))
+    assert by_key(plan, "material", "linea", "dias_holgura") == {"A": (1, 0), "B": (2, 0), "C": (1, 39), "D": (2, 39)}
+
+
+def test_allocation_goes_by_priority_and_lists_the_lines_that_get_nothing(spark, tmp_path):
+    orders, recent = Orders(), {"erdat": TODAY - timedelta(1)}
+    orders.add("a blocked", cmgst="B", vdatu=TODAY, **recent)
+    orders.add("b other", vdatu=TODAY, **recent)
+    orders.add("c key", payer=KEY_ACCOUNT, **recent)
+    orders.add("d loaded", **recent)
+    orders.follow("d loaded", "delivery", "J")
+    orders.add("no stock", (10, 0), material="SCARCE", **recent)
+    orders.add("rejected", **recent)
+    orders.tables["vbap"][-1]["abgru"] = "17"
+    stock, loads = [place("PLAIN", 12), place("PLAIN", 11, "TCDC")], [{"tknum": "T", "vttp": ["delivery"]}]
+    replica = write_tables(tmp_path, **orders.tables, mard=stock, vttk=loads, masters=[CAPITAL])
+    columns = "id_documento", "prioridad", "asignado", "por_traslado", "faltante"
+    assert by_key(optimal_stock_allocation(spark, replica), *columns) == {
+        "d loaded": (1, 10, 0, 0),
+        "c key": (2, 10, 8, 0),
+        "b other": (3, 3, 3, 7),
+        "a blocked": (4, 0, 0, 10),
+        "no stock": (3, 0, 0, 10),
     }
 
 
@@ -153,6 +206,18 @@ def test_allocation_serves_by_priority_with_the_least_transfer(spark, request, r
     rows = optimal_stock_allocation(spark, folder).toArrow().to_pylist()
     rows.sort(key=itemgetter("material", "prioridad", "fecha_limite", "id_documento", "posicion"))
 
+    line_key = itemgetter("id_documento", "posicion")
+    rejected = {
+        line_key(line)
+        for line in stated_rows(folder, "domestic_order_lines")
+        if (line["motivo_rechazo"] or "").strip() and line["status_credito"] != "B"
+    }
+    assert sorted((line_key(row), row["demanda"]) for row in rows) == sorted(
+        (line_key(line), line["un_demanda_abierta_total"])
+        for line in stated_rows(folder, "open_demand_lines")
+        if line["material"] is not None and line["un_demanda_abierta_total"] > 0 and line_key(line) not in rejected
+    )
+
     for material, lines in groupby(rows, key=itemgetter("material")):
         left = sum(stock[material].values())
         served, moved = defaultdict(Decimal), defaultdict(Decimal)
