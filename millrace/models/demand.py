@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -11,17 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day, days_between
-from millrace.functions.numbers import total
+from millrace.functions.numbers import or_zero, ratio, total
 from millrace.models.runs import ModelRun, constant_model
-from millrace.operators.movements import MOVEMENT_KEY, customer_issues, once_each
+from millrace.operators.movements import customer_issues, once_each
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, read_table
 
 _HORIZON_WEEKS = 4
-# The forecasters on trial: the mean of the last so many weeks, less that many of the highest and of the lowest.
-_FORECASTERS = ((4, 0), (4, 1), (8, 0), (8, 1), (8, 2), (8, 3), (13, 0), (13, 1), (13, 3))
-_HISTORY_WEEKS = max(weeks for weeks, _ in _FORECASTERS) + _HORIZON_WEEKS
+# The weeks after which an issue counts half: those on trial for a material's share, and the one for total demand.
+_SHARE_HALF_LIVES = (2, 4, 8, 16, 52)
+_LEVEL_HALF_LIFE = 1
+# The past weeks, counted back from the first one to forecast, at which each half-life is tried.
+_TRIAL_ORIGINS = range(-52, 0, _HORIZON_WEEKS)
 
 
 def material_demand_forecast(
@@ -33,35 +37,40 @@ def material_demand_forecast(
 ) -> DataFrame:
     """Each material's forecast demand for four weeks, beside the real one and the last week's as a yardstick.
 
-    Only earlier postings shape the forecast. Demand is lumpy, so the candidates are trimmed means, and the
-    one that would have done best over the four weeks before is used. By default the last four full weeks
-    are forecast, which shows the error; pass a Monday as `first_week` to look ahead. Weeks that have not
-    ended have no real demand.
+    All earlier postings shape the forecast, and only they. One material's demand is lumpy while the total moves
+    smoothly with the season, so the forecast is the material's share of past demand times the recent total. Weeks
+    fade exponentially, at the rate that would have done best over the past year. By default the last four full
+    weeks are forecast, which shows the error and the `bias`, forecast over real demand; pass a Monday as
+    `first_week` to look ahead. Weeks that have not ended have no real demand.
     """
     if first_week is None:
         first_week = settings.run_date - timedelta(days=settings.run_date.weekday(), weeks=_HORIZON_WEEKS)
     series = staged(_weekly_series(read_table(spark, source, "mseg"), first_week))
-    weeks, trim = _best_forecaster(series)
+    weekly = series.select(F.explode("demand")).groupBy("key").agg(F.sum(F.greatest("value", F.lit(0))))
+    totals = {week: float(units) for week, units in sorted(weekly.where("key < 0").collect())}
+    half_life = _best_half_life(series, totals)
 
     week = F.date_add(day(first_week), 7 * F.col("ahead"))
-    forecast = series.select(
-        "matnr",
-        F.posexplode(F.slice("demand", _HISTORY_WEEKS + 1, _HORIZON_WEEKS)).alias("ahead", "real"),
-        F.element_at("demand", _HISTORY_WEEKS).alias("ingenuo"),
-        _trimmed_mean(_HISTORY_WEEKS, weeks, trim).alias("pronostico"),
-    ).select(
-        "matnr",
-        week.alias("semana"),
-        F.when(F.date_add(week, 6) < day(settings.run_date), F.col("real")).alias("demanda_real"),
-        "ingenuo",
-        "pronostico",
+    forecast = (
+        series.withColumn("pronostico", _faded(F.lit(0), F.lit(half_life)) * _scale(totals, 0, half_life))
+        .withColumn("ahead", F.explode(F.lit(list(range(_HORIZON_WEEKS)))))
+        .select(
+            "matnr",
+            week.alias("semana"),
+            F.when(F.date_add(week, 6) < day(settings.run_date), _demand_in(F.col("ahead"))).alias("demanda_real"),
+            _demand_in(F.lit(-1)).alias("ingenuo"),
+            "pronostico",
+        )
     )
     run = ModelRun(spark, output, "material_demand_forecast")
     forecast = run.keep_table("forecast", forecast)
     guesses = {"forecast_error": "pronostico", "naive_error": "ingenuo"}
     real = F.col("demanda_real").cast("double")
-    errors = forecast.agg(*(F.sum(F.abs(real - F.col(guess))).alias(name) for name, guess in guesses.items()))
-    run.publish(**errors.first().asDict(), weeks_averaged=weeks, weeks_trimmed=trim)
+    quality = forecast.where(real.isNotNull()).agg(
+        *(F.sum(F.abs(real - F.col(guess))).alias(name) for name, guess in guesses.items()),
+        ratio(F.sum("pronostico"), F.sum(real)).alias("bias"),
+    )
+    run.publish(**quality.first().asDict(), half_life_weeks=half_life)
     return forecast
 
 
@@ -101,40 +110,59 @@ def material_demand_segments(
 
 
 def _weekly_series(mseg: DataFrame, first_week: date) -> DataFrame:
-    """Per material issued before `first_week`, the list of its `demand` in each week of history and horizon."""
-    week = F.floor(days_between(day(first_week), "budat") / 7)
+    """Per material issued before `first_week`, which is week 0, the map from week to `demand`."""
+    week = F.floor(days_between(day(first_week), "budat") / 7).cast("int")
     issues = customer_issues(mseg).where(F.isnotnull("matnr") & (week < _HORIZON_WEEKS))
-    # Older issues only show that a material exists. Without their identity they collapse before the shuffle.
-    recent = {name: F.when(week >= -_HISTORY_WEEKS, F.col(name)) for name in (*MOVEMENT_KEY, "menge")}
-    numbered = issues.withColumns({"week": F.greatest(week, F.lit(-_HISTORY_WEEKS)), **recent})
-    demands = (total(F.when(F.col("week") == at, F.col("menge"))) for at in range(-_HISTORY_WEEKS, _HORIZON_WEEKS))
     return (
-        once_each(numbered, "matnr", "week", "menge")
+        once_each(issues, "matnr", week.alias("week"), "menge")
         .groupBy("matnr", "week")
-        .agg(F.sum("menge").alias("menge"))
+        .agg(total("menge").alias("units"))
         .groupBy("matnr")
-        .agg(F.array(*demands).alias("demand"), F.min("week").alias("since"))
-        .where(F.col("since") < 0)
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("week", "units")))).alias("demand"))
+        .where(F.array_min(F.map_keys("demand")) < 0)
     )
 
 
-def _trimmed_mean(known_weeks: int, weeks: int, trim: int) -> Column:
-    """The forecast made when only the first `known_weeks` of the series had passed."""
-    recent = F.sort_array(F.slice("demand", known_weeks - weeks + 1, weeks).cast("array<double>"))
-    kept = weeks - 2 * trim
-    return F.greatest(F.aggregate(F.slice(recent, trim + 1, kept), F.lit(0.0), lambda a, b: a + b) / kept, F.lit(0.0))
+def _demand_in(week: Column) -> Column:
+    return or_zero(F.try_element_at("demand", week))
+
+
+def _faded(origin: Column, half_life: Column) -> Column:
+    """A material's demand in all weeks before `origin`, each weighted by its age."""
+
+    def plus_week(so_far: Column, entry: Column) -> Column:
+        weight = F.when(entry["key"] < origin, F.pow(0.5, (origin - entry["key"]) / half_life)).otherwise(0)
+        return so_far + weight * F.greatest(entry["value"], F.lit(0.0))
+
+    return F.aggregate(F.map_entries(F.col("demand").cast("map<int, double>")), F.lit(0.0), plus_week)
 
 
-def _best_forecaster(series: DataFrame) -> tuple[int, int]:
-    known_weeks = _HISTORY_WEEKS - _HORIZON_WEEKS
-    guesses = F.array(*(_trimmed_mean(known_weeks, *forecaster) for forecaster in _FORECASTERS))
-    trials = series.withColumn("guesses", guesses).select(
-        "guesses", F.explode(F.slice("demand", known_weeks + 1, _HORIZON_WEEKS)).alias("real")
+def _scale(totals: Mapping[int, float], origin: int, half_life: int) -> float:
+    """What turns `_faded` into a forecast: the recent weekly total over the faded demand of all materials."""
+
+    def faded(weeks: int) -> float:
+        return sum(units * 0.5 ** ((origin - week) / weeks) for week, units in totals.items() if week < origin)
+
+    level = faded(_LEVEL_HALF_LIFE) * (2 ** (1 / _LEVEL_HALF_LIFE) - 1)
+    return level / faded(half_life) if level else 0.0
+
+
+def _best_half_life(series: DataFrame, totals: Mapping[int, float]) -> int:
+    trials = [
+        F.lit([float(origin), float(half_life), _scale(totals, origin, half_life)])
+        for origin, half_life in product(_TRIAL_ORIGINS, _SHARE_HALF_LIVES)
+    ]
+    origin, half_life, scale = F.col("trial")[0].cast("int"), F.col("trial")[1].cast("int"), F.col("trial")[2]
+    miss = sum(F.abs(_demand_in(origin + ahead) - F.col("guess")) for ahead in range(_HORIZON_WEEKS))
+    errors = (
+        series.withColumn("trial", F.explode(F.array(*trials)))
+        .withColumn("guess", _faded(origin, half_life) * scale)
+        .groupBy(half_life)
+        # Errors are added as decimals, so the order of the rows cannot tip the choice.
+        .agg(F.sum(miss.cast("decimal(28,3)")))
+        .collect()
     )
-    # Errors are added as decimals, so the order of the rows cannot tip the choice.
-    misses = (F.abs(F.col("real") - F.col("guesses")[at]).cast("decimal(28,3)") for at in range(len(_FORECASTERS)))
-    errors = trials.agg(*(total(miss, "decimal(38,3)") for miss in misses)).first()
-    return min(zip(errors, _FORECASTERS, strict=True))[1]
+    return min(errors, key=lambda trial: (trial[1], -trial[0]))[0] if errors else max(_SHARE_HALF_LIVES)
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +14,8 @@ from millrace.models.runs import published_model
 from millrace.models.shipping import late_shipment_risk
 from millrace.sources.published import Publication
 from millrace.sources.tables import read_table
-from tests.support import assert_equals_sql, rows_of, stated_rows, stored_rows, write_tables
+from tests.cases import movement
+from tests.support import assert_equals_sql, by_key, rows_of, stated_rows, stored_rows, write_tables
 
 ISSUES = "(SELECT DISTINCT * FROM mseg WHERE bwart = '601' AND shkzg = 'H' AND matnr IS NOT NULL)"
 
@@ -79,12 +80,23 @@ def test_forecast_beats_last_week_and_never_sees_the_future(spark, sample, tmp_p
     assert (guess >= 0).all() and np.abs(real - guess).sum() <= 0.9 * np.abs(real - naive).sum()
     facts = Publication(spark, tmp_path / "material_demand_forecast").current().facts
     assert facts["forecast_error"] == pytest.approx(np.abs(real - guess).sum())
+    assert facts["bias"] == pytest.approx(guess.sum() / real.sum()) and 0.85 < facts["bias"] < 1.15
 
     blind = material_demand_forecast(spark, {"mseg": read_table(spark, sample, "mseg").where("budat < '2026-09-21'")})
     columns = ("matnr", "semana", "pronostico")
     assert sorted(rows_of(blind, *columns)) == sorted(rows_of(forecast, *columns))
 
 
+def test_forecast_learns_from_the_oldest_weeks_too(spark, tmp_path):
+    mondays = [date(2026, 9, 14) - timedelta(weeks=back) for back in range(60)]
+    history = {"steady": mondays, "newer": mondays[:30], "long ago": mondays[-1:]}
+    issues = [movement(day.toordinal(), day, -10, matnr=name, bwart="601") for name in history for day in history[name]]
+    forecast = material_demand_forecast(spark, write_tables(tmp_path, mseg=issues))
+    found = by_key(forecast.where("semana = '2026-09-21'"), "matnr", "pronostico")
+    assert found["steady"] > found["newer"] > found["long ago"] > 0
+    assert sum(found.values()) == pytest.approx(20)
+
+
 def test_segments_are_tight_and_their_centres_are_published(spark, sample, tmp_path):
     segments = material_demand_segments(spark, sample, str(tmp_path))
     profiles = f"""
