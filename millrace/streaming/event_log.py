@@ -7,34 +7,36 @@ only around the days that a batch needs, and takes part in ordinary joins, which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.published import PublishedTable
-
-
-def part_name(batch: int) -> str:
-    """The name under which a batch is stored. A replayed batch so replaces its earlier attempt."""
-    return f"batch-{batch}"
+from millrace.sources.files import Folder
 
 
 class EventLog:
-    """The events of each batch. `dated_by` names the date column by which related events lie close together."""
+    """Events in a folder per week. `dated_by` names the date column by which related events lie close together.
+
+    A replayed batch adds its events again, so readers must take them as a set.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dated_by: str) -> None:
-        self._table, self._day = PublishedTable(spark, folder), F.col(dated_by)
+        self._spark, self._folder, self._day = spark, folder, F.col(dated_by)
 
-    def record(self, events: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's events and return the stored copy."""
-        self._table.put(part_name(batch), events)
-        return self._table.read([part_name(batch)])
+    def record(self, events: DataFrame, batch: int) -> None:
+        """Add a batch's events."""
+        rows = events.withColumns({"batch": F.lit(batch).cast("long"), "week": _week_of(self._day)})
+        rows.hint("rebalance", "week").write.partitionBy("week").parquet(self._folder, mode="append")
 
     def earlier(self, events: DataFrame, batch: int, within_days: int = 0) -> DataFrame:
-        """The events of other batches, less those whose date is too far from that of any of these."""
-        parts = self._table.current().parts.keys() - {part_name(batch)}
-        if not parts:
-            return events.where(F.lit(False))
-        # The limits become literals, so that Parquet's statistics can skip the files outside them.
-        first, last = map(F.lit, events.agg(F.min(self._day), F.max(self._day)).first())
-        nearby = self._day.between(F.date_sub(first, within_days), F.date_add(last, within_days))
-        return self._table.read(parts).where(nearby | self._day.isNull())
+        """The events of earlier batches in the weeks that come within so many days of one of these."""
+        days = events.select(self._day).distinct()
+        nearby = F.explode_outer(F.sequence(F.date_sub(self._day, within_days), F.date_add(self._day, within_days)))
+        weeks = days.select(nearby.alias("nearby")).select(_week_of(F.col("nearby"))).distinct().collect()
+        stored = filter(Folder(self._spark, self._folder).has, (f"week={week}" for (week,) in weeks))
+        reader = self._spark.read.schema(events.withColumn("batch", F.lit(batch).cast("long")).schema)
+        logged = reader.parquet(*(f"{self._folder}/{name}" for name in stored))
+        return logged.where(F.col("batch") < batch).drop("batch")
+
+
+def _week_of(day: Column) -> Column:
+    return F.coalesce(F.trunc(day, "week").cast("string"), F.lit("undated"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import seconds_between, utc_day
 from millrace.operators.flow import CREDIT, DELIVERY, INVOICE, edges_to
-from millrace.operators.joins import stack
+from millrace.operators.joins import attach, stack
 from millrace.operators.orders import LINE_KEY, order_lines
 from millrace.sources.published import job_folder
+from millrace.sources.scratch import cached
 from millrace.sources.tables import Source, read_table, stream_table
 from millrace.streaming.runner import drain
-from millrace.streaming.sinks import PairSink, UpsertSink
+from millrace.streaming.sinks import AppendSink, PairSink, UpsertSink
 
 _COUNTED_KINDS = {"entregas": DELIVERY, "facturas": INVOICE, "abonos": CREDIT}
 _BILLING_WINDOW = timedelta(days=30)
@@ -23,26 +24,35 @@ _BILLING_WINDOW = timedelta(days=30)
 def stream_line_flow_status(
     spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each order line's number of deliveries, invoices and credits, and the last document that followed it."""
+    """Keep each order line's number of deliveries, invoices and credits, and the last document that followed it.
+
+    A first stream keeps the edges of order lines; it has no state, so Spark can split a hot line's join. A second
+    follows its output, and so holds state for nothing else. The lines are read once per call, not per batch.
+    """
+    folder = job_folder(spark, output, "stream_line_flow_status")
     vbfa = stream_table(spark, source, "vbfa", files_per_batch)
-    edges = vbfa.withColumnsRenamed({"vbelv": "id_documento", "posnv": "posicion"})
+    arriving = vbfa.withColumnsRenamed({"vbelv": "id_documento", "posnv": "posicion"}).drop("posnn", "vbtyp_v")
+    with cached(order_lines(read_table(spark, source, "vbap")).select(*LINE_KEY, "material")) as lines:
+        of_lines = AppendSink(attach(arriving, lines, *LINE_KEY, how="inner"), f"{folder}/edges")
+        drain(of_lines)
+
+    edges = of_lines.follow()
     # A document counts when its first edge arrives, but any of its edges may be the line's latest.
     documents = edges_to(edges, *_COUNTED_KINDS.values()).select(*LINE_KEY, "vbeln", "vbtyp_n").dropDuplicates()
-    events = edges.select(*LINE_KEY, F.struct("created_at", "vbeln", "vbtyp_n").alias("event"))
+    events = edges.select(*LINE_KEY, F.struct("created_at", "vbeln", "vbtyp_n", "material").alias("event"))
     latest = F.max("event")
     status = (
         stack([documents, events])
         .groupBy(*LINE_KEY)
         .agg(
+            latest["material"].alias("material"),
             *(F.count_if(F.col("vbtyp_n") == kind).alias(name) for name, kind in _COUNTED_KINDS.items()),
             latest["vbeln"].alias("ultimo_documento"),
             latest["vbtyp_n"].alias("ultimo_tipo"),
             latest["created_at"].alias("ultimo_cambio"),
         )
     )
-    # Streams cannot split a hot join key, so the lines are joined once each has been reduced to one row.
-    lines = order_lines(read_table(spark, source, "vbap")).select(*LINE_KEY, "material")
-    stored = UpsertSink(lines.join(status, LINE_KEY), job_folder(spark, output, "stream_line_flow_status"), LINE_KEY)
+    stored = UpsertSink(status, folder, LINE_KEY)
     drain(stored)
     return stored.read()
 
@@ -69,10 +79,14 @@ def _billed_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     delivery_item, invoice_item = ["entrega", "posicion_entrega"], ["factura", "posicion_factura"]
     deliveries = edges_to(earlier, DELIVERY).select(*fields).toDF(*LINE_KEY, *delivery_item, "delivered_at")
     invoices = edges_to(later, INVOICE).select(*fields).toDF(*delivery_item, *invoice_item, "billed_at")
-    elapsed = F.unix_micros("billed_at") - F.unix_micros("delivered_at")
+    window = _BILLING_WINDOW // timedelta(microseconds=1)
+    delivered, billed = F.unix_micros("delivered_at"), F.unix_micros("billed_at")
+    # Time is cut into slots of the window's length, and an invoice lies in its delivery's slot or the next.
+    slots = F.explode(F.array(F.floor(delivered / window), F.floor((delivered + window) / window)))
     return (
-        deliveries.join(invoices, delivery_item)
-        .where(elapsed.between(0, _BILLING_WINDOW // timedelta(microseconds=1)))
+        deliveries.withColumn("slot", slots)
+        .join(invoices.withColumn("slot", F.floor(billed / window)), [*delivery_item, "slot"])
+        .where((billed - delivered).between(0, window))
         .withColumn("segundos", seconds_between("delivered_at", "billed_at"))
         .select(*LINE_KEY, *delivery_item, *invoice_item, "segundos")
     )

@@ -8,9 +8,11 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from millrace.session import is_local
 from millrace.streaming.sinks import Sink
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LEAST_CLUSTER_PARTITIONS = 200
 _starting = Lock()
 
 
@@ -29,12 +31,17 @@ def drain(*sinks: Sink) -> None:
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state options that the session leaves open. A stream copies them when it starts."""
+    """Fill in state options that the session leaves open. A stream copies them when it starts.
+
+    State keeps its first number of partitions for ever, so on a cluster that number leaves room to grow.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(_LEAST_CLUSTER_PARTITIONS, 2 * cores)
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

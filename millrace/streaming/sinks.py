@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.operators.joins import restrict
+from millrace.sources.files import Folder
 from millrace.sources.published import PublishedTable
-from millrace.streaming.event_log import EventLog, part_name
+from millrace.sources.scratch import cached
+from millrace.streaming.event_log import EventLog
 
 _BATCH = "_batch"
 
@@ -35,38 +36,46 @@ class Sink(ABC):
 
 
 class KeyedTable:
-    """The latest row per key.
+    """One row per key, merged on reading from the changes that batches made to it.
 
-    A batch stores only the keys it changed, so its cost does not grow with the table, and a reader takes
-    each key from the last batch that has it. Every `fold_after` batches they are folded into one.
+    A batch stores only its own changes and looks nothing up. `combine` holds the aggregates that merge a key's
+    changes; without it the latest wins. Every `fan_in` batches become one part, every `fan_in` of those a larger
+    one, and so on. So the number of parts, and how often a change is rewritten, are logarithmic in the history.
     """
 
-    def __init__(self, table: PublishedTable, keys: Sequence[str], fold_after: int = 16) -> None:
-        self.table, self.keys, self.fold_after = table, list(keys), fold_after
+    def __init__(
+        self, table: PublishedTable, keys: Sequence[str], combine: Sequence[Column] = (), fan_in: int = 16
+    ) -> None:
+        self.table, self.keys, self.combine, self.fan_in = table, list(keys), combine, fan_in
 
     def last_batch(self) -> int:
         """The number of the last batch stored; -1 before the first."""
         return self.table.current().facts.get("batch", -1)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Store the new rows of the keys that a batch changed."""
-        self.table.put(part_name(batch), changes.withColumn(_BATCH, F.lit(batch).cast("long")), batch=batch)
-        if len(self.table.current().parts) > self.fold_after:
-            self.table.replace(self._latest(self.table.read()), batch=batch)
+        """Store a batch's changes, at most one row per key."""
+        if batch <= self.last_batch():
+            # A replayed batch must still be computed, or Spark would not save the state that follows from it.
+            changes.write.save(format="noop", mode="append")
+            return
+        span = 1
+        while (batch + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        folded = [part for part in self.table.current().parts if int(part) > batch - span]
+        rows = changes.withColumn(_BATCH, F.lit(batch).cast("long"))
+        if folded:
+            rows = self._merged(self.table.read(folded).unionByName(rows))
+        self.table.put(str(batch), rows, instead_of=folded, batch=batch)
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """All rows, or those with the same key as a row of `like`."""
+    def read(self) -> DataFrame:
+        """All rows."""
         stored = self.table.read()
-        if like is not None:
-            key = F.struct(*self.keys)
-            stored = restrict(stored, like.select(key.alias("key")), key=key)
-        return self._latest(stored).drop(_BATCH)
+        return (stored if len(self.table.current().parts) == 1 else self._merged(stored)).drop(_BATCH)
 
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        if len(self.table.current().parts) == 1:
-            return stored
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return stored.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, _BATCH).alias(name) for name in changes.columns if name not in (*self.keys, _BATCH)]
+        merged = changes.groupBy(*self.keys).agg(*(self.combine or latest), F.max(_BATCH).alias(_BATCH))
+        return merged.select(changes.columns)
 
 
 class AppendSink(Sink):
@@ -78,6 +87,10 @@ class AppendSink(Sink):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.rows.schema).parquet(f"{self.folder}/rows")
 
+    def follow(self) -> DataFrame:
+        """The stored rows as a stream of their own."""
+        return self.spark.readStream.schema(self.rows.schema).parquet(f"{self.folder}/rows")
+
 
 class UpsertSink(Sink):
     """Stores a streaming aggregate, whose state Spark keeps."""
@@ -110,24 +123,18 @@ class TotalsSink(Sink):
         combine: Sequence[Column],
     ) -> None:
         super().__init__(rows, folder)
-        self.summarise, self.combine = summarise, combine
+        self.summarise = summarise
         self.log = EventLog(self.spark, f"{folder}/events", dated_by)
-        self.stored = KeyedTable(PublishedTable(self.spark, f"{folder}/rows"), keys)
+        self.stored = KeyedTable(PublishedTable(self.spark, f"{folder}/rows"), keys, combine)
 
     def writer(self) -> DataStreamWriter:
         return self.rows.writeStream.foreachBatch(self.add)
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
         """Add the rows not seen before to the stored totals of their keys."""
-        last_batch = self.stored.last_batch()
-        if batch <= last_batch:
-            return
-        new = self.log.record(arrivals.subtract(self.log.earlier(arrivals, batch)), batch)
-        totals = self.summarise(new)
-        if last_batch >= 0:
-            both = self.stored.read(like=totals).unionByName(totals)
-            totals = both.groupBy(*self.stored.keys).agg(*self.combine)
-        self.stored.upsert(totals, batch)
+        with cached(arrivals.subtract(self.log.earlier(arrivals, batch))) as new:
+            self.log.record(new, batch)
+            self.stored.upsert(self.summarise(new), batch)
 
     def read(self) -> DataFrame:
         return self.stored.read() if self.stored.last_batch() >= 0 else self.summarise(self._no_rows())
@@ -151,16 +158,20 @@ class PairSink(Sink):
         super().__init__(rows, folder)
         self.within_days, self.pair = within_days, pair
         self.log = EventLog(self.spark, f"{folder}/events", dated_by)
-        self.stored = PublishedTable(self.spark, f"{folder}/rows")
 
     def writer(self) -> DataStreamWriter:
         return self.rows.writeStream.foreachBatch(self.append)
 
     def append(self, arrivals: DataFrame, batch: int) -> None:
-        """Store the pairs that a batch completes."""
-        new = self.log.record(arrivals, batch)
-        known = self.log.earlier(new, batch, self.within_days)
-        self.stored.put(part_name(batch), self.pair(new, new.union(known)).union(self.pair(known, new)))
+        """Store the pairs that a batch completes. A replayed batch replaces its earlier attempt."""
+        self.log.record(arrivals, batch)
+        known = self.log.earlier(arrivals, batch, self.within_days).distinct()
+        new = arrivals.subtract(known)
+        pairs = self.pair(new, new.union(known)).union(self.pair(known, new))
+        PublishedTable(self.spark, f"{self.folder}/rows/batch-{batch}").put("pairs", pairs)
 
     def read(self) -> DataFrame:
-        return self.stored.read() if self.stored.current().parts else self.pair(self._no_rows(), self._no_rows())
+        folder = f"{self.folder}/rows"
+        batches = (PublishedTable(self.spark, f"{folder}/{name}") for name in Folder(self.spark, folder).names())
+        paths = [path for batch in batches for path in batch.locations().values()]
+        return self.spark.read.schema(self.pair(self._no_rows(), self._no_rows()).schema).parquet(*paths)

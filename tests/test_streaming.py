@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.jobs import all_jobs
 from millrace.sources.published import PublishedTable
@@ -14,9 +15,10 @@ from millrace.statements import statement
 from millrace.streaming.customs import stream_customs_monthly
 from millrace.streaming.event_log import EventLog
 from millrace.streaming.flow import stream_delivery_invoice_match
-from millrace.streaming.sinks import KeyedTable, PairSink
+from millrace.streaming.sinks import KeyedTable, PairSink, TotalsSink
 from tests.awkward import awkward_tables
-from tests.support import assert_equals_sql, by_key, run_sql, session_options, write_table
+from tests.cases import MARCH
+from tests.support import assert_equals_sql, by_key, rows_of, run_sql, session_options, write_table
 
 TABLES = awkward_tables(seed=2)
 USABLE = {
@@ -100,14 +102,32 @@ def test_stream_without_files_gives_an_empty_table_and_leaves_the_session_as_it_
 def test_folding_batches_keeps_the_latest_row_of_each_key(spark, tmp_path):
     batches = [[("a", 0), (None, 0), ("b", 0)], [("a", 1)], [(None, 2)], [("c", 3)]]
     frames = [spark.createDataFrame(rows, "key string, value int") for rows in batches]
-    stored = KeyedTable(PublishedTable(spark, tmp_path), ["key"], fold_after=2)
+    stored = KeyedTable(PublishedTable(spark, tmp_path), ["key"], fan_in=2)
     for batch in (0, 1, 2, 2, 3):
         stored.upsert(frames[batch], batch)
     assert by_key(stored.read(), "key", "value") == {"a": 1, "b": 0, None: 2, "c": 3}
-    assert by_key(stored.read(like=frames[2]), "key", "value") == {None: 2}
     assert len(stored.table.current().parts) <= 2
 
 
+def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, tmp_path):
+    def arrivals(*weeks: int):
+        return spark.createDataFrame([("A", MARCH + timedelta(weeks=week)) for week in weeks], ["key", "day"])
+
+    counting = {"summarise": lambda rows: rows.groupBy("key").count(), "combine": [F.sum("count").alias("count")]}
+    sink = TotalsSink(arrivals(0), str(tmp_path), dated_by="day", keys=["key"], **counting)
+    sink.stored.fan_in = 3
+    opened, parts = [], []
+    for batch in range(10):
+        # Every batch also repeats the very first row.
+        rows = arrivals(0, batch)
+        opened.append(len(sink.log.earlier(rows, batch).inputFiles()))
+        sink.add(rows, batch)
+        parts.append(len(sink.stored.table.current().parts))
+    assert opened == [0] + [1] * 9
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(sink.read()) == [("A", 10)]
+
+
 def test_pairs_at_the_edge_of_the_window_meet_across_batches_and_replays(spark, tmp_path, monkeypatch):
     start, window = datetime(2026, 3, 20, tzinfo=UTC), timedelta(hours=720)
     edges = [
