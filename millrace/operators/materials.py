@@ -95,8 +95,11 @@ def with_hierarchy(rows: DataFrame, levels: DataFrame) -> DataFrame:
     return attach(rows, levels.select("matnr_norm", *LEVELS), matnr_norm=material_key("material"))
 
 
-def attribute_levels(mara: DataFrame, masters: DataFrame, settings: Settings) -> DataFrame:
-    """One row per material with a column for each of `ATTRIBUTES`: its greatest code, translated if possible."""
+def attribute_levels(mara: DataFrame, masters: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """One row per material with a column for each of `ATTRIBUTES`: its greatest code, translated if possible.
+
+    `carried` names further columns of `mara` to keep.
+    """
     definitions = master_rows(masters, "cabn", attribute="name1", textos="textos").where(
         F.col("attribute").isin(*ATTRIBUTES.values())
     )
@@ -106,11 +109,12 @@ def attribute_levels(mara: DataFrame, masters: DataFrame, settings: Settings) ->
         .groupBy("attribute", "entry.atwrt")
         .agg(F.min(F.struct("codigo", "position", "entry.texto"))["texto"].alias("texto"))
     )
-    values = mara.select(F.col("matnr").alias("material"), F.inline_outer(matching("ausp", klart=_MATERIAL_CLASS)))
+    entries = F.inline_outer(matching("ausp", klart=_MATERIAL_CLASS))
+    values = mara.select(F.col("matnr").alias("material"), *carried, entries)
     values = attach(values, definitions.drop("textos"), codigo="atinn")
     values = attach(values, texts, "attribute", "atwrt")
     value = F.struct("atwrt", F.coalesce("texto", "atwrt").alias("shown"))
-    return values.groupBy("material").agg(
+    return values.groupBy("material", *carried).agg(
         *(
             F.max(F.when(F.col("attribute") == attribute, value))["shown"].alias(column)
             for column, attribute in ATTRIBUTES.items()

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import first_match, holds, nth_label, yes_no
 from millrace.functions.exact import reaches, share
 from millrace.functions.numbers import or_zero, ratio
-from millrace.operators.joins import attach
 from millrace.operators.units import PIECE
 from millrace.settings import Settings
 
@@ -84,48 +83,54 @@ def candidate_coverage(counts: DataFrame) -> DataFrame:
         .select("material", F.explode(_one_to(largest)).alias("paquete_candidato"), "posiciones")
     )
     fitting = or_zero("posiciones_multiplo")
-    return candidates.join(_fitting_sizes(counts), ["material", "paquete_candidato"], "left").withColumns(
+    by_size = (
+        counts.withColumn("paquete_candidato", F.explode(_fitting_sizes()))
+        .groupBy("material", "paquete_candidato")
+        .agg(F.sum("posiciones").alias("posiciones_multiplo"))
+    )
+    return candidates.join(by_size, ["material", "paquete_candidato"], "left").withColumns(
         {"posiciones_multiplo": fitting, "pct_multiplo": ratio(fitting, F.col("posiciones"))}
     )
 
 
 def pack_suggestions(counts: DataFrame, settings: Settings) -> DataFrame:
-    """Per material, its usual quantity, how well its pack fits, and the largest pack that fits well enough."""
-    lines, usual = F.sum("posiciones"), F.max(F.struct("posiciones", "cantidad"))
-    whole_packs = or_zero(F.sum(F.when(F.col("es_multiplo"), F.col("posiciones"))))
-    totals = counts.groupBy("material").agg(
-        lines.alias("posiciones_evaluadas_material"),
-        usual["cantidad"].alias("cantidad_mas_frecuente"),
-        share(usual["posiciones"], lines).alias("pct_cantidad_mas_frecuente"),
-        share(whole_packs, lines).alias("pct_multiplo_paquete_actual"),
+    """Per material, its usual quantity, how well its pack fits, and the largest pack that fits well enough.
+
+    Every quantity also counts under a null size. That row carries the material's totals, so one pass gives both.
+    """
+    size, lines = F.col("size"), F.col("lines")
+    by_size = (
+        counts.withColumn("size", F.explode(F.array_append(_fitting_sizes(), None)))
+        .groupBy("material", "size")
+        .agg(
+            F.sum("posiciones").alias("lines"),
+            F.sum(F.when(F.col("es_multiplo"), F.col("posiciones"))).alias("whole_packs"),
+            F.max(F.struct("posiciones", "cantidad")).alias("usual"),
+        )
+        .withColumn("evaluated", F.max(lines).over(Window.partitionBy("material")))
     )
-    evaluated = "posiciones_evaluadas_material"
-    best_fit = share(F.max_by("posiciones_multiplo", "paquete_candidato"), F.max(evaluated))
-    suggestions = (
-        attach(_fitting_sizes(counts), totals.select("material", evaluated), "material")
-        .where(reaches(F.col("posiciones_multiplo"), F.col(evaluated), settings.pack_coverage_target))
-        .groupBy("material")
-        .agg(F.max("paquete_candidato").alias("paquete_sugerido"), best_fit.alias("pct_multiplo_paquete_sugerido"))
+    fits = size.isNotNull() & reaches(lines, F.col("evaluated"), settings.pack_coverage_target)
+    evaluated, usual, best = F.max(lines), F.max("usual"), F.max(F.when(fits, F.struct(size, lines)))
+    return by_size.groupBy("material").agg(
+        evaluated.alias("posiciones_evaluadas_material"),
+        usual["cantidad"].alias("cantidad_mas_frecuente"),
+        share(usual["posiciones"], evaluated).alias("pct_cantidad_mas_frecuente"),
+        share(or_zero(F.max("whole_packs")), evaluated).alias("pct_multiplo_paquete_actual"),
+        best["size"].alias("paquete_sugerido"),
+        share(best["lines"], evaluated).alias("pct_multiplo_paquete_sugerido"),
     )
-    return totals.join(suggestions, "material", "left")
 
 
-def _fitting_sizes(counts: DataFrame) -> DataFrame:
-    """Lines per material and pack size that divides their quantity.
+def _fitting_sizes() -> Column:
+    """The pack sizes up to the current one that divide a row's quantity.
 
     Divisors come in pairs around the square root, so only that far is searched, not every pack size.
     """
     pieces = F.when(F.col("cantidad") == F.floor("cantidad"), F.col("cantidad").cast("long"))
     pack = F.floor("unidades_por_paquete").cast("long")
-    whole = counts.select("material", "posiciones", pieces.alias("pieces"), pack.alias("pack"))
-    pieces, pack = F.col("pieces"), F.col("pack")
     small = F.filter(_one_to(F.least(F.floor(F.sqrt(or_zero(pieces))), pack)), lambda size: pieces % size == 0)
     divisors = F.array_union(small, F.transform(small, lambda size: (pieces / size).cast("long")))
-    return (
-        whole.withColumn("paquete_candidato", F.explode(F.filter(divisors, lambda size: size <= pack)))
-        .groupBy("material", "paquete_candidato")
-        .agg(F.sum("posiciones").alias("posiciones_multiplo"))
-    )
+    return F.coalesce(F.filter(divisors, lambda size: size <= pack), F.array())
 
 
 def _one_to(last: Column) -> Column:

@@ -47,17 +47,20 @@ def bucket_units(mard: DataFrame, settings: Settings) -> DataFrame:
 
 
 def bucket_volumes(mard: DataFrame, mara: DataFrame, settings: Settings) -> DataFrame:
-    """`bucket_units` with each bucket's volume by the domestic rules, and the sum of the rounded logistics ones."""
+    """`bucket_units` with their volumes."""
     masters = mara.select(F.col("matnr").alias("material"), "volum", "voleh")
+    return with_bucket_volumes(bucket_units(mard, settings).join(masters, "material", "left"), settings)
+
+
+def with_bucket_volumes(materials: DataFrame, settings: Settings) -> DataFrame:
+    """Turn `volum` and `voleh` into each bucket's domestic volume, and the sum of the rounded logistics ones."""
     unit_volume = Fraction.stored_in("_unit_volume")
     volumes = {
         f"m3_{bucket.name}": (Fraction.of(F.col(f"un_{bucket.name}")) * unit_volume).rounded()
         for bucket in settings.factory_buckets + settings.logistics_buckets
     }
     return (
-        bucket_units(mard, settings)
-        .join(masters, "material", "left")
-        .withColumn("_unit_volume", domestic_unit_volume(settings).stored())
+        materials.withColumn("_unit_volume", domestic_unit_volume(settings).stored())
         .withColumns(volumes)
         .withColumn("m3_disponible_logistica", volume_in(settings.logistics_buckets))
         .drop("volum", "voleh", "_unit_volume")

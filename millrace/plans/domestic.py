@@ -60,16 +60,24 @@ class DomesticSales:
         """Lines with their delivery dates and delivered quantity."""
         return with_roll_up(self.lines(), edges_to(self.later_documents(), DELIVERY), *delivery_measures())
 
-    def lines_with_outcome(self) -> DataFrame:
-        """Lines with their deliveries, invoice date and fulfilment category."""
+    def lines_with_outcome(self, *measures: Column) -> DataFrame:
+        """Lines with their deliveries, invoice date, fulfilment category and any more measures of their documents."""
         later = edges_to(self.later_documents(), DELIVERY, INVOICE)
-        return with_fulfilment(with_roll_up(self.lines(), later, *delivery_measures(), invoice_date()), self.settings)
+        lines = with_roll_up(self.lines(), later, *delivery_measures(), invoice_date(), *measures)
+        return with_fulfilment(lines, self.settings)
 
     def open_lines(self, *per_material: DataFrame) -> DataFrame:
         """The lines that still wait for goods, `with_measures` and their urgency."""
         lines = self.where(is_valid(self.settings)).lines_with_deliveries().where(is_open(self.settings))
         return with_open_demand(self.with_measures(lines, *per_material), self.settings)
 
+    def undelivered_lines(self) -> DataFrame:
+        """Those `open_lines` for which no delivery has even been created."""
+        deliveries = edges_to(self.tables["vbfa"], DELIVERY).select("vbelv", "posnv").distinct()
+        valid = self.where(is_valid(self.settings)).lines().withColumn("fecha_envio", F.lit(None).cast("date"))
+        lines = attach(valid, deliveries, vbelv="id_documento", posnv="posicion", how="left_anti")
+        return with_open_demand(self.with_measures(lines), self.settings)
+
     def with_routing(self, lines: DataFrame) -> DataFrame:
         """Add zone, supplying centre and truck."""
         return with_routing(lines, self.tables["masters"], self.settings)
@@ -83,8 +91,8 @@ class DomesticSales:
 
     def with_material(self, lines: DataFrame) -> DataFrame:
         """Add measures and hierarchy in one join. The hierarchy may know a material that the master lacks."""
-        ordered = self.tables["vbap"].select(F.col("matnr").alias("material")).distinct()
-        classified = with_hierarchy(ordered, modal_levels(self.tables["zrc"]))
+        ordered = lines.select("material").distinct()
+        classified = with_hierarchy(ordered, modal_levels(self.tables["zrc"], ordered))
         materials = classified.join(unit_data(self.tables["mara"], self.settings), "material", "left")
         return with_measures(attach(lines, materials, "material"))
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.concurrency import run_together
 from millrace.functions.numbers import or_zero
 from millrace.operators.demand import (
     demand_by_material,
@@ -28,7 +29,7 @@ from millrace.operators.joins import attach
 from millrace.operators.materials import attribute_levels, with_catalog
 from millrace.operators.orders import with_code_texts, with_commercial_terms, with_customer_order_number, with_customers
 from millrace.operators.repack import order_repack_measures, pack_suggestions, quantity_counts, with_repack
-from millrace.operators.stock import bucket_volumes
+from millrace.operators.stock import bucket_units, with_bucket_volumes
 from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.scratch import staged
@@ -38,6 +39,10 @@ SOURCES = (*FLOW_SOURCES, "mara", "mard", "zrc", "masters")
 
 _LEVEL_NAMES = {"nivel_2": "nivel_2_familia", "nivel_3": "nivel_3_subfamilia", "nivel_4": "nivel_4_marca"}
 
+_MASTER_COLUMNS = """
+    descripcion_material tipo_material stock_pedido tipo_fillrate cant_min_pedido_tcdc volum voleh
+""".split()
+
 # The order's columns that line rules read. The others only describe it, and are joined last.
 _ORDER_RULE_COLUMNS = """
     canal_distribucion incoterm_cabecera fecha_vigencia fecha_entrega_preferente_efectiva fecha_limite
@@ -55,21 +60,23 @@ def domestic_sales_report(spark: SparkSession, source: Source, settings: Setting
 
 
 def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """Assemble the report. Line facts are stored once, because the order and material roll-ups also read them."""
+    """Assemble the report from two stored tables, which are built side by side: line facts and material facts."""
     sales = DomesticSales.of(tables, settings)
+    line_facts, material_facts = run_together(
+        sales.orders.sparkSession, [lambda: staged(_line_facts(sales)), lambda: staged(_material_facts(sales))]
+    )
     lines = (
-        staged(_line_facts(sales))
-        .transform(with_repack, settings)
+        line_facts.transform(with_repack, settings)
         .transform(with_shipping_status, settings)
         .transform(with_fulfilment, settings)
     )
-    stock = bucket_volumes(tables["mard"], tables["mara"], settings)
     demand = demand_by_material(lines.where(is_open(settings)), settings)
     packs = pack_suggestions(quantity_counts(lines), settings)
+    stock_figures = [name for name in material_facts.columns if name.startswith(("un_", "m3_"))]
 
     # All that is known per material is put together first, so that the lines are shuffled by it only once.
     materials = lines.select("material").distinct()
-    for details in (*_material_descriptions(tables, settings), stock, demand, packs):
+    for details in (material_facts, demand, packs):
         materials = materials.join(details, "material", "left")
     under_pack_rule = F.col("aplica_repaqueteo") == "S"
     return (
@@ -81,7 +88,7 @@ def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:
         .transform(with_stock_categories, settings)
         .transform(with_aging, settings)
         .withColumns(
-            {name: or_zero(name) for name in _figures(stock) + _figures(demand)}
+            {name: or_zero(name) for name in stock_figures + _figures(demand)}
             | {name: F.when(under_pack_rule, F.col(name)) for name in _figures(packs)}
         )
         .withColumnsRenamed(_LEVEL_NAMES)
@@ -139,11 +146,11 @@ def _line_facts(sales: DomesticSales) -> DataFrame:
     )
 
 
-def _material_descriptions(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    catalog = with_catalog(tables["mara"], settings).select(
-        "material", "descripcion_material", "tipo_material", "stock_pedido", "tipo_fillrate", "cant_min_pedido_tcdc"
-    )
-    return catalog, attribute_levels(tables["mara"], tables["masters"], settings)
+def _material_facts(sales: DomesticSales) -> DataFrame:
+    """Each material's descriptions, attributes and stock, from one pass over the master."""
+    tables, settings = sales.tables, sales.settings
+    described = attribute_levels(with_catalog(tables["mara"], settings), tables["masters"], settings, *_MASTER_COLUMNS)
+    return with_bucket_volumes(described.join(bucket_units(tables["mard"], settings), "material", "full"), settings)
 
 
 def _order_profiles(sales: DomesticSales, lines: DataFrame) -> DataFrame:
