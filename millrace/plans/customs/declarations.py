@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.concurrency import run_together
 from millrace.functions.numbers import total
 from millrace.operators.customs import (
     WidthReading,
@@ -35,21 +32,15 @@ def customs_typed_load(
 ) -> DataFrame:
     """Load raw declarations into the typed monthly table and return the rows loaded.
 
-    The months in the source replace their earlier load and other months stay. Rows without a valid month go
-    to the quarantine table, under the run date.
+    The months in the source replace their earlier load and other months stay. Rows without a valid month are added
+    to the quarantine table, except those that an earlier load of some of the same months already put there.
     """
     raw = read_table(spark, source, "customs")
     folder = job_folder(spark, output, "customs_typed_load")
     table, quarantine = (PublishedTable(spark, f"{folder}/{name}") for name in ("declarations", "quarantine"))
     # Rebalancing gives a month few files, yet lets Spark split one that is too large for a task.
-    rows = typed_rows(raw).select(_TYPED_COLUMNS).hint("rebalance", "calmonth")
-    months, _ = run_together(
-        spark,
-        [
-            partial(table.put_by, F.col("calmonth"), rows),
-            partial(quarantine.put, settings.run_date.isoformat(), malformed_rows(raw)),
-        ],
-    )
+    months = table.put_by(F.col("calmonth"), typed_rows(raw).select(_TYPED_COLUMNS).hint("rebalance", "calmonth"))
+    _set_aside(quarantine, malformed_rows(raw), months, settings)
     return table.read(months)
 
 
@@ -97,5 +88,15 @@ def customs_implied_density(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _set_aside(quarantine: PublishedTable, rows: DataFrame, months: list[str], settings: Settings) -> None:
+    """Add a load's bad rows as a new part. The release remembers which months each part was loaded with."""
+    release = quarantine.current()
+    loads = release.facts.get("months", {})
+    if related := [part for part, loaded in loads.items() if loaded == months or set(loaded) & set(months)]:
+        rows = rows.exceptAll(quarantine.read(related))
+    part = f"load-{release.number + 1}"
+    quarantine.put(part, rows, months=loads | {part: months}, run_date=settings.run_date)
+
+
 def _sized(spark: SparkSession, source: Source) -> DataFrame:
     return with_size(typed_rows(read_table(spark, source, "customs")))

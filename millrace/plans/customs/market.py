@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import MONEY, ratio, total
+from millrace.functions.exact import reaches
+from millrace.functions.numbers import MONEY, parse_double, ratio, total
 from millrace.functions.text import clean_text
 from millrace.operators.customs import subtotals, summaries, typed_rows, without_float_suffix
 from millrace.operators.graphs import linked_groups, node
+from millrace.operators.joins import attach
 from millrace.sources.tables import Source, read_table
 
 # The name under which customs files declarations whose exporter it does not disclose.
 _ANONYMOUS = "OTROS"
+# What betrays such an exporter, best first.
+_CLUES = ("marca", "variedad")
 
 
 def customs_market_summaries(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,13 +77,55 @@ def customs_price_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def customs_exporter_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The tax ids that belong to one firm because, directly or through others, they declare under the same name."""
-    tax_id, name = node("R", clean_text(without_float_suffix("rut"))), F.upper(clean_text("importador"))
+    return _exporter_groups(read_table(spark, source, "customs"))
+
+
+def customs_anonymous_attribution(
+    spark: SparkSession, source: Source, least_rows: int = 3, least_share: Decimal = Decimal("0.8")
+) -> DataFrame:
+    """The likely exporter behind each declaration without a tax id, told by its brand or else by its variety.
+
+    A brand or variety belongs to a group of tax ids if at least `least_rows` declarations with an id name it, and at
+    least `least_share` of them, which must be over a half, are that group's. That share is the `confianza`.
+    """
+    if 2 * least_share <= 1:
+        raise ValueError("least_share must be over a half, or a brand could have two owners")
+    customs = read_table(spark, source, "customs")
+    groups = _exporter_groups(customs).select("rut", "grupo")
+    rows = customs.where(_tax_id().isNull())
+    for clue in _CLUES:
+        value = F.upper(clean_text(clue))
+        known = customs.groupBy(value.alias("value"), _tax_id().alias("rut")).count()
+        by_group = attach(known, groups, "rut", how="inner").groupBy("value", "grupo").agg(F.sum("count").alias("n"))
+        most, everyone = F.col("leader.n"), F.col("everyone")
+        owner = F.struct("leader.grupo", F.lit(clue.upper()).alias("criterio"), ratio(most, everyone).alias("share"))
+        owners = (
+            by_group.groupBy("value")
+            .agg(F.max(F.struct("n", "grupo")).alias("leader"), F.sum("n").alias("everyone"))
+            .where((everyone >= least_rows) & reaches(most, everyone, least_share))
+        )
+        rows = attach(rows, owners.select("value", owner.alias(f"by_{clue}")), value=value)
+    owner = F.coalesce(*(f"by_{clue}" for clue in _CLUES))
+    return rows.select(
+        "numero_de_aceptacion", "calmonth", *_CLUES,
+        parse_double(F.col("us_fob")).alias("us_fob"),
+        owner["grupo"].alias("grupo"),
+        F.coalesce(owner["criterio"], F.lit("SIN_ATRIBUIR")).alias("criterio"),
+        owner["share"].alias("confianza"),
+    )
+
+
+def _exporter_groups(customs: DataFrame) -> DataFrame:
+    tax_id, name = node("R", _tax_id()), F.upper(clean_text("importador"))
     # An id without a name is linked to itself, which keeps it as a group of one.
     links = (
-        read_table(spark, source, "customs")
-        .select("rut", "importador")
+        customs.select("rut", "importador")
         .distinct()
         .select(F.coalesce(node("N", F.nullif(name, F.lit(_ANONYMOUS))), tax_id).alias("a"), tax_id.alias("b"))
         .where(F.isnotnull("b"))
     )
     return linked_groups(links, "R", "rut", ruts="R", nombres="N")
+
+
+def _tax_id() -> Column:
+    return clean_text(without_float_suffix("rut"))

@@ -8,6 +8,7 @@ import pytest
 
 from millrace.operators.customs import WidthReading, with_geometric_volume, with_size
 from millrace.plans.customs.declarations import customs_typed_load
+from millrace.plans.customs.market import customs_anonymous_attribution, customs_price_trend, customs_top_exporters
 from millrace.plans.customs.study import (
     customs_exporter_detail,
     customs_multi_id_report,
@@ -72,6 +73,50 @@ def test_loading_a_month_again_replaces_it_and_leaves_the_others(spark, replica,
     assert rows_of(quarantine, "calmonth", "motivo") == [("202313", "calmonth is not a yyyyMM month from 1900 on")]
 
 
+def test_quarantine_keeps_the_bad_rows_of_every_file_once(spark, tmp_path):
+    def load(name: str, day: int, *months: str) -> list[tuple]:
+        source = write_tables(tmp_path / name, customs=[declaration(calmonth=month) for month in months])
+        customs_typed_load(spark, source, Settings(run_date=date(2026, 10, day)), str(tmp_path))
+        return sorted(rows_of(PublishedTable(spark, tmp_path / "customs_typed_load/quarantine").read(), "calmonth"))
+
+    assert load("january", 1, "202601", "x", "x") == [("x",)] * 2
+    assert load("february", 1, "202602", "x", "y") == [("x",)] * 3 + [("y",)]
+    assert load("january again", 2, "202601", "x", "x") == [("x",)] * 3 + [("y",)]
+    assert load("both", 3, "202601", "202602", "x", "x", "x", "y", "z") == [("x",)] * 3 + [("y",), ("z",)]
+
+
+def test_top_exporters_share_a_market_that_includes_the_unnamed(spark, tmp_path):
+    sales = [("2", "30"), ("1", "10"), ("1.0", "20"), ("3", "5"), (" ", "35"), ("4", "-9")]
+    replica = write_tables(tmp_path, customs=[declaration(rut=rut, us_fob=value) for rut, value in sales])
+    assert sorted(rows_of(customs_top_exporters(spark, replica, top=2))) == [
+        (2024, "MDF", 1, "1", 30, 0.3),
+        (2024, "MDF", 2, "2", 30, 0.3),
+    ]
+
+
+def test_price_trend_spans_calendar_months(spark, tmp_path):
+    sales = [("202301", "20", "10"), ("202312", "40", "10"), ("202401", "120", "30"), ("202401", "9", "0")]
+    rows = [declaration(calmonth=month, us_fob=value, peso_neto=weight) for month, value, weight in sales]
+    trend = customs_price_trend(spark, write_tables(tmp_path, customs=rows)).orderBy("periodo")
+    assert rows_of(trend, "fob_kg", "fob_kg_12m", "indice_anual") == [(2, 2, None), (4, 3, None), (4, 4, 2)]
+
+
+def test_anonymous_declarations_go_to_the_group_that_owns_their_brand_or_variety(spark, tmp_path):
+    known = [declaration(rut=rut, importador="Alerce", marca="Lenga") for rut in ("7", "7", "8", "8.0")]
+    known += [declaration(rut="9", marca=brand, variedad="Pino") for brand in ("LENGA", "Rare", "Rare")]
+    clues = {"brand": (" lenga", "pino"), "variety": ("Rare", "PINO"), "neither": ("Rare", "")}
+    anonymous = [
+        declaration(rut=" ", numero_de_aceptacion=case, marca=brand, variedad=variety)
+        for case, (brand, variety) in clues.items()
+    ]
+    attributed = customs_anonymous_attribution(spark, write_tables(tmp_path, customs=known + anonymous))
+    assert by_key(attributed, "numero_de_aceptacion", "grupo", "criterio", "confianza") == {
+        "brand": ("7", "MARCA", 0.8),
+        "variety": ("9", "VARIEDAD", 1.0),
+        "neither": (None, "SIN_ATRIBUIR", None),
+    }
+
+
 def test_study_writes_rounded_sorted_tables_with_notes_and_quarantine(spark, replica, tmp_path):
     customs_multi_id_report(spark, replica, SETTINGS, str(tmp_path))
     parts = Bundle(spark, tmp_path / "customs_multi_id_report").locations()
