@@ -52,21 +52,23 @@ def with_shipping_status(lines: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_fulfilment(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Add each line's outcome. A line counts as served on its ship date, but only once it is also billed.
+    """Add each line's outcome on the run date."""
+    return lines.withColumn("categoria_cumplimiento", outcome_on(day(settings.run_date)))
+
+
+def outcome_on(today: Column) -> Column:
+    """A line's outcome as seen on a day. It counts as served on its ship date, but only once it is also billed.
 
     A key account's deadline is its expiry date, so the two late outcomes never apply to it.
     """
     served_on = F.when(F.isnotnull("fecha_factura"), F.col("fecha_envio"))
-    deadline, expiry, run_date = F.col("fecha_limite"), F.col("fecha_vigencia"), day(settings.run_date)
-    return lines.withColumn(
-        "categoria_cumplimiento",
-        first_match(
-            (served_on <= deadline, F.when(_delivered_in_full(), FULFILLED).otherwise(PARTIAL)),
-            (served_on <= expiry, FULFILLED_LATE),
-            (expiry < run_date, LOST),
-            (deadline < run_date, OVERDUE),
-            otherwise=PENDING,
-        ),
+    deadline, expiry = F.col("fecha_limite"), F.col("fecha_vigencia")
+    return first_match(
+        (served_on <= deadline, F.when(_delivered_in_full(), FULFILLED).otherwise(PARTIAL)),
+        (served_on <= expiry, FULFILLED_LATE),
+        (expiry < today, LOST),
+        (deadline < today, OVERDUE),
+        otherwise=PENDING,
     )
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.choices import first_match
+from millrace.functions.choices import decode, first_match
 from millrace.functions.dates import day, days_between, month_of
 from millrace.functions.numbers import MONEY, clamp, or_zero, ratio, total
 from millrace.operators.blocks import CREDIT_FIELD, DELIVERY_FIELD, blocked_days, with_blocks
-from millrace.operators.fulfilment import FULFILLED, PENDING, outcome_is
+from millrace.operators.flow import DELIVERY, confirmed_issue_date
+from millrace.operators.fulfilment import FULFILLED, PENDING, outcome_is, outcome_on
 from millrace.operators.joins import attach, stack
 from millrace.operators.movements import stock_corrections, with_closing_stock
 from millrace.operators.orders import LINE_KEY
@@ -25,12 +26,11 @@ from millrace.sources.tables import Source, read_tables
 def fill_rate_monthly(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of due lines, and of their value, served in full and in time, by month and key account."""
     sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
-    customer = F.when(F.col("cuenta_clave"), F.col("codigo_responsable_factura")).otherwise("OTROS")
     ordered = total("valor_neto_clp", MONEY)
     served = total(F.when(outcome_is(FULFILLED), F.col("valor_neto_clp")), MONEY)
     return (
         _due_lines(sales)
-        .groupBy(month_of("fecha_creacion").alias("mes"), customer.alias("cliente"))
+        .groupBy(*_month_and_customer())
         .agg(
             *_line_rate("fill_rate_lineas"),
             ordered.alias("valor_clp"),
@@ -40,6 +40,68 @@ def fill_rate_monthly(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
+def key_account_target_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each key account's monthly and cumulative fill rate against its own target, and its run of missed months.
+
+    `lineas_faltantes` is how many more lines would have met the month's target. A month without due lines neither
+    lengthens nor ends a run. An account that has no target in the settings is left out.
+    """
+    targets = {target.account: target.rate for target in settings.fill_rate_targets}
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
+    scored = sales.where(F.col("cuenta_clave") & F.col("codigo_responsable_factura").isin(*targets))
+    monthly = _due_lines(scored).groupBy(*_month_and_customer()).agg(*_line_rate("fill_rate_lineas"))
+
+    target = decode(F.col("cliente"), targets).cast("decimal(10,9)")
+    lacking = F.greatest(F.ceil(target * F.col("lineas")) - F.col("cumplidas"), F.lit(0)).cast("long")
+    so_far = Window.partitionBy("cliente").orderBy("mes")
+    rate_so_far = ratio(F.sum("cumplidas").over(so_far), F.sum("lineas").over(so_far))
+    last_met = or_zero(F.max(F.when(lacking == 0, F.col("number"))).over(so_far))
+    return monthly.withColumn("number", F.count("*").over(so_far)).select(
+        "mes", "cliente", target.cast("double").alias("meta"), "lineas", "cumplidas", "fill_rate_lineas",
+        (F.col("fill_rate_lineas") - target).alias("brecha"),
+        lacking.alias("lineas_faltantes"),
+        (lacking == 0).alias("cumple_meta"),
+        rate_so_far.alias("fill_rate_acumulado"),
+        (rate_so_far - target).alias("brecha_acumulada"),
+        (F.col("number") - last_met).alias("meses_bajo_meta"),
+    )
+
+
+def fill_rate_confirmed_issue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many lines change outcome, and how the fill rate moves, when only confirmed goods issues count as shipped.
+
+    The reports take a merely planned date as a shipment. Here each line is also judged by its confirmed deliveries
+    alone, which may make it worse or, where the planned one was the late one, better. One row per month, customer
+    and pair of outcomes; the two rates are those of the month and customer.
+    """
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES), settings)
+    left_on = F.when((F.col("vbtyp_n") == DELIVERY) & (F.col("vbtyp") == DELIVERY), confirmed_issue_date())
+    confirmed = F.max(left_on).alias("left_on"), F.sum(F.when(left_on.isNotNull(), F.col("lfimg"))).alias("left")
+    due = F.col("lineas_vencidas")
+
+    def rate_by(outcome: str) -> Column:
+        together = Window.partitionBy("mes", "cliente")
+        served = F.when(F.col(outcome) == FULFILLED, due).otherwise(0)
+        return ratio(F.sum(served).over(together), F.sum(due).over(together))
+
+    return (
+        sales.lines_with_outcome(*confirmed)
+        .withColumns({"fecha_envio": F.col("left_on"), "cantidad_despachada": F.col("left")})
+        .groupBy(
+            *_month_and_customer(),
+            F.col("categoria_cumplimiento").alias("categoria_informada"),
+            outcome_on(day(settings.run_date)).alias("categoria_confirmada"),
+        )
+        .agg(
+            F.count("*").alias("lineas"),
+            F.count_if(F.col("fecha_limite") < day(settings.run_date)).alias("lineas_vencidas"),
+            total("valor_neto_clp", MONEY).alias("valor_clp"),
+        )
+        .withColumn("fill_rate_informado", rate_by("categoria_informada"))
+        .withColumn("fill_rate_confirmado", rate_by("categoria_confirmada"))
+    )
+
+
 def fill_rate_repack_effect(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill rate and days to ship of lines in whole packs, beside those of lines that need repacking."""
     sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "zrc"), settings)
@@ -111,6 +173,11 @@ def _stock_on(questions: DataFrame, sales: DomesticSales) -> DataFrame:
     return with_closing_stock(daily, ["matnr"], {name: name for name in pools}).where("asked")
 
 
+def _month_and_customer() -> list[Column]:
+    customer = F.when(F.col("cuenta_clave"), F.col("codigo_responsable_factura")).otherwise("OTROS")
+    return [month_of("fecha_creacion").alias("mes"), customer.alias("cliente")]
+
+
 def _due_lines(sales: DomesticSales) -> DataFrame:
     return sales.where(F.col("fecha_limite") < day(sales.settings.run_date)).lines_with_outcome()
 
