@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.choices import band_number, decode, first_match
 from millrace.functions.dates import day, days_between
 from millrace.functions.exact import reaches, rounded_sum, summand
-from millrace.functions.numbers import or_zero, ratio, total
+from millrace.functions.numbers import QUANTITY, or_zero, ratio, total
+from millrace.operators.joins import attach
 from millrace.operators.stock import volume_in, with_availability
 from millrace.settings import Centre, Settings
 
@@ -137,5 +138,30 @@ def forward_coverage(open_lines: DataFrame, units: DataFrame, settings: Settings
     )
 
 
+def with_cover_by_date(open_lines: DataFrame, materials: DataFrame, settings: Settings) -> DataFrame:
+    """Add the material's demand up to each line's preferred date, its availability and horizon, and what covers it.
+
+    Demand is accumulated over a material's days, not its lines, so a much-ordered material needs no large sort.
+    """
+    wanted = "fecha_entrega_preferente_efectiva"
+    figures = materials.select("material", "disponible_estricto", "disponible_amplio", "horizonte_dias")
+    need, horizon = F.col("demanda_acumulada"), F.col("horizonte_dias")
+    daily = (
+        open_lines.groupBy("material", wanted)
+        .agg(F.sum("un_demanda_abierta_total").alias("demanda_acumulada"))
+        .withColumn("demanda_acumulada", F.sum(need).over(Window.partitionBy("material").orderBy(wanted)))
+        .join(figures, "material")
+    )
+    cover = first_match(
+        (F.isnull("material"), "SIN_DATOS"),
+        (need <= F.col("disponible_estricto"), "CUBIERTO"),
+        (need <= F.col("disponible_amplio"), "CUBIERTO_EN_PLANTA"),
+        ((horizon > 0) & (days_between(day(settings.run_date), wanted) >= horizon), "POR_PRODUCIR"),
+        otherwise="QUIEBRE",
+    )
+    added = {"demanda_acumulada": need.cast(QUANTITY), "cobertura": cover}
+    return attach(open_lines, daily, "material", wanted).withColumns(added)
+
+
 def _demand_at(centre: Centre) -> str:
     return f"m3_demanda_{centre.name.lower()}"

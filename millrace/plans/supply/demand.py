@@ -14,19 +14,29 @@ from millrace.operators.demand import (
     forward_coverage,
     positioning,
     segment_columns,
+    with_cover_by_date,
     with_stock_categories,
 )
 from millrace.operators.fulfilment import FULFILLED_LATE, LOST, OVERDUE, outcome_is
 from millrace.operators.joins import attach
 from millrace.operators.materials import with_catalog
-from millrace.operators.orders import LINE_KEY
+from millrace.operators.orders import LINE_KEY, with_customers
 from millrace.operators.stock import bucket_units, bucket_volumes
 from millrace.plans.domestic import FLOW_SOURCES, DomesticSales
 from millrace.settings import DEFAULTS, Settings
+from millrace.sources.bundles import Bundle
+from millrace.sources.published import job_folder
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, read_tables
 
 _SWEPT_PERCENTAGES = list(range(10, 101, 10))
 
+_ORDER_DETAIL = """
+    id_documento posicion codigo_responsable_factura nombre_responsable_factura
+    codigo_destinatario_mercaderia nombre_destinatario_mercaderia zona_logistica
+    material fecha_entrega_preferente_efectiva segmento_dias
+""".split()
+
 
 def open_demand_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The domestic lines that still wait for goods, with their volume under the segment of their urgency."""
@@ -46,11 +56,31 @@ def open_demand_by_material(spark: SparkSession, source: Source, settings: Setti
 
 def forward_coverage_monitor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How far stock covers each material's open demand, and the urgency segment in which it runs out."""
-    tables = read_tables(spark, source, *FLOW_SOURCES, "mara", "mard")
-    sales = DomesticSales.of(tables, settings)
-    coverage = forward_coverage(sales.open_lines(), bucket_units(tables["mard"], settings), settings)
-    horizons = with_catalog(tables["mara"], settings).select("material", "horizonte_dias")
-    return coverage.join(horizons, "material", "left")
+    sales = DomesticSales.of(read_tables(spark, source, *FLOW_SOURCES, "mara", "mard"), settings)
+    return _coverage(sales, sales.open_lines())
+
+
+def customer_order_coverage(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Publish how stock covers the demand that has no delivery yet, by customer order line and by material.
+
+    A line is covered if there is stock for it and for all its material's lines wanted on the same day or earlier;
+    failing that, it may be far enough off to be produced. The tables `pedidos` and `materiales` are replaced
+    together, and the first is returned.
+    """
+    sales = DomesticSales.of(read_tables(spark, source, "vbak", "vbap", "vbfa", "mara", "mard", "masters"), settings)
+    described = with_customers(sales.with_routing(sales.undelivered_lines()), sales.tables["masters"], settings)
+    lines = staged(described.select(*_ORDER_DETAIL, "un_demanda_abierta_total"))
+    materials = staged(_coverage(sales, lines))
+    detail = with_cover_by_date(lines, materials, settings).select(
+        *_ORDER_DETAIL,
+        F.col("un_demanda_abierta_total").alias("demanda"),
+        "demanda_acumulada", "disponible_estricto", "disponible_amplio", "horizonte_dias", "cobertura",
+    )
+    bundle = Bundle(spark, job_folder(spark, output, "customer_order_coverage"))
+    bundle.replace({"pedidos": detail, "materiales": materials}, run_date=settings.run_date)
+    return bundle.read("pedidos")
 
 
 def stock_positioning(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,6 +116,12 @@ def positioning_threshold_sweep(spark: SparkSession, source: Source, settings: S
     )
 
 
+def _coverage(sales: DomesticSales, lines: DataFrame) -> DataFrame:
+    coverage = forward_coverage(lines, bucket_units(sales.tables["mard"], sales.settings), sales.settings)
+    horizons = with_catalog(sales.tables["mara"], sales.settings).select("material", "horizonte_dias")
+    return coverage.join(horizons, "material", "left")
+
+
 def _stock_and_demand(sales: DomesticSales) -> DataFrame:
     stock = bucket_volumes(sales.tables["mard"], sales.tables["mara"], sales.settings)
     return stock.join(demand_by_material(sales.with_routing(sales.open_lines()), sales.settings), "material", "full")
