@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL gives exactly that result, by a plan that can scale."""
+"""Every job whose result can be stated in SQL gives exactly that result, and every plan that it runs can scale."""
 
 from __future__ import annotations
 
@@ -9,10 +9,17 @@ import pytest
 
 from millrace.jobs import all_jobs
 from millrace.statements import statement, statement_names
-from tests.support import assert_equals_sql, physical_plan
+from tests.support import assert_equals_sql, physical_plan, written_frames
 
 JOBS = all_jobs()
 STATED = [name for name in statement_names() if name in JOBS]
+PROPOSALS = [
+    "freight_cost_allocation",
+    "material_demand_forecast",
+    "optimal_stock_allocation",
+    "production_line_plan",
+    "truck_load_packing",
+]
 
 # Cross joins, row-at-a-time Python, and a sort of everything in one task, which a window without a key needs.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
@@ -23,18 +30,27 @@ def comparisons(request, spark, sample, awkward):
     """The selected comparisons, run a few at a time because each spends most of its time planning on one core."""
     folders = {"sample": sample, "awkward": awkward}
 
-    def compare(name: str, replica: str) -> int:
+    def compare(name: str, replica: str = "sample") -> int:
+        description = f"{name} on {replica}"
+        spark.sparkContext.setJobDescription(description)
         result = JOBS[name](spark, folders[replica])
-        assert not UNSCALABLE.search(physical_plan(result))
-        return assert_equals_sql(result, folders[replica], statement(name))
+        for frame in [result, *(frame for job, frame in written if job == description)]:
+            assert not UNSCALABLE.search(physical_plan(frame))
+        return assert_equals_sql(result, folders[replica], statement(name)) if name in STATED else result.count()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["replica"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with written_frames() as written:
+        yield {(case["name"], case.get("replica")): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("replica", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(comparisons, name, replica):
     assert comparisons[name, replica].result() > 0
+
+
+@pytest.mark.parametrize("name", PROPOSALS)
+def test_proposal_has_plans_that_scale(comparisons, name):
+    assert comparisons[name, None].result() > 0
