@@ -2,10 +2,10 @@
 
 A document is cut only if it is longer than the longest sequence. The pieces are placed longest first, each into the
 open sequence that it leaves fullest. When none has room, a new one is opened in the length that costs least per
-token among those that hold the piece. At the end, every sequence shrinks to the cheapest length that holds its contents.
+token among those that hold the piece. At the end, each sequence shrinks to the cheapest length for its contents.
 
 The pieces are dealt by hash into shards of bounded size, which are packed independently. Each shard sees the corpus's
-mix of lengths and wastes about one sequence more than a single packing would. Only ids and lengths are shuffled.
+mix of lengths and wastes about one sequence at its end. Only ids and lengths are shuffled to plan the packing.
 
 A null or negative length counts as 0; such a document still gets one empty piece. Ties go by id, so the result does
 not depend on partitioning. Repeated rows are packed once each.
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import attach
 from millrace.sources.scratch import staged
 
 # What one sequence of each length costs to train on, in tokens' worth: a fixed overhead, the tokens, and attention,
@@ -70,6 +71,29 @@ def pack(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces
     return pieces.groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)
 
 
+def fill_sequences(placements: DataFrame, tokens: DataFrame, padding_id: int) -> DataFrame:
+    """Carry out a packing, given each document's token `ids` under its `doc_id`, which must be unique.
+
+    One row per `sequence_id`, with `input_ids` padded to its capacity, and the `doc_ids` and `starts` of its pieces,
+    from which attention can be kept within each document.
+    """
+    ids = F.slice(F.coalesce("ids", F.array()), F.col("first_token").cast("int") + 1, F.col("n_tokens").cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", ids.alias("ids"))))
+    content = F.flatten("pieces.ids")
+    padding = F.array_repeat(F.lit(padding_id), (F.col("capacity") - F.size(content)).cast("int"))
+    return (
+        attach(placements, tokens.select("doc_id", "ids"), "doc_id")
+        .groupBy("sequence_id", "capacity")
+        .agg(in_order.alias("pieces"))
+        .select(
+            "sequence_id",
+            F.concat(content, padding).alias("input_ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.position").alias("starts"),
+        )
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Each piece's sequence and position in it, and the tokens in each sequence. Pieces are taken in their order."""
     by_unit_cost = sorted(costs, key=lambda length: (costs[length] / length, -length))

@@ -40,6 +40,8 @@ _LOW_BIT_OF_EACH_SEGMENT = 0x5555555555555555
 # The chance that two random segments have as many ones.
 _AGREEMENT = 3 / 8
 _SHINGLES_AT_ONCE = 50_000
+# Beyond this, a crowded point would enter hundreds of thousands of cells of the finest grid.
+_GREATEST_DISTANCE = 6
 
 
 def near_duplicates(
@@ -120,8 +122,8 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
     More groups of coordinates mean more grids with finer cells. The number chosen is the one with the least expected
     work for this many points, counting a shuffled row as thirty comparisons. Every choice finds all close pairs.
     """
-    if not 0 <= max_distance < _SEGMENTS:
-        raise ValueError(f"max_distance must be from 0 to {_SEGMENTS - 1}")
+    if not 0 <= max_distance <= _GREATEST_DISTANCE:
+        raise ValueError(f"max_distance must be from 0 to {_GREATEST_DISTANCE}")
 
     def work(n_groups: int) -> float:
         cell_mates = n_points * _AGREEMENT ** (_SEGMENTS * (1 - max_distance / n_groups))

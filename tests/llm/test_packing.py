@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from millrace.llm import jobs
-from millrace.llm.packing import SEQUENCE_COSTS, best_fit, pack
+from millrace.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack
 from tests.llm.support import ODD_TEXTS, documents, table, with_clashes
 from tests.support import rows_of
 
@@ -32,6 +32,15 @@ def test_hand_worked_opening_and_downsizing(spark):
     ]
 
 
+def test_sequences_are_filled_as_planned(spark):
+    tokens = table(spark, [(1, [1, 2, 3, 4, 5]), (2, [6, 7]), (3, None)], "doc_id long, ids array<int>")
+    placements = pack(tokens.selectExpr("doc_id", "array_size(ids) AS n_tokens"), {4: 1})
+    assert sorted(rows_of(fill_sequences(placements, tokens, padding_id=0))) == [
+        (0, [1, 2, 3, 4], [1, 3], [0, 4]),
+        (1, [6, 7, 5, 0], [2, 1], [0, 2]),
+    ]
+
+
 def test_many_shards_place_every_token_once_with_little_padding(spark):
     random = Random(0)
     lengths = {doc_id: int(random.lognormvariate(6.3, 1.2)) + 1 for doc_id in range(6000)}
