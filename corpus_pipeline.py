@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import jobs, pii, quality_classifier, quality_rules, simhash
-from millrace.sources.scratch import staged
+from millrace.sources.published import publish
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a corpus folder, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a corpus folder, storing each result as Parquet for the next.
+
+    With an `output` folder, each stage's result is published there under the stage's name. The packing refers to the
+    texts of `pii`.
+    """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = publish(stage(spark, docs, sf_dir), output, name)
     return docs
