@@ -15,8 +15,9 @@ or that ends at the fork, has an empty completion.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ from millrace.llm.text import text_of
 from millrace.operators.joins import attach
 
 _SIDES = ("chosen", "rejected")
+_TOKEN_COLUMNS = {
+    "prompt_ids": "array<int>",
+    "chosen_ids": "array<int>",
+    "chosen_token_mask": "array<boolean>",
+    "rejected_ids": "array<int>",
+    "rejected_token_mask": "array<boolean>",
+}
 
 
 @dataclass(frozen=True)
@@ -103,27 +111,29 @@ def with_tokens(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A completion is encoded in stretches that end at the edges of its mask, so no token lies across one.
     """
 
-    def tokenize(rows: pa.Array) -> list[list]:
-        parts = []
-        for row in rows.to_pylist():
-            parts.append([row["prompt"]])
-            for side in _SIDES:
-                edges = [0, *(span[edge] for span in row[f"{side}_mask"] for edge in ("start", "end")), None]
-                parts.append([row[side][start:end] for start, end in pairwise(edges)])
-        encoded = vocabulary.encode(pa.array(chain.from_iterable(parts), pa.string()))
-        stretches = (ids.values.to_numpy().tolist() for ids in encoded)
-        fields = []
-        for part in parts:
-            own = list(islice(stretches, len(part)))
-            fields += [list(chain(*own)), [bool(at % 2) for at, ids in enumerate(own) for _ in ids]]
-        return [(fields[at], *fields[at + 2 : at + 6]) for at in range(0, len(fields), 6)]
-
-    added = {"prompt_ids": "array<int>"}
-    for side in _SIDES:
-        added |= {f"{side}_ids": "array<int>", f"{side}_token_mask": "array<boolean>"}
+    def tokenize(rows: pa.StructArray) -> pa.StructArray:
+        fields = [vocabulary.encode(rows.field("prompt"))]
+        for side in _SIDES:
+            fields += _masked_tokens(rows.field(side), rows.field(f"{side}_mask"), vocabulary)
+        return pa.StructArray.from_arrays(fields, list(_TOKEN_COLUMNS))
+
     texts = F.struct("prompt", *_SIDES, *(f"{side}_mask" for side in _SIDES))
-    tokens = map_pieces(texts, tokenize, ", ".join(f"{name} {kind}" for name, kind in added.items()))
-    return pairs.withColumns({name: tokens[name] for name in added})
+    tokens = map_pieces(texts, tokenize, ", ".join(f"{name} {kind}" for name, kind in _TOKEN_COLUMNS.items()))
+    return pairs.withColumns({name: tokens[name] for name in _TOKEN_COLUMNS})
+
+
+def _masked_tokens(texts: pa.Array, masks: pa.Array, vocabulary: Vocabulary) -> list[pa.ListArray]:
+    """Each text's ids and their mask. A text's stretches are in turn outside and inside its spans."""
+
+    def stretches_of(text: str, spans: list[dict]) -> list[str]:
+        edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), None]
+        return [text[start:end] for start, end in pairwise(edges)]
+
+    stretches = pa.array(map(stretches_of, texts.to_pylist(), masks.to_pylist()), pa.list_(pa.string()))
+    encoded, firsts = vocabulary.encode(stretches.values), stretches.offsets.to_numpy()
+    is_inside = (np.arange(len(encoded)) - np.repeat(firsts[:-1], np.diff(firsts))) % 2 == 1
+    flat = encoded.values, np.repeat(is_inside, encoded.value_lengths())
+    return [pa.ListArray.from_arrays(encoded.offsets.take(firsts), values) for values in flat]
 
 
 def _turns(conversations: DataFrame, side: str, turns_per_row: int) -> DataFrame:
