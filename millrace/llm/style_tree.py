@@ -33,6 +33,8 @@ from millrace.sources.scratch import staged
 
 # The share of an element's importance that comes from what it holds; the rest is its own presentation.
 _ATTENUATION = 0.9
+# A text on this many pages is template, however large the host; otherwise a pool of adverts would pass for content.
+_TEMPLATE_PAGES = 8
 # An article without the page's title is believed only if it holds this share of the page's prose; it may be a teaser.
 _MIN_ARTICLE_SHARE = 0.2
 
@@ -68,7 +70,8 @@ def extract_main_text(
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """Each `node` that two or more pages share, with the importance of its `own` text and of its whole `branch`.
 
-    Both run from 0 to 1. Entropies are to the base of the node's pages plus one, so few pages are weak evidence.
+    Both run from 0 to 1. Presentation is as important as the entropy of the node's styles, and content as unimportant
+    as the mean entropy of each text's spread over pages. The base is the pages plus one, so few are weak evidence.
     A branch takes a tenth from its presentation and the rest from its text and sub-branches, by their lengths.
     Unrolled, that is a sum over its descendants, fading with depth, and needs no pass per level of the tree.
     """
@@ -84,12 +87,13 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
             F.sum(F.when(is_style, n)).alias("n_pages"),
             F.sum(F.when(is_style, n * F.log(n))).alias("style_sameness"),
             F.sum(n * F.col("n_chars")).alias("n_chars"),
-            F.sum(n * F.col("n_chars") * F.log(n)).alias("text_sameness"),
+            F.sum(n * F.col("n_chars") * F.log(F.least(n, F.lit(_TEMPLATE_PAGES)))).alias("text_sameness"),
         )
     )
-    n_pages, base = F.col("n_pages"), F.log(F.col("n_pages") + 1)
-    style_entropy = (F.log(n_pages) - F.col("style_sameness") / n_pages) / base
-    content = 1 - F.coalesce(F.try_divide("text_sameness", "n_chars"), F.lit(0.0)) / base
+    n_pages = F.col("n_pages")
+    style_entropy = (F.log(n_pages) - F.col("style_sameness") / n_pages) / F.log(n_pages + 1)
+    text_entropy = F.coalesce(F.try_divide("text_sameness", "n_chars"), F.lit(0.0))
+    content = 1 - text_entropy / F.log(F.least(n_pages, F.lit(_TEMPLATE_PAGES)) + 1)
     presentation = F.when(n_pages > 1, style_entropy).otherwise(1.0)
     nodes = staged(
         nodes.select("node", "path", "n_pages", "n_chars", presentation.alias("presentation"), content.alias("content"))

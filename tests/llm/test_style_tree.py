@@ -43,6 +43,12 @@ def test_entropy_alone_removes_a_template(spark, max_broadcast_nodes):
     assert found == {at: text for at, (_, text) in made.items()}
 
 
+def test_a_large_pool_of_adverts_is_still_template(spark):
+    rows = [(at, "http://h/", f"<div>Advert {at % 40}</div><div>{prose(at, 12)}</div>") for at in range(400)]
+    extracted = extract_main_text(table(spark, rows, PAGES), trust_markup=False)
+    assert by_key(extracted, "page_id", "text") == {at: prose(at, 12) for at in range(400)}
+
+
 def test_hand_worked_importances(spark):
     bodies = ["<p>aaaa", "<p>bbbb", "<p>cc<p>dd"]
     pages = table(spark, [(0, "http://h/", f"<div>same</div><div>{body}</div>") for body in bodies], PAGES)
