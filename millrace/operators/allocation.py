@@ -24,12 +24,13 @@ def serve_in_order(
     return queued.withColumn(served, clamp(left, 0, F.col(need)).cast(QUANTITY)).drop("_ahead")
 
 
-def share_among_lines(needs: DataFrame, production_lines: DataFrame) -> DataFrame:
+def share_among_lines(needs: DataFrame, production_lines: DataFrame, settings: Settings) -> DataFrame:
     """Turn needs into runs on the working lines of their `tipo_material`, with the `linea` and its `m3_dia`.
 
     The volume due on each date is shared out in proportion to the lines' speeds, so all lines of a type finish that
     date's work together and no other sharing could finish it sooner. The materials are laid end to end, and one is
-    split only where a line's share ends. A need that no line can make stays whole, with a null line.
+    split only where a line's share ends. Overdue work is late in any case, so it is shared out as one date, which
+    saves changeovers. A need that no line can make stays whole, with a null line.
     """
     of_type = Window.partitionBy("mtart")
     speed, all_speed = F.col("m3_dia"), F.sum("m3_dia").over(of_type)
@@ -41,15 +42,21 @@ def share_among_lines(needs: DataFrame, production_lines: DataFrame) -> DataFram
         ratio(speed_so_far - speed, all_speed).alias("_from"),
         ratio(speed_so_far, all_speed).alias("_to"),
     )
-    band = ["tipo_material", "fecha_comprometida"]
-    laid_out = with_running_total(needs, "m3_a_producir", group=band, order=["material"], before="_at", overall="_all")
+    laid_out = with_running_total(
+        needs.withColumn("_due", F.greatest("fecha_comprometida", day(settings.run_date))),
+        "m3_a_producir",
+        group=["tipo_material", "_due"],
+        order=["material", "fecha_comprometida"],
+        before="_at",
+        overall="_all",
+    )
     start = F.greatest("_at", (F.col("_all") * F.col("_from")).cast(QUANTITY))
     end = F.least(F.col("_at") + F.col("m3_a_producir"), (F.col("_all") * F.col("_to")).cast(QUANTITY))
     return (
         attach(laid_out, lines, mtart="tipo_material")
         .withColumn("m3_a_producir", (end - start).cast(QUANTITY))
         .where(F.col("m3_a_producir") > 0)
-        .drop("_at", "_all", "_from", "_to")
+        .drop("_due", "_at", "_all", "_from", "_to")
     )
 
 

@@ -26,7 +26,7 @@ def production_line_plan(spark: SparkSession, source: Source, settings: Settings
     run that ends late. Materials that no line makes are listed without a line and dates, for purchasing.
     """
     tables = read_tables(spark, source, "export_lines", "vbap", "mara", "mard", "production_lines")
-    runs = share_among_lines(_uncovered_needs(tables, settings), tables["production_lines"])
+    runs = share_among_lines(_uncovered_needs(tables, settings), tables["production_lines"], settings)
     return schedule_runs(runs, settings).select(
         "linea", "material", "tipo_material", "fecha_comprometida", "posiciones",
         "m3_pendiente", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura",
