@@ -54,7 +54,7 @@ def with_batch_date(batches: DataFrame, tables: Tables) -> DataFrame:
 
     batch, at_plant = ("matnr", "charg"), ("matnr", "werks", "charg")
     dated = staged(attach(attach(batches, recorded("mcha", *at_plant), *at_plant), recorded("mch1", *batch), *batch))
-    undated = dated.where(F.isnull("MCHA") & F.isnull("MCH1")).select(*batch).distinct()
+    undated = staged(dated.where(F.isnull("MCHA") & F.isnull("MCH1")).select(*batch).distinct())
     postings = restrict(tables["mseg"], undated, *batch).groupBy(*batch).agg(F.min("budat").alias("MSEG"))
     sources = ("MCHA", "MCH1", "MSEG")
     source = first_match(*((F.isnotnull(name), name) for name in sources), otherwise="SIN_FECHA")

@@ -14,6 +14,7 @@ from millrace.operators.units import with_export_volume
 from millrace.plans.domestic import DomesticSales
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import PublishedTable, job_folder, publish
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, Tables, read_table, read_tables
 
 # A sketch that tracks this many materials counts each to within 0.03% of the plant's movements.
@@ -40,7 +41,8 @@ def daily_stock_backfill(
     calendar never passes through a shuffle. The table is split by month.
     """
     tables = read_tables(spark, source, "mard", "mseg", "vbak", "vbap", "mara")
-    ordered = _ordered_materials(tables, settings)
+    # Once stored, the list has a known size, and while that is small the movements are filtered as they are read.
+    ordered = staged(_ordered_materials(tables, settings))
     mard, mseg = (restrict(tables[name], ordered, "matnr") for name in ("mard", "mseg"))
     daily = (
         stock_corrections(mard, mseg, PLACE_KEY, settings)
