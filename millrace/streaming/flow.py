@@ -36,7 +36,7 @@ def stream_line_flow_status(
         of_lines = AppendSink(attach(arriving, lines, *LINE_KEY, how="inner"), f"{folder}/edges")
         drain(of_lines)
 
-    edges = of_lines.follow()
+    edges = of_lines.follow(files_per_batch)
     # A document counts when its first edge arrives, but any of its edges may be the line's latest.
     documents = edges_to(edges, *_COUNTED_KINDS.values()).select(*LINE_KEY, "vbeln", "vbtyp_n").dropDuplicates()
     events = edges.select(*LINE_KEY, F.struct("created_at", "vbeln", "vbtyp_n", "material").alias("event"))

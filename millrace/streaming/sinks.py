@@ -87,9 +87,10 @@ class AppendSink(Sink):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.rows.schema).parquet(f"{self.folder}/rows")
 
-    def follow(self) -> DataFrame:
+    def follow(self, files_per_batch: int | None) -> DataFrame:
         """The stored rows as a stream of their own."""
-        return self.spark.readStream.schema(self.rows.schema).parquet(f"{self.folder}/rows")
+        limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        return self.spark.readStream.schema(self.rows.schema).options(**limit).parquet(f"{self.folder}/rows")
 
 
 class UpsertSink(Sink):
@@ -133,8 +134,8 @@ class TotalsSink(Sink):
     def add(self, arrivals: DataFrame, batch: int) -> None:
         """Add the rows not seen before to the stored totals of their keys."""
         with cached(arrivals.subtract(self.log.earlier(arrivals, batch))) as new:
-            self.log.record(new, batch)
             self.stored.upsert(self.summarise(new), batch)
+            self.log.record(new, batch)
 
     def read(self) -> DataFrame:
         return self.stored.read() if self.stored.last_batch() >= 0 else self.summarise(self._no_rows())
