@@ -28,7 +28,7 @@ _PLAIN_FORMS = {
         "{n} {W} Street", "{n} {W} Road", "{n} {W} {W} Avenue", "{n} {W} Lane",
         "{W}straße {n}", "{W}weg {n}", "Calle {W} {n}", "{n} rue {W}", "{n} rue de la {W}",
     ),
-    "secret": ("AKIA{u15}#", "ghp_{m35}#", "sk-{m31}#"),
+    "secret": ("AKIA{u7}#{u8}", "ghp_{m17}#{m18}", "sk-{m15}#{m16}"),
     "national_id": ("###-##-####",),
     "iban": (
         "DE00##################", "DE00 #### #### #### #### ##", "ES00 #### #### #### #### ####",
@@ -39,7 +39,7 @@ _PLAIN_FORMS = {
 _CUED_FORMS = {
     "phone": ("0#### ######", "0# ## ## ## ##", "### ### ###", "###-####", "##########"),
     "name": ("{W}", "{W} {W}", "{G}"),
-    "secret": ("{x15}#", "{x19}#", "{x31}#", "{x39}#", "{m11}#", "{m23}#", "{w}##"),
+    "secret": ("{x7}#{x8}", "{x9}#{x10}", "{x15}#{x16}", "{x19}#{x20}", "{m5}#{m6}", "{m11}#{m12}", "{w}##"),
     "national_id": ("#########", "{u2}#######"),
 }
 _CUES = {

@@ -79,7 +79,7 @@ def fit_semi_crf(
     n_types: int,
     n_features: int,
     epochs: int = 3,
-    rate: float = 0.3,
+    rate: float = 0.5,
 ) -> SemiCrf:
     """Maximise the conditional likelihood of each lattice's entities, which must be candidates in it, by AdaGrad."""
     model = SemiCrf(np.zeros((n_features, n_types), np.float32), np.zeros((n_types + 1, n_types + 1)))
