@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -16,6 +17,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile("[0-9]+")
+# No character's number has over seven digits, and Python refuses to read thousands of them.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of HTML tags.
@@ -47,6 +50,8 @@ _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo "
     "comment comments replies share sharing social related".split()
 )
+# Words that are added to such names without changing their meaning.
+_LAYOUT_WORDS = frozenset("section area box bar block list wrap wrapper container top bottom user reader".split())
 # Class names with these beginnings describe a topic or a layout, not what the element is.
 _DESCRIPTIVE = ("tag-", "category-", "has-", "with-", "no-")
 
@@ -73,6 +78,13 @@ class Element:
     n_chars: int = 0
     n_link_chars: int = 0
 
+    def lineage(self) -> Iterator[Element]:
+        """This element and those that enclose it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class _Open(NamedTuple):
     """An open tag, with the index of the innermost open block and what holds for text inside it."""
@@ -89,7 +101,7 @@ def parse_page(html: str) -> list[Element]:
     References are decoded and white space is collapsed; a line break counts as white space. Elements nested deeper
     than `MAX_DEPTH` give their text to the ancestor at that depth.
     """
-    reader, at = _Reader(), 0
+    html, reader, at = _OVERLONG_NUMBER.sub(r"&#\1", html), _Reader(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             reader.text(html[at : markup.start()])
@@ -106,12 +118,15 @@ def parse_page(html: str) -> list[Element]:
             reader.open(tag, attributes)
     reader.text(html[at:])
     reader.end_block()
+    _clear_wrappers(reader.landmarks)
     return reader.elements
 
 
 class _Reader:
     def __init__(self) -> None:
         self.elements = [Element()]
+        # The elements that hold the page's main part or a top heading.
+        self.landmarks: list[Element] = []
         self._stack = [_Open("", self.elements[0], 0, False)]
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -162,9 +177,6 @@ class _Reader:
         if tag in _EMPTY:
             return
         role = attributes.get("role", tag)
-        if role == "main" or (tag == "h1" and element.in_article):
-            _clear_wrappers(element)
-
         first_class = attributes.get("class", "").strip().partition(" ")[0]
         name = _DIGITS.sub("", f"{first_class}#{attributes.get('id', '')}")
         is_furniture = _is_furniture(tag, attributes, element.in_article)
@@ -177,6 +189,8 @@ class _Reader:
             element = Element(parent, label, parent.child_labels[label], parent.depth + 1, is_furniture, in_article)
             parent.child_labels[label] += 1
             self.elements.append(element)
+        if role in ("main", "h1"):
+            self.landmarks.append(element)
         self._push(_Open(tag, element, len(self._stack), is_unread))
 
     def _push(self, entry: _Open) -> None:
@@ -204,16 +218,26 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if tag in _HEADINGS:
         return False
     names = [name for name in attributes.get("class", "").split() if not name.startswith(_DESCRIPTIVE)]
-    # Within an article an id is often a section's title, so there it counts only as a whole.
-    own_id = attributes.get("id", "")
-    words = {own_id, attributes.get("role", ""), *_NAME_WORD.findall(" ".join([*names, "" if in_article else own_id]))}
-    found = _FURNITURE_NAMES.intersection(map(str.lower, words))
-    return bool(found - {"header"} if in_article else found)
-
-
-def _clear_wrappers(element: Element | None) -> None:
-    """What encloses the main part of a page is not furniture, whatever it is called."""
-    while element:
-        if not element.in_article and element.label.startswith(("div.", "form.")):
-            element.is_furniture = False
-        element = element.parent
+    words, id_words = _words(" ".join([*names, attributes.get("role", "")])), _words(attributes.get("id", ""))
+    if not in_article:
+        return not _FURNITURE_NAMES.isdisjoint(words | id_words)
+    # Within an article an id is often a section's title, so it counts only if it says nothing else.
+    if id_words - _LAYOUT_WORDS <= _FURNITURE_NAMES:
+        words |= id_words
+    return not _FURNITURE_NAMES.isdisjoint(words - {"header"})
+
+
+def _words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def _clear_wrappers(landmarks: list[Element]) -> None:
+    """If every landmark seems to lie in furniture, what encloses the first is a wrapper of the whole page instead.
+
+    A heading outside an article may be the site's own, so it vouches only for a form.
+    """
+    chains = [list(landmark.lineage()) for landmark in dict.fromkeys(landmarks)]
+    if chains and all(any(element.is_furniture for element in chain) for chain in chains):
+        for element in chains[0]:
+            if element.label.startswith(("div.", "form.") if landmarks[0].in_article else "form."):
+                element.is_furniture = False

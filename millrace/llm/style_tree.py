@@ -137,12 +137,9 @@ def main_text(
 
     main = max(elements, key=lambda element: own[element] * element.n_chars)
     least = min_importance * own[main]
-    trunk = {main}
-    while main := main.parent:
-        trunk.add(main)
-    standing, blocks = set(trunk), []
+    standing, blocks = set(main.lineage()), []
     for element in elements:
-        if element in trunk or (element.parent in standing and branch[element] >= least):
+        if element in standing or (element.parent in standing and branch[element] >= least):
             standing.add(element)
             if own[element] and own[element] >= least:
                 blocks += element.blocks

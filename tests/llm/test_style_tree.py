@@ -71,6 +71,10 @@ def test_hand_worked_importances(spark):
         ('<form><div class="sidebar-layout"><main><p>a <a href=x>link</a></main></div></form>', ["a link"]),
         ("<div><a href=1>Home</a> <a href=2>About</a></div><div>Some words.</div>", ["Some words."]),
         ("<article>teaser</article><div>" + "long " * 20, ["teaser", ("long " * 20).strip()]),
+        ("<form><div><h1>t</h1><p>a</div></form>", ["t", "a"]),
+        ('<div id="header"><h1>Site</h1></div><p>a', ["a"]),
+        ('<div class="sidebar"><article><h1>x</h1></article></div><article><h1>t</h1></article>', ["t"]),
+        ('<main><section id="related-work">a</section><div id="comments-section">long remark</div></main>', ["a"]),
         ("<nav>only a menu</nav>", [""]),
         ('<p>cut <a href="off', ["cut"]),
     ],
@@ -79,7 +83,8 @@ def test_single_pages(html, blocks):
     assert alone(html) == blocks
 
 
-def test_hostile_markup_takes_linear_time():
+def test_hostile_markup_neither_stalls_nor_fails():
+    assert alone("&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "65;") == ["\ufffdA"]
     assert alone("<div><b>" * 50_000 + "deep" + "</i>" * 50_000 + "<a =' " * 50_000) == ["deep"]
 
 
