@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from millrace.operators.customs import WidthReading, with_geometric_volume, with_size
-from millrace.plans.customs.declarations import customs_typed_load
+from millrace.plans.customs.declarations import customs_implied_density, customs_typed_load, customs_width_reading_drift
 from millrace.plans.customs.market import customs_anonymous_attribution, customs_price_trend, customs_top_exporters
 from millrace.plans.customs.study import (
     customs_exporter_detail,
@@ -85,6 +85,14 @@ def test_quarantine_keeps_the_bad_rows_of_every_file_once(spark, tmp_path):
     assert load("both", 3, "202601", "202602", "x", "x", "x", "y", "z") == [("x",)] * 3 + [("y",), ("z",)]
 
 
+def test_density_and_width_drift_of_sized_goods(spark, tmp_path):
+    sized = {"descripcion": "10MM X 3/4", "unidad_de_medida": "LF", "cantidad": "1000", "volumen_m3": "2"}
+    replica = write_tables(tmp_path, customs=[declaration(peso_neto=weight, **sized) for weight in ("1000", "1400")])
+    assert rows_of(customs_implied_density(spark, replica)) == [("MDF", 10, 2, 500, 600, 700)]
+    (drift,) = rows_of(customs_width_reading_drift(spark, replica))
+    assert drift == pytest.approx((2024, 2, 2, 0.4645152, 0.1161288))
+
+
 def test_top_exporters_share_a_market_that_includes_the_unnamed(spark, tmp_path):
     sales = [("2", "30"), ("1", "10"), ("1.0", "20"), ("3", "5"), (" ", "35"), ("4", "-9")]
     replica = write_tables(tmp_path, customs=[declaration(rut=rut, us_fob=value) for rut, value in sales])

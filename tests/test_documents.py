@@ -11,7 +11,8 @@ import pytest
 
 from millrace.plans.logistics import documents
 from millrace.plans.logistics.freight import freight_cost_allocation
-from millrace.plans.logistics.transports import consolidator_freight
+from millrace.plans.logistics.transports import consolidator_freight, shipment_consolidation_groups
+from millrace.plans.sales.dashboards import rejection_reason_summary
 from millrace.plans.sales.lines import line_billing_rollup, line_closures, line_commercial_terms
 from millrace.plans.sales.orders import order_code_texts, order_fulfillment
 from millrace.statements import statement
@@ -64,6 +65,22 @@ def test_a_standing_invoice_counts_once_and_a_credit_note_not_at_all(spark, repl
     assert rows_of(documents.cancelled_invoice_lines(spark, replica)) == [("sale", "1", 1, 1)]
 
 
+def test_lineage_takes_the_fewest_steps(spark, replica):
+    lineage = documents.document_flow_lineage(spark, replica).where("id_documento = 'sale' AND item = '1'")
+    assert by_key(lineage, "documento", "saltos", "es_final") == {
+        **dict.fromkeys(["left", "inv 1", "inv 2"], (1, False)),
+        **dict.fromkeys(["note", "return"], (1, True)),
+        "cancellation": (2, True),
+    }
+
+
+def test_orders_that_share_transports_form_one_group(spark, tmp_path):
+    flow = [edge(order, delivery, "J") for order, delivery in ("3a", "2b", "2c", "1d", "4e", "5f")]
+    transports = records("tknum vttp", ("T1", ["a", "b", None]), ("T2", ["c", "d", "d"]), ("T3", ["e"]))
+    groups = shipment_consolidation_groups(spark, write_tables(tmp_path, vbfa=flow, vttk=transports))
+    assert sorted(tuple(map(int, row)) for row in rows_of(groups)) == [*((n, 1, 3, 2) for n in (1, 2, 3)), (4, 4, 1, 1)]
+
+
 def test_only_a_complete_movement_confirms_a_departure(spark, replica):
     assert by_key(documents.confirmed_goods_issue(spark, replica), "entrega", "fecha_salida", "solo_planificada") == {
         "left": (march(4), False),
@@ -105,6 +122,8 @@ def test_closures_and_order_states_follow_what_has_shipped(spark, replica):
         "waiting": "Cerrado sin despacho",
         "planned": "Cerrado con despacho completo",
     }
+    summary = rejection_reason_summary(spark, replica)
+    assert rows_of(summary, "pedido_cerrado", "lineas", "lineas_sin_despacho") == [("S", 4, 2)]
     assert by_key(order_fulfillment(spark, replica), "id_documento", "estado_envio_cabecera") == {
         "sale": "Despachado parcial",
         "waiting": "Planificado",

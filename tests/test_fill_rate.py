@@ -14,6 +14,7 @@ from millrace.plans.sales import fill_rate
 from millrace.plans.sales.dashboards import open_backlog_daily, sales_dashboard_cube
 from millrace.plans.sales.history import line_status_history
 from millrace.plans.sales.orders import block_intervals
+from millrace.plans.sales.repacking import pack_candidate_coverage, pack_size_analysis
 from millrace.plans.supply.history import stockout_spells
 from tests.cases import CAPITAL, KEY_ACCOUNT, MARCH, TODAY, Orders, march, movement, place, records
 from tests.support import by_key, rows_of, write_tables
@@ -65,6 +66,12 @@ def test_repacked_lines_are_set_beside_whole_packs(spark, replica):
     ]
 
 
+def test_each_pack_size_covers_the_quantities_it_divides(spark, replica):
+    covered = by_key(pack_candidate_coverage(spark, replica), "paquete_candidato", "posiciones_multiplo")
+    assert covered == dict.fromkeys(range(1, 21), 0) | {1: 5, 2: 3, 3: 1, 4: 2, 5: 3, 7: 1, 9: 1, 10: 3, 20: 2}
+    assert rows_of(pack_size_analysis(spark, replica), "cantidad_mas_frecuente", "paquete_sugerido") == [(20, 1)]
+
+
 def test_a_block_lasts_until_the_next_real_change(spark, replica):
     assert sorted(rows_of(block_intervals(spark, replica))) == [
         ("late", "CMGST", 1, "B", at(2), at(3, 6), 30 * 3600),

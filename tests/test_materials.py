@@ -11,7 +11,9 @@ from millrace.plans.assembly import assemble_replica
 from millrace.plans.quality.materials import hierarchy_quality_profile
 from millrace.plans.sales.lines import domestic_order_lines
 from millrace.plans.supply import batches, demand, materials
-from millrace.plans.supply.stock import stock_family_report
+from millrace.plans.supply.allocation import stock_allocation_by_due_date
+from millrace.plans.supply.history import materials_of_interest
+from millrace.plans.supply.stock import stock_by_location_report, stock_family_report
 from millrace.sources.bundles import Bundle
 from millrace.sources.tables import folder_locations
 from tests.cases import CAPITAL, TODAY, Orders, movement, place, records
@@ -125,7 +127,7 @@ def open_orders(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("open_orders"),
         **orders.tables,
-        mara=[{"matnr": "PLAIN", "marc": policy("P"), "volum": Decimal(1)}],
+        mara=[{"matnr": "PLAIN", "marc": policy("P"), "volum": Decimal(1), "voleh": "M3"}],
         mard=[place("PLAIN", 10), place("PLAIN", 5, "TCP5", "PAP1")],
         masters=[CAPITAL],
     )
@@ -156,3 +158,20 @@ def test_lines_without_a_delivery_are_covered_in_the_order_they_are_wanted(spark
 def test_credit_states_are_spelt_out(spark, open_orders):
     states = dict(rows_of(domestic_order_lines(spark, open_orders), "status_credito", "descripcion_status_credito"))
     assert states == {"A": "OK", "B": "Bloqueado", "C": "C", "D": "Liberado", None: None}
+
+
+def test_stock_goes_to_the_earliest_preferred_dates(spark, open_orders):
+    allocation = stock_allocation_by_due_date(spark, open_orders).orderBy("id_documento", "posicion")
+    assert rows_of(allocation, "asignado", "faltante") == [(6, 4), (0, 2), (0, 3), (0, 1), (0, 11), (4, 0)]
+
+
+def test_a_third_of_the_demand_in_stock_is_positioned_up_to_thirty_percent(spark, open_orders):
+    sweep = demand.positioning_threshold_sweep(spark, open_orders)
+    positioned = by_key(sweep.where("categoria_posicionamiento_stock = 'Posicionado'"), "umbral_pct", "lineas")
+    assert positioned == {percent: 7 if percent <= 30 else 1 for percent in range(10, 101, 10)}
+
+
+def test_sellable_stock_is_classed_by_location(spark, open_orders):
+    report = stock_by_location_report(spark, open_orders)
+    assert by_key(report, "lgort", "clase", "m3") == {"V001": ("LOGISTICA", 10), "PAP1": ("OPERACIONES", 5)}
+    assert rows_of(materials_of_interest(spark, open_orders)) == [("PLAIN",)]
