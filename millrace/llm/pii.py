@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import map_values
 from millrace.llm.pii_examples import labelled_lines
 from millrace.llm.pii_spans import KINDS, N_FEATURES, Span, anchored_lines, lattices, pattern_spans
+from millrace.llm.sampling import hash_sample
 from millrace.llm.semi_crf import Segment, SemiCrf, Step, fit_semi_crf
 from millrace.llm.text import document_key, text_of
 
@@ -47,9 +48,9 @@ def fit_on_corpus(
     The sample is one line of up to `max_line_chars` from each of at most `max_lines` documents, both chosen by hash.
     """
     lines = F.filter(F.split(text_of("text"), "\n"), lambda line: F.length(line).between(1, max_line_chars))
-    drawn = documents.select(F.xxhash64(document_key()).alias("draw"), lines.alias("lines"))
-    line = F.get("lines", F.pmod("draw", F.greatest(F.size("lines"), F.lit(1))).cast("int"))
-    sample = drawn.select("draw", line.alias("line")).orderBy("draw", "line").limit(max_lines).collect()
+    keyed = documents.select(document_key().alias("key"), lines.alias("lines"))
+    line = F.get("lines", F.pmod(F.hash("key"), F.greatest(F.size("lines"), F.lit(1))))
+    sample = hash_sample(keyed.select("key", line.alias("line")), "key", max_lines).collect()
     return fit_on_examples(labelled_lines([row.line for row in sample if row.line], n_made_up))
 
 
