@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_values
 from millrace.llm.lbfgs import minimise
+from millrace.llm.sampling import hash_sample
 from millrace.llm.text import text_of
 from millrace.sources.scratch import staged
 
@@ -90,37 +91,18 @@ def fit_ordinal_model(
     The sample is the rated documents in the order of their ids' hashes, up to `max_documents` and up to `max_entries`
     non-zero features in all. So it is the same for any partitioning, and its size does not depend on the corpus.
     """
-    sample = (
-        ratings.where(F.col("grade").between(0, top_grade))
-        .groupBy("doc_id")
-        .agg(F.min("grade").cast("int").alias("grade"))
-        .withColumn("place", F.xxhash64("doc_id"))
-        .orderBy("place")
-        .limit(max_documents)
-    )
+    usable = ratings.where(F.col("grade").between(0, top_grade))
+    graded = usable.groupBy("doc_id").agg(F.min("grade").cast("short").alias("grade"))
     features = map_values(
         text_of("text"), partial(hashed_features, dimension=dimension), "buckets array<int>, values array<float>"
     )
     examples = staged(
         documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("place", "grade", features.alias("features"))
-        .select("place", "grade", "features.*")
-    )
-    sizes = sorted(examples.groupBy("place").agg(F.sum(F.size("buckets") + 1)).collect())
-    totals = accumulate(size for _, size in sizes)
-    beyond = next((place for (place, _), total in zip(sizes, totals, strict=True) if total > max_entries), None)
-    table = (examples if beyond is None else examples.where(F.col("place") < beyond)).toArrow().sort_by("place")
-    buckets, values = table["buckets"].combine_chunks(), table["values"].combine_chunks()
-    return _fit(
-        grades=table["grade"].to_numpy(),
-        rows=buckets.value_parent_indices().to_numpy(),
-        buckets=buckets.flatten().to_numpy(),
-        values=values.flatten().to_numpy(),
-        top_grade=top_grade,
-        dimension=dimension,
-        penalty=penalty,
+        .join(F.broadcast(hash_sample(graded, "doc_id", max_documents)), "doc_id")
+        .select("draw", "grade", features.alias("features"))
+        .select("draw", "grade", "features.*")
     )
+    return _fit(*_sparse_matrix(examples, max_entries), top_grade, dimension, penalty)
 
 
 def hashed_features(text: str, dimension: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +121,22 @@ def hashed_features(text: str, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), np.sqrt(shares)
 
 
+def _sparse_matrix(examples: DataFrame, max_entries: int) -> tuple[np.ndarray, ...]:
+    """The grades of the first examples by `draw`, and the row, bucket and value of each of their entries."""
+    sizes = sorted(examples.groupBy("draw").agg(F.sum(F.size("buckets") + 1)).collect())
+    totals = accumulate(size for _, size in sizes)
+    beyond = next((draw for (draw, _), total in zip(sizes, totals, strict=True) if total > max_entries), None)
+    table = (examples if beyond is None else examples.where(F.col("draw") < beyond)).toArrow()
+    order = np.argsort(table["draw"].to_numpy(), kind="stable")
+    buckets, values = (table[name].to_numpy()[order] for name in ("buckets", "values"))
+    return (
+        table["grade"].to_numpy()[order],
+        np.repeat(np.arange(len(order), dtype=np.int32), list(map(len, buckets))),
+        np.concatenate([np.empty(0, np.int32), *buckets]),
+        np.concatenate([np.empty(0, np.float32), *values]),
+    )
+
+
 def _fit(
     grades: np.ndarray,
     rows: np.ndarray,
@@ -151,9 +149,9 @@ def _fit(
     """Penalised maximum likelihood on a sparse matrix given as (row, bucket, value) entries."""
     scales = _relevance(grades, rows, buckets, top_grade, dimension)
     used = np.flatnonzero(scales)
-    is_used = scales[buckets] > 0
-    rows, buckets, values = rows[is_used], buckets[is_used], values[is_used]
-    columns, values = np.searchsorted(used, buckets), values * scales[buckets]
+    is_used = (scales > 0)[buckets]
+    columns = (np.cumsum(scales > 0, dtype=np.int32) - 1)[buckets[is_used]]
+    rows, values = rows[is_used], values[is_used] * scales[used].astype(np.float32)[columns]
     # One blank example of each grade keeps the thresholds finite when a grade is missing.
     grades = np.append(grades, np.arange(top_grade + 1))
 
