@@ -22,4 +22,5 @@ def ascii_lower(column: Column | str) -> Column:
 
 def document_key() -> Column:
     """What ties a verdict to its row of (`doc_id`, `text`), even where ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # A stored key's fields are nullable. Were this one's not, a join would cast it and so shuffle the texts again.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
