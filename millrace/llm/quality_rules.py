@@ -199,7 +199,8 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
 
     def written_out(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("window"), start.alias("start"))
+        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(window.alias("window"), start.alias("start"))
 
     suspects = _with_equal_neighbour(hashed, lambda number: F.shiftright(number, 32))
     return (
