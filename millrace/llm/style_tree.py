@@ -11,8 +11,9 @@ markup marks as furniture or places outside the article.
 
 A node is a hash of its host and path, so merging is a plain aggregation and a large host is spread over all tasks.
 
-Null or blank HTML gives an empty text. Pages without a host belong to no tree and are judged by themselves. Repeated
-pages each count and get the same text. Of equally important elements the first is the main one.
+Null or blank HTML gives an empty text. Pages without a host belong to no tree and are judged by themselves. Pages
+with the same article count once in the tree, so that copies do not turn it into template; each still gets its text. Of
+equally important elements the first is the main one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
 from millrace.llm.batches import map_values, pieces
@@ -38,7 +40,9 @@ _TEMPLATE_PAGES = 8
 # An article without the page's title is believed only if it holds this share of the page's prose; it may be a teaser.
 _MIN_ARTICLE_SHARE = 0.2
 
-_SIGHTING = pa.struct({"node": pa.int64(), "path": pa.list_(pa.int64()), "value": pa.int64(), "n_chars": pa.int32()})
+_SIGHTING = pa.struct(
+    dict.fromkeys(("article", "node", "value", "n_chars"), pa.int64()) | {"path": pa.list_(pa.int64())}
+)
 
 
 def extract_main_text(
@@ -50,19 +54,19 @@ def extract_main_text(
     pages, so no HTML is shuffled. A larger one is joined to them, with the same result.
     """
     tree = staged(site_style_tree(pages))
-    rows = pages.select(F.struct("*").alias("row"), _page().alias("page"))
+    rows, page = pages.select(F.struct("*").alias("row")), _page("row.url", "row.html")
     if tree.count() <= max_broadcast_nodes:
         shared = {node: (own, branch) for node, own, branch in tree.collect()}
         rows = rows.withColumn("nodes", F.array().cast(f"array<{tree.schema.simpleString()}>"))
     else:
         shared = {}
-        rows = attach(rows, _nodes_by_page(rows.select("page"), tree), page_hash=F.xxhash64("page"))
+        rows = attach(rows, _nodes_by_page(rows.select(page), tree), page_hash=F.xxhash64(page))
 
     def extract(given: dict) -> str:
         importances = shared or {node["node"]: (node["own"], node["branch"]) for node in given["nodes"] or ()}
-        return main_text(given["host"], given["html"], importances, min_importance, trust_markup)
+        return main_text(given["page"]["host"], given["page"]["html"], importances, min_importance, trust_markup)
 
-    text = map_values(F.struct("page.host", "page.html", "nodes"), extract, "string")
+    text = map_values(F.struct(page, "nodes"), extract, "string")
     carried = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text"]
     return rows.select(*carried, text.alias("text"))
 
@@ -75,8 +79,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     A branch takes a tenth from its presentation and the rest from its text and sub-branches, by their lengths.
     Unrolled, that is a sum over its descendants, fading with depth, and needs no pass per level of the tree.
     """
-    sightings = pages.select(_page().alias("page")).select("page.*").where(F.col("host") != "")
-    sightings = sightings.mapInArrow(_sightings, "node bigint, path array<bigint>, value bigint, n_chars int")
+    hosted = pages.select(_page("url", "html")).select("page.*").where(F.col("host") != "")
+    sightings = hosted.mapInArrow(_sightings, from_arrow_type(_SIGHTING)).distinct().drop("article")
     n, is_style = F.col("count"), F.col("path").isNotNull()
     nodes = (
         sightings.groupBy(*sightings.columns)
@@ -162,8 +166,8 @@ def _prose(element: Element) -> int:
     return max(0, element.n_chars - element.n_link_chars)
 
 
-def _page() -> Column:
-    return F.struct(host_of("url").alias("host"), text_of("html").alias("html"))
+def _page(url: str, html: str) -> Column:
+    return F.struct(host_of(url).alias("host"), text_of(html).alias("html")).alias("page")
 
 
 def _paths(host: str, elements: list[Element]) -> dict[Element, list[int]]:
@@ -180,17 +184,22 @@ def _hash(text: str, seed: int = 0) -> int:
 
 
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each element of each page, one row for its style, with its path, and one for each different text in it."""
     for batch in batches:
         for piece in pieces(batch, 1 << 20):
-            rows = []
-            for page in piece.to_pylist():
-                for element, path in _paths(page["host"], parse_page(page["html"])).items():
-                    rows.append((path[-1], path, _hash(" ".join(element.style)), 0))
-                    rows += {(path[-1], None, _hash(text), len(text)) for _, text in element.blocks}
+            rows = [row for page in piece.to_pylist() for row in _sightings_on(**page)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _SIGHTING))
 
 
+def _sightings_on(host: str, html: str) -> Iterator[tuple]:
+    """For each element, one row for its style, with its path, and one for each text in it."""
+    elements = parse_page(html)
+    weights = _markup_weights(elements)
+    article = _hash("\n".join(text for element in elements if weights[element] for _, text in element.blocks))
+    for element, path in _paths(host, elements).items():
+        yield article, path[-1], _hash(" ".join(element.style)), 0, path
+        yield from ((article, path[-1], _hash(text), len(text), None) for _, text in element.blocks)
+
+
 def _nodes_by_page(pages: DataFrame, tree: DataFrame) -> DataFrame:
     """For each `page_hash`, the rows of the tree that the page needs, as `nodes`."""
 

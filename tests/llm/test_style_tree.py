@@ -49,6 +49,14 @@ def test_a_large_pool_of_adverts_is_still_template(spark):
     assert by_key(extracted, "page_id", "text") == {at: prose(at, 12) for at in range(400)}
 
 
+def test_copies_of_an_article_do_not_make_its_parts_template(spark):
+    quoting = f'<article><p>{prose(99, 12)}<blockquote class="quote">A quotation.</blockquote></article>'
+    rows = [(at, "http://h/", f"<aside>Advert {at}</aside>{quoting}") for at in range(10)]
+    rows += [(at, "http://h/", f"<aside>Advert</aside><article>{prose(at, 12)}</article>") for at in range(10, 40)]
+    found = by_key(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")
+    assert {found[at] for at in range(10)} == {f"{prose(99, 12)}\n\nA quotation."}
+
+
 def test_hand_worked_importances(spark):
     bodies = ["<p>aaaa", "<p>bbbb", "<p>cc<p>dd"]
     pages = table(spark, [(0, "http://h/", f"<div>same</div><div>{body}</div>") for body in bodies], PAGES)
