@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from datetime import date, timedelta
 from itertools import product
@@ -149,15 +150,16 @@ def _scale(totals: Mapping[int, float], origin: int, half_life: int) -> float:
 
 def _best_half_life(series: DataFrame, totals: Mapping[int, float]) -> int:
     trials = [
-        F.lit([float(origin), float(half_life), _scale(totals, origin, half_life)])
+        {"origin": origin, "half_life": half_life, "scale": _scale(totals, origin, half_life)}
         for origin, half_life in product(_TRIAL_ORIGINS, _SHARE_HALF_LIVES)
     ]
-    origin, half_life, scale = F.col("trial")[0].cast("int"), F.col("trial")[1].cast("int"), F.col("trial")[2]
+    table = F.from_json(F.lit(json.dumps(trials)), "array<struct<origin: int, half_life: int, scale: double>>")
+    origin = F.col("origin")
     miss = sum(F.abs(_demand_in(origin + ahead) - F.col("guess")) for ahead in range(_HORIZON_WEEKS))
     errors = (
-        series.withColumn("trial", F.explode(F.array(*trials)))
-        .withColumn("guess", _faded(origin, half_life) * scale)
-        .groupBy(half_life)
+        series.select("demand", F.inline(table))
+        .withColumn("guess", _faded(origin, F.col("half_life")) * F.col("scale"))
+        .groupBy("half_life")
         # Errors are added as decimals, so the order of the rows cannot tip the choice.
         .agg(F.sum(miss.cast("decimal(28,3)")))
         .collect()
