@@ -28,6 +28,7 @@ from millrace.sources.scratch import staged
 # which grows with the square of the length.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1024, 2048, 4096, 8192)}
 
+_DOCUMENT = ("doc_id", "total")
 _PLACEMENTS = (
     "doc_id bigint, piece bigint, first_token bigint, n_tokens bigint, "
     "sequence_id bigint, position bigint, sequence_tokens bigint, capacity bigint"
@@ -44,13 +45,19 @@ def pack(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces
         raise ValueError("costs must name at least one length, and only positive ones")
     longest = max(costs)
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    documents = staged(lengths.select(F.col("doc_id").cast("long"), total.alias("total")))
+    documents = staged(lengths.select(F.col("doc_id").cast("long"), total.alias("total")).groupBy(*_DOCUMENT).count())
     last_piece = F.expr(f"greatest(total - 1, 0) div {longest}")
-    n_shards = (documents.agg(F.sum(last_piece + 1)).first()[0] or 0) // pieces_per_shard + 1
-
-    first_token = F.col("piece") * longest
-    pieces = documents.select("doc_id", "total", F.explode(F.sequence(F.lit(0), last_piece)).alias("piece")).select(
-        F.pmod(F.xxhash64("doc_id", "total", "piece"), F.lit(n_shards)).alias("shard"),
+    n_shards = (documents.agg(F.sum((last_piece + 1) * F.col("count"))).first()[0] or 0) // pieces_per_shard + 1
+
+    # Repeats of a row are numbered, a block at a time, so that they spread over the shards like other rows.
+    block, first_token = F.col("block"), F.col("piece") * longest
+    numbered = (
+        documents.withColumn("block", F.explode(F.sequence(F.lit(1), "count", F.lit(pieces_per_shard))))
+        .withColumn("repeat", F.explode(F.sequence(block, F.least(block + pieces_per_shard - 1, "count"))))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    )
+    pieces = numbered.select(
+        F.pmod(F.xxhash64(*_DOCUMENT, "repeat", "piece"), F.lit(n_shards)).alias("shard"),
         "doc_id",
         "piece",
         first_token.alias("first_token"),

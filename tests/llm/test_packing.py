@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -70,6 +70,13 @@ def test_odd_rows_each_get_a_piece(spark):
     assert pack(table(spark, [], LENGTHS)).collect() == []
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark):
+    packed = pack(table(spark, [(1, 5)] * 2_050, LENGTHS), COSTS, pieces_per_shard=100)
+    shards = Counter(sequence >> 32 for (sequence,) in rows_of(packed, "sequence_id"))
+    assert shards.total() == 2_050
+    assert max(shards.values()) < 150
+
+
 def test_documents_are_measured_in_tokens_with_an_end_mark(spark):
     packed = jobs.pack_documents(documents(spark, ODD_TEXTS)).groupBy("doc_id").sum("n_tokens")
     assert dict(rows_of(packed)).items() >= {0: 1, 1: 1, 3: 2, 4: 3, 8: 120_002}.items()
