@@ -5,13 +5,15 @@ pair, by binary search over the sorted pair keys, and merges it in all words at
 task holds only the vocabulary and a few megabytes of text.
 
 A null text is empty and has no tokens. The spelling of a special token inside a text is that token. What is a letter
-or a number follows the Unicode version of the `regex` package.
+or a number follows Arrow's Unicode tables, which a test holds against the tokenizers library's.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,15 +21,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_pieces
 from millrace.llm.text import text_of
 
-# How byte-level tokenizers cut a text into words; no merge crosses two of them.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Stretches that are plainly one word, and so need not go through Python.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The bytes with which a white space character can begin in UTF-8.
@@ -84,6 +85,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         merged_ids=np.array([ids[left + right] for left, right in merges], dtype=np.int32),
         spellings=pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary()),
         special_ids=special_ids,
+        word_pattern=_word_pattern(),
     )
 
 
@@ -97,6 +99,7 @@ class Vocabulary:
     merged_ids: np.ndarray
     spellings: pa.Array
     special_ids: dict[str, int]
+    word_pattern: re.Pattern
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A stretch or word that occurs many times is worked on once."""
@@ -118,17 +121,18 @@ class Vocabulary:
 
     def _split(self, stretches: pa.Array) -> pa.ListArray:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        special = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
+        special = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
+        words_of = self.word_pattern.findall
 
         def around_special_tokens(stretch: str) -> list[str]:
             parts = special.split(stretch)
-            return [word for at, part in enumerate(parts) for word in ([part] if at % 2 else _WORDS.findall(part))]
+            return [word for at, part in enumerate(parts) for word in ([part] if at % 2 else words_of(part))]
 
         if any(token.encode() in _bytes_of(stretches)[0].tobytes() for token in self.special_ids):
             return pa.array(list(map(around_special_tokens, stretches.to_pylist())), pa.list_(pa.string()))
         others = pc.indices_nonzero(pc.invert(pc.match_substring_regex(stretches, _ONE_WORD))).to_numpy()
         whole = pa.ListArray.from_arrays(np.arange(len(stretches) + 1), stretches)
-        return _replaced(whole, others, list(map(_WORDS.findall, stretches.take(others).to_numpy(False))))
+        return _replaced(whole, others, list(map(words_of, stretches.take(others).to_numpy(False))))
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         special = pc.indices_nonzero(pc.is_in(words, pa.array(self.special_ids, pa.string()))).to_numpy()
@@ -174,6 +178,23 @@ class Vocabulary:
         return np.where((after > at) & (owners[at] == owners[after]), ranks[numbers], _NO_MERGE)
 
 
+def _word_pattern() -> re.Pattern:
+    """How byte-level tokenizers cut a text into words; no merge crosses two of them."""
+    letter, number, space = _character_class(pc.utf8_is_alpha), _character_class(pc.utf8_is_numeric), _WHITE_SPACE
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+def _character_class(test: Callable[[pa.Array], pa.Array]) -> str:
+    """The ranges of all characters that pass a test, as a regular expression lists them."""
+    codes = np.r_[1:0xD800, 0xE000:0x110000].astype("<u4")
+    members = codes[test(pa.array(codes.view("<U1"))).to_numpy(False)]
+    runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+    return "".join(f"{re.escape(chr(run[0]))}-{re.escape(chr(run[-1]))}" for run in runs)
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of neighbouring pairs, as in `aaaa`, every other one from the left."""
     run_starts = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))

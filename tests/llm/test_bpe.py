@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from hashlib import sha256
 from random import Random
 
@@ -31,13 +32,22 @@ def library():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0x52F))).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join)))
 def test_any_batch_is_encoded_as_the_library_does(vocabulary, library, texts):
     ids = vocabulary.encode(pa.array(["skipped", *texts], pa.string())[1:])
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
+def test_every_character_is_cut_from_its_neighbours_as_the_library_does(vocabulary, library):
+    # Unassigned code points are included, because later Unicode versions make letters of them.
+    characters = [sign for sign in map(chr, range(0x40000)) if unicodedata.category(sign) != "Cs"]
+    for start in range(0, len(characters), 4096):
+        text = "".join(f"a{sign}1{sign}!" for sign in characters[start : start + 4096])
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [word.span() for word in vocabulary.word_pattern.finditer(text)] == expected
+
+
 @pytest.mark.parametrize("large_types", ["false", "true"])
 def test_odd_texts_make_the_round_trip(spark, vocabulary, library, large_types):
     with session_options(spark, {"spark.sql.execution.arrow.useLargeVarTypes": large_types}):
