@@ -3,9 +3,9 @@
 The prompt is the longest run of turns with which both conversations start. It is rendered once. What follows on each
 side is that side's completion, and its mask covers only what the assistant says, with the mark that ends its turn.
 
-Both sides number their turns alike, and a turn is common if number, role and text are equal. The fork is found from
-digests, so the texts are shuffled once. A row holds a bounded range of turn numbers: a longer pair goes on in further
-rows, numbered by `piece`, whose texts join up to the whole.
+Turn numbers only order each side; two turns in the same position are common if role and text are equal. A pair is
+gathered into one row by a single shuffle. A row holds a bounded number of turns: a longer pair is ranked by a
+distributed sort and goes on in further rows, numbered by `piece`, whose texts join up to the whole.
 
 A null text is empty, a null role is `unknown`, and a null turn number is -1. Repeated rows count once, and
 different turns under one number go by role and text. Rows without a pair id form one pair. A side that is missing,
@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import map_pieces
 from millrace.llm.bpe import Vocabulary
 from millrace.llm.text import text_of
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, restrict
+from millrace.operators.running import with_running_total
+from millrace.sources.scratch import staged
 
 _SIDES = ("chosen", "rejected")
+_TURN_ORDER = ("turn", "role", "text")
 _TOKEN_COLUMNS = {
     "prompt_ids": "array<int>",
     "chosen_ids": "array<int>",
@@ -80,20 +83,26 @@ def format_preferences(
     One row per `pair_id` and `piece`, with the texts `prompt`, `chosen` and `rejected`, their numbers of turns, and
     `chosen_mask` and `rejected_mask`. A pair is `trainable` if both completions hold a turn of the trained role.
     """
-    turns = _turns(chosen, "chosen", turns_per_row).unionByName(_turns(rejected, "rejected", turns_per_row))
-    places = turns.select("place").distinct()
-    forks = attach(places, _forks(turns, template.trained_role), pair=F.col("place.pair"))
-    pieces = turns.groupBy("place").agg(*(_sorted_set(side, F.struct("turn", "role", "text")) for side in _SIDES))
-
-    def is_common(turn: Column) -> Column:
-        return F.col("fork").isNull() | (turn["turn"] < F.col("fork"))
-
-    parts = pieces.join(forks, "place").select(
-        "place.pair.pair_id",
-        "place.piece",
-        "trainable",
+    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    longer_side = F.greatest(*(F.count_if(F.col("side") == side) for side in _SIDES))
+    sizes = turns.groupBy("pair").agg(longer_side.alias("n_turns"))
+    long_pairs = staged(sizes.where(F.col("n_turns") > turns_per_row).select("pair"))
+    short_turns = attach(turns, long_pairs, "pair", how="left_anti")
+    pieces = _gathered(short_turns.withColumn("offset", F.lit(0).cast("long")), template.trained_role)
+    if not long_pairs.isEmpty():
+        long_turns = restrict(turns, long_pairs, "pair")
+        pieces = pieces.unionByName(_gathered_in_pieces(long_turns, template.trained_role, turns_per_row))
+
+    def is_common(_: Column, at: Column) -> Column:
+        return F.col("fork").isNull() | (F.col("offset") + at < F.col("fork"))
+
+    answered = [F.col(f"last_{side}_answer") >= F.col("fork") for side in _SIDES]
+    parts = pieces.select(
+        "pair.pair_id",
+        F.call_function("div", F.col("offset"), F.lit(turns_per_row)).alias("piece"),
+        F.coalesce(answered[0] & answered[1], F.lit(False)).alias("trainable"),
         F.filter("chosen", is_common).alias("prompt"),
-        *(F.filter(side, lambda turn: ~is_common(turn)).alias(side) for side in _SIDES),
+        *(F.filter(side, lambda turn, at: ~is_common(turn, at)).alias(side) for side in _SIDES),
     )
     return parts.select(
         "pair_id",
@@ -136,28 +145,49 @@ def _masked_tokens(texts: pa.Array, masks: pa.Array, vocabulary: Vocabulary) ->
     return [pa.ListArray.from_arrays(encoded.offsets.take(firsts), values) for values in flat]
 
 
-def _turns(conversations: DataFrame, side: str, turns_per_row: int) -> DataFrame:
-    """Clean turns. Keys are wrapped in structs, which are equal even where their fields are null."""
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    piece = F.call_function("div", turn, F.lit(turns_per_row))
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    """Clean turns. The id is wrapped in a struct, which is equal to another even where the id is null."""
     return conversations.select(
-        F.struct(F.struct("pair_id").alias("pair"), piece.alias("piece")).alias("place"),
-        turn.alias("turn"),
+        F.struct("pair_id").alias("pair"),
         F.lit(side).alias("side"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.make_valid_utf8("role"), F.lit("unknown")).alias("role"),
         text_of("text").alias("text"),
     )
 
 
-def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Per `pair`, the first turn at which the sides differ, as `fork`, and whether the pair is `trainable`."""
-    digests = turns.select("place.pair", "turn", "side", F.struct("role", F.unhex(F.sha2("text", 256))).alias("said"))
-    compared = digests.groupBy("pair", "turn").agg(*(_sorted_set(side, F.col("said")) for side in _SIDES))
-    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn")))
-    answers = [F.max(F.when(F.array_contains(f"{side}.role", trained_role), F.col("turn"))) >= fork for side in _SIDES]
-    trainable = F.coalesce(answers[0] & answers[1], F.lit(False))
-    return compared.groupBy("pair").agg(fork.alias("fork"), trainable.alias("trainable"))
+def _gathered(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Both sides' turns per `pair` and `offset`, which is the position of the first of them in its conversation.
+
+    `fork` is the first of these positions at which the sides differ, and `last_<side>_answer` the last at which the
+    trained role speaks. Each is null if there is none.
+    """
+    said = F.struct(*_TURN_ORDER)
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, said))).alias(side) for side in _SIDES)
+
+    def positions(flags: Column) -> Column:
+        return F.transform(flags, lambda flag, at: F.when(flag, F.col("offset") + at))
+
+    def differ(one: Column, other: Column) -> Column:
+        return ~(one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"]))
+
+    def last_answer(side: str) -> Column:
+        return F.array_max(positions(F.transform(side, lambda turn: turn["role"] == trained_role)))
+
+    return (
+        turns.groupBy("pair", "offset")
+        .agg(*sides)
+        .withColumn("fork", F.array_min(positions(F.zip_with(*_SIDES, differ))))
+        .withColumns({f"last_{side}_answer": last_answer(side) for side in _SIDES})
+    )
 
 
-def _sorted_set(side: str, value: Column) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, value))).alias(side)
+def _gathered_in_pieces(turns: DataFrame, trained_role: str, turns_per_row: int) -> DataFrame:
+    """`_gathered` for pairs of any size. Every piece gets the fork and the last answers of its whole pair."""
+    counted = turns.distinct().withColumn("one", F.lit(1))
+    ranked = with_running_total(counted, "one", group=("pair", "side"), order=_TURN_ORDER, before="position")
+    offset = F.col("position") - F.col("position") % turns_per_row
+    pieces = staged(_gathered(ranked.withColumn("offset", offset.cast("long")), trained_role))
+    answers = [f"last_{side}_answer" for side in _SIDES]
+    overall = pieces.groupBy("pair").agg(F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in answers))
+    return attach(pieces.drop("fork", *answers), overall, "pair")

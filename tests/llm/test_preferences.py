@@ -68,6 +68,28 @@ def test_pieces_join_up_to_the_brute_force_result(spark):
         assert all(row["trainable"] == all(answers) for row in own)
 
 
+def test_sides_may_number_their_turns_differently(spark):
+    # A made-up chat.
+    chosen = table(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], TURNS)
+    rejected = table(spark, [(1, 10, "user", "Hi"), (1, 5_000, "assistant", "No")], TURNS)
+    pairs = format_preferences(chosen, rejected, SHORT)
+    assert by_key(pairs, "piece", "prompt", "chosen", "rejected", "trainable") == {
+        0: ("[user]Hi; ", "[assistant]Hello; ", "[assistant]No; ", True)
+    }
+
+
+def test_many_turns_without_id_or_number_are_spread_over_bounded_rows(spark):
+    numbers = [f"{at:04}" for at in range(3_000)]
+    texts = {"chosen": numbers, "rejected": numbers[:777] + numbers[778:2_000]}
+    sides = (table(spark, [(None, None, "assistant", text) for text in said * 2], TURNS) for said in texts.values())
+    rows = format_preferences(*sides, SHORT, turns_per_row=100).orderBy("piece").toArrow().to_pylist()
+    assert [row["n_prompt_turns"] + row["n_chosen_turns"] for row in rows] == [100] * 30
+    assert "".join(row["prompt"] for row in rows) == "".join(f"[assistant]{at:04}; " for at in range(777))
+    for side, said in texts.items():
+        assert [text for row in rows for text in masked(row, side)] == [f"{text};" for text in said[777:]]
+    assert all(row["trainable"] for row in rows)
+
+
 def test_odd_rows(spark):
     long_text = "word " * 100_000
     shared = [(None, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (3, 0, "user", "same")]
