@@ -33,6 +33,8 @@ from millrace.sources.scratch import staged
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 _STEM_LETTERS = 4
+# The floor of a bucket's inverse document frequency, so that even the commonest words can get a weight.
+_LEAST_RARITY = 0.05
 
 
 @dataclass(frozen=True)
@@ -146,8 +148,30 @@ def _fit(
     dimension: int,
     penalty: float,
 ) -> OrdinalModel:
-    """Penalised maximum likelihood on a sparse matrix given as (row, bucket, value) entries."""
-    scales = _relevance(grades, rows, buckets, top_grade, dimension)
+    """Penalised maximum likelihood on a sparse matrix given as (row, bucket, value) entries.
+
+    Rare and relevant buckets are penalised least. A second fit also penalises those that the first found little use
+    for, as in adaptive ridge regression, so that the few telling words are not outvoted by chance weights.
+    """
+    rarity = np.log((len(grades) + 1) / (np.bincount(buckets, minlength=dimension) + 1))
+    scales = _relevance(grades, rows, buckets, top_grade, dimension) * np.maximum(rarity, _LEAST_RARITY)
+    first = _fit_scaled(grades, rows, buckets, values, top_grade, scales, penalty)
+    if not first.weights.any():
+        return first
+    usefulness = np.abs(first.weights) / np.abs(first.weights).max()
+    return _fit_scaled(grades, rows, buckets, values, top_grade, np.sqrt(scales * scales.max() * usefulness), penalty)
+
+
+def _fit_scaled(
+    grades: np.ndarray,
+    rows: np.ndarray,
+    buckets: np.ndarray,
+    values: np.ndarray,
+    top_grade: int,
+    scales: np.ndarray,
+    penalty: float,
+) -> OrdinalModel:
+    """One fit, which penalises the square of each weight over its bucket's scale. A scale of 0 leaves it out."""
     used = np.flatnonzero(scales)
     is_used = (scales > 0)[buckets]
     columns = (np.cumsum(scales > 0, dtype=np.int32) - 1)[buckets[is_used]]
@@ -167,7 +191,7 @@ def _fit(
         return loss + penalty * (weights @ weights) / 2, np.append(by_gap, by_weight)
 
     fitted = minimise(objective, np.zeros(top_grade + len(used)))
-    weights = np.zeros(dimension, dtype=np.float32)
+    weights = np.zeros(len(scales), dtype=np.float32)
     weights[used] = fitted[top_grade:] * scales[used]
     return OrdinalModel(weights, thresholds_of(fitted))
 

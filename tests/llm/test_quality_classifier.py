@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +61,17 @@ def test_held_out_labels_of_a_corpus(spark, sample):
     assert kept[2] >= 0.97
 
 
+def test_a_few_hundred_labels_teach_most_toxic_documents(spark):
+    corpus = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    texts, labels = (jobs.read_corpus_table(spark, corpus, name) for name in ("documents", "labels"))
+    ratings = labels.withColumn("grade", F.expr("quality * (2 - toxic)"))
+    fitted = fit_ordinal_model(texts, ratings.where("doc_id % 2 = 0"), top_grade=2, max_documents=400)
+    held_out = grade_documents(texts.join(ratings.where("doc_id % 2 = 1"), "doc_id"), fitted)
+    kept = by_key(held_out.groupBy("grade").agg(F.avg(F.col("kept").cast("int")).alias("share")), "grade", "share")
+    assert kept[1] <= 0.25
+    assert kept[2] >= 0.99
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, corpus):
     ratings = corpus.select("doc_id", (F.col("doc_id") % 4).alias("grade"))
     one, other = (fit_ordinal_model(corpus.repartition(n), ratings, 3, max_entries=5_000) for n in (1, 5))
