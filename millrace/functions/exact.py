@@ -68,18 +68,27 @@ def reaches(dividend: Column, divisor: Column, threshold: Column | Decimal) -> C
 
 
 def summand(num: Column, den: Column) -> Column:
-    """`num / den` to 18 places, for adding up fractions whose denominators differ; see `rounded_sum`."""
-    rest = num % den
-    whole = ((num - rest) / den).cast("decimal(19,0)")
-    return whole + ((rest * 10**12 / den).cast("decimal(19,6)") * Decimal("1e-12")).cast("decimal(19,18)")
+    """`num / den` for adding up fractions whose denominators differ; see `rounded_sum`.
+
+    Long division gives its whole `units` of 10^-18, and the `rest` is the share of one unit that is left.
+    """
+    units, rest = F.lit(0), num
+    for scale in (1, 10**9, 10**9):
+        dividend = rest * scale
+        rest = dividend % den
+        units = units * scale + ((dividend - rest) / den).cast("decimal(38,0)")
+    return F.struct(units.alias("units"), ratio(rest, den).alias("rest"))
 
 
 def rounded_sum(summands: Column) -> Column:
-    """Aggregate: a few `summand` values added and rounded to three places; 0 if there are none.
+    """Aggregate: a few `summand` values added to 30 places and rounded to three; 0 if there are none.
 
-    Dropping the two last digits first puts sums such as 1/3 + 1/3 + 5/6 back on their exact half.
+    Dropping the last digits of the rests puts sums such as 1/3 + 1/3 + 5/6 back on their exact half. After that the
+    sum is only cut off towards zero, which moves nothing across a half.
     """
-    return F.coalesce(F.round(F.sum(summands), 16), F.lit(0)).cast("decimal(25,3)")
+    units, rest = F.sum(summands["units"]), F.round(F.sum(summands["rest"]), 12)
+    total = units + F.when(units >= 0, F.floor(rest)).otherwise(F.ceil(rest))
+    return F.coalesce((total - total % 10**14) / 10**18, F.lit(0)).cast("decimal(25,3)")
 
 
 def _rounded(num: Column, den: Column, estimate: Column, places: int) -> Column:

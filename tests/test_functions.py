@@ -131,6 +131,20 @@ def test_sums_over_different_denominators_land_on_their_half(spark):
     }
 
 
+def test_sums_a_hair_from_a_half_are_rounded_once(spark):
+    random, sums = Random(2), {}
+    for case in range(300):
+        den, sign = 6_000 * random.randrange(1, 10**22), random.choice([1, -1])
+        num = (2 * random.randrange(10**6) + 1) * den // 2_000 + random.choice([-1, 0, 1])
+        part = random.randrange(-num, 2 * num)
+        sums[case] = [(sign * part, den), (sign * (num - part), den)]
+    rows = [(case, Decimal(num), Decimal(den)) for case, terms in sums.items() for num, den in terms]
+    frame = spark.createDataFrame(rows, "name int, num decimal(38,0), den decimal(38,0)")
+    assert dict(rows_of(frame.groupBy("name").agg(rounded_sum(summand(F.col("num"), F.col("den")))))) == {
+        case: half_away(sum(fractions.Fraction(*term) for term in terms), 3) for case, terms in sums.items()
+    }
+
+
 def test_a_ratio_equal_to_the_threshold_reaches_it(spark):
     cases = {(3, 10): True, (2, 10): False, (-3, -10): True, (3, -10): False, (3, 0): False}
     frame = spark.createDataFrame(list(cases), "a long, b long")
