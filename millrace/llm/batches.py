@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +40,11 @@ def map_pieces(column: Column, function: Callable[[pa.Array], pa.Array | list],
 def map_values(column: Column, function: Callable, result_type: str) -> Column:
     """Apply a function of one Python value."""
     return map_pieces(column, lambda values: [function(value) for value in values.to_pylist()], result_type)
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of texts without nulls, end to end, and the offset at which each starts and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
