@@ -1,11 +1,24 @@
-"""The operators applied to a corpus folder that holds `documents`, `labels` and `pages` as Parquet tables."""
+"""The operators applied to a corpus folder with the Parquet tables `documents`, `labels`, `pages` and `benchmark`."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, packing, pii, quality_classifier, quality_rules, simhash, style_tree, url_rules
+from millrace.llm import (
+    bpe,
+    infilling,
+    lexical_search,
+    licences,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    style_tree,
+    url_rules,
+)
+from millrace.llm.licence_templates import COMMON_NAMES, TEMPLATES
 from millrace.llm.pii_spans import PATTERN_KINDS
 
 # Which sites and sections the corpus takes, as (host, path, verdict). These outrank the general patterns.
@@ -130,5 +143,46 @@ def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
     return groups.select("doc_id", simhash.as_hex("fingerprint").alias("fingerprint"), "component_id")
 
 
+def licence_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's licence `labels`, the `score` of its surest match, and all its `matches`.
+
+    The base columns count and place only the bare names of the four commonest licences.
+    """
+    documents = _texts(spark, corpus)
+    scanned = documents.select("doc_id", licences.build_index(documents, TEMPLATES).scan("text").alias("scan"))
+    matches = F.col("scan.matches")
+    named = F.filter(matches, lambda match: match["template"].isin(*map(TEMPLATES.index, COMMON_NAMES)))
+    return scanned.select(
+        "doc_id",
+        "scan.n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["word"]).alias("first_word"),
+        F.array_max(named["word"]).alias("last_word"),
+        F.array_join(licences.labels_of(named), ",").alias("base_labels"),
+        F.array_join(licences.labels_of(matches), ",").alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+        matches,
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, corpus: str, k: int = 10) -> DataFrame:
+    """For each benchmark item, the documents that match it best by BM25: those likeliest to give it away."""
+    items = read_corpus_table(spark, corpus, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return lexical_search.search(_texts(spark, corpus), items, k).withColumnRenamed("query_id", "item_id")
+
+
+def infilling_digests(spark: SparkSession, corpus: str, seed: int = 7) -> DataFrame:
+    """Where each document is cut between its `n` lines, with digests of its training text and of that text restored."""
+    return infilling.fill_in_middle(_texts(spark, corpus), seed).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, corpus: str) -> DataFrame:
     return read_corpus_table(spark, corpus, "documents").select("doc_id", "text")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from random import Random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from millrace.statements import statement
+from tests.support import physical_plan, rows_of
 
 _FUNCTION_WORDS = "the of and to a in is that it for".split()
 _SYLLABLES = "ba ke mi lo su ra te vo ni du pa le".split()
@@ -53,3 +55,13 @@ def with_clashes(frame: DataFrame, *names: str) -> DataFrame:
 
 def assert_runs_no_python(frame: DataFrame) -> None:
     assert not any(mark in physical_plan(frame) for mark in ("EvalPython", "InPandas", "InArrow"))
+
+
+def assert_equals_statement(frame: DataFrame, corpus: str, name: str) -> None:
+    """Compare a job's rows, in any order, with those of its SQL over the same corpus folder."""
+    with duckdb.connect() as connection:
+        for source in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {source} AS SELECT * FROM '{corpus}/{source}.parquet'")
+        stated = connection.sql(statement(name))
+        assert frame.columns == stated.columns
+        assert sorted(rows_of(frame)) == sorted(stated.fetchall()) != []
