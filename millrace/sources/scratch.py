@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,21 @@ def staged(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def staged_in_buckets(frame: DataFrame, key: str) -> DataFrame:
+    """`staged`, such that the rows can later be grouped or joined by `key` without being shuffled.
+
+    Each task writes a file for each bucket that it holds rows of, so a task should hold only a few keys.
+    """
+    spark, name = frame.sparkSession, f"millrace_stage_{uuid4().hex}"
+    writer = frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, format="parquet", compression="zstd", path=f"{scratch_folder(spark, 'stage')}/rows")
+    # Only a catalog can tell a reader of the buckets. Once the reader knows, the entry may go; the files stay.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for a while. The lineage stays, so what a lost one held is computed again."""
