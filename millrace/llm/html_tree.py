@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"""
     r"""|(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL,
 )
@@ -27,11 +29,14 @@ _RAW_TEXT_ENDS = {
     for tag in "script style title textarea noscript iframe noembed noframes".split()
 }
 _EMPTY = frozenset("html head body area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
+_PARAGRAPHS = frozenset("p pre blockquote figcaption".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-_CONTAINERS = _FURNITURE | frozenset("main article section div center ul ol dl table td fieldset details".split())
-_PARAGRAPHS = frozenset("p pre blockquote address figure figcaption summary li dt dd tr th caption hr".split())
-_BLOCKS = _CONTAINERS | _PARAGRAPHS | _HEADINGS
+_CONTAINERS = _FURNITURE | frozenset("main article section div center fieldset details".split())
+_LISTS = frozenset("ul ol dl table td".split())
+_BLOCKS = frozenset("address figure summary li dt dd tr th caption hr".split()).union(
+    _HEADING_RANKS, _PARAGRAPHS, _CONTAINERS, _LISTS
+)
 _UNREAD = frozenset("button select label template svg canvas object audio video".split())
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -43,7 +48,7 @@ _IMPLIED_ENDS = {
 }
 
 # Roles, and words in class names and ids, by which pages mark what surrounds an article.
-_FURNITURE_NAMES = frozenset(
+_FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination search "
     "header masthead banner footer contentinfo sidebar complementary "
     "cookie cookies consent notice alert dialog popup modal newsletter subscribe "
@@ -51,57 +56,52 @@ _FURNITURE_NAMES = frozenset(
     "comment comments replies share sharing social related".split()
 )
 # Words that are added to such names without changing their meaning.
-_LAYOUT_WORDS = frozenset("section area box bar block list wrap wrapper container top bottom user reader".split())
-# Class names with these beginnings describe a topic or a layout, not what the element is.
-_DESCRIPTIVE = ("tag-", "category-", "has-", "with-", "no-")
-
-MAX_DEPTH = 48
-
+_LAYOUT_WORDS = frozenset(
+    "section area box bar block list item items wrap wrapper container inner slot unit widget form buttons links "
+    "top bottom left right site page main primary global user reader posts articles stories signup thread".split()
+)
 
-@dataclass(slots=True, eq=False)
-class Element:
-    """A part of a page's layout. Plain paragraphs and headings are not elements but the content of one.
+TOP_HEADING = _HEADING_RANKS["h1"]
+# Where the markup puts an element, from the widest to the narrowest.
+ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
+_SCOPES = {"main": IN_MAIN, "article": IN_ARTICLE}
 
-    `label` is its tag with its first class and id, `ordinal` its place among siblings of that label, and `style`
-    the tags of the blocks directly in it. `is_furniture` and `in_article` are what the markup says about it.
-    """
 
-    parent: Element | None = None
-    label: str = ""
-    ordinal: int = 0
-    depth: int = 0
-    is_furniture: bool = False
-    in_article: bool = False
-    style: list[str] = field(default_factory=list)
-    child_labels: Counter = field(default_factory=Counter)
-    blocks: list[tuple[int, str]] = field(default_factory=list)
-    n_chars: int = 0
-    n_link_chars: int = 0
+class Element(NamedTuple):
+    """A part of a page's layout. Plain paragraphs and headings are not elements but the own text of one."""
 
-    def lineage(self) -> Iterator[Element]:
-        """This element and those that enclose it."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+    # The index of the enclosing element, or -1 for the page itself.
+    parent: int
+    # Hashes of its place in the host's tree, and of the tags of the blocks directly in it.
+    node: int
+    style: int
+    # The characters of its own text, and those of them outside links.
+    n_chars: int
+    n_prose: int
+    # The prose of its whole branch. Of n records that look alike, such as comments, only the root of n count.
+    bulk: float
+    # The rank of its highest own heading, or 0.
+    heading: int
+    has_paragraphs: bool
+    # Whether it is only a part of a text: a paragraph, or one of several siblings of one name.
+    is_part: bool
+    is_furniture: bool
+    scope: int
 
 
-class _Open(NamedTuple):
-    """An open tag, with the index of the innermost open block and what holds for text inside it."""
+class Page(NamedTuple):
+    """The elements, parents first, and the blocks of text in page order, each with the index of its element."""
 
-    tag: str
-    element: Element
-    block: int
-    is_unread: bool
+    elements: list[Element]
+    blocks: list[tuple[int, str]]
 
 
-def parse_page(html: str) -> list[Element]:
-    """The elements of a page, parents first. Each of their `blocks` is (place in the page, text).
+def parse_page(host: str, html: str, trust_markup: bool = True) -> Page:
+    """Read a page of any depth. References are decoded, and white space and line breaks become one space.
 
-    References are decoded and white space is collapsed; a line break counts as white space. Elements nested deeper
-    than `MAX_DEPTH` give their text to the ancestor at that depth.
+    Without `trust_markup`, no tag, role or name makes an element furniture or gives it a scope.
     """
-    html, reader, at = _OVERLONG_NUMBER.sub(r"&#\1", html), _Reader(), 0
+    html, reader, at = _OVERLONG_NUMBER.sub(r"&#\1", html), _Reader(trust_markup), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             reader.text(html[at : markup.start()])
@@ -118,32 +118,62 @@ def parse_page(html: str) -> list[Element]:
             reader.open(tag, attributes)
     reader.text(html[at:])
     reader.end_block()
-    _clear_wrappers(reader.landmarks)
-    return reader.elements
+    return Page(_finished(host, reader.drafts), reader.blocks)
+
+
+def text_hash(text: str, seed: int = 0) -> int:
+    """A hash that fits a signed long."""
+    return xxh64_intdigest(text.encode(), seed) >> 1
+
+
+@dataclass(slots=True)
+class _Draft:
+    """An element while it is read. `name` is its first class and its id, without digits."""
+
+    parent: int = -1
+    tag: str = ""
+    name: str = ""
+    is_furniture: bool = False
+    scope: int = ANYWHERE
+    style: list[str] = field(default_factory=list)
+    n_chars: int = 0
+    n_link_chars: int = 0
+    heading: int = 0
+    has_paragraphs: bool = False
+
+
+class _Open(NamedTuple):
+    """An open tag, with the indexes of its element and of the innermost open block."""
+
+    tag: str
+    element: int
+    block: int
+    is_unread: bool
 
 
 class _Reader:
-    def __init__(self) -> None:
-        self.elements = [Element()]
-        # The elements that hold the page's main part or a top heading.
-        self.landmarks: list[Element] = []
-        self._stack = [_Open("", self.elements[0], 0, False)]
+    def __init__(self, trust_markup: bool) -> None:
+        self.drafts = [_Draft()]
+        self.blocks: list[tuple[int, str]] = []
+        self._trust_markup = trust_markup
+        self._stack = [_Open("", 0, 0, False)]
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._n_blocks = 0
 
     def text(self, source: str) -> None:
         if not self._stack[-1].is_unread:
             self._pieces.append(unescape(source))
             if self._open_at["a"]:
-                self._stack[-1].element.n_link_chars += len(" ".join(self._pieces[-1].split()))
+                self.drafts[self._stack[-1].element].n_link_chars += len(" ".join(self._pieces[-1].split()))
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            element = self._stack[-1].element
-            element.blocks.append((self._n_blocks, text))
-            element.n_chars += len(text)
-            self._n_blocks += 1
+            _, element, block, _ = self._stack[-1]
+            draft, tag = self.drafts[element], self._stack[block].tag
+            self.blocks.append((element, text))
+            draft.n_chars += len(text)
+            draft.heading = max(draft.heading, _HEADING_RANKS.get(tag, 0))
+            draft.has_paragraphs |= tag in _PARAGRAPHS
         self._pieces.clear()
 
     def open(self, tag: str, source: str) -> None:
@@ -155,9 +185,7 @@ class _Reader:
             if tag == "a":
                 self.close(tag)
             _, element, block, is_unread = self._stack[-1]
-            in_code = self._open_at["pre"] or self._open_at["code"]
-            is_furniture = not in_code and _is_furniture(tag, _attributes(source), element.in_article)
-            self._push(_Open(tag, element, block, is_unread or is_furniture or tag in _UNREAD))
+            self._push(_Open(tag, element, block, is_unread or tag in _UNREAD or _is_hidden(_attributes(source))))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -173,24 +201,21 @@ class _Reader:
         while self._stack[self._stack[-1].block].tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._pop_to(self._stack[-1].block)
         _, element, _, is_unread = self._stack[-1]
-        element.style.append(tag)
+        enclosing = self.drafts[element]
+        enclosing.style.append(tag)
         if tag in _EMPTY:
             return
-        role = attributes.get("role", tag)
         first_class = attributes.get("class", "").strip().partition(" ")[0]
-        name = _DIGITS.sub("", f"{first_class}#{attributes.get('id', '')}")
-        is_furniture = _is_furniture(tag, attributes, element.in_article)
-        is_layout = (name != "#" and tag not in _HEADINGS) or (tag in _CONTAINERS and not element.in_article)
-        if element.depth == MAX_DEPTH:
-            is_unread |= is_furniture
-        elif is_furniture or is_layout:
-            parent, label = element, f"{tag}.{name}"
-            in_article = parent.in_article or role in ("main", "article")
-            element = Element(parent, label, parent.child_labels[label], parent.depth + 1, is_furniture, in_article)
-            parent.child_labels[label] += 1
-            self.elements.append(element)
-        if role in ("main", "h1"):
-            self.landmarks.append(element)
+        name = "" if tag in _HEADING_RANKS else _DIGITS.sub("", f"{first_class}#{attributes.get('id', '')}").strip("#")
+        is_furniture, scope = _is_hidden(attributes), enclosing.scope
+        if self._trust_markup:
+            is_furniture |= _is_furniture(tag, attributes, scope)
+            scope = max(scope, _SCOPES.get(tag, ANYWHERE), _SCOPES.get(attributes.get("role"), ANYWHERE))
+        # A plain list or table in the course of a text belongs to that text; elsewhere it lays out the page.
+        is_in_text = scope != ANYWHERE or (element and enclosing.has_paragraphs)
+        if name or is_furniture or tag in _CONTAINERS or (tag in _LISTS and not is_in_text):
+            self.drafts.append(_Draft(element, tag, name, is_furniture, scope))
+            element = len(self.drafts) - 1
         self._push(_Open(tag, element, len(self._stack), is_unread))
 
     def _push(self, entry: _Open) -> None:
@@ -202,42 +227,61 @@ class _Reader:
             self._open_at[self._stack.pop().tag].pop()
 
 
-def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
+def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
+    """Place the elements in the host's tree. Siblings of one label match across pages only where they are as many."""
+    labels = [(draft.parent, draft.tag, draft.name) for draft in drafts]
+    styles = [text_hash(" ".join(draft.style)) for draft in drafts]
+    n_siblings, n_alike, n_earlier = Counter(labels), Counter(zip(labels, styles, strict=True)), Counter()
+
+    prose = [max(0, draft.n_chars - draft.n_link_chars) for draft in drafts]
+    bulks = list(map(float, prose))
+    for at in range(len(drafts) - 1, 0, -1):
+        n_records = 1 if drafts[at].tag in _PARAGRAPHS else n_alike[labels[at], styles[at]]
+        bulks[at] /= math.sqrt(n_records)
+        bulks[drafts[at].parent] += bulks[at]
+
+    elements: list[Element] = []
+    for draft, label, style, n_prose, bulk in zip(drafts, labels, styles, prose, bulks, strict=True):
+        above = elements[draft.parent].node if elements else text_hash(host)
+        is_one_of_a_kind = n_siblings[label] == 1 or (not draft.name and draft.tag in ("div", "td", "table"))
+        elements.append(
+            Element(
+                parent=draft.parent,
+                node=text_hash(f"{draft.tag}.{draft.name} {n_earlier[label]}/{n_siblings[label]}", above),
+                style=style,
+                n_chars=draft.n_chars,
+                n_prose=n_prose,
+                bulk=bulk,
+                heading=draft.heading,
+                has_paragraphs=draft.has_paragraphs,
+                is_part=draft.tag in _PARAGRAPHS or not is_one_of_a_kind,
+                is_furniture=draft.is_furniture,
+                scope=draft.scope,
+            )
+        )
+        n_earlier[label] += 1
+    return elements
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether the markup says that this is hidden or no part of an article. An article's own header is part of it."""
-    if tag in _FURNITURE:
-        return not (in_article and tag == "header")
-    if not attributes:
-        return False
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    if tag in _HEADINGS:
-        return False
-    names = [name for name in attributes.get("class", "").split() if not name.startswith(_DESCRIPTIVE)]
-    words, id_words = _words(" ".join([*names, attributes.get("role", "")])), _words(attributes.get("id", ""))
-    if not in_article:
-        return not _FURNITURE_NAMES.isdisjoint(words | id_words)
-    # Within an article an id is often a section's title, so it counts only if it says nothing else.
-    if id_words - _LAYOUT_WORDS <= _FURNITURE_NAMES:
-        words |= id_words
-    return not _FURNITURE_NAMES.isdisjoint(words - {"header"})
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
 
 
-def _words(names: str) -> set[str]:
-    return set(map(str.lower, _NAME_WORD.findall(names)))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_invisible = "style" in attributes and _INVISIBLE.search(attributes["style"]) is not None
+    return is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _clear_wrappers(landmarks: list[Element]) -> None:
-    """If every landmark seems to lie in furniture, what encloses the first is a wrapper of the whole page instead.
+def _is_furniture(tag: str, attributes: dict[str, str], scope: int) -> bool:
+    """Whether the tag or a name says that this is no part of an article. An article's own header is part of it.
 
-    A heading outside an article may be the site's own, so it vouches only for a form.
+    A name counts only if it says nothing else: `comment-list` does, but `comments-open` and `social-policy` do not.
     """
-    chains = [list(landmark.lineage()) for landmark in dict.fromkeys(landmarks)]
-    if chains and all(any(element.is_furniture for element in chain) for chain in chains):
-        for element in chains[0]:
-            if element.label.startswith(("div.", "form.") if landmarks[0].in_article else "form."):
-                element.is_furniture = False
+    if tag in _FURNITURE:
+        return tag != "header" or scope == ANYWHERE
+    if not attributes or tag in _HEADING_RANKS or tag in _SCOPES:
+        return False
+    marks = _FURNITURE_WORDS if scope == ANYWHERE else _FURNITURE_WORDS - {"header"}
+    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    meanings = (set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS for name in names)
+    return any(words and words <= marks for words in meanings)

@@ -2,211 +2,183 @@
 
 The pages of a host are merged into one tree, whose nodes are the elements that lie at the same place. What a template
 repeats is uniform there, and what authors write is diverse. Entropy measures this for a node's presentation (the
-sequences of blocks in it) and for its content (their texts), and a branch's importance blends those of its nodes. Each
-page then loses the branches that are much less important than its main one.
+sequences of blocks in it) and for its content (their texts). Each page then loses its branches of low importance, as
+`main_branch` describes.
 
-Entropy cannot tell reader comments or ever-changing adverts from an article, and says nothing about a host with one
-page. So importance is weighted by what the page itself shows: links count for nothing, and so do branches that the
-markup marks as furniture or places outside the article.
+Each page is parsed once, and stored with its neighbours in a chunk of bounded size. A node is a hash of its host and
+place, so the tree is a plain aggregation of the stored pages, and a large host is spread over all tasks. The tree's
+rows then travel to the chunks that need them. Neither HTML nor text is ever shuffled, and nothing is gathered.
 
-A node is a hash of its host and path, so merging is a plain aggregation and a large host is spread over all tasks.
-
-Null or blank HTML gives an empty text. Pages without a host belong to no tree and are judged by themselves. Pages
-with the same article count once in the tree, so that copies do not turn it into template; each still gets its text. Of
-equally important elements the first is the main one.
+Null or blank HTML gives an empty text. Pages without a host belong to no tree and are judged by themselves. Pages with
+the same article count once in the tree, so that repeated rows do not turn it into template; each still gets its text.
+Equally heavy branches both stay. A page of any length or depth takes linear time, and memory of about ten times its
+size, or more if it is all tags. An empty table gives no rows. An input column `text` is replaced; no other can clash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from functools import partial
+from typing import get_type_hints
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh64_intdigest
+from pyspark.sql.types import StructType
 
-from millrace.llm.batches import map_values, pieces
-from millrace.llm.html_tree import Element, parse_page
+from millrace.llm.batches import pieces
+from millrace.llm.html_tree import Element, parse_page, text_hash
+from millrace.llm.main_branch import Node, kept_elements
 from millrace.llm.text import text_of
 from millrace.llm.url_rules import host_of
 from millrace.operators.joins import attach
-from millrace.sources.scratch import staged
+from millrace.sources.scratch import staged_in_buckets
 
-# The share of an element's importance that comes from what it holds; the rest is its own presentation.
-_ATTENUATION = 0.9
+# The share of a node's importance that comes from its content; the rest is its presentation.
+CONTENT_SHARE = 0.9
 # A text on this many pages is template, however large the host; otherwise a pool of adverts would pass for content.
-_TEMPLATE_PAGES = 8
-# An article without the page's title is believed only if it holds this share of the page's prose; it may be a teaser.
-_MIN_ARTICLE_SHARE = 0.2
-
-_SIGHTING = pa.struct(
-    dict.fromkeys(("article", "node", "value", "n_chars"), pa.int64()) | {"path": pa.list_(pa.int64())}
+TEMPLATE_PAGES = 8
+
+_ARROW_TYPES = {int: pa.int64(), float: pa.float64(), bool: pa.bool_()}
+_PARSED = pa.struct(
+    {
+        "chunk": pa.int64(),
+        "article": pa.int64(),
+        "elements": pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in get_type_hints(Element).items()})),
+        "blocks": pa.list_(pa.struct({"element": pa.int32(), "text": pa.string()})),
+    }
 )
 
 
 def extract_main_text(
-    pages: DataFrame, min_importance: float = 0.5, trust_markup: bool = True, max_broadcast_nodes: int = 200_000
+    pages: DataFrame, min_importance: float = 0.5, trust_markup: bool = True, chunk_bytes: int = 8 << 20
 ) -> DataFrame:
-    """Add or replace `text`: the blocks of each (`url`, `html`) that stay, in page order, joined by blank lines.
+    """Replace the `html` of each (`url`, `html`) by `text`: the blocks that stay, in order, joined by blank lines.
 
-    `min_importance` is relative to the page's main element. A tree of up to `max_broadcast_nodes` is sent to the
-    pages, so no HTML is shuffled. A larger one is joined to them, with the same result.
-    """
-    tree = staged(site_style_tree(pages))
-    rows, page = pages.select(F.struct("*").alias("row")), _page("row.url", "row.html")
-    if tree.count() <= max_broadcast_nodes:
-        shared = {node: (own, branch) for node, own, branch in tree.collect()}
-        rows = rows.withColumn("nodes", F.array().cast(f"array<{tree.schema.simpleString()}>"))
-    else:
-        shared = {}
-        rows = attach(rows, _nodes_by_page(rows.select(page), tree), page_hash=F.xxhash64(page))
-
-    def extract(given: dict) -> str:
-        importances = shared or {node["node"]: (node["own"], node["branch"]) for node in given["nodes"] or ()}
-        return main_text(given["page"]["host"], given["page"]["html"], importances, min_importance, trust_markup)
-
-    text = map_values(F.struct(page, "nodes"), extract, "string")
-    carried = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text"]
-    return rows.select(*carried, text.alias("text"))
-
-
-def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Each `node` that two or more pages share, with the importance of its `own` text and of its whole `branch`.
-
-    Both run from 0 to 1. Presentation is as important as the entropy of the node's styles, and content as unimportant
-    as the mean entropy of each text's spread over pages. The base is the pages plus one, so few are weak evidence.
-    A branch takes a tenth from its presentation and the rest from its text and sub-branches, by their lengths.
-    Unrolled, that is a sum over its descendants, fading with depth, and needs no pass per level of the tree.
+    `min_importance` is relative to the page's heaviest text. Without `trust_markup`, the tree decides alone.
+    `chunk_bytes` of pages make one stored file and are pruned together; it changes the work, never the result.
     """
-    hosted = pages.select(_page("url", "html")).select("page.*").where(F.col("host") != "")
-    sightings = hosted.mapInArrow(_sightings, from_arrow_type(_SIGHTING)).distinct().drop("article")
-    n, is_style = F.col("count"), F.col("path").isNotNull()
-    nodes = (
-        sightings.groupBy(*sightings.columns)
-        .count()
-        .groupBy("node")
-        .agg(
-            F.first("path", ignorenulls=True).alias("path"),
-            F.sum(F.when(is_style, n)).alias("n_pages"),
-            F.sum(F.when(is_style, n * F.log(n))).alias("style_sameness"),
-            F.sum(n * F.col("n_chars")).alias("n_chars"),
-            F.sum(n * F.col("n_chars") * F.log(F.least(n, F.lit(_TEMPLATE_PAGES)))).alias("text_sameness"),
-        )
-    )
-    n_pages = F.col("n_pages")
-    style_entropy = (F.log(n_pages) - F.col("style_sameness") / n_pages) / F.log(n_pages + 1)
-    text_entropy = F.coalesce(F.try_divide("text_sameness", "n_chars"), F.lit(0.0))
-    content = 1 - text_entropy / F.log(F.least(n_pages, F.lit(_TEMPLATE_PAGES)) + 1)
-    presentation = F.when(n_pages > 1, style_entropy).otherwise(1.0)
-    nodes = staged(
-        nodes.select("node", "path", "n_pages", "n_chars", presentation.alias("presentation"), content.alias("content"))
-    )
-
-    held = nodes.select(F.explode("path").alias("node"), "n_chars")
-    lengths = held.groupBy("node").agg(F.sum("n_chars").alias("n_branch_chars"))
-    layout, text = (1 - _ATTENUATION) * F.col("presentation"), _ATTENUATION * F.col("content")
-    upwards = nodes.join(lengths, "node").select(
-        "n_pages",
-        "n_chars",
-        (layout + text).alias("own"),
-        (layout * F.col("n_branch_chars") + text * F.col("n_chars")).alias("share"),
-        F.posexplode(F.reverse("path")).alias("distance", "ancestor"),
-    )
-    is_itself = F.col("distance") == 0
-    faded = F.sum(F.col("share") * F.pow(_ATTENUATION, "distance"))
-    return (
-        upwards.groupBy(F.col("ancestor").alias("node"))
-        .agg(
-            F.round(F.max(F.when(is_itself, F.col("own"))), 9).alias("own"),
-            F.round(F.try_divide(faded, F.sum("n_chars")), 9).alias("branch"),
-            F.max("n_pages").alias("n_pages"),
-        )
-        .where((F.col("n_pages") > 1) & F.col("branch").isNotNull())
-        .drop("n_pages")
-    )
-
+    parsed = staged_in_buckets(parse_pages(pages, trust_markup, chunk_bytes), "chunk")
+    needed = parsed.select(F.col("chunk").alias("asker"), F.explode("elements.node").alias("node")).distinct()
+    known = attach(needed, site_style_tree(parsed), "node", how="inner")
 
-def main_text(
-    host: str, html: str, importances: Mapping[int, tuple[float, float]], min_importance: float, trust_markup: bool
-) -> str:
-    """Prune one page, given the (own, branch) importance of its nodes. A node that is not given has importance 1."""
-    elements = parse_page(html)
-    weights = _markup_weights(elements) if trust_markup else dict.fromkeys(elements, 1)
-    own, branch = {}, {}
-    for element, path in _paths(host, elements).items():
-        of_text, of_branch = importances.get(path[-1], (1.0, 1.0))
-        own[element] = weights[element] * of_text * (_prose(element) + 1) / (element.n_chars + 1)
-        branch[element] = of_branch
+    def prune(chunk: pa.Table, nodes: pa.Table) -> pa.Table:
+        tree = {row["node"]: Node(*(row[name] for name in Node._fields)) for row in nodes.to_pylist()}
+        return pa.table({"row": chunk["row"], "text": _main_texts(chunk, tree, min_importance)})
 
-    main = max(elements, key=lambda element: own[element] * element.n_chars)
-    least = min_importance * own[main]
-    standing, blocks = set(main.lineage()), []
-    for element in elements:
-        if element in standing or (element.parent in standing and branch[element] >= least):
-            standing.add(element)
-            if own[element] and own[element] >= least:
-                blocks += element.blocks
-    return "\n\n".join(text for _, text in sorted(blocks))
+    schema = StructType([parsed.schema["row"]]).add("text", "string")
+    return parsed.groupBy("chunk").cogroup(known.groupBy("asker")).applyInArrow(prune, schema).select("row.*", "text")
 
 
-def _markup_weights(elements: list[Element]) -> dict[Element, int]:
-    """0 for furniture, for all that is in it, and for what lies outside a believable article; otherwise 1."""
-    weights = {}
-    for element in elements:
-        weights[element] = 0 if element.is_furniture else weights.get(element.parent, 1)
-    article = [element for element in elements if weights[element] and element.in_article]
-    all_prose = sum(weight * _prose(element) for element, weight in weights.items())
-    if any("h1" in element.style for element in article) or sum(map(_prose, article)) > _MIN_ARTICLE_SHARE * all_prose:
-        return dict.fromkeys(elements, 0) | dict.fromkeys(article, 1)
-    return weights
-
-
-def _prose(element: Element) -> int:
-    return max(0, element.n_chars - element.n_link_chars)
+def parse_pages(pages: DataFrame, trust_markup: bool = True, chunk_bytes: int = 8 << 20) -> DataFrame:
+    """Each page's `elements` and `blocks`, its `chunk`, and its other columns as `row`.
 
+    `article` is a hash of its longest block and of all outside furniture, or null if it has no host.
+    """
+    others = F.struct("*").dropFields("html", "text")
+    rows = pages.select(others.alias("row"), host_of("url").alias("host"), text_of("html").alias("html"))
+    parse = partial(_parse_in_chunks, trust_markup=trust_markup, chunk_bytes=chunk_bytes)
+    return rows.mapInArrow(parse, StructType([rows.schema["row"], *from_arrow_type(_PARSED)]))
 
-def _page(url: str, html: str) -> Column:
-    return F.struct(host_of(url).alias("host"), text_of(html).alias("html")).alias("page")
 
+def site_style_tree(parsed: DataFrame) -> DataFrame:
+    """Each `node` that two or more parsed pages share, with the fields of `Node`.
 
-def _paths(host: str, elements: list[Element]) -> dict[Element, list[int]]:
-    """The tree's nodes from the root down to each element. Like siblings match only where they are as many."""
-    paths = {elements[0]: [_hash(host)]}
-    for element in elements[1:]:
-        above, siblings = paths[element.parent], element.parent.child_labels[element.label]
-        paths[element] = [*above, _hash(f"{element.label} {element.ordinal}/{siblings}", above[-1])]
-    return paths
+    Importance runs from 0 to 1. Presentation is as important as the entropy of the node's styles, and content as
+    unimportant as the mean entropy of each text's spread over pages. Few pages are weak evidence, and so are few among
+    the many that have the node's parent: a quotation in two articles of hundreds is no template. Typical lengths are
+    geometric means, which one long page cannot sway and which are low for what many pages leave empty.
+    """
+    hosted = parsed.where(F.isnotnull("article"))
+    nodes = _presentation(hosted).where(F.col("n_pages") > 1)
+    parents = nodes.select(F.col("node").alias("parent"), F.col("n_pages").alias("n_parent_pages"))
+    n_pages = F.col("n_pages")
+    base = F.least(n_pages + 1, F.lit(TEMPLATE_PAGES)) * F.col("n_parent_pages") / n_pages
+    content = 1 - F.coalesce("text_entropy", F.lit(0.0)) / F.log(base)
+    presentation = F.col("style_entropy") / F.log(n_pages + 1)
+    return (
+        attach(nodes.join(_content(hosted), "node", "left"), parents, "parent")
+        .withColumn("n_parent_pages", F.coalesce("n_parent_pages", n_pages))
+        .withColumn("importance", F.round(CONTENT_SHARE * content + (1 - CONTENT_SHARE) * presentation, 9))
+        .select("node", *Node._fields)
+    )
 
 
-def _hash(text: str, seed: int = 0) -> int:
-    return xxh64_intdigest(text.encode(), seed) >> 1
+def _presentation(parsed: DataFrame) -> DataFrame:
+    """Per `node`: its `parent`, `n_pages`, the `style_entropy` in nats, and its typical `n_prose` and `bulk`."""
+    lengths, n = ("n_prose", "bulk"), F.col("count")
 
+    def with_parent_node(element: Column) -> Column:
+        return element.withField("parent", F.get("elements", element["parent"].cast("int"))["node"])
 
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch, 1 << 20):
-            rows = [row for page in piece.to_pylist() for row in _sightings_on(**page)]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _SIGHTING))
+    return (
+        parsed.select("article", F.inline(F.transform("elements", with_parent_node)))
+        .groupBy("node", "parent", "article")
+        .agg(*(F.min(name).alias(name) for name in ("style", *lengths)))
+        .groupBy("node", "parent", "style")
+        .agg(F.count("*").alias("count"), *(F.sum(F.log1p(name)).alias(name) for name in lengths))
+        .groupBy("node", "parent")
+        .agg(
+            F.sum(n).alias("n_pages"),
+            (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"),
+            *(F.round(F.expm1(F.sum(name) / F.sum(n)), 6).alias(name) for name in lengths),
+        )
+    )
 
 
-def _sightings_on(host: str, html: str) -> Iterator[tuple]:
-    """For each element, one row for its style, with its path, and one for each text in it."""
-    elements = parse_page(html)
-    weights = _markup_weights(elements)
-    article = _hash("\n".join(text for element in elements if weights[element] for _, text in element.blocks))
-    for element, path in _paths(host, elements).items():
-        yield article, path[-1], _hash(" ".join(element.style)), 0, path
-        yield from ((article, path[-1], _hash(text), len(text), None) for _, text in element.blocks)
+def _content(parsed: DataFrame) -> DataFrame:
+    """Per `node`, the `text_entropy` in nats: that of each text's spread over pages, averaged by length."""
 
+    def sighting(block: Column) -> Column:
+        node, text = F.get("elements", block["element"])["node"], block["text"]
+        return F.struct(node.alias("node"), F.xxhash64(text).alias("text"), F.length(text).alias("n_chars"))
 
-def _nodes_by_page(pages: DataFrame, tree: DataFrame) -> DataFrame:
-    """For each `page_hash`, the rows of the tree that the page needs, as `nodes`."""
+    weight, entropy = F.col("count") * F.col("n_chars"), F.log(F.least("count", F.lit(TEMPLATE_PAGES)))
+    return (
+        parsed.select("article", F.inline(F.transform("blocks", sighting)))
+        .distinct()
+        .groupBy("node", "text", "n_chars")
+        .count()
+        .groupBy("node")
+        .agg((F.sum(weight * entropy) / F.sum(weight)).alias("text_entropy"))
+    )
 
-    def nodes_of(page: dict) -> list[int]:
-        return [path[-1] for path in _paths(page["host"], parse_page(page["html"])).values()]
 
-    node = F.explode_outer(map_values(F.col("page"), nodes_of, "array<bigint>"))
-    needed = pages.select(F.xxhash64("page").alias("page_hash"), node.alias("node")).distinct()
-    found = attach(needed, tree, "node", how="inner")
-    return found.groupBy("page_hash").agg(F.collect_list(F.struct(*tree.columns)).alias("nodes"))
+def _parse_in_chunks(
+    batches: Iterator[pa.RecordBatch], trust_markup: bool, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    task, n_bytes = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        for piece in pieces(batch, min(chunk_bytes, 1 << 20)):
+            chunk = task << 32 | n_bytes // chunk_bytes
+            n_bytes += piece.nbytes
+            pages = zip(piece["host"].to_pylist(), piece["html"].to_pylist(), strict=True)
+            parsed = pa.array([(chunk, *_parsed(host, html, trust_markup)) for host, html in pages], _PARSED)
+            yield pa.RecordBatch.from_struct_array(parsed).add_column(0, "row", piece["row"])
+
+
+def _parsed(host: str, html: str, trust_markup: bool) -> tuple:
+    elements, blocks = parse_page(host, html, trust_markup)
+    furniture = set()
+    for at, element in enumerate(elements):
+        if element.is_furniture or element.parent in furniture:
+            furniture.add(at)
+    longest = max((text for _, text in blocks), key=len, default="")
+    texts = [longest, *(text for element, text in blocks if element not in furniture)]
+    return text_hash("\n".join(texts)) if host else None, elements, blocks
+
+
+def _main_texts(chunk: pa.Table, tree: dict[int, Node], min_importance: float) -> pa.Array:
+    """Each page's text. Only the elements become Python objects; the blocks stay in Arrow."""
+    elements, blocks = chunk["elements"].combine_chunks(), chunk["blocks"].combine_chunks()
+    verdicts = (kept_elements([Element(**row) for row in page.as_py()], tree, min_importance) for page in elements)
+    is_kept = np.array([kept for page in verdicts for kept in page], bool)
+    pages, flat = pc.list_parent_indices(blocks).to_numpy(), blocks.flatten()
+    first_elements = elements.offsets.to_numpy() - elements.offsets[0].as_py()
+    stays = is_kept[first_elements[pages] + flat.field("element").to_numpy()]
+    offsets = np.searchsorted(pages[stays], np.arange(len(chunk) + 1))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, flat.field("text").filter(stays)), "\n\n")

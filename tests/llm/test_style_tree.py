@@ -1,27 +1,42 @@
-"""Entropy finds a site's template, markup settles what it cannot, and the article's text stays whole."""
+"""The tree equals a plain one and finds the article alone, markup settles what it cannot, and the text stays whole."""
 
 from __future__ import annotations
 
 import math
+import os
 import re
+from collections import Counter, defaultdict
 from html import unescape
+from random import Random
+from statistics import geometric_mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import jobs
-from millrace.llm.style_tree import extract_main_text, main_text, site_style_tree
+from millrace.llm.html_tree import parse_page
+from millrace.llm.main_branch import Node, kept_elements
+from millrace.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 from tests.llm.support import prose, table, with_clashes
-from tests.support import by_key, rows_of
+from tests.support import by_key, physical_plan, rows_of, written_frames
 
 PAGES = "page_id long, url string, html string"
+STORY = ["The title", prose(1, 12), prose(2, 12)]
+STORY_HTML = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
+
+
+def story(number: int, n_words: int = 120) -> tuple[str, str]:
+    """The markup and the text of a made-up article."""
+    blocks = [f"Title {number}", *prose(number, n_words).split("\n")]
+    return f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:]), "\n\n".join(blocks)
 
 
 def unlabelled_page(number: int) -> tuple[str, str]:
     """A page whose markup says nothing about its parts, and its main text."""
     blocks = [f"Title {number}", "A line that every article repeats.", *prose(number, 24 + number).split("\n")]
-    story = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:])
+    article = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:])
     html = (
-        f"<div class=a>Welcome to our site</div><div class=b><div class=c>{story}</div>"
+        f"<div class=a>Welcome to our site</div><div class=b><div class=c>{article}</div>"
         f"<div class=d>{prose(1000)}<div>Visitor {number}</div></div></div>"
         f"<div class=e>Special offer number {number % 2}</div>Small print"
     )
@@ -29,32 +44,66 @@ def unlabelled_page(number: int) -> tuple[str, str]:
 
 
 def alone(html: str) -> list[str]:
-    return main_text("host", html, {}, 0.5, trust_markup=True).split("\n\n")
+    """The blocks that stay of a page whose host has no tree."""
+    elements, blocks = parse_page("host", html)
+    is_kept = kept_elements(elements, {}, 0.5)
+    return [text for element, text in blocks if is_kept[element]]
+
+
+def on_hosts(spark, hosts: dict[str, list[str]], **options) -> dict[str, list[str]]:
+    """The texts of each host's pages, in order."""
+    rows = [(at, f"http://{host}/", html) for host, pages in hosts.items() for at, html in enumerate(pages)]
+    texts = defaultdict(list)
+    for _, url, text in sorted(rows_of(extract_main_text(table(spark, rows, PAGES), **options))):
+        texts[url[7:-1]].append(text)
+    return texts
+
+
+def marked_article(html: str) -> str:
+    blocks = re.split("<[^>]*>", html.partition("<article>")[2].partition("</article>")[0])
+    return "\n\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [1000, 0])
-def test_entropy_alone_removes_a_template(spark, max_broadcast_nodes):
-    made = dict(enumerate(map(unlabelled_page, range(24))))
-    rows = [(at, f"http://site{at // 12}.example/{at}", html) for at, (html, _) in made.items()]
-    pages = table(spark, [*rows, (99, "http://other.example/", made[0][0])], PAGES)
-    extracted = extract_main_text(pages, trust_markup=False, max_broadcast_nodes=max_broadcast_nodes)
-    found = by_key(extracted, "page_id", "text")
-    assert found.pop(99).startswith("Welcome to our site")
-    assert found == {at: text for at, (_, text) in made.items()}
+@pytest.mark.parametrize("chunk_bytes", [8 << 20, 3_000])
+def test_entropy_alone_removes_a_template(spark, chunk_bytes):
+    pages, texts = zip(*map(unlabelled_page, range(24)), strict=True)
+    hosts = {"one": pages[:12], "two": pages[12:], "other": pages[:1]}
+    found = on_hosts(spark, hosts, trust_markup=False, chunk_bytes=chunk_bytes)
+    assert found["other"][0].startswith("Welcome to our site")
+    assert found["one"] + found["two"] == list(texts)
 
 
-def test_a_large_pool_of_adverts_is_still_template(spark):
-    rows = [(at, "http://h/", f"<div>Advert {at % 40}</div><div>{prose(at, 12)}</div>") for at in range(400)]
-    extracted = extract_main_text(table(spark, rows, PAGES), trust_markup=False)
-    assert by_key(extracted, "page_id", "text") == {at: prose(at, 12) for at in range(400)}
+def test_the_tree_equals_a_plain_one(spark):
+    random = Random(0)
 
+    def branch(depth: int) -> str:
+        texts = (f"<{random.choice(['p', 'h2'])}>{'x' * random.randint(1, 6)}" for _ in range(random.randrange(3)))
+        names = random.choices("ab", k=random.randrange(depth))
+        return "".join([*texts, *(f"<div class={name}>{branch(depth - 1)}</div>" for name in names)])
 
-def test_copies_of_an_article_do_not_make_its_parts_template(spark):
-    quoting = f'<article><p>{prose(99, 12)}<blockquote class="quote">A quotation.</blockquote></article>'
-    rows = [(at, "http://h/", f"<aside>Advert {at}</aside>{quoting}") for at in range(10)]
-    rows += [(at, "http://h/", f"<aside>Advert</aside><article>{prose(at, 12)}</article>") for at in range(10, 40)]
-    found = by_key(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")
-    assert {found[at] for at in range(10)} == {f"{prose(99, 12)}\n\nA quotation."}
+    distinct = sorted({(random.choice("gh"), f"<p>page {at}</p>{branch(4)}") for at in range(150)})
+    sightings, texts, parents = defaultdict(list), defaultdict(Counter), {}
+    for host, html in distinct:
+        elements, blocks = parse_page(host, html)
+        for at, element in enumerate(elements):
+            sightings[element.node].append(element)
+            texts[element.node].update({text for owner, text in blocks if owner == at})
+            parents[element.node] = elements[max(0, element.parent)].node
+
+    expected = {}
+    for node, seen in sightings.items():
+        n, styles = len(seen), Counter(element.style for element in seen)
+        presentation = -sum(count / n * math.log(count / n, n + 1) for count in styles.values())
+        base = min(n + 1, 8) * len(sightings[parents[node]]) / n
+        sameness = [math.log(min(count, 8), base) for text, count in texts[node].items() for _ in text * count]
+        importance = 0.9 * (1 - sum(sameness) / max(1, len(sameness))) + 0.1 * presentation
+        typical = (geometric_mean(1 + getattr(element, name) for element in seen) - 1 for name in ("n_prose", "bulk"))
+        if n > 1:
+            expected[node] = pytest.approx((n, importance, *typical), abs=1e-6)
+
+    rows = [(0, f"http://{host}/", html) for host, html in distinct + distinct[:40]]
+    assert len(expected) > 50
+    assert by_key(site_style_tree(parse_pages(table(spark, rows, PAGES))), "node", *Node._fields) == expected
 
 
 def test_hand_worked_importances(spark):
@@ -62,8 +111,50 @@ def test_hand_worked_importances(spark):
     pages = table(spark, [(0, "http://h/", f"<div>same</div><div>{body}</div>") for body in bodies], PAGES)
     fixed = 0.9 * (1 - math.log(3, 4))
     varied = 0.9 + 0.1 * -(2 / 3 * math.log(2 / 3, 4) + 1 / 3 * math.log(1 / 3, 4))
-    branches = sorted(branch for (branch,) in rows_of(site_style_tree(pages), "branch"))
-    assert branches == pytest.approx([fixed, 0.9 * (fixed + varied) / 2, varied])
+    importances = sorted(importance for (importance,) in rows_of(site_style_tree(parse_pages(pages)), "importance"))
+    assert importances == pytest.approx([fixed, 0.9, varied])
+
+
+def test_what_only_many_pages_can_show(spark):
+    def remarks(number: int, count: int) -> str:
+        return "".join(f"<div>{prose(1000 * number + at, 12)}</div>" for at in range(1, count + 1))
+
+    def quoting(number: int) -> tuple[str, str]:
+        html, text = story(number, 24)
+        if number < 2:
+            html, text = html + '<blockquote class="quote">A saying.</blockquote>', text + "\n\nA saying."
+        return f"<article>{html}</article>", text
+
+    def copied(number: int) -> tuple[str, str]:
+        if number >= 10:
+            return f"<aside>Advert</aside><article>{prose(number, 12)}</article>", prose(number, 12)
+        article = f'<article><p>{prose(99, 12)}<blockquote class="quote">A quotation.</blockquote></article>'
+        return f"<aside>Advert {number}</aside>{article}", f"{prose(99, 12)}\n\nA quotation."
+
+    def framed(layout: str, count: int, n_words: int = 120) -> list[tuple[str, str]]:
+        stories = (story(at, n_words if at else 12) for at in range(count))
+        return [
+            (layout.format(story=html, remarks=remarks(at, at % 4 if at else 30), unique=prose(at + 500, 12)), text)
+            for at, (html, text) in enumerate(stories)
+        ]
+
+    hosts = {
+        "advert-pool": [(f"<div>Advert {at % 40}</div><div>{prose(at, 12)}</div>", prose(at, 12)) for at in range(400)],
+        "shared-quotation": list(map(quoting, range(200))),
+        "copies": list(map(copied, range(40))),
+        # The first page has a one-line story and thirty remarks, and is cut like the others.
+        "unmarked-remarks": framed("<div>{story}</div><div>{remarks}</div>", 30),
+        "marked-remarks": framed("<div>{story}<div class=ad>{unique}</div></div><div id=comments>{remarks}", 200, 12),
+        "template-in-article": framed("<article>{story}<div>Sign up for more.</div></article>", 10),
+        "article-is-template": framed("<article><h1>Our paper</h1><p>Since 1900.</article><div>{story}</div>", 10),
+        "story-called-sidebar": [(f"<p>Hello<div class=sidebar>{prose(at, 12)}", prose(at, 12)) for at in range(10)],
+        "title-in-header": [
+            (f"<header><h1>Title {at}</h1></header><article><p>{prose(at, 12)}</article>", story(at, 12)[1])
+            for at in range(10)
+        ],
+    }
+    found = on_hosts(spark, {host: [html for html, _ in pages] for host, pages in hosts.items()})
+    assert [host for host, pages in hosts.items() if found[host] != [text for _, text in pages]] == []
 
 
 @pytest.mark.parametrize(
@@ -71,6 +162,7 @@ def test_hand_worked_importances(spark):
     [
         ("<p>a &amp;amp; <b>b</b>c&#x21;\n d<br>e<p>1 < 2", ["a &amp; bc! d e", "1 < 2"]),
         ('<title>t</title><script>"</p><p>x"</script><!-- <p>y --><style>p{}</style><P title="a>b">z', ["z"]),
+        ("<p>a</p><!--><p>b</p><!---><p>c</p><!-- x --!><p>d", list("abcd")),
         ("<div>a<p>b</div>c<ul><li>d<li>e</ul><table><tr><td>f<td>g</table>", list("abcdefg")),
         ("<header>h</header><nav>n</nav><p>a<aside>s</aside><form>f<input></form><footer>f</footer>", ["a"]),
         ('<p>a<div class="cookie-notice">c</div><div id="userComments"><p>long remark</div><p hidden>h', ["a"]),
@@ -79,44 +171,87 @@ def test_hand_worked_importances(spark):
         ('<form><div class="sidebar-layout"><main><p>a <a href=x>link</a></main></div></form>', ["a link"]),
         ("<div><a href=1>Home</a> <a href=2>About</a></div><div>Some words.</div>", ["Some words."]),
         ("<article>teaser</article><div>" + "long " * 20, ["teaser", ("long " * 20).strip()]),
+        (f"<article><h2>Also read</h2><p>A teaser.</article><div>{STORY_HTML}</div>", STORY),
         ("<form><div><h1>t</h1><p>a</div></form>", ["t", "a"]),
+        ("<form><nav>n</nav><h2>t</h2><p>a</form>", ["t", "a"]),
         ('<div id="header"><h1>Site</h1></div><p>a', ["a"]),
         ('<div class="sidebar"><article><h1>x</h1></article></div><article><h1>t</h1></article>', ["t"]),
         ('<main><section id="related-work">a</section><div id="comments-section">long remark</div></main>', ["a"]),
-        ("<nav>only a menu</nav>", [""]),
+        ("<nav>only a menu</nav>", []),
+        ("<nav>a menu</nav><footer><p>Small print, and no article at all.</footer>", []),
         ('<p>cut <a href="off', ["cut"]),
+        ("<div>one half</div><div>the rest</div>", ["one half", "the rest"]),
+        ('<article class="post comments-open"><p>a</article>', ["a"]),
+        ('<div>Our site</div><article class="post social-policy comments"><p>a</article>', ["a"]),
+        (f'<div class="content-sidebar-wrap">{STORY_HTML}</div><div>Our site</div>', STORY),
+        (f'<div class="sidebar">{STORY_HTML}</div><div>Our site</div>', STORY),
+        ('A <span class="search-term">river</span>, said <a class="social">Ann</a>.', ["A river, said Ann."]),
+        (f'<div>{STORY_HTML}<p class="source">By <a href=x>the long report</a></div>', [*STORY, "By the long report"]),
+        (f'<div>{STORY_HTML}<ul class="notes"><li><a href=x>A source</a></ul></div>', [*STORY, "A source"]),
+        (f"<div><section>{STORY_HTML}</section><section><p>End.</section></div>", [*STORY, "End."]),
+        (f'<div><p class="lead">Lead.</p><div>{STORY_HTML}</div></div>', ["Lead.", *STORY]),
     ],
 )
 def test_single_pages(html, blocks):
     assert alone(html) == blocks
 
 
+@pytest.mark.parametrize("depth", [0, 47, 48, 5_000])
+def test_depth_changes_nothing(depth):
+    around = "<div>All about our site.</div><div><a href=1>Home</a> <a href=2>About</a></div>"
+    assert alone("<div>" * depth + f"{around}<article>{STORY_HTML}</article>") == STORY
+
+
+@pytest.mark.parametrize("remark", ["<p>{}</p>", "<div>{}</div>"])
+@pytest.mark.parametrize("count", [3, 30, 3_000])
+def test_any_number_of_remarks_stays_out_of_a_short_article(remark, count):
+    remarks = "".join(remark.format(prose(at, 12)) for at in range(count))
+    for layout in ("{}{}", "{}<div>{}</div>", "<main>{}<div>{}</div></main>"):
+        assert alone(layout.format("<article><h2>t</h2><p>a</p></article>", remarks)) == ["t", "a"]
+
+
 def test_hostile_markup_neither_stalls_nor_fails():
-    assert alone("&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "65;") == ["\ufffdA"]
+    assert alone("&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "65;") == ["�A"]
     assert alone("<div><b>" * 50_000 + "deep" + "</i>" * 50_000 + "<a =' " * 50_000) == ["deep"]
 
 
 def test_articles_of_a_crawl_stay_whole(spark, sample):
-    def article(html: str) -> str:
-        blocks = re.split("<[^>]*>", html.partition("<article>")[2].partition("</article>")[0])
-        return "\n\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
-
     pages = by_key(jobs.read_corpus_table(spark, sample, "pages"), "page_id", "html")
-    expected = {page_id: (article(html), len(article(html))) for page_id, html in pages.items()}
+    expected = {page_id: (marked_article(html), len(marked_article(html))) for page_id, html in pages.items()}
     assert by_key(jobs.page_texts(spark, sample), "page_id", "text", "n_chars") == expected
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [1000, -1])
-def test_odd_rows(spark, max_broadcast_nodes):
+def test_the_tree_finds_the_articles_of_a_crawl_whose_markup_says_nothing(spark, tmp_path):
+    pages = jobs.read_corpus_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "pages")
+    neutral = pages.withColumn("html", F.regexp_replace("html", "<(/?)(?:nav|article|footer|div)[^>]*>", "<$1div>"))
+    neutral.write.parquet(f"{tmp_path}/pages.parquet")
+    expected = {page_id: marked_article(html) for page_id, html in rows_of(pages, "page_id", "html")}
+    assert by_key(jobs.page_texts(spark, str(tmp_path)), "page_id", "text") == expected
+    without_tree = ("\n\n".join(alone(html)) == expected[at] for at, html in rows_of(neutral, "page_id", "html"))
+    assert sum(without_tree) < 0.95 * len(expected)
+
+
+def test_pages_are_parsed_once_and_no_text_is_shuffled(spark, sample):
+    with written_frames() as written:
+        texts = jobs.page_texts(spark, sample)
+    plan = texts._sc._jvm.PythonSQLUtils.explainString(texts._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any(name in columns for columns in shuffled for name in ("html#", "blocks#", "row#"))
+    assert not written and "pages.parquet" not in physical_plan(texts) and "MapInArrow" not in physical_plan(texts)
+    assert not any(entry.name.startswith("millrace_stage") for entry in spark.catalog.listTables())
+
+
+@pytest.mark.parametrize("chunk_bytes", [8 << 20, 1_000])
+def test_odd_rows(spark, chunk_bytes):
     copy = (1, "http://copies.example/", "<div><p>The same story.<ul><li>Its list</ul></div>")
     rows = [*[copy] * 50, (2, None, "<p>No host"), (3, "http://a.example/", None), (None, "", "word " * 200_000)]
-    pages = with_clashes(table(spark, rows, PAGES), "TEXT", "nodes", "page")
-    found = rows_of(extract_main_text(pages, max_broadcast_nodes=max_broadcast_nodes), "page_id", "nodes", "text")
+    pages = with_clashes(table(spark, rows, PAGES), "TEXT", "chunk", "row", "a.b")
+    found = rows_of(extract_main_text(pages, chunk_bytes=chunk_bytes), "page_id", "chunk", "text")
     assert len(found) == len(rows)
     assert set(found) == {
-        (1, "own nodes", "The same story.\n\nIts list"),
-        (2, "own nodes", "No host"),
-        (3, "own nodes", ""),
-        (None, "own nodes", ("word " * 200_000).strip()),
+        (1, "own chunk", "The same story.\n\nIts list"),
+        (2, "own chunk", "No host"),
+        (3, "own chunk", ""),
+        (None, "own chunk", ("word " * 200_000).strip()),
     }
-    assert extract_main_text(table(spark, [], PAGES), max_broadcast_nodes=max_broadcast_nodes).collect() == []
+    assert extract_main_text(table(spark, [], PAGES), chunk_bytes=chunk_bytes).collect() == []
