@@ -2,100 +2,184 @@
 
 Fixed patterns with check digits find e-mail and IP addresses, cards and international phone numbers. The model adds
 what no pattern can settle: names, street addresses, secrets, identity and account numbers, and other ways of writing
-the first four. It scores each candidate segment by features of the whole span, such as its shape, its check sum and the
-cue before it, and dynamic programming picks boundaries and types together. It never removes a pattern's span.
+the first four. Every span of up to `MAX_ENTITY_TOKENS` tokens within a line is a candidate. It is scored by features
+of the whole span, such as its shape and its check sum, and of the words in and around it, and dynamic programming picks
+boundaries and types together. The model never removes a pattern's span.
 
-The model is fitted on a bounded number of lines. Applying it reads every whole text and shuffles nothing.
+The model is fitted on a bounded number of lines. Applying it scores every whole text and shuffles nothing.
 
-A null text has no spans, and redaction leaves it null. Repeated rows get the same spans. With an empty corpus the model
-is fitted on made-up lines alone.
+A null or empty text has no spans, and redaction leaves it as it is. Repeated rows get the same spans. Of equally good
+labellings, the one whose last entity ends first wins. A text or line of any length takes linear time and about thirty
+times its size in memory. An empty corpus gives no rows, and a model fitted on made-up lines alone. Redaction changes
+only `text`, so no other column can clash.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import map_values
-from millrace.llm.pii_examples import labelled_lines
-from millrace.llm.pii_spans import KINDS, N_FEATURES, Span, anchored_lines, lattices, pattern_spans
+from millrace.llm.batches import map_pieces
+from millrace.llm.bpe import load_vocabulary
+from millrace.llm.pii_examples import harmless_words, labelled_lines
+from millrace.llm.pii_features import CONTEXT_TOKENS, Lexicon, TextLattice, Tokens
+from millrace.llm.pii_spans import KINDS, Span, pattern_spans
 from millrace.llm.sampling import hash_sample
-from millrace.llm.semi_crf import Segment, SemiCrf, Step, fit_semi_crf
+from millrace.llm.semi_crf import Segment, SemiCrf, fit_semi_crf
 from millrace.llm.text import document_key, text_of
 
+MAX_ENTITY_TOKENS = 10
 
-def personal_data(text: Column | str, model: SemiCrf) -> Column:
+_TOKENS_AT_ONCE = 30_000
+_LINES_PER_STEP = 64
+
+Found = tuple[str, int, int, bool]
+"""A span's `kind`, `start` and `end`, and whether a pattern found it."""
+
+
+@dataclass(frozen=True)
+class PersonalDataModel:
+    """The words that the features know, and the weights of the features."""
+
+    lexicon: Lexicon
+    crf: SemiCrf
+
+    def entities(self, text: str, tokens_at_once: int = _TOKENS_AT_ONCE) -> list[Span]:
+        """The best labelling of a text. It is scored in windows that overlap by more than any feature can see."""
+        tokens, gaining = Tokens.of(f"\n{text}\n"), {}
+        for core in range(0, len(tokens.starts), tokens_at_once):
+            at = max(0, core - CONTEXT_TOKENS)
+            window = tokens.window(at, core + tokens_at_once + MAX_ENTITY_TOKENS + CONTEXT_TOKENS)
+            for (first, last, label), score in self.crf.gaining_segments(TextLattice(window, self.lexicon)).items():
+                if core <= at + first < core + tokens_at_once:
+                    gaining[Segment(at + first, at + last, label)] = score
+        return [
+            Span(KINDS[label], int(tokens.starts[first]) - 1, int(tokens.ends[last]) - 1)
+            for first, last, label in self.crf.best_labelling(gaining)
+        ]
+
+
+def personal_data(text: Column | str, model: PersonalDataModel) -> Column:
     """All (`kind`, `start`, `end`, `by_pattern`) spans of a text, in the order of `KINDS` and then of their starts."""
     result_type = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
-    return map_values(text_of(text), partial(find_spans, model=model), result_type)
+    return map_pieces(text_of(text), lambda texts: find_all_spans(texts.to_pylist(), model), result_type)
 
 
-def redact(documents: DataFrame, model: SemiCrf) -> DataFrame:
+def redact(documents: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Replace each span of `text` by its kind, as in `<EMAIL>`. Overlapping spans take the kind of the first."""
-    redacted = map_values(text_of("text"), partial(redact_text, model=model), "string")
-    return documents.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
+
+    def redacted(piece: pa.Array) -> list[str]:
+        texts = piece.to_pylist()
+        return list(map(_replaced, texts, find_all_spans(texts, model)))
+
+    return documents.withColumn("text", F.when(F.isnotnull("text"), map_pieces(text_of("text"), redacted, "string")))
 
 
 def fit_on_corpus(
-    documents: DataFrame, max_lines: int = 2_000, max_line_chars: int = 1_000, n_made_up: int = 5_000
-) -> SemiCrf:
+    documents: DataFrame,
+    dictionary: Sequence[str] | None = None,
+    max_lines: int = 2_000,
+    max_line_chars: int = 1_000,
+    n_made_up: int = 20_000,
+) -> PersonalDataModel:
     """Fit a model without annotations, from made-up values set into a sample of (`doc_id`, `text`).
 
     The sample is one line of up to `max_line_chars` from each of at most `max_lines` documents, both chosen by hash.
+    Its repeated lower-case words count as common words, which are rarely names. So do the lower-case words of the
+    `dictionary`, whose proper nouns serve as names.
     """
     lines = F.filter(F.split(text_of("text"), "\n"), lambda line: F.length(line).between(1, max_line_chars))
     keyed = documents.select(document_key().alias("key"), lines.alias("lines"))
     line = F.get("lines", F.pmod(F.hash("key"), F.greatest(F.size("lines"), F.lit(1))))
     sample = hash_sample(keyed.select("key", line.alias("line")), "key", max_lines).collect()
-    return fit_on_examples(labelled_lines([row.line for row in sample if row.line], n_made_up))
 
+    prose = harmless_words([row.line for row in sample if row.line])
+    repeated = [word for word, count in Counter(prose).items() if count > 1 and word.isalpha()]
+    dictionary = default_dictionary() if dictionary is None else dictionary
+    return fit_on_examples(labelled_lines(prose, dictionary, n_made_up), filter(str.islower, [*dictionary, *repeated]))
+
+
+def fit_on_examples(lines: Iterable[tuple[str, Sequence[Span]]], common_words: Iterable[str] = ()) -> PersonalDataModel:
+    """Fit a model on lines in which all personal data is marked. Spans are widened to whole tokens.
 
-def fit_on_examples(lines: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
-    """Fit a model on lines in which all personal data is marked."""
-    return fit_semi_crf([example for line in lines for example in _examples(*line)], len(KINDS), N_FEATURES)
+    Raises `ValueError` if they then overlap, cross a line break or have over `MAX_ENTITY_TOKENS` tokens.
+    """
+    lines, lexicon = list(lines), Lexicon(common_words)
+    steps = range(0, max(1, len(lines)), _LINES_PER_STEP)
+    examples = [_example(lines[at : at + _LINES_PER_STEP], lexicon) for at in steps]
+    return PersonalDataModel(lexicon, fit_semi_crf(examples, len(KINDS), MAX_ENTITY_TOKENS))
+
+
+def default_dictionary() -> list[str]:
+    """The words of the default tokenizer's vocabulary. Tokens of one or two letters are mostly only parts of one."""
+    tokens = (token[1:] for token in load_vocabulary().spellings.to_pylist() if token.startswith(b" "))
+    return [token.decode() for token in tokens if len(token) > 2 and token.isalpha()]
 
 
-def find_spans(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
-    """The spans of one text. The model adds none that lies inside a pattern's or overlaps one of its kind."""
-    spans = []
-    for offset, line in anchored_lines(text):
-        kinds_at = bytearray(len(line))
-        for kind, start, end in pattern_spans(line):
-            kinds_at[start:end] = [KINDS.index(kind) + 1] * (end - start)
-            spans.append((kind, offset + start, offset + end, True))
-        for tokens, lattice in lattices(line):
-            for first, beyond, label in model.best_entities(lattice):
-                start, end = tokens[first].start, tokens[beyond - 1].end
-                if 0 in kinds_at[start:end] and label not in kinds_at[start:end]:
-                    spans.append((KINDS[label - 1], offset + start, offset + end, False))
-    return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
+def find_all_spans(texts: Sequence[str], model: PersonalDataModel) -> list[list[Found]]:
+    """The spans of each text. They are scored as lines of one, which is the same, as no feature leaves a line."""
+    offsets, entities = _offsets(texts), [[] for _ in texts]
+    for kind, start, end in model.entities("\n".join(texts)):
+        owner = bisect_right(offsets, start) - 1
+        entities[owner].append(Span(kind, start - offsets[owner], end - offsets[owner]))
+    return [
+        sorted(_merged(text, own), key=lambda span: (KINDS.index(span[0]), span[1]))
+        for text, own in zip(texts, entities, strict=True)
+    ]
 
 
-def redact_text(text: str, model: SemiCrf) -> str:
+def find_spans(text: str, model: PersonalDataModel) -> list[Found]:
+    """The spans of one text."""
+    return find_all_spans([text], model)[0]
+
+
+def redact_text(text: str, model: PersonalDataModel) -> str:
     """One text with its spans replaced."""
+    return _replaced(text, find_spans(text, model))
+
+
+def _merged(text: str, entities: Sequence[Span]) -> Iterator[Found]:
+    """The patterns' spans, and those of the model that neither lie inside them nor overlap one of their own kind."""
+    kinds_at = bytearray(len(text))
+    for kind, start, end in pattern_spans(text):
+        kinds_at[start:end] = [KINDS.index(kind) + 1] * (end - start)
+        yield kind, start, end, True
+    for kind, start, end in entities:
+        if 0 in kinds_at[start:end] and KINDS.index(kind) + 1 not in kinds_at[start:end]:
+            yield kind, start, end, False
+
+
+def _replaced(text: str, spans: Sequence[Found]) -> str:
     parts, copied = [], 0
-    for kind, start, end, _ in sorted(find_spans(text, model), key=lambda span: (span[1], -span[2])):
+    for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= copied:
             parts += [text[copied:start], f"<{kind.upper()}>"]
         copied = max(copied, end)
     return "".join([*parts, text[copied:]])
 
 
-def _examples(line: str, spans: Sequence[Span]) -> Iterator[tuple[list[Step], list[Segment]]]:
-    """The line's lattices with their entities. One whose spans overlap or are no candidates cannot be learnt from."""
-    for tokens, steps in lattices(line):
-        lattice = list(steps)
-        candidates = {
-            (tokens[first].start, tokens[last].end): (first, last + 1)
-            for last, (firsts, _) in enumerate(lattice)
-            for first in firsts
-        }
-        first, beyond = tokens[0].start, tokens[-1].end
-        inside = sorted((start, end, kind) for kind, start, end in spans if start < beyond and end > first)
-        are_apart = all(earlier[1] <= later[0] for earlier, later in pairwise(inside))
-        if are_apart and all((start, end) in candidates for start, end, _ in inside):
-            yield lattice, [(*candidates[start, end], KINDS.index(kind) + 1) for start, end, kind in inside]
+def _example(lines: Sequence[tuple[str, Sequence[Span]]], lexicon: Lexicon) -> tuple[TextLattice, list[Segment]]:
+    texts = [text for text, _ in lines]
+    tokens, entities = Tokens.of("\n".join(["", *texts, "\n"])), []
+    for offset, (text, spans) in zip(_offsets(texts), lines, strict=False):
+        for kind, start, end in sorted(spans, key=lambda span: span.start):
+            first = int(np.searchsorted(tokens.ends, offset + 1 + start, side="right"))
+            last = int(np.searchsorted(tokens.starts, offset + 1 + end)) - 1
+            overlaps = entities and entities[-1].last >= first
+            if overlaps or "\n" in text[start:end] or not 0 <= last - first < MAX_ENTITY_TOKENS:
+                raise ValueError(f"the {kind} from {start} to {end} cannot be an entity")
+            entities.append(Segment(first, last, KINDS.index(kind)))
+    return TextLattice(tokens, lexicon), entities
+
+
+def _offsets(texts: Sequence[str]) -> list[int]:
+    """Where each text starts once they are joined by line feeds."""
+    return list(accumulate((len(text) + 1 for text in texts), initial=0))

@@ -1,7 +1,7 @@
 """Labelled lines for training the personal data model where nobody has annotated any.
 
-Made-up personal data, and things that only look like it, are set into the corpus's own prose. Every value is drawn at
-random and belongs to nobody.
+Made-up personal data, and things that only look like it, are set into the corpus's own prose and into runs of
+dictionary words. Every value is drawn at random and belongs to nobody.
 """
 
 from __future__ import annotations
@@ -9,129 +9,280 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator, Sequence
+from functools import cache
 from random import Random
 
-from millrace.llm.pii_spans import GIVEN_NAMES, KINDS, Span, anchored_lines, iban_remainder, luhn_sum, pattern_spans
+from millrace.llm import pii_words
+from millrace.llm.pii_spans import Span, iban_remainder, luhn_sum, pattern_spans
+
+# Forms are listed with a bar or a line break between them.
+# In a form, # is a digit, {n} a small number and {b} one up to 255. {w} is a common word and {v} an invented one, and
+# {W} and {V} are capitalised. {G} is a given name and {F} a family name, both mostly invented. {x8}, {u8}, {m8} and
+# the like are eight signs of `_ALPHABETS`, and the other letters draw from `_LISTS`.
+_ALPHABETS = {
+    "x": "0123456789abcdef",
+    "u": string.ascii_uppercase,
+    "m": string.ascii_letters + string.digits,
+    "p": "!#$%&*@?",
+    "s": string.punctuation + "\"\"(())__--==::..,,«»—…",
+}
+_LISTS = {
+    "K": pii_words.GIVEN_NAMES,
+    "P": [*pii_words.NAME_PARTICLES, "van der", "de la"],
+    "S": pii_words.STREET_ENDINGS,
+    "R": pii_words.STREET_OPENINGS,
+    "O": pii_words.ORGANISATION_WORDS,
+    "L": pii_words.PLACE_OPENINGS,
+    "C": pii_words.CALENDAR_WORDS,
+    "f": [*pii_words.FUNCTION_WORDS, *"the the the of of and and to to in is was at".split()],
+}
+_PLACEHOLDER = re.compile(r"#|\{(\w)(\d*)\}")
+
+# The beginnings, vowels and ends of the syllables of invented words.
+_SYLLABLES = (
+    [""] * 3 + "b br ch d dr f g gr h j k kh kr l m n p ph r s sch sh st t th tr v w x y z".split(),
+    "a a a e e i i o o u u ai ao ee ei ia ie oo ou y é ö".split(),
+    [""] * 18 + "ck d k l ll m n n ng r rd rt s sh t v z".split(),
+)
 
-# The forms of each kind of value. # is a digit; {w} is a word, {W} a capitalised one and {G} a given name; {n} is a
-# small number and {b} one up to 255; {x8}, {u8} and {m8} are eight hexadecimal, upper-case or mixed-case signs.
 # Values of these forms are personal data wherever they stand.
 _PLAIN_FORMS = {
-    "email": ("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.net", "{w} [at] {w} [dot] com", "{w}(at){w}.de"),
-    "ip": ("{b}.{b}.{b}.{b}", "2001:db8:{x4}:{x4}:{x4}:{x4}:{x4}:{x4}", "fe80::{x4}:{x4}:{x4}:{x4}"),
-    "card": ("4##############", "5### #### #### ###", "4###-####-####-###", "37## ###### ####"),
-    "phone": (
-        "+1 (###) ###-####", "+## ### ### ####", "+33 # ## ## ## ##", "+###########", "(###) ###-####", "###-###-####",
+    "email": """{w}@{w}.com | {v}.{v}@{w}.org | {v}.##@{w}#.{w}.net | {v} [at] {w} [dot] com | {v}(at){w}.de
+        {v}.{v} (at) {w} (dot) org | {v}[at]{v}[dot]net""",
+    "ip": "{b}.{b}.{b}.{b} | {b}.{b}.{b}.{b} | 2001:db8:{x4}:{x4}:{x4}:{x4}:{x4}:{x4} | fe80::{x4}:{x3}:{x4}:{x2}",
+    "card": "4############## | ############### | 5### #### #### ### | 4###-####-####-### | 37## ###### ####",
+    "phone": """+1 (###) ###-#### | +## ### ### #### | +33 # ## ## ## ## | +########### | (###) ###-#### | ###-###-####
+        ###.###.#### | 1-###-###-####""",
+    "name": """{G} {F} | {G} {F} | {G} {F} | {G} {F} | {G} {F} | {G} {F} | {K} {W} | {G} {G} {F} | {G} {u1}. {F}
+        {G} {F}-{F} | {G}-{G} {F} | {G} {P} {F} | {G} O'{V} | {G} Mc{V} | {u1}. {u1}. {F}""",
+    "address": """{n} {W} {S} | {n} {V} {S} | {n} {W} {W} {S} | {n} {L} {V} {S} | {n}{u1} {F} {S} | {n} {W} {S}, Apt {n}
+        {V}straße {n} | {W}strasse {n} | {V}weg {n} | {V}platz {n} | {R} {V} {n} | {R} {P} {V} {n} | {n} rue {V}
+        {n} rue {P} {V}""",
+    "secret": """AKIA{u16} | AKIA{u7}#{u5}#{u2} | ghp_{m36} | sk-{m32} | sk_live_{m24} | AIza{m35}
+        xoxb-###########-{m24} | eyJ{m17}.{m30}.{m25}""",
+    "national_id": "###-##-####",
+    "iban": """DE00################## | DE00 #### #### #### #### ## | ES00 #### #### #### #### ####
+        {u2}00################ | {u2}00#################### | GB00{u4}############## | NL00 {u4} #### #### ##
+        FR00 #### #### #### #### #### ###""",
+}
+_KEYS = "{x16} | {x20} | {x32} | {x40} | {m12} | {m20} | {m24} | {m40} | {m13}/{m7}+{m18} | {x8}-{x4}-{x4}-{x4}-{x12}"
+_WEAK_PASSWORDS = """{w}## | {v}# | {W}####{p1} | {V}#{v}{p1}# | {W}{p1}{w}## | {m8}{p1}{W} | {w}{w}{w} | {w}-{w}-{w}
+    {m10}"""
+_LOCAL_PHONES = "0#### ###### | 0# ## ## ## ## | ### ### ### | ###-#### | ########## | 0## #### #### | ### ### ####"
+_ID_NUMBERS = "######### | {u2}####### | {u1}######## | ########{u1} | {u2}######{u1} | ### ## ####"
+
+# Rows of (weight, kind, frames, forms). A frame is a form in which a tilde stands for the value.
+_SETTINGS = (
+    *((2, kind, "~", forms) for kind, forms in _PLAIN_FORMS.items()),
+    (8, "name", "~", _PLAIN_FORMS["name"]),
+    (
+        8,
+        "name",
+        """by ~ | with ~ | from ~ | to ~ | and ~ | ask ~ | Ask ~ | met ~ | thanks to ~ | according to ~ | Contact ~
+        said ~ | ~ said | ~ wrote | ~ and | ~ was | ~, who | ~'s {w} | ~, a {w} | (~) | "~" | {w} ~ | {W} {w}: ~
+        President ~ | Judge ~ | Officer ~ | Yesterday ~ | When ~ | Copyright 20## ~""",
+        _PLAIN_FORMS["name"],
     ),
-    "name": ("{G} {W}",),
-    "address": (
-        "{n} {W} Street", "{n} {W} Road", "{n} {W} {W} Avenue", "{n} {W} Lane",
-        "{W}straße {n}", "{W}weg {n}", "Calle {W} {n}", "{n} rue {W}", "{n} rue de la {W}",
+    (
+        6,
+        "name",
+        """Mr. ~ | Mr ~ | Mrs. ~ | Mrs ~ | Ms. ~ | Ms ~ | Miss ~ | Dr. ~ | Dr ~ | Prof. ~ | Professor ~ | Herr ~
+        Frau ~ | Sr. ~ | Sra. ~ | Madame ~ | Monsieur ~ | Dear ~, | Hi ~, | Hello ~, | Regards, ~ | Sincerely, ~""",
+        "{F} | {F} | {G} | {G} {F} | {F}-{F}",
     ),
-    "secret": ("AKIA{u7}#{u8}", "ghp_{m17}#{m18}", "sk-{m15}#{m16}"),
-    "national_id": ("###-##-####",),
-    "iban": (
-        "DE00##################", "DE00 #### #### #### #### ##", "ES00 #### #### #### #### ####",
-        "GB00{u4}##############",
+    (
+        3,
+        "address",
+        "lives at ~ | address: ~ | to ~, {V} | at ~ in {V} | ~, {W} | ~, ##### {V}",
+        _PLAIN_FORMS["address"],
     ),
-}
-# Values of these forms are personal data only after a cue.
-_CUED_FORMS = {
-    "phone": ("0#### ######", "0# ## ## ## ##", "### ### ###", "###-####", "##########"),
-    "name": ("{W}", "{W} {W}", "{G}"),
-    "secret": ("{x7}#{x8}", "{x9}#{x10}", "{x15}#{x16}", "{x19}#{x20}", "{m5}#{m6}", "{m11}#{m12}", "{w}##"),
-    "national_id": ("#########", "{u2}#######"),
-}
-_CUES = {
-    "email": ("email: ", "write to "),
-    "ip": ("server ", "host "),
-    "card": ("card ", "card number "),
-    "phone": ("call ", "call me at ", "phone: ", "phone number is ", "Tel. ", "Telefon ", "teléfono ", "mobile "),
-    "name": (
-        "Mr. ", "Mrs. ", "Ms. ", "Dr. ", "my name is ", "Dear ", "Herr ", "Frau ", "Sr. ", "Sra. ", "Madame ",
-        "Monsieur ",
+    (
+        4,
+        "phone",
+        """call ~ | call me at ~ | reach me on ~ | phone: ~ | Phone ~ | phone number is ~ | Tel. ~ | tel: ~ | fax ~
+        telephone ~ | Telefon ~ | teléfono ~ | téléphone : ~ | mobile ~ | Mobile: ~ | my cell is ~""",
+        f"{_LOCAL_PHONES} | {_LOCAL_PHONES} | {_PLAIN_FORMS['phone']}",
     ),
-    "address": ("lives at ", "address: "),
-    "secret": (
-        "password=", "password: ", "password is ", 'token = "', "token=", "api_key=", 'api_key = "', "secret: ",
-        'secret = "', "Bearer ",
+    (
+        3,
+        "secret",
+        """password=~ | password: ~ | Password: ~ | password = "~" | "password": "~" | passwd: ~ | pwd=~ | passphrase: ~
+        {w}_password=~ | {u2}_PASSWORD='~' | Passwort: ~ | contraseña: ~ | mot de passe : ~""",
+        f"{_WEAK_PASSWORDS} | {{w}} | {{v}} | {{w}}{{w}} | {{m20}}",
     ),
-    "national_id": ("SSN ", "SSN: ", "passport ", "passport number ", "DNI "),
-    "iban": ("IBAN ", "account "),
-}
-# Capitalised words and numbers that are not personal data.
-_HARMLESS_TITLES = (
-    "{W}", "{W} {W}", "{W} {W} {W}", "the {W} {W}, {W} #.#.", "{W} of {W}", "{u3} {W} {W} {W}", "{u2} {u2}-{u2} #.#.",
-)
-_HARMLESS_NUMBERS = (
-    "{n}", "{n} {w}", "{W} {n}", "{n} {W}", "({n})", "[{n}]", "{n} {n} {n} {n}", "$###.##", "##,###", "##.#%",
-    "in 19##", "20##-0#-1#", "1#/0#/20##", "1#:3#", "19##-20##", "version #.", "version #.#.#", "v#.##",
-    "order ########", "ISBN 978-#-###-#####-#", "commit {x40}", "{w}={n}", "{w}#", "{w}.com/{w}/{n}",
+    (1, "secret", "password is ~ | password was ~ | password ~ | password to ~ | passphrase is ~", _WEAK_PASSWORDS),
+    (
+        4,
+        "secret",
+        """token = "~" | token=~ | token: ~ | token is ~ | api_key=~ | api_key = "~" | API key ~ | apikey: ~ | key is ~
+        secret: ~ | secret = '~' | Bearer ~ | {w}_token=~ | {u3}_SECRET=~ | {w}_{w}_key = ~ | "{w}_secret": "~" """,
+        f"{_KEYS} | {_KEYS} | {_PLAIN_FORMS['secret']}",
+    ),
+    (
+        3,
+        "national_id",
+        """SSN ~ | SSN: ~ | SSN is ~ | social security number is ~ | passport ~ | passport number ~ | Passport no. ~
+        DNI ~ | national insurance number ~ | tax ID: ~ | driving licence number ~""",
+        f"{_ID_NUMBERS} | ###-##-####",
+    ),
+    (1, "iban", "IBAN ~ | IBAN: ~ | account ~", _PLAIN_FORMS["iban"]),
+    (1, "card", "card ~ | card number ~ | Visa: ~", _PLAIN_FORMS["card"]),
 )
-_NEAR_MISSES = (
-    "3##.###.{b}.9##", "################", *(f"{form}#" for form in _PLAIN_FORMS["card"]),
-    *(form for forms in _CUED_FORMS.values() for form in forms),
+# After these cues, a name may also be all in upper or in lower case.
+_NAME_FIELDS = """my name is ~ | My name is ~ | Name: ~ | Full name: ~ | Patient: ~ | Customer: ~ | Author: ~
+    Employee: ~ | Signed: ~ | Attn: ~ | Account holder: ~ | me llamo ~ | ich heiße ~ | m'appelle ~"""
+_NAMES_IN_FIELDS = "{G} {F} | {G} {F} | {G} {F} | {G} {G} {F} | {F}, {G} | {G}"
+
+# Capitalised words, numbers and cue words that are not personal data.
+_HARMLESS = (
+    """{W} | {V} | {V} | {K} | {W} {W} | {W} {W} | {W} {W} {W} | the {W} {W}, {W} #.#. | {W} of {W}
+    {u3} {W} {W} {W} | {V} {W} | {V} {W} {W} | the {V} {W} | the {V} {V} | {W} {V} | {V} {O} | {V} {V} {O} | {F} {O}
+    {O} of {V} | {L} {V} | {L} {V} | {f} {L} {V} | {V} {W} | {W} {W} | in {V} | in {V} {V} | in {V}, {V} | to {V}
+    from {V} | by {V} | with {V} | {V} and {V} | by {W} {W} | {V}. {V} | on {C} | {C} {n} | {n} {C} 20##
+    {u2} {u2}-{u2} #.#. | {u4} | {u3} {u5} | {u12} | {V} {u3} | {W}{W}{W} | {W}{W} | {W}-{W} {W} | {W} {W}-{W}
+    {W}ing {W}s | {u1} | {u1} {W} | {u1}. {W} {w} | {w}-{w} | {w}.{W}{W}""",
+    """{n} | {n} {w} | {W} {n} | {V} {n} | {n} {W} | {n} {W} {W} | ({n}) | [{n}] | {n} {n} {n} {n} {n} {n} {n} | $###.##
+    ##,### | ##.#% | in 19## | 20##-0#-1# | 1#/0#/20## | 1#:3# | 1#:3#:0# | 19##-20## | version #. | version #.#.#
+    v#.## | order ######## | ISBN 978-#-###-#####-# | commit {x40} | {w}={n} | {w}# | {w}.com/{w}/{n} | {w}_{w}
+    https://www.{v}.org/{w} | {w}.{w}({w}) | {w}::{w} | {w} = "{w}" | {W}: {w} | {W}: {W} {W} | {W}: {V}""",
+    f"""3##.###.{{b}}.9## | ################ | ################ | #### #### #### #### | ####-####-####-####
+    {_LOCAL_PHONES} | {_KEYS} | {_ID_NUMBERS} | {_WEAK_PASSWORDS}""",
+    """password is {w} | password is {f} {w} | password {w} | password {f} {w} | password. {W} | password to {w}
+    token {w} | token = {w}() | token: {w} | key: {w} | key is {w} | secret {w} | secret is {w} | name is {w}
+    name {f} {w} | name: {w} | patient {w} | customer {w} | author {f} {w} | Dear {w}, | Hello {w} | call {w}
+    call {n} {w} | phone {w} | passport {w} | address {w} | account {w} | card {w} | at {w} {w} | {w} {S}
+    {n} {w} way""",
 )
-_ALPHABETS = {
-    "x": "0123456789abcdef", "u": string.ascii_uppercase + "234567", "m": string.ascii_letters + string.digits
-}
-_PLACEHOLDER = re.compile(r"#|\{(\w)(\d*)\}")
-_CONTEXT_WORDS = 6
-
-
-def labelled_lines(corpus_lines: Sequence[str], n_made_up: int) -> Iterator[tuple[str, list[Span]]]:
-    """Lines with all their spans: those of the corpus that the patterns explain fully, and `n_made_up` made-up ones."""
-    prose = []
-    for line in corpus_lines:
-        rest, spans = line, pattern_spans(line)
-        for span in spans:
-            rest = rest[: span.start] + "." * (span.end - span.start) + rest[span.end :]
-        if not any(anchored_lines(rest)):
-            if spans:
-                yield line, spans
-            else:
-                prose += line.split()
-
-    random = Random(0)
-    for _ in range(n_made_up):
-        at = random.randrange(len(prose) + 1)
-        before = " ".join([*prose[max(0, at - random.randint(0, _CONTEXT_WORDS)) : at], ""])
-        after = " ".join([random.choice(("", "", "", ".", ",")), *prose[at : at + random.randint(0, _CONTEXT_WORDS)]])
-        if random.random() < 0.55:
-            line = before + _harmless(random) + after
-            yield line, pattern_spans(line)
-            continue
-        kind = random.choice((*KINDS, *_CUED_FORMS, "name", "address"))
-        cue = random.choice(_CUES[kind]) if random.random() < (0.7 if kind in _CUED_FORMS else 0.2) else ""
-        forms = _CUED_FORMS[kind] if cue and kind in _CUED_FORMS and random.random() < 0.8 else _PLAIN_FORMS[kind]
-        value, start = _with_check_digits(kind, _filled(random.choice(forms), random)), len(before + cue)
-        yield before + cue + value + '"' * cue.count('"') + after, [Span(kind, start, start + len(value))]
-
-
-def _harmless(random: Random) -> str:
-    if random.random() < 0.03:
-        return " ".join([_filled("{W}", random)] * random.randint(2, 9))
-    return _filled(random.choice(random.choice((_HARMLESS_TITLES, _HARMLESS_NUMBERS, _NEAR_MISSES))), random)
-
-
-def _filled(form: str, random: Random) -> str:
-    def drawn(placeholder: re.Match) -> str:
-        match placeholder[1]:
+# Pieces of program text and of other lines that are not prose.
+_CODE = '{s1} | {s1} | {s1} | {s2} | {w} | {w} | {v} | {f} | {W} | {W}{W} | {u1} | # | {w}_{w} | "{w}" | __{w}__'
+
+_CONTEXT_WORDS = 5
+_HARMLESS_SHARE = 0.45
+_LIST_SHARE = 0.2
+# Lines with a digit, an at sign or a capital inside a sentence may hold personal data that nobody has marked.
+_SUSPECT = re.compile(r"[0-9@]|[\w,:] [A-ZÀ-Þ][a-zß-ÿ]")
+
+
+def harmless_words(corpus_lines: Sequence[str]) -> list[str]:
+    """In order, the words of those lines that are safe to learn from as ordinary prose."""
+    return [word for line in corpus_lines if not _SUSPECT.search(line) for word in line.split()]
+
+
+def labelled_lines(prose: Sequence[str], dictionary: Sequence[str], n_lines: int) -> Iterator[tuple[str, list[Span]]]:
+    """Made-up lines with all their spans. `prose` is a corpus's `harmless_words`."""
+    writer = _Writer(prose, dictionary)
+    return (writer.line() for _ in range(n_lines))
+
+
+class _Writer:
+    def __init__(self, prose: Sequence[str], dictionary: Sequence[str]) -> None:
+        self._random, self._prose = Random(0), prose
+        self._common_words = list(filter(str.islower, dictionary))
+        self._proper_nouns = sorted(set(filter(str.istitle, dictionary)) - set(map(str.title, self._common_words)))
+
+    def line(self) -> tuple[str, list[Span]]:
+        before = " ".join([*self._context(), ""])
+        after = " ".join([self._random.choice([*[""] * 6, *"...,,!?;)}"]), *self._context()])
+        if self._happens(_HARMLESS_SHARE):
+            line = self._harmless(before, after)
+            # Random digits can pass for a card by chance.
+            return self.line() if pattern_spans(line) else (line, [])
+
+        kind, frames, value = self._personal()
+        cue, _, closing = self._filled(frames).partition("~")
+        if kind not in ("name", "address") and self._happens(0.05):
+            before, cue, value, after = (part.upper() for part in (before, cue, value, after))
+        line = before + cue + value
+        spans = [Span(kind, len(line) - len(value), len(line))]
+        while not closing and self._happens(_LIST_SHARE):
+            value = _with_check_digits(kind, self._filled(_PLAIN_FORMS[kind]))
+            line += self._random.choice((", ", ", ", " and ", " and ", " or ", "; ")) + value
+            spans.append(Span(kind, len(line) - len(value), len(line)))
+        return line + closing + after, spans
+
+    def _personal(self) -> tuple[str, str, str]:
+        """A kind, the frames in which it may stand, and a value."""
+        if self._happens(0.08):
+            case = self._random.choice((str, str.upper, str.lower))
+            return "name", _NAME_FIELDS, case(self._filled(_NAMES_IN_FIELDS))
+        _, kind, frames, forms = self._random.choices(_SETTINGS, [weight for weight, *_ in _SETTINGS])[0]
+        return kind, frames, _with_check_digits(kind, self._filled(forms))
+
+    def _harmless(self, before: str, after: str) -> str:
+        if self._happens(0.06):
+            return (before + self._filled("{w} {w} | {v} {f} {w}") + after).upper()
+        if self._happens(0.03):
+            return " ".join(self._several("{w} | {w} | {f}", most=9)).title()
+        makers = {self._listed: 18, self._capitalised_prose: 4, self._code: 3, self._identifier: 3, self._repetition: 1}
+        return before + self._random.choices(list(makers), list(makers.values()))[0]() + after
+
+    def _listed(self) -> str:
+        return self._filled(self._random.choices(_HARMLESS, (5, 3, 2, 2))[0])
+
+    def _capitalised_prose(self) -> str:
+        """The corpus's own rarer words, whose spelling then tells them from names."""
+        words = [word for word in self._random.sample(self._prose, min(6, len(self._prose))) if word.isalpha()]
+        return " ".join(word.capitalize() for word in words if word in sorted(words, key=len)[-2:])
+
+    def _code(self) -> str:
+        return "".join(piece + self._random.choice(("", " ")) for piece in self._several(_CODE, most=12))
+
+    def _identifier(self) -> str:
+        parts = self._several("{w} | {w} | {v} | {W} | {W} | {u4} | #", most=4)
+        frame = self._filled('~ | ~ | "~" | {w} = ~ | {w}=~ | {w}: ~ | ~({w})')
+        return frame.replace("~", self._random.choice(("", "", "_", "_", ".", "-", "/")).join(parts))
+
+    def _repetition(self) -> str:
+        repeated = self._filled("{W} | {V} | {v} | {G} | {P} | {f} | {s1}") + self._random.choice(("", " ", " ", " "))
+        return repeated * self._random.randint(2, 14)
+
+    def _several(self, forms: str, most: int) -> list[str]:
+        return [self._filled(forms) for _ in range(self._random.randint(2, most))]
+
+    def _context(self) -> list[str]:
+        """A few words of the corpus or of the dictionary."""
+        n_words = self._random.randint(0, _CONTEXT_WORDS)
+        if self._prose and self._happens(0.5):
+            at = self._random.randrange(len(self._prose))
+            return list(self._prose[at : at + n_words])
+        words = [self._filled("{w} | {f}") for _ in range(n_words)]
+        return " ".join(words).capitalize().split() if self._happens(0.15) else words
+
+    def _filled(self, forms: str) -> str:
+        return _PLACEHOLDER.sub(self._drawn, self._random.choice(_forms(forms)))
+
+    def _drawn(self, placeholder: re.Match) -> str:
+        random = self._random
+        match letter := placeholder[1]:
             case None:
                 return random.choice(string.digits)
-            case "w" | "W" as case:
-                word = "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 10)))
-                return word.capitalize() if case == "W" else word
-            case "G":
-                return random.choice(sorted(GIVEN_NAMES))
             case "n":
                 return str(random.randrange(1, 10 ** random.randint(1, 4)))
             case "b":
                 return str(random.randrange(256))
-            case alphabet:
-                return "".join(random.choices(_ALPHABETS[alphabet], k=int(placeholder[2])))
+            case "G" | "F" if self._happens(0.3):
+                return random.choice(pii_words.GIVEN_NAMES if letter == "G" else pii_words.FAMILY_NAMES)
+            case "w" | "W" if self._common_words:
+                word = random.choice(self._common_words)
+            case "V" | "G" | "F" if self._proper_nouns and self._happens(0.4):
+                word = random.choice(self._proper_nouns)
+            case "v" | "V" | "G" | "F" if self._happens(0.4):
+                word = "".join(random.choices(string.ascii_lowercase, k=random.randint(3, 11)))
+            case "w" | "W" | "v" | "V" | "G" | "F":
+                word = "".join(map(random.choice, _SYLLABLES * random.choice((1, 2, 2, 2, 3, 3)))).ljust(2, "n")
+            case _ if letter in _LISTS:
+                return random.choice(_LISTS[letter])
+            case _:
+                return "".join(random.choices(_ALPHABETS[letter], k=int(placeholder[2])))
+        return word.capitalize() if letter.isupper() else word
+
+    def _happens(self, chance: float) -> bool:
+        return self._random.random() < chance
+
 
-    return _PLACEHOLDER.sub(drawn, form)
+@cache
+def _forms(listed: str) -> list[str]:
+    return [form.strip() for form in re.split(r"[|\n]", listed)]
 
 
 def _with_check_digits(kind: str, value: str) -> str:

@@ -1,32 +1,12 @@
-"""Where personal data can be in one text: the fixed patterns, and the candidate segments with their features."""
+"""The kinds of personal data, and the fixed patterns and check digits that settle some of them."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
-from zlib import crc32
-
-import numpy as np
-
-from millrace.llm.semi_crf import Step
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "name", "address", "secret", "national_id", "iban")
-MAX_ENTITY_TOKENS = 7
-N_FEATURES = 1 << 17
-
-# Common given names, and words for streets, in English, German, Spanish and French.
-GIVEN_NAMES = frozenset(
-    "Alice Barbara Charles Daniel David Elizabeth Emily Emma George James Jane Jennifer Jessica John Joseph Karen "
-    "Linda Mary Michael Oliver Patricia Richard Robert Sarah Susan Thomas William "
-    "Andreas Anna Hans Jürgen Katrin Klaus Lukas Monika Peter Petra Sabine Stefan Ursula Wolfgang "
-    "Antonio Carlos Carmen Francisco Isabel Javier José Juan Laura Lucía Luis Manuel Maria María Miguel Pedro "
-    "Camille Catherine Claire François Jacques Jean Julie Louis Marie Michel Nathalie Philippe Pierre Sophie".split()
-)
-STREET_WORDS = tuple("street road avenue lane drive straße strasse weg platz calle avenida plaza rue boulevard".split())
-# Words that only link a cue to its value, as in "call me at".
-_LINKING_WORDS = frozenset("is at me to number".split())
 
 # Each pattern is written so that a failed attempt skips all starts that must fail too, which keeps the search linear.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -37,20 +17,6 @@ _BYTE = re.compile("0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])")
 _NOT_DIGITS = re.compile("[^0-9]+")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
-# A token is a run of word characters with the punctuation and spelt-out signs inside it, or one other sign.
-_JOINT = r"[-.@_%+'/]|(?<=[0-9a-f])::?(?=[0-9a-f]{1,4}\b(?![-.]\w))| ?[\[(](?:at|dot)[\])] ?"
-_TOKEN = re.compile(rf"\(\d++\)|\+?\w++(?:(?:{_JOINT})\w++)*+|\S")
-# What every entity shows at one of its ends: a digit, an at sign, or a capitalised word that opens no sentence.
-_ANCHOR = re.compile(
-    r"[0-9@\[(A-ZÀ-Þ]"
-    r"(?:(?<=[0-9@])|(?<=[\[(])at[\])]|(?:(?<=[\w,:] \w)|(?<=\b[MDS][rs]\. \w)|(?<=\b[MS]r[sa]\. \w))(?=[a-zß-ÿ]))"
-)
-_CLASSES = str.maketrans(
-    {chr(code): "A" if chr(code).isupper() else "a" for code in range(0x250) if chr(code).isalpha()}
-    | dict.fromkeys("0123456789", "9")
-)
-_REPEATS = re.compile(r"(?<=(.))\1++")
-
 
 class Span(NamedTuple):
     """Personal data of one kind, from `start` up to but not including `end`, in code points."""
@@ -60,12 +26,6 @@ class Span(NamedTuple):
     end: int
 
 
-class Token(NamedTuple):
-    text: str
-    start: int
-    end: int
-
-
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind's pattern that do not overlap each other, less those that fail its check."""
     spans = [Span("email", *found.span()) for found in _EMAIL.finditer(text) if found[1]] if "@" in text else []
@@ -74,40 +34,13 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The start and text of each line with an anchor. No pattern and no candidate can lie in any other."""
-    end = 0
-    while anchor := _ANCHOR.search(text, end):
-        start, end = text.rfind("\n", 0, anchor.start()) + 1, text.find("\n", anchor.end())
-        end = len(text) if end < 0 else end
-        yield start, text[start:end]
-
-
-def lattices(line: str) -> Iterator[tuple[Sequence[Token], Iterator[Step]]]:
-    """The tokens and lattice of each stretch of candidates that touch. All tokens between stretches are outside.
-
-    A candidate has at most `MAX_ENTITY_TOKENS` tokens, an anchor at one end, and an anchor or a capital at the other.
-    """
-    tokens = [Token(found[0], *found.span()) for found in _TOKEN.finditer(line)]
-    anchors = {at for at, token in enumerate(tokens) if _ANCHOR.search(line, token.start, token.end)}
-    edges = anchors | {at for at, token in enumerate(tokens) if token.text[0].isupper()}
-
-    def firsts(last: int) -> list[int]:
-        others = edges if last in anchors else anchors if last in edges else ()
-        return [first for first in range(last - MAX_ENTITY_TOKENS + 1, last + 1) if first in others]
-
-    def steps(start: int, end: int) -> Iterator[Step]:
-        for last in range(start, end):
-            rows = [_hashed(_features(line, tokens, first, last + 1)) for first in firsts(last)]
-            yield [first - start for first in firsts(last)], np.array(rows, dtype=np.int32)
-
-    stretches: list[tuple[int, int]] = []
-    for last in sorted(filter(firsts, edges)):
-        start = firsts(last)[0]
-        while stretches and stretches[-1][1] >= start:
-            start = min(start, stretches.pop()[0])
-        stretches.append((start, last + 1))
-    return ((tokens[start:end], steps(start, end)) for start, end in stretches)
+def passed_check(value: str) -> str | None:
+    """The kind of number whose form and check the whole value passes, if any."""
+    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+        if pattern.fullmatch(value):
+            return kind if is_valid(value) else None
+    account = value.replace(" ", "")
+    return "iban" if _IBAN.fullmatch(account) and iban_remainder(account) == 1 else None
 
 
 def luhn_sum(digits: str) -> int:
@@ -131,55 +64,3 @@ def _is_card(value: str) -> bool:
 
 def _is_phone(value: str) -> bool:
     return 9 <= len(_NOT_DIGITS.sub("", value)) <= 15
-
-
-def _passed_check(value: str) -> str:
-    """The kind whose form and check the whole value passes, if any."""
-    if "@" in value:
-        return "email" if (found := _EMAIL.fullmatch(value)) and found[1] else ""
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-        if pattern.fullmatch(value):
-            return kind if is_valid(value) else f"no {kind}"
-    account = value.replace(" ", "")
-    return "iban" if _IBAN.fullmatch(account) and iban_remainder(account) == 1 else ""
-
-
-def _features(line: str, tokens: Sequence[Token], start: int, end: int) -> tuple:
-    """What is known about a segment as a whole, and about its surroundings."""
-    value = line[tokens[start].start : tokens[end - 1].end]
-    words = [token.text.lower() for token in tokens[start:end]]
-    classes = value.translate(_CLASSES)
-    shape, n_digits, check = _REPEATS.sub("", classes), classes.count("9"), _passed_check(value)
-    if end - start == 1 and len(shape) > 5:
-        shape = "".join(sorted(set(shape)))
-    before = tokens[start - 1].text if start else "^"
-    after = tokens[end].text if end < len(tokens) else "$"
-    earlier = (token.text.lower() for token in tokens[max(0, start - 4) : start])
-    cues = ["", "", *(word for word in earlier if word[0].isalnum() and word not in _LINKING_WORDS)]
-    has_street = any(word.endswith(STREET_WORDS) for word in words)
-    return (
-        "",
-        shape,
-        classes if len(classes) <= 24 else "",
-        (len(words), len(value).bit_length()),
-        (shape, n_digits),
-        (shape, len(value).bit_length()),
-        check,
-        (check, len(words)),
-        value[:4],
-        words[0],
-        words[-1],
-        (tokens[start].text in GIVEN_NAMES, shape),
-        (has_street, shape),
-        (len(set(words)) < len(words), "." in words, "," in words),
-        (before[0].translate(_CLASSES), classes[0]),
-        (after[0].translate(_CLASSES), classes[-1]),
-        after.lower(),
-        cues[-1],
-        (cues[-2], cues[-1]),
-        (cues[-1], shape),
-    )
-
-
-def _hashed(features: tuple) -> list[int]:
-    return [crc32(f"{place} {feature}".encode()) % N_FEATURES for place, feature in enumerate(features)]

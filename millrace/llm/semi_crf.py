@@ -1,114 +1,272 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over hashed features.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) that scores many lines at once.
 
-A labelling cuts a run of tokens into segments. Label 0 is for a single token outside any entity; the other labels are
-entity types, and their segments come from a list of candidates of bounded length. A labelling's score is the sum of
-its segments' feature weights and of the transitions between neighbouring labels.
+A labelling cuts each line's tokens into entities of bounded length and single tokens outside any. Its score is the sum
+of its entities' scores and of the transitions between entities that touch. An entity's score has two parts: weights of
+the tokens in and around it, and weights of features of the span as a whole.
 
-A lattice has one step for each token: the starts of the candidates that end with it, and a row of features for each.
+Every span is a candidate, but few need their whole-span features made. Fitting keeps their weights and the transitions
+at or under zero, so the token part is an upper bound. A span whose bound is not positive cannot be in the best
+labelling, as leaving its tokens outside would score no worse. Decoding skips just those, and is exact.
 """
 
 from __future__ import annotations
 
-import random
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
+from random import Random
+from typing import NamedTuple, Protocol
 
 import numpy as np
+import pandas as pd
 
-Step = tuple[list[int], np.ndarray]
-Segment = tuple[int, int, int]
+# A role's token is chosen by an entity's first token, by each of its tokens, or by its last.
+OPENING, INSIDE, CLOSING = range(3)
+
+# A whole-span feature counts against a label until entities show it, so that strange shapes are not taken for any.
+_FIRST_SPAN_WEIGHT = -4.0
+# Every so many steps of the fit take this for the whole-span part, which makes the bound tight by itself.
+_STEPS_PER_BLIND_ONE, _BLIND_SPAN_SCORE = 4, -4.0
+# A span has many more token features than whole-span ones, so each of them takes smaller steps.
+_TOKEN_RATE, _SPAN_RATE = 0.12, 1.0
+# A missed entity is worse than a false one, so in the fit a true entity has to win by this much.
+_MARGIN = 1.0
+_IMPOSSIBLE = -1e4
+# A feature gets weights of its own if it occurs in this many of the lattices fitted on.
+_LEAST_LATTICES = 5
+
+
+class Lattice(Protocol):
+    """Lines of tokens, of which equal ones are one type. Features are hashes, with a column for each template."""
+
+    # For each role, its side and, at each token, the type that fills it.
+    roles: Sequence[tuple[int, np.ndarray]]
+    type_features: np.ndarray
+    # Which tokens end a line. They are in no entity, and a lattice that is fitted on starts and ends with one.
+    is_break: np.ndarray
+
+    def span_features(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray: ...
+
+
+class Segment(NamedTuple):
+    """An entity, by its first and last token."""
+
+    first: int
+    last: int
+    label: int
+
+
+@dataclass(frozen=True)
+class Weights:
+    """A row of `values` for each known feature, followed by one for the unknown features of each template."""
+
+    known: pd.Index
+    values: np.ndarray
+
+    @classmethod
+    def uniform(cls, features: Iterable[np.ndarray], shape: Sequence[int], value: float) -> Weights:
+        seen, n_templates = zip(*((pd.unique(table.ravel()), table.shape[1]) for table in features), strict=True)
+        distinct, counts = np.unique(np.concatenate(seen), return_counts=True)
+        known = pd.Index(distinct[counts >= min(_LEAST_LATTICES, len(seen))])
+        return cls(known, np.full((len(known) + n_templates[0], *shape), value, np.float32))
+
+    def rows(self, features: np.ndarray) -> np.ndarray:
+        rows = self.known.get_indexer(features.ravel()).reshape(features.shape)
+        return np.where(rows < 0, len(self.known) + np.arange(rows.shape[1]), rows).astype(np.int32)
+
+    def summed(self, rows: np.ndarray) -> np.ndarray:
+        total = self.values.take(rows[:, 0], axis=0)
+        for template in rows.T[1:]:
+            total += self.values.take(template, axis=0)
+        return total
 
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """`weights[feature, label - 1]` scores an entity and `transitions[before, after]` a pair of labels."""
+    """Weights of tokens by (role, label), of spans by label, and `transitions[before, after]` of touching entities."""
 
-    weights: np.ndarray
+    tokens: Weights
+    spans: Weights
     transitions: np.ndarray
+    max_tokens: int
 
-    def best_entities(self, lattice: Iterable[Step]) -> list[Segment]:
-        """The (start, end, label) entities of the best labelling; boundaries and types are chosen together."""
-        entering, choices = [self.transitions[0]], []
-        for starts, scores in self._scored(lattice):
-            totals = scores + [entering[start] for start in starts]
-            onward = totals.max(axis=0)[:, None] + self.transitions
-            entering.append(onward.max(axis=0))
-            choices.append((onward.argmax(axis=0), np.take(starts, totals.argmax(axis=0))))
-
-        entities, end, label = [], len(choices), 0
-        while end:
-            best_before, best_starts = choices[end - 1]
-            label = int(best_before[label])
-            start = int(best_starts[label])
-            if label:
-                entities.append((start, end, label))
-            end = start
+    def gaining_segments(self, lattice: Lattice) -> dict[Segment, float]:
+        """All segments with a positive score."""
+        opening, inside, closing = token_scores = self.token_scores(lattice)
+        # After n steps, `best_rest` is the best that a span of up to n + 1 tokens can add from each token on.
+        best_rest = inside + closing
+        for _ in range(self.max_tokens - 1):
+            np.add(inside[:-1], np.maximum(closing[:-1], best_rest[1:]), out=best_rest[:-1])
+        hopeful = np.unique(np.flatnonzero(opening + best_rest > 0) // len(self.transitions))
+
+        scores = self.token_parts(token_scores, hopeful)
+        rows, extents = np.nonzero(scores.max(axis=2) > 0)
+        firsts, lasts = hopeful[rows], hopeful[rows] + extents
+        scores = scores[rows, extents] + self.spans.summed(self.spans.rows(lattice.span_features(firsts, lasts)))
+        spans, labels = np.nonzero(scores > 0)
+        segments = map(Segment, firsts[spans].tolist(), lasts[spans].tolist(), labels.tolist())
+        return dict(zip(segments, scores[spans, labels].tolist(), strict=True))
+
+    def best_labelling(self, segments: dict[Segment, float]) -> list[Segment]:
+        """The entities of the best labelling, in order: dynamic programming picks boundaries and labels together."""
+        # A path is its score and its entities as a linked list. `leaders[n]` is the best that ends by `lasts[n]`.
+        lasts, leaders, ending_at = [-2], [(0.0, None)], defaultdict(dict)
+        transitions = self.transitions.tolist()
+        for segment in sorted(segments, key=itemgetter(1)):
+            first, last, label = segment
+            apart = leaders[bisect_left(lasts, first - 1) - 1]
+            touching = [(score + transitions[at][label], rest) for at, (score, rest) in ending_at[first - 1].items()]
+            score, rest = max([apart, *touching], key=itemgetter(0))
+            path = score + segments[segment], (segment, rest)
+            ending_at[last][label] = max(ending_at[last].get(label, path), path, key=itemgetter(0))
+            lasts.append(last)
+            leaders.append(max(leaders[-1], path, key=itemgetter(0)))
+
+        entities, rest = [], leaders[-1][1]
+        while rest:
+            entity, rest = rest
+            entities.append(entity)
         return entities[::-1]
 
-    def marginals(self, lattice: Sequence[Step]) -> tuple[list[np.ndarray], np.ndarray]:
-        """By forward-backward, each step's chances of (candidate, type), and the expected count of each transition."""
-        scored = list(self._scored(lattice))
-        ending = np.full((len(lattice) + 1, len(self.transitions)), -np.inf)
-        entering, starting = ending.copy(), ending.copy()
-        ending[0, 0] = starting[-1, 0] = 0
-        entering[0] = self.transitions[0]
-        for end, (starts, scores) in enumerate(scored, 1):
-            ending[end] = np.logaddexp.reduce(entering[starts] + scores)
-            entering[end] = np.logaddexp.reduce(ending[end, :, None] + self.transitions)
-
-        log_total, chances = entering[-1, 0], []
-        for end, (starts, scores) in reversed(list(enumerate(scored, 1))):
-            onward = scores + np.logaddexp.reduce(self.transitions + starting[end], axis=1)
-            np.logaddexp.at(starting, starts, onward)
-            chances.append(np.exp(entering[starts] + onward - log_total)[1:, 1:])
-        pairs = np.exp(ending[:, :, None] + self.transitions + starting[:, None, :] - log_total)
-        return chances[::-1], pairs.sum(axis=0)
-
-    def _scored(self, lattice: Iterable[Step]) -> Iterable[Step]:
-        """For each step, starts and scores by label: first of its token as outside, then of its candidates."""
-        for token, (starts, features) in enumerate(lattice):
-            scores = np.full((1 + len(starts), len(self.transitions)), -np.inf)
-            scores[0, 0] = 0
-            if starts:
-                scores[1:, 1:] = self.weights[features].sum(axis=1)
-            yield [token, *starts], scores
+    def token_scores(self, lattice: Lattice) -> np.ndarray:
+        """By (side, token, label), what a token adds to an entity. A token beyond the last is in none."""
+        by_type = self.tokens.summed(self.tokens.rows(lattice.type_features))
+        by_role = np.ascontiguousarray(by_type.transpose(1, 0, 2))
+        scores = np.zeros((3, len(lattice.is_break) + 1, len(self.transitions)), np.float32)
+        for (side, types), weights in zip(lattice.roles, by_role, strict=True):
+            scores[side, :-1] += weights.take(types, axis=0)
+        scores[INSIDE, np.append(lattice.is_break, True)] = _IMPOSSIBLE
+        return scores
+
+    def token_parts(self, token_scores: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """By (first token, tokens after it, label), the part of a segment's score that comes from `token_scores`."""
+        opening, inside, closing = token_scores
+        lasts = np.minimum(firsts[:, None] + np.arange(self.max_tokens), len(inside) - 1)
+        return opening[firsts, None] + inside.take(lasts, axis=0).cumsum(axis=1) + closing.take(lasts, axis=0)
+
+
+def marginals(scores: np.ndarray, transitions: np.ndarray, is_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By forward-backward, each segment's chance and each transition's expected count. All lines advance in step.
+
+    `scores` and the chances are indexed by (first token, tokens after it, label).
+    """
+    n_tokens, max_tokens, n_labels = scores.shape
+    tokens, extents, moves = np.arange(n_tokens), np.arange(max_tokens), np.pad(transitions, (0, 1))
+    line_starts = np.maximum.accumulate(np.where(np.roll(is_break, 1), tokens, 0))
+    columns = np.where(is_break, -1, tokens - line_starts)
+    steps = [np.flatnonzero(columns == column) for column in range(columns.max() + 1)]
+
+    # Sums over paths at the gap before each token, by the label before it or after it. The last label is the outside.
+    entering, leaving = np.zeros((2, n_tokens + max_tokens, n_labels + 1), scores.dtype)
+    ending, starting = np.zeros((2, *entering.shape), scores.dtype)
+    ending[:, :-1] = starting[:, :-1] = _IMPOSSIBLE
+    for at in steps:
+        firsts = np.maximum(at[:, None] - extents, 0)
+        ending[at + 1, :-1] = _log_sum(entering[firsts, :-1] + scores[firsts, extents])
+        ending[at + 1, -1] = entering[at, -1]
+        entering[at + 1] = _log_sum(ending[at + 1, :, None] + moves)
+    for at in reversed(steps):
+        starting[at, :-1] = _log_sum(scores[at] + leaving[at[:, None] + extents + 1, :-1])
+        starting[at, -1] = leaving[at + 1, -1]
+        leaving[at] = _log_sum(starting[at, :, None] + moves.T)
+
+    totals = leaving[line_starts, -1, None, None]
+    chances = np.exp(entering[tokens, None, :-1] + scores + leaving[tokens[:, None] + extents + 1, :-1] - totals)
+    return chances, np.exp(ending[tokens, :-1, None] + transitions + starting[tokens, None, :-1] - totals).sum(axis=0)
 
 
 def fit_semi_crf(
-    examples: Sequence[tuple[Sequence[Step], Sequence[Segment]]],
-    n_types: int,
-    n_features: int,
-    epochs: int = 3,
-    rate: float = 0.5,
+    examples: Sequence[tuple[Lattice, Sequence[Segment]]], n_labels: int, max_tokens: int, epochs: int = 2
 ) -> SemiCrf:
-    """Maximise the conditional likelihood of each lattice's entities, which must be candidates in it, by AdaGrad."""
-    model = SemiCrf(np.zeros((n_features, n_types), np.float32), np.zeros((n_types + 1, n_types + 1)))
-    weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.ones_like(model.transitions)
-    order = random.Random(0)
-    for _ in range(epochs):
-        for lattice, entities in order.sample(examples, len(examples)):
-            chances, by_transition = model.marginals(lattice)
-            for start, end, label in entities:
-                chances[end - 1][lattice[end - 1][0].index(start), label - 1] -= 1
-            labels = _label_sequence(entities, len(lattice))
-            np.subtract.at(by_transition, (labels[:-1], labels[1:]), 1)
-            transition_squares += by_transition**2
-            model.transitions[:] -= rate * by_transition / np.sqrt(transition_squares)
-
-            features = np.concatenate([rows for starts, rows in lattice if starts])
-            touched, places = np.unique(features, return_inverse=True)
-            uses = np.zeros((len(touched), len(features)))
-            np.add.at(uses, (places, np.arange(len(features))[:, None]), 1)
-            by_weight = uses @ np.concatenate(chances)
-            weight_squares[touched] += by_weight**2
-            model.weights[touched] -= rate * by_weight / np.sqrt(weight_squares[touched])
+    """Maximise the conditional likelihood of the entities by AdaGrad, with one step for each lattice."""
+    lattices = [lattice for lattice, _ in examples]
+    spans = [_all_spans(lattice.is_break, max_tokens) for lattice in lattices]
+
+    def span_features() -> Iterable[np.ndarray]:
+        return (lattice.span_features(*span) for lattice, span in zip(lattices, spans, strict=True))
+
+    model = SemiCrf(
+        Weights.uniform((lattice.type_features for lattice in lattices), (len(lattices[0].roles), n_labels), 0),
+        Weights.uniform(span_features(), (n_labels,), _FIRST_SPAN_WEIGHT),
+        np.zeros((n_labels, n_labels), np.float32),
+        max_tokens,
+    )
+    # A token inside a span never counts for it, or a long run of one sign would add up to an entity.
+    token_ceilings = np.array([[0 if side == INSIDE else np.inf] for side, _ in lattices[0].roles])
+    by_token = _AdaGrad(model.tokens.values, _TOKEN_RATE, token_ceilings)
+    by_span, by_transition = _AdaGrad(model.spans.values, _SPAN_RATE, 0), _AdaGrad(model.transitions, _SPAN_RATE, 0)
+    steps = list(zip(examples, spans, map(model.spans.rows, span_features()), strict=True))
+    shuffled = (step for epoch in range(epochs) for step in Random(epoch).sample(steps, len(steps)))
+    for number, ((lattice, entities), (firsts, lasts), span_rows) in enumerate(shuffled):
+        is_blind = number % _STEPS_PER_BLIND_ONE == 0
+        scores = model.token_parts(model.token_scores(lattice), np.arange(len(lattice.is_break)))
+        scores[firsts, lasts - firsts] += _BLIND_SPAN_SCORE if is_blind else model.spans.summed(span_rows)
+        errors, transition_errors = _errors(scores, model.transitions, lattice.is_break, entities)
+        errors = errors[firsts, lasts - firsts]
+        wrong = np.flatnonzero(np.abs(errors).sum(axis=1) > 1e-4)
+        by_type = _errors_by_type(lattice, firsts[wrong], lasts[wrong], errors[wrong])
+        by_token.step(model.tokens.rows(lattice.type_features), by_type)
+        by_transition.step(np.arange(n_labels)[:, None], transition_errors)
+        if not is_blind:
+            by_span.step(span_rows[wrong], errors[wrong])
     return model
 
 
-def _label_sequence(entities: Sequence[Segment], n_tokens: int) -> list[int]:
-    """The label of each segment, between the outside labels that come before and after the lattice."""
-    labels, at = [0], 0
-    for start, end, label in sorted(entities):
-        labels += [0] * (start - at) + [label]
-        at = end
-    return labels + [0] * (n_tokens - at + 1)
+class _AdaGrad:
+    """Changes an array of weights in place, and keeps them at or under a ceiling."""
+
+    def __init__(self, values: np.ndarray, rate: float, ceiling: np.ndarray | float) -> None:
+        self._values, self._squares, self._rate, self._ceiling = values, np.full_like(values, 4), rate, ceiling
+
+    def step(self, rows: np.ndarray, errors: np.ndarray) -> None:
+        """Each line of `rows` names the weights that share the corresponding error."""
+        touched, places = np.unique(rows, return_inverse=True)
+        # Clipping keeps the huge errors of the first steps from freezing the commonest features.
+        gradient = np.clip(_sums(places.ravel(), np.repeat(errors, rows.shape[1], axis=0), len(touched)), -4, 4)
+        self._squares[touched] += gradient**2
+        moved = self._values[touched] - self._rate * gradient / np.sqrt(self._squares[touched])
+        self._values[touched] = np.minimum(moved, self._ceiling)
+
+
+def _all_spans(is_break: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last token of every span within a line."""
+    ahead = np.minimum(np.arange(len(is_break))[:, None] + np.arange(max_tokens), len(is_break) - 1)
+    firsts, extents = np.nonzero(np.logical_and.accumulate(~is_break[ahead], axis=1))
+    return firsts.astype(np.int32), (firsts + extents).astype(np.int32)
+
+
+def _errors(
+    scores: np.ndarray, transitions: np.ndarray, is_break: np.ndarray, entities: Sequence[Segment]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The expected less the true count of each segment and of each transition: the gradient of the loss."""
+    for first, last, label in entities:
+        scores[first, last - first, label] -= _MARGIN
+    errors, transition_errors = marginals(scores, transitions, is_break)
+    label_ending_at = {entity.last: entity.label for entity in entities}
+    for first, last, label in entities:
+        errors[first, last - first, label] -= 1
+        if first - 1 in label_ending_at:
+            transition_errors[label_ending_at[first - 1], label] -= 1
+    return errors, transition_errors
+
+
+def _errors_by_type(lattice: Lattice, firsts: np.ndarray, lasts: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The errors of spans, passed on to the (type, role, label) of each token in and around them."""
+    opening, closing = (_sums(tokens, errors, len(lattice.is_break)) for tokens in (firsts, lasts))
+    sides = opening, (opening - closing).cumsum(axis=0) + closing, closing
+    return np.stack([_sums(types, sides[side], len(lattice.type_features)) for side, types in lattice.roles], axis=1)
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's rows of `values`."""
+    width = int(np.prod(values.shape[1:]))
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), n_groups * width).reshape(n_groups, *values.shape[1:])
+
+
+def _log_sum(logs: np.ndarray) -> np.ndarray:
+    """The logarithm of the sum, along the second axis, of the numbers with these logarithms."""
+    highest = logs.max(axis=1)
+    return highest + np.log(np.exp(logs - highest[:, None]).sum(axis=1))
