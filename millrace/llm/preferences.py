@@ -3,13 +3,13 @@
 The prompt is the longest run of turns with which both conversations start. It is rendered once. What follows on each
 side is that side's completion, and its mask covers only what the assistant says, with the mark that ends its turn.
 
-Turn numbers only order each side; two turns in the same position are common if role and text are equal. A pair is
-gathered into one row by a single shuffle. A row holds a bounded number of turns: a longer pair is ranked by a
-distributed sort and goes on in further rows, numbered by `piece`, whose texts join up to the whole.
+Turn numbers only order each side; two turns in the same position are common if role and text are equal. A pair is one
+training example, so it is gathered into one row, by a single shuffle, however many turns it has. It must fit in a
+task's memory. For pairs that may not, `turns_per_row` ranks the turns by a distributed sort and gives bounded pieces.
 
-A null text is empty, a null role is `unknown`, and a null turn number is -1. Repeated rows count once, and
-different turns under one number go by role and text. Rows without a pair id form one pair. A side that is missing,
-or that ends at the fork, has an empty completion.
+A null text is empty, a null role is `unknown`, and a null turn number is -1. Repeated rows count once, and different
+turns under one number go by role and text. A turn without a pair id is a pair by itself. A side that is missing, or
+that ends at the fork, has an empty completion. Empty tables give no rows. No other column is read or can clash.
 """
 
 from __future__ import annotations
@@ -76,22 +76,26 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int | None = None
 ) -> DataFrame:
     """Pair up two tables of (`pair_id`, `turn`, `role`, `text`).
 
-    One row per `pair_id` and `piece`, with the texts `prompt`, `chosen` and `rejected`, their numbers of turns, and
-    `chosen_mask` and `rejected_mask`. A pair is `trainable` if both completions hold a turn of the trained role.
+    One row per `pair_id`, with the texts `prompt`, `chosen` and `rejected`, their numbers of turns, and `chosen_mask`
+    and `rejected_mask`. A row is `trainable` if both completions hold a turn of the trained role.
+
+    With `turns_per_row`, a longer pair comes in several rows, numbered by `piece`, whose texts join up to the whole.
+    Such rows are never `trainable`.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    longer_side = F.greatest(*(F.count_if(F.col("side") == side) for side in _SIDES))
-    sizes = turns.groupBy("pair").agg(longer_side.alias("n_turns"))
-    long_pairs = staged(sizes.where(F.col("n_turns") > turns_per_row).select("pair"))
-    short_turns = attach(turns, long_pairs, "pair", how="left_anti")
-    pieces = _gathered(short_turns.withColumn("offset", F.lit(0).cast("long")), template.trained_role)
-    if not long_pairs.isEmpty():
-        long_turns = restrict(turns, long_pairs, "pair")
-        pieces = pieces.unionByName(_gathered_in_pieces(long_turns, template.trained_role, turns_per_row))
+    if turns_per_row is None:
+        pieces = _gathered_whole(turns, template.trained_role)
+    else:
+        longer_side = F.greatest(*(F.count_if(F.col("side") == side) for side in _SIDES))
+        sizes = turns.groupBy("pair").agg(longer_side.alias("n_turns"))
+        long_pairs = staged(sizes.where(F.col("n_turns") > turns_per_row).select("pair"))
+        pieces = _gathered_whole(attach(turns, long_pairs, "pair", how="left_anti"), template.trained_role).unionByName(
+            _gathered_in_pieces(restrict(turns, long_pairs, "pair"), template.trained_role, turns_per_row)
+        )
 
     def is_common(_: Column, at: Column) -> Column:
         return F.col("fork").isNull() | (F.col("offset") + at < F.col("fork"))
@@ -99,8 +103,8 @@ def format_preferences(
     answered = [F.col(f"last_{side}_answer") >= F.col("fork") for side in _SIDES]
     parts = pieces.select(
         "pair.pair_id",
-        F.call_function("div", F.col("offset"), F.lit(turns_per_row)).alias("piece"),
-        F.coalesce(answered[0] & answered[1], F.lit(False)).alias("trainable"),
+        "piece",
+        F.coalesce(F.col("is_whole") & answered[0] & answered[1], F.lit(False)).alias("trainable"),
         F.filter("chosen", is_common).alias("prompt"),
         *(F.filter(side, lambda turn, at: ~is_common(turn, at)).alias(side) for side in _SIDES),
     )
@@ -146,9 +150,10 @@ def _masked_tokens(texts: pa.Array, masks: pa.Array, vocabulary: Vocabulary) ->
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    """Clean turns. The id is wrapped in a struct, which is equal to another even where the id is null."""
+    """Clean turns. Their `pair` is a struct, which is equal to another even where fields are null."""
+    stand_in = F.when(F.isnull("pair_id"), F.xxhash64(F.col("turn").cast("long"), "role", "text"))
     return conversations.select(
-        F.struct("pair_id").alias("pair"),
+        F.struct("pair_id", stand_in.alias("stand_in")).alias("pair"),
         F.lit(side).alias("side"),
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.make_valid_utf8("role"), F.lit("unknown")).alias("role"),
@@ -182,6 +187,11 @@ def _gathered(turns: DataFrame, trained_role: str) -> DataFrame:
     )
 
 
+def _gathered_whole(turns: DataFrame, trained_role: str) -> DataFrame:
+    whole = _gathered(turns.withColumn("offset", F.lit(0).cast("long")), trained_role)
+    return whole.withColumns({"piece": F.col("offset"), "is_whole": F.lit(True)})
+
+
 def _gathered_in_pieces(turns: DataFrame, trained_role: str, turns_per_row: int) -> DataFrame:
     """`_gathered` for pairs of any size. Every piece gets the fork and the last answers of its whole pair."""
     counted = turns.distinct().withColumn("one", F.lit(1))
@@ -189,5 +199,10 @@ def _gathered_in_pieces(turns: DataFrame, trained_role: str, turns_per_row: int)
     offset = F.col("position") - F.col("position") % turns_per_row
     pieces = staged(_gathered(ranked.withColumn("offset", offset.cast("long")), trained_role))
     answers = [f"last_{side}_answer" for side in _SIDES]
-    overall = pieces.groupBy("pair").agg(F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in answers))
-    return attach(pieces.drop("fork", *answers), overall, "pair")
+    overall = pieces.groupBy("pair").agg(
+        F.min("fork").alias("fork"),
+        *(F.max(name).alias(name) for name in answers),
+        (F.count("*") == 1).alias("is_whole"),
+    )
+    numbered = pieces.drop("fork", *answers).withColumn("piece", F.expr(f"offset div {turns_per_row}"))
+    return attach(numbered, overall, "pair")

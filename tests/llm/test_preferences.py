@@ -6,11 +6,13 @@ from itertools import takewhile
 from random import Random
 
 import pyarrow as pa
+import pytest
 
+from millrace.llm import jobs
 from millrace.llm.bpe import load_vocabulary
 from millrace.llm.preferences import ChatTemplate, format_preferences, with_tokens
 from tests.llm.support import table, with_clashes
-from tests.support import by_key
+from tests.support import by_key, physical_plan, rows_of
 
 TURNS = "pair_id long, turn long, role string, text string"
 SHORT = ChatTemplate(before_role="[", after_role="]", end_of_turn=";", after_turn=" ")
@@ -31,7 +33,7 @@ def test_hand_worked_pair_with_tokens(spark):
     end = [("user", "Sure?<|im_end|>"), ("assistant", "Yes")]
     vocabulary = load_vocabulary()
     sides = (turns(spark, [[*start, ("assistant", answer), *end]]) for answer in ("4 😀", "5"))
-    (row,) = with_tokens(format_preferences(*sides), vocabulary).toArrow().to_pylist()
+    (row,) = jobs.preference_examples(*sides).toArrow().to_pylist()
 
     assert row["prompt"] == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in start)
     assert masked(row, "chosen") == ["4 😀<|im_end|>", "Yes<|im_end|>"]
@@ -44,7 +46,8 @@ def test_hand_worked_pair_with_tokens(spark):
         assert texts == [row["prompt"], row[side], "".join(masked(row, side))]
 
 
-def test_pieces_join_up_to_the_brute_force_result(spark):
+@pytest.mark.parametrize("turns_per_row", [None, 4])
+def test_rows_join_up_to_the_brute_force_result(spark, turns_per_row):
     random = Random(0)
 
     def chat(most: int) -> list[tuple]:
@@ -55,9 +58,10 @@ def test_pieces_join_up_to_the_brute_force_result(spark):
 
     starts = [chat(12) for _ in range(150)]
     sides = {side: [start + chat(7) for start in starts] for side in ("chosen", "rejected")}
-    pairs = format_preferences(*(turns(spark, side) for side in sides.values()), SHORT, turns_per_row=4)
+    pairs = format_preferences(*(turns(spark, side) for side in sides.values()), SHORT, turns_per_row)
     rows = pairs.orderBy("piece").toArrow().to_pylist()
-    assert all(row["n_prompt_turns"] + row["n_chosen_turns"] <= 4 for row in rows)
+    for row in rows:
+        assert row["n_prompt_turns"] + row["n_chosen_turns"] <= 4 if turns_per_row else row["piece"] == 0
     for pair, both in enumerate(zip(*sides.values(), strict=True)):
         common = len(list(takewhile(lambda two: two[0] == two[1], zip(*both, strict=False))))
         own = [row for row in rows if row["pair_id"] == pair]
@@ -65,7 +69,7 @@ def test_pieces_join_up_to_the_brute_force_result(spark):
         assert "".join(row["prompt"] for row in own) == rendered(both[0][:common])
         assert ["".join(row[side] for row in own) for side in sides] == [rendered(whole[common:]) for whole in both]
         assert [[text for row in own for text in masked(row, side)] for side in sides] == answers
-        assert all(row["trainable"] == all(answers) for row in own)
+        assert all(row["trainable"] == (all(answers) and len(own) == 1) for row in own)
 
 
 def test_sides_may_number_their_turns_differently(spark):
@@ -78,16 +82,35 @@ def test_sides_may_number_their_turns_differently(spark):
     }
 
 
-def test_many_turns_without_id_or_number_are_spread_over_bounded_rows(spark):
+def test_a_pair_of_any_length_is_one_row_after_one_shuffle(spark):
+    # A made-up chat of 1,026 turns.
+    start = [("user", "a"), ("assistant", "b")] * 512 + [("user", "c")]
+    pairs = format_preferences(*(turns(spark, [[*start, ("assistant", answer)]]) for answer in "yn"), SHORT)
+    assert physical_plan(pairs).count("Exchange") == 1
+    assert rows_of(pairs, "prompt", "chosen", "rejected", "trainable") == [
+        ("[user]a; [assistant]b; " * 512 + "[user]c; ", "[assistant]y; ", "[assistant]n; ", True)
+    ]
+
+
+def test_turns_without_an_id_do_not_pile_up_in_one_row(spark):
+    sides = (table(spark, [(None, 0, "assistant", text) for text in said], TURNS) for said in ("aab", "bc"))
+    assert sorted(rows_of(format_preferences(*sides, SHORT), "prompt", "chosen", "rejected", "trainable")) == [
+        ("", "", "[assistant]c; ", False),
+        ("", "[assistant]a; ", "", False),
+        ("[assistant]b; ", "", "", False),
+    ]
+
+
+def test_many_turns_without_a_number_are_spread_over_bounded_rows(spark):
     numbers = [f"{at:04}" for at in range(3_000)]
     texts = {"chosen": numbers, "rejected": numbers[:777] + numbers[778:2_000]}
-    sides = (table(spark, [(None, None, "assistant", text) for text in said * 2], TURNS) for said in texts.values())
+    sides = (table(spark, [(7, None, "assistant", text) for text in said * 2], TURNS) for said in texts.values())
     rows = format_preferences(*sides, SHORT, turns_per_row=100).orderBy("piece").toArrow().to_pylist()
     assert [row["n_prompt_turns"] + row["n_chosen_turns"] for row in rows] == [100] * 30
     assert "".join(row["prompt"] for row in rows) == "".join(f"[assistant]{at:04}; " for at in range(777))
     for side, said in texts.items():
         assert [text for row in rows for text in masked(row, side)] == [f"{text};" for text in said[777:]]
-    assert all(row["trainable"] for row in rows)
+    assert not any(row["trainable"] for row in rows)
 
 
 def test_odd_rows(spark):
