@@ -1,15 +1,16 @@
 """Homomorphic fingerprints of a document's paragraphs, in Spark's own functions.
 
-Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these vectors, lane by lane, modulo a power
-of two (Bellare and Micciancio, 1997). So it depends on which paragraphs a text has and how often, but not on their
-order, and it can be updated for inserted or deleted paragraphs without reading the rest of the text.
+Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these vectors, lane by lane, modulo 2^32
+(Bellare and Micciancio, 1997). So it depends on which paragraphs a text has and how often, but not on their order,
+and it can be updated for inserted or deleted paragraphs without reading the rest of the text.
 
-There are two kinds of lanes. Uniform lanes, modulo 2^32, make different multisets differ. Sign lanes add 1 or -1
-modulo 2^16; they are a random projection of the paragraph counts, so their cosine estimates that of the counts.
+There are two kinds of lanes. Uniform lanes make different multisets differ. Sign lanes add 1 or -1; they are a random
+projection of the paragraph counts, so their cosine estimates that of the counts. No text is long enough to wrap them.
 The hash guards against accident, not against someone who sets out to make two texts collide.
 
 A paragraph is a line that holds more than white space, taken as it is. A null or blank text has none, and its
-fingerprint is all zeros. Everything here is an expression on one row, so nothing is shuffled.
+fingerprint is all zeros. Everything here is an expression on one row: nothing is shuffled, repeated rows get the same
+result, an empty table gives no rows and no column can clash. A text of any length takes linear time and memory.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm.text import WORD, text_of
 
-_UNIFORM_BITS, _SIGN_BITS = 32, 16
+_LANE_BITS = 32
+_MODULUS = 1 << _LANE_BITS
 
 
 @dataclass(frozen=True)
@@ -69,22 +71,19 @@ class MultisetHash:
 
     def as_hex(self, fingerprint: Column | str) -> Column:
         """A fingerprint as lower-case hexadecimal digits, each lane at its full width."""
-        lanes = F.transform(fingerprint, lambda value, lane: F.substr(F.hex(value + self._modulus(lane)), F.lit(2)))
+        lanes = F.transform(fingerprint, lambda value: F.substr(F.hex(value + _MODULUS), F.lit(2)))
         return F.lower(F.array_join(lanes, ""))
 
     def _entry(self, digest: Column, lane: Column) -> Column:
         drawn = F.xxhash64(lane, digest)
-        return F.when(lane < self.uniform_lanes, F.shiftrightunsigned(drawn, 64 - _UNIFORM_BITS)).otherwise(
+        return F.when(lane < self.uniform_lanes, F.shiftrightunsigned(drawn, 64 - _LANE_BITS)).otherwise(
             F.shiftright(drawn, 63).bitwiseOR(1)
         )
 
-    def _modulus(self, lane: Column) -> Column:
-        return F.when(lane < self.uniform_lanes, 1 << _UNIFORM_BITS).otherwise(1 << _SIGN_BITS)
-
     def _reduced(self, sums: Column) -> Column:
-        return F.transform(sums, lambda total, lane: F.pmod(total, self._modulus(lane)))
+        return F.transform(sums, lambda total: F.pmod(total, F.lit(_MODULUS)))
 
     def _signs(self, fingerprint: Column) -> Column:
         """The sign lanes as the positive or negative sums that they stand for."""
         lanes = F.slice(fingerprint, self.uniform_lanes + 1, self.sign_lanes)
-        return F.transform(lanes, lambda value: F.shiftright(F.shiftleft(value, 64 - _SIGN_BITS), 64 - _SIGN_BITS))
+        return F.transform(lanes, lambda value: F.shiftright(F.shiftleft(value, 64 - _LANE_BITS), 64 - _LANE_BITS))

@@ -2,19 +2,56 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from hashlib import sha256
 from itertools import product
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from millrace.llm import jobs
+from millrace.llm.likeness_calibration import likeness_after_edits
 from millrace.llm.multiset_hash import MultisetHash
-from tests.llm.support import ODD_TEXTS, assert_runs_no_python, documents, table
-from tests.support import by_key, rows_of
+from tests.llm.support import ODD_TEXTS, assert_runs_no_python, documents, prose, table, with_clashes
+from tests.support import by_key, physical_plan, rows_of
 
 HASH = MultisetHash()
 
 
+def plain_lanes(text: str | None) -> list[int]:
+    lanes = [0] * 160
+    for line in (text or "").encode().replace(b"\r\n", b"\n").split(b"\n"):
+        for lane in range(160 if line.strip() else 0):
+            drawn = xxh64_intdigest(sha256(line).digest(), xxh64_intdigest(lane.to_bytes(4, "little"), 42))
+            lanes[lane] += drawn >> 32 if lane < 32 else -1 if drawn >> 63 else 1
+    return [total % 2**32 for total in lanes]
+
+
+def plain_edits(texts: dict) -> dict:
+    """By id, each text, its edited version and the next document's text."""
+    ids, edits = sorted(texts), {}
+    for at, doc_id in enumerate(ids):
+        own, following = texts[doc_id] or "", texts[ids[at - 1]] or ""
+        edits[doc_id] = own, own[: len(own) - len(own) // 2] + following[: len(own) // 2], following
+    return edits
+
+
+def plain_likeness(one: str, other: str) -> float:
+    left, right = ([(lane + 2**31) % 2**32 - 2**31 for lane in plain_lanes(text)[32:]] for text in (one, other))
+    if left == right or not any(left) or not any(right):
+        return float(left == right)
+    return max(0, sum(a * b for a, b in zip(left, right, strict=True)) / math.hypot(*left) / math.hypot(*right))
+
+
+def test_lanes_equal_plain_sums_for_odd_and_repeated_rows(spark):
+    texts = [*ODD_TEXTS, prose(1), prose(1)]
+    rows = with_clashes(documents(spark, texts, ids=[None] + [1] * 10), "lane", "total", "x")
+    assert rows_of(rows.select(HASH.of_text("text"))) == [(plain_lanes(text),) for text in texts]
+
+
 def test_equal_exactly_for_equal_multisets(spark):
     texts = ["\n".join(lines) for n in range(5) for lines in product(["a", "b", "a b", " "], repeat=n)]
     printed = documents(spark, texts).select("text", HASH.as_hex(HASH.of_text("text")))
@@ -22,7 +59,7 @@ def test_equal_exactly_for_equal_multisets(spark):
     for text, fingerprint in rows_of(printed):
         by_fingerprint[fingerprint].add(tuple(sorted(filter(str.strip, text.split("\n")))))
     assert len(by_fingerprint) == 35
-    assert all(len(multisets) == 1 and len(value) == 32 * 8 + 128 * 4 for value, multisets in by_fingerprint.items())
+    assert all(len(multisets) == 1 and len(value) == (32 + 128) * 8 for value, multisets in by_fingerprint.items())
     assert_runs_no_python(printed)
 
 
@@ -48,3 +85,38 @@ def test_only_texts_without_paragraphs_give_zero(spark):
     rows = documents(spark, [*ODD_TEXTS, "same\n" * 65_536]).withColumn("zero", F.array_max(HASH.of_text("text")) == 0)
     assert [doc_id for doc_id, zero in sorted(rows_of(rows, "doc_id", "zero")) if zero] == [0, 1, 2]
     assert documents(spark, []).select(HASH.of_text("text")).collect() == []
+
+
+def test_likeness_does_not_wrap_on_very_long_texts(spark):
+    pair = table(spark, [("same\n" * 32_767, "same\n" * 32_769)], "one string, other string")
+    narrow = MultisetHash(uniform_lanes=1, sign_lanes=4)
+    assert rows_of(pair.select(narrow.likeness(narrow.of_text("one"), narrow.of_text("other")))) == [(1.0,)]
+
+
+def test_an_edited_text_is_nearer_than_the_next_document(spark, sample):
+    result = jobs.edited_fingerprints(spark, sample)
+    edits = plain_edits(by_key(jobs.read_corpus_table(spark, sample, "documents"), "doc_id", "text"))
+    assert_runs_no_python(result)
+    assert physical_plan(result).count("Exchange") == 1
+    assert by_key(result, "doc_id", "n_chars", "edited_sha256") == {
+        doc_id: (len(own), sha256(edited.encode()).hexdigest()) for doc_id, (own, edited, _) in edits.items()
+    }
+    near_edited, near_next = map(mean, zip(*rows_of(result, "near_edited", "near_next"), strict=True))
+    assert near_edited > 0.3 > 0.1 > near_next
+
+
+@pytest.mark.parametrize(
+    "texts", [{}, {5: "alone"}, {-(2**63): "😀😀😀😀😀", 0: None, 2**62 + 1: "", 2**62: "é", 7: "a\nb\n" * 9}]
+)
+def test_all_columns_for_odd_tables(spark, texts):
+    rows = with_clashes(documents(spark, list(texts.values()), list(texts)), "key", "own", "range")
+    found = {doc_id: tuple(rest) for doc_id, *rest in rows_of(likeness_after_edits(rows))}
+    assert found == {
+        doc_id: (
+            len(own),
+            sha256(edited.encode()).hexdigest(),
+            *("".join(f"{lane:08x}" for lane in plain_lanes(text)) for text in (own, edited)),
+            *(pytest.approx(plain_likeness(own, text)) for text in (edited, following)),
+        )
+        for doc_id, (own, edited, following) in plain_edits(texts).items()
+    }
