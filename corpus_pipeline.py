@@ -4,8 +4,9 @@ Each stage takes all that the one before it kept. Cheap filters come first, so t
 duplicates go before redaction, so that they are compared as they were written. All stages but the last return the
 columns that they were given.
 
-Null, blank and very short texts end in the first stage, repeated rows become one in the third, and an empty table
-stays empty.
+Null, blank and very short texts end in the first stage, and repeated rows become one in the third. A very long text is
+judged and redacted whole, and then fills several sequences. Null and repeated ids are allowed. Further columns pass
+through the first four stages whatever they are called. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -33,13 +34,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring `n_chars` up to date."""
-    return pii.redact(docs, pii.fit_on_corpus(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders, and bring `n_chars` up to date where there is such a column."""
+    redacted = pii.redact(docs, pii.fit_on_corpus(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a training sequence."""
-    return jobs.pack_documents(docs)
+    """Encode the documents and pack them into padded sequences of `input_ids`, with the `starts` of their `doc_ids`."""
+    return jobs.training_sequences(docs)
 
 
 STAGES = [
@@ -54,8 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` of a corpus folder, storing each result as Parquet for the next.
 
-    With an `output` folder, each stage's result is published there under the stage's name. The packing refers to the
-    texts of `pii`.
+    With an `output` folder, each stage's result is published there under the stage's name.
     """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -10,8 +10,10 @@ from millrace.llm import (
     infilling,
     lexical_search,
     licences,
+    likeness_calibration,
     packing,
     pii,
+    preferences,
     quality_classifier,
     quality_rules,
     simhash,
@@ -31,6 +33,8 @@ SITE_RULES = (
 )
 _SITE_PRIORITY = 1
 
+END_OF_TEXT = "<|endoftext|>"
+
 
 def read_corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -54,6 +58,19 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
     return packing.pack(documents.select("doc_id", n_tokens.alias("n_tokens")))
 
 
+def training_sequences(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Encode the documents, end each with the mark `END_OF_TEXT`, and fill sequences. The mark also pads them."""
+    vocabulary = bpe.load_vocabulary(tokenizer)
+    end = vocabulary.special_ids[END_OF_TEXT]
+    tokens = documents.select("doc_id", F.array_append(bpe.encode("text", vocabulary), end).alias("ids"))
+    return packing.fill_sequences(tokens, padding_id=end)
+
+
+def preference_examples(chosen: DataFrame, rejected: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Each pair of conversations as a prompt and two completions, with token ids and loss masks."""
+    return preferences.with_tokens(preferences.format_preferences(chosen, rejected), bpe.load_vocabulary(tokenizer))
+
+
 def document_grades(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's expected grade, its chance of being clean, and whether that selects it."""
     graded = quality_classifier.grade_documents(_texts(spark, corpus), fit_grader(spark, corpus))
@@ -102,6 +119,11 @@ def personal_data_report(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def edited_fingerprints(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to that of a half-replaced version and of an unrelated document."""
+    return likeness_calibration.likeness_after_edits(_texts(spark, corpus))
+
+
 def packed_sequences(spark: SparkSession, corpus: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
     return pack_documents(_texts(spark, corpus), tokenizer)

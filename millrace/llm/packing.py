@@ -8,7 +8,9 @@ The pieces are dealt by hash into shards of bounded size, which are packed indep
 mix of lengths and wastes about one sequence at its end. Only ids and lengths are shuffled to plan the packing.
 
 A null or negative length counts as 0; such a document still gets one empty piece. Ties go by id, so the result does
-not depend on partitioning. Repeated rows are packed once each.
+not depend on partitioning. Ids may be of any plain type, and null or repeated: each row is packed once. A very long
+document is many pieces, which spread over the shards. An empty table gives no rows. Other columns are not read, so
+none can clash.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.operators.joins import attach
 from millrace.sources.scratch import staged
@@ -28,24 +31,25 @@ from millrace.sources.scratch import staged
 # which grows with the square of the length.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1024, 2048, 4096, 8192)}
 
-_DOCUMENT = ("doc_id", "total")
-_PLACEMENTS = (
-    "doc_id bigint, piece bigint, first_token bigint, n_tokens bigint, "
-    "sequence_id bigint, position bigint, sequence_tokens bigint, capacity bigint"
-)
+_PLACEMENT = ("piece", "first_token", "n_tokens", "sequence_id", "position", "sequence_tokens", "capacity")
 
 
-def pack(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces_per_shard: int = 10_000) -> DataFrame:
-    """Place every token of every (`doc_id`, `n_tokens`) once. `costs` maps each permitted length to its cost.
+def pack(
+    lengths: DataFrame,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pieces_per_shard: int = 10_000,
+    key: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Place all `n_tokens` of each document once. `costs` maps each permitted length to its cost.
 
-    One row per piece: `n_tokens` tokens of the document from `first_token` on go to `position` in the sequence
-    `sequence_id`, which holds `sequence_tokens` in all and has the length `capacity`.
+    One row per piece, with the document's `key`: `n_tokens` tokens of the document from `first_token` on go to
+    `position` in the sequence `sequence_id`, which holds `sequence_tokens` in all and has the length `capacity`.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
     longest = max(costs)
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    documents = staged(lengths.select(F.col("doc_id").cast("long"), total.alias("total")).groupBy(*_DOCUMENT).count())
+    documents = staged(lengths.select(*key, total.alias("total")).groupBy(*key, "total").count())
     last_piece = F.expr(f"greatest(total - 1, 0) div {longest}")
     n_shards = (documents.agg(F.sum((last_piece + 1) * F.col("count"))).first()[0] or 0) // pieces_per_shard + 1
 
@@ -57,15 +61,15 @@ def pack(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
     )
     pieces = numbered.select(
-        F.pmod(F.xxhash64(*_DOCUMENT, "repeat", "piece"), F.lit(n_shards)).alias("shard"),
-        "doc_id",
+        F.pmod(F.xxhash64(*key, "total", "repeat", "piece"), F.lit(n_shards)).alias("shard"),
+        *key,
         "piece",
         first_token.alias("first_token"),
         F.least(F.col("total") - first_token, F.lit(longest)).alias("n_tokens"),
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in (*key, "piece"))])
         sequences, positions, filled = best_fit(shard["n_tokens"].to_pylist(), costs)
         placement = {
             "sequence_id": shard["shard"].to_numpy() << 32 | np.array(sequences),
@@ -75,28 +79,39 @@ def pack(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces
         }
         return pa.table({name: shard[name] for name in shard.column_names[1:]} | placement)
 
-    return pieces.groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)
+    schema = StructType([*documents.select(*key).schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
+    return pieces.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
-def fill_sequences(placements: DataFrame, tokens: DataFrame, padding_id: int) -> DataFrame:
-    """Carry out a packing, given each document's token `ids` under its `doc_id`, which must be unique.
+def fill_sequences(
+    tokens: DataFrame, padding_id: int, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces_per_shard: int = 10_000
+) -> DataFrame:
+    """Pack the token `ids` of each `doc_id`, and carry the packing out. The tokens are computed once.
 
-    One row per `sequence_id`, with `input_ids` padded to its capacity, and the `doc_ids` and `starts` of its pieces,
-    from which attention can be kept within each document.
+    One row per `sequence_id`, with `input_ids`: its `n_tokens` tokens, padded to its length. For each piece in it,
+    `doc_ids`, `starts` and `first_tokens` say whose it is, where it starts in the sequence, and where in its document.
     """
+    # Rows with one id are told apart by their tokens. Of true copies, any one can supply them all.
+    key, row = ("doc_id", "digest"), F.monotonically_increasing_id().alias("row")
+    measures = F.array_size("ids").alias("n_tokens"), F.xxhash64("ids").alias("digest")
+    stored = staged(tokens.select("doc_id", "ids", row, *measures))
+    suppliers = stored.groupBy(F.struct(*key).alias("key")).agg(F.min("row").alias("row"))
+    placements = attach(pack(stored, costs, pieces_per_shard, key), suppliers, key=F.struct(*key))
+
     ids = F.slice(F.coalesce("ids", F.array()), F.col("first_token").cast("int") + 1, F.col("n_tokens").cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", ids.alias("ids"))))
-    content = F.flatten("pieces.ids")
-    padding = F.array_repeat(F.lit(padding_id), (F.col("capacity") - F.size(content)).cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "first_token", ids.alias("ids"))))
+    padding = F.array_repeat(F.lit(padding_id), (F.col("capacity") - F.col("sequence_tokens")).cast("int"))
     return (
-        attach(placements, tokens.select("doc_id", "ids"), "doc_id")
-        .groupBy("sequence_id", "capacity")
+        attach(placements, stored.select("row", "ids"), "row")
+        .groupBy("sequence_id", "sequence_tokens", "capacity")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.concat(content, padding).alias("input_ids"),
+            F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+            F.col("sequence_tokens").alias("n_tokens"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.position").alias("starts"),
+            F.col("pieces.first_token").alias("first_tokens"),
         )
     )
 

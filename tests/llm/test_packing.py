@@ -34,13 +34,41 @@ def test_hand_worked_opening_and_downsizing(spark):
 
 def test_sequences_are_filled_as_planned(spark):
     tokens = table(spark, [(1, [1, 2, 3, 4, 5]), (2, [6, 7]), (3, None)], "doc_id long, ids array<int>")
-    placements = pack(tokens.selectExpr("doc_id", "array_size(ids) AS n_tokens"), {4: 1})
-    assert sorted(rows_of(fill_sequences(placements, tokens, padding_id=0))) == [
-        (0, [1, 2, 3, 4], [1, 3], [0, 4]),
-        (1, [6, 7, 5, 0], [2, 1], [0, 2]),
+    assert sorted(rows_of(fill_sequences(tokens, padding_id=0, costs={4: 1}))) == [
+        (0, [1, 2, 3, 4], 4, [1, 3], [0, 4], [0, 0]),
+        (1, [6, 7, 5, 0], 3, [2, 1], [0, 2], [0, 4]),
     ]
 
 
+def test_rows_with_repeated_null_or_text_ids_each_bring_their_own_tokens(spark):
+    rows = [("a", [1, 2]), ("a", [3, 4]), ("a", [1, 2]), (None, [5, 6]), (None, [7, 8])]
+    tokens = with_clashes(table(spark, rows, "doc_id string, ids array<int>"), "row", "digest", "n_tokens")
+    filled = rows_of(fill_sequences(tokens, padding_id=0, costs={3: 1}), "input_ids", "doc_ids")
+    assert sorted(filled) == sorted(([*ids, 0], [doc_id]) for doc_id, ids in rows)
+
+
+def test_placements_equal_trying_every_sequence(spark):
+    random = Random(1)
+    lengths = [(doc_id, random.randint(1, 50)) for doc_id in range(300)]
+    pieces = [(min(20, total - first), doc_id, first) for doc_id, total in lengths for first in range(0, total, 20)]
+    opened, contents = [], []
+    for size, doc_id, first in sorted(pieces, key=lambda piece: -piece[0]):
+        rooms = [(length - sum(held[0] for held in contents[at]), at) for at, length in enumerate(opened)]
+        _, sequence = min((room for room in rooms if room[0] >= size), default=(0, len(opened)))
+        if sequence == len(opened):
+            opened.append(min((cost / length, length) for length, cost in COSTS.items() if length >= size)[1])
+            contents.append([])
+        contents[sequence].append((size, doc_id, first))
+
+    expected = []
+    for sequence, held in enumerate(contents):
+        sizes = [size for size, *_ in held]
+        capacity = min((length for length in COSTS if length >= sum(sizes)), key=COSTS.get)
+        for at, (size, doc_id, first) in enumerate(held):
+            expected.append((doc_id, first // 20, first, size, sequence, sum(sizes[:at]), sum(sizes), capacity))
+    assert sorted(rows_of(pack(table(spark, lengths, LENGTHS), COSTS))) == sorted(expected)
+
+
 def test_many_shards_place_every_token_once_with_little_padding(spark):
     random = Random(0)
     lengths = {doc_id: int(random.lognormvariate(6.3, 1.2)) + 1 for doc_id in range(6000)}

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from millrace.llm.bpe import load_vocabulary
+from millrace.llm.jobs import END_OF_TEXT
+from millrace.llm.packing import SEQUENCE_COSTS
 from millrace.sources.scratch import staged
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import by_key, rows_of
@@ -19,6 +27,19 @@ def write_corpus(spark, folder, texts: list, ids: list, labels: list) -> str:
     return str(folder)
 
 
+def decoded(sequences: DataFrame) -> dict[int, str]:
+    """Each document's text, put together from its pieces in the sequences."""
+    vocabulary, pieces, ids = load_vocabulary(), [], defaultdict(list)
+    for _, input_ids, n_tokens, doc_ids, starts, first_tokens in rows_of(sequences):
+        assert len(input_ids) in SEQUENCE_COSTS and set(input_ids[n_tokens:]) <= {vocabulary.special_ids[END_OF_TEXT]}
+        slices = (input_ids[start:end] for start, end in pairwise([*starts, n_tokens]))
+        pieces += zip(doc_ids, first_tokens, slices, strict=True)
+    for doc_id, first_token, piece in sorted(pieces):
+        assert first_token == len(ids[doc_id])
+        ids[doc_id] += piece
+    return dict(zip(ids, vocabulary.decode(pa.array(ids.values())).to_pylist(), strict=True))
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [prose(at) for at in range(100)]
     rude = [prose(at) + " You nitwit, you dolt." for at in range(100, 140)]
@@ -39,7 +60,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     redacted = private.replace("kim@example.org", "<EMAIL>")
     expected = {at: (text, len(text)) for at, text in (*enumerate(clean), (160, redacted))}
     assert by_key(docs, "doc_id", "text", "n_chars") == expected
-    assert by_key(corpus_pipeline.run(spark, corpus), "doc_id", "piece") == dict.fromkeys(kept, 0)
+    sequences = corpus_pipeline.run(spark, corpus)
+    assert decoded(sequences) == {at: text + END_OF_TEXT for at, (text, _) in expected.items()}
+
+
+def test_sequences_spell_every_text_however_odd_or_long(spark):
+    sequences = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_TEXTS), "")
+    assert decoded(sequences) == {at: (text or "") + END_OF_TEXT for at, text in enumerate(ODD_TEXTS)}
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
