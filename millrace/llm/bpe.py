@@ -2,10 +2,13 @@
 
 The distinct words of a batch of texts lie in one flat array of symbols. A round finds each word's lowest-ranked
 pair, by binary search over the sorted pair keys, and merges it in all words at once. Nothing is shuffled, and a
-task holds only the vocabulary and a few megabytes of text.
+task holds only the vocabulary and a few megabytes of text, or one longer text.
 
 A null text is empty and has no tokens. The spelling of a special token inside a text is that token. What is a letter
-or a number follows Arrow's Unicode tables, which a test holds against the tokenizers library's.
+or a number follows Arrow's Unicode tables, which a test holds against the tokenizers library's. Of equally ranked pairs
+the leftmost merges first. A very long text takes linear time, but a very long word is read again in each round: one of
+200,000 letters takes seconds. All functions work on one column, so repeated rows get the same result, an empty table
+gives no rows, and no other column can clash.
 """
 
 from __future__ import annotations

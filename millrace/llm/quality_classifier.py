@@ -8,7 +8,8 @@ The model is fitted on a bounded sample of the rated documents. Scoring reads ev
 
 A null text is empty; a text without tokens is scored by the thresholds alone and never selected. Ratings without a
 grade or a document are ignored, and a document rated twice takes the lower grade. With no ratings at all, every
-grade is equally likely.
+grade is equally likely. Repeated documents are graded alike, and each is an example if its id is rated. A tail
+probability equal to the limit selects. A very long text takes linear time and memory, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ The texts are read once. Only the number of documents with each pattern of votes
 allow at most 3^n patterns however large the corpus is.
 
 A null text has no words. A rule abstains where its measure is undefined. Repeated rows are judged alike and each
-counts in the estimate. An empty table gives the prior model and no rows.
+counts in the estimate. An empty table gives the prior model and no rows. A very long text is measured whole, in about
+linear time and memory. `keep_good` returns all other columns as they were, whatever they are called.
 """
 
 from __future__ import annotations

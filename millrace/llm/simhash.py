@@ -11,7 +11,9 @@ handed to the finest grid, with one-bit segments, whose cells have a fixed great
 forest of the links they find instead of the links.
 
 A null or blank text has fingerprint zero and is linked like any other. Repeated rows are copies of each other. A
-null id never names a component; a component with no other id has a null one.
+null id never names a component; a component with no other id has a null one. Of rows with one id, that with the lower
+hash of its text is kept. A very long text takes linear time and about ten times its size in memory. An empty table
+gives no rows. De-duplication returns all other columns as they were, whatever they are called.
 """
 
 from __future__ import annotations

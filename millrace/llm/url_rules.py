@@ -10,6 +10,7 @@ and digits. Of the rules that fit, the highest priority wins, then the longest r
 
 A null URL, or one without `://`, has an empty host and path. A null host or path in a rule fits anything, a null
 priority is 0, and a rule without a verdict is ignored. Repeated URLs are judged once and repeated rules count once.
+A very long URL is judged whole, at a cost in proportion to its tokens. An empty table of URLs gives no rows.
 """
 
 from __future__ import annotations

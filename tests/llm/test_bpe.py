@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from millrace.llm import bpe, jobs
 from millrace.llm.batches import pieces
-from tests.llm.support import ODD_TEXTS, documents, table
-from tests.support import by_key, session_options
+from tests.llm.support import ODD_TEXTS, documents, table, with_clashes
+from tests.support import by_key, rows_of, session_options
 
 FRAGMENTS = [" ", "  ", "\n", "\xa0", "\u3000", "a", "aa", "the", "'s", "'", "é", "7", "!", "😀", "<|endoftext|>", "<|"]
 
@@ -73,6 +73,12 @@ def test_digests_of_a_corpus(spark, sample, library):
     assert by_key(jobs.token_digests(spark, sample), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
+def test_repeated_rows_and_clashing_columns(spark, tmp_path):
+    rows = with_clashes(documents(spark, ["one two"] * 3, ids=[1, 1, None]), "coded", "ids", "n_tokens")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(jobs.token_digests(spark, str(tmp_path)), "doc_id", "n_tokens") == [(1, 2), (1, 2), (None, 2)]
+
+
 def test_empty_table(spark, vocabulary):
     assert documents(spark, []).select(bpe.round_trip("text", vocabulary)).collect() == []
 

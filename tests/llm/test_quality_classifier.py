@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -51,6 +55,23 @@ def test_unseen_documents_get_their_grade(corpus, model):
     assert sum(round(expected) == at % 4 and kept == (at % 4 >= 2) for at, expected, kept in rows) >= 95
 
 
+def test_grades_equal_the_plain_formula(spark, model):
+    def plain_grades(text: str | None) -> tuple[float, float]:
+        tokens = re.findall(r"\w+|[^\w\s]+", text or "")
+        stems = [token[:4] for token in tokens if len(token) > 4]
+        features = tokens + stems + ["same again" for one, other in pairwise(tokens) if one == other]
+        score = sum(
+            model.weights[crc32(feature.encode()) % 2**20] * math.sqrt(features.count(feature) / len(tokens))
+            for feature in set(features)
+        )
+        tails = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds), 0]
+        return sum(grade * (tails[grade] - tails[grade + 1]) for grade in range(4)), tails[2]
+
+    texts = [*ODD_TEXTS, *(f"{prose(at, 240)} {TELLING_WORDS[at % 4]} so so!!" for at in range(500, 540))]
+    found = rows_of(grade_documents(documents(spark, texts), model, min_grade=2), "expected_grade", "tail_probability")
+    assert found == [pytest.approx(plain_grades(text), abs=1e-4) for text in texts]
+
+
 def test_held_out_labels_of_a_corpus(spark, sample):
     texts, labels = (jobs.read_corpus_table(spark, sample, name) for name in ("documents", "labels"))
     ratings = labels.withColumn("grade", F.expr("quality * (2 - toxic)"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 from millrace.llm import jobs
@@ -54,6 +55,23 @@ def test_accuracies_are_found_without_labels():
     assert model.log_odds((GOOD, ABSTAIN, ABSTAIN, BAD, BAD)) > 0 > model.log_odds((BAD, ABSTAIN, ABSTAIN, GOOD, GOOD))
 
 
+def test_posteriors_equal_expectation_maximisation_document_by_document(spark, sample):
+    judged = judge(jobs.read_corpus_table(spark, sample, "documents"))
+    votes, found = map(np.array, zip(*rows_of(judged, "votes", "quality_probability"), strict=True))
+    has_vote, beliefs = votes[:, :, None] == [BAD, ABSTAIN, GOOD], 0.2 ** (votes == BAD).sum(axis=1)
+
+    def chances_of_votes(shares: np.ndarray, imagined: list[int]) -> np.ndarray:
+        counts = np.tensordot(shares, has_vote, 1) + imagined
+        return (has_vote * counts).sum(axis=2) / counts.sum(axis=1)
+
+    for _ in range(500):
+        ratios = chances_of_votes(beliefs, [2, 4, 4]) / chances_of_votes(1 - beliefs, [4, 4, 2])
+        prior_odds = (beliefs.sum() + 1) / ((1 - beliefs).sum() + 1)
+        odds = prior_odds * np.where(np.sign(ratios - 1) == votes, ratios, 1).prod(axis=1)
+        beliefs = odds / (1 + odds)
+    assert found == pytest.approx(beliefs, abs=1e-4)
+
+
 def test_one_bad_vote_does_not_reject_but_agreeing_ones_do(spark):
     clean = [prose(seed) for seed in range(60)]
     junk = [prose(seed).replace(" ", "### ") for seed in range(60, 70)]
