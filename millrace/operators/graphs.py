@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.concurrency import run_together
 from millrace.operators.joins import attach, restrict, stack
 from millrace.operators.kernels import LINKS_PER_FOREST, local_forests
 from millrace.sources.scratch import staged
@@ -80,18 +81,29 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Each pass continues only the paths that the last one found or shortened, so edges that no origin reaches are
     never joined to each other. If paths are still growing after a few passes, shortcuts of doubling length are laid
     along the nodes with a single way on. A node has one shortcut of each length, so they cannot multiply.
+
+    The edges are read only at the start. The passes read those that can follow another edge, and late passes compare
+    only with the paths of the few origins that are still growing.
     """
-    links = edges.where(F.col("origin") != F.col("target")).withColumn("hops", F.lit(1).cast("long"))
+    steps = edges.where(F.col("origin") != F.col("target")).withColumn("hops", F.lit(1).cast("long"))
+    entered = steps.select(F.col("target").alias("origin")).distinct()
+    frontier, links = run_together(
+        edges.sparkSession, [partial(staged, restrict(steps, starts, "origin")) for starts in (origins, entered)]
+    )
     shortcuts = restrict(links, links.groupBy("origin").count().where("count = 1").drop("count"), "origin")
-    found = [staged(restrict(links, origins, "origin"))]
+    found, comparable = [frontier], [frontier]
     for passes in count(1):
-        further = _shortest(_extended(found[-1], links))
-        known = _shortest(restrict(stack(found), found[-1].select("origin").distinct(), "origin"))
+        known = _shortest(restrict(stack(comparable), frontier.select("origin").distinct(), "origin"))
+        if passes == _PLAIN_PASSES:
+            known = staged(known)
+            comparable = [known]
+        further = _shortest(_extended(frontier, links))
         compared = attach(further, known.withColumnRenamed("hops", "_known"), "origin", "target")
         frontier = staged(compared.where(F.isnull("_known") | (F.col("hops") < F.col("_known"))).drop("_known"))
         if frontier.isEmpty():
             return _shortest(stack(found))
         found.append(frontier)
+        comparable.append(frontier)
         if passes >= _PLAIN_PASSES:
             shortcuts = staged(_extended(shortcuts, shortcuts))
             links = links.unionByName(shortcuts)

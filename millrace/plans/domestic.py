@@ -24,6 +24,7 @@ from millrace.operators.orders import domestic_scope, order_headers, order_lines
 from millrace.operators.repack import with_repack
 from millrace.operators.units import pack_size, unit_data, with_measures
 from millrace.settings import Settings
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Tables
 
 # Order headers and lines, and the documents that follow from them.
@@ -91,7 +92,7 @@ class DomesticSales:
 
     def with_material(self, lines: DataFrame) -> DataFrame:
         """Add measures and hierarchy in one join. The hierarchy may know a material that the master lacks."""
-        ordered = lines.select("material").distinct()
+        ordered = staged(lines.select("material").distinct())
         classified = with_hierarchy(ordered, modal_levels(self.tables["zrc"], ordered))
         materials = classified.join(unit_data(self.tables["mara"], self.settings), "material", "left")
         return with_measures(attach(lines, materials, "material"))
