@@ -1,4 +1,4 @@
-"""Running totals and exact medians over groups too large for one task."""
+"""Running totals, carried values and exact medians over groups too large for one task."""
 
 from __future__ import annotations
 
@@ -20,10 +20,7 @@ def with_running_total(
     equal size, wherever the groups fall. Each range is summed by itself and starts from the totals of the
     ranges ahead of it. `order` must tell the rows of a group apart.
     """
-    # Range limits come from a sample, so they are stored to be the same for both readers below.
-    ranged = staged(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_piece", F.struct(*group, "_range"))
-
+    ranged = _in_ranges(rows, group, order)
     pieces = Window.partitionBy(*group)
     earlier_pieces = pieces.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -44,6 +41,29 @@ def with_running_total(
     )
 
 
+def with_last_known(rows: DataFrame, values: Sequence[str], *, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Fill the nulls of some columns from the group's latest earlier row that has a value.
+
+    As in `with_running_total`, each range is filled by itself and starts from what the ranges ahead of it end with.
+    """
+    ranged = _in_ranges(rows, group, order)
+    latest = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in values)
+    earlier_pieces = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.last(name, ignorenulls=True).over(earlier_pieces).alias(name) for name in values))
+    starts = (
+        ranged.groupBy(*group, "_range")
+        .agg(*latest)
+        .select(F.struct(*group, "_range").alias("_piece"), carried.alias("_carried"))
+    )
+    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
+        .join(starts, "_piece", "left")
+        .withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in values})
+        .drop("_piece", "_range", "_carried")
+    )
+
+
 def exact_median(rows: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
     """Per group, `count`, `min`, `median` and `max` of a double column without nulls.
 
@@ -59,3 +79,10 @@ def exact_median(rows: DataFrame, value: str, group: Sequence[str]) -> DataFrame
         F.avg(F.when(in_middle, F.col(value))).alias("median"),
         F.max(value).alias("max"),
     )
+
+
+def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `_range` in the sorted rows, and its `_piece`: the part of its group in that range."""
+    # Range limits come from a sample, so they are stored to be the same for all readers.
+    ranged = staged(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    return ranged.withColumn("_piece", F.struct(*group, "_range"))

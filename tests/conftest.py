@@ -6,7 +6,7 @@ import pytest
 
 from millrace.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import session_options, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small data spread over several tasks, as large data would be."""
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A replica with the usual amount of dirt."""

@@ -15,7 +15,7 @@ from millrace.operators.graphs import connected_components, shortest_paths
 from millrace.operators.joins import attach, restrict
 from millrace.operators.kernels import local_forests
 from millrace.operators.packing import with_trucks
-from millrace.operators.running import exact_median, with_running_total
+from millrace.operators.running import exact_median, with_last_known, with_running_total
 from millrace.plans.exports.shipping import booking_reconciliation
 from tests.cases import edge
 from tests.support import (
@@ -30,13 +30,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep small data spread over several tasks, as large data would be."""
-    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
 def distances(edges: list[tuple], start) -> dict:
     following = defaultdict(list)
     for origin, target in edges:
@@ -89,6 +82,18 @@ def test_running_totals_continue_across_ranges(spark, uncoalesced):
     }
 
 
+def test_last_known_values_are_carried_across_ranges(spark, uncoalesced):
+    random = Random(7)
+    names = random.choices(["hot", "a", None], [8, 1, 1], k=900)
+    rows = [(name, step, step if step % 200 == 50 else None, step % 3 or None) for step, name in enumerate(names)]
+    frame = spark.createDataFrame(random.sample(rows, len(rows)), "name string, step int, rare int, common int")
+    latest, expected = defaultdict(lambda: (None, None)), {}
+    for name, step, rare, common in rows:
+        expected[step] = latest[name] = rare or latest[name][0], common or latest[name][1]
+    filled = with_last_known(frame, ["rare", "common"], group=["name"], order=["step"])
+    assert by_key(filled, "step", "rare", "common") == expected
+
+
 def test_median_is_exact_for_odd_even_and_repeated_values(spark, uncoalesced):
     random = Random(6)
     groups = {"one": [3.0], "two": [1.0, 4.0], None: [2.0, 2.0, 2.0, 9.0], "split": [1.0, 1.0, 5.0, 5.0]}
