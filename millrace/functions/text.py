@@ -28,6 +28,19 @@ def clean_code(text: Column | str) -> Column:
     return F.upper(trimmed(text))
 
 
+def word_set(text: Column | str) -> Column:
+    """The distinct words of a text in upper case, sorted."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.upper(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)))
+
+
+def trigram_set(text: Column | str) -> Column:
+    """The distinct runs of three characters, sorted, with a space around each word and no punctuation."""
+    spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    starts = F.sequence(F.lit(1), F.length(spaced))
+    runs = F.transform(starts, lambda start: F.substr(spaced, start, F.lit(3)))
+    return F.sort_array(F.array_distinct(F.filter(runs, lambda run: F.length(run) == 3)))
+
+
 def document_key(number: Column | str) -> Column:
     """A document number in the ERP's own width of ten characters."""
     return F.lpad(number, 10, "0")
