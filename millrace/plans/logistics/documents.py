@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.choices import holds
+from millrace.functions.dates import day, days_between, month_of
 from millrace.operators.billing import billing_delays, documents_of, match_folios, returned_invoices
+from millrace.operators.conformance import cycle_alignment
 from millrace.operators.flow import (
     CANCELLATION,
     CREDIT_NOTE_TYPES,
@@ -19,6 +22,9 @@ from millrace.operators.flow import (
 from millrace.operators.graphs import shortest_paths
 from millrace.operators.joins import attach
 from millrace.operators.orders import LINE_KEY
+from millrace.operators.survival import kaplan_meier
+from millrace.settings import DEFAULTS, Settings
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, read_table, read_tables
 
 
@@ -44,6 +50,27 @@ def ship_to_invoice_days(spark: SparkSession, source: Source) -> DataFrame:
     return billing_delays(tables["likp_vbrk"], tables["vbfa"])
 
 
+def time_to_invoice_curve(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each shipping month, the chance that a delivery is still unbilled after each number of days.
+
+    An average over billed deliveries flatters recent months. Here one that is not billed by the run date counts as
+    waiting for as long as it has been seen to wait. An invoice dated before the departure is a wait of 0 days.
+    """
+    run_date, left_on = day(settings.run_date), F.col("fecha_salida")
+    is_billed = holds(F.col("fecha_factura") <= run_date)
+    wait = F.when(is_billed, F.greatest("dias", F.lit(0))).otherwise(days_between(left_on, run_date))
+    shipped = ship_to_invoice_days(spark, source).where(left_on <= run_date)
+    waits = shipped.select(month_of(left_on).alias("mes"), wait.alias("wait"), is_billed.alias("has_ended"))
+    return kaplan_meier(waits, ["mes"]).select(
+        "mes",
+        F.col("wait").alias("dias"),
+        F.col("n_at_risk").alias("en_espera"),
+        F.col("n_ended").alias("facturadas"),
+        F.col("n_censored").alias("pendientes"),
+        F.col("still_waiting").alias("prob_sin_factura"),
+    )
+
+
 def returned_invoice_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """The invoices whose goods came back, each with its folio, order, customer, delivery and transport."""
     tables = read_tables(spark, source, "likp_vbrk", "vbfa", "vbak", "vttk")
@@ -61,6 +88,39 @@ def document_flow_lineage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def order_cycle_conformance(spark: SparkSession, source: Source) -> DataFrame:
+    """Each order line's sequence of documents, how common it is, and where it leaves the cycle of delivery and invoice.
+
+    A line's events are the documents that descend from it at any depth, each when it first appears. They conform if
+    they are only deliveries and invoices, and the invoices never outnumber the deliveries so far. `desviaciones` is
+    the fewest events to insert or delete for that, and `primer_desvio` the document with which it first fails.
+    """
+    tables = read_tables(spark, source, "vbap", "vbfa")
+    lines, vbfa, sequence = _order_items(tables["vbap"]), tables["vbfa"], F.col("sequence")
+    items = shortest_paths(_edges(vbfa), lines).drop("hops").unionByName(lines.withColumn("target", F.col("origin")))
+    steps = vbfa.select(_item("vbelv", "posnv").alias("item"), "vbeln", "vbtyp_n", "created_at")
+    sequences = (
+        attach(items, steps, item="target", how="inner")
+        .groupBy("origin", "vbeln", "vbtyp_n")
+        .agg(F.min("created_at").alias("time"))
+        .groupBy("origin")
+        .agg(F.sort_array(F.collect_list(F.struct("time", "vbeln", "vbtyp_n"))).alias("sequence"))
+    )
+    cycles = staged(
+        lines.join(sequences, "origin", "left")
+        .withColumn("sequence", F.coalesce(sequence, F.array()))
+        .withColumn("alignment", cycle_alignment(sequence))
+        .select(
+            *_line_key(),
+            F.size(sequence).cast("long").alias("eventos"),
+            F.array_join(sequence["vbtyp_n"], ">").alias("secuencia"),
+            F.col("alignment.deviations").alias("desviaciones"),
+            F.col("alignment.first").alias("primer_desvio"),
+        )
+    )
+    return attach(cycles, cycles.groupBy("secuencia").agg(F.count("*").alias("lineas_secuencia")), "secuencia")
+
+
 def cancelled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines with a cancelled invoice, and how many of their invoices still stand after all renewals.
 

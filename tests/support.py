@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import combinations
@@ -105,6 +105,19 @@ def written_frames() -> Iterator[list[tuple[str | None, DataFrame]]]:
         yield frames
 
 
+def scans_of(job: Callable[..., DataFrame], spark: SparkSession, replica: str) -> Counter:
+    """How often each table is read by the plans of all that a job stores and of its result."""
+    with written_frames() as written:
+        result = job(spark, replica)
+    scans = Counter()
+    for frame in [result, *(frame for _, frame in written)]:
+        leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                scans[Path(leaf.relation().location().rootPaths().head().getName()).stem] += 1
+    return scans
+
+
 def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names types, and the rows of a DuckDB query over a replica."""
     with duckdb.connect() as connection:
