@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.exact import reaches
 from millrace.functions.numbers import MONEY, parse_double, ratio, total
-from millrace.functions.text import clean_text
+from millrace.functions.text import clean_text, trigram_set
+from millrace.operators.change_points import with_segments
 from millrace.operators.customs import subtotals, summaries, typed_rows, without_float_suffix
 from millrace.operators.graphs import linked_groups, node
 from millrace.operators.joins import attach
+from millrace.operators.running import exact_median
+from millrace.operators.similarity import similar_pairs
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, read_table
 
 # The name under which customs files declarations whose exporter it does not disclose.
@@ -75,6 +80,62 @@ def customs_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def customs_level_shifts(spark: SparkSession, source: Source, least_noise: float = 0.01) -> DataFrame:
+    """The runs of months in which each family's reported density and its price per kilogram stayed at one level.
+
+    A shift in density betrays a changed conversion from weight to volume, across which volumes do not compare. A
+    month counts with its median declaration, `nivel` is the geometric mean of a run's months, and `cambio` its ratio to
+    the run before. Relative swings of about `least_noise` are never taken for shifts.
+    """
+    series, weight = ["tipo_familia", "medida"], F.col("peso_neto")
+    measures = F.create_map(
+        F.lit("DENSIDAD"), ratio(weight, F.col("volumen_m3")), F.lit("FOB_KG"), ratio(F.col("us_fob"), weight)
+    )
+    values = (
+        typed_rows(read_table(spark, source, "customs"))
+        .where(F.isnotnull("tipo_familia") & (weight > 0))
+        .select("tipo_familia", "periodo", F.explode(measures).alias("medida", "value"))
+        .where((F.col("value") > 0) & (F.col("value") < math.inf))
+    )
+    monthly = exact_median(values, "value", [*series, "periodo"]).withColumn("level", F.log("median"))
+    earlier_level = F.lag("nivel").over(Window.partitionBy(*series).orderBy("segment"))
+    return (
+        with_segments(monthly, series=series, order="periodo", value="level", least_noise=least_noise)
+        .groupBy(*series, "segment")
+        .agg(
+            F.min("periodo").alias("desde"),
+            F.max("periodo").alias("hasta"),
+            F.count("*").alias("meses"),
+            F.sum("count").alias("filas"),
+            F.exp(F.avg("level")).alias("nivel"),
+        )
+        .withColumn("cambio", ratio(F.col("nivel"), earlier_level))
+        .drop("segment")
+    )
+
+
+def customs_similar_exporter_names(
+    spark: SparkSession, source: Source, least_similarity: Decimal = Decimal("0.6")
+) -> DataFrame:
+    """Each exporter name, and the commoner one of which it may be a misspelling.
+
+    `customs_exporter_groups` takes two spellings for two firms. `nombre_habitual` is the most similar name with more
+    declarations, if the share of runs of three characters that both have reaches `least_similarity`. Punctuation does
+    not count. Ties go to the commoner name, and then to the lower.
+    """
+    declared = read_table(spark, source, "customs").groupBy(_exporter_name().alias("nombre")).count().dropna()
+    standing = F.struct((-F.col("count")).alias("rarity"), "nombre").alias("standing")
+    names = staged(declared.select("*", standing, trigram_set("nombre").alias("tokens")))
+    leaders = names.groupBy("tokens").agg(F.min("standing").alias("leader"))
+    rivals = attach(similar_pairs(names, least_similarity), leaders, tokens="match")
+    best = F.min(F.struct(-F.col("similarity"), "leader", "similarity"))
+    return (
+        names.join(rivals, (F.col("tokens") == F.col("probe")) & (F.col("leader") < F.col("standing")), "left")
+        .groupBy("nombre", F.col("count").alias("filas"))
+        .agg(best["leader"]["nombre"].alias("nombre_habitual"), best["similarity"].alias("similitud"))
+    )
+
+
 def customs_exporter_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The tax ids that belong to one firm because, directly or through others, they declare under the same name."""
     return _exporter_groups(read_table(spark, source, "customs"))
@@ -116,16 +177,20 @@ def customs_anonymous_attribution(
 
 
 def _exporter_groups(customs: DataFrame) -> DataFrame:
-    tax_id, name = node("R", _tax_id()), F.upper(clean_text("importador"))
+    tax_id = node("R", _tax_id())
     # An id without a name is linked to itself, which keeps it as a group of one.
     links = (
         customs.select("rut", "importador")
         .distinct()
-        .select(F.coalesce(node("N", F.nullif(name, F.lit(_ANONYMOUS))), tax_id).alias("a"), tax_id.alias("b"))
+        .select(F.coalesce(node("N", _exporter_name()), tax_id).alias("a"), tax_id.alias("b"))
         .where(F.isnotnull("b"))
     )
     return linked_groups(links, "R", "rut", ruts="R", nombres="N")
 
 
+def _exporter_name() -> Column:
+    return F.nullif(F.upper(clean_text("importador")), F.lit(_ANONYMOUS))
+
+
 def _tax_id() -> Column:
     return clean_text(without_float_suffix("rut"))

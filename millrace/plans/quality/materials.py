@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from millrace.functions.choices import first_match
 from millrace.functions.exact import Fraction
 from millrace.functions.numbers import or_zero, ratio, total
 from millrace.functions.text import clean_text, material_key
+from millrace.operators.dependencies import functional_dependencies
 from millrace.operators.joins import attach
-from millrace.operators.materials import attribute_levels, hierarchy_votes, modal_levels, with_hierarchy
+from millrace.operators.materials import LEVELS, attribute_levels, hierarchy_votes, modal_levels, with_hierarchy
 from millrace.operators.stock import bucket_units, units_in
 from millrace.operators.units import domestic_unit_volume, with_export_volume
 from millrace.settings import DEFAULTS, Settings
-from millrace.sources.tables import Source, read_tables
+from millrace.sources.tables import Source, read_table, read_tables
 
 # The attribute that should repeat each level of the hierarchy report.
 _SAME_LEVELS = {2: "familia", 3: "subfamilia", 4: "marca"}
@@ -69,6 +72,23 @@ def hierarchy_source_agreement(spark: SparkSession, source: Source, settings: Se
     )
 
 
+def hierarchy_dependency_audit(spark: SparkSession, source: Source, tolerance: Decimal = Decimal("0.05")) -> DataFrame:
+    """Which levels of the hierarchy determine which others, and so by which a report may group without the rest.
+
+    In a true tree each level determines those above it. `excepciones` is the fewest materials to reclassify for the
+    `determinantes` to settle the `dependiente`. That holds (`se_cumple`) if they are at most the share `tolerance`,
+    and `es_minima` if no fewer levels would do.
+    """
+    return functional_dependencies(modal_levels(read_table(spark, source, "zrc")), LEVELS, tolerance).select(
+        F.array_join("determinants", ", ").alias("determinantes"),
+        F.col("dependent").alias("dependiente"),
+        F.col("n_rows").alias("materiales"),
+        F.col("n_violations").alias("excepciones"),
+        F.col("holds").alias("se_cumple"),
+        F.col("is_minimal").alias("es_minima"),
+    )
+
+
 def volume_method_audit(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, tolerated_factor: int = 2
 ) -> DataFrame:

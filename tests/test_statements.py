@@ -14,6 +14,7 @@ from tests.support import assert_equals_sql, physical_plan, written_frames
 JOBS = all_jobs()
 STATED = [name for name in statement_names() if name in JOBS]
 PROPOSALS = [
+    "customs_level_shifts",
     "freight_cost_allocation",
     "material_demand_forecast",
     "optimal_stock_allocation",
