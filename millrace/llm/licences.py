@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from millrace.llm.licence_templates import TEMPLATES, Template
 from millrace.llm.text import ascii_lower, text_of
 
-# Digits, lower-case letters and all that is not ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case letters, digits and all that is not ASCII. Java tests this much faster than the negation of the rest.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # A place is a template's number and a start in one long, as Spark sorts and de-duplicates longs faster than structs.
 # The start is counted from the middle of its range, as a notice that lacks its first words may start before the text.
