@@ -20,6 +20,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -114,7 +115,7 @@ def fit_on_examples(lines: Iterable[tuple[str, Sequence[Span]]], common_words: I
     """
     lines, lexicon = list(lines), Lexicon(common_words)
     steps = range(0, max(1, len(lines)), _LINES_PER_STEP)
-    examples = [_example(lines[at : at + _LINES_PER_STEP], lexicon) for at in steps]
+    examples = [partial(_example, lines[at : at + _LINES_PER_STEP], lexicon) for at in steps]
     return PersonalDataModel(lexicon, fit_semi_crf(examples, len(KINDS), MAX_ENTITY_TOKENS))
 
 

@@ -11,9 +11,10 @@ labelling, as leaving its tokens outside would score no worse. Decoding skips ju
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 from random import Random
@@ -58,6 +59,10 @@ class Segment(NamedTuple):
     label: int
 
 
+Example = Callable[[], tuple[Lattice, Sequence[Segment]]]
+"""Makes a lattice and its true entities. It is called at each use, so that only one lattice is held at a time."""
+
+
 @dataclass(frozen=True)
 class Weights:
     """A row of `values` for each known feature, followed by one for the unknown features of each template."""
@@ -67,10 +72,14 @@ class Weights:
 
     @classmethod
     def uniform(cls, features: Iterable[np.ndarray], shape: Sequence[int], value: float) -> Weights:
-        seen, n_templates = zip(*((pd.unique(table.ravel()), table.shape[1]) for table in features), strict=True)
-        distinct, counts = np.unique(np.concatenate(seen), return_counts=True)
-        known = pd.Index(distinct[counts >= min(_LEAST_LATTICES, len(seen))])
-        return cls(known, np.full((len(known) + n_templates[0], *shape), value, np.float32))
+        seen = array("Q")
+        for n_tables, table in enumerate(features, 1):
+            seen.frombytes(pd.unique(table.ravel()).tobytes())
+        # Most features occur once, so the frequent ones are picked out in place, without counting them all.
+        hashes, span = np.frombuffer(seen, np.uint64), min(_LEAST_LATTICES, n_tables) - 1
+        hashes.sort()
+        known = pd.Index(np.unique(hashes[span:][hashes[span:] == hashes[: len(hashes) - span]]))
+        return cls(known, np.full((len(known) + table.shape[1], *shape), value, np.float32))
 
     def rows(self, features: np.ndarray) -> np.ndarray:
         rows = self.known.get_indexer(features.ravel()).reshape(features.shape)
@@ -177,30 +186,29 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, is_break: np.ndarray)
     return chances, np.exp(ending[tokens, :-1, None] + transitions + starting[tokens, None, :-1] - totals).sum(axis=0)
 
 
-def fit_semi_crf(
-    examples: Sequence[tuple[Lattice, Sequence[Segment]]], n_labels: int, max_tokens: int, epochs: int = 2
-) -> SemiCrf:
-    """Maximise the conditional likelihood of the entities by AdaGrad, with one step for each lattice."""
-    lattices = [lattice for lattice, _ in examples]
-    spans = [_all_spans(lattice.is_break, max_tokens) for lattice in lattices]
+def fit_semi_crf(examples: Sequence[Example], n_labels: int, max_tokens: int, epochs: int = 2) -> SemiCrf:
+    """Maximise the conditional likelihood of the entities by AdaGrad, with one step for each example."""
 
-    def span_features() -> Iterable[np.ndarray]:
-        return (lattice.span_features(*span) for lattice, span in zip(lattices, spans, strict=True))
+    def lattices() -> Iterator[Lattice]:
+        return (example()[0] for example in examples)
 
+    sides = [side for side, _ in next(lattices()).roles]
+    span_features = (lattice.span_features(*_all_spans(lattice.is_break, max_tokens)) for lattice in lattices())
     model = SemiCrf(
-        Weights.uniform((lattice.type_features for lattice in lattices), (len(lattices[0].roles), n_labels), 0),
-        Weights.uniform(span_features(), (n_labels,), _FIRST_SPAN_WEIGHT),
+        Weights.uniform((lattice.type_features for lattice in lattices()), (len(sides), n_labels), 0),
+        Weights.uniform(span_features, (n_labels,), _FIRST_SPAN_WEIGHT),
         np.zeros((n_labels, n_labels), np.float32),
         max_tokens,
     )
     # A token inside a span never counts for it, or a long run of one sign would add up to an entity.
-    token_ceilings = np.array([[0 if side == INSIDE else np.inf] for side, _ in lattices[0].roles])
+    token_ceilings = np.array([[0 if side == INSIDE else np.inf] for side in sides])
     by_token = _AdaGrad(model.tokens.values, _TOKEN_RATE, token_ceilings)
     by_span, by_transition = _AdaGrad(model.spans.values, _SPAN_RATE, 0), _AdaGrad(model.transitions, _SPAN_RATE, 0)
-    steps = list(zip(examples, spans, map(model.spans.rows, span_features()), strict=True))
-    shuffled = (step for epoch in range(epochs) for step in Random(epoch).sample(steps, len(steps)))
-    for number, ((lattice, entities), (firsts, lasts), span_rows) in enumerate(shuffled):
+    shuffled = (example() for epoch in range(epochs) for example in Random(epoch).sample(examples, len(examples)))
+    for number, (lattice, entities) in enumerate(shuffled):
+        firsts, lasts = _all_spans(lattice.is_break, max_tokens)
         is_blind = number % _STEPS_PER_BLIND_ONE == 0
+        span_rows = None if is_blind else model.spans.rows(lattice.span_features(firsts, lasts))
         scores = model.token_parts(model.token_scores(lattice), np.arange(len(lattice.is_break)))
         scores[firsts, lasts - firsts] += _BLIND_SPAN_SCORE if is_blind else model.spans.summed(span_rows)
         errors, transition_errors = _errors(scores, model.transitions, lattice.is_break, entities)
