@@ -36,6 +36,7 @@ _TOKENS = re.compile(r"\w+|[^\w\s]+")
 _STEM_LETTERS = 4
 # The floor of a bucket's inverse document frequency, so that even the commonest words can get a weight.
 _LEAST_RARITY = 0.05
+_ENTRIES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -154,29 +155,33 @@ def _fit(
     Rare and relevant buckets are penalised least. A second fit also penalises those that the first found little use
     for, as in adaptive ridge regression, so that the few telling words are not outvoted by chance weights.
     """
-    rarity = np.log((len(grades) + 1) / (np.bincount(buckets, minlength=dimension) + 1))
-    scales = _relevance(grades, rows, buckets, top_grade, dimension) * np.maximum(rarity, _LEAST_RARITY)
-    first = _fit_scaled(grades, rows, buckets, values, top_grade, scales, penalty)
-    if not first.weights.any():
-        return first
-    usefulness = np.abs(first.weights) / np.abs(first.weights).max()
-    return _fit_scaled(grades, rows, buckets, values, top_grade, np.sqrt(scales * scales.max() * usefulness), penalty)
+    counts = _counts(buckets, dimension)
+    used, relevance = _relevant_buckets(grades, rows, buckets, counts, top_grade)
+    scales = relevance * np.maximum(np.log((len(grades) + 1) / (counts[used] + 1)), _LEAST_RARITY)
+    column_of = np.full(dimension, -1, np.int32)
+    column_of[used] = np.arange(len(used))
+    is_used = (column_of >= 0)[buckets]
+    fit = partial(_fit_scaled, grades, rows[is_used], column_of[buckets[is_used]], values[is_used], top_grade, penalty)
+
+    used_weights, thresholds = fit(scales)
+    if used_weights.any():
+        usefulness = np.abs(used_weights) / np.abs(used_weights).max()
+        used_weights, thresholds = fit(np.sqrt(scales * scales.max() * usefulness))
+    weights = np.zeros(dimension, np.float32)
+    weights[used] = used_weights
+    return OrdinalModel(weights, thresholds)
 
 
 def _fit_scaled(
     grades: np.ndarray,
     rows: np.ndarray,
-    buckets: np.ndarray,
+    columns: np.ndarray,
     values: np.ndarray,
     top_grade: int,
-    scales: np.ndarray,
     penalty: float,
-) -> OrdinalModel:
-    """One fit, which penalises the square of each weight over its bucket's scale. A scale of 0 leaves it out."""
-    used = np.flatnonzero(scales)
-    is_used = (scales > 0)[buckets]
-    columns = (np.cumsum(scales > 0, dtype=np.int32) - 1)[buckets[is_used]]
-    rows, values = rows[is_used], values[is_used] * scales[used].astype(np.float32)[columns]
+    scales: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and thresholds of one fit, which penalises the square of each weight over its column's scale."""
     # One blank example of each grade keeps the thresholds finite when a grade is missing.
     grades = np.append(grades, np.arange(top_grade + 1))
 
@@ -185,16 +190,14 @@ def _fit_scaled(
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights = parameters[top_grade:]
-        scores = np.bincount(rows, weights[columns] * values, len(grades))
+        scores = _product(rows, columns, values, scales * weights, len(grades))
         loss, by_score, by_threshold = cumulative_link_loss(scores, thresholds_of(parameters), grades)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(parameters[1:top_grade]))
-        by_weight = np.bincount(columns, by_score[rows] * values, len(used)) + penalty * weights
+        by_weight = scales * _product(columns, rows, values, by_score, len(scales)) + penalty * weights
         return loss + penalty * (weights @ weights) / 2, np.append(by_gap, by_weight)
 
-    fitted = minimise(objective, np.zeros(top_grade + len(used)))
-    weights = np.zeros(len(scales), dtype=np.float32)
-    weights[used] = fitted[top_grade:] * scales[used]
-    return OrdinalModel(weights, thresholds_of(fitted))
+    fitted = minimise(objective, np.zeros(top_grade + len(scales)))
+    return scales * fitted[top_grade:], thresholds_of(fitted)
 
 
 def cumulative_link_loss(
@@ -215,20 +218,42 @@ def cumulative_link_loss(
     return loss.sum(), -by_lower - by_upper, by_edge[1:-1]
 
 
-def _relevance(grades: np.ndarray, rows: np.ndarray, buckets: np.ndarray, top_grade: int, dimension: int) -> np.ndarray:
-    """How freely each weight may grow, from 0 to 1: by how far the bucket's presence goes with the grade.
+def _relevant_buckets(
+    grades: np.ndarray, rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, top_grade: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose presence goes with the grade, and from 0 to 1 how freely each one's weight may grow.
 
     Grades often hang on a few words in a long text. Under one penalty for all, the many words that say nothing
     would drown them. The measure is the likelihood-ratio statistic less what chance gives.
     """
-    seen = np.bincount(buckets, minlength=dimension)
-    statistic = np.zeros(dimension)
+    seen = np.flatnonzero(counts)
+    statistic = np.zeros(len(seen))
     for grade in np.unique(grades):
-        observed = np.bincount(buckets[grades[rows] == grade], minlength=dimension)
-        found = np.flatnonzero(observed)
-        statistic[found] += 2 * observed[found] * np.log(observed[found] / (seen[found] * np.mean(grades == grade)))
-    excess = np.maximum(0, statistic - top_grade * max(3, np.log1p(len(grades)) / 2))
-    return excess / (excess + 1 + len(grades) / 100)
+        observed = _counts(buckets[(grades == grade)[rows]], len(counts))[seen]
+        statistic += 2 * observed * np.log(np.maximum(observed, 1) / (counts[seen] * np.mean(grades == grade)))
+    excess = statistic - top_grade * max(3, np.log1p(len(grades)) / 2)
+    relevant, excess = seen[excess > 0], excess[excess > 0]
+    return relevant, excess / (excess + 1 + len(grades) / 100)
+
+
+def _product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, vector: np.ndarray, n_rows: int) -> np.ndarray:
+    """A sparse matrix times a vector."""
+    product = np.zeros(n_rows)
+    for part in _parts(len(values)):
+        np.add.at(product, rows[part], vector.take(columns[part]) * values[part])
+    return product
+
+
+def _counts(buckets: np.ndarray, dimension: int) -> np.ndarray:
+    counts = np.zeros(dimension, np.int32)
+    for part in _parts(len(buckets)):
+        np.add.at(counts, buckets[part], np.int32(1))
+    return counts
+
+
+def _parts(n_entries: int) -> list[slice]:
+    """Numpy widens whatever it indexes by, so working on all entries at once would take twice the sample's memory."""
+    return [slice(start, start + _ENTRIES_AT_ONCE) for start in range(0, n_entries, _ENTRIES_AT_ONCE)]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
