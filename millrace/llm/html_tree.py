@@ -33,10 +33,9 @@ _HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
 _PARAGRAPHS = frozenset("p pre blockquote figcaption".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _CONTAINERS = _FURNITURE | frozenset("main article section div center fieldset details".split())
-_LISTS = frozenset("ul ol dl table td".split())
-_BLOCKS = frozenset("address figure summary li dt dd tr th caption hr".split()).union(
-    _HEADING_RANKS, _PARAGRAPHS, _CONTAINERS, _LISTS
-)
+_LISTS = frozenset("ul ol dl table".split())
+_ITEMS = frozenset("li dt dd tr th td caption".split())
+_BLOCKS = frozenset("address figure summary hr".split()).union(_HEADING_RANKS, _PARAGRAPHS, _CONTAINERS, _LISTS, _ITEMS)
 _UNREAD = frozenset("button select label template svg canvas object audio video".split())
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -83,6 +82,8 @@ class Element(NamedTuple):
     # The rank of its highest own heading, or 0.
     heading: int
     has_paragraphs: bool
+    # Whether it is mostly links and stands outside any text.
+    is_menu: bool
     # Whether it is only a part of a text: a paragraph, or one of several siblings of one name.
     is_part: bool
     is_furniture: bool
@@ -135,6 +136,7 @@ class _Draft:
     name: str = ""
     is_furniture: bool = False
     scope: int = ANYWHERE
+    is_in_text: bool = False
     style: list[str] = field(default_factory=list)
     n_chars: int = 0
     n_link_chars: int = 0
@@ -211,10 +213,11 @@ class _Reader:
         if self._trust_markup:
             is_furniture |= _is_furniture(tag, attributes, scope)
             scope = max(scope, _SCOPES.get(tag, ANYWHERE), _SCOPES.get(attributes.get("role"), ANYWHERE))
-        # A plain list or table in the course of a text belongs to that text; elsewhere it lays out the page.
-        is_in_text = scope != ANYWHERE or (element and enclosing.has_paragraphs)
-        if name or is_furniture or tag in _CONTAINERS or (tag in _LISTS and not is_in_text):
-            self.drafts.append(_Draft(element, tag, name, is_furniture, scope))
+        # In the course of a text a list or table is judged as a whole; elsewhere it lays out the page.
+        is_in_text = scope != ANYWHERE or enclosing.is_in_text or (element > 0 and enclosing.has_paragraphs)
+        is_layout = (name and tag not in _ITEMS) if is_in_text else (name or tag in _LISTS or tag == "td")
+        if is_layout or is_furniture or tag in _CONTAINERS:
+            self.drafts.append(_Draft(element, tag, name, is_furniture, scope, is_in_text))
             element = len(self.drafts) - 1
         self._push(_Open(tag, element, len(self._stack), is_unread))
 
@@ -244,6 +247,7 @@ def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
     for draft, label, style, n_prose, bulk in zip(drafts, labels, styles, prose, bulks, strict=True):
         above = elements[draft.parent].node if elements else text_hash(host)
         is_one_of_a_kind = n_siblings[label] == 1 or (not draft.name and draft.tag in ("div", "td", "table"))
+        is_beside_text = draft.is_in_text or (draft.parent > 0 and drafts[draft.parent].has_paragraphs)
         elements.append(
             Element(
                 parent=draft.parent,
@@ -254,6 +258,7 @@ def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
                 bulk=bulk,
                 heading=draft.heading,
                 has_paragraphs=draft.has_paragraphs,
+                is_menu=2 * n_prose < draft.n_chars and not (draft.has_paragraphs or is_beside_text),
                 is_part=draft.tag in _PARAGRAPHS or not is_one_of_a_kind,
                 is_furniture=draft.is_furniture,
                 scope=draft.scope,

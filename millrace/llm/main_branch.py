@@ -60,7 +60,7 @@ class _Pruning:
         credible = [at for at in self.all if self.varies[at] and in_wrappers[at] and not in_furniture[at]]
         self.marked = {at for at in credible if elements[at].scope != ANYWHERE}
         scope = self._believed_scope()
-        self.is_doubted = [element.scope < scope or self._is_menu(element) for element in elements]
+        self.is_doubted = [element.scope < scope or element.is_menu for element in elements]
 
         self.titles = self._titles([in_furniture[at] or self.is_doubted[at] for at in self.all])
         self.n_titles = self._totals(at in self.titles for at in self.all)
@@ -73,12 +73,20 @@ class _Pruning:
         """The main branch, less the branches of low importance in it. Those with paragraphs of the article stay."""
         lengths, substance = self._totals(node.n_prose for node in self.nodes), self._totals(self.substance)
         n_running = self._totals(self.is_text[at] and _is_running_text(self.elements[at]) for at in self.all)
-        standing = {self._main_branch()}
+        standing = {main := self._main_branch()}
         for at, element in enumerate(self.elements):
             is_important = n_running[at] or substance[at] >= self.least * lengths[at]
             if element.parent in standing and is_important and not self.is_furniture[at]:
                 standing.add(at)
-        return [at in standing and self.is_text[at] for at in self.all]
+        is_kept = [at in standing and self.is_text[at] for at in self.all]
+        n_kept = self._totals(is_kept)
+
+        def heads_kept_text(at: int) -> bool:
+            """A section's heading stays with the section, though every page may have it."""
+            element, is_section = self.elements[at], at != main and at in standing and not self.n_titles[at]
+            return is_section and n_kept[at] > 0 and 0 < element.heading < TOP_HEADING and not element.has_paragraphs
+
+        return [is_kept[at] or heads_kept_text(at) for at in self.all]
 
     def _main_branch(self) -> int:
         """Go down while one child dominates. Never enter a text, nor leave a title or the marked article behind."""
@@ -131,12 +139,6 @@ class _Pruning:
         texts = filter(_is_running_text, (self.elements[at] for at in self.marked))
         return max(((text.heading, text.scope) for text in texts), default=(0, ANYWHERE))[1]
 
-    def _is_menu(self, element: Element) -> bool:
-        """Whether it is mostly links and stands outside any text."""
-        follows_text = element.parent > 0 and self.elements[element.parent].has_paragraphs
-        is_in_text = element.has_paragraphs or follows_text or element.scope != ANYWHERE
-        return 2 * element.n_prose < element.n_chars and not is_in_text
-
     def _titles(self, is_doubted: Sequence[bool]) -> set[int]:
         """The elements with the highest heading that varies. A doubted one needs the tree's word for that."""
         ranks = {

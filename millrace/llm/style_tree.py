@@ -36,7 +36,7 @@ from millrace.llm.main_branch import Node, kept_elements
 from millrace.llm.text import text_of
 from millrace.llm.url_rules import host_of
 from millrace.operators.joins import attach
-from millrace.sources.scratch import staged_in_buckets
+from millrace.sources.scratch import staged, staged_in_buckets
 
 # The share of a node's importance that comes from its content; the rest is its presentation.
 CONTENT_SHARE = 0.9
@@ -89,39 +89,42 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     """Each `node` that two or more parsed pages share, with the fields of `Node`.
 
     Importance runs from 0 to 1. Presentation is as important as the entropy of the node's styles, and content as
-    unimportant as the mean entropy of each text's spread over pages. Few pages are weak evidence, and so are few among
-    the many that have the node's parent: a quotation in two articles of hundreds is no template. Typical lengths are
-    geometric means, which one long page cannot sway and which are low for what many pages leave empty.
+    unimportant as the mean entropy of each text's spread over pages. That spread is held against the pages with the
+    node's parent, or against all of the host if the node is on too few to rule out chance: a quotation in two articles
+    of hundreds is no template. Typical lengths are geometric means, which one long page cannot sway and which are low
+    for what many pages leave empty.
     """
     hosted = parsed.where(F.isnotnull("article"))
-    nodes = _presentation(hosted).where(F.col("n_pages") > 1)
-    parents = nodes.select(F.col("node").alias("parent"), F.col("n_pages").alias("n_parent_pages"))
-    n_pages = F.col("n_pages")
-    base = F.least(n_pages + 1, F.lit(TEMPLATE_PAGES)) * F.col("n_parent_pages") / n_pages
+    nodes = staged(_presentation(hosted).where(F.col("n_pages") > 1))
+    n_pages, sizes = F.col("n_pages"), nodes.select("node", "n_pages")
+    among_parents = TEMPLATE_PAGES * F.coalesce("n_parent_pages", n_pages) / n_pages
+    base = F.when(n_pages < TEMPLATE_PAGES, F.col("n_host_pages") + 1).otherwise(among_parents)
     content = 1 - F.coalesce("text_entropy", F.lit(0.0)) / F.log(base)
     presentation = F.col("style_entropy") / F.log(n_pages + 1)
     return (
-        attach(nodes.join(_content(hosted), "node", "left"), parents, "parent")
-        .withColumn("n_parent_pages", F.coalesce("n_parent_pages", n_pages))
+        nodes.join(_content(hosted), "node", "left")
+        .transform(attach, sizes.toDF("parent", "n_parent_pages"), "parent")
+        .transform(attach, sizes.toDF("root", "n_host_pages"), "root")
         .withColumn("importance", F.round(CONTENT_SHARE * content + (1 - CONTENT_SHARE) * presentation, 9))
         .select("node", *Node._fields)
     )
 
 
 def _presentation(parsed: DataFrame) -> DataFrame:
-    """Per `node`: its `parent`, `n_pages`, the `style_entropy` in nats, and its typical `n_prose` and `bulk`."""
+    """Per `node`: its `parent` and `root`, `n_pages`, `style_entropy` in nats, and its typical `n_prose` and `bulk`."""
     lengths, n = ("n_prose", "bulk"), F.col("count")
 
-    def with_parent_node(element: Column) -> Column:
-        return element.withField("parent", F.get("elements", element["parent"].cast("int"))["node"])
+    def placed(element: Column) -> Column:
+        parent, root = (F.get("elements", at)["node"] for at in (element["parent"].cast("int"), 0))
+        return element.withField("parent", parent).withField("root", root)
 
     return (
-        parsed.select("article", F.inline(F.transform("elements", with_parent_node)))
-        .groupBy("node", "parent", "article")
+        parsed.select("article", F.inline(F.transform("elements", placed)))
+        .groupBy("node", "parent", "root", "article")
         .agg(*(F.min(name).alias(name) for name in ("style", *lengths)))
-        .groupBy("node", "parent", "style")
+        .groupBy("node", "parent", "root", "style")
         .agg(F.count("*").alias("count"), *(F.sum(F.log1p(name)).alias(name) for name in lengths))
-        .groupBy("node", "parent")
+        .groupBy("node", "parent", "root")
         .agg(
             F.sum(n).alias("n_pages"),
             (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"),

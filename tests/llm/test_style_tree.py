@@ -18,7 +18,7 @@ from millrace.llm.html_tree import parse_page
 from millrace.llm.main_branch import Node, kept_elements
 from millrace.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 from tests.llm.support import prose, table, with_clashes
-from tests.support import by_key, physical_plan, rows_of, written_frames
+from tests.support import by_key, rows_of, written_frames
 
 PAGES = "page_id long, url string, html string"
 STORY = ["The title", prose(1, 12), prose(2, 12)]
@@ -82,19 +82,20 @@ def test_the_tree_equals_a_plain_one(spark):
         return "".join([*texts, *(f"<div class={name}>{branch(depth - 1)}</div>" for name in names)])
 
     distinct = sorted({(random.choice("gh"), f"<p>page {at}</p>{branch(4)}") for at in range(150)})
-    sightings, texts, parents = defaultdict(list), defaultdict(Counter), {}
+    sightings, texts, above = defaultdict(list), defaultdict(Counter), {}
     for host, html in distinct:
         elements, blocks = parse_page(host, html)
         for at, element in enumerate(elements):
             sightings[element.node].append(element)
             texts[element.node].update({text for owner, text in blocks if owner == at})
-            parents[element.node] = elements[max(0, element.parent)].node
+            above[element.node] = elements[max(0, element.parent)].node, elements[0].node
 
     expected = {}
     for node, seen in sightings.items():
         n, styles = len(seen), Counter(element.style for element in seen)
         presentation = -sum(count / n * math.log(count / n, n + 1) for count in styles.values())
-        base = min(n + 1, 8) * len(sightings[parents[node]]) / n
+        n_parent, n_host = (len(sightings[ancestor]) for ancestor in above[node])
+        base = n_host + 1 if n < 8 else 8 * n_parent / n
         sameness = [math.log(min(count, 8), base) for text, count in texts[node].items() for _ in text * count]
         importance = 0.9 * (1 - sum(sameness) / max(1, len(sameness))) + 0.1 * presentation
         typical = (geometric_mean(1 + getattr(element, name) for element in seen) - 1 for name in ("n_prose", "bulk"))
@@ -121,10 +122,18 @@ def test_what_only_many_pages_can_show(spark):
 
     def quoting(number: int) -> tuple[str, str]:
         html, text = story(number, 24)
-        if number < 2:
-            html, text = html + '<blockquote class="quote">A saying.</blockquote>', text + "\n\nA saying."
+        if number < 14:
+            wrapper = "<figure class=wide>" if number < 2 else ""
+            html, text = f"{html}{wrapper}<blockquote class=quote>A saying.</blockquote>", text + "\n\nA saying."
         return f"<article>{html}</article>", text
 
+    def recipe(number: int) -> tuple[str, str]:
+        html, text = story(number, 24)
+        needs = f"<section><h2>You need</h2><ul class=needs><li>{prose(number + 700, 12)}</ul></section>"
+        facts = f"<table class=facts><tr><th>Vegan<td class=flag>Yes<tr><th>Note<td>{prose(number + 800, 12)}</table>"
+        rest = ["You need", prose(number + 700, 12), "Vegan", "Yes", "Note", prose(number + 800, 12)]
+        return f"<div>Our kitchen</div><div>{html}{needs}{facts}</div>", "\n\n".join([text, *rest])
+
     def copied(number: int) -> tuple[str, str]:
         if number >= 10:
             return f"<aside>Advert</aside><article>{prose(number, 12)}</article>", prose(number, 12)
@@ -141,6 +150,7 @@ def test_what_only_many_pages_can_show(spark):
     hosts = {
         "advert-pool": [(f"<div>Advert {at % 40}</div><div>{prose(at, 12)}</div>", prose(at, 12)) for at in range(400)],
         "shared-quotation": list(map(quoting, range(200))),
+        "recipes": list(map(recipe, range(20))),
         "copies": list(map(copied, range(40))),
         # The first page has a one-line story and thirty remarks, and is cut like the others.
         "unmarked-remarks": framed("<div>{story}</div><div>{remarks}</div>", 30),
@@ -231,13 +241,15 @@ def test_the_tree_finds_the_articles_of_a_crawl_whose_markup_says_nothing(spark,
     assert sum(without_tree) < 0.95 * len(expected)
 
 
-def test_pages_are_parsed_once_and_no_text_is_shuffled(spark, sample):
+def test_pages_are_parsed_once_and_no_text_is_shuffled(spark, sample, capsys):
     with written_frames() as written:
         texts = jobs.page_texts(spark, sample)
-    plan = texts._sc._jvm.PythonSQLUtils.explainString(texts._jdf.queryExecution(), "formatted")
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert shuffled and not any(name in columns for columns in shuffled for name in ("html#", "blocks#", "row#"))
-    assert not written and "pages.parquet" not in physical_plan(texts) and "MapInArrow" not in physical_plan(texts)
+    for frame in [texts, *(frame for _, frame in written)]:
+        frame.explain("formatted")
+        plan = capsys.readouterr().out
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert shuffled and not any(name in columns for columns in shuffled for name in ("html#", "blocks#", "row#"))
+        assert "pages.parquet" not in plan and "MapInArrow" not in plan
     assert not any(entry.name.startswith("millrace_stage") for entry in spark.catalog.listTables())
 
 
