@@ -13,8 +13,8 @@ plan, so scanning is an expression on one row: it shuffles nothing, and no copy
 
 A null or blank text has no words and no matches. Matches may overlap, and all are given. Repeated rows each count in
 the frequencies; these change the work but never the result, so an index built on an empty table is as right as any.
-Equally rare words go by their place in the template. A text of any length takes about linear time, and about twenty
-times its size in memory. No column is added or read but the text, so none can clash.
+Equally rare words go by their place in the template. A text of any length takes about linear time and memory.
+No column is added or read but the text, so none can clash.
 """
 
 from __future__ import annotations

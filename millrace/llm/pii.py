@@ -9,7 +9,7 @@ boundaries and types together. The model never removes a pattern's span.
 The model is fitted on a bounded number of lines. Applying it scores every whole text and shuffles nothing.
 
 A null or empty text has no spans, and redaction leaves it as it is. Repeated rows get the same spans. Of equally good
-labellings, the one whose last entity ends first wins. A text or line of any length takes linear time and about thirty
+labellings, the one whose last entity ends first wins. A text or line of any length takes linear time and about fifteen
 times its size in memory. An empty corpus gives no rows, and a model fitted on made-up lines alone. Redaction changes
 only `text`, so no other column can clash.
 """

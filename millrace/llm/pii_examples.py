@@ -75,6 +75,7 @@ _ID_NUMBERS = "######### | {u2}####### | {u1}######## | ########{u1} | {u2}#####
 _SETTINGS = (
     *((2, kind, "~", forms) for kind, forms in _PLAIN_FORMS.items()),
     (8, "name", "~", _PLAIN_FORMS["name"]),
+    (3, "secret", "~", _PLAIN_FORMS["secret"]),
     (
         8,
         "name",
@@ -100,7 +101,7 @@ _SETTINGS = (
         4,
         "phone",
         """call ~ | call me at ~ | reach me on ~ | phone: ~ | Phone ~ | phone number is ~ | Tel. ~ | tel: ~ | fax ~
-        telephone ~ | Telefon ~ | teléfono ~ | téléphone : ~ | mobile ~ | Mobile: ~ | my cell is ~""",
+        telephone ~ | Telefon ~ | teléfono ~ | téléphone : ~ | mobile ~ | Mobile: ~ | my cell is ~ | ring ~ | dial ~""",
         f"{_LOCAL_PHONES} | {_LOCAL_PHONES} | {_PLAIN_FORMS['phone']}",
     ),
     (
@@ -140,7 +141,8 @@ _HARMLESS = (
     {O} of {V} | {L} {V} | {L} {V} | {f} {L} {V} | {V} {W} | {W} {W} | in {V} | in {V} {V} | in {V}, {V} | to {V}
     from {V} | by {V} | with {V} | {V} and {V} | by {W} {W} | {V}. {V} | on {C} | {C} {n} | {n} {C} 20##
     {u2} {u2}-{u2} #.#. | {u4} | {u3} {u5} | {u12} | {V} {u3} | {W}{W}{W} | {W}{W} | {W}-{W} {W} | {W} {W}-{W}
-    {W}ing {W}s | {u1} | {u1} {W} | {u1}. {W} {w} | {w}-{w} | {w}.{W}{W}""",
+    {W}ing {W}s | {u1} | {u1} {W} | {u1}. {W} {w} | {w}-{w} | {w}.{W}{W}
+    {V} {P}. {V} | {V} {f}. {V} | {V} {v}. {V}""",
     """{n} | {n} {w} | {W} {n} | {V} {n} | {n} {W} | {n} {W} {W} | ({n}) | [{n}] | {n} {n} {n} {n} {n} {n} {n} | $###.##
     ##,### | ##.#% | in 19## | 20##-0#-1# | 1#/0#/20## | 1#:3# | 1#:3#:0# | 19##-20## | version #. | version #.#.#
     v#.## | order ######## | ISBN 978-#-###-#####-# | commit {x40} | {w}={n} | {w}# | {w}.com/{w}/{n} | {w}_{w}

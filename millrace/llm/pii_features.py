@@ -25,6 +25,7 @@ _BASE = 0x9E3779B97F4A7C15
 # From here on, letters without case belong to scripts that put no spaces between words, and each is a token.
 _FIRST_UNSPACED = 0x2E80
 _LAST_CODE = 0xFFFF
+_SHORTEST_KEY = 16
 _LINKING = WORD_CLASSES.index(LINKING_WORDS) + 1
 
 
@@ -130,13 +131,17 @@ class TextLattice:
         word_classes = lexicon.classes(spelling(last_words, ends))
         self._cue_classes = np.where(word_classes <= len(CUE_CLASSES), word_classes, 0)
         self._sorts = _mixed(word_classes, shapes, np.minimum(ends - starts, 4))
+        # Many keys start with the mark of their issuer and have a fixed length.
+        marks, sizes = spelling(starts, np.minimum(starts + 3, ends)), _magnitude(ends - starts)
+        self._openings = _mixed(marks, sizes) * (ends - starts >= _SHORTEST_KEY)
         self.type_features = _templates(
             self._words[examples],
             shapes,
             word_classes,
             self._sorts,
-            _mixed(makeup, _magnitude(ends - starts)),
+            _mixed(makeup, sizes),
             spelling(starts, np.minimum(starts + 4, ends)),
+            self._openings,
             spelling(np.maximum(starts, ends - 3), ends),
             spelling(np.maximum(starts, ends - 5), ends),
         )
@@ -163,6 +168,7 @@ class TextLattice:
             _mixed(first_sorts, last_sorts, np.minimum(n_words, 3)),
             _mixed(cues, self._tokens.classes[starts], n_words == 1, n_digits > 0),
             _mixed(cues, first_sorts, n_words == 1),
+            self._openings[self._types[firsts]] * (cues == 0),
             _mixed(before, after),
         )
 

@@ -25,7 +25,9 @@ FAMILY_NAMES = (
 NAME_PARTICLES = "al bin da de del den der des di du la van von".split()
 
 # Words for streets, which follow the street's name in English and precede it in Spanish, French and Italian.
-STREET_ENDINGS = "Street Road Avenue Lane Drive Boulevard Way Court Place Terrace Close Square St Rd Ave Blvd".split()
+STREET_ENDINGS = (
+    "Street Road Avenue Lane Drive Boulevard Way Court Place Terrace Close Square Crescent Parkway St Rd Ave Blvd"
+).split()
 STREET_OPENINGS = "Calle Avenida Plaza Paseo Rue Via".split()
 
 # Words that make the capitalised words beside them the name of an organisation or a place.
@@ -48,7 +50,7 @@ FUNCTION_WORDS = (
 ).split()
 
 # Words that only link a cue to its value, as in "call me at".
-LINKING_WORDS = "is was at me us him to number ist es est".split()
+LINKING_WORDS = "is was at on me us him to number ist es est".split()
 
 # Words that announce a name, whatever its case; titles; and words that announce secrets, phones and identity numbers.
 CUE_CLASSES = (
@@ -56,7 +58,7 @@ CUE_CLASSES = (
     "mr mrs ms miss dr prof professor herr frau sr sra madame monsieur dear hi hello regards sincerely".split(),
     "password passwd pwd passphrase passwort contraseña passe".split(),
     "token key apikey secret bearer".split(),
-    "call phone telephone tel fax mobile cell telefon teléfono téléphone".split(),
+    "call ring dial phone telephone tel fax mobile cell telefon teléfono téléphone".split(),
     "ssn security passport dni insurance id".split(),
 )
 

@@ -11,8 +11,8 @@ rows then travel to the chunks that need them. Neither HTML nor text is ever shu
 
 Null or blank HTML gives an empty text. Pages without a host belong to no tree and are judged by themselves. Pages with
 the same article count once in the tree, so that repeated rows do not turn it into template; each still gets its text.
-Equally heavy branches both stay. A page of any length or depth takes linear time, and memory of about ten times its
-size, or more if it is all tags. An empty table gives no rows. An input column `text` is replaced; no other can clash.
+Equally heavy branches both stay. A page of any length or depth takes linear time and memory. An empty table gives no
+rows. An input column `text` is replaced; no other can clash.
 """
 
 from __future__ import annotations
