@@ -1,17 +1,14 @@
-"""Sharing scarce stock, production capacity and costs among the orders that they are for."""
+"""Sharing scarce stock and costs among the orders that they are for."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import day, days_between
-from millrace.functions.numbers import MONEY, QUANTITY, clamp, or_zero, ratio
-from millrace.operators.joins import attach
+from millrace.functions.numbers import MONEY, QUANTITY, clamp, or_zero
 from millrace.operators.running import with_running_total
-from millrace.settings import Settings
 
 
 def serve_in_order(
@@ -24,61 +21,6 @@ def serve_in_order(
     return queued.withColumn(served, clamp(left, 0, F.col(need)).cast(QUANTITY)).drop("_ahead")
 
 
-def share_among_lines(needs: DataFrame, production_lines: DataFrame, settings: Settings) -> DataFrame:
-    """Turn needs into runs on the working lines of their `tipo_material`, with the `linea` and its `m3_dia`.
-
-    The volume due on each date is shared out in proportion to the lines' speeds, so all lines of a type finish that
-    date's work together and no other sharing could finish it sooner. The materials are laid end to end, and one is
-    split only where a line's share ends. Overdue work is late in any case, so it is shared out as one date, which
-    saves changeovers. A need that no line can make stays whole, with a null line.
-    """
-    of_type = Window.partitionBy("mtart")
-    speed, all_speed = F.col("m3_dia"), F.sum("m3_dia").over(of_type)
-    speed_so_far = F.sum(speed).over(of_type.orderBy("linea"))
-    lines = production_lines.where(F.col("activa") & (speed > 0)).select(
-        "mtart",
-        "linea",
-        "m3_dia",
-        ratio(speed_so_far - speed, all_speed).alias("_from"),
-        ratio(speed_so_far, all_speed).alias("_to"),
-    )
-    laid_out = with_running_total(
-        needs.withColumn("_due", F.greatest("fecha_comprometida", day(settings.run_date))),
-        "m3_a_producir",
-        group=["tipo_material", "_due"],
-        order=["material", "fecha_comprometida"],
-        before="_at",
-        overall="_all",
-    )
-    start = F.greatest("_at", (F.col("_all") * F.col("_from")).cast(QUANTITY))
-    end = F.least(F.col("_at") + F.col("m3_a_producir"), (F.col("_all") * F.col("_to")).cast(QUANTITY))
-    return (
-        attach(laid_out, lines, mtart="tipo_material")
-        .withColumn("m3_a_producir", (end - start).cast(QUANTITY))
-        .where(F.col("m3_a_producir") > 0)
-        .drop("_due", "_at", "_all", "_from", "_to")
-    )
-
-
-def schedule_runs(runs: DataFrame, settings: Settings) -> DataFrame:
-    """Date each line's runs, earliest commitment first, which keeps the worst delay as small as it can be."""
-    queued = with_running_total(
-        runs, "m3_a_producir", group=["linea"], order=["fecha_comprometida", "material"], before="_ahead"
-    )
-
-    def days_for(volume: Column) -> Column:
-        # Shares are rounded to litres, and a litre too many must not cost a day.
-        return F.round(volume / F.col("m3_dia"), 3)
-
-    def working_day(number: Column) -> Column:
-        return F.date_add(day(settings.run_date), number.try_cast("int"))
-
-    first = F.floor(days_for(F.col("_ahead"))) + 1
-    finish = working_day(F.greatest(F.ceil(days_for(F.col("_ahead") + F.col("m3_a_producir"))), first))
-    slack = days_between(finish, "fecha_comprometida")
-    return queued.withColumns({"fecha_inicio": working_day(first), "fecha_fin": finish, "dias_holgura": slack})
-
-
 def share_to_the_cent(amount: Column, before: Column, weight: Column, overall: Column) -> Column:
     """The part of an amount that falls on a `weight`, given the weights `before` it and `overall`.
 

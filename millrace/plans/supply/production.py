@@ -6,53 +6,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.exact import Fraction
-from millrace.functions.numbers import QUANTITY, clamp, or_zero, total
-from millrace.operators.allocation import schedule_runs, share_among_lines
-from millrace.operators.exports import BOOKED, IN_PRODUCTION, RECEIVED, is_produced, stage_is
+from millrace.functions.numbers import QUANTITY, clamp, total
+from millrace.operators.exports import IN_PRODUCTION, RECEIVED, stage_is
 from millrace.operators.joins import attach
+from millrace.operators.scheduling import pieces_of, with_places_in_time, working_lines
 from millrace.operators.stock import bucket_units, units_in
 from millrace.operators.units import with_export_volume
 from millrace.plans.exports.tracker import lines_with_stage
 from millrace.settings import DEFAULTS, Settings
+from millrace.sources.published import PublishedTable, job_folder
+from millrace.sources.scratch import staged
 from millrace.sources.tables import Source, Tables, read_tables
 
+_NEED_KEY = ["material", "fecha_comprometida"]
+_PIECE = ["linea", "m3", "inicio", "fin"]
 
-def production_line_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """What each production line should make, and when, to cover the open export orders.
 
-    The needs are those of each material and commitment date that factory stock does not cover; the earliest dates
-    use the stock first. There is one row per need and line that works on it. `m3_a_producir` is that line's part,
-    and the other figures of the need repeat. Lines start the day after the run date. A negative `dias_holgura` is a
-    run that ends late. Materials that no line makes are listed without a line and dates, for purchasing.
+def production_line_plan(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """What each production line should make, and when, to cover open export demand with the least delay.
+
+    One row per material and commitment date. Warehouse stock covers the earliest dates first and leaves `neto_m3`,
+    which `tramos` spreads over lines, with times in days since the run date began. `atraso_dias` is by how much all
+    the material type's work due by that date overruns it. What no line makes is `sin_linea`, for purchasing.
+
+    Each line's schedule is also published, with one row per piece.
     """
     tables = read_tables(spark, source, "export_lines", "vbap", "mara", "mard", "production_lines")
-    runs = share_among_lines(_uncovered_needs(tables, settings), tables["production_lines"], settings)
-    return schedule_runs(runs, settings).select(
-        "linea", "material", "tipo_material", "fecha_comprometida", "posiciones",
-        "m3_pendiente", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura",
+    lines = working_lines(tables["production_lines"])
+    needs = staged(with_places_in_time(staged(_needs(tables, settings)), lines, settings))
+
+    schedule = PublishedTable(spark, job_folder(spark, output, "production_line_plan"))
+    by_line = pieces_of(needs, lines).select(*_NEED_KEY, *_PIECE).hint("rebalance", "linea")
+    schedule.replace(by_line, part_name=F.col("linea"), run_date=settings.run_date)
+    listed = schedule.read().groupBy(*_NEED_KEY).agg(F.sort_array(F.collect_list(F.struct(*_PIECE))).alias("tramos"))
+    return needs.join(listed, _NEED_KEY, "left").select(
+        *_NEED_KEY, "demanda_m3", "neto_m3", "sin_linea", "atraso_dias", F.coalesce("tramos", F.array()).alias("tramos")
     )
 
 
-def _uncovered_needs(tables: Tables, settings: Settings) -> DataFrame:
-    needs = (
+def _needs(tables: Tables, settings: Settings) -> DataFrame:
+    """Per material and date, its `mtart`, the volume still to make for export, and the part that stock leaves."""
+    demand = (
         lines_with_stage(tables, settings)
-        .where(stage_is(RECEIVED, IN_PRODUCTION, BOOKED) & ~is_produced())
-        .where((F.col("producir_m3") > 0) & F.isnotnull("vbap.matnr"))
+        .where(stage_is(RECEIVED, IN_PRODUCTION) & (F.col("producir_m3") > 0))
         .groupBy(F.col("vbap.matnr").alias("material"), "fecha_comprometida")
-        .agg(F.count("*").alias("posiciones"), total("producir_m3").alias("m3_pendiente"))
+        .agg(total("producir_m3").alias("demanda_m3"))
     )
-    at_factory = Fraction.of(units_in(settings.factory_buckets)) * Fraction.stored_in("m3_por_unidad_exacto")
+    units = F.greatest(units_in(settings.logistics_buckets), F.lit(0))
+    volume = Fraction.of(units) * Fraction.stored_in("m3_por_unidad_exacto")
     materials = (
         with_export_volume(tables["mara"])
         .transform(attach, bucket_units(tables["mard"], settings), material="matnr")
-        .select("matnr", F.col("mtart").alias("tipo_material"), at_factory.rounded().alias("stock"))
-    )
-    pending = F.col("m3_pendiente")
-    earlier = Window.partitionBy("material").orderBy("fecha_comprometida").rowsBetween(Window.unboundedPreceding, -1)
-    stock_left = or_zero("stock") - or_zero(F.sum(pending).over(earlier))
-    return (
-        attach(needs, materials, matnr="material")
-        .withColumn("m3_desde_stock", clamp(stock_left, 0, pending).cast(QUANTITY))
-        .withColumn("m3_a_producir", (pending - F.col("m3_desde_stock")).cast(QUANTITY))
-        .where(F.col("m3_a_producir") > 0)
+        .select("matnr", "mtart", volume.rounded().alias("stock"))
     )
+    so_far = F.sum("demanda_m3").over(Window.partitionBy("material").orderBy("fecha_comprometida"))
+    uncovered = clamp(so_far - F.greatest("stock", F.lit(0)), 0, F.col("demanda_m3"))
+    return attach(demand, materials, matnr="material").withColumn("neto_m3", uncovered.cast(QUANTITY)).drop("stock")

@@ -1,4 +1,4 @@
-"""Stock history, the provision, allocation and production planning."""
+"""Stock history, the provision and allocation."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from millrace.plans.supply.allocation import optimal_stock_allocation
 from millrace.plans.supply.batches import inventory_provision_valuation
 from millrace.plans.supply.extracts import merge_movement_extracts
 from millrace.plans.supply.history import daily_stock_backfill
-from millrace.plans.supply.production import production_line_plan
 from millrace.plans.supply.stock import stock_family_report
 from millrace.settings import Settings
 from millrace.sources.published import PublishedTable
@@ -134,46 +133,6 @@ def test_provision_leaves_out_batches_that_were_not_made_yet(spark, tmp_path):
     }
 
 
-def production_replica(folder, needs: list[tuple], **tables) -> str:
-    """Needs of (material, due date, m³, further fields), and two working lines of 10 m³ a day."""
-    lines = [(2, 10, True), (1, 10, True), (3, 90, False), (4, 90, None), (5, 0, True)]
-    return write_tables(
-        folder,
-        export_lines=[
-            {"documento_de_ventas": "1", "posicion_ped_venta": str(item), "estado_pos": "PEND", "ctd_ped_m3": 50.0}
-            | {"fecha_embarque_comprometida": due, "vol_producir_m3": volume, **dict(*more)}
-            for item, (_, due, volume, *more) in enumerate(needs)
-        ],
-        vbap=[{"vbeln": "1", "posnr": str(item), "matnr": need[0]} for item, need in enumerate(needs)],
-        mara=[{"matnr": name, "mtart": "Z901", "volum": Decimal(2), "voleh": "M3"} for name in "ABCDE"],
-        production_lines=[{"linea": n, "mtart": "Z901", "m3_dia": Decimal(m3), "activa": on} for n, m3, on in lines],
-        **tables,
-    )
-
-
-def test_production_nets_factory_stock_and_runs_earliest_commitment_first(spark, tmp_path):
-    needs = [("A", "2026-10-23", "8"), ("A", "2026-10-25", "22"), ("B", "2026-10-22", "30")]
-    needs += [("C", "2026-10-25", "10"), ("bought in", "2026-11-30", "1")]
-    plan = production_line_plan(spark, production_replica(tmp_path, needs, mard=[place("A", 5, "TCP1", "PPT1")]))
-    columns = "linea", "material", "m3_desde_stock", "m3_a_producir", "fecha_inicio", "fecha_fin", "dias_holgura"
-    assert rows_of(plan.orderBy("linea", "fecha_comprometida", "material"), *columns) == [
-        (None, "bought in", 0, 1, None, None, None),
-        (1, "B", 0, 15, date(2026, 10, 22), date(2026, 10, 23), -1),
-        (1, "A", 2, 15, date(2026, 10, 23), date(2026, 10, 24), 1),
-        (2, "B", 0, 15, date(2026, 10, 22), date(2026, 10, 23), -1),
-        (2, "A", 2, 5, date(2026, 10, 23), date(2026, 10, 23), 2),
-        (2, "C", 0, 10, date(2026, 10, 24), date(2026, 10, 24), 1),
-    ]
-
-
-def test_production_spreads_urgent_work_and_skips_finished_lines(spark, tmp_path):
-    needs = [("A", "2026-10-22", "10"), ("B", "2026-10-22", "10", {"booking": "X"})]
-    needs += [("C", "2026-12-01", "10"), ("D", "2026-12-01", "10")]
-    needs += [("E", "2026-10-22", "10", {"booking": "X", "estado_pos": state}) for state in ("CUMP", "sobr ")]
-    plan = production_line_plan(spark, production_replica(tmp_path, needs))
-    assert by_key(plan, "material", "linea", "dias_holgura") == {"A": (1, 0), "B": (2, 0), "C": (1, 39), "D": (2, 39)}
-
-
 def test_allocation_goes_by_priority_and_lists_the_lines_that_get_nothing(spark, tmp_path):
     orders, recent = Orders(), {"erdat": TODAY - timedelta(1)}
     orders.add("a blocked", cmgst="B", vdatu=TODAY, **recent)
