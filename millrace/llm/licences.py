@@ -90,10 +90,16 @@ class LicenceIndex:
         A match has the number of its `template`, the `label`, the `word` at which its first key phrase starts,
         counted from 0, and as `score` the share of the template's words found, times the template's relevance.
         """
+        patterns = _literal(list(map(asdict, self.patterns)), _PATTERNS)
 
         def scanned(words: Column) -> Column:
-            verified = F.transform(self._candidates(words), lambda place: self._match(words, place))
-            return F.struct(F.size(words).cast("long").alias("n_words"), F.array_compact(verified).alias("matches"))
+            def match(place: Column) -> Column:
+                number = F.shiftright(place, _START_BITS).cast("int")
+                start = (place % (1 << _START_BITS) - _START_ZERO).cast("int")
+                return _using(patterns[number], lambda pattern: self._verified(words, start, number, pattern))
+
+            matches = F.array_compact(F.transform(self._candidates(words), match))
+            return F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
 
         return _using(words_of(text), scanned)
 
@@ -118,11 +124,8 @@ class LicenceIndex:
             buckets[crc32(indexed.encode()) % len(buckets)][indexed] = places
         return _literal(buckets, _BUCKETS)[(F.crc32(word.cast("binary")) % len(buckets)).cast("int")][word]
 
-    def _match(self, words: Column, place: Column) -> Column:
-        """The match at a place, or null if there is none."""
-        number = F.shiftright(place, _START_BITS).cast("int")
-        start = (place % (1 << _START_BITS) - _START_ZERO).cast("int")
-        pattern = _literal([asdict(pattern) for pattern in self.patterns], _PATTERNS)[number]
+    def _verified(self, words: Column, start: Column, number: Column, pattern: Column) -> Column:
+        """The match of a template that starts at some word, or null if there is none."""
         drifts = F.lit(sorted(range(-self.max_drift, self.max_drift + 1), key=abs))
 
         def has_word(offset: Column, drift: Column | int) -> Column:
