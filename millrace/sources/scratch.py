@@ -40,7 +40,8 @@ def staged_in_buckets(frame: DataFrame, key: str) -> DataFrame:
     Each task writes a file for each bucket that it holds rows of, so a task should hold only a few keys.
     """
     spark, name = frame.sparkSession, f"millrace_stage_{uuid4().hex}"
-    writer = frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    limits = map(spark.conf.get, ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"))
+    writer = frame.write.bucketBy(min(map(int, limits)), key)
     writer.saveAsTable(name, format="parquet", compression="zstd", path=f"{scratch_folder(spark, 'stage')}/rows")
     # Only a catalog can tell a reader of the buckets. Once the reader knows, the entry may go; the files stay.
     try:

@@ -25,7 +25,7 @@ from millrace.settings import Places, Settings, load_settings
 from millrace.sources.bundles import Bundle
 from millrace.sources.published import PublishedTable
 from millrace.sources.schemas import SCHEMAS, SchemaError
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import scratch_folder, staged_in_buckets
 from millrace.sources.tables import folder_locations, read_table, read_tables
 from tests.support import by_key, physical_plan, rows_of, session_options, write_tables
 
@@ -241,3 +241,10 @@ def test_command_line_applies_rules_and_publishes(spark, tmp_path, monkeypatch,
 def test_command_line_refuses_incomplete_or_foreign_options(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments.split())
+
+
+def test_rows_staged_in_buckets_are_grouped_without_a_shuffle_and_leave_no_table(spark):
+    counted = staged_in_buckets(spark.range(100).selectExpr("id div 25 AS key"), "key").groupBy("key").count()
+    assert by_key(counted, "key", "count") == dict.fromkeys(range(4), 25)
+    assert "Exchange" not in physical_plan(counted)
+    assert not spark.catalog.listTables(pattern="millrace_stage*")
