@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from millrace.llm.batches import pieces
-from millrace.llm.html_tree import Element, parse_page, text_hash
+from millrace.llm.html_tree import ANYWHERE, Element, parse_page, text_hash
 from millrace.llm.main_branch import Node, kept_elements
 from millrace.llm.text import text_of
 from millrace.llm.url_rules import host_of
@@ -77,7 +77,7 @@ def extract_main_text(
 def parse_pages(pages: DataFrame, trust_markup: bool = True, chunk_bytes: int = 8 << 20) -> DataFrame:
     """Each page's `elements` and `blocks`, its `chunk`, and its other columns as `row`.
 
-    `article` is a hash of its longest block and of all outside furniture, or null if it has no host.
+    `article` is a hash that copies of one article share, or null if the page has no host.
     """
     others = F.struct("*").dropFields("html", "text")
     rows = pages.select(others.alias("row"), host_of("url").alias("host"), text_of("html").alias("html"))
@@ -165,14 +165,20 @@ def _parse_in_chunks(
 
 
 def _parsed(host: str, html: str, trust_markup: bool) -> tuple:
-    elements, blocks = parse_page(host, html, trust_markup)
+    page = parse_page(host, html, trust_markup)
+    return _article_hash(*page) if host else None, *page
+
+
+def _article_hash(elements: list[Element], blocks: list[tuple[int, str]]) -> int:
+    """Of the text outside furniture. Where none of it is marked as an article, the longest block may be the story."""
     furniture = set()
     for at, element in enumerate(elements):
         if element.is_furniture or element.parent in furniture:
             furniture.add(at)
-    longest = max((text for _, text in blocks), key=len, default="")
-    texts = [longest, *(text for element, text in blocks if element not in furniture)]
-    return text_hash("\n".join(texts)) if host else None, elements, blocks
+    texts = [text for at, text in blocks if at not in furniture]
+    if all(at in furniture or elements[at].scope == ANYWHERE for at, _ in blocks):
+        texts.append(max((text for _, text in blocks), key=len, default=""))
+    return text_hash("\n".join(texts))
 
 
 def _main_texts(chunk: pa.Table, tree: dict[int, Node], min_importance: float) -> pa.Array:

@@ -152,6 +152,7 @@ def test_what_only_many_pages_can_show(spark):
         "shared-quotation": list(map(quoting, range(200))),
         "recipes": list(map(recipe, range(20))),
         "copies": list(map(copied, range(40))),
+        "only-copies": [(f"<aside>{prose(at, 12)}</aside><article><p>Brief.</article>", "Brief.") for at in range(10)],
         # The first page has a one-line story and thirty remarks, and is cut like the others.
         "unmarked-remarks": framed("<div>{story}</div><div>{remarks}</div>", 30),
         "marked-remarks": framed("<div>{story}<div class=ad>{unique}</div></div><div id=comments>{remarks}", 200, 12),
