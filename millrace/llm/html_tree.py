@@ -6,37 +6,28 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-_MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"""
-    r"""|(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
-    re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+from millrace.llm import html_marks
+from millrace.llm.html_marks import ANYWHERE, FURNITURE_TAGS, SCOPES
+from millrace.llm.html_tokens import START, TEXT, attributes_of, closes_itself, tokens
+
 _DIGITS = re.compile("[0-9]+")
-# No character's number has over seven digits, and Python refuses to read thousands of them.
-_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD_SIGN = re.compile(r"\w")
+_SCOPE_TAG = re.compile(rf"<(/?(?:{'|'.join(SCOPES)}))(?![^\s/>])", re.IGNORECASE)
 
 # Kinds of HTML tags.
-_RAW_TEXT_ENDS = {
-    tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE)
-    for tag in "script style title textarea noscript iframe noembed noframes".split()
-}
 _EMPTY = frozenset("html head body area base br col embed hr img input link meta param source track wbr".split())
 _HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
 _PARAGRAPHS = frozenset("p pre blockquote figcaption".split())
-_FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-_CONTAINERS = _FURNITURE | frozenset("main article section div center fieldset details".split())
+_CONTAINERS = FURNITURE_TAGS | frozenset("main article section div center fieldset details".split())
 _LISTS = frozenset("ul ol dl table".split())
 _ITEMS = frozenset("li dt dd tr th td caption".split())
-_BLOCKS = frozenset("address figure summary hr".split()).union(_HEADING_RANKS, _PARAGRAPHS, _CONTAINERS, _LISTS, _ITEMS)
-_UNREAD = frozenset("button select label template svg canvas object audio video".split())
+_OTHER_BLOCKS = frozenset("address figure summary legend hgroup hr".split())
+_BLOCKS = _OTHER_BLOCKS.union(_HEADING_RANKS, _PARAGRAPHS, _CONTAINERS, _LISTS, _ITEMS)
+_UNREAD = frozenset("button select datalist template svg canvas object audio video annotation annotation-xml".split())
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
     "dt": ("p", "dt", "dd"),
@@ -46,24 +37,7 @@ _IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# Roles, and words in class names and ids, by which pages mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination search "
-    "header masthead banner footer contentinfo sidebar complementary "
-    "cookie cookies consent notice alert dialog popup modal newsletter subscribe "
-    "ad ads advert adverts advertisement sponsor sponsored promo "
-    "comment comments replies share sharing social related".split()
-)
-# Words that are added to such names without changing their meaning.
-_LAYOUT_WORDS = frozenset(
-    "section area box bar block list item items wrap wrapper container inner slot unit widget form buttons links "
-    "top bottom left right site page main primary global user reader posts articles stories signup thread".split()
-)
-
 TOP_HEADING = _HEADING_RANKS["h1"]
-# Where the markup puts an element, from the widest to the narrowest.
-ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
-_SCOPES = {"main": IN_MAIN, "article": IN_ARTICLE}
 
 
 class Element(NamedTuple):
@@ -102,23 +76,16 @@ def parse_page(host: str, html: str, trust_markup: bool = True) -> Page:
 
     Without `trust_markup`, no tag, role or name makes an element furniture or gives it a scope.
     """
-    html, reader, at = _OVERLONG_NUMBER.sub(r"&#\1", html), _Reader(trust_markup), 0
-    while markup := _MARKUP.search(html, at):
-        if markup.start() > at:
-            reader.text(html[at : markup.start()])
-        at = markup.end()
-        closing, tag, attributes = markup.groups()
-        if not tag:
-            continue
-        tag = tag.lower()
-        if closing:
-            reader.close(tag)
-        elif tag in _RAW_TEXT_ENDS:
-            at = _RAW_TEXT_ENDS[tag].search(html, at).end()
+    reader = _Reader(trust_markup, _well_closed(html))
+    for kind, value, source in tokens(html):
+        if kind == TEXT:
+            reader.text(value)
+        elif kind == START or value == "br":
+            reader.open(value, source)
         else:
-            reader.open(tag, attributes)
-    reader.text(html[at:])
+            reader.close(value)
     reader.end_block()
+    _mark_headed_furniture(reader.drafts)
     return Page(_finished(host, reader.drafts), reader.blocks)
 
 
@@ -138,6 +105,7 @@ class _Draft:
     scope: int = ANYWHERE
     is_in_text: bool = False
     style: list[str] = field(default_factory=list)
+    n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
     heading: int = 0
@@ -151,75 +119,130 @@ class _Open(NamedTuple):
     element: int
     block: int
     is_unread: bool
+    is_linked: bool
+
+
+@dataclass(slots=True)
+class _Block:
+    """A block of text while it is read."""
+
+    pieces: list[str] = field(default_factory=list)
+    n_links: int = 0
+    n_link_chars: int = 0
+    has_label: bool = False
+    # Whether it has a word outside links and the labels of form fields.
+    has_plain_word: bool = False
 
 
 class _Reader:
-    def __init__(self, trust_markup: bool) -> None:
+    """Follows the tags. Elements whose tag is among `well_closed` end only at their own end tag."""
+
+    def __init__(self, trust_markup: bool, well_closed: list[str]) -> None:
         self.drafts = [_Draft()]
         self.blocks: list[tuple[int, str]] = []
-        self._trust_markup = trust_markup
-        self._stack = [_Open("", 0, 0, False)]
+        self._trust_markup, self._well_closed = trust_markup, well_closed
+        self._stack = [_Open("", 0, 0, False, False)]
         self._open_at: dict[str, list[int]] = defaultdict(list)
-        self._pieces: list[str] = []
+        # For places in the stack, how much further down their end closes, because of end tags that came too early.
+        self._overdue: dict[int, int] = {}
+        self._block = _Block()
 
-    def text(self, source: str) -> None:
-        if not self._stack[-1].is_unread:
-            self._pieces.append(unescape(source))
-            if self._open_at["a"]:
-                self.drafts[self._stack[-1].element].n_link_chars += len(" ".join(self._pieces[-1].split()))
+    def text(self, text: str) -> None:
+        if self._stack[-1].is_unread:
+            return
+        self._block.pieces.append(text)
+        if self._stack[-1].is_linked:
+            self._block.n_link_chars += len(" ".join(text.split()))
+        elif self._innermost("label") > self._stack[-1].block:
+            self._block.has_label = True
+        elif not self._block.has_plain_word:
+            self._block.has_plain_word = _WORD_SIGN.search(text) is not None
 
     def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            _, element, block, _ = self._stack[-1]
-            draft, tag = self.drafts[element], self._stack[block].tag
-            self.blocks.append((element, text))
-            draft.n_chars += len(text)
-            draft.heading = max(draft.heading, _HEADING_RANKS.get(tag, 0))
-            draft.has_paragraphs |= tag in _PARAGRAPHS
-        self._pieces.clear()
+        """A label is read only as part of a sentence. A row of links ahead of any text is an element by itself."""
+        if not (self._block.pieces or self._block.n_links):
+            return
+        block, self._block = self._block, _Block()
+        text = " ".join("".join(block.pieces).split())
+        if not text or (block.has_label and not block.has_plain_word):
+            return
+        element, tag = self._stack[-1].element, self._stack[self._stack[-1].block].tag
+        draft = self.drafts[element]
+        is_in_text = draft.is_in_text or draft.has_paragraphs or draft.heading or tag in _HEADING_RANKS
+        if block.n_links > 1 and not (block.has_plain_word or is_in_text):
+            self.blocks.append((len(self.drafts), text))
+            self.drafts.append(_Draft(element, "a", n_chars=len(text), n_link_chars=len(text)))
+            return
+        self.blocks.append((element, text))
+        draft.n_blocks += 1
+        draft.n_chars += len(text)
+        draft.n_link_chars += block.n_link_chars
+        draft.heading = max(draft.heading, _HEADING_RANKS.get(tag, 0))
+        draft.has_paragraphs |= tag in _PARAGRAPHS
 
     def open(self, tag: str, source: str) -> None:
-        if tag in _BLOCKS:
-            self._open_block(tag, _attributes(source))
+        if tag in _BLOCKS or (html_marks.is_custom_furniture(tag) and not closes_itself(source)):
+            self._open_block(tag, attributes_of(source))
         elif tag == "br":
-            self._pieces.append(" ")
-        elif tag not in _EMPTY and not source.endswith((" /", '"/', "'/")) and source != "/":
-            if tag == "a":
-                self.close(tag)
-            _, element, block, is_unread = self._stack[-1]
-            self._push(_Open(tag, element, block, is_unread or tag in _UNREAD or _is_hidden(_attributes(source))))
+            self._block.pieces.append(" ")
+        elif tag not in _EMPTY and not closes_itself(source):
+            self._open_inline(tag, attributes_of(source))
 
     def close(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        """A stray end tag closes nothing outside its table, and an inline one no block that was opened after it."""
+        at = self._innermost(tag)
+        if tag in _BLOCKS or html_marks.is_custom_furniture(tag):
             self.end_block()
-        # A stray inline end tag must not close the blocks that were opened after it.
-        if (open_at := self._open_at[tag]) and (
-            tag in _BLOCKS or tag in _UNREAD or open_at[-1] > self._stack[-1].block
-        ):
-            self._pop_to(open_at[-1])
+        elif tag not in _UNREAD and at < self._stack[-1].block:
+            return
+        if not at or at < self._innermost("table"):
+            return
+        if tag not in self._well_closed and (held := max(map(self._innermost, self._well_closed), default=0)) > at:
+            self._overdue[held] = min(at, self._overdue.get(held, at))
+        else:
+            self._pop_to(at)
+
+    def _open_inline(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag == "a":
+            self.close(tag)
+        _, element, block, is_unread, is_linked = self._stack[-1]
+        is_link = tag == "a" and "href" in attributes
+        is_unread = is_unread or tag in _UNREAD or html_marks.is_hidden(attributes)
+        self._block.n_links += is_link
+        self._push(_Open(tag, element, block, is_unread, is_linked or is_link))
 
     def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
         self.end_block()
         while self._stack[self._stack[-1].block].tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._pop_to(self._stack[-1].block)
-        _, element, _, is_unread = self._stack[-1]
+        _, element, _, is_unread, is_linked = self._stack[-1]
         enclosing = self.drafts[element]
         enclosing.style.append(tag)
         if tag in _EMPTY:
             return
         first_class = attributes.get("class", "").strip().partition(" ")[0]
         name = "" if tag in _HEADING_RANKS else _DIGITS.sub("", f"{first_class}#{attributes.get('id', '')}").strip("#")
-        is_furniture, scope = _is_hidden(attributes), enclosing.scope
-        if self._trust_markup:
-            is_furniture |= _is_furniture(tag, attributes, scope)
-            scope = max(scope, _SCOPES.get(tag, ANYWHERE), _SCOPES.get(attributes.get("role"), ANYWHERE))
+        is_furniture, scope = html_marks.is_hidden(attributes), enclosing.scope
+        if self._trust_markup and tag not in _HEADING_RANKS:
+            is_furniture |= html_marks.is_furniture(tag, attributes, scope, self._is_inside)
+            scope = max(scope, html_marks.scope_of(tag, attributes))
+        # Some frameworks wrap the whole page in one form.
+        if scope > enclosing.scope and (form := self._innermost("form")):
+            self.drafts[self._stack[form].element].is_furniture = False
         # In the course of a text a list or table is judged as a whole; elsewhere it lays out the page.
         is_in_text = scope != ANYWHERE or enclosing.is_in_text or (element > 0 and enclosing.has_paragraphs)
         is_layout = (name and tag not in _ITEMS) if is_in_text else (name or tag in _LISTS or tag == "td")
-        if is_layout or is_furniture or tag in _CONTAINERS:
+        if is_layout or is_furniture or tag in _CONTAINERS or tag not in _BLOCKS:
             self.drafts.append(_Draft(element, tag, name, is_furniture, scope, is_in_text))
             element = len(self.drafts) - 1
-        self._push(_Open(tag, element, len(self._stack), is_unread))
+        self._push(_Open(tag, element, len(self._stack), is_unread, is_linked))
+
+    def _innermost(self, tag: str) -> int:
+        """Where in the stack a tag was last opened, or 0 if it is not open."""
+        return places[-1] if (places := self._open_at.get(tag)) else 0
+
+    def _is_inside(self, *tags: str) -> bool:
+        return any(map(self._innermost, tags))
 
     def _push(self, entry: _Open) -> None:
         self._open_at[entry.tag].append(len(self._stack))
@@ -228,6 +251,22 @@ class _Reader:
     def _pop_to(self, length: int) -> None:
         while len(self._stack) > length:
             self._open_at[self._stack.pop().tag].pop()
+            length = min(length, self._overdue.pop(len(self._stack), length))
+
+
+def _well_closed(html: str) -> list[str]:
+    """The tags among `SCOPES` that a page ends as often as it starts them."""
+    counts = Counter(map(str.lower, _SCOPE_TAG.findall(html)))
+    return [tag for tag in SCOPES if 0 < counts[tag] == counts[f"/{tag}"]]
+
+
+def _mark_headed_furniture(drafts: list[_Draft]) -> None:
+    """A section with only a subheading, such as "Comments", over nothing but furniture is furniture too."""
+    n_furniture = Counter(draft.parent for draft in drafts if draft.is_furniture)
+    for at, count in n_furniture.items():
+        section = drafts[at]
+        is_bare = section.tag == "section" and len(section.style) == count + 1 and section.n_blocks == 1
+        section.is_furniture |= is_bare and 0 < section.heading < drafts[section.parent].heading
 
 
 def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
@@ -248,6 +287,7 @@ def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
         above = elements[draft.parent].node if elements else text_hash(host)
         is_one_of_a_kind = n_siblings[label] == 1 or (not draft.name and draft.tag in ("div", "td", "table"))
         is_beside_text = draft.is_in_text or (draft.parent > 0 and drafts[draft.parent].has_paragraphs)
+        is_mostly_links = 2 * n_prose < draft.n_chars
         elements.append(
             Element(
                 parent=draft.parent,
@@ -258,7 +298,7 @@ def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
                 bulk=bulk,
                 heading=draft.heading,
                 has_paragraphs=draft.has_paragraphs,
-                is_menu=2 * n_prose < draft.n_chars and not (draft.has_paragraphs or is_beside_text),
+                is_menu=draft.tag == "a" or (is_mostly_links and not (draft.has_paragraphs or is_beside_text)),
                 is_part=draft.tag in _PARAGRAPHS or not is_one_of_a_kind,
                 is_furniture=draft.is_furniture,
                 scope=draft.scope,
@@ -266,27 +306,3 @@ def _finished(host: str, drafts: list[_Draft]) -> list[Element]:
         )
         n_earlier[label] += 1
     return elements
-
-
-def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    is_invisible = "style" in attributes and _INVISIBLE.search(attributes["style"]) is not None
-    return is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], scope: int) -> bool:
-    """Whether the tag or a name says that this is no part of an article. An article's own header is part of it.
-
-    A name counts only if it says nothing else: `comment-list` does, but `comments-open` and `social-policy` do not.
-    """
-    if tag in _FURNITURE:
-        return tag != "header" or scope == ANYWHERE
-    if not attributes or tag in _HEADING_RANKS or tag in _SCOPES:
-        return False
-    marks = _FURNITURE_WORDS if scope == ANYWHERE else _FURNITURE_WORDS - {"header"}
-    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    meanings = (set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS for name in names)
-    return any(words and words <= marks for words in meanings)

@@ -15,7 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from millrace.llm.html_tree import ANYWHERE, IN_ARTICLE, IN_MAIN, TOP_HEADING, Element
+from millrace.llm.html_marks import ANYWHERE, IN_ARTICLE, IN_MAIN
+from millrace.llm.html_tree import TOP_HEADING, Element
 
 # The share of its mass that is left to what the markup doubts.
 _DOUBT = 0.05

@@ -31,7 +31,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from millrace.llm.batches import pieces
-from millrace.llm.html_tree import ANYWHERE, Element, parse_page, text_hash
+from millrace.llm.html_marks import ANYWHERE
+from millrace.llm.html_tree import Element, parse_page, text_hash
 from millrace.llm.main_branch import Node, kept_elements
 from millrace.llm.text import text_of
 from millrace.llm.url_rules import host_of

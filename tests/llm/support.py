@@ -8,6 +8,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.html_tree import parse_page
+from millrace.llm.main_branch import kept_elements
 from millrace.statements import statement
 from tests.support import physical_plan, rows_of
 
@@ -39,6 +41,17 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "\n".join(" ".join(word() for _ in range(12)).capitalize() + "." for _ in range(n_words // 12))
 
 
+STORY = ["The title", prose(1, 12), prose(2, 12)]
+STORY_HTML = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
+
+
+def alone(html: str) -> list[str]:
+    """The blocks that stay of a page whose host has no tree."""
+    elements, blocks = parse_page("host", html)
+    is_kept = kept_elements(elements, {}, 0.5)
+    return [text for element, text in blocks if is_kept[element]]
+
+
 def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None) -> DataFrame:
     rows = list(zip(range(len(texts)) if ids is None else ids, texts, strict=True))
     return table(spark, rows, "doc_id long, text string")

@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from millrace.llm import jobs
 from millrace.llm.html_tree import parse_page
-from millrace.llm.main_branch import Node, kept_elements
+from millrace.llm.main_branch import Node
 from millrace.llm.style_tree import extract_main_text, parse_pages, site_style_tree
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.support import STORY, STORY_HTML, alone, prose, table, with_clashes
 from tests.support import by_key, rows_of, written_frames
 
 PAGES = "page_id long, url string, html string"
-STORY = ["The title", prose(1, 12), prose(2, 12)]
-STORY_HTML = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
 
 
 def story(number: int, n_words: int = 120) -> tuple[str, str]:
@@ -43,13 +41,6 @@ def unlabelled_page(number: int) -> tuple[str, str]:
     return html, "\n\n".join(blocks)
 
 
-def alone(html: str) -> list[str]:
-    """The blocks that stay of a page whose host has no tree."""
-    elements, blocks = parse_page("host", html)
-    is_kept = kept_elements(elements, {}, 0.5)
-    return [text for element, text in blocks if is_kept[element]]
-
-
 def on_hosts(spark, hosts: dict[str, list[str]], **options) -> dict[str, list[str]]:
     """The texts of each host's pages, in order."""
     rows = [(at, f"http://{host}/", html) for host, pages in hosts.items() for at, html in enumerate(pages)]
