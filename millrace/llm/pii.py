@@ -1,10 +1,11 @@
 """Finding and redacting personal data with a semi-Markov conditional random field.
 
 Fixed patterns with check digits find e-mail and IP addresses, cards and international phone numbers. The model adds
-what no pattern can settle: names, street addresses, secrets, identity and account numbers, and other ways of writing
-the first four. Every span of up to `MAX_ENTITY_TOKENS` tokens within a line is a candidate. It is scored by features
-of the whole span, such as its shape and its check sum, and of the words in and around it, and dynamic programming picks
-boundaries and types together. The model never removes a pattern's span.
+what no pattern can settle: names, street addresses, secrets, dates of birth, identity, account and device numbers, and
+other ways of writing the first four, in prose as well as in settings, records and URLs. Every span of up to
+`MAX_ENTITY_TOKENS` tokens within a line is a candidate. It is scored by features of the whole span, such as its shape
+and its check sum, and of the words in and around it, and dynamic programming picks boundaries and types together. The
+model never removes a pattern's span.
 
 The model is fitted on a bounded number of lines. Applying it scores every whole text and shuffles nothing.
 
@@ -89,7 +90,7 @@ def fit_on_corpus(
     dictionary: Sequence[str] | None = None,
     max_lines: int = 2_000,
     max_line_chars: int = 1_000,
-    n_made_up: int = 20_000,
+    n_made_up: int = 28_000,
 ) -> PersonalDataModel:
     """Fit a model without annotations, from made-up values set into a sample of (`doc_id`, `text`).
 

@@ -21,6 +21,7 @@ from millrace.llm.pii_spans import Span, iban_remainder, luhn_sum, pattern_spans
 # the like are eight signs of `_ALPHABETS`, and the other letters draw from `_LISTS`.
 _ALPHABETS = {
     "x": "0123456789abcdef",
+    "X": "0123456789ABCDEF",
     "u": string.ascii_uppercase,
     "m": string.ascii_letters + string.digits,
     "p": "!#$%&*@?",
@@ -34,6 +35,8 @@ _LISTS = {
     "O": pii_words.ORGANISATION_WORDS,
     "L": pii_words.PLACE_OPENINGS,
     "C": pii_words.CALENDAR_WORDS,
+    "M": pii_words.CALENDAR_WORDS[:12],
+    "U": "http https https ftp sftp ssh smtp ldap postgres postgresql mysql mongodb redis amqp".split(),
     "f": [*pii_words.FUNCTION_WORDS, *"the the the of of and and to to in is was at".split()],
 }
 _PLACEHOLDER = re.compile(r"#|\{(\w)(\d*)\}")
@@ -57,19 +60,34 @@ _PLAIN_FORMS = {
         {G} {F}-{F} | {G}-{G} {F} | {G} {P} {F} | {G} O'{V} | {G} Mc{V} | {u1}. {u1}. {F}""",
     "address": """{n} {W} {S} | {n} {V} {S} | {n} {W} {W} {S} | {n} {L} {V} {S} | {n}{u1} {F} {S} | {n} {W} {S}, Apt {n}
         {V}straße {n} | {W}strasse {n} | {V}weg {n} | {V}platz {n} | {R} {V} {n} | {R} {P} {V} {n} | {n} rue {V}
-        {n} rue {P} {V}""",
+        {n} rue {P} {V} | {n} {u1} #th {S} | {n} {u1} #2nd {S} | {n} {L} #1st {S} | P.O. Box {n} | PO Box {n}""",
     "secret": """AKIA{u16} | AKIA{u7}#{u5}#{u2} | ghp_{m36} | sk-{m32} | sk_live_{m24} | AIza{m35}
         xoxb-###########-{m24} | eyJ{m17}.{m30}.{m25}""",
     "national_id": "###-##-####",
     "iban": """DE00################## | DE00 #### #### #### #### ## | ES00 #### #### #### #### ####
         {u2}00################ | {u2}00#################### | GB00{u4}############## | NL00 {u4} #### #### ##
         FR00 #### #### #### #### #### ###""",
+    "device": "{x2}:{x2}:{x2}:{x2}:{x2}:{x2} | {X2}:{X2}:{X2}:{X2}:{X2}:{X2} | {X2}-{X2}-{X2}-{X2}-{X2}-{X2}",
 }
 _KEYS = "{x16} | {x20} | {x32} | {x40} | {m12} | {m20} | {m24} | {m40} | {m13}/{m7}+{m18} | {x8}-{x4}-{x4}-{x4}-{x12}"
 _WEAK_PASSWORDS = """{w}## | {v}# | {W}####{p1} | {V}#{v}{p1}# | {W}{p1}{w}## | {m8}{p1}{W} | {w}{w}{w} | {w}-{w}-{w}
     {m10}"""
 _LOCAL_PHONES = "0#### ###### | 0# ## ## ## ## | ### ### ### | ###-#### | ########## | 0## #### #### | ### ### ####"
 _ID_NUMBERS = "######### | {u2}####### | {u1}######## | ########{u1} | {u2}######{u1} | ### ## ####"
+_DATES = """19##-0#-1# | 19##-1#-2# | 200#-0#-0# | 1#/0#/19## | 0#/2#/19## | 2#.0#.19## | 0#.1#.200# | # {M} 19##
+    2# {M} 19## | {M} 1#, 19## | {M} #, 200#"""
+
+
+def _fields(*names: str) -> str:
+    """The frames in which settings, records and requests give a value to a field with one of some names."""
+    layouts = """%=~ | %: ~ | % = "~" | %: '~' | %: "~" | "%": "~" | "%": "~", | <%>~</%> | {w}?%=~&{w}={n} | #&%=~"""
+    return " | ".join(layouts.replace("%", name) for name in names)
+
+
+_PASSWORD_FIELDS = _fields("password", "{w}Password", "{w}.{w}.password", "{w}-password", "{w}_passwd")
+_KEY_FIELDS = _fields(*"{w}Token {w}Secret apiKey {w}_token api_key key X-{W}-Key X-{W}-Token {w}-secret".split())
+_NAME_PART_FIELDS = _fields(*"firstName lastName givenName familyName first_name last_name surname".split())
+_HARMLESS_FIELDS = _fields("{w}", "{w}{W}", "{w}_{w}", "{w}.{w}.{w}", "X-{W}-{W}")
 
 # Rows of (weight, kind, frames, forms). A frame is a form in which a tilde stands for the value.
 _SETTINGS = (
@@ -126,6 +144,16 @@ _SETTINGS = (
         DNI ~ | national insurance number ~ | tax ID: ~ | driving licence number ~""",
         f"{_ID_NUMBERS} | ###-##-####",
     ),
+    (2, "secret", _PASSWORD_FIELDS, f"{_WEAK_PASSWORDS} | {{w}} | {{v}}"),
+    (3, "secret", _KEY_FIELDS, _KEYS),
+    (1, "secret", "{u3}_{u6}_KEY=~ | export {u3}_{u6}_{u4}_KEY=~ | {u5}_TOKEN=~ | --{w}-secret ~ | --token ~", _KEYS),
+    (2, "secret", "{U}://{w}:~@{w}:####/{w} | {U}://{v}:~@{w}/{w} | {U}://:~@{w}-#", f"{_WEAK_PASSWORDS} | {{v}}"),
+    (1, "secret", "Authorization: Basic ~ | Authorization: Bearer ~", "{m22}== | {m27}= | {m24} | {m38}=="),
+    (1, "secret", "PIN ~ | PIN: ~ | PIN is ~ | PIN code ~ | CVV: ~", "#### | #### | ######"),
+    (3, "name", _NAME_PART_FIELDS, "{G} | {F}"),
+    (1, "name", "First name: ~ | Last name: ~ | Surname: ~ | Given name: ~ | Maiden name: ~", "{G} | {F}"),
+    (2, "birth_date", "born ~ | born on ~ | Date of birth: ~ | DOB ~ | DOB: ~ | birthday is ~ | geboren ~", _DATES),
+    (1, "birth_date", _fields("dob", "birthdate", "date_of_birth", "dateOfBirth"), _DATES),
     (1, "iban", "IBAN ~ | IBAN: ~ | account ~", _PLAIN_FORMS["iban"]),
     (1, "card", "card ~ | card number ~ | Visa: ~", _PLAIN_FORMS["card"]),
 )
@@ -153,13 +181,27 @@ _HARMLESS = (
     token {w} | token = {w}() | token: {w} | key: {w} | key is {w} | secret {w} | secret is {w} | name is {w}
     name {f} {w} | name: {w} | patient {w} | customer {w} | author {f} {w} | Dear {w}, | Hello {w} | call {w}
     call {n} {w} | phone {w} | passport {w} | address {w} | account {w} | card {w} | at {w} {w} | {w} {S}
-    {n} {w} way""",
+    {n} {w} way | born in {V} | born {f} {w} | Basic {w} | pin # | pin ## | Box {n}""",
+    f"{_DATES} | on # {{M}} 19## | on {{M}} 1#, 19## | Date: 1#/0#/19## | {{U}}://{{w}}:####/{{w}}",
+    # Fields that only say where a secret is kept, or whose name merely ends like a cue.
+    """password = {w}.{w}["{u2}_{u8}"] | password = {w}.{w}() | password = {w}["{w}"] | {w}_key = {w}["{w}_key"]
+    {u2}_PASSWORD=${u5}_{u4} | {u3}_TOKEN=${u6} | token = {w}.{w}.{w}("{w}") | {w}Key: "{w}" | {w}_key={W}
+    {w}Name = "{w}" | "{w}Name": "{w}" | {w}_name={w} | {w}.name = {w} | {w}.key = {w} | name. {W}
+    key = {w}_{w}.{w}""",
+    """{w}.{w}_{w}({w}.{w}, {w}) | {w}({w}.{w}) | {v}({w}.{w}_{w}, {w}) | {w}.{w}_{w}_{w}_{w} | {w}(password, {w})
+    "{w}.{w}", "{w}.{w}_{w}" | "{W}-{W}" | '{W}-{W}#' | {w}("{W}-{W}#") | "{w}.{W}{u2}" | ('{w}', '{w}-####-#')
+    {w}, {w}_{w}={W}) | '{W} {W}' | {w}('{w}###')""",
+)
+_HARMLESS_VALUES = (
+    "{w} | {v} | {W} | {V} | {W} {W}",
+    "{n} | #### | ###### | ##.## | ##.##{u1} | {w}# | {w}## | {w}.{w} | {w}_{w} | {w}-{w} | {w}/{w} | {W}{W}",
+    _DATES,
 )
 # Pieces of program text and of other lines that are not prose.
 _CODE = '{s1} | {s1} | {s1} | {s2} | {w} | {w} | {v} | {f} | {W} | {W}{W} | {u1} | # | {w}_{w} | "{w}" | __{w}__'
 
 _CONTEXT_WORDS = 5
-_HARMLESS_SHARE = 0.45
+_HARMLESS_SHARE = 0.48
 _LIST_SHARE = 0.2
 # Lines with a digit, an at sign or a capital inside a sentence may hold personal data that nobody has marked.
 _SUSPECT = re.compile(r"[0-9@]|[\w,:] [A-ZÀ-Þ][a-zß-ÿ]")
@@ -196,7 +238,7 @@ class _Writer:
             before, cue, value, after = (part.upper() for part in (before, cue, value, after))
         line = before + cue + value
         spans = [Span(kind, len(line) - len(value), len(line))]
-        while not closing and self._happens(_LIST_SHARE):
+        while kind in _PLAIN_FORMS and not closing and self._happens(_LIST_SHARE):
             value = _with_check_digits(kind, self._filled(_PLAIN_FORMS[kind]))
             line += self._random.choice((", ", ", ", " and ", " and ", " or ", "; ")) + value
             spans.append(Span(kind, len(line) - len(value), len(line)))
@@ -215,11 +257,16 @@ class _Writer:
             return (before + self._filled("{w} {w} | {v} {f} {w}") + after).upper()
         if self._happens(0.03):
             return " ".join(self._several("{w} | {w} | {f}", most=9)).title()
-        makers = {self._listed: 18, self._capitalised_prose: 4, self._code: 3, self._identifier: 3, self._repetition: 1}
+        makers = {self._listed: 22, self._capitalised_prose: 4, self._repetition: 1}
+        makers |= dict.fromkeys((self._code, self._identifier, self._field), 3)
         return before + self._random.choices(list(makers), list(makers.values()))[0]() + after
 
     def _listed(self) -> str:
-        return self._filled(self._random.choices(_HARMLESS, (5, 3, 2, 2))[0])
+        return self._filled(self._random.choices(_HARMLESS, (5, 3, 2, 2, 0.5, 1, 1))[0])
+
+    def _field(self) -> str:
+        value = self._filled(self._random.choices(_HARMLESS_VALUES, (2, 3, 1))[0])
+        return self._filled(_HARMLESS_FIELDS).replace("~", value)
 
     def _capitalised_prose(self) -> str:
         """The corpus's own rarer words, whose spelling then tells them from names."""

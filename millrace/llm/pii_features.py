@@ -6,6 +6,7 @@ so neither tokens nor spans ever become Python strings, except the few numbers w
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ _BASE = 0x9E3779B97F4A7C15
 _FIRST_UNSPACED = 0x2E80
 _LAST_CODE = 0xFFFF
 _SHORTEST_KEY = 16
+_URL_LOGIN = re.compile(r"://[^\s/@:]*+:[^\s/@]++@")
 _LINKING = WORD_CLASSES.index(LINKING_WORDS) + 1
 
 
@@ -73,6 +75,8 @@ class Tokens:
         # An apostrophe joins as in O'Neil but not as in Neil's, and a colon only as in an IPv6 address.
         joins = (makeup > _WORD_BITS) & ~is_colon
         joins[:-1] |= (classes[:-1] == ord("'")) & (classes[1:] == ord("A"))
+        # The at sign after a password in a URL parts it from the host.
+        joins[[login.end() - 1 for login in _URL_LOGIN.finditer(text)]] = False
         is_word[1:-1] |= joins[1:-1] & is_word[:-2] & is_word[2:]
         colons = np.flatnonzero(is_colon)
         between = np.minimum(colons[:-1, None] + np.arange(1, 5), colons[1:, None] - 1)
@@ -125,10 +129,10 @@ class TextLattice:
         starts, ends = starts[examples], ends[examples]
         is_simple = self._runs[ends - 1] - self._runs[starts] < 5
         shapes = np.where(is_simple, self._shape(starts, ends), makeup)
-        # An identifier such as `db_password` is classed by its last word.
-        underscores = np.append(-1, np.flatnonzero(classes == ord("_")))
-        last_words = np.clip(underscores[np.searchsorted(underscores, ends) - 1] + 1, starts, ends - 1)
-        word_classes = lexicon.classes(spelling(last_words, ends))
+        # An identifier such as `db_password`, `X-Api-Key` or `lastName` is classed by its last word if that is a cue.
+        last_classes = lexicon.classes(spelling(_last_words(classes, starts, ends), ends))
+        ends_in_cue = (last_classes > 0) & (last_classes <= len(CUE_CLASSES))
+        word_classes = np.where(ends_in_cue, last_classes, lexicon.classes(self._words[examples]))
         self._cue_classes = np.where(word_classes <= len(CUE_CLASSES), word_classes, 0)
         self._sorts = _mixed(word_classes, shapes, np.minimum(ends - starts, 4))
         # Many keys start with the mark of their issuer and have a fixed length.
@@ -225,6 +229,14 @@ def _codes(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), _LAST_CODE).astype(np.uint16)
 
 
+def _last_words(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each token's last word starts: after a joining sign, or at a capital that follows a small letter."""
+    earlier, later = classes[:-1], classes[1:]
+    is_joint = (earlier == ord("_")) | (earlier == ord("-")) | (earlier == ord("."))
+    openings = np.append(0, np.flatnonzero(is_joint | (earlier == ord("a")) & (later == ord("A"))) + 1)
+    return np.maximum(openings[np.searchsorted(openings, ends) - 1], starts)
+
+
 def _magnitude(lengths: np.ndarray) -> np.ndarray:
     """Two steps for each doubling."""
     return np.frexp(lengths.astype(float) ** 2)[1]

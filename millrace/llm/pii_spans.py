@@ -6,7 +6,7 @@ import re
 from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "name", "address", "secret", "national_id", "iban")
+KINDS = (*PATTERN_KINDS, "name", "address", "secret", "national_id", "iban", "birth_date", "device")
 
 # Each pattern is written so that a failed attempt skips all starts that must fail too, which keeps the search linear.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")

@@ -52,14 +52,15 @@ FUNCTION_WORDS = (
 # Words that only link a cue to its value, as in "call me at".
 LINKING_WORDS = "is was at on me us him to number ist es est".split()
 
-# Words that announce a name, whatever its case; titles; and words that announce secrets, phones and identity numbers.
+# Words that announce a name, whatever its case; titles; and those for secrets, phones, identity numbers and births.
 CUE_CLASSES = (
-    "name patient customer author employee applicant tenant holder signed attn llamo heiße appelle".split(),
+    "name surname patient customer author employee applicant tenant holder signed attn llamo heiße appelle".split(),
     "mr mrs ms miss dr prof professor herr frau sr sra madame monsieur dear hi hello regards sincerely".split(),
     "password passwd pwd passphrase passwort contraseña passe".split(),
     "token key apikey secret bearer".split(),
     "call ring dial phone telephone tel fax mobile cell telefon teléfono téléphone".split(),
     "ssn security passport dni insurance id".split(),
+    "born birth birthday birthdate dob geboren geburtsdatum nacimiento naissance".split(),
 )
 
 WORD_CLASSES = (
