@@ -9,7 +9,7 @@ from millrace.functions.choices import yes_no
 from millrace.functions.dates import NO_DATE, day, days_between
 from millrace.functions.lists import distinct_list, paged, paged_value
 from millrace.functions.numbers import QUANTITY
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, shuffled
 from millrace.operators.orders import LINE_KEY
 
 # Document kinds in the flow, and the billing types that tell a credit note from a physical return.
@@ -41,13 +41,13 @@ def later_documents(edges: DataFrame, documents: DataFrame, how: str = "inner")
     items = paged("lips", "posnr").alias("items")
     fields = documents.select("vbeln", "vbtyp", "erdat", "wadat_ist", "wbstk", "fkart", "fkdat", items)
     delivered = paged_value("items", "lfimg", "posnr", F.col("posnn"))
-    return attach(edges, fields, "vbeln", how=how).withColumn("lfimg", delivered)
+    return attach(edges, shuffled(fields), "vbeln", how=how).withColumn("lfimg", delivered)
 
 
 def with_roll_up(lines: DataFrame, later: DataFrame, *measures: Column) -> DataFrame:
     """Add aggregates over each line's `later_documents`. However many there are, they share one pass."""
     per_line = later.groupBy(F.col("vbelv").alias("id_documento"), F.col("posnv").alias("posicion")).agg(*measures)
-    return lines.join(per_line, LINE_KEY, "left")
+    return lines.join(shuffled(per_line), LINE_KEY, "left")
 
 
 def delivery_measures() -> list[Column]:

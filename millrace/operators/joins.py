@@ -20,7 +20,7 @@ def attach(rows: DataFrame, lookup: DataFrame, *shared: str, how: str = "left",
     equality hashes on expressions of its own, so it passes both. Two lookups by the same key would share
     those expressions, so join them to each other first and attach them once.
 
-    There is no broadcast hint: Spark broadcasts a lookup only while its size allows it.
+    There is no broadcast hint. Spark broadcasts what it takes to be small, unless the lookup is `shuffled`.
     """
     keys = {name: name for name in shared} | keys
     hidden = {name: f"_lookup_{name}" for name in keys}
@@ -36,6 +36,16 @@ def restrict(rows: DataFrame, universe: DataFrame, *shared: str, **keys: Column
     return attach(rows, universe, *shared, how="left_semi", **keys)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a side of the next join as growing with the data, so that both sides are sorted and merged.
+
+    Spark guesses a table's size from its compressed files and the share of columns read. Millions of document
+    numbers can pass for a few megabytes that way, and their broadcast then takes a hundred times as much on the
+    driver and in every task. A merge holds one partition at a time, and can spill.
+    """
+    return table.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

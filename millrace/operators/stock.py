@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.choices import any_of, first_match
 from millrace.functions.exact import Fraction
 from millrace.functions.numbers import added, total
+from millrace.operators.joins import shuffled
 from millrace.operators.units import domestic_unit_volume
 from millrace.settings import Bucket, Places, Settings
 
@@ -49,7 +50,7 @@ def bucket_units(mard: DataFrame, settings: Settings) -> DataFrame:
 def bucket_volumes(mard: DataFrame, mara: DataFrame, settings: Settings) -> DataFrame:
     """`bucket_units` with their volumes."""
     masters = mara.select(F.col("matnr").alias("material"), "volum", "voleh")
-    return with_bucket_volumes(bucket_units(mard, settings).join(masters, "material", "left"), settings)
+    return with_bucket_volumes(bucket_units(mard, settings).join(shuffled(masters), "material", "left"), settings)
 
 
 def with_bucket_volumes(materials: DataFrame, settings: Settings) -> DataFrame:

@@ -18,7 +18,7 @@ from millrace.operators.flow import (
     with_roll_up,
 )
 from millrace.operators.fulfilment import with_fulfilment
-from millrace.operators.joins import attach, restrict
+from millrace.operators.joins import attach, restrict, shuffled
 from millrace.operators.materials import modal_levels, with_hierarchy
 from millrace.operators.orders import domestic_scope, order_headers, order_lines, with_deadlines, with_routing
 from millrace.operators.repack import with_repack
@@ -50,11 +50,11 @@ class DomesticSales:
 
     def lines(self) -> DataFrame:
         """The orders' lines, each with its order's columns."""
-        return attach(order_lines(self.tables["vbap"]), self.orders, "id_documento", how="inner")
+        return attach(order_lines(self.tables["vbap"]), shuffled(self.orders), "id_documento", how="inner")
 
     def later_documents(self) -> DataFrame:
         """The documents that follow directly from the orders' lines."""
-        edges = restrict(self.tables["vbfa"], self.orders, id_documento="vbelv")
+        edges = restrict(self.tables["vbfa"], shuffled(self.orders), id_documento="vbelv")
         return later_documents(edges, self.tables["likp_vbrk"])
 
     def lines_with_deliveries(self) -> DataFrame:
@@ -88,17 +88,17 @@ class DomesticSales:
         materials = unit_data(self.tables["mara"], self.settings)
         for figures in per_material:
             materials = materials.join(figures, "material", "full")
-        return with_measures(attach(lines, materials, "material"))
+        return with_measures(attach(lines, shuffled(materials), "material"))
 
     def with_material(self, lines: DataFrame) -> DataFrame:
         """Add measures and hierarchy in one join. The hierarchy may know a material that the master lacks."""
         ordered = staged(lines.select("material").distinct())
         classified = with_hierarchy(ordered, modal_levels(self.tables["zrc"], ordered))
-        materials = classified.join(unit_data(self.tables["mara"], self.settings), "material", "left")
-        return with_measures(attach(lines, materials, "material"))
+        materials = classified.join(shuffled(unit_data(self.tables["mara"], self.settings)), "material", "left")
+        return with_measures(attach(lines, shuffled(materials), "material"))
 
     def with_repack(self, lines: DataFrame) -> DataFrame:
         """Add whether and how each line breaks a pack."""
         packs = self.tables["mara"].select(F.col("matnr").alias("material"), pack_size().alias("unidades_por_paquete"))
         materials = with_hierarchy(packs, modal_levels(self.tables["zrc"]))
-        return with_repack(attach(lines, materials, "material"), self.settings)
+        return with_repack(attach(lines, shuffled(materials), "material"), self.settings)

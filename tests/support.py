@@ -118,6 +118,45 @@ def scans_of(job: Callable[..., DataFrame], spark: SparkSession, replica: str) -
     return scans
 
 
+def frames_of(job: Callable[..., DataFrame], spark: SparkSession, replica: str) -> list[DataFrame]:
+    """A job's result, and all that it stores."""
+    with written_frames() as written:
+        result = job(spark, replica)
+    return [result, *(frame for _, frame in written)]
+
+
+def plan_nodes(node) -> Iterator:
+    """An operator of a physical plan and all below it, through the stages of adaptive execution."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from plan_nodes(node.plan())
+    children = node.children()
+    for at in range(children.size()):
+        yield from plan_nodes(children.apply(at))
+
+
+def broadcast_tables(*frames: DataFrame) -> set[str]:
+    """The tables whose rows these frames plan to broadcast before their true size is known."""
+    return {
+        Path(scan.relation().location().rootPaths().head().getName()).stem
+        for frame in frames
+        for exchange in plan_nodes(frame._jdf.queryExecution().executedPlan())
+        if exchange.nodeName() == "BroadcastExchange"
+        for scan in plan_nodes(exchange)
+        if scan.nodeName().startswith("Scan parquet")
+    }
+
+
+def shuffled_bytes(*frames: DataFrame) -> int:
+    """Run some frames, and give the size of all that they shuffle, before compression."""
+    for frame in frames:
+        frame.collect()
+    nodes = (node for frame in frames for node in plan_nodes(frame._jdf.queryExecution().executedPlan()))
+    return sum(node.metrics().apply("dataSize").value() for node in nodes if node.nodeName() == "Exchange")
+
+
 def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names types, and the rows of a DuckDB query over a replica."""
     with duckdb.connect() as connection:
