@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.exact import reaches
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, shuffled
 from millrace.sources.scratch import staged
 
+_BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
+# The filters take the least similarity in whole millionths, rounded down. Only the last check needs decimals.
+_MILLION = 10**6
+
 
 def similar_pairs(sets: DataFrame, least: Decimal) -> DataFrame:
     """All ordered pairs (`probe`, `match`) of `tokens` with a `similarity` of at least `least`, equal ones included."""
@@ -38,40 +42,67 @@ def most_similar(probes: DataFrame, known: DataFrame, least: Decimal) -> DataFra
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The distinct sets that are not empty, each also as `ranked`: in one order for all, rare tokens first."""
+    """The distinct sets that are not empty, with an `id` and as `ranked`: in one order for all, rare tokens first."""
     members = sets.withColumn("token", F.explode("tokens"))
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     counted = attach(members, members.groupBy("token").count(), "token")
-    return staged(counted.groupBy(*sets.columns).agg(in_order.alias("ranked")))
+    ranked = counted.groupBy(*sets.columns).agg(in_order.alias("ranked"), *_bitmap("token"))
+    return staged(ranked.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _joined(probes: DataFrame, known: DataFrame, least: Decimal) -> DataFrame:
-    """Similar sets share a token among the first few of each, so only these prefixes are joined.
+def _bitmap(token: str) -> list[Column]:
+    """Aggregates: the words of a bitmap in which each token sets the bit that it hashes to."""
+    word, place = F.pmod(F.xxhash64(token), len(_BITMAP_WORDS)), F.pmod(F.hash(token), 64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP_WORDS)]
 
-    A pair is verified at its rarest common token alone. What follows that token in each set bounds their overlap.
-    """
+
+def _joined(probes: DataFrame, known: DataFrame, least: Decimal) -> DataFrame:
+    """The similar pairs. Only the `_candidates` fetch their tokens and are compared."""
     if not 0 < least <= 1:
         raise ValueError("the least similarity must be over 0 and at most 1")
+    overlap = F.col("overlap")
+    union_size = F.size("probe") + F.size("match") - overlap
+    return (
+        _candidates(probes, known, least)
+        .transform(attach, shuffled(probes.select("id", F.col("tokens").alias("probe"))), id="probe_id")
+        .transform(attach, shuffled(known.select("id", F.col("tokens").alias("match"))), id="match_id")
+        .withColumn("overlap", F.size(F.array_intersect("probe", "match")))
+        .where(reaches(overlap, union_size, least))
+        .select("probe", "match", (overlap / union_size).alias("similarity"))
+    )
 
-    def prefixes(sets: DataFrame, side: str) -> DataFrame:
-        size = F.size("ranked")
-        prefix = F.slice("ranked", 1, (size - F.ceil(size * least) + 1).cast("int"))
-        return sets.select("*", size.alias("size"), F.posexplode(prefix).alias("at", "token")).alias(side)
 
-    def union_size(overlap: Column) -> Column:
-        return F.col("a.size") + F.col("b.size") - overlap
+def _candidates(probes: DataFrame, known: DataFrame, least: Decimal) -> DataFrame:
+    """The pairs (`probe_id`, `match_id`) that no bound on their overlap rules out.
 
-    most = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    may_reach = (F.col("a.token") == F.col("b.token")) & reaches(most, union_size(most), least)
-    overlap = F.size("common")
-    return (
-        prefixes(probes, "a")
-        .join(prefixes(known, "b"), may_reach)
-        .withColumn("common", F.array_intersect("a.ranked", "b.ranked"))
-        .where(reaches(overlap, union_size(overlap), least) & (F.get("common", 0) == F.col("a.token")))
-        .select(
-            F.col("a.tokens").alias("probe"),
-            F.col("b.tokens").alias("match"),
-            (overlap / union_size(overlap)).alias("similarity"),
+    Similar sets share a token among the first few of each, and among fewer still of the smaller set, so only these
+    prefixes are joined. What follows their rarest common token in each set bounds their overlap. So do the bitmaps:
+    a bit that only one set has stands for a token that the other lacks.
+    """
+    millionths = F.lit(int(least * _MILLION)).cast("long")
+
+    def prefixes(sets: DataFrame, side: str, is_smaller: bool) -> DataFrame:
+        size = F.size("ranked")
+        needed = 2 * size * millionths / (_MILLION + millionths) if is_smaller else size * millionths / _MILLION
+        prefix = F.posexplode(F.slice("ranked", 1, (size - F.ceil(needed) + 1).cast("int")))
+        return sets.select("id", *_BITMAP_WORDS, size.alias("size"), prefix.alias("at", "token")).alias(side)
+
+    def most_shared(own: str, other: str) -> Column:
+        lacking = (F.col(f"{own}.{word}").bitwiseAND(F.bitwise_not(f"{other}.{word}")) for word in _BITMAP_WORDS)
+        return F.col(f"{own}.size") - F.greatest(f"{own}.at", sum(map(F.bit_count, lacking)))
+
+    def pairs(probe_is_smaller: bool) -> DataFrame:
+        most = F.least(most_shared("a", "b"), most_shared("b", "a"))
+        may_reach = [
+            F.col("a.token") == F.col("b.token"),
+            (F.col("a.size") < F.col("b.size")) == probe_is_smaller,
+            most * (_MILLION + millionths) >= (F.col("a.size") + F.col("b.size")) * millionths,
+        ]
+        return (
+            prefixes(probes, "a", probe_is_smaller)
+            .join(shuffled(prefixes(known, "b", not probe_is_smaller)), may_reach)
+            .select(F.col("a.id").alias("probe_id"), F.col("b.id").alias("match_id"))
         )
-    )
+
+    return pairs(True).union(pairs(False)).distinct()

@@ -14,7 +14,7 @@ from millrace.functions.text import clean_text, trigram_set
 from millrace.operators.change_points import with_segments
 from millrace.operators.customs import subtotals, summaries, typed_rows, without_float_suffix
 from millrace.operators.graphs import linked_groups, node
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, shuffled
 from millrace.operators.running import exact_median
 from millrace.operators.similarity import similar_pairs
 from millrace.sources.scratch import staged
@@ -127,7 +127,7 @@ def customs_similar_exporter_names(
     standing = F.struct((-F.col("count")).alias("rarity"), "nombre").alias("standing")
     names = staged(declared.select("*", standing, trigram_set("nombre").alias("tokens")))
     leaders = names.groupBy("tokens").agg(F.min("standing").alias("leader"))
-    rivals = attach(similar_pairs(names, least_similarity), leaders, tokens="match")
+    rivals = attach(similar_pairs(names, least_similarity), shuffled(leaders), tokens="match")
     best = F.min(F.struct(-F.col("similarity"), "leader", "similarity"))
     return (
         names.join(rivals, (F.col("tokens") == F.col("probe")) & (F.col("leader") < F.col("standing")), "left")

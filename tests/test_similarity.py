@@ -13,7 +13,7 @@ from millrace.plans.customs.market import customs_similar_exporter_names
 from millrace.plans.supply.hierarchy import material_hierarchy_completion
 from millrace.sources.published import PublishedTable
 from tests.cases import records
-from tests.support import by_key, most_rows_in_a_step, rows_of, write_tables
+from tests.support import broadcast_tables, by_key, most_rows_in_a_step, rows_of, write_tables
 
 
 def sets_frame(spark, sets: list[list[str]]):
@@ -47,6 +47,19 @@ def test_neither_copies_nor_a_word_in_every_set_pair_the_sets_up(spark):
     assert most_rows_in_a_step(similar_pairs(sets_frame(spark, sets), Decimal("0.5"))) <= 2 * 501
 
 
+def test_names_of_few_syllables_are_neither_broadcast_nor_all_compared(spark):
+    # The firms are made up. Each has one of its rarer runs of letters in common with a great many others.
+    random, syllables = Random(3), "BAL CUR DEX FEN GOL HUI JAR KEL LOM MIR NAV OXI".split()
+    names = {f" MADERAS {''.join(random.choices(syllables, k=random.randint(3, 5)))} SPA " for _ in range(400)}
+    sets = {frozenset(name[at : at + 3] for at in range(len(name) - 2)) for name in names}
+    expected = sorted((sorted(a), sorted(b)) for a in sets for b in sets if 5 * len(a & b) >= 3 * len(a | b))
+
+    pairs = similar_pairs(sets_frame(spark, [sorted(tokens) for tokens in sets]), Decimal("0.6"))
+    assert broadcast_tables(pairs) == set()
+    assert most_rows_in_a_step(pairs) <= len(sets) ** 2 / 10
+    assert sorted(rows_of(pairs, "probe", "match")) == expected
+
+
 def test_each_source_of_the_hierarchy_in_turn(spark, tmp_path):
     names = {
         **{"001": "oak board white 18", "2": "Oak board white 18", "3": "oak board black 18", "4": "oak trim"},
