@@ -11,9 +11,10 @@ from millrace.functions.lists import entry_count, matching
 from millrace.functions.numbers import or_zero
 from millrace.functions.text import document_key
 from millrace.operators.flow import DELIVERY, INVOICE, ORDER, RETURN_TYPES, confirmed_issue_date, edges_to
-from millrace.operators.joins import attach, restrict
+from millrace.operators.joins import attach, restrict, shuffled
 from millrace.operators.orders import BILL_TO, partner
 from millrace.operators.transports import loads
+from millrace.sources.scratch import staged
 
 # The national tax document that each kind of ERP document has. The folio table also holds foreign ones.
 _FOLIO_TYPES = {DELIVERY: "GDE", INVOICE: "FAE"}
@@ -71,8 +72,8 @@ def billing_delays(documents: DataFrame, vbfa: DataFrame) -> DataFrame:
 def returned_invoices(documents: DataFrame, vbfa: DataFrame, vbak: DataFrame, vttk: DataFrame) -> DataFrame:
     """Invoices that a return follows, traced back to their order, customer, delivery and transport."""
     returns = documents.where(F.col("fkart").isin(*RETURN_TYPES)).select("vbeln", "fkdat")
-    returned = (
-        attach(vbfa, returns, "vbeln", how="inner")
+    returned = staged(
+        attach(vbfa, shuffled(returns), "vbeln", how="inner")
         .groupBy(F.col("vbelv").alias("factura"))
         .agg(F.count_distinct("vbeln").alias("devoluciones"), F.max("fkdat").alias("fecha_devolucion"))
     )
@@ -84,7 +85,7 @@ def returned_invoices(documents: DataFrame, vbfa: DataFrame, vbak: DataFrame, vt
         return F.min(F.when(F.col("vbtyp_v") == kind, F.col("vbelv")))
 
     origins = (
-        restrict(vbfa, returned, factura="vbeln")
+        restrict(vbfa, shuffled(returned), factura="vbeln")
         .groupBy(F.col("vbeln").alias("factura"))
         .agg(lowest_earlier(ORDER).alias("pedido"), lowest_earlier(DELIVERY).alias("entrega"))
     )
@@ -92,11 +93,11 @@ def returned_invoices(documents: DataFrame, vbfa: DataFrame, vbak: DataFrame, vt
     departures = documents.select("vbeln", confirmed_issue_date().alias("fecha_salida"))
     carriers = loads(vttk, "tknum").groupBy("entrega").agg(F.min("tknum").alias("transporte"))
     return (
-        returned.join(invoices, "factura")
-        .join(origins, "factura", "left")
-        .transform(attach, customers, vbeln="pedido")
-        .transform(attach, departures, vbeln="entrega")
-        .transform(attach, carriers, entrega=document_key("entrega"))
+        returned.join(shuffled(invoices), "factura")
+        .join(shuffled(origins), "factura", "left")
+        .transform(attach, shuffled(customers), vbeln="pedido")
+        .transform(attach, shuffled(departures), vbeln="entrega")
+        .transform(attach, shuffled(carriers), entrega=document_key("entrega"))
     )
 
 

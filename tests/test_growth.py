@@ -14,3 +14,7 @@ def broadcast_by(spark, name: str, replica: str) -> set[str]:
 
 def test_stock_positioning_broadcasts_only_the_code_tables(spark, awkward):
     assert broadcast_by(spark, "stock_positioning", awkward) == {"masters"}
+
+
+def test_returned_invoices_are_traced_without_a_broadcast(spark, awkward):
+    assert broadcast_by(spark, "returned_invoice_monitor", awkward) == set()
