@@ -9,8 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.concurrency import run_together
-from millrace.operators.joins import attach, restrict, stack
+from millrace.operators.joins import attach, restrict, shuffled, stack
 from millrace.operators.kernels import LINKS_PER_FOREST, local_forests
 from millrace.sources.scratch import staged
 
@@ -82,31 +81,48 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     never joined to each other. If paths are still growing after a few passes, shortcuts of doubling length are laid
     along the nodes with a single way on. A node has one shortcut of each length, so they cannot multiply.
 
-    The edges are read only at the start. The passes read those that can follow another edge, and late passes compare
-    only with the paths of the few origins that are still growing.
+    The edges are shuffled once, at the start. The first pass reads those that can follow another edge and settles all
+    paths of up to two hops. Later passes read only the edges that can come third or later, and compare only with the
+    paths of the origins that are still growing.
     """
-    steps = edges.where(F.col("origin") != F.col("target")).withColumn("hops", F.lit(1).cast("long"))
-    entered = steps.select(F.col("target").alias("origin")).distinct()
-    frontier, links = run_together(
-        edges.sparkSession, [partial(staged, restrict(steps, starts, "origin")) for starts in (origins, entered)]
-    )
-    shortcuts = restrict(links, links.groupBy("origin").count().where("count = 1").drop("count"), "origin")
-    found, comparable = [frontier], [frontier]
+    steps = _usable_steps(edges, origins)
+    first, links = (steps.where(role).select("origin", "target", "hops") for role in ("starts", "follows"))
+    paths = staged(_improved(first, _extended(first, links)))
+    near, far = paths.drop("is_new"), []
     for passes in count(1):
-        known = _shortest(restrict(stack(comparable), frontier.select("origin").distinct(), "origin"))
-        if passes == _PLAIN_PASSES:
-            known = staged(known)
-            comparable = [known]
-        further = _shortest(_extended(frontier, links))
-        compared = attach(further, known.withColumnRenamed("hops", "_known"), "origin", "target")
-        frontier = staged(compared.where(F.isnull("_known") | (F.col("hops") < F.col("_known"))).drop("_known"))
+        frontier = paths.where("is_new").drop("is_new")
         if frontier.isEmpty():
-            return _shortest(stack(found))
-        found.append(frontier)
-        comparable.append(frontier)
+            return near.unionByName(_shortest(stack(far))) if far else near
+        if passes == 1:
+            entered = links.select(F.col("target").alias("origin")).distinct()
+            links = staged(restrict(links, shuffled(entered), "origin"))
+            shortcuts = restrict(links, links.groupBy("origin").count().where("count = 1").drop("count"), "origin")
+        else:
+            far.append(frontier)
         if passes >= _PLAIN_PASSES:
             shortcuts = staged(_extended(shortcuts, shortcuts))
             links = links.unionByName(shortcuts)
+        known = restrict(paths, frontier.select("origin").distinct(), "origin")
+        paths = staged(_improved(known, _extended(frontier, links)))
+
+
+def _usable_steps(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """The edges as paths of one hop, each with whether it `starts` at an origin and whether it `follows` another."""
+    steps = edges.where(F.col("origin") != F.col("target"))
+    nodes = origins.select("origin", F.lit(True).alias("given")).union(steps.select("target", F.lit(False)))
+    given = F.col("given")
+    roles = nodes.groupBy("origin").agg(F.bool_or(given).alias("starts"), F.bool_or(~given).alias("follows"))
+    return staged(attach(steps, shuffled(roles), "origin", how="inner")).withColumn("hops", F.lit(1).cast("long"))
+
+
+def _improved(known: DataFrame, further: DataFrame) -> DataFrame:
+    """The shortest of both kinds of path. One `is_new` if no known path was as short."""
+    hops, earlier = F.min("hops"), F.min("_known")
+    return (
+        stack([known.withColumn("_known", F.col("hops")), further])
+        .groupBy("origin", "target")
+        .agg(hops.alias("hops"), (~hops.eqNullSafe(earlier)).alias("is_new"))
+    )
 
 
 def _shortest(paths: DataFrame) -> DataFrame:

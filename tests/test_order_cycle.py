@@ -18,7 +18,7 @@ from millrace.plans.logistics.documents import (
 )
 from millrace.plans.sales.report import domestic_sales_report
 from tests.cases import TODAY, edge
-from tests.support import by_key, rows_of, scans_of, write_tables
+from tests.support import by_key, frames_of, rows_of, scans_of, session_options, shuffled_bytes, write_tables
 
 
 def conforms(kinds: str) -> bool:
@@ -105,3 +105,17 @@ def test_scans_of_the_flow_do_not_grow_with_its_depth(spark, tmp_path, job, most
 def test_the_sales_report_reads_its_large_tables_few_times(spark, awkward):
     scans = scans_of(domestic_sales_report, spark, awkward)
     assert (scans["vbfa"], scans["vbap"], scans["vbak"]) == (1, 2, 4)
+
+
+def bytes_shuffled_per_edge(spark, folder, job) -> float:
+    """Most lines are delivered and billed. One has a long chain of renewals, which the others should not pay for."""
+    numbers = range(300)
+    flow = [edge(f"{earlier}{at}", f"{kind}{at}", kind) for at in numbers for earlier, kind in ("CJ", "CM", "JM")]
+    flow += [edge("M0" + "R" * at, "M0R" + "R" * at, "M") for at in range(9)]
+    replica = write_tables(folder, vbap=[{"vbeln": f"C{at}", "posnr": "1"} for at in numbers], vbfa=flow)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return shuffled_bytes(*frames_of(job, spark, replica)) / len(flow)
+
+
+def test_conformance_does_not_shuffle_finished_lines_on_every_pass(spark, tmp_path):
+    assert bytes_shuffled_per_edge(spark, tmp_path, order_cycle_conformance) <= 1000
