@@ -56,6 +56,25 @@ def material_key(number: Column | str) -> Column:
     return F.ltrim(trimmed(number), F.lit("0"))
 
 
+def packed_pair(first: str, second: str) -> Column:
+    """Two texts as one, which is half the size of a struct in a shuffle and sorts much faster.
+
+    Their lengths follow them, so different pairs stay different whatever they hold. A null has no length.
+    """
+    parts = (F.col(first), F.col(second), F.lit(":"), F.length(first), F.lit(":"), F.length(second))
+    return F.concat_ws("", *(part.cast("string") for part in parts))
+
+
+def unpacked_pair(packed: str, first: str, second: str) -> list[Column]:
+    """The two texts of a `packed_pair`, under these names."""
+    lengths = F.substring_index(packed, ":", -2)
+    n_first, n_second = (F.substring_index(lengths, ":", side).try_cast("int") for side in (1, -1))
+    return [
+        F.substr(packed, F.lit(1), n_first).alias(first),
+        F.substr(packed, F.coalesce(n_first, F.lit(0)) + 1, n_second).alias(second),
+    ]
+
+
 def as_text(frame: DataFrame, name: str) -> Column:
     """An identifier as text. Numbers pass through a whole number, so none comes out as `1.2E9`."""
     if isinstance(frame.select(name).schema[0].dataType, NumericType):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.choices import holds
 from millrace.functions.dates import day, days_between, month_of
+from millrace.functions.text import packed_pair, unpacked_pair
 from millrace.operators.billing import billing_delays, documents_of, match_folios, returned_invoices
 from millrace.operators.conformance import cycle_alignment
 from millrace.operators.flow import (
@@ -20,7 +21,7 @@ from millrace.operators.flow import (
     goods_issue_date,
 )
 from millrace.operators.graphs import shortest_paths
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, shuffled
 from millrace.operators.orders import LINE_KEY
 from millrace.operators.survival import kaplan_meier
 from millrace.settings import DEFAULTS, Settings
@@ -83,8 +84,8 @@ def document_flow_lineage(spark: SparkSession, source: Source) -> DataFrame:
     edges = _edges(tables["vbfa"])
     paths = shortest_paths(edges, _order_items(tables["vbap"]))
     continued = edges.select("origin", F.lit(True).alias("continued")).distinct()
-    return attach(paths, continued, origin="target").select(
-        *_line_key(), "target.*", F.col("hops").alias("saltos"), F.isnull("continued").alias("es_final")
+    return attach(paths, shuffled(continued), origin="target").select(
+        *_line_key(), *_target_key(), F.col("hops").alias("saltos"), F.isnull("continued").alias("es_final")
     )
 
 
@@ -98,9 +99,9 @@ def order_cycle_conformance(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, "vbap", "vbfa")
     lines, vbfa, sequence = _order_items(tables["vbap"]), tables["vbfa"], F.col("sequence")
     items = shortest_paths(_edges(vbfa), lines).drop("hops").unionByName(lines.withColumn("target", F.col("origin")))
-    steps = vbfa.select(_item("vbelv", "posnv").alias("item"), "vbeln", "vbtyp_n", "created_at")
+    steps = vbfa.select(packed_pair("vbelv", "posnv").alias("item"), "vbeln", "vbtyp_n", "created_at")
     sequences = (
-        attach(items, steps, item="target", how="inner")
+        attach(items, shuffled(steps), item="target", how="inner")
         .groupBy("origin", "vbeln", "vbtyp_n")
         .agg(F.min("created_at").alias("time"))
         .groupBy("origin")
@@ -136,7 +137,8 @@ def cancelled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     cancelled = _edges(edges_to(vbfa, CANCELLATION)).select(F.col("origin").alias("target"), F.lit(True).alias("void"))
     return (
         attach(billing, invoices.join(cancelled.distinct(), "target", "left"), "target", how="inner")
-        .select(*_line_key(), "target.documento", "void")
+        .select(*_line_key(), *_target_key(), "void")
+        .drop("item")
         .distinct()
         .groupBy(*LINE_KEY)
         .agg(F.count("void").alias("facturas_anuladas"), F.count_if(F.isnull("void")).alias("facturas_vigentes"))
@@ -145,16 +147,16 @@ def cancelled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _edges(vbfa: DataFrame) -> DataFrame:
-    return vbfa.select(_item("vbelv", "posnv").alias("origin"), _item("vbeln", "posnn").alias("target"))
+    return vbfa.select(packed_pair("vbelv", "posnv").alias("origin"), packed_pair("vbeln", "posnn").alias("target"))
 
 
 def _order_items(vbap: DataFrame) -> DataFrame:
-    return vbap.select(_item("vbeln", "posnr").alias("origin"))
+    return vbap.select(packed_pair("vbeln", "posnr").alias("origin"))
 
 
 def _line_key() -> list[Column]:
-    return [F.col("origin.documento").alias("id_documento"), F.col("origin.item").alias("posicion")]
+    return unpacked_pair("origin", *LINE_KEY)
 
 
-def _item(document: str, number: str) -> Column:
-    return F.struct(F.col(document).alias("documento"), F.col(number).alias("item"))
+def _target_key() -> list[Column]:
+    return unpacked_pair("target", "documento", "item")

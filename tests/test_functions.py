@@ -13,7 +13,7 @@ from millrace.functions.dates import parse_day, seconds_between, utc_day
 from millrace.functions.exact import Fraction, reaches, rounded_sum, share, summand
 from millrace.functions.lists import first_of_each, first_value, paged, paged_value
 from millrace.functions.numbers import QUANTITY, parse_decimal, parse_double, round_half_even
-from millrace.functions.text import as_text, clean_text, document_key, material_key
+from millrace.functions.text import as_text, clean_text, document_key, material_key, packed_pair, unpacked_pair
 from tests.support import rows_of
 
 
@@ -150,3 +150,11 @@ def test_a_ratio_equal_to_the_threshold_reaches_it(spark):
     frame = spark.createDataFrame(list(cases), "a long, b long")
     verdicts = rows_of(frame.select(reaches(F.col("a"), F.col("b"), Decimal("0.3"))))
     assert [verdict for (verdict,) in verdicts] == list(cases.values())
+
+
+def test_packed_pairs_stay_apart_and_come_back_whole(spark):
+    texts = [None, "", " ", "1", "11", ":", "1:1", ":1:1", "ñ🌲"]
+    pairs = [(first, second) for first in texts for second in texts]
+    packed = spark.createDataFrame(pairs, "a string, b string").select(packed_pair("a", "b").alias("key"))
+    assert packed.distinct().count() == len(pairs)
+    assert rows_of(packed.select(unpacked_pair("key", "a", "b"))) == pairs

@@ -119,3 +119,7 @@ def bytes_shuffled_per_edge(spark, folder, job) -> float:
 
 def test_conformance_does_not_shuffle_finished_lines_on_every_pass(spark, tmp_path):
     assert bytes_shuffled_per_edge(spark, tmp_path, order_cycle_conformance) <= 1000
+
+
+def test_lineage_does_not_shuffle_finished_lines_on_every_pass(spark, tmp_path):
+    assert bytes_shuffled_per_edge(spark, tmp_path, document_flow_lineage) <= 750
