@@ -10,7 +10,7 @@ from millrace.functions.dates import as_day, day, days_between
 from millrace.functions.exact import Fraction, share
 from millrace.functions.numbers import QUANTITY, parse_decimal, total
 from millrace.functions.text import as_text, clean_code, clean_text, document_key, item_key, trimmed
-from millrace.operators.joins import attach, restrict
+from millrace.operators.joins import attach, restrict, shuffled
 from millrace.operators.orders import CREDIT_BLOCKED
 from millrace.operators.transports import ERP_LINE_KEY
 from millrace.operators.units import NO_CONVERSION, base_units_per, unit_ratios, with_export_volume
@@ -132,7 +132,7 @@ def with_recovered_volume(blocked_lines: DataFrame, mara: DataFrame) -> DataFram
         otherwise=NO_CONVERSION,
     )
     return (
-        attach(blocked_lines, materials, matnr="vbap.matnr")
+        attach(blocked_lines, shuffled(materials), matnr="vbap.matnr")
         .withColumn("_ratio", ratio)
         .withColumn("cta_ped_m3_b", (base * Fraction.stored_in("m3_por_unidad_exacto")).rounded())
         .withColumn("origen_m3_b", origin)

@@ -19,7 +19,7 @@ from millrace.operators.exports import (
     with_stage,
     with_volume,
 )
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, shuffled
 from millrace.operators.transports import first_transports, sea_transports
 from millrace.settings import DEFAULTS, Settings
 from millrace.sources.published import publish
@@ -102,7 +102,7 @@ def tracker_rows(tables: Tables, settings: Settings) -> DataFrame:
     orders = facts.groupBy("vbeln").agg(*order_status_measures(), *shipment_measures())
     figures = attach(facts, orders, "vbeln").select("identity", *_ADDED_COLUMNS).repartition("identity").distinct()
     raw = current_lines(tables["export_lines"], settings).select("identity", "original")
-    return raw.join(figures, "identity").select("original.*", *_ADDED_COLUMNS)
+    return raw.join(shuffled(figures), "identity").select("original.*", *_ADDED_COLUMNS)
 
 
 def lines_with_stage(tables: Tables, settings: Settings) -> DataFrame:

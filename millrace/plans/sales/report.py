@@ -25,7 +25,7 @@ from millrace.operators.fulfilment import (
     with_fulfilment,
     with_shipping_status,
 )
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, shuffled
 from millrace.operators.materials import attribute_levels, with_catalog
 from millrace.operators.orders import with_code_texts, with_commercial_terms, with_customer_order_number, with_customers
 from millrace.operators.repack import order_repack_measures, pack_suggestions, quantity_counts, with_repack
@@ -77,12 +77,13 @@ def sales_report_rows(tables: Tables, settings: Settings) -> DataFrame:
     # All that is known per material is put together first, so that the lines are shuffled by it only once.
     materials = lines.select("material").distinct()
     for details in (material_facts, demand, packs):
-        materials = materials.join(details, "material", "left")
+        materials = materials.join(shuffled(details), "material", "left")
     under_pack_rule = F.col("aplica_repaqueteo") == "S"
     return (
-        with_closure(lines, tables["masters"], settings)
-        .transform(attach, materials, "material")
-        .transform(attach, _order_profiles(sales, lines), "id_documento")
+        _folded(with_closure(lines, tables["masters"], settings), "_line", settings)
+        .transform(attach, shuffled(_folded(materials, "_material", settings)), "material")
+        .transform(attach, shuffled(_folded(_order_profiles(sales, lines), "_order", settings)), "id_documento")
+        .select("*", "_line.*", "_material.*", "_order.*")
         .transform(with_billing_flags)
         .transform(with_open_demand, settings)
         .transform(with_stock_categories, settings)
@@ -160,9 +161,20 @@ def _order_profiles(sales: DomesticSales, lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("id_documento")
         .agg(*order_outcome_measures(settings), *truck_measures(), *order_repack_measures())
-        .join(described.drop(*_ORDER_RULE_COLUMNS), "id_documento")
+        .join(shuffled(described.drop(*_ORDER_RULE_COLUMNS)), "id_documento")
     )
 
 
+def _folded(rows: DataFrame, name: str, settings: Settings) -> DataFrame:
+    """Put the report's columns, but for the join keys, into one struct.
+
+    A join copies a struct as one block of bytes, while it decodes and encodes each loose column, and wide decimals
+    slowly. Other columns stay out, because Spark takes a struct apart again unless all its fields are used.
+    """
+    shown = set(report_columns(settings)) - {"id_documento", "material"}
+    carried = [column for column in rows.columns if column in shown]
+    return rows.withColumn(name, F.struct(*carried)).drop(*carried)
+
+
 def _figures(per_material: DataFrame) -> list[str]:
     return [name for name in per_material.columns if name != "material"]

@@ -18,3 +18,15 @@ def test_stock_positioning_broadcasts_only_the_code_tables(spark, awkward):
 
 def test_returned_invoices_are_traced_without_a_broadcast(spark, awkward):
     assert broadcast_by(spark, "returned_invoice_monitor", awkward) == set()
+
+
+def test_the_sales_report_carries_its_columns_through_joins_in_blocks(spark, awkward):
+    plan = JOBS["domestic_sales_report"](spark, awkward)._jdf.queryExecution().executedPlan()
+    last_join = next(node for node in support.plan_nodes(plan) if node.nodeName().endswith("Join"))
+    assert last_join.output().size() <= 20
+
+
+def test_the_export_report_broadcasts_neither_its_raw_lines_nor_the_materials(spark, awkward):
+    _, *stored, published = support.frames_of(JOBS["export_orders_report"], spark, awkward)
+    assert "export_lines" not in support.broadcast_tables(published)
+    assert "mara" not in support.broadcast_tables(*stored)
