@@ -30,3 +30,7 @@ def test_the_export_report_broadcasts_neither_its_raw_lines_nor_the_materials(sp
     _, *stored, published = support.frames_of(JOBS["export_orders_report"], spark, awkward)
     assert "export_lines" not in support.broadcast_tables(published)
     assert "mara" not in support.broadcast_tables(*stored)
+
+
+def test_lead_times_broadcast_only_the_code_tables(spark, awkward):
+    assert broadcast_by(spark, "approx_lead_time_percentiles", awkward) == {"masters"}
