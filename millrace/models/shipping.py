@@ -17,7 +17,7 @@ from millrace.functions.numbers import clamp
 from millrace.functions.text import clean_code
 from millrace.models.runs import ModelRun
 from millrace.operators.fulfilment import ON_TIME, with_shipping_status
-from millrace.operators.joins import attach, stack
+from millrace.operators.joins import attach, shuffled, stack
 from millrace.operators.materials import stock_policy
 from millrace.operators.orders import LINE_KEY
 from millrace.operators.units import PIECE, pack_size
@@ -65,7 +65,7 @@ def _labelled_lines(sales: DomesticSales) -> DataFrame:
     days_allowed = days_between("fecha_creacion", due)
     return (
         with_shipping_status(sales.with_routing(sales.lines_with_deliveries()), settings)
-        .transform(attach, materials, matnr="material")
+        .transform(attach, shuffled(materials), matnr="material")
         .withColumns(
             {
                 "tarde": F.when(due < day(settings.run_date), F.col("envio_a_tiempo") != ON_TIME),

@@ -34,3 +34,7 @@ def test_the_export_report_broadcasts_neither_its_raw_lines_nor_the_materials(sp
 
 def test_lead_times_broadcast_only_the_code_tables(spark, awkward):
     assert broadcast_by(spark, "approx_lead_time_percentiles", awkward) == {"masters"}
+
+
+def test_late_shipment_risk_broadcasts_only_the_code_tables(spark, awkward):
+    assert broadcast_by(spark, "late_shipment_risk", awkward) == {"masters"}
