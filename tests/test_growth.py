@@ -38,3 +38,7 @@ def test_lead_times_broadcast_only_the_code_tables(spark, awkward):
 
 def test_late_shipment_risk_broadcasts_only_the_code_tables(spark, awkward):
     assert broadcast_by(spark, "late_shipment_risk", awkward) == {"masters"}
+
+
+def test_rejection_reasons_broadcast_only_the_code_tables(spark, awkward):
+    assert broadcast_by(spark, "rejection_reason_summary", awkward) == {"masters"}
