@@ -42,3 +42,7 @@ def test_late_shipment_risk_broadcasts_only_the_code_tables(spark, awkward):
 
 def test_rejection_reasons_broadcast_only_the_code_tables(spark, awkward):
     assert broadcast_by(spark, "rejection_reason_summary", awkward) == {"masters"}
+
+
+def test_the_daily_backlog_broadcasts_only_the_code_tables(spark, awkward):
+    assert broadcast_by(spark, "open_backlog_daily", awkward) == {"masters"}
